@@ -38,10 +38,9 @@ class Metric(NamedTuple):
         """Whether the value lies in the plausible range."""
         return value.between(self.least, self.most)
 
-    def counted(self, entry: Column) -> Column:
-        """What the entry adds to a total. An outlier is skipped, not clamped."""
-        plausible = self.is_plausible(entry[self.field].try_cast("long"))
-        return F.coalesce(F.when(plausible, self.value(entry)), F.lit(0))
+    def counted(self, value: Column) -> Column:
+        """What a value adds to a total. An outlier is skipped, not clamped."""
+        return F.when(self.is_plausible(value), value).otherwise(0)
 
 
 METRICS = (
@@ -59,18 +58,26 @@ def class_column(class_type: str, metric: Metric) -> str:
 CLASS_COLUMNS = tuple(class_column(name, metric) for metric in METRICS for name in CLASSES)
 
 
+def all_class_entries(players: Column) -> Column:
+    """The class entries of all a match's players in one array."""
+    return flatten_present(F.map_values(players)["class_stats"])
+
+
 def class_totals(players: Column) -> Column:
     """A match's ``(kills, deaths, damage)`` over both teams, for each of ``CLASSES`` in order."""
     nothing = F.struct(*[F.lit(0).cast("long").alias(metric.name) for metric in METRICS])
 
+    def with_numbers(entry: Column) -> Column:
+        return F.struct(entry["type"].alias("type"), *[m.value(entry).alias(m.name) for m in METRICS])
+
     def add(total: Column, entry: Column) -> Column:
-        return F.struct(*[(total[m.name] + m.counted(entry)).alias(m.name) for m in METRICS])
+        return F.struct(*[(total[m.name] + m.counted(entry[m.name])).alias(m.name) for m in METRICS])
 
     def total_of(entries: Column, class_type: Column) -> Column:
         played = F.filter(entries, lambda entry: entry["type"] == class_type)
         return F.aggregate(played, nothing, add)
 
     return let(
-        or_empty(flatten_present(F.map_values(players)["class_stats"])),
+        F.transform(or_empty(all_class_entries(players)), with_numbers),
         lambda entries: F.transform(F.lit(list(CLASSES)), lambda name: total_of(entries, name)),
     )

@@ -1,6 +1,6 @@
 """Short substrings of names, by which searches become equi-joins.
 
-Both functions cut with a look-ahead pattern. That is linear in the length of the text, whereas a
+They are cut with a look-ahead pattern. That is linear in the length of the text, whereas a
 ``substring`` call per position would be quadratic.
 """
 
@@ -13,13 +13,16 @@ def substrings(text: Column, length: int) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}})).")))
 
 
-def trigrams(text: Column) -> Column:
-    """The sorted set of a text's trigrams, for fuzzy matching.
+def padded_words(text: Column) -> Column:
+    """The lower-cased runs of letters and numbers, each after two spaces and before one at least."""
+    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "  "))
+    return F.concat(F.lit("  "), words, F.lit(" "))
 
-    The lower-cased text is split into runs of letters and numbers. Each run is padded with two
-    spaces before and one after, and gives all its substrings of three code points.
+
+def trigrams(words: Column) -> Column:
+    """The set of trigrams of :func:`padded_words`, by which names are matched fuzzily.
+
+    Each word with two spaces before and one after it gives all its substrings of three code points.
+    Neighbouring words share their padding, so only a window that ends in two spaces is no trigram.
     """
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "  ")
-    padded = F.concat(F.lit("  "), words, F.lit(" "))
-    # Neighbouring runs share their padding; only a window that ends in two spaces is no trigram.
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.(?!  )..))."))))
+    return F.array_distinct(F.regexp_extract_all(words, F.lit("(?=(.(?!  )..)).")))

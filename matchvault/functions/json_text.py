@@ -34,11 +34,16 @@ _STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 def is_json(column: str) -> Column:
     """Whether a text column is exactly one standard JSON value, white space around it allowed.
 
-    The text is parsed as the first element of an array whose second is the text's own hash. Only a
-    single complete value lets the parser reach that hash.
+    The text is parsed as the first element of an array whose second holds the text's own hash. Only
+    a single complete value lets the parser reach that hash.
     """
     seal = f"CAST(xxhash64({column}) AS STRING)"
-    elements = _from_json(f"concat('[', {column}, ',', {seal}, ']')", "array<string>")
+    # An object can be skipped over as a struct. Any other value has to be copied as a string.
+    as_object = _from_json(
+        f"""concat('[', {column}, ',{{"seal":', {seal}, '}}]')""", "array<struct<seal:string>>"
+    )
+    as_value = _from_json(f"concat('[', {column}, ',', {seal}, ']')", "array<string>")
+    elements = f"IF(startswith({column}, '{{'), {as_object}.seal, {as_value})"
     return F.expr(f"slice({elements}, 2, 2) <=> array({seal})")
 
 

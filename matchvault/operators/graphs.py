@@ -71,7 +71,7 @@ def iterate_over_groups(
         .agg(shards, *constants)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    player_count = players.count()
+    shard_count = players.agg(F.sum("shards")).first()[0] or 0
     fixed = players.drop("steam_id").columns
     members = materialize(
         memberships.select("group", "steam_id", "weight")
@@ -87,7 +87,7 @@ def iterate_over_groups(
 
     values = players.withColumn("value", start)
     for iteration in range(1, iterations + 1):
-        sent = broadcast_if_few(values.select(*per_shard), player_count)
+        sent = broadcast_if_few(values.select(*per_shard), shard_count)
         pooled = members.join(sent, ["node", "shard"]).withColumn("pool", pool)
         values = pooled.groupBy(*state).agg(total).withColumn("value", update)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchvault.functions.arrays import count_of, flatten_present
-from matchvault.functions.classes import CLASSES, METRICS, class_column, class_totals
+from matchvault.functions.classes import (
+    CLASSES,
+    METRICS,
+    all_class_entries,
+    class_column,
+    class_totals,
+)
 from matchvault.functions.maps import clean_map, is_stopwatch_map
 from matchvault.functions.numbers import loose_integer
 from matchvault.functions.scoring import (
@@ -62,7 +68,7 @@ def document_outline(matches: DataFrame) -> DataFrame:
         count_of(flatten_present(played_rounds()["events"])).alias("n_events"),
         count_of(F.col("players")).alias("n_players"),
         count_of(F.col("names")).alias("n_names"),
-        count_of(flatten_present(F.map_values("players")["class_stats"])).alias("n_class_entries"),
+        count_of(all_class_entries(F.col("players"))).alias("n_class_entries"),
     )
 
 

@@ -83,18 +83,19 @@ def player_careers(matches: DataFrame) -> DataFrame:
         )
 
     # Marking one row per player and match lets a plain count stand in for a distinct one.
+    entry = F.col("entry")
+    known_class = entry["type"].isin(*CLASSES)
     rows = (
         parse_documents(matches, ["players.class_stats"])
         .select("log_id", F.inline(let(F.transform(F.map_keys("players"), player_id), entries)))
         .select("*", F.posexplode_outer("class_stats").alias("pos", "entry"))
+        .withColumns({metric.name: F.when(known_class, metric.value(entry)) for metric in METRICS})
     )
-    entry = F.col("entry")
-    known_class = entry["type"].isin(*CLASSES)
     careers = rows.groupBy("steam_id").agg(
         F.count_if(F.col("first_spelling") & (F.coalesce("pos", F.lit(0)) == 0)).alias("matches"),
         F.min("log_id").alias("first_log_id"),
         F.max("log_id").alias("last_log_id"),
-        *[F.sum(F.when(known_class, m.counted(entry)).otherwise(0)).alias(m.name) for m in METRICS],
+        *[F.sum(metric.counted(F.col(metric.name))).alias(metric.name) for metric in METRICS],
         *[F.count_if(entry["type"] == name).alias(name) for name in CLASSES],
     )
     most_played = F.greatest(F.lit(1), *CLASSES)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchvault.functions.grams import substrings, trigrams
+from matchvault.functions.grams import padded_words, substrings, trigrams
 from matchvault.operators.joins import lookup
 from matchvault.operators.snapshots import is_ranked
 from matchvault.session import materialize
@@ -48,66 +48,59 @@ def names_matching(aliases: DataFrame, patterns: Mapping[str, str]) -> DataFrame
 
 def similar_names(aliases: DataFrame, searches: DataFrame, threshold: float) -> DataFrame:
     """For each search, all aliases whose trigram ``score`` with its ``term`` reaches a threshold."""
-    terms = searches.select("search_id", trigrams(F.col("term")).alias("grams"))
-    names = aliases.select("steam_id", "name", trigrams(F.col("name")).alias("grams"))
-    return similarity_join(terms, materialize(names), threshold)
+    terms = searches.select("search_id", padded_words(F.col("term")).alias("probe"))
+    names = aliases.select("steam_id", "name", padded_words(F.col("name")).alias("target"))
+    return _similarity_join(terms, materialize(names), threshold)
 
 
 def lookalike_medics(players: DataFrame, threshold: float) -> DataFrame:
     """For each ranked medic among player summaries, all others with a similar display name."""
     named = materialize(
         players.where(F.col("name").isNotNull()).select(
-            "steam_id", is_ranked().alias("ranked"), trigrams(F.col("name")).alias("grams")
+            "steam_id", is_ranked().alias("ranked"), padded_words(F.col("name")).alias("words")
         )
     )
-    medics = named.where("ranked").select(F.col("steam_id").alias("medic_id"), "grams")
-    others = named.select(F.col("steam_id").alias("other_id"), "grams")
-    return similarity_join(medics, others, threshold).where(F.col("medic_id") != F.col("other_id"))
+    medics = named.where("ranked").selectExpr("steam_id AS medic_id", "words AS probe")
+    others = named.selectExpr("steam_id AS other_id", "words AS target")
+    return _similarity_join(medics, others, threshold).where("medic_id <> other_id")
 
 
-def similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of rows whose sorted ``grams`` have a Jaccard ``score`` of at least ``threshold``.
+def _similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of rows whose padded words ``probe`` and ``target`` have enough trigrams in common.
 
-    This is exact prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate
-    detection", 2008). With the grams of every set in one order, rarest first, two similar sets
-    must meet within their first few. Only those are joined on, and each candidate is then scored on
-    all its grams. Equal sets are compared once, however many rows have them.
+    ``score`` is the Jaccard similarity. No pair is missed, by prefix filtering (Xiao et al.,
+    "Efficient similarity joins for near duplicate detection", 2008): a target that lacks all of a
+    probe's few rarest trigrams cannot reach the threshold with the rest. So only those are joined
+    on, and each candidate is then scored in full. Equal texts are compared once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    probe_sets, target_sets = probes.select("grams").distinct(), targets.select("grams").distinct()
-    frequencies = target_sets.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-
-    def leading_grams(sets: DataFrame, side: str) -> DataFrame:
-        """Each set's joinable grams, with how many of its grams are ``left`` from there on."""
-        counted = lookup(sets.withColumn("gram", F.explode("grams")), frequencies, "gram", "left")
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-        left = F.size("grams") - F.col("place")
-        return (
-            counted.groupBy("grams")
-            .agg(by_rarity.alias("by_rarity"))
-            .select("grams", F.posexplode("by_rarity").alias("place", "gram"))
-            .where(_at_least(left, F.size("grams") * threshold))
-            .select("gram", F.col("grams").alias(side), left.alias(f"{side}_left"))
-        )
 
-    sizes = F.size("probe") + F.size("target")
-    can_reach = _at_least(F.least("probe_left", "target_left"), sizes * threshold / (1 + threshold))
-    shared = F.size(F.array_intersect("probe", "target"))
+    def each_trigram(rows: DataFrame, side: str) -> DataFrame:
+        sets = rows.select(side).distinct().withColumn("grams", trigrams(F.col(side)))
+        size = F.size("grams").alias(f"{side}_size")
+        return sets.select(side, size, F.explode_outer("grams").alias("gram"))
+
+    postings = each_trigram(targets, "target")
+    left = F.col("probe_size") - F.col("place")
+    rarest = (
+        lookup(each_trigram(probes, "probe"), postings.groupBy("gram").count(), "gram", "left")
+        .groupBy("probe", "probe_size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
+        .select("*", F.posexplode("grams").alias("place", "gram"))
+        .where(_at_least(left, F.col("probe_size") * threshold))
+    )
+    sizes = F.col("probe_size") + F.col("target_size")
+    needed = sizes * threshold / (1 + threshold)
+    shared = F.size(F.filter("grams", lambda gram: F.col("target").contains(gram)))
     similar = (
-        leading_grams(probe_sets, "probe")
-        .join(leading_grams(target_sets, "target"), "gram")
-        .where(can_reach)
+        rarest.join(postings, "gram")
+        .where(_at_least(F.least(left, "target_size"), needed) & _at_least(shared, needed))
         .select("probe", "target", (shared / (sizes - shared)).alias("score"))
-        .where(F.col("score") >= threshold)
         .distinct()
     )
-    columns = [name for name in (*probes.columns, *targets.columns) if name != "grams"]
-    return (
-        similar.join(probes.withColumnRenamed("grams", "probe"), "probe")
-        .join(targets.withColumnRenamed("grams", "target"), "target")
-        .select(*columns, "score")
-    )
+    columns = [*probes.drop("probe").columns, *targets.drop("target").columns, "score"]
+    return similar.join(probes, "probe").join(targets, "target").select(*columns)
 
 
 def _at_least(count: Column, needed: Column) -> Column:

@@ -13,6 +13,8 @@ from matchvault.storage.table import NEVER_WRITTEN, Table
 _DOCUMENT = "log_id bigint, body string, stored_at timestamp_ntz, revision_id bigint"
 _COLUMNS = ["log_id", "body", "stored_at", "revision_id"]
 _REFUSAL = "log_id bigint, fetched_at timestamp_ntz, body string, reason string"
+# About 100 MB of documents.
+_IDS_PER_RUN = 25_000
 
 
 def between_ids(rows: DataFrame, first: int, last: int) -> DataFrame:
@@ -25,10 +27,12 @@ def between_ids(rows: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def in_buckets(rows: DataFrame) -> DataFrame:
-    """Rows laid out for a write by ``bucket_1m``: a few files per bucket, each sorted by id."""
+    """Rows laid out for a write by ``bucket_1m``, in sorted files that hold whole runs of ids."""
+    log_id = F.col("log_id")
     return (
-        rows.withColumn("bucket_1m", bucket(F.col("log_id"), OUTER_BUCKET))
-        .hint("rebalance", "bucket_1m")
+        rows.withColumn("run", bucket(log_id, _IDS_PER_RUN))
+        .hint("rebalance", "run")
+        .select(*rows.columns, bucket(log_id, OUTER_BUCKET).alias("bucket_1m"))
         .sortWithinPartitions("bucket_1m", "log_id")
     )
 
@@ -135,6 +139,11 @@ class Archive:
         """Write the archive as one table, with its base, appends and revisions merged."""
         self._matches.replace(in_buckets(self._current(lambda rows: rows)), self.version)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows the last compaction took over."""
+        merged = self._revisions.folders_until(self._matches.replaced_at)
+        return self._matches.superseded_folders() + merged
+
     def _unrevised(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         stored = narrow(self._matches.read()).select(*_COLUMNS)
         if self._base is None or self._matches.replaced_at != NEVER_WRITTEN:
@@ -151,15 +160,11 @@ class Archive:
         return stored.join(outdated, "log_id", "left_anti").unionByName(latest)
 
 
-class Quarantine:
-    """Refused responses, each with its unchanged body and the reason."""
+class Quarantine(Table):
+    """The table of refused responses, each with its unchanged body and the reason."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._refusals = Table(spark, path, _REFUSAL)
-
-    def read(self) -> DataFrame:
-        """One row per refused response."""
-        return self._refusals.read()
+        super().__init__(spark, path, _REFUSAL)
 
     def add(self, checked: DataFrame, among: IdSet | None = None) -> None:
         """Keep the refused ones of some checked responses, each once."""
@@ -168,12 +173,12 @@ class Quarantine:
             key = ["log_id", "fetched_at"]
             refused = checked.dropna(subset="reason").dropDuplicates(key)
             new = refused.join(among.pick(self.read()), key, "left_anti")
-            self._refusals.append(new.select(*key, "body", "reason"))
+            self.append(new.select(*key, "body", "reason"))
 
     def release(self, archive: Archive) -> None:
         """Drop the responses of all matches that have reached the archive."""
         held = self.read()
-        self._refusals.replace(held.join(archive.ids(IdSet.of(held)), "log_id", "left_anti"))
+        self.replace(held.join(archive.ids(IdSet.of(held)), "log_id", "left_anti"))
 
 
 def _unrevised_rows(documents: DataFrame) -> DataFrame:

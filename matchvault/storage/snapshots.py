@@ -31,7 +31,15 @@ class Snapshots:
 
     def read(self) -> dict[str, DataFrame]:
         """The tables of the last complete refresh by name; none before the first."""
-        version = self._tables[SNAPSHOT_NAMES[-1]].version
+        version = self._published()
         if version == NEVER_WRITTEN:
             return {}
         return {name: table.read(version) for name, table in self._tables.items()}
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of refreshes before the last complete one."""
+        version = self._published()
+        return [f for table in self._tables.values() for f in table.superseded_folders(version)]
+
+    def _published(self) -> int:
+        return self._tables[SNAPSHOT_NAMES[-1]].version

@@ -18,6 +18,8 @@ from matchvault.session import output_folder
 NEVER_WRITTEN = -1
 # How many deltas a merged table may gather before they are folded into it.
 MAX_DELTAS = 16
+# A row group is the least that a task can read. Compressed, this much holds some 8,000 documents.
+_ROW_GROUP_BYTES = 8 * 2**20
 
 
 class _Write(NamedTuple):
@@ -74,14 +76,23 @@ class Table:
         if version is None or version > self.replaced_at:
             self._write(rows, self.version + 1 if version is None else version, "full")
 
-    def superseded_folders(self) -> list[str]:
+    def compact(self) -> None:
+        """Rewrite the table as one full write of its current version."""
+        self.replace(self.read(), self.version)
+
+    def folders_until(self, version: int) -> list[str]:
+        """The folders of all writes up to a version."""
+        return [write.folder for write in self._writes() if write.version <= version]
+
+    def superseded_folders(self, as_of: int | None = None) -> list[str]:
         """The folders that only reads of earlier versions need, for a retention job to expire."""
-        live = self._live(None)
-        return [write.folder for write in self._writes() if write not in live]
+        live = self._live(as_of)
+        return [write.folder for write in self._writes() if live and write < live[0]]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/write={version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(self._partition_by).parquet(folder)
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy(self._partition_by).parquet(folder)
         self._schema = self._schema or rows.schema
 
     def _writes(self) -> list[_Write]:

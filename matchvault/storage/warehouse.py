@@ -12,7 +12,7 @@ from matchvault.session import materialize, run_together
 from matchvault.sources.documents import parse_documents
 from matchvault.storage.archive import Archive, IdSet, Quarantine
 from matchvault.storage.snapshots import Snapshots
-from matchvault.storage.table import MAX_DELTAS, NEVER_WRITTEN, MergedTable
+from matchvault.storage.table import MAX_DELTAS, NEVER_WRITTEN, MergedTable, Table
 
 
 class StoredTotals:
@@ -115,5 +115,18 @@ class Warehouse:
         medics, aliases = self.totals.read(MEDIC_TOTALS), self.totals.read(ALIAS_TOTALS)
         self.snapshots.publish(all_snapshots(medics, aliases))
 
+    def compact(self) -> None:
+        """Rewrite each table as one write. Run this now and then, as every batch adds a folder."""
+        self.update_totals()
+        run_together(self.spark, *[part.compact for part in self._batched_parts()])
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that a retention job may expire once the reads under way have ended."""
+        parts = [*self._batched_parts(), self.snapshots]
+        return [folder for part in parts for folder in part.superseded_folders()]
+
+    def _batched_parts(self) -> list[Archive | Table]:
+        return [self.archive, self.quarantine, *self.totals.tables.values()]
+
     def _build(self, totals: Totals, version: int) -> None:
         self.totals.tables[totals].replace(totals.change(self.archive.read()), version)

@@ -90,10 +90,11 @@ def add_file(folder: Path | str, table: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path / name)
 
 
-def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    """A data folder with these tables, and all others empty."""
+def write_tables(folder: Path, **tables: list[tuple] | None) -> str:
+    """A data folder with these tables. Those set to ``None`` are left out, and all others empty."""
     for name in SCHEMAS:
-        add_file(folder, name, tables.get(name, []))
+        if (rows := tables.get(name, [])) is not None:
+            add_file(folder, name, rows)
     return str(folder)
 
 

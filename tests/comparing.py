@@ -1,5 +1,6 @@
 """Comparing results with expected rows and with DuckDB."""
 
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -30,6 +31,7 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(got) == len(wanted)
 
 
+@cache
 def run_duckdb(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -50,3 +52,9 @@ def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
     columns, rows = run_duckdb(duckdb_sql(name), data_dir)
     assert actual.columns == columns
     assert_same_rows(actual, rows)
+
+
+def files_under(root: Path | str) -> dict[str, bytes]:
+    """The content of a text-log tree by relative path, without the tables beside it."""
+    files = [path for path in Path(root).glob("[!_]*/**/*") if path.is_file()]
+    return {str(path.relative_to(root)): path.read_bytes() for path in files}
