@@ -26,10 +26,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments.command(spark or build_session(), arguments)
 
 
+def load(spark: SparkSession, arguments: Arguments) -> None:
+    """Start a warehouse from a Parquet table of matches that were archived elsewhere."""
+    matches = spark.read.schema(SCHEMAS["logs_raw"]).parquet(arguments.matches)
+    warehouse = Warehouse(spark, arguments.warehouse, base=matches)
+    if warehouse.archive.version:
+        raise SystemExit(f"{arguments.warehouse} is in use already")
+    warehouse.archive.load_base()
+    warehouse.update_totals()
+
+
 def cycle(spark: SparkSession, arguments: Arguments) -> None:
     """Archive the matches that have settled since the last cycle."""
     text_logs = TextLogTree(spark, arguments.text_logs)
-    report = run_cycle(_service(spark, arguments), _warehouse(spark, arguments), text_logs)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    report = run_cycle(_service(spark, arguments), warehouse, text_logs)
     _show(report.groupBy("status", "reason").count().orderBy("status", "reason"))
 
 
@@ -37,8 +48,8 @@ def poll(spark: SparkSession, arguments: Arguments) -> None:
     """Run cycles against the match service without end."""
     service = LiveService(spark, arguments.service)
     text_logs = TextLogTree(spark, arguments.text_logs)
-    polling = poll_service(service, _warehouse(spark, arguments), text_logs, arguments.every)
-    polling.awaitTermination()
+    warehouse = Warehouse(spark, arguments.warehouse)
+    poll_service(service, warehouse, text_logs, arguments.every).awaitTermination()
 
 
 def backfill(spark: SparkSession, arguments: Arguments) -> None:
@@ -51,24 +62,24 @@ def backfill(spark: SparkSession, arguments: Arguments) -> None:
 def revise(spark: SparkSession, arguments: Arguments) -> None:
     """Carry a Parquet table of updated and deleted matches into the archive and its totals."""
     revisions = spark.read.schema(SCHEMAS["log_revisions"]).parquet(arguments.revisions)
-    _warehouse(spark, arguments).revise(revisions)
+    Warehouse(spark, arguments.warehouse).revise(revisions)
 
 
 def refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Publish the four snapshots anew."""
-    _warehouse(spark, arguments).refresh_snapshots()
+    Warehouse(spark, arguments.warehouse).refresh_snapshots()
 
 
 def compact(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite the tables without their batches, and print the folders that are no longer needed."""
-    warehouse = _warehouse(spark, arguments)
+    warehouse = Warehouse(spark, arguments.warehouse)
     warehouse.compact()
     print(*warehouse.superseded_folders(), sep="\n")
 
 
 def sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a statement over the warehouse, and show its first rows or save all of them."""
-    catalog.register_warehouse(_warehouse(spark, arguments))
+    catalog.register_warehouse(Warehouse(spark, arguments.warehouse))
     result = spark.sql(arguments.statement)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -76,11 +87,6 @@ def sql(spark: SparkSession, arguments: Arguments) -> None:
         _show(result)
 
 
-def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
-    base = arguments.base and spark.read.schema(SCHEMAS["logs_raw"]).parquet(arguments.base)
-    return Warehouse(spark, arguments.warehouse, base)
-
-
 def _service(spark: SparkSession, arguments: Arguments) -> Service:
     if arguments.recorded:
         return RecordedService(spark, arguments.recorded)
@@ -94,7 +100,6 @@ def _show(rows: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     warehouse, source, tree = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    warehouse.add_argument("--base", help="a Parquet table of matches that the archive starts as")
     service_help = "the address of the match service, or the URI of a mirror of it"
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--service", help=service_help)
@@ -109,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
+    add(load, warehouse).add_argument("matches")
     add(cycle, source, warehouse, tree)
     polling = add(poll, warehouse, tree)
     polling.add_argument("--service", required=True, help=service_help)

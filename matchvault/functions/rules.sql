@@ -2,89 +2,89 @@
 -- from the Python modules beside this file, and tests hold each function to its column twin.
 
 -- One id per account, or null for a malformed key.
-CREATE TEMPORARY FUNCTION normalize_steam_ids(player_keys ARRAY<STRING>) RETURNS ARRAY<STRING>
+CREATE OR REPLACE TEMPORARY FUNCTION normalize_steam_ids(player_keys ARRAY<STRING>) RETURNS ARRAY<STRING>
 RETURN transform(player_keys, k -> CASE
     WHEN NOT startswith(k, 'STEAM') THEN k
     WHEN k RLIKE r'{old_key}'
         THEN format_string('[U:1:%d]', bigint(substr(k, 9, 1)) + 2 * bigint(substr(k, 11)))
 END);
 
-CREATE TEMPORARY FUNCTION normalize_steam_id(player_key STRING) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION normalize_steam_id(player_key STRING) RETURNS STRING
 RETURN normalize_steam_ids(array(player_key))[0];
 
 -- Keys by length and then by bytes.
-CREATE TEMPORARY FUNCTION order_keys(player_keys ARRAY<STRING>) RETURNS ARRAY<STRING>
+CREATE OR REPLACE TEMPORARY FUNCTION order_keys(player_keys ARRAY<STRING>) RETURNS ARRAY<STRING>
 RETURN coalesce(sort_array(transform(player_keys, k -> struct(octet_length(k), k AS k))).k, array());
 
 -- The ids of a match's players.
-CREATE TEMPORARY FUNCTION extract_players(doc {doc}) RETURNS ARRAY<STRING>
+CREATE OR REPLACE TEMPORARY FUNCTION extract_players(doc {doc}) RETURNS ARRAY<STRING>
 RETURN normalize_steam_ids(order_keys(map_keys(doc.players)));
 
 -- The keys, as written, of the players who used or dropped a charge.
-CREATE TEMPORARY FUNCTION extract_medics(doc {doc}) RETURNS ARRAY<STRING>
+CREATE OR REPLACE TEMPORARY FUNCTION extract_medics(doc {doc}) RETURNS ARRAY<STRING>
 RETURN order_keys(map_keys(map_filter(doc.players, (k, p) -> greatest(p.drops, p.ubers) > 0)));
 
 -- The first key under which a match lists a player, or the empty string.
-CREATE TEMPORARY FUNCTION un_normalize_steam_id(steam_id STRING, doc {doc}) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION un_normalize_steam_id(steam_id STRING, doc {doc}) RETURNS STRING
 RETURN coalesce(
     get(order_keys(map_keys(doc.players)), int(array_position(extract_players(doc), steam_id)) - 1),
     ''
 );
 
 -- Whether a player's entry counts towards the medic totals.
-CREATE TEMPORARY FUNCTION is_medic_entry(drops BIGINT, ubers BIGINT) RETURNS BOOLEAN
+CREATE OR REPLACE TEMPORARY FUNCTION is_medic_entry(drops BIGINT, ubers BIGINT) RETURNS BOOLEAN
 RETURN drops IS NOT NULL AND greatest(drops, ubers) > 0;
 
 -- A quotient that is 0 when the divisor is.
-CREATE TEMPORARY FUNCTION dpx(amount BIGINT, divisor BIGINT) RETURNS DOUBLE
+CREATE OR REPLACE TEMPORARY FUNCTION dpx(amount BIGINT, divisor BIGINT) RETURNS DOUBLE
 RETURN IF(divisor = 0, 0, amount / divisor);
 
-CREATE TEMPORARY FUNCTION clean_map_name(raw_map STRING) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION clean_map_name(raw_map STRING) RETURNS STRING
 RETURN regexp_replace(raw_map, r'{version_suffix}', '');
 
-CREATE TEMPORARY FUNCTION map_is_stopwatch(raw_map STRING) RETURNS BOOLEAN
+CREATE OR REPLACE TEMPORARY FUNCTION map_is_stopwatch(raw_map STRING) RETURNS BOOLEAN
 RETURN (raw_map RLIKE r'{stopwatch}') IS TRUE;
 
 -- Counters written as 7 or "7", with null for anything else.
-CREATE TEMPORARY FUNCTION loose_integers(texts ARRAY<STRING>) RETURNS ARRAY<BIGINT>
+CREATE OR REPLACE TEMPORARY FUNCTION loose_integers(texts ARRAY<STRING>) RETURNS ARRAY<BIGINT>
 RETURN transform(texts, t -> IF(t RLIKE r'{integer}', try_cast(t AS BIGINT), NULL));
 
-CREATE TEMPORARY FUNCTION greatest_counter(texts ARRAY<STRING>) RETURNS BIGINT
+CREATE OR REPLACE TEMPORARY FUNCTION greatest_counter(texts ARRAY<STRING>) RETURNS BIGINT
 RETURN coalesce(array_max(loose_integers(texts)), 0);
 
-CREATE TEMPORARY FUNCTION sum_counters(texts ARRAY<STRING>, least BIGINT, most BIGINT) RETURNS BIGINT
+CREATE OR REPLACE TEMPORARY FUNCTION sum_counters(texts ARRAY<STRING>, least BIGINT, most BIGINT) RETURNS BIGINT
 RETURN coalesce(
     aggregate(filter(loose_integers(texts), n -> n >= least AND n <= most), 0L, (s, n) -> s + n), 0
 );
 
 -- Both teams' entries of one class, and their plausible totals.
-CREATE TEMPORARY FUNCTION get_class_entries(doc {doc}, class_type STRING)
+CREATE OR REPLACE TEMPORARY FUNCTION get_class_entries(doc {doc}, class_type STRING)
 RETURN filter(
     flatten(array_compact(map_values(doc.players).class_stats)), entry -> entry.type = class_type
 );
 
-CREATE TEMPORARY FUNCTION get_class_kills(doc {doc}, class_type STRING) RETURNS BIGINT
+CREATE OR REPLACE TEMPORARY FUNCTION get_class_kills(doc {doc}, class_type STRING) RETURNS BIGINT
 RETURN sum_counters(get_class_entries(doc, class_type).kills, {kills.least}, {kills.most});
 
-CREATE TEMPORARY FUNCTION get_class_deaths(doc {doc}, class_type STRING) RETURNS BIGINT
+CREATE OR REPLACE TEMPORARY FUNCTION get_class_deaths(doc {doc}, class_type STRING) RETURNS BIGINT
 RETURN sum_counters(get_class_entries(doc, class_type).deaths, {deaths.least}, {deaths.most});
 
-CREATE TEMPORARY FUNCTION get_class_damage(doc {doc}, class_type STRING) RETURNS BIGINT
+CREATE OR REPLACE TEMPORARY FUNCTION get_class_damage(doc {doc}, class_type STRING) RETURNS BIGINT
 RETURN sum_counters(get_class_entries(doc, class_type).dmg, {damage.least}, {damage.most});
 
 -- The top-level rounds in which a team captured first.
-CREATE TEMPORARY FUNCTION get_midfight_wins(doc {doc}, team STRING) RETURNS BIGINT
+CREATE OR REPLACE TEMPORARY FUNCTION get_midfight_wins(doc {doc}, team STRING) RETURNS BIGINT
 RETURN greatest(size(filter(doc.rounds.firstcap, side -> side = team)), 0);
 
-CREATE TEMPORARY FUNCTION get_other_team(team STRING) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION get_other_team(team STRING) RETURNS STRING
 RETURN IF(team = 'Red', 'Blue', 'Red');
 
 -- A played round by its place from 0, in either document layout.
-CREATE TEMPORARY FUNCTION get_round(doc {doc}, place INT)
+CREATE OR REPLACE TEMPORARY FUNCTION get_round(doc {doc}, place INT)
 RETURN get(IF(doc.has_rounds, doc.rounds, doc.info.rounds), place);
 
 -- The events by which the attackers gained ground in the first or second round.
-CREATE TEMPORARY FUNCTION get_gains(doc {doc}, place INT)
+CREATE OR REPLACE TEMPORARY FUNCTION get_gains(doc {doc}, place INT)
 RETURN filter(
     get_round(doc, place).events,
     e -> e.type = 'pointcap' OR (place = 1 AND e.type = 'round_win' AND e.team = 'Blue')
@@ -92,7 +92,7 @@ RETURN filter(
 
 -- 1, 0 or -1 as Blue leads, is level or trails in captures. A last one that Red's winning attack
 -- didn't log is counted.
-CREATE TEMPORARY FUNCTION capture_lead(blue_caps BIGINT, red_caps BIGINT, second_winner STRING)
+CREATE OR REPLACE TEMPORARY FUNCTION capture_lead(blue_caps BIGINT, red_caps BIGINT, second_winner STRING)
 RETURNS DOUBLE
 RETURN sign(
     CAST(blue_caps AS DECIMAL(20)) - red_caps
@@ -100,14 +100,14 @@ RETURN sign(
 );
 
 -- The same for time, with Red's time reset if the clock ran on into the second round.
-CREATE TEMPORARY FUNCTION time_lead(blue_time BIGINT, red_time BIGINT, clock ARRAY<BIGINT>)
+CREATE OR REPLACE TEMPORARY FUNCTION time_lead(blue_time BIGINT, red_time BIGINT, clock ARRAY<BIGINT>)
 RETURNS DOUBLE
 RETURN sign(
     CAST(red_time AS DECIMAL(20)) - IF(array_min(clock) > blue_time, array_max(clock), 0) - blue_time
 );
 
 -- Blue if it leads. Captures outweigh time.
-CREATE TEMPORARY FUNCTION get_stopwatch_winner(doc {doc}) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION get_stopwatch_winner(doc {doc}) RETURNS STRING
 RETURN IF(
     2 * capture_lead(
         greatest_counter(get_gains(doc, 0).point),
@@ -123,10 +123,10 @@ RETURN IF(
 );
 
 -- Whether a match is scored from its events, because its recorded scores cannot be trusted.
-CREATE TEMPORARY FUNCTION is_scored_by_events(doc {doc}) RETURNS BOOLEAN
+CREATE OR REPLACE TEMPORARY FUNCTION is_scored_by_events(doc {doc}) RETURNS BOOLEAN
 RETURN map_is_stopwatch(doc.info.map) AND NOT doc.info.AD_scoring <=> 'true';
 
-CREATE TEMPORARY FUNCTION get_team_score(doc {doc}, team STRING) RETURNS BIGINT
+CREATE OR REPLACE TEMPORARY FUNCTION get_team_score(doc {doc}, team STRING) RETURNS BIGINT
 RETURN CASE
     WHEN is_scored_by_events(doc) THEN bigint(get_stopwatch_winner(doc) = team)
     WHEN team = 'Red' THEN coalesce(doc.teams.Red.score, 0)
@@ -134,12 +134,12 @@ RETURN CASE
 END;
 
 -- The side with the higher score, or null for a draw.
-CREATE TEMPORARY FUNCTION get_winner(doc {doc}) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION get_winner(doc {doc}) RETURNS STRING
 RETURN CASE
     WHEN is_scored_by_events(doc) THEN get_stopwatch_winner(doc)
     WHEN coalesce(doc.teams.Red.score, 0) > coalesce(doc.teams.Blue.score, 0) THEN 'Red'
     WHEN coalesce(doc.teams.Blue.score, 0) > coalesce(doc.teams.Red.score, 0) THEN 'Blue'
 END;
 
-CREATE TEMPORARY FUNCTION get_wins(doc {doc}, team STRING) RETURNS BIGINT
+CREATE OR REPLACE TEMPORARY FUNCTION get_wins(doc {doc}, team STRING) RETURNS BIGINT
 RETURN IF(get_winner(doc) = team, 1, 0);

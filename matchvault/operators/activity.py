@@ -8,6 +8,11 @@ from matchvault.functions.players import is_bot, medic_entries, player_id
 from matchvault.operators.matches import on_named_maps
 
 DAY_KEY = ["stored_day", "map"]
+DAILY_PLAYERS = "stored_day date, map string, steam_id string"
+DAILY_COUNTS = (
+    "stored_day date, map string, matches bigint, play_time bigint, players bigint, drops bigint"
+)
+SKETCHES = "stored_month string, map string, sketch binary"
 
 # A sketch keeps 2^14 hashes: exact up to that many players, and within about 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14

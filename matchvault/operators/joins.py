@@ -13,17 +13,25 @@ BROADCAST_ROWS = 2_000_000
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, with an aggregate that has one row per key.
+    """Join ``rows``, in which a key may be hot, with a table that has few rows per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
-    aggregate is partitioned by its key already and would get none, so it is spread out first.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no
+    later step relies on the join's partitioning. An aggregation by the same key, before or after,
+    spoils that. So the key goes through an identity that hides its partitioning from the planner.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    same_keys = {key: F.greatest(key, key) for key in keys}
+    return rows.join(per_key.withColumns(same_keys), keys, how).withColumns(same_keys)
+
+
+def are_few(count: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return count <= BROADCAST_ROWS
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their ``count`` allows it; otherwise joins shuffle them."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if are_few(count) else rows.hint("merge")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:

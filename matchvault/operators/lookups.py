@@ -43,7 +43,7 @@ def matches_with_entry(
     entries = parse_documents(matches, fields).select("log_id", each_player())
     for name, value in values.items():
         entries = entries.where(F.col("player")[name] == value)
-    return entries.select("player_key", "log_id").transform(lookup, keys, "player_key", "left_semi")
+    return lookup(entries.select("player_key", "log_id"), keys, "player_key", "left_semi")
 
 
 def stat_history(raw: DataFrame, players: DataFrame, stats: Sequence[str]) -> DataFrame:
@@ -117,7 +117,7 @@ def find_rows(
         if most is not None:
             rows = rows.where(F.col(name) <= most)
     if keys is not None:
-        rows = lookup(rows, keys, keys.columns, "left_semi")
+        rows = rows.join(keys.distinct(), keys.columns, "left_semi")
     return rows.select(*table.columns)
 
 

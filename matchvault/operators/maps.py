@@ -9,7 +9,7 @@ from matchvault.functions.maps import clean_map, is_stopwatch_map
 from matchvault.functions.numbers import loose_integer, ratio
 from matchvault.functions.scoring import TEAMS, midfights, played_rounds
 from matchvault.operators.matches import SCORE_FIELDS, on_named_maps, with_result
-from matchvault.operators.ordering import with_ranks
+from matchvault.operators.ordering import with_rank
 from matchvault.session import materialize
 from matchvault.sources.documents import parse_documents
 
@@ -51,8 +51,7 @@ def balance_report(matches: DataFrame) -> DataFrame:
         F.try_divide(red, red + blue).alias("red_share"),
         (F.sum("length") / played).alias("mean_length"),
     )
-    ranked = with_ranks(materialize(maps), ["matches"])
-    return ranked.withColumnRenamed("matches_rank", "popularity_rank")
+    return with_rank(materialize(maps), "matches", "popularity_rank")
 
 
 def corrected_results(matches: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from matchvault.functions.numbers import ratio
 from matchvault.functions.players import STUCK_DROPS, is_bot, medic_entries
 from matchvault.operators.joins import union_all
 from matchvault.operators.matches import with_result
-from matchvault.operators.ordering import top_rows, with_ranks
+from matchvault.operators.ordering import top_rows, with_rank
 from matchvault.operators.players import MEDIC_FIELDS, medic_facts
-from matchvault.operators.totals import DROP_RATES, MEDIC_TOTALS
 from matchvault.session import materialize
 from matchvault.sources.documents import parse_documents
 
@@ -24,7 +23,7 @@ def top_medics(medics: DataFrame, size: int) -> DataFrame:
             "steam_id",
             F.col(metric).cast("double").alias("metric_value"),
         )
-        for metric in (*MEDIC_TOTALS.measures, *DROP_RATES)
+        for metric in medics.drop("steam_id").columns
     )
 
 
@@ -92,7 +91,7 @@ def monthly_leaderboard(matches: DataFrame, ranks: int) -> DataFrame:
         .groupBy("month_start", "steam_id")
         .agg(F.count("*").alias("games"), *[F.sum(name).alias(name) for name in ("drops", "ubers")])
     )
-    ranked = with_ranks(materialize(monthly), ["drops"], within=["month_start"])
+    ranked = with_rank(materialize(monthly), "drops", "drops_rank", within=["month_start"])
     month_before = ranked.select(
         F.add_months("month_start", 1).alias("month_start"),
         "steam_id",

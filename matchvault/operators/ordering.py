@@ -56,22 +56,17 @@ def with_max_before(
     return _with_running(rows, name, value, order, block, (), F.max, F.greatest)
 
 
-def with_ranks(rows: DataFrame, metrics: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``<metric>_rank`` for each metric: 1 plus the number of rows with a greater value.
+def with_rank(rows: DataFrame, metric: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: 1 plus the number of rows with a greater ``metric``, so that ties leave gaps.
 
     Only the distinct values are put in order, so a tie of any size is one row. ``rows`` is read
-    several times and should be materialized. Metrics and ``within`` must not be null.
+    twice and should be materialized. Neither the metric nor ``within`` may be null.
     """
-    ranked = rows
-    for metric in metrics:
-        ties = rows.groupBy(*within, metric).agg(F.count("*").alias("tied"))
-        value = F.col(metric)
-        ahead = with_sum_before(
-            ties, "ahead", F.col("tied"), value.desc(), -value_band(value), within
-        )
-        ranks = ahead.select(*within, metric, (F.col("ahead") + 1).alias(f"{metric}_rank"))
-        ranked = ranked.join(ranks, [*within, metric])
-    return ranked.select(*rows.columns, *[f"{metric}_rank" for metric in metrics])
+    value = F.col(metric)
+    ties = rows.groupBy(*within, metric).agg(F.count("*").alias("tied"))
+    ahead = with_sum_before(ties, "ahead", F.col("tied"), value.desc(), -value_band(value), within)
+    ranks = ahead.select(*within, metric, (F.col("ahead") + 1).alias(name))
+    return rows.join(ranks, [*within, metric]).select(*rows.columns, name)
 
 
 def top_rows(

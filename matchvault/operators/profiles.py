@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from matchvault.functions.arrays import let
 from matchvault.functions.classes import CLASSES, METRICS
 from matchvault.functions.players import medic_entries, name_uses, player_id
-from matchvault.operators.ordering import with_ranks
+from matchvault.operators.ordering import with_rank
 from matchvault.operators.players import MEDIC_FIELDS, NAME_FIELDS
 from matchvault.operators.snapshots import is_ranked, most_used_name
-from matchvault.operators.totals import with_drop_rates
+from matchvault.operators.totals import MEDIC_TOTALS
 from matchvault.session import materialize
 from matchvault.sources.documents import parse_documents
 
@@ -31,7 +31,7 @@ def medic_and_alias_totals(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
         "steam_id", *[F.col(source).alias(total) for total, source in _MEDIC_SUMS.items()]
     )
     aliases = sums.where(is_alias).select("steam_id", "name", "count", "use_time")
-    return with_drop_rates(medics), aliases
+    return MEDIC_TOTALS.with_rates(medics), aliases
 
 
 def player_summaries(matches: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def player_summaries(matches: DataFrame) -> DataFrame:
         F.sum(F.when(is_medic_row, F.col(source)).otherwise(0)).alias(total)
         for total, source in _MEDIC_SUMS.items()
     ]
-    return with_drop_rates(
+    return MEDIC_TOTALS.with_rates(
         _player_sums(matches)
         .groupBy("steam_id")
         .agg(most_used_name().alias("name"), F.count("name").alias("aliases"), *medic_totals)
@@ -51,7 +51,7 @@ def player_summaries(matches: DataFrame) -> DataFrame:
 def player_profiles(matches: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per named player or medic: names, profile address, medic totals and rank by drops."""
     players = materialize(player_summaries(matches))
-    ranks = with_ranks(players.where(is_ranked()).select("steam_id", "drops"), ["drops"])
+    ranks = with_rank(players.where(is_ranked()).select("steam_id", "drops"), "drops", "drops_rank")
     return (
         players.join(ranks.drop("drops"), "steam_id", "left")
         .join(registry.select("steam_id", "url"), "steam_id", "left")

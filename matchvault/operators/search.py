@@ -83,18 +83,20 @@ def _similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) ->
 
     postings = each_trigram(targets, "target")
     left = F.col("probe_size") - F.col("place")
-    rarest = (
+    rarest = materialize(
         lookup(each_trigram(probes, "probe"), postings.groupBy("gram").count(), "gram", "left")
         .groupBy("probe", "probe_size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
         .select("*", F.posexplode("grams").alias("place", "gram"))
         .where(_at_least(left, F.col("probe_size") * threshold))
     )
+    grams_carried = rarest.agg(F.sum("probe_size")).first()[0] or 0
+
     sizes = F.col("probe_size") + F.col("target_size")
     needed = sizes * threshold / (1 + threshold)
     shared = F.size(F.filter("grams", lambda gram: F.col("target").contains(gram)))
     similar = (
-        rarest.join(postings, "gram")
+        postings.join(broadcast_if_few(rarest, grams_carried), "gram")
         .where(_at_least(F.least(left, "target_size"), needed) & _at_least(shared, needed))
         .select("probe", "target", (shared / (sizes - shared)).alias("score"))
         .distinct()

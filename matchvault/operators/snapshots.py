@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchvault.functions.players import is_bot
-from matchvault.operators.ordering import with_ranks
+from matchvault.operators.ordering import with_rank
 from matchvault.session import materialize
 
 # A medic is ranked with more drops than this, and an alias is well used with more uses than this.
 RANKED_ABOVE_DROPS = 100
 WELL_USED_ABOVE = 10
+RANKED_METRICS = ("drops", "dpu", "dps", "dpg")
 
 
 def most_used_name() -> Column:
@@ -35,10 +36,14 @@ def is_ranked(above_drops: int = RANKED_ABOVE_DROPS) -> Column:
 
 def leaderboard(players: DataFrame, above_drops: int = RANKED_ABOVE_DROPS) -> DataFrame:
     """Rank rows of name and medic totals by drops and by each drop rate. Ties share a rank."""
-    ranked = players.where(is_ranked(above_drops)).select(
-        "steam_id", "name", "games", "ubers", "drops", "medic_time", "dps", "dpu", "dpg"
-    )
-    return with_ranks(materialize(ranked), ("drops", "dpu", "dps", "dpg"))
+    columns = ["steam_id", "name", "games", "ubers", "drops", "medic_time", "dps", "dpu", "dpg"]
+    medics = materialize(players.where(is_ranked(above_drops)).select(*columns))
+    per_metric = medics.select("*", F.posexplode(F.array(*RANKED_METRICS)).alias("metric", "value"))
+    ranks = [
+        F.max(F.when(F.col("metric") == place, F.col("rank"))).alias(f"{metric}_rank")
+        for place, metric in enumerate(RANKED_METRICS)
+    ]
+    return with_rank(per_metric, "value", "rank", within=["metric"]).groupBy(*columns).agg(*ranks)
 
 
 def medic_aliases(

@@ -6,6 +6,7 @@ merged batches, revisions and streams all rest on that.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,13 @@ from matchvault.functions.numbers import ratio
 from matchvault.operators.matches import MATCH_FACT_FIELDS, match_facts
 from matchvault.operators.players import MEDIC_FIELDS, NAME_FIELDS, medic_facts, used_names
 
-# The drop rates, each with the total that drops are divided by.
-DROP_RATES = {"dpu": "ubers", "dps": "medic_time", "dpg": "games"}
+
+class Rate(NamedTuple):
+    """A column that divides one measure by another."""
+
+    name: str
+    of: str
+    per: str
 
 
 @dataclass(frozen=True)
@@ -24,7 +30,8 @@ class Totals:
     """The definition of a totals table.
 
     ``contributions`` turns matches into rows of ``keys`` and ``measures``, reading only ``fields``
-    of the documents. The first measure counts those rows. ``derive`` adds columns that are no sums.
+    of the documents. The first measure counts those rows. ``rates`` are quotients of two measures,
+    which are worked out anew whenever the sums change.
     """
 
     name: str
@@ -32,7 +39,7 @@ class Totals:
     measures: tuple[str, ...]
     fields: tuple[str, ...]
     contributions: Callable[[DataFrame], DataFrame]
-    derive: Callable[[DataFrame], DataFrame] = lambda sums: sums
+    rates: tuple[Rate, ...] = ()
 
     @property
     def counter(self) -> str:
@@ -41,13 +48,21 @@ class Totals:
 
     @property
     def schema(self) -> str:
-        """The keys and measures as DDL."""
-        columns = [f"{key} string" for key in self.keys] + [f"{m} bigint" for m in self.measures]
-        return ", ".join(columns)
+        """The table's columns as DDL."""
+        return ", ".join(
+            [f"{key} string" for key in self.keys]
+            + [f"{measure} bigint" for measure in self.measures]
+            + [f"{rate.name} double" for rate in self.rates]
+        )
 
     def of(self, matches: DataFrame) -> DataFrame:
         """The table for these matches."""
-        return self.derive(self.change(matches))
+        return self.with_rates(self.change(matches))
+
+    def with_rates(self, sums: DataFrame, exact: bool = False) -> DataFrame:
+        """Add the rates to rows that have the measures; as decimals if ``exact``."""
+        rates = {name: ratio(F.col(of), F.col(per), exact) for name, of, per in self.rates}
+        return sums.withColumns(rates)
 
     def change(self, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """By how much the sums move when some documents are added and others taken back."""
@@ -59,7 +74,7 @@ class Totals:
 
     def merge(self, sums: DataFrame) -> DataFrame:
         """Add up sums and changes to them. Keys that no match supports any more disappear."""
-        return self._add_up(sums).where(F.col(self.counter) != 0)
+        return self.with_rates(self._add_up(sums).where(F.col(self.counter) != 0))
 
     def with_outcome(self, after: DataFrame, before: DataFrame) -> DataFrame:
         """Mark each row of ``after`` as inserted, updated or unchanged by newly added matches."""
@@ -77,12 +92,6 @@ class Totals:
         return rows.groupBy(*self.keys).agg(*sums)
 
 
-def with_drop_rates(sums: DataFrame, exact: bool = False) -> DataFrame:
-    """Add drops per uber, per second and per game; as decimals if ``exact``."""
-    drops = F.col("drops")
-    return sums.withColumns({n: ratio(drops, F.col(per), exact) for n, per in DROP_RATES.items()})
-
-
 def _medic_contributions(matches: DataFrame) -> DataFrame:
     return medic_facts(matches).selectExpr(
         "steam_id", "1L AS games", "heals", "drops", "ubers", "length AS medic_time"
@@ -115,7 +124,11 @@ MEDIC_TOTALS = Totals(
     measures=("games", "heals", "drops", "ubers", "medic_time"),
     fields=MEDIC_FIELDS,
     contributions=_medic_contributions,
-    derive=with_drop_rates,
+    rates=(
+        Rate("dpu", of="drops", per="ubers"),
+        Rate("dps", of="drops", per="medic_time"),
+        Rate("dpg", of="drops", per="games"),
+    ),
 )
 ALIAS_TOTALS = Totals(
     name="player_names",

@@ -85,11 +85,9 @@ def retried_responses(checked: DataFrame) -> DataFrame:
         )
         .where(~F.col("first_at").eqNullSafe(F.col("recovered_at")))
     )
-    return (
-        lookup(checked, refused_at_first.drop("first_at"), "log_id")
-        .where(F.col("fetched_at") <= F.coalesce("recovered_at", "fetched_at"))
-        .dropDuplicates(["log_id", "fetched_at"])
-    )
+    distinct = checked.dropDuplicates(["log_id", "fetched_at"])
+    retried = lookup(distinct, refused_at_first.drop("first_at"), "log_id")
+    return retried.where(F.col("fetched_at") <= F.coalesce("recovered_at", "fetched_at"))
 
 
 def recovery_report(retried: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from matchvault.functions.buckets import INNER_BUCKET, OUTER_BUCKET, bucket, bucket_folder
 from matchvault.operators import validation
 from matchvault.operators.frontier import highest_frontier, last_archived, poll_frontiers
+from matchvault.operators.id_sets import IdSet, between_ids
 from matchvault.operators.joins import lookup
 from matchvault.operators.text_logs import zip_sizes
 from matchvault.session import materialize, output_folder, run_together
 from matchvault.sources.service import RecordedService, Service
 from matchvault.sources.tables import read_archive, read_table
-from matchvault.storage.archive import IdSet, between_ids
 from matchvault.storage.table import publish
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.storage.warehouse import Warehouse
@@ -35,7 +35,7 @@ def run_cycle(
         responses = materialize(validation.check_responses(service.responses(first, last)))
         accepted = IdSet.of(responses.where(validation.is_accepted()))
         if accepted.count:
-            text_logs.unpack(accepted.pick(service.zips(accepted.first, accepted.last)))
+            text_logs.unpack(service.zips(accepted.first, accepted.last), only=accepted)
         return responses
 
     checked, _ = run_together(spark, fetch, warehouse.update_totals)
@@ -89,8 +89,15 @@ def raw_append(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
         spark, warehouse.archive.load_base, lambda: materialize(validation.check_responses(responses))
     )
     warehouse.ingest(checked)
-    listed = warehouse.archive.read().select("log_id", "stored_at", _body_hash())
-    return with_origin(listed, read_archive(spark, data_dir), "appended")
+
+    existing = read_archive(spark, data_dir).select("log_id", F.lit("existing").alias("origin"))
+    origin = F.coalesce("origin", F.lit("appended")).alias("origin")
+    return (
+        warehouse.archive.read()
+        .select("log_id", "stored_at", _body_hash())
+        .join(existing, "log_id", "left")
+        .select("log_id", origin, "stored_at", "body_sha256")
+    )
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -132,14 +139,6 @@ def archive_layout(spark: SparkSession, data_dir: str, out: str | None = None) -
     )
 
 
-def with_origin(listed: DataFrame, base: DataFrame, new_origin: str) -> DataFrame:
-    """Put ``origin`` after each id: ``existing`` if the base table has it, else ``new_origin``."""
-    existing = base.select("log_id", F.lit("existing").alias("origin"))
-    origin = F.coalesce("origin", F.lit(new_origin)).alias("origin")
-    others = listed.drop("log_id").columns
-    return listed.join(existing, "log_id", "left").select("log_id", origin, *others)
-
-
 def _documents_only(spark: SparkSession, data_dir: str, out: str | None) -> Warehouse:
     """A warehouse that leaves its totals to catch up in whichever job next needs them."""
     root = output_folder(spark, out, "warehouse")

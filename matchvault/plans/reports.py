@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from matchvault.operators import activity, histories, maps, medics, profiles
 from matchvault.operators.ordering import top_rows
 from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
+from matchvault.session import output_folder
 from matchvault.sources.tables import read_archive, read_table
-from matchvault.storage.table import publish
+from matchvault.storage.table import MergedTable
 
 
 def top_medics(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
@@ -99,6 +100,11 @@ def approx_class_damage_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_active_players(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a sketch of the players per month and map, and estimate from those with roll-ups."""
-    sketches = activity.player_sketches(read_archive(spark, data_dir))
-    return activity.estimate_players(publish(sketches, out, "player_sketches"))
+    """Estimate the distinct players per month and map, with roll-ups, from stored sketches.
+
+    The matches are merged into the sketches that ``out`` holds already. Seen twice, they count once.
+    """
+    path = f"{output_folder(spark, out, 'sketches')}/player_sketches"
+    stored = MergedTable(spark, path, activity.SKETCHES, activity.merge_sketches)
+    stored.apply(activity.player_sketches(read_archive(spark, data_dir)))
+    return activity.estimate_players(stored.read())

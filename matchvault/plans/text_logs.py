@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchvault.operators import text_logs
+from matchvault.operators.id_sets import IdSet, between_ids
 from matchvault.session import output_folder
-from matchvault.sources.service import RecordedService, Service
+from matchvault.sources.service import LiveService, RecordedService, Service
 from matchvault.sources.tables import read_archive, read_table
 from matchvault.sources.zips import REQUEST_KEY, extract_zips, inspect_zips
-from matchvault.storage.archive import between_ids
 from matchvault.storage.table import publish
 from matchvault.storage.text_tree import TextLogTree
 
@@ -24,6 +24,14 @@ def run_backfill(service: Service, first: int, last: int, tree: TextLogTree) ->
     return text_logs.file_list(between_ids(tree.saved(), first, last))
 
 
+def run_retries(service: LiveService, work_list: DataFrame, tree: TextLogTree) -> DataFrame:
+    """The same for the ids of a work list, such as the one of :func:`missing_text_logs`."""
+    zips = service.zips_of(work_list)
+    ids = IdSet.of(zips)
+    tree.unpack(zips, only=ids)
+    return text_logs.file_list(ids.pick(tree.saved()))
+
+
 def text_log_backfill(
     spark: SparkSession,
     data_dir: str,

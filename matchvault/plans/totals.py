@@ -10,7 +10,7 @@ from matchvault.storage.warehouse import Warehouse
 
 
 def medic_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store each medic's games, healing, drops, ubers and time, and add their drop rates."""
+    """Store each medic's games, healing, drops, ubers, time and drop rates."""
     return _build(spark, data_dir, out, MEDIC_TOTALS)
 
 

@@ -90,15 +90,26 @@ class LiveService:
 
     def responses(self, first: int, last: int) -> DataFrame:
         """One answer per id of an inclusive range, whatever its HTTP status."""
-        answers = self._fetch(DOCUMENT_PATH, first, last, self.documents_per_second)
-        body = F.make_valid_utf8(F.col("payload").cast("string"))
-        return answers.select("log_id", "fetched_at", "http_status", body.alias("body"))
+        return self.responses_of(self._range(first, last))
 
     def zips(self, first: int, last: int) -> DataFrame:
         """One download per id of an inclusive range."""
-        return self._fetch(ZIP_PATH, first, last, self.zips_per_second).drop("http_status")
+        return self.zips_of(self._range(first, last))
+
+    def responses_of(self, work_list: DataFrame) -> DataFrame:
+        """One answer per row of a table with a ``log_id``."""
+        answers = self._fetch(work_list, DOCUMENT_PATH, self.documents_per_second)
+        body = F.make_valid_utf8(F.col("payload").cast("string"))
+        return answers.select("log_id", "fetched_at", "http_status", body.alias("body"))
+
+    def zips_of(self, work_list: DataFrame) -> DataFrame:
+        """One download per row of a table with a ``log_id``."""
+        return self._fetch(work_list, ZIP_PATH, self.zips_per_second).drop("http_status")
+
+    def _range(self, first: int, last: int) -> DataFrame:
+        return self.spark.range(first, max(first, last + 1)).toDF("log_id")
 
-    def _fetch(self, path: str, first: int, last: int, per_second: float | None) -> DataFrame:
+    def _fetch(self, work_list: DataFrame, path: str, per_second: float | None) -> DataFrame:
         base_url = self.base_url
         pause = self.tasks / per_second if per_second else 0
         schema = StructType.fromDDL(_ANSWERS)
@@ -113,11 +124,11 @@ class LiveService:
 
             for batch in batches:
                 for start in range(0, len(batch), _ANSWERS_PER_BATCH):
-                    ids = batch["id"][start : start + _ANSWERS_PER_BATCH].to_pylist()
+                    ids = batch["log_id"][start : start + _ANSWERS_PER_BATCH].to_pylist()
                     yield pa.RecordBatch.from_pylist(list(map(answer, ids)), arrow_schema)
 
-        ids = self.spark.range(first, max(first, last + 1), numPartitions=self.tasks)
-        return materialize(ids.mapInArrow(fetch, schema))
+        dealt_out = work_list.select("log_id").repartition(self.tasks, "log_id")
+        return materialize(dealt_out.mapInArrow(fetch, schema))
 
 
 Service = RecordedService | LiveService

@@ -1,12 +1,12 @@
 """The archive of match documents, and the quarantine for refused ones."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchvault.functions.buckets import OUTER_BUCKET, bucket
+from matchvault.operators.id_sets import IdSet, between_ids
 from matchvault.operators.joins import broadcast_if_few, latest_per_key
 from matchvault.storage.table import NEVER_WRITTEN, Table
 
@@ -17,15 +17,6 @@ _REFUSAL = "log_id bigint, fetched_at timestamp_ntz, body string, reason string"
 _IDS_PER_RUN = 25_000
 
 
-def between_ids(rows: DataFrame, first: int, last: int) -> DataFrame:
-    """The rows of an inclusive id range. Of a bucketed table only that range's folders are read."""
-    rows = rows.where(F.col("log_id").between(first, last))
-    if "bucket_1m" not in rows.columns:
-        return rows
-    buckets = [bucket(F.lit(log_id), OUTER_BUCKET) for log_id in (first, last)]
-    return rows.where(F.col("bucket_1m").between(*buckets))
-
-
 def in_buckets(rows: DataFrame) -> DataFrame:
     """Rows laid out for a write by ``bucket_1m``, in sorted files that hold whole runs of ids."""
     log_id = F.col("log_id")
@@ -37,26 +28,6 @@ def in_buckets(rows: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class IdSet:
-    """The ids of a batch, by which its rows are picked out of a far larger table."""
-
-    ids: DataFrame
-    first: int
-    last: int
-    count: int
-
-    @classmethod
-    def of(cls, batch: DataFrame) -> "IdSet":
-        """The ``log_id`` values of a batch, which is read again by every pick."""
-        first, last, count = batch.agg(F.min("log_id"), F.max("log_id"), F.count("*")).first()
-        return cls(broadcast_if_few(batch.select("log_id"), count), first or 0, last or 0, count)
-
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the ids. Unless the batch is huge, the table isn't shuffled."""
-        return between_ids(rows, self.first, self.last).join(self.ids, "log_id", "left_semi")
-
-
 class Archive:
     """One document per match, in folders of a million ids.
 
@@ -121,6 +92,10 @@ class Archive:
         )
         self._revisions.append(changes.select(*_COLUMNS, "previous_body"), self.version + 1)
 
+    def remembers_since(self, version: int) -> bool:
+        """Whether the batches after a version are sure to be on record still."""
+        return version >= max(0, self._matches.replaced_at)
+
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame | None]:
         """The documents that came after a version, and those they replaced, if there were any."""
         added = self._matches.appended_since(version).select("log_id", "body")

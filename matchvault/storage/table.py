@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchvault.session import output_folder
+from matchvault.storage import files
 
 NEVER_WRITTEN = -1
 # How many deltas a merged table may gather before they are folded into it.
 MAX_DELTAS = 16
-# A row group is the least that a task can read. Compressed, this much holds some 8,000 documents.
-_ROW_GROUP_BYTES = 8 * 2**20
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # A row group is the least that a task can read. Compressed, this holds some 8,000 documents.
+    "parquet.block.size": 8 * 2**20,
+}
 
 
 class _Write(NamedTuple):
@@ -46,6 +50,7 @@ class Table:
         self.path = path
         self._schema = schema
         self._partition_by = list(partition_by)
+        self._finished: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -91,17 +96,17 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/write={version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.partitionBy(self._partition_by).parquet(folder)
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(self._partition_by).parquet(folder)
         self._schema = self._schema or rows.schema
 
     def _writes(self) -> list[_Write]:
-        file_system, pattern = _locate(self.spark, f"{self.path}/write=*/_SUCCESS")
         writes = []
-        for marker in file_system.globStatus(pattern) or ():
-            folder = marker.getPath().toString().removesuffix("/_SUCCESS")
-            version, kind, _ = folder.rpartition("write=")[2].split("-")
-            writes.append(_Write(int(version), kind == "full", folder))
+        for name in files.partition_values(self.spark, self.path, "write"):
+            folder = f"{self.path}/write={name}"
+            if name in self._finished or files.exists(self.spark, f"{folder}/_SUCCESS"):
+                self._finished.add(name)
+                version, kind, _ = name.split("-")
+                writes.append(_Write(int(version), kind == "full", folder))
         return sorted(writes)
 
     def _live(self, as_of: int | None) -> list[_Write]:
@@ -152,10 +157,11 @@ class MergedTable(Table):
         live = self._live(None)
         if live and version is not None and version <= live[-1].version:
             return
-        if sum(not write.is_full for write in live) < self._max_deltas:
+        if live and sum(not write.is_full for write in live) < self._max_deltas:
             self.append(change, version)
         else:
-            self.replace(self._merge(self._scan(live).unionByName(change)), version)
+            pooled = self._scan(live).unionByName(change, allowMissingColumns=True)
+            self.replace(self._merge(pooled), version)
 
 
 def publish(
@@ -166,15 +172,3 @@ def publish(
     table = Table(spark, f"{output_folder(spark, out, name)}/{name}", rows.schema, partition_by)
     table.replace(rows)
     return table.read().select(*rows.columns)
-
-
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The path as a full URI. One without a scheme lies on Spark's default file system."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, and the path as its object. PySpark has no API for these."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,11 +4,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchvault.operators.id_sets import IdSet
 from matchvault.operators.text_logs import is_good, latest_good
 from matchvault.session import materialize
 from matchvault.sources.zips import INSPECTED, RENAMED, REQUEST_KEY, inspect_zips, save_zips
-from matchvault.storage.archive import IdSet
-from matchvault.storage.table import NEVER_WRITTEN, Table, qualified_uri
+from matchvault.storage.files import qualified_uri
+from matchvault.storage.table import NEVER_WRITTEN, Table
 
 
 class TextLogTree:
@@ -25,12 +26,15 @@ class TextLogTree:
         self._downloads = Table(spark, f"{root}/_downloads", INSPECTED)
         self._renamed = Table(spark, f"{root}/_renamed", RENAMED)
 
-    def unpack(self, zips: DataFrame) -> None:
-        """Check the downloads not seen before, and save those that are now a match's latest."""
+    def unpack(self, zips: DataFrame, only: IdSet | None = None) -> None:
+        """Check the downloads not seen before, and save those that are now a match's latest.
+
+        With ``only``, the downloads of other matches are ignored.
+        """
         seen = self._downloads.read()
         if self._downloads.version != NEVER_WRITTEN:
-            seen = IdSet.of(zips).pick(seen)
-        inspected = inspect_zips(zips).dropDuplicates(REQUEST_KEY)
+            seen = (only or IdSet.of(zips)).pick(seen)
+        inspected = inspect_zips(only.pick(zips) if only else zips).dropDuplicates(REQUEST_KEY)
         new = materialize(inspected.join(seen, REQUEST_KEY, "left_anti"))
         latest = latest_good(seen.unionByName(new)).join(seen, REQUEST_KEY, "left_anti")
         to_save = zips.dropDuplicates(REQUEST_KEY).join(latest.drop("files"), REQUEST_KEY)

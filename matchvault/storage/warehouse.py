@@ -1,6 +1,6 @@
 """An archive together with everything that is kept in step with it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from matchvault.session import materialize, run_together
 from matchvault.sources.documents import parse_documents
 from matchvault.storage.archive import Archive, IdSet, Quarantine
 from matchvault.storage.snapshots import Snapshots
-from matchvault.storage.table import MAX_DELTAS, NEVER_WRITTEN, MergedTable, Table
+from matchvault.storage.table import MAX_DELTAS, MergedTable, Table
 
 
 class StoredTotals:
@@ -25,6 +25,7 @@ class StoredTotals:
         kept: Sequence[Totals] = ALL_TOTALS,
         max_deltas: int = MAX_DELTAS,
     ):
+        self._spark = spark
         self.tables = {
             totals: MergedTable(
                 spark, f"{path}/{totals.name}", totals.schema, totals.merge, max_deltas
@@ -32,31 +33,41 @@ class StoredTotals:
             for totals in kept
         }
 
-    def read(self, totals: Totals, as_of: int | None = None) -> DataFrame:
-        """One of the tables, now or at an earlier version."""
-        return totals.derive(self.tables[totals].read(as_of))
+    def read(self, totals: Totals) -> DataFrame:
+        """One of the tables."""
+        return self.tables[totals].read()
 
-    def apply(
-        self,
-        version: int,
-        added: DataFrame,
-        removed: DataFrame | None = None,
-        only: Sequence[Totals] | None = None,
-    ) -> None:
-        """Add some documents and take back others, in the tables that lack this version."""
-        due = [totals for totals in only or self.tables if self.tables[totals].version < version]
+    def add(self, version: int, matches: DataFrame) -> None:
+        """Add a numbered batch of matches to the tables that don't have it yet."""
+        due = [totals for totals, table in self.tables.items() if table.version < version]
+        self._apply(due, version, matches)
 
-        def parsed_once(documents: DataFrame | None) -> DataFrame | None:
-            if documents is None or len(due) < 2:
-                return documents
-            fields = [field for totals in due for field in totals.fields]
-            return materialize(parse_documents(documents, fields).drop("body"))
+    def catch_up(self, archive: Archive) -> None:
+        """Bring each table up to the archive's version, from the batches after its own.
 
-        def update(totals: Totals) -> None:
-            self.tables[totals].apply(totals.change(*documents), version)
+        Only a table that is new, or older than the archive's last compaction, reads all matches.
+        """
+        target = archive.version
+        versions = {totals: table.version for totals, table in self.tables.items()}
+        for version in {version for version in versions.values() if version < target}:
+            due = [totals for totals in versions if versions[totals] == version]
+            if archive.remembers_since(version):
+                self._apply(due, target, *archive.changes_since(version))
+            else:
+                self._rebuild(due, target, archive.read())
 
-        documents = parsed_once(added), parsed_once(removed)
-        run_together(added.sparkSession, *[partial(update, totals) for totals in due])
+    def _apply(
+        self, due: list[Totals], version: int, added: DataFrame, removed: DataFrame | None = None
+    ) -> None:
+        documents = [_parsed_once(rows, due) for rows in (added, removed) if rows is not None]
+        self._each(due, lambda totals: self.tables[totals].apply(totals.change(*documents), version))
+
+    def _rebuild(self, due: list[Totals], version: int, matches: DataFrame) -> None:
+        documents = _parsed_once(matches, due)
+        self._each(due, lambda totals: self.tables[totals].replace(totals.of(documents), version))
+
+    def _each(self, due: list[Totals], update: Callable[[Totals], None]) -> None:
+        run_together(self._spark, *[partial(update, totals) for totals in due])
 
 
 class Warehouse:
@@ -99,15 +110,8 @@ class Warehouse:
         self.update_totals()
 
     def update_totals(self) -> None:
-        """Bring the totals up to the archive. Only a table's first build reads all matches."""
-        target = self.archive.version
-        versions = {totals: table.version for totals, table in self.totals.tables.items()}
-        for version in {version for version in versions.values() if version < target}:
-            behind = [totals for totals in versions if versions[totals] == version]
-            if version == NEVER_WRITTEN:
-                run_together(self.spark, *[partial(self._build, t, target) for t in behind])
-            else:
-                self.totals.apply(target, *self.archive.changes_since(version), only=behind)
+        """Bring the totals up to the archive."""
+        self.totals.catch_up(self.archive)
 
     def refresh_snapshots(self) -> None:
         """Publish the four snapshots from the stored medic and alias totals."""
@@ -128,5 +132,10 @@ class Warehouse:
     def _batched_parts(self) -> list[Archive | Table]:
         return [self.archive, self.quarantine, *self.totals.tables.values()]
 
-    def _build(self, totals: Totals, version: int) -> None:
-        self.totals.tables[totals].replace(totals.change(self.archive.read()), version)
+
+def _parsed_once(documents: DataFrame, readers: list[Totals]) -> DataFrame:
+    """Several totals share one parse. A single one is better off parsing as it scans."""
+    if len(readers) < 2:
+        return documents
+    fields = [field for totals in readers for field in totals.fields]
+    return materialize(parse_documents(documents, fields).drop("body"))

@@ -8,9 +8,6 @@ from matchvault.session import materialize, output_folder
 from matchvault.storage.table import MergedTable, Table
 from matchvault.streaming.runner import CATCH_UP, Pace
 
-_DAY = "stored_day date, map string"
-_COUNTS = f"{_DAY}, matches bigint, play_time bigint, players bigint, drops bigint"
-
 
 def stream_daily_map_activity(
     spark: SparkSession, data_dir: str, out: str | None = None, pace: Pace = CATCH_UP
@@ -21,8 +18,10 @@ def stream_daily_map_activity(
     only those who are new to their day and map.
     """
     folder = f"{output_folder(spark, out, 'stream')}/stream_daily_activity"
-    counted = Table(spark, f"{folder}/daily_players", f"{_DAY}, steam_id string")
-    daily = MergedTable(spark, f"{folder}/daily_activity", _COUNTS, activity.merge_daily_counts)
+    counted = Table(spark, f"{folder}/daily_players", activity.DAILY_PLAYERS)
+    daily = MergedTable(
+        spark, f"{folder}/daily_activity", activity.DAILY_COUNTS, activity.merge_daily_counts
+    )
 
     def handle(matches: DataFrame, batch: int) -> None:
         played = materialize(matches)

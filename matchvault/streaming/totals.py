@@ -49,7 +49,7 @@ def stream_leaderboard(
             published.replace(leaderboard(named_medics(totals.read(MEDIC_TOTALS), names)), version)
 
     def handle(matches: DataFrame, batch: int) -> None:
-        totals.apply(batch, matches)
+        totals.add(batch, matches)
         republish(batch + 1)
 
     pace.run(pace.read(spark, data_dir, "logs_raw"), handle, f"{folder}/checkpoint")
@@ -83,7 +83,7 @@ def _follow_archive(
     stored = StoredTotals(spark, folder, [totals])
     pace.run(
         pace.read(spark, data_dir, "logs_raw"),
-        lambda matches, batch: stored.apply(batch, matches),
+        lambda matches, batch: stored.add(batch, matches),
         f"{folder}/checkpoint",
     )
     return stored.read(totals)

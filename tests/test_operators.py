@@ -21,7 +21,8 @@ def test_ranks_of_ties_neighbours_and_extremes(spark):
     values = [0.0, -0.0, 5e-324, -5e-324, 1e308, -1e308, 1.0, 1 + 2**-52] + [3.5] * 150
     values += [random.gauss(0, 10 ** random.randrange(-5, 5)) for _ in range(300)]
     rows = [(n, n % 2, value) for n, value in enumerate(values)]
-    ranked = ordering.with_ranks(frame(spark, rows, "n int, half int, x double"), ["x"], ["half"])
+    table = frame(spark, rows, "n int, half int, x double")
+    ranked = ordering.with_rank(table, "x", "x_rank", within=["half"])
     expected = [(n, 1 + sum(y > x and h == half for _, h, y in rows)) for n, half, x in rows]
     assert_same_rows(ranked.select("n", "x_rank"), expected)
 

@@ -71,12 +71,13 @@ def test_a_small_batch_is_picked_without_shuffling_the_archive(no_broadcasts, sa
     assert "Broadcast" not in plan_of(IdSet.of(batch).pick(raw))
 
 
-def test_a_hot_key_is_split_in_a_lookup(no_broadcasts):
+def test_a_hot_key_is_split_between_two_aggregations(no_broadcasts):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = no_broadcasts.range(0, 100_000, numPartitions=8).select(key, F.rand(0).alias("payload"))
-    joined = joins.lookup(rows, rows.groupBy("key").count(), "key").agg(F.sum("payload"), F.max("count"))
-    joined.collect()
-    assert "skew=true" in plan_of(joined)
+    joined = joins.lookup(rows, rows.groupBy("key").count(), "key")
+    result = joined.distinct().agg(F.sum("count"))
+    result.collect()
+    assert "skew=true" in plan_of(result)
 
 
 def test_a_cluster_must_name_its_shared_folder():

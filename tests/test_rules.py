@@ -13,7 +13,7 @@ from matchvault.functions.numbers import loose_integer, ratio
 from matchvault.functions.players import original_key, player_id
 from matchvault.functions.scoring import other_team
 from matchvault.operators import matches, players, snapshots
-from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS, with_drop_rates
+from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
 from matchvault.sources.documents import parse_documents
 from tests.builders import archive_of, frame, match, medic
 from tests.comparing import rows_of
@@ -192,5 +192,5 @@ def test_leaderboard_ties_and_exclusions(spark):
     named = [("a", "A", 200), ("b", "B", 200), ("c", "", 101), ("d", "D", 100)]
     rows = [(*row, 1, 1, 1) for row in [*named, ("BOT_1", "E", 300), ("f", None, 300)]]
     schema = "steam_id string, name string, drops long, games long, ubers long, medic_time long"
-    ranked = snapshots.leaderboard(with_drop_rates(frame(spark, rows, schema)))
+    ranked = snapshots.leaderboard(MEDIC_TOTALS.with_rates(frame(spark, rows, schema)))
     assert rows_of(ranked.select("steam_id", "drops_rank")) == [("a", 1), ("b", 1), ("c", 3)]

@@ -1,7 +1,6 @@
 """Stored state: replays change nothing, and a job that dies can be run again."""
 
 import shutil
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,7 +94,7 @@ def test_totals_follow_appends_revisions_and_compaction(spark, out):
 
     warehouse.compact()
     for folder in warehouse.superseded_folders():
-        shutil.rmtree(urlparse(folder).path)
+        shutil.rmtree(folder)
     warehouse = Warehouse(spark, out, kept=[MEDIC_TOTALS])
     fetch(2, game(7, "b"))
     revise((4, 2, game(8, "b")), (6, 3_000_000, game(100)))
