@@ -1,6 +1,8 @@
 """The archive for SQL users: its relations as temporary views and its rules as SQL functions."""
 
-from collections.abc import Callable, Mapping
+import re
+import threading
+from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,32 +23,65 @@ from matchvault.storage.warehouse import Warehouse
 
 # The type of the column ``doc`` of the view ``matches``, which the functions take.
 _DOC = StructType([*DOCUMENT.fields, StructField("has_rounds", BooleanType())])
+# Views belong to the whole session, which threads may share.
+_REGISTERING = threading.RLock()
 
 
-def _with_json(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("json", F.try_parse_json("body"))
+def archive_relations(raw: DataFrame) -> dict[str, DataFrame]:
+    """All relations of a table of documents. Its player totals and snapshots are computed now."""
 
+    def of_players() -> dict[str, DataFrame]:
+        medics, aliases = medic_and_alias_totals(raw)
+        totals = {MEDIC_TOTALS.name: medics, ALIAS_TOTALS.name: aliases}
+        return totals | all_snapshots(medics, aliases)
 
-def _with_doc(raw: DataFrame) -> DataFrame:
-    parsed = _with_json(parse_documents(raw))
-    return parsed.select("log_id", "stored_at", "json", F.struct(*_DOC.names).alias("doc"))
+    def of_matches() -> dict[str, DataFrame]:
+        return _document_views(raw) | {MAP_TOTALS.name: MAP_TOTALS.of(raw)}
 
+    computed, declared = run_together(raw.sparkSession, of_players, of_matches)
+    return computed | declared
 
-DOCUMENT_VIEWS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    "logs_raw": _with_json,
-    "matches": _with_doc,
-    "log_medic_stats": players.medic_facts,
-    "log_player_names": players.name_facts,
-    "log_class_stats": players.medic_outcome_facts,
-    "log_map_stats": matches.match_facts,
-}
 
+def warehouse_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """All relations of a warehouse as it is now, with its stored totals and snapshots."""
+    totals = {totals.name: table.read() for totals, table in warehouse.totals.tables.items()}
+    return _document_views(warehouse.archive.read()) | totals | warehouse.snapshots.read()
 
-def register_functions(spark: SparkSession) -> None:
-    """Define the functions of ``functions/rules.sql``, unless the session has them already.
 
-    Catalyst inlines them, so they cost no more than the expressions they stand for.
+def register(spark: SparkSession, relations: Mapping[str, DataFrame]) -> None:
+    """Define the relations as temporary views, and the functions of ``functions/rules.sql``.
+
+    Catalyst inlines the functions, so they cost no more than the expressions they stand for.
     """
+    with _REGISTERING:
+        for name, definition in _function_definitions().items():
+            if not spark.catalog.functionExists(name):
+                spark.sql(definition)
+        for name, rows in relations.items():
+            rows.createOrReplaceTempView(name)
+
+
+def query(spark: SparkSession, relations: Mapping[str, DataFrame], statement: str) -> DataFrame:
+    """Register the relations and bind a statement to them, whatever other threads register."""
+    with _REGISTERING:
+        register(spark, relations)
+        return spark.sql(statement)
+
+
+def _document_views(raw: DataFrame) -> dict[str, DataFrame]:
+    json = F.try_parse_json("body").alias("json")
+    doc = F.struct(*_DOC.names).alias("doc")
+    return {
+        "logs_raw": raw.select("*", json),
+        "matches": parse_documents(raw).select("log_id", "stored_at", json, doc),
+        "log_medic_stats": players.medic_facts(raw),
+        "log_player_names": players.name_facts(raw),
+        "log_class_stats": players.medic_outcome_facts(raw),
+        "log_map_stats": matches.match_facts(raw),
+    }
+
+
+def _function_definitions() -> dict[str, str]:
     script = resources.files("matchvault.functions").joinpath("rules.sql").read_text("utf-8")
     script = script.format(
         doc=_DOC.simpleString(),
@@ -56,36 +91,4 @@ def register_functions(spark: SparkSession) -> None:
         stopwatch=STOPWATCH_PATTERN,
         **{metric.name: metric for metric in METRICS},
     )
-    for statement in script.removesuffix(";\n").split(";\n"):
-        name = statement.split("FUNCTION ", 1)[1].partition("(")[0]
-        if not spark.catalog.functionExists(name):
-            spark.sql(statement)
-
-
-def register_archive(raw: DataFrame) -> None:
-    """Offer a table of documents to SQL. Its player totals and snapshots are computed now."""
-
-    def derived() -> dict[str, DataFrame]:
-        medics, aliases = medic_and_alias_totals(raw)
-        totals = {MEDIC_TOTALS.name: medics, ALIAS_TOTALS.name: aliases}
-        return totals | all_snapshots(medics, aliases)
-
-    tables, _ = run_together(raw.sparkSession, derived, lambda: _register_documents(raw))
-    _register_views(tables | {MAP_TOTALS.name: MAP_TOTALS.of(raw)})
-
-
-def register_warehouse(warehouse: Warehouse) -> None:
-    """Offer a warehouse to SQL as it is now, with its stored totals and snapshots."""
-    _register_documents(warehouse.archive.read())
-    totals = {totals.name: warehouse.totals.read(totals) for totals in warehouse.totals.tables}
-    _register_views(totals | warehouse.snapshots.read())
-
-
-def _register_documents(raw: DataFrame) -> None:
-    register_functions(raw.sparkSession)
-    _register_views({name: view(raw) for name, view in DOCUMENT_VIEWS.items()})
-
-
-def _register_views(tables: Mapping[str, DataFrame]) -> None:
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
+    return {found[1]: found[0] for found in re.finditer(r"CREATE .*? FUNCTION (\w+)[^;]*", script)}

@@ -79,8 +79,8 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
 
 def sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a statement over the warehouse, and show its first rows or save all of them."""
-    catalog.register_warehouse(Warehouse(spark, arguments.warehouse))
-    result = spark.sql(arguments.statement)
+    relations = catalog.warehouse_relations(Warehouse(spark, arguments.warehouse))
+    result = catalog.query(spark, relations, arguments.statement)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

@@ -13,8 +13,8 @@ from importlib import resources
 def duckdb_sql(name: str) -> str:
     """The statement of that name, preceded by all those it builds on."""
     files = _sql_files()
-    documents = re.match(r"-- documents: (\w+)", files[name])
-    statements = files | {"documents": f"SELECT * FROM {documents[1] if documents else 'logs_raw'}\n"}
+    chosen = re.match(r"-- documents: (\w+)", files[name])
+    statements = files | {"documents": f"SELECT * FROM {chosen[1] if chosen else 'logs_raw'}\n"}
     needed: dict[str, str] = {}
 
     def require(relation: str) -> None:
@@ -30,6 +30,6 @@ def duckdb_sql(name: str) -> str:
 
 @cache
 def _sql_files() -> dict[str, str]:
-    folders = [resources.files("matchvault") / package / "sql" for package in ("plans", "streaming")]
+    folders = [resources.files("matchvault") / name / "sql" for name in ("plans", "streaming")]
     files = [file for folder in folders for file in folder.iterdir()]
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}

@@ -11,6 +11,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def fields_once(struct: Column) -> Column:
+    """A generator that adds a struct's fields as columns, computing the struct once per row.
+
+    A plain projection would be copied into every filter that Catalyst pushes through it, and
+    evaluated once per copy. Nothing is pushed through a generator's output.
+    """
+    return F.inline(F.array(struct))
+
+
 def count_of(collection: Column) -> Column:
     """Number of entries of an array or map; a missing one has none."""
     return F.greatest(F.size(collection), F.lit(0)).cast("long")

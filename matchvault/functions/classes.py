@@ -68,10 +68,12 @@ def class_totals(players: Column) -> Column:
     nothing = F.struct(*[F.lit(0).cast("long").alias(metric.name) for metric in METRICS])
 
     def with_numbers(entry: Column) -> Column:
-        return F.struct(entry["type"].alias("type"), *[m.value(entry).alias(m.name) for m in METRICS])
+        numbers = [metric.value(entry).alias(metric.name) for metric in METRICS]
+        return F.struct(entry["type"].alias("type"), *numbers)
 
     def add(total: Column, entry: Column) -> Column:
-        return F.struct(*[(total[m.name] + m.counted(entry[m.name])).alias(m.name) for m in METRICS])
+        sums = [(total[m.name] + m.counted(entry[m.name])).alias(m.name) for m in METRICS]
+        return F.struct(*sums)
 
     def total_of(entries: Column, class_type: Column) -> Column:
         played = F.filter(entries, lambda entry: entry["type"] == class_type)

@@ -14,7 +14,7 @@ def substrings(text: Column, length: int) -> Column:
 
 
 def padded_words(text: Column) -> Column:
-    """The lower-cased runs of letters and numbers, each after two spaces and before one at least."""
+    """The lower-cased runs of letters and numbers, each after two spaces, and a last space."""
     words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "  "))
     return F.concat(F.lit("  "), words, F.lit(" "))
 

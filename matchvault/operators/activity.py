@@ -58,8 +58,7 @@ def player_sketches(matches: DataFrame) -> DataFrame:
     month = F.col("stored_at").cast("string").substr(1, 7)
     return (
         on_named_maps(matches, ["players.drops"])
-        .select(month.alias("stored_month"), "map", _distinct_ids().alias("steam_ids"))
-        .select("*", F.explode("steam_ids").alias("steam_id"))
+        .select(month.alias("stored_month"), "map", F.explode(_distinct_ids()).alias("steam_id"))
         .where(~is_bot(F.col("steam_id")))
         .groupBy("stored_month", "map")
         .agg(F.theta_sketch_agg(F.xxhash64("steam_id"), SKETCH_SIZE_LOG2).alias("sketch"))

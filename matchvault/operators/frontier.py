@@ -7,7 +7,7 @@ an hour. That delays young data. It is the opposite of a watermark, which drops
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchvault.operators.ordering import IDS_PER_BLOCK, id_block, with_max_before
+from matchvault.operators.ordering import id_block, with_running
 from matchvault.session import materialize
 from matchvault.sources.documents import parse_documents
 from matchvault.sources.listings import EPOCH, decode_listings
@@ -26,10 +26,10 @@ def last_archived(archive: DataFrame) -> int:
 
 
 def poll_frontiers(polls: DataFrame, settle_seconds: int = SETTLE_SECONDS) -> DataFrame:
-    """Each poll's ``frontier_id``: the first match in its listing that has settled, and its ``pos``.
+    """Each poll's ``frontier_id``, the first listed match that has settled, and its ``pos``.
 
-    ``status`` is ``ok``, or ``unsettled`` if there is no such match, or ``failed`` if the poll has a
-    ``problem``.
+    ``status`` is ``ok``, or ``unsettled`` if there is no such match, or ``failed`` if the poll has
+    a ``problem``.
     """
     polled = (F.col("polled_at") - F.expr(EPOCH)).cast("decimal(20,6)")
     settled = F.transform("logs", lambda entry: entry["date"] < F.col("settled_before"))
@@ -60,33 +60,19 @@ def highest_frontier(frontiers: DataFrame, at_least: int) -> int:
 def released_ids(frontiers: DataFrame, cursor: int, overshoot: int = 0) -> DataFrame:
     """Every id above the cursor up to the highest frontier, with the first poll that reached it.
 
-    ``overshoot`` also releases that many unsettled ids beyond each frontier.
+    ``frontiers`` should be materialized. ``overshoot`` also releases that many unsettled ids beyond
+    each of them.
     """
-    frontier = F.col("frontier_id")
-    moments = materialize(
-        frontiers.withColumn("frontier_id", frontier + overshoot)
-        .groupBy("polled_at")
-        .agg(F.max(F.struct("frontier_id", "poll_id")).alias("furthest"))
-        .select("polled_at", "furthest.*")
-        .where(frontier > cursor)
+    log_id, poll = F.col("log_id"), F.col("poll")
+    last = highest_frontier(frontiers, at_least=cursor - overshoot) + overshoot
+    stopping_at = frontiers.groupBy((F.col("frontier_id") + overshoot).alias("log_id")).agg(
+        F.min(F.struct("polled_at", "poll_id")).alias("poll")
     )
-    polled_at = F.col("polled_at")
-    advances = (
-        with_max_before(moments, "reached", frontier, polled_at, polled_at.cast("date"))
-        .withColumn("first_id", F.coalesce("reached", F.lit(cursor)) + 1)
-        .where(F.col("first_id") <= frontier)
-    )
-    # One poll can release any number of ids, so its range is dealt out to tasks in blocks.
-    start = F.col("start")
-    return (
-        advances.withColumn("start", F.explode(F.sequence("first_id", frontier, F.lit(IDS_PER_BLOCK))))
-        .repartition(frontiers.sparkSession.sparkContext.defaultParallelism, start)
-        .withColumn("end", F.least(start + (IDS_PER_BLOCK - 1), frontier))
-        .select(
-            F.explode(F.sequence(start, "end")).alias("log_id"),
-            "poll_id",
-            polled_at.alias("released_at"),
-        )
+    ids = frontiers.sparkSession.range(cursor + 1, last + 1).toDF("log_id")
+    polled = ids.join(stopping_at, "log_id", "left")
+    first = F.least(poll, "further")
+    return with_running(polled, "further", "min", poll, log_id.desc(), -id_block(log_id)).select(
+        log_id, first["poll_id"].alias("poll_id"), first["polled_at"].alias("released_at")
     )
 
 
@@ -104,7 +90,7 @@ def archive_gaps(matches: DataFrame) -> DataFrame:
     )
     length = F.col("last_id") - F.col("first_id") + 1
     return (
-        with_max_before(rows, "previous", F.when(real, log_id), log_id, id_block(log_id))
+        with_running(rows, "previous", "max", F.when(real, log_id), log_id, id_block(log_id))
         .withColumn("first_id", F.coalesce("previous", F.lit(0)) + 1)
         .withColumn("last_id", log_id - real.cast("int"))
         .where(length > 0)

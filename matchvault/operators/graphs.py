@@ -1,4 +1,4 @@
-"""Two iterative schemes over networks of players, both safe against players with very many links."""
+"""Two iterative schemes over networks of players, both safe against very busy players."""
 
 from collections.abc import Sequence
 
@@ -55,12 +55,12 @@ def iterate_over_groups(
 ) -> DataFrame:
     """Repeatedly recompute a ``value`` per player from the values of the groups they are in.
 
-    ``memberships`` has one row per ``group`` and ``steam_id``, with the group's ``weight``. Groups
-    must be small; players may be in any number of them. ``constants`` are aggregates over a player's
-    memberships, from which ``start`` gives the first value.
+    ``memberships`` has one row per ``group`` and ``steam_id``, with the group's ``weight``. A group
+    must fit into one task; a player may be in any number of them. ``constants`` are aggregates over
+    a player's memberships, from which ``start`` gives the first value.
 
-    In each iteration a group's ``pool`` is the sum of its members' values. ``term`` is evaluated per
-    membership from ``weight``, ``pool`` and ``value``, and summed per player into ``total``.
+    In each iteration a group's ``pool`` is the sum of its members' values. ``term`` is evaluated
+    per membership from ``weight``, ``pool`` and ``value``, and summed per player into ``total``.
     ``update`` gives the next value from ``total``, ``value`` and the constants. The work is linear
     in the memberships, as no pairs of members are formed.
     """

@@ -20,7 +20,7 @@ _BLOCK_KEY = ["steam_id", "block"]
 
 
 def medic_form(matches: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
-    """One row per medic and game: career drops, recent drops per uber and the run without a drop."""
+    """One row per medic and game: career drops, recent drop rate and the run without a drop."""
     in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("log_id")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     games = materialize(
@@ -93,7 +93,8 @@ def _form_before_blocks(games: DataFrame, recent_games: int) -> DataFrame:
     blocks = Window.partitionBy("steam_id").orderBy("block")
     late_games = F.flatten(F.collect_list("late_games").over(blocks.rowsBetween(-recent_games, -1)))
     last_drop = F.max(F.col("games_before") + F.col("last_drop")).over(earlier_rows(blocks))
-    return summaries.withColumn("games_before", F.sum("games").over(blocks) - F.col("games")).select(
+    games_before = F.sum("games").over(blocks) - F.col("games")
+    return summaries.withColumn("games_before", games_before).select(
         *_BLOCK_KEY,
         "games_before",
         (F.sum("drops").over(blocks) - F.col("drops")).alias("drops_before"),

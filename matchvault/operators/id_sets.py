@@ -1,42 +1,67 @@
 """Picking some matches out of a far larger table without reading or shuffling all of it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchvault.functions.buckets import OUTER_BUCKET, bucket
+from matchvault.functions.buckets import INNER_BUCKET, OUTER_BUCKET, bucket
 from matchvault.operators.joins import are_few, lookup
 
+# How many id ranges are still worth handing to the Parquet reader one by one.
+MAX_SPANS = 256
+
+Span = tuple[int, int]
+
 
 def between_ids(rows: DataFrame, first: int, last: int) -> DataFrame:
-    """The rows of an inclusive id range. Of a bucketed table only that range's folders are read."""
-    rows = rows.where(F.col("log_id").between(first, last))
+    """The rows of an inclusive id range."""
+    return within_spans(rows, [(first, last)])
+
+
+def within_spans(rows: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """The rows of some inclusive id ranges. Other buckets and row groups are not read."""
+    picked = rows.where(_in_any("log_id", spans))
     if "bucket_1m" not in rows.columns:
-        return rows
-    buckets = [bucket(F.lit(log_id), OUTER_BUCKET) for log_id in (first, last)]
-    return rows.where(F.col("bucket_1m").between(*buckets))
+        return picked
+    # A bucket lies less than its size from each of its ids, towards zero.
+    reach = OUTER_BUCKET - 1
+    buckets = [(first - reach * (first > 0), last + reach * (last < 0)) for first, last in spans]
+    return picked.where(_in_any("bucket_1m", buckets))
 
 
 @dataclass(frozen=True)
 class IdSet:
-    """The ids of a batch, with their range and the batch's row count."""
+    """The ids of a batch, some ``spans`` that cover them, and the batch's row ``count``."""
 
     ids: DataFrame
-    first: int
-    last: int
+    spans: Sequence[Span]
     count: int
 
     @classmethod
     def of(cls, batch: DataFrame) -> Self:
-        """The ``log_id`` values of a batch, which is read again by every pick."""
-        first, last, count = batch.agg(F.min("log_id"), F.max("log_id"), F.count("*")).first()
-        return cls(batch.select("log_id"), first or 0, last or 0, count)
+        """The ``log_id`` values of a batch, which is read again by every pick.
+
+        A batch has a span in each thousand ids that it touches, or if those are too many a single
+        span over all of them.
+        """
+        extent = [F.min("log_id"), F.max("log_id"), F.count("*")]
+        thousands = batch.groupBy(bucket(F.col("log_id"), INNER_BUCKET).alias("thousand"))
+        parts = thousands.agg(*extent).drop("thousand").take(MAX_SPANS + 1)
+        if len(parts) > MAX_SPANS:
+            parts = [batch.agg(*extent).first()]
+        spans = sorted((first, last) for first, last, _ in parts)
+        return cls(batch.select("log_id"), spans, sum(count for *_, count in parts))
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the ids. They are shuffled only if the batch is huge."""
-        in_range = between_ids(rows, self.first, self.last)
+        nearby = within_spans(rows, self.spans)
         if are_few(self.count):
-            return in_range.join(F.broadcast(self.ids), "log_id", "left_semi")
-        return lookup(in_range, self.ids.distinct(), "log_id", "left_semi")
+            return nearby.join(F.broadcast(self.ids), "log_id", "left_semi")
+        return lookup(nearby, self.ids.distinct(), "log_id", "left_semi")
+
+
+def _in_any(column: str, spans: Sequence[Span]) -> str:
+    return " OR ".join(f"{column} >= {a:d} AND {column} <= {b:d}" for a, b in spans) or "false"

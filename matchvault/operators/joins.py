@@ -35,7 +35,7 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Each key's row with the greatest ``order``. Unlike a window, this reduces before shuffling."""
+    """Each key's row with the greatest ``order``. Unlike a window, this shuffles few rows."""
     others = F.struct(*[name for name in rows.columns if name not in keys])
     picked = rows.groupBy(*keys).agg(F.max_by(others, order).alias("picked"))
     return picked.select(*[name if name in keys else f"picked.{name}" for name in rows.columns])

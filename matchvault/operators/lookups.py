@@ -52,9 +52,8 @@ def stat_history(raw: DataFrame, players: DataFrame, stats: Sequence[str]) -> Da
     Any field of a player's entry can be asked for; those that the schema doesn't declare come as
     text. Of several spellings in one match the shortest counts, then the least.
     """
-    entry = StructType(
-        [PLAYER[name] if name in PLAYER.names else StructField(name, StringType()) for name in stats]
-    )
+    declared = {field.name: field for field in PLAYER}
+    entry = StructType([declared.get(name, StructField(name, StringType())) for name in stats])
 
     def sortable(player: Column) -> Column:
         return F.struct(

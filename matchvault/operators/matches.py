@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchvault.functions.arrays import count_of, flatten_present
+from matchvault.functions.arrays import count_of, fields_once, flatten_present
 from matchvault.functions.classes import (
     CLASSES,
     METRICS,
@@ -41,10 +41,8 @@ def with_result(
 ) -> DataFrame:
     """The parsed matches with ``red_score``, ``blue_score`` and ``winner``, null for a draw."""
     red, blue = F.col("red_score"), F.col("blue_score")
-    # As the output of a generator the scores are worked out once, whatever filters follow.
-    scored = parse_documents(matches, (*SCORE_FIELDS, *fields)).select(
-        "*", F.inline(F.array(match_scores(corrected)))
-    )
+    parsed = parse_documents(matches, (*SCORE_FIELDS, *fields))
+    scored = parsed.select("*", fields_once(match_scores(corrected)))
     return scored.withColumn("winner", F.when(red > blue, "Red").when(blue > red, "Blue"))
 
 
@@ -95,7 +93,7 @@ def round_events(matches: DataFrame) -> DataFrame:
 def round_summary(matches: DataFrame) -> DataFrame:
     """The captures and times of each match's first two rounds."""
     summary = attack_summary(played_rounds())
-    return parse_documents(matches, ROUND_FIELDS).select("log_id", F.inline(F.array(summary)))
+    return parse_documents(matches, ROUND_FIELDS).select("log_id", fields_once(summary))
 
 
 def stopwatch_winners(matches: DataFrame, corrected: bool = False) -> DataFrame:
@@ -103,7 +101,7 @@ def stopwatch_winners(matches: DataFrame, corrected: bool = False) -> DataFrame:
     return (
         parse_documents(matches, ("info.map", *ROUND_FIELDS))
         .where(is_stopwatch_map(F.col("info.map")))
-        .select("log_id", F.inline(F.array(stopwatch_result(played_rounds(), corrected))))
+        .select("log_id", fields_once(stopwatch_result(played_rounds(), corrected)))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchvault.functions.arrays import fields_once, let
 from matchvault.functions.numbers import ratio
 from matchvault.functions.players import STUCK_DROPS, is_bot, medic_entries
 from matchvault.operators.joins import union_all
@@ -64,8 +65,9 @@ def totals_drift(raw: DataFrame, revisions: DataFrame) -> DataFrame:
         .join(raw.select("log_id"), "log_id", "left_semi")
     )
     every = materialize(versions(raw, F.lit(None)).unionByName(revised))
-    # Inside a struct the null revision of an original document sorts first instead of being skipped.
-    current = every.groupBy("log_id").agg(F.max_by("medics", F.struct("revision_id")).alias("medics"))
+    # Inside a struct, an original document's null revision sorts first instead of being skipped.
+    latest = F.max_by("medics", F.struct("revision_id"))
+    current = every.groupBy("log_id").agg(latest.alias("medics"))
     entries = every.select(F.inline("medics"), F.lit(False).alias("current")).unionByName(
         current.select(F.inline("medics"), F.lit(True).alias("current"))
     )
@@ -103,13 +105,18 @@ def monthly_leaderboard(matches: DataFrame, ranks: int) -> DataFrame:
 
 def opposing_medics(matches: DataFrame) -> DataFrame:
     """Each match's ``winner`` and ``length``, and its ``red`` and ``blue`` medic entries."""
-    scored = with_result(matches, ("players.team", *MEDIC_FIELDS))
-    return scored.withColumn("medics", medic_entries(F.col("players"))).select(
+
+    def by_side(medics: Column) -> Column:
+        return F.struct(
+            F.filter(medics, lambda medic: medic["team"] == "Red").alias("red"),
+            F.filter(medics, lambda medic: medic["team"] == "Blue").alias("blue"),
+        )
+
+    return with_result(matches, ("players.team", *MEDIC_FIELDS)).select(
         "log_id",
         "winner",
         F.col("info.total_length").alias("length"),
-        F.filter("medics", lambda medic: medic["team"] == "Red").alias("red"),
-        F.filter("medics", lambda medic: medic["team"] == "Blue").alias("blue"),
+        fields_once(let(medic_entries(F.col("players")), by_side)),
     )
 
 

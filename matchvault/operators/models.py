@@ -118,7 +118,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> Linear
         F.col(label).cast("double").alias("label"),
     )
     fitted = LogisticRegression().fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:

@@ -5,7 +5,8 @@ cut into blocks instead. Windows run inside each block, and only one summary row
 part in the pass that carries values from block to block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ IDS_PER_BLOCK = 100_000
 _BANDS_PER_DOUBLING = 4096
 _LEAST_EXPONENT = -1075
 
+# For each running value, its aggregate and how two partial results, which may be null, combine.
+_RUNNING = {
+    "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
 
 def id_block(log_id: Column) -> Column:
     """Blocks for an order by match id. None holds more than ``IDS_PER_BLOCK`` positive ids."""
@@ -33,27 +41,31 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_sum_before(
+def with_running(
     rows: DataFrame,
     name: str,
+    how: Literal["sum", "min", "max"],
     value: Column,
     order: Column,
     block: Column,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``, the sum of ``value`` over all earlier rows. ``block`` rises with ``order``."""
-
-    def add(left: Column, right: Column) -> Column:
-        return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-
-    return _with_running(rows, name, value, order, block, within, F.sum, add)
+    """Add ``name``: the sum, least or greatest ``value`` of all earlier rows, null if none.
 
-
-def with_max_before(
-    rows: DataFrame, name: str, value: Column, order: Column, block: Column
-) -> DataFrame:
-    """Add ``name``, the greatest ``value`` of all earlier rows. ``block`` rises with ``order``."""
-    return _with_running(rows, name, value, order, block, (), F.max, F.greatest)
+    ``block`` must rise with ``order``. ``rows`` is read twice.
+    """
+    aggregate, combine = _RUNNING[how]
+    blocked = rows.withColumn("block", block)
+    block_key = [*within, "block"]
+    earlier_blocks = earlier_rows(Window.partitionBy(*within).orderBy("block"))
+    carried = (
+        blocked.groupBy(*block_key)
+        .agg(aggregate(value).alias("summary"))
+        .select(*block_key, aggregate("summary").over(earlier_blocks).alias("carried"))
+    )
+    in_block = aggregate(value).over(earlier_rows(Window.partitionBy(*block_key).orderBy(order)))
+    running = combine(F.col("carried"), in_block)
+    return blocked.join(carried, block_key).select(*rows.columns, running.alias(name))
 
 
 def with_rank(rows: DataFrame, metric: str, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -64,8 +76,9 @@ def with_rank(rows: DataFrame, metric: str, name: str, within: Sequence[str] = (
     """
     value = F.col(metric)
     ties = rows.groupBy(*within, metric).agg(F.count("*").alias("tied"))
-    ahead = with_sum_before(ties, "ahead", F.col("tied"), value.desc(), -value_band(value), within)
-    ranks = ahead.select(*within, metric, (F.col("ahead") + 1).alias(name))
+    falling = value.desc(), -value_band(value)
+    ahead = with_running(ties, "ahead", "sum", F.col("tied"), *falling, within)
+    ranks = ahead.select(*within, metric, (F.coalesce("ahead", F.lit(0)) + 1).alias(name))
     return rows.join(ranks, [*within, metric]).select(*rows.columns, name)
 
 
@@ -81,26 +94,3 @@ def top_rows(
     place = F.row_number().over(Window.orderBy(*order)).cast("long")
     best = rows.orderBy(*order).limit(offset + size)
     return best.select(place.alias("place"), "*").where(F.col("place") > offset)
-
-
-def _with_running(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    order: Column,
-    block: Column,
-    within: Sequence[str],
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    blocked = rows.withColumn("block", block)
-    block_key = [*within, "block"]
-    earlier_blocks = earlier_rows(Window.partitionBy(*within).orderBy("block"))
-    carried = (
-        blocked.groupBy(*block_key)
-        .agg(aggregate(value).alias("summary"))
-        .select(*block_key, aggregate("summary").over(earlier_blocks).alias("carried"))
-    )
-    in_block = aggregate(value).over(earlier_rows(Window.partitionBy(*block_key).orderBy(order)))
-    running = combine(F.col("carried"), in_block)
-    return blocked.join(carried, block_key).select(*rows.columns, running.alias(name))

@@ -47,7 +47,7 @@ def names_matching(aliases: DataFrame, patterns: Mapping[str, str]) -> DataFrame
 
 
 def similar_names(aliases: DataFrame, searches: DataFrame, threshold: float) -> DataFrame:
-    """For each search, all aliases whose trigram ``score`` with its ``term`` reaches a threshold."""
+    """For each search, all aliases whose trigram ``score`` with its term is high enough."""
     terms = searches.select("search_id", padded_words(F.col("term")).alias("probe"))
     names = aliases.select("steam_id", "name", padded_words(F.col("name")).alias("target"))
     return _similarity_join(terms, materialize(names), threshold)

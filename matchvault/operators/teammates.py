@@ -12,6 +12,7 @@ Every result is exact. Nobody is left out, whatever the size of a match.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,23 @@ REGULAR_SIDE = 16
 DAMPING = 0.85
 
 
+def match_sides(matches: DataFrame) -> DataFrame:
+    """Per match, the sorted ids of ``red``, of ``blue`` and of ``everyone``, without bots."""
+
+    def people(players: Column) -> Column:
+        ids = F.array_distinct(F.transform(F.map_keys(players), player_id))
+        return F.sort_array(F.filter(ids, lambda steam_id: ~is_bot(steam_id)))
+
+    def side(team: str) -> Column:
+        return people(F.map_filter("players", lambda _, player: player["team"] == team))
+
+    return parse_documents(matches, ["players.team"]).select(
+        side("Red").alias("red"),
+        side("Blue").alias("blue"),
+        people(F.col("players")).alias("everyone"),
+    )
+
+
 @dataclass(frozen=True)
 class TeammateNetwork:
     """The weighted network of teammates.
@@ -43,9 +61,9 @@ class TeammateNetwork:
     cohort_links: DataFrame
 
     @classmethod
-    def of(cls, matches: DataFrame, regular_side: int = REGULAR_SIDE) -> "TeammateNetwork":
-        """The network of some matches. ``regular_side`` affects only the cost, not the results."""
-        lineups = materialize(_lineups(matches, regular_side))
+    def of(cls, sides: DataFrame, regular_side: int = REGULAR_SIDE) -> Self:
+        """The network of :func:`match_sides`. ``regular_side`` affects only the cost."""
+        lineups = materialize(_lineups(sides, regular_side))
         regular, in_crowds = lineups.where(~F.col("crowd")), _members(lineups.where("crowd"))
 
         # A 128-bit fingerprint of a player's set of crowds, which may be too large to collect.
@@ -53,7 +71,7 @@ class TeammateNetwork:
         cohorts = materialize(
             in_crowds.groupBy("steam_id").agg(F.concat_ws("-", *halves).alias("cohort"))
         )
-        present = in_crowds.join(cohorts, "steam_id").select("lineup", "weight", "cohort").distinct()
+        present = in_crowds.join(cohorts, "steam_id").drop("steam_id").distinct()
         cohort_links = materialize(
             present.join(present.select("lineup", F.col("cohort").alias("other")), "lineup")
             .groupBy("cohort", "other")
@@ -70,7 +88,8 @@ class TeammateNetwork:
         )
         order = [F.desc("shared"), "teammate_id"]
         columns = ["steam_id", "teammate_id", "shared"]
-        from_crowds = _first(self.cohort_links.join(first_members, "other"), "cohort", order, size + 1)
+        met_in_crowds = lookup(self.cohort_links, first_members, "other")
+        from_crowds = _first(met_in_crowds, "cohort", order, size + 1)
         candidates = union_all(
             [
                 _first(self._partners_both_ways(), "steam_id", order, size).select(*columns),
@@ -127,9 +146,9 @@ def player_circles(
     matches: DataFrame, min_shared: int, regular_side: int = REGULAR_SIDE
 ) -> DataFrame:
     """Each person's circle: all who can be reached over pairs with ``min_shared`` matches."""
-    parsed = materialize(parse_documents(matches, ["players.team"]).select("players", "irregular"))
-    people = parsed.select(F.explode(_people(F.col("players"))).alias("steam_id")).distinct()
-    stars = connected_components(TeammateNetwork.of(parsed, regular_side).spanning_links(min_shared))
+    sides = materialize(match_sides(matches))
+    people = sides.select(F.explode("everyone").alias("steam_id")).distinct()
+    stars = connected_components(TeammateNetwork.of(sides, regular_side).spanning_links(min_shared))
     roots = stars.select(F.col("node").alias("steam_id"), F.col("root").alias("circle_id"))
     sizes = roots.groupBy("circle_id").agg((F.count("*") + 1).alias("circle_size"))
     placed = people.join(roots, "steam_id", "left").withColumn(
@@ -168,23 +187,13 @@ def player_centrality(network: TeammateNetwork, iterations: int) -> DataFrame:
     )
 
 
-def _people(players: Column) -> Column:
-    ids = F.array_distinct(F.transform(F.map_keys(players), player_id))
-    return F.sort_array(F.filter(ids, lambda steam_id: ~is_bot(steam_id)))
-
-
-def _lineups(matches: DataFrame, regular_side: int) -> DataFrame:
-    def side(team: str) -> Column:
-        return _people(F.map_filter("players", lambda _, player: player["team"] == team))
-
+def _lineups(sides: DataFrame, regular_side: int) -> DataFrame:
     # Two spellings can put two accounts on both sides. Their pair would then count twice, which a
     # lineup of those on both sides takes back with the weight -1.
-    sides = "stack(3, red, 1, blue, 1, array_intersect(red, blue), -1) AS (members, weight)"
+    weighted = "stack(3, red, 1, blue, 1, array_intersect(red, blue), -1) AS (members, weight)"
     return (
-        parse_documents(matches, ["players.team"])
-        .select(side("Red").alias("red"), side("Blue").alias("blue"))
-        .withColumn("crowd", F.greatest(F.size("red"), F.size("blue")) > regular_side)
-        .selectExpr("crowd", sides)
+        sides.withColumn("crowd", F.greatest(F.size("red"), F.size("blue")) > regular_side)
+        .selectExpr("crowd", weighted)
         .where(F.size("members") > 1)
         .groupBy("members", "crowd")
         .agg(F.sum("weight").alias("weight"))
@@ -226,6 +235,6 @@ def _partners(regular: DataFrame, cohorts: DataFrame, cohort_links: DataFrame) -
 
 
 def _first(rows: DataFrame, key: str, order: list[Column | str], size: int) -> DataFrame:
-    """The first rows of each key, with their ``place``. Spark trims each task's before shuffling."""
+    """The first rows of each key, with their ``place``. Spark trims before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= size)

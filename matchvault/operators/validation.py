@@ -65,7 +65,7 @@ def first_accepted(checked: DataFrame, order: Column | str = "fetched_at") -> Da
 
 
 def verdicts(checked: DataFrame) -> DataFrame:
-    """Per id: ``stored`` with the first accepted response, or ``rejected`` with the last refused."""
+    """Per id: ``stored`` with its first accepted response, or ``rejected`` with its last."""
     accepted_at = F.min(F.when(is_accepted(), F.col("fetched_at")))
     rejected = accepted_at.isNull()
     return checked.groupBy("log_id").agg(

@@ -20,7 +20,9 @@ def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
     """Mark each row of the registry ``after`` a merge as inserted, updated or unchanged."""
     entry, earlier = F.struct("url", "seen_at"), F.col("earlier")
     outcome = (
-        F.when(earlier.isNull(), "inserted").when(earlier == entry, "unchanged").otherwise("updated")
+        F.when(earlier.isNull(), "inserted")
+        .when(earlier == entry, "unchanged")
+        .otherwise("updated")
     )
     compared = after.join(before.select("steam_id", entry.alias("earlier")), "steam_id", "left")
     return compared.select(*after.columns, outcome.alias("outcome"))

@@ -56,12 +56,12 @@ LEFT JOIN vanity_urls USING (steam_id)
 
 def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = CHARGE_BUILD_TIMES) -> DataFrame:
     """Run any statement over the archive, its facts, totals and snapshots, and the registry."""
-    catalog.register_archive(read_archive(spark, data_dir))
-    read_table(spark, data_dir, "vanity_urls").createOrReplaceTempView("vanity_urls")
-    return spark.sql(statement)
+    relations = catalog.archive_relations(read_archive(spark, data_dir))
+    relations["vanity_urls"] = read_table(spark, data_dir, "vanity_urls")
+    return catalog.query(spark, relations, statement)
 
 
 def sql_medic_map_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ranked medic does on each map."""
-    catalog.register_archive(read_archive(spark, data_dir))
-    return spark.sql(MEDIC_MAP_REPORT)
+    relations = catalog.archive_relations(read_archive(spark, data_dir))
+    return catalog.query(spark, relations, MEDIC_MAP_REPORT)

@@ -31,7 +31,7 @@ def pending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settled ids after the resume point, each with the time of the poll that released it."""
     cursor = frontier.last_archived(read_archive(spark, data_dir))
     frontiers = frontier.poll_frontiers(read_table(spark, data_dir, "log_listings"))
-    return frontier.released_ids(frontiers, cursor).drop("poll_id")
+    return frontier.released_ids(materialize(frontiers), cursor).drop("poll_id")
 
 
 def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

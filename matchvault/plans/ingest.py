@@ -35,7 +35,7 @@ def run_cycle(
         responses = materialize(validation.check_responses(service.responses(first, last)))
         accepted = IdSet.of(responses.where(validation.is_accepted()))
         if accepted.count:
-            text_logs.unpack(service.zips(accepted.first, accepted.last), only=accepted)
+            text_logs.unpack(service.zips(first, last), only=accepted)
         return responses
 
     checked, _ = run_together(spark, fetch, warehouse.update_totals)
@@ -86,7 +86,9 @@ def raw_append(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     warehouse = _documents_only(spark, data_dir, out)
     responses = read_table(spark, data_dir, "log_responses")
     _, checked = run_together(
-        spark, warehouse.archive.load_base, lambda: materialize(validation.check_responses(responses))
+        spark,
+        warehouse.archive.load_base,
+        lambda: materialize(validation.check_responses(responses)),
     )
     warehouse.ingest(checked)
 

@@ -11,6 +11,7 @@ from matchvault.plans.snapshots import medic_aliases
 from matchvault.sources.tables import read_archive, read_table
 
 # What the jobs look for unless they are told otherwise.
+FAVOURITE_MAP = "cp_lanternway"
 BLUE_WITHOUT_A_DROP = {"team": "Blue", "drops": 0}
 REGULAR_DROPPERS = {"games": (5, None), "dpu": (0.125, 0.5)}
 NAME_PATTERNS = {"wildcard": "%a_%", "wildcard_any_case": "%OO%", "regex": "[A-Z][a-z]{3}|[0-9]"}
@@ -51,7 +52,7 @@ def matches_by_success(spark: SparkSession, data_dir: str, flag: str = "false")
     return lookups.matches_by_success(read_archive(spark, data_dir), flag)
 
 
-def matches_on_map(spark: SparkSession, data_dir: str, map_name: str = "cp_lanternway") -> DataFrame:
+def matches_on_map(spark: SparkSession, data_dir: str, map_name: str = FAVOURITE_MAP) -> DataFrame:
     """The matches played on any version of a map."""
     return lookups.matches_on_map(read_archive(spark, data_dir), map_name)
 

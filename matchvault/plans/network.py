@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from matchvault.operators import teammates
 from matchvault.operators.medics import head_to_head
 from matchvault.operators.ratings import strength_ratings
-from matchvault.operators.teammates import TeammateNetwork
+from matchvault.operators.teammates import TeammateNetwork, match_sides
 from matchvault.sources.tables import read_archive
 
 
 def frequent_teammates(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Each player's ``size`` most frequent teammates."""
-    return TeammateNetwork.of(read_archive(spark, data_dir)).most_frequent(size)
+    return TeammateNetwork.of(match_sides(read_archive(spark, data_dir))).most_frequent(size)
 
 
 def player_circles(spark: SparkSession, data_dir: str, min_shared: int = 5) -> DataFrame:
@@ -21,7 +21,7 @@ def player_circles(spark: SparkSession, data_dir: str, min_shared: int = 5) -> D
 
 def player_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """How central each player is among teammates, by weighted PageRank."""
-    network = TeammateNetwork.of(read_archive(spark, data_dir))
+    network = TeammateNetwork.of(match_sides(read_archive(spark, data_dir)))
     return teammates.player_centrality(network, iterations)
 
 

@@ -102,7 +102,7 @@ def approx_class_damage_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def approx_active_players(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Estimate the distinct players per month and map, with roll-ups, from stored sketches.
 
-    The matches are merged into the sketches that ``out`` holds already. Seen twice, they count once.
+    The matches are merged into any sketches that ``out`` holds. Seen twice, a player counts once.
     """
     path = f"{output_folder(spark, out, 'sketches')}/player_sketches"
     stored = MergedTable(spark, path, activity.SKETCHES, activity.merge_sketches)

@@ -55,7 +55,7 @@ def map_totals_revised(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def _open(spark: SparkSession, data_dir: str, out: str | None, totals: Totals) -> Warehouse:
-    """A warehouse that starts as the archive and leaves its table fully merged after each change."""
+    """A warehouse that starts as the archive and leaves its table fully merged at all times."""
     root = output_folder(spark, out, totals.name)
     return Warehouse(spark, root, read_archive(spark, data_dir), [totals], max_deltas=0)
 

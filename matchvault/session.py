@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Compressed JSON is costly per byte, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # Recording the Python line of every expression takes longer than many of the jobs' stages.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -62,7 +64,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def single_row(spark: SparkSession, values: Mapping[str, object], schema: str) -> DataFrame:
     """A one-row table. Unlike a list of rows, an Arrow table needs no Python worker to be read."""
     declared = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([values], to_arrow_schema(declared)), declared)
+    row = pa.Table.from_pylist([values], to_arrow_schema(declared))
+    return spark.createDataFrame(row, declared)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from matchvault.functions.arrays import fields_once
 from matchvault.functions.json_text import read_json
 from matchvault.functions.numbers import loose_integer
 
@@ -102,9 +103,7 @@ def typed_documents(raw: DataFrame) -> DataFrame:
 
 def with_json_fields(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the fields of ``schema`` and the flag ``irregular``, read from the column ``body``."""
-    # A plain projection would be copied into every filter that is pushed through it, and the text
-    # parsed once per copy. Nothing is pushed through a generator's output.
-    return rows.select("*", F.inline(F.array(read_json("body", schema))))
+    return rows.select("*", fields_once(read_json("body", schema)))
 
 
 def _narrow(kind: DataType, paths: list[list[str]]) -> DataType:

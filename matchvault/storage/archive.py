@@ -32,12 +32,12 @@ class Archive:
     """One document per match, in folders of a million ids.
 
     Appends and revisions are stored as numbered batches, and neither rewrites stored matches. A
-    revision keeps the document it replaced, so :meth:`changes_since` can tell exactly what any total
-    has to add and to take back. A deleted match stays as a row without a body, which keeps it from
-    being fetched again.
+    revision keeps the document it replaced, so :meth:`changes_since` can tell exactly what any
+    total has to add and to take back. A deleted match stays as a row without a body, which keeps it
+    from being fetched again.
 
-    ``base`` is an existing, unchanging table of matches that the archive starts as. It is read where
-    it lies until :meth:`load_base` or :meth:`compact` copies it in.
+    ``base`` is an existing, unchanging table of matches that the archive starts as. It is read
+    where it lies until :meth:`load_base` or :meth:`compact` copies it in.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):

@@ -15,8 +15,8 @@ from matchvault.storage.table import NEVER_WRITTEN, Table
 class TextLogTree:
     """The files of each match's latest good zip, at ``<root>/<million>/<thousand>/<member>``.
 
-    The table ``_downloads`` in the root records every download seen, good or bad, so that no job has
-    to list the tree. Matches of one folder share its names: equally named files overwrite each
+    The table ``_downloads`` in the root records every download seen, good or bad, so that no job
+    has to list the tree. Matches of one folder share its names: equally named files overwrite each
     other, and a file that a later zip no longer has stays where it is.
     """
 

@@ -60,21 +60,21 @@ class StoredTotals:
         self, due: list[Totals], version: int, added: DataFrame, removed: DataFrame | None = None
     ) -> None:
         documents = [_parsed_once(rows, due) for rows in (added, removed) if rows is not None]
-        self._each(due, lambda totals: self.tables[totals].apply(totals.change(*documents), version))
+        self._each(due, lambda totals, table: table.apply(totals.change(*documents), version))
 
     def _rebuild(self, due: list[Totals], version: int, matches: DataFrame) -> None:
         documents = _parsed_once(matches, due)
-        self._each(due, lambda totals: self.tables[totals].replace(totals.of(documents), version))
+        self._each(due, lambda totals, table: table.replace(totals.of(documents), version))
 
-    def _each(self, due: list[Totals], update: Callable[[Totals], None]) -> None:
-        run_together(self._spark, *[partial(update, totals) for totals in due])
+    def _each(self, due: list[Totals], update: Callable[[Totals, MergedTable], None]) -> None:
+        run_together(self._spark, *[partial(update, totals, self.tables[totals]) for totals in due])
 
 
 class Warehouse:
     """The archive, quarantine, totals and snapshots under one ``root``, with one writer at a time.
 
-    The archive is the record of what happened. Each totals table carries the archive version that it
-    reflects, and catches up on the batches after that. So whenever a job stops, running it again
+    The archive is the record of what happened. Each totals table carries the archive version that
+    it reflects, and catches up on the batches after that. So wherever a job stops, running it again
     loses nothing and counts nothing twice.
     """
 

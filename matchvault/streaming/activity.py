@@ -14,8 +14,8 @@ def stream_daily_map_activity(
 ) -> DataFrame:
     """Count matches, play time, distinct players and drops per day and map as matches arrive.
 
-    Distinct counts don't add up. So the players counted so far are kept in a table, and a batch adds
-    only those who are new to their day and map.
+    Distinct counts don't add up. So the players counted so far are kept in a table, and a batch
+    adds only those who are new to their day and map.
     """
     folder = f"{output_folder(spark, out, 'stream')}/stream_daily_activity"
     counted = Table(spark, f"{folder}/daily_players", activity.DAILY_PLAYERS)

@@ -31,7 +31,7 @@ class Pace:
         return stream_table(spark, data_dir, table, maxBytesPerTrigger=self.bytes_per_batch)
 
     def start(self, rows: DataFrame, handle: BatchHandler, checkpoint: str) -> StreamingQuery:
-        """Start passing each batch and its number to ``handle``; after a failure, the same again."""
+        """Start passing each batch and its number to ``handle``. A failed one comes again."""
         writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
         if self.every_seconds is None:
             return writer.trigger(availableNow=True).start()

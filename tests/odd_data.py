@@ -60,7 +60,8 @@ def random_document(random: Random) -> object:
         "players": players,
         "names": {key: _name(random, key) for key in [*players, "STEAM_ID_WAITING", old_key(1)]},
     }
-    for place in random.choice([[document], [document], [document["info"]], [document, document["info"]]]):
+    info = document["info"]
+    for place in random.choice([[document], [document], [info], [document, info]]):
         place["rounds"] = [_round(random) for _ in range(random.randrange(4))]
     for _ in range(random.choice([0, 0, 1, 3])):
         _misplace(random, document)
@@ -185,7 +186,7 @@ def _downloads(random: Random, ids: list[int]) -> list[tuple]:
 
 def _revisions(random: Random, ids: list[int]) -> list[tuple]:
     bodies = [None if random.random() < 0.3 else _archivable(random) for _ in range(70)]
-    return [(n, random.choice(ids), at(random.randrange(99)), body) for n, body in enumerate(bodies)]
+    return [(n, random.choice(ids), at(random.randrange(99)), b) for n, b in enumerate(bodies)]
 
 
 def _sighting(random: Random) -> tuple:

@@ -14,6 +14,7 @@ from matchvault.plans import (
     totals,
     vanity,
 )
+from matchvault.session import run_together
 from tests.comparing import assert_matches_sql, sql_rows
 
 JOBS = [
@@ -92,9 +93,12 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert sql_rows(job.__name__, data_dir), "an empty result would prove nothing"
-    assert_matches_sql(job(spark, data_dir), job.__name__, data_dir)
+def test_job_matches_its_statement(spark, sample_dir, odd_dir, job):
+    def compare(data_dir: str) -> None:
+        assert sql_rows(job.__name__, data_dir), "an empty result would prove nothing"
+        assert_matches_sql(job(spark, data_dir), job.__name__, data_dir)
+
+    run_together(spark, lambda: compare(sample_dir), lambda: compare(odd_dir))
 
 
 def test_adhoc_sql_reaches_undeclared_paths(spark, data_dir):

@@ -24,7 +24,7 @@ VIEWS = {
 @pytest.fixture(scope="module")
 def sql(spark, odd_dir):
     session = spark.newSession()
-    catalog.register_archive(read_archive(session, odd_dir))
+    catalog.register(session, catalog.archive_relations(read_archive(session, odd_dir)))
     return session.sql
 
 
@@ -39,7 +39,7 @@ def test_functions_rebuild_the_match_facts(sql):
         for function in ("get_team_score", "get_wins", "get_midfight_wins")
         for team in ("Red", "Blue")
     ]
-    per_class = [f"get_class_{metric.name}(doc, '{name}')" for metric in METRICS for name in CLASSES]
+    per_class = [f"get_class_{m.name}(doc, '{name}')" for m in METRICS for name in CLASSES]
     columns = ", ".join(["clean_map_name(doc.info.map)", *per_team, *per_class])
     rebuilt = sql(f"SELECT log_id, {columns}, doc.info.total_length FROM matches")
     assert_same_rows(rebuilt, sql("SELECT * FROM log_map_stats"))

@@ -82,7 +82,7 @@ def test_many_players_are_estimated_closely_and_the_same_from_any_batches(spark)
 
 
 def test_damage_quantiles_have_the_right_rank(spark, data_dir):
-    exact = {(name, kind): values for name, kind, values in sql_rows("class_damage_values", data_dir)}
+    exact = {row[:2]: row[2] for row in sql_rows("class_damage_values", data_dir)}
     estimates = rows_of(reports.approx_class_damage_quantiles(spark, data_dir))
     assert {row[:2]: row[2] for row in estimates} == {key: len(v) for key, v in exact.items()}
     for name, kind, entries, *quantiles in estimates:
@@ -102,7 +102,7 @@ def test_expected_drops_are_the_least_squares_fit(spark, data_dir, out):
         expected[game[0]] += (1, game[1], fitted)
 
     result = models.expected_drops_model(spark, data_dir, out)
-    assert_same_rows(result, [(key, int(n), int(d), float(e)) for key, (n, d, e) in expected.items()])
+    assert_same_rows(result, [(k, int(n), int(d), float(e)) for k, (n, d, e) in expected.items()])
     saved = LinearModel.from_table(Table(spark, f"{out}/drops_model").read())
     assert saved.intercept == pytest.approx(weights[0])
 

@@ -47,8 +47,10 @@ def with_repeated_keys(random: Random, value) -> str:
         return json.dumps(value)
     pairs = list(value.items())
     if pairs and random.random() < 0.08:
-        pairs.insert(random.choice([0, len(pairs)]), (random.choice(pairs)[0], random.choice(STRAYS)))
-    return "{" + ",".join(f"{json.dumps(k)}:{with_repeated_keys(random, v)}" for k, v in pairs) + "}"
+        repeat = random.choice(pairs)[0], random.choice(STRAYS)
+        pairs.insert(random.choice([0, len(pairs)]), repeat)
+    texts = [f"{json.dumps(key)}:{with_repeated_keys(random, item)}" for key, item in pairs]
+    return "{" + ",".join(texts) + "}"
 
 
 def typed(value, kind: DataType):

@@ -12,7 +12,7 @@ from matchvault.operators import frontier, graphs, histories, lookups, ordering,
 from matchvault.operators.totals import ALIAS_TOTALS
 from matchvault.sources.listings import decode_listings, listed_matches, unusable_polls
 from matchvault.sources.tables import read_archive
-from tests.builders import archive_of, at, frame, listing, match, medic, settled_poll
+from tests.builders import START_EPOCH, archive_of, at, frame, listing, match, medic, settled_poll
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -53,7 +53,7 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 def test_results_stay_exact_when_most_matches_count_as_crowds(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(graphs, "MEMBERSHIPS_PER_SHARD", 7)
     raw = read_archive(spark, odd_dir)
-    network = teammates.TeammateNetwork.of(raw, regular_side=3)
+    network = teammates.TeammateNetwork.of(teammates.match_sides(raw), regular_side=3)
     assert_matches_sql(network.most_frequent(5), "frequent_teammates", odd_dir)
     assert_matches_sql(teammates.player_centrality(network, 20), "player_centrality", odd_dir)
     assert_matches_sql(teammates.player_circles(raw, 5, regular_side=3), "player_circles", odd_dir)
@@ -61,7 +61,7 @@ def test_results_stay_exact_when_most_matches_count_as_crowds(spark, odd_dir, mo
 
 def test_a_huge_side_is_not_expanded_into_pairs(spark):
     crowd = match({f"p{n:04d}": {"team": "Red"} for n in range(5000)})
-    network = teammates.TeammateNetwork.of(archive_of(spark, *[crowd] * 5))
+    network = teammates.TeammateNetwork.of(teammates.match_sides(archive_of(spark, *[crowd] * 5)))
     assert (network.partners.count(), network.cohort_links.count()) == (0, 1)
     assert rows_of(network.teammate_counts().select("teammates").distinct()) == [(4999,)]
     best = network.most_frequent(2).where("steam_id = 'p0001'")
@@ -109,7 +109,7 @@ def test_frontier_is_the_first_entry_over_an_hour_old(spark):
     assert rows_of(found) == [(1, 6, 2), (2, 8, 1)]
 
 
-def test_a_long_release_is_dealt_out_whole(spark):
+def test_a_release_spans_any_number_of_blocks(spark):
     last = 3 * ordering.IDS_PER_BLOCK + 7
     polls = [settled_poll(1, 10), settled_poll(2, last), settled_poll(3, 20)]
     frontiers = frontier.poll_frontiers(frame(spark, polls, "log_listings"))
@@ -119,7 +119,7 @@ def test_a_long_release_is_dealt_out_whole(spark):
 
 
 def test_unusable_polls_are_reported_and_absurd_dates_stop_nothing(spark):
-    absurd = '{"success": true, "logs": [{"id": 1, "date": 9000000000000000000}, {"id": 2, "date": 0}]}'
+    absurd = listing((1, 9 * 10**18), (2, -START_EPOCH))
     bodies = [absurd, "<html>", '{"success": false}', '{"success": true, "logs": [{"id": 1}]}']
     decoded = decode_listings(frame(spark, [(0, at(0), body) for body in bodies], "log_listings"))
     assert rows_of(listed_matches(decoded)) == [(0, 0, 1, None), (0, 1, 2, datetime(1970, 1, 1))]

@@ -1,17 +1,21 @@
 """The properties of query plans on which the cost at scale depends."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchvault.operators import joins
+from matchvault.operators import id_sets, joins
+from matchvault.operators.id_sets import IdSet
 from matchvault.plans import facts, lookups, reports
 from matchvault.session import shared_folder
 from matchvault.sources.tables import read_archive
-from matchvault.storage.archive import Archive, IdSet
+from matchvault.storage.archive import Archive
+from tests.builders import at, frame
+from tests.comparing import rows_of
 
 ONE_SCAN = [
     facts.player_entries,
@@ -57,14 +61,24 @@ def test_only_the_needed_fields_are_parsed(spark, sample_dir):
     assert not re.search("class_stats|rounds|names|stored_at", plan)
 
 
-def test_an_id_range_reads_only_its_buckets(spark, sample_dir, out):
-    archive = Archive(spark, out, read_archive(spark, sample_dir))
+def test_scattered_ids_read_only_their_buckets(spark, out, monkeypatch):
+    ids = [-1_000_000, -1, 999_999, 1_000_000, 2_000_000, 3_999_999, 4_000_000]
+    archive = Archive(spark, out, frame(spark, [(n, "{}", at(0)) for n in ids], "logs_raw"))
     archive.load_base()
-    plan = plan_of(archive.read_range(1_999_000, 2_000_100))
-    assert re.search(r"PartitionFilters: \[.*bucket_1m#\d+L >= 1000000.*<= 2000000", plan)
+    wanted = frame(spark, [(-1,), (1_000_000,), (3_999_999,)], "log_id bigint")
+    with monkeypatch.context() as patch:
+        patch.setattr(id_sets, "MAX_SPANS", 2)
+        assert rows_of(archive.ids(IdSet.of(wanted))) == rows_of(wanted)
 
+    # Reading any of these files, which the test ruins on purpose, would fail.
+    for unneeded in (-1_000_000, 2_000_000, 4_000_000):
+        (file,) = Path(out).glob(f"matches/*/bucket_1m={unneeded}/*.parquet")
+        file.write_bytes(b"ruined")
+    assert rows_of(archive.ids(IdSet.of(wanted))) == rows_of(wanted)
+    assert archive.read_range(-999_999, 1_999_999).count() == 3
 
-def test_a_small_batch_is_picked_without_shuffling_the_archive(no_broadcasts, sample_dir, monkeypatch):
+
+def test_only_a_small_batch_is_broadcast(no_broadcasts, sample_dir, monkeypatch):
     raw, batch = read_archive(no_broadcasts, sample_dir), no_broadcasts.range(10).toDF("log_id")
     assert "Exchange hashpartitioning" not in plan_of(IdSet.of(batch).pick(raw))
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 9)

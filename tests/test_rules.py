@@ -144,7 +144,8 @@ def test_stopwatch_winner(spark, corrected):
 def test_null_rounds_hide_the_old_ones(spark):
     old = {"info": {"map": "pl_mill", "rounds": [{"events": [capture(1, 9)]}]}}
     archive = archive_of(spark, json.dumps(old), json.dumps(old | {"rounds": None}))
-    assert rows_of(matches.stopwatch_winners(archive)) == [(1, "Blue", "captures"), (2, "Red", "time")]
+    winners = rows_of(matches.stopwatch_winners(archive))
+    assert winners == [(1, "Blue", "captures"), (2, "Red", "time")]
 
 
 def test_totals_of_three_documents(three_documents):

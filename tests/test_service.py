@@ -80,7 +80,8 @@ def test_polling_goes_on_after_a_failed_cycle(spark, mirror, out):
         polling = poll_service(LiveService(spark, mirror.as_uri(), None, None), warehouse, tree, 1)
         wait_until(lambda: tried or not polling.isActive)
     try:
-        wait_until(lambda: warehouse.totals.tables[MEDIC_TOTALS].version > 0 or not polling.isActive)
+        totals = warehouse.totals.tables[MEDIC_TOTALS]
+        wait_until(lambda: totals.version > 0 or not polling.isActive)
         assert polling.isActive
     finally:
         polling.stop()

@@ -73,10 +73,12 @@ def test_merged_table_folds_its_deltas_now_and_then(spark, out):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
     table = MergedTable(spark, out, "key string, n bigint", merge, max_deltas=2)
-    for version in (0, 1, 1, 2, 2, 3):
+    last_full_writes = []
+    for version in (0, 0, 1, 1, 2, 2, 3, 3, 4):
         table.apply(frame(spark, [("a", 10**version)], "key string, n bigint"), version)
-    assert rows_of(table.read()) == [("a", 1111)]
-    assert table.replaced_at == 2
+        assert rows_of(table.read()) == [("a", int("1" * (version + 1)))]
+        last_full_writes.append(table.replaced_at)
+    assert last_full_writes == [0] * 6 + [3] * 3
 
 
 def test_totals_follow_appends_revisions_and_compaction(spark, out):
@@ -85,7 +87,8 @@ def test_totals_follow_appends_revisions_and_compaction(spark, out):
         warehouse.revise(frame(spark, rows, "log_revisions"))
 
     def fetch(log_id: int, body: str) -> None:
-        warehouse.ingest(check_responses(frame(spark, [(log_id, at(0), 200, body)], "log_responses")))
+        response = frame(spark, [(log_id, at(0), 200, body)], "log_responses")
+        warehouse.ingest(check_responses(response))
 
     warehouse = Warehouse(spark, out, archive_of(spark, game(1), game(2, "b")), [MEDIC_TOTALS])
     fetch(3_000_000, game(10))

@@ -13,7 +13,16 @@ from matchvault.storage.warehouse import Warehouse
 from matchvault.streaming import activity, frontier, ingest, text_logs, totals, vanity
 from matchvault.streaming.runner import Pace
 from tests.brute_force import folder_of, latest_good_zips
-from tests.builders import add_file, at, match, medic, settled_poll, table_rows, write_tables, zipped
+from tests.builders import (
+    add_file,
+    at,
+    match,
+    medic,
+    settled_poll,
+    table_rows,
+    write_tables,
+    zipped,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, files_under, rows_of, sql_rows
 from tests.failures import dies_writing
 

@@ -59,7 +59,8 @@ def test_missing_text_logs_have_a_cause(spark, data_dir):
     def row(log_id: int, tried: dict) -> tuple:
         if not tried:
             return log_id, 0, None, "never_fetched"
-        return log_id, len(tried), max(tried), "no_answer" if tried[max(tried)] is None else "bad_zip"
+        last = max(tried)
+        return log_id, len(tried), last, "no_answer" if tried[last] is None else "bad_zip"
 
     missing = [item for item in attempts.items() if all(unzip(p) is None for p in item[1].values())]
     assert_same_rows(text_logs.missing_text_logs(spark, data_dir), [row(*item) for item in missing])
