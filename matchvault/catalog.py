@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from matchvault.functions.classes import METRICS
+from matchvault.functions.classes import CLASSES, METRICS
 from matchvault.functions.maps import STOPWATCH_PATTERN, VERSION_SUFFIX_PATTERN
 from matchvault.functions.numbers import INTEGER_PATTERN
 from matchvault.functions.players import OLD_KEY_PATTERN
+from matchvault.functions.scoring import TEAMS
 from matchvault.operators import matches, players
 from matchvault.operators.profiles import medic_and_alias_totals
 from matchvault.operators.snapshots import all_snapshots
@@ -85,6 +86,8 @@ def _function_definitions() -> dict[str, str]:
     script = resources.files("matchvault.functions").joinpath("rules.sql").read_text("utf-8")
     script = script.format(
         doc=_DOC.simpleString(),
+        teams=",".join(TEAMS),
+        classes=",".join(CLASSES),
         old_key=OLD_KEY_PATTERN,
         integer=INTEGER_PATTERN,
         version_suffix=VERSION_SUFFIX_PATTERN,

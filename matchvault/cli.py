@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault import catalog
-from matchvault.plans.ingest import run_cycle
-from matchvault.plans.text_logs import run_backfill
+from matchvault.plans.ingest import run_cycle, run_replay
+from matchvault.plans.text_logs import run_backfill, run_retries
 from matchvault.session import build_session
 from matchvault.sources.service import LiveService, RecordedService, Service
 from matchvault.sources.tables import SCHEMAS
@@ -40,8 +40,7 @@ def cycle(spark: SparkSession, arguments: Arguments) -> None:
     """Archive the matches that have settled since the last cycle."""
     text_logs = TextLogTree(spark, arguments.text_logs)
     warehouse = Warehouse(spark, arguments.warehouse)
-    report = run_cycle(_service(spark, arguments), warehouse, text_logs)
-    _show(report.groupBy("status", "reason").count().orderBy("status", "reason"))
+    _show_verdicts(run_cycle(_service(spark, arguments), warehouse, text_logs))
 
 
 def poll(spark: SparkSession, arguments: Arguments) -> None:
@@ -52,6 +51,16 @@ def poll(spark: SparkSession, arguments: Arguments) -> None:
     poll_service(service, warehouse, text_logs, arguments.every).awaitTermination()
 
 
+def retry(spark: SparkSession, arguments: Arguments) -> None:
+    """Fetch the quarantined matches and the missing text logs again."""
+    service = LiveService(spark, arguments.service)
+    tree = TextLogTree(spark, arguments.text_logs)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    _show_verdicts(run_replay(service, warehouse))
+    files = run_retries(service, tree.missing(warehouse.archive.ids()), tree)
+    print(f"{files.count()} files recovered")
+
+
 def backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Unpack the text logs of an inclusive id range, without touching any warehouse."""
     tree = TextLogTree(spark, arguments.text_logs)
@@ -84,7 +93,7 @@ def sql(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
-        _show(result)
+        result.show(truncate=False)
 
 
 def _service(spark: SparkSession, arguments: Arguments) -> Service:
@@ -93,8 +102,8 @@ def _service(spark: SparkSession, arguments: Arguments) -> Service:
     return LiveService(spark, arguments.service)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(truncate=False)
+def _show_verdicts(report: DataFrame) -> None:
+    report.groupBy("status", "reason").count().orderBy("status", "reason").show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -119,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     polling = add(poll, warehouse, tree)
     polling.add_argument("--service", required=True, help=service_help)
     polling.add_argument("--every", type=int, default=POLL_SECONDS, help="seconds between polls")
+    add(retry, warehouse, tree).add_argument("--service", required=True, help=service_help)
     id_range = add(backfill, source, tree)
     id_range.add_argument("first", type=int)
     id_range.add_argument("last", type=int)

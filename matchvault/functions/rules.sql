@@ -2,7 +2,8 @@
 -- from the Python modules beside this file, and tests hold each function to its column twin.
 
 -- One id per account, or null for a malformed key.
-CREATE OR REPLACE TEMPORARY FUNCTION normalize_steam_ids(player_keys ARRAY<STRING>) RETURNS ARRAY<STRING>
+CREATE OR REPLACE TEMPORARY FUNCTION normalize_steam_ids(player_keys ARRAY<STRING>)
+RETURNS ARRAY<STRING>
 RETURN transform(player_keys, k -> CASE
     WHEN NOT startswith(k, 'STEAM') THEN k
     WHEN k RLIKE r'{old_key}'
@@ -25,7 +26,8 @@ CREATE OR REPLACE TEMPORARY FUNCTION extract_medics(doc {doc}) RETURNS ARRAY<STR
 RETURN order_keys(map_keys(map_filter(doc.players, (k, p) -> greatest(p.drops, p.ubers) > 0)));
 
 -- The first key under which a match lists a player, or the empty string.
-CREATE OR REPLACE TEMPORARY FUNCTION un_normalize_steam_id(steam_id STRING, doc {doc}) RETURNS STRING
+CREATE OR REPLACE TEMPORARY FUNCTION un_normalize_steam_id(steam_id STRING, doc {doc})
+RETURNS STRING
 RETURN coalesce(
     get(order_keys(map_keys(doc.players)), int(array_position(extract_players(doc), steam_id)) - 1),
     ''
@@ -52,16 +54,21 @@ RETURN transform(texts, t -> IF(t RLIKE r'{integer}', try_cast(t AS BIGINT), NUL
 CREATE OR REPLACE TEMPORARY FUNCTION greatest_counter(texts ARRAY<STRING>) RETURNS BIGINT
 RETURN coalesce(array_max(loose_integers(texts)), 0);
 
-CREATE OR REPLACE TEMPORARY FUNCTION sum_counters(texts ARRAY<STRING>, least BIGINT, most BIGINT) RETURNS BIGINT
+CREATE OR REPLACE TEMPORARY FUNCTION sum_counters(texts ARRAY<STRING>, least BIGINT, most BIGINT)
+RETURNS BIGINT
 RETURN coalesce(
     aggregate(filter(loose_integers(texts), n -> n >= least AND n <= most), 0L, (s, n) -> s + n), 0
 );
 
+-- True for a valid team or class. A misspelled one is an error rather than a silent 0.
+CREATE OR REPLACE TEMPORARY FUNCTION require_one_of(given STRING, allowed STRING) RETURNS BOOLEAN
+RETURN IF(find_in_set(given, allowed) = 0, raise_error(given || ' is none of ' || allowed), true);
+
 -- Both teams' entries of one class, and their plausible totals.
 CREATE OR REPLACE TEMPORARY FUNCTION get_class_entries(doc {doc}, class_type STRING)
-RETURN filter(
+RETURN CASE WHEN require_one_of(class_type, '{classes}') THEN filter(
     flatten(array_compact(map_values(doc.players).class_stats)), entry -> entry.type = class_type
-);
+) END;
 
 CREATE OR REPLACE TEMPORARY FUNCTION get_class_kills(doc {doc}, class_type STRING) RETURNS BIGINT
 RETURN sum_counters(get_class_entries(doc, class_type).kills, {kills.least}, {kills.most});
@@ -74,7 +81,9 @@ RETURN sum_counters(get_class_entries(doc, class_type).dmg, {damage.least}, {dam
 
 -- The top-level rounds in which a team captured first.
 CREATE OR REPLACE TEMPORARY FUNCTION get_midfight_wins(doc {doc}, team STRING) RETURNS BIGINT
-RETURN greatest(size(filter(doc.rounds.firstcap, side -> side = team)), 0);
+RETURN CASE WHEN require_one_of(team, '{teams}')
+    THEN greatest(size(filter(doc.rounds.firstcap, side -> side = team)), 0)
+END;
 
 CREATE OR REPLACE TEMPORARY FUNCTION get_other_team(team STRING) RETURNS STRING
 RETURN IF(team = 'Red', 'Blue', 'Red');
@@ -92,18 +101,21 @@ RETURN filter(
 
 -- 1, 0 or -1 as Blue leads, is level or trails in captures. A last one that Red's winning attack
 -- didn't log is counted.
-CREATE OR REPLACE TEMPORARY FUNCTION capture_lead(blue_caps BIGINT, red_caps BIGINT, second_winner STRING)
-RETURNS DOUBLE
+CREATE OR REPLACE TEMPORARY FUNCTION capture_lead(
+    blue_caps BIGINT, red_caps BIGINT, second_winner STRING
+) RETURNS DOUBLE
 RETURN sign(
     CAST(blue_caps AS DECIMAL(20)) - red_caps
     - IF(blue_caps > red_caps AND second_winner = 'Blue', 1, 0)
 );
 
 -- The same for time, with Red's time reset if the clock ran on into the second round.
-CREATE OR REPLACE TEMPORARY FUNCTION time_lead(blue_time BIGINT, red_time BIGINT, clock ARRAY<BIGINT>)
-RETURNS DOUBLE
+CREATE OR REPLACE TEMPORARY FUNCTION time_lead(
+    blue_time BIGINT, red_time BIGINT, clock ARRAY<BIGINT>
+) RETURNS DOUBLE
 RETURN sign(
-    CAST(red_time AS DECIMAL(20)) - IF(array_min(clock) > blue_time, array_max(clock), 0) - blue_time
+    CAST(red_time AS DECIMAL(20)) - blue_time
+    - IF(array_min(clock) > blue_time, array_max(clock), 0)
 );
 
 -- Blue if it leads. Captures outweigh time.
@@ -127,11 +139,11 @@ CREATE OR REPLACE TEMPORARY FUNCTION is_scored_by_events(doc {doc}) RETURNS BOOL
 RETURN map_is_stopwatch(doc.info.map) AND NOT doc.info.AD_scoring <=> 'true';
 
 CREATE OR REPLACE TEMPORARY FUNCTION get_team_score(doc {doc}, team STRING) RETURNS BIGINT
-RETURN CASE
-    WHEN is_scored_by_events(doc) THEN bigint(get_stopwatch_winner(doc) = team)
-    WHEN team = 'Red' THEN coalesce(doc.teams.Red.score, 0)
-    WHEN team = 'Blue' THEN coalesce(doc.teams.Blue.score, 0)
-END;
+RETURN CASE WHEN require_one_of(team, '{teams}') THEN IF(
+    is_scored_by_events(doc),
+    bigint(get_stopwatch_winner(doc) = team),
+    coalesce(IF(team = 'Red', doc.teams.Red, doc.teams.Blue).score, 0)
+) END;
 
 -- The side with the higher score, or null for a draw.
 CREATE OR REPLACE TEMPORARY FUNCTION get_winner(doc {doc}) RETURNS STRING
@@ -142,4 +154,4 @@ RETURN CASE
 END;
 
 CREATE OR REPLACE TEMPORARY FUNCTION get_wins(doc {doc}, team STRING) RETURNS BIGINT
-RETURN IF(get_winner(doc) = team, 1, 0);
+RETURN CASE WHEN require_one_of(team, '{teams}') THEN bigint(get_winner(doc) <=> team) END;

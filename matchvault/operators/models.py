@@ -94,17 +94,16 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) ->
     Collinear features get the solution of least norm.
     """
     names = [*features, target]
-    means, covariances = rows.agg(
-        F.array(*[F.avg(name) for name in names]),
+    means, covariances, scales = rows.agg(
+        F.array(*map(_mean, names)),
         F.array(*[F.array(*[F.covar_pop(a, b) for b in names]) for a in features]),
+        F.array(*map(_standard_scale, features)),
     ).first()
-    if means[-1] is None:
-        return LinearModel(0.0, dict.fromkeys(features, 0.0))
-    among, with_target = np.array(covariances)[:, :-1], np.array(covariances)[:, -1]
-    spread = np.sqrt(np.diag(among))
-    spread[spread == 0] = 1
-    correlations = among / np.outer(spread, spread)
-    weights = np.linalg.lstsq(correlations, with_target / spread, rcond=1e-12)[0] / spread
+    weights = np.zeros(len(features))
+    if any(scales):
+        scaled = np.diag(scales) @ covariances
+        correlations, with_target = scaled[:, :-1] * scales, scaled[:, -1]
+        weights = np.linalg.lstsq(correlations, with_target, rcond=1e-12)[0] * scales
     intercept = means[-1] - float(weights @ means[:-1])
     return LinearModel(intercept, dict(zip(features, weights.tolist())))
 
@@ -134,13 +133,8 @@ def fit_clusters(
     rows: DataFrame, features: Sequence[str], clusters: int, restarts: int = 10
 ) -> Clustering:
     """The best of several k-means runs over the standardized features. A constant one becomes 0."""
-
-    def scale(name: str) -> Column:
-        return F.when(F.min(name) < F.max(name), 1 / F.stddev_pop(name)).otherwise(0.0)
-
     means, scales = rows.agg(
-        F.array(*[F.coalesce(F.avg(name), F.lit(0.0)) for name in features]),
-        F.array(*[scale(name) for name in features]),
+        F.array(*map(_mean, features)), F.array(*map(_standard_scale, features))
     ).first()
     unclustered = Clustering(list(features), means, scales, [[0.0] * len(features)])
     if not any(scales):
@@ -202,5 +196,14 @@ def style_rates(matches: DataFrame, min_games: int) -> DataFrame:
     )
 
 
+def _mean(name: str) -> Column:
+    return F.coalesce(F.avg(name), F.lit(0.0))
+
+
+def _standard_scale(name: str) -> Column:
+    """The factor to variance 1. It is 0 for a constant, whose variance may round to above 0."""
+    return F.when(F.min(name) < F.max(name), 1 / F.stddev_pop(name)).otherwise(0.0)
+
+
 def _has_both(rows: DataFrame, label: str) -> bool:
     return bool(rows.agg(F.min(label) != F.max(label)).first()[0])

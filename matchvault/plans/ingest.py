@@ -10,7 +10,7 @@ from matchvault.operators.id_sets import IdSet, between_ids
 from matchvault.operators.joins import lookup
 from matchvault.operators.text_logs import zip_sizes
 from matchvault.session import materialize, output_folder, run_together
-from matchvault.sources.service import RecordedService, Service
+from matchvault.sources.service import LiveService, RecordedService, Service
 from matchvault.sources.tables import read_archive, read_table
 from matchvault.storage.table import publish
 from matchvault.storage.text_tree import TextLogTree
@@ -58,6 +58,16 @@ def run_cycle(
     )
 
 
+def run_replay(service: LiveService, warehouse: Warehouse) -> DataFrame:
+    """Ask the service again for each quarantined match, and say what became of it."""
+    warehouse.quarantine.release(warehouse.archive)
+    stuck = warehouse.quarantine.read().select("log_id").distinct()
+    checked = materialize(validation.check_responses(service.responses_of(stuck)))
+    warehouse.ingest(checked)
+    warehouse.quarantine.release(warehouse.archive)
+    return validation.verdicts(checked)
+
+
 def archive_cycle(
     spark: SparkSession, data_dir: str, out: str | None = None, text_log_dir: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators.id_sets import IdSet
-from matchvault.operators.text_logs import is_good, latest_good
+from matchvault.operators.text_logs import is_good, latest_good, missing_text_logs
 from matchvault.session import materialize
 from matchvault.sources.zips import INSPECTED, RENAMED, REQUEST_KEY, inspect_zips, save_zips
 from matchvault.storage.files import qualified_uri
@@ -50,6 +50,10 @@ class TextLogTree:
         """The downloads that could not be unpacked, and why."""
         return self._downloads.read().where(~is_good()).select(*REQUEST_KEY, "error")
 
+    def missing(self, archived: DataFrame) -> DataFrame:
+        """The archived or downloaded ids without a good zip, with their attempts and the cause."""
+        return missing_text_logs(archived, self._downloads.read())
+
     def renamed_files(self) -> DataFrame:
         """The files whose name the file system refused, and the path they were ``saved_as``."""
         return self._renamed.read().distinct()

@@ -13,9 +13,10 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Most of the time goes into planning many tiny jobs, which these two settings speed up.
+        # Most of the time goes into planning many tiny jobs, which these settings speed up.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",

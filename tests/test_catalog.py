@@ -1,6 +1,7 @@
 """The SQL functions must agree with their column twins, and the views with the jobs."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from matchvault import catalog
 from matchvault.functions.classes import CLASSES, METRICS
@@ -70,3 +71,9 @@ def test_functions_of_plain_values(sql):
         """
     )
     assert values.first() == ("[U:1:11]", None, 0.25, 0, False, "Blue", "Red")
+
+
+@pytest.mark.parametrize("call", ["get_wins(doc, 'red')", "get_class_kills(doc, 'heavy')"])
+def test_a_misspelled_team_or_class_is_an_error(sql, call):
+    with pytest.raises(SparkRuntimeException, match="is none of"):
+        sql(f"SELECT {call} FROM matches").collect()

@@ -108,9 +108,11 @@ def test_expected_drops_are_the_least_squares_fit(spark, data_dir, out):
 
 
 def test_least_squares_copes_with_collinear_and_constant_features(spark):
-    rows = spark.range(50).selectExpr("id AS a", "3 * id + 1 AS b", "7 AS c", "2 * id - 5 AS y")
-    model = fit_least_squares(rows, ["a", "b", "c"], "y")
-    assert rows.agg(F.max(F.abs(model.value() - rows.y))).first()[0] < 1e-9
+    columns = "id AS a", "3 * id + 1 AS b", "1 AS c", "sin(id) + id % 60 AS y"
+    # Merging means over 49 rows each leaves a rounding error, so the constant seems to vary.
+    rows = spark.range(0, 49 * 4, numPartitions=4).selectExpr(*columns)
+    full, plain = fit_least_squares(rows, ["a", "b", "c"], "y"), fit_least_squares(rows, ["a"], "y")
+    assert rows.agg(F.max(F.abs(full.value() - plain.value()))).first()[0] < 1e-9
 
 
 def test_winner_model_is_a_logistic_fit_of_the_training_rows(spark, data_dir, out):

@@ -89,11 +89,33 @@ def test_polling_goes_on_after_a_failed_cycle(spark, mirror, out):
     assert rows_of(warehouse.totals.read(MEDIC_TOTALS).select("games")) == [(1,)]
 
 
-def test_command_line_from_first_cycle_to_query(spark, mirror, tmp_path, out, capsys):
-    def run(*arguments: str) -> str:
+@pytest.fixture
+def run(spark, capsys) -> Callable[..., str]:
+    """Runs a command and gives what it printed."""
+
+    def run_command(*arguments: str) -> str:
         cli.main(arguments, spark)
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_command_line_resumes_after_a_load_and_retries(spark, run, mirror, tmp_path, out):
+    tables = write_tables(tmp_path / "in", logs_raw=[(2, match(), at(0))])
+    places = ("--service", mirror.as_uri(), "--warehouse", out, "--text-logs", f"{out}/text")
+    run("load", "--warehouse", out, f"{tables}/logs_raw.parquet")
+    assert "stored" not in run("cycle", *places)
+
+    (mirror / "api/v1/log/3").write_text(match({"a": medic()}))
+    (mirror / "logs/log_3.log.zip").write_bytes(zipped(("log_3.log", b"late")))
+    assert "1 files recovered" in run("retry", *places)
+    warehouse = Warehouse(spark, out)
+    assert rows_of(warehouse.archive.ids()) == [(2,), (3,)]
+    assert rows_of(warehouse.quarantine.read().select("log_id")) == [(4,), (4,)]
+    assert warehouse.totals.read(MEDIC_TOTALS).count() == 1
+
+
+def test_command_line_from_first_cycle_to_query(spark, run, mirror, tmp_path, out):
     service, warehouse = ("--service", mirror.as_uri()), ("--warehouse", out)
     assert "stored" in run("cycle", *service, *warehouse, "--text-logs", f"{out}/text")
     run("refresh", *warehouse)
