@@ -40,9 +40,12 @@ def flatten_present(arrays: Column) -> Column:
     return F.flatten(F.array_compact(arrays))
 
 
-def sorted_distinct(array: Column) -> Column:
-    """The distinct elements in order. ``array_distinct`` would compare every two structs."""
-    return let(
-        F.sort_array(array),
-        lambda items: F.filter(items, lambda item, i: ~item.eqNullSafe(F.get(items, i + 1))),
-    )
+def starts_run(items: Column, place: Column, field: str | None = None) -> Column:
+    """Whether the element at a place differs from the one before it, in one field or as a whole."""
+    this, previous = F.get(items, place), F.get(items, place - 1)
+    return ~this[field].eqNullSafe(previous[field]) if field else ~this.eqNullSafe(previous)
+
+
+def first_of_runs(ordered: Column, field: str | None = None) -> Column:
+    """A sorted array without repeats. ``array_distinct`` would compare every two structs."""
+    return let(ordered, lambda items: F.filter(items, lambda _, i: starts_run(items, i, field)))

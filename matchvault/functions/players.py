@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchvault.functions.arrays import or_empty, sorted_distinct
+from matchvault.functions.arrays import first_of_runs, or_empty
 
 # The old key spelling STEAM_u:X:Y, with X at character 9 and Y from character 11.
 OLD_KEY_PATTERN = r"(?s)\ASTEAM...[0-9].[0-9]{1,18}\z"
@@ -73,10 +73,10 @@ def original_key(steam_id: Column, players: Column) -> Column:
 
 
 def name_uses(names: Column) -> Column:
-    """A match's distinct ``(steam_id, name)`` pairs, without malformed keys and null names."""
+    """A match's distinct ``(steam_id, name)`` in order, without malformed keys and null names."""
     pairs = F.transform(
         F.map_entries(names),
         lambda use: F.struct(player_id(use["key"]).alias("steam_id"), use["value"].alias("name")),
     )
     known = F.filter(pairs, lambda use: use["steam_id"].isNotNull() & use["name"].isNotNull())
-    return or_empty(sorted_distinct(known))
+    return or_empty(first_of_runs(F.sort_array(known)))

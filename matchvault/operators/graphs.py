@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchvault.operators.joins import broadcast_if_few, lookup
+from matchvault.operators.joins import are_few, broadcast_if_few, lookup
 from matchvault.session import materialize
 
 # A player's memberships are dealt out to tasks in shards of about this many.
@@ -78,6 +78,9 @@ def iterate_over_groups(
         .join(players, "steam_id")
         .select("group", "weight", *fixed, F.pmod(F.hash("group"), "shards").alias("shard"))
     )
+    # The members are laid out once for the first step of an iteration that needs them shuffled.
+    layout = ["group"] if are_few(shard_count) else ["node", "shard"]
+    members = members.repartition(*layout).sortWithinPartitions(*layout).persist()
 
     # Built once, these columns spare every iteration its round trips to the JVM.
     per_shard = [F.col("node"), F.col("value"), F.expr("explode(sequence(0, shards - 1)) AS shard")]
@@ -86,10 +89,13 @@ def iterate_over_groups(
     total = F.sum(term).alias("total")
 
     values = players.withColumn("value", start)
-    for iteration in range(1, iterations + 1):
-        sent = broadcast_if_few(values.select(*per_shard), shard_count)
-        pooled = members.join(sent, ["node", "shard"]).withColumn("pool", pool)
-        values = pooled.groupBy(*state).agg(total).withColumn("value", update)
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            values = materialize(values)
+    try:
+        for iteration in range(1, iterations + 1):
+            sent = broadcast_if_few(values.select(*per_shard), shard_count)
+            pooled = members.join(sent, ["node", "shard"]).withColumn("pool", pool)
+            values = pooled.groupBy(*state).agg(total).withColumn("value", update)
+            if (iterations - iteration) % _ITERATIONS_PER_CHECKPOINT == 0:
+                values = materialize(values)
+    finally:
+        members.unpersist()
     return players.join(values.select("node", "value"), "node").drop("node", "shards")

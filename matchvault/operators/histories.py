@@ -7,7 +7,7 @@ player and block of ids, and one summary row per block carries the state on to l
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchvault.functions.arrays import array_sum
+from matchvault.functions.arrays import array_sum, first_of_runs
 from matchvault.functions.numbers import ratio
 from matchvault.functions.players import name_uses
 from matchvault.operators.ordering import earlier_rows, id_block
@@ -104,15 +104,10 @@ def _form_before_blocks(games: DataFrame, recent_games: int) -> DataFrame:
 
 
 def _spells_within_blocks(matches: DataFrame) -> DataFrame:
-    # Uses are sorted, so the last one of each player has the greatest of their names in the match.
-    uses = F.col("uses")
-    greatest = F.filter(
-        uses, lambda use, i: ~use["steam_id"].eqNullSafe(F.get(uses, i + 1)["steam_id"])
-    )
+    greatest = first_of_runs(F.reverse(name_uses(F.col("names"))), "steam_id")
     in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("log_id")
     return (
         parse_documents(matches, ["names"])
-        .withColumn("uses", name_uses(F.col("names")))
         .select("log_id", id_block(F.col("log_id")).alias("block"), F.inline(greatest))
         .withColumn("changed", ~F.col("name").eqNullSafe(F.lag("name").over(in_block)))
         .withColumn("place", F.count_if("changed").over(in_block))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
+from matchvault.functions.arrays import first_of_runs
 from matchvault.functions.maps import clean_map
 from matchvault.functions.players import player_id
 from matchvault.operators.joins import lookup
@@ -63,14 +64,10 @@ def stat_history(raw: DataFrame, players: DataFrame, stats: Sequence[str]) -> Da
             player["value"].alias("stats"),
         )
 
-    entries = F.col("entries")
-    first_spellings = F.filter(
-        entries, lambda item, i: ~item["steam_id"].eqNullSafe(F.get(entries, i - 1)["steam_id"])
-    )
+    entries = F.sort_array(F.transform(F.map_entries("players"), sortable))
     history = (
         with_json_fields(raw, StructType().add("players", MapType(StringType(), entry)))
-        .withColumn("entries", F.sort_array(F.transform(F.map_entries("players"), sortable)))
-        .select("log_id", F.inline(first_spellings))
+        .select("log_id", F.inline(first_of_runs(entries, "steam_id")))
         .select("steam_id", "log_id", "player_key", "stats.*")
     )
     return lookup(history, players, "steam_id", "left_semi")
@@ -132,18 +129,21 @@ def _containing_all(lists: DataFrame, column: str, requests: DataFrame) -> DataF
     frequencies = appearances.groupBy("steam_id").count()
 
     ids = F.col("steam_ids")
-    wanted = requests.where(F.forall(ids, lambda steam_id: steam_id.isNotNull())).select(
+    answerable = (F.size(ids) > 0) & F.forall(ids, lambda steam_id: steam_id.isNotNull())
+    wanted = requests.where(answerable).select(
         "lookup_id", F.sort_array(F.array_distinct(ids)).alias("wanted")
     )
-    members = wanted.select("wanted").distinct().select("*", F.explode("wanted").alias("steam_id"))
+    distinct = wanted.groupBy("wanted").agg(F.min("lookup_id").alias("request"))
+    members = distinct.select("request", F.explode("wanted").alias("steam_id"))
     rarest = (
         lookup(members, frequencies, "steam_id", "left")
-        .groupBy("wanted")
+        .groupBy("request")
         .agg(F.min(F.struct("count", "steam_id"))["steam_id"].alias("steam_id"))
+        .join(distinct, "request")
     )
     found = (
         appearances.join(rarest, "steam_id")
         .join(lists, "log_id")
-        .where(F.size(F.array_except("wanted", column)) == 0)
+        .where(F.forall("wanted", lambda steam_id: F.array_contains(column, steam_id)))
     )
     return found.select("wanted", "log_id").join(wanted, "wanted").select("lookup_id", "log_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchvault.functions.arrays import let
+from matchvault.functions.arrays import let, starts_run
 from matchvault.functions.classes import CLASSES, METRICS
 from matchvault.functions.players import medic_entries, name_uses, player_id
 from matchvault.operators.ordering import with_rank
@@ -72,27 +72,28 @@ def player_profiles(matches: DataFrame, registry: DataFrame) -> DataFrame:
 def player_careers(matches: DataFrame) -> DataFrame:
     """Per player: matches, first and last match, plausible kills, deaths and damage, main class."""
 
-    def entries(ids: Column) -> Column:
+    def with_id(player: Column) -> Column:
+        classes = player["value"]["class_stats"]
+        return F.struct(player_id(player["key"]).alias("steam_id"), classes.alias("class_stats"))
+
+    # Marking one row per player and match lets a plain count stand in for a distinct one.
+    def marked(players: Column) -> Column:
         return F.transform(
-            F.map_values("players"),
-            lambda player, place: F.struct(
-                ids[place].alias("steam_id"),
-                (F.array_position(ids, ids[place]) == place + 1).alias("first_spelling"),
-                player["class_stats"].alias("class_stats"),
-            ),
+            players,
+            lambda player, i: player.withField("is_first", starts_run(players, i, "steam_id")),
         )
 
-    # Marking one row per player and match lets a plain count stand in for a distinct one.
+    by_id = F.sort_array(F.transform(F.map_entries("players"), with_id))
     entry = F.col("entry")
     known_class = entry["type"].isin(*CLASSES)
     rows = (
         parse_documents(matches, ["players.class_stats"])
-        .select("log_id", F.inline(let(F.transform(F.map_keys("players"), player_id), entries)))
+        .select("log_id", F.inline(let(by_id, marked)))
         .select("*", F.posexplode_outer("class_stats").alias("pos", "entry"))
         .withColumns({metric.name: F.when(known_class, metric.value(entry)) for metric in METRICS})
     )
     careers = rows.groupBy("steam_id").agg(
-        F.count_if(F.col("first_spelling") & (F.coalesce("pos", F.lit(0)) == 0)).alias("matches"),
+        F.count_if(F.col("is_first") & (F.coalesce("pos", F.lit(0)) == 0)).alias("matches"),
         F.min("log_id").alias("first_log_id"),
         F.max("log_id").alias("last_log_id"),
         *[F.sum(metric.counted(F.col(metric.name))).alias(metric.name) for metric in METRICS],

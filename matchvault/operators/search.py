@@ -78,8 +78,8 @@ def _similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) ->
 
     def each_trigram(rows: DataFrame, side: str) -> DataFrame:
         sets = rows.select(side).distinct().withColumn("grams", trigrams(F.col(side)))
-        size = F.size("grams").alias(f"{side}_size")
-        return sets.select(side, size, F.explode_outer("grams").alias("gram"))
+        sized = sets.withColumn(f"{side}_size", F.size("grams"))
+        return sized.withColumn("gram", F.explode_outer("grams")).drop("grams")
 
     postings = each_trigram(targets, "target")
     left = F.col("probe_size") - F.col("place")
@@ -90,13 +90,14 @@ def _similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) ->
         .select("*", F.posexplode("grams").alias("place", "gram"))
         .where(_at_least(left, F.col("probe_size") * threshold))
     )
-    grams_carried = rarest.agg(F.sum("probe_size")).first()[0] or 0
+    grams_carried, longest = rarest.agg(F.sum("probe_size"), F.max("probe_size")).fillna(0).first()
+    short_enough = postings.where(_at_least(F.lit(longest), F.col("target_size") * threshold))
 
     sizes = F.col("probe_size") + F.col("target_size")
     needed = sizes * threshold / (1 + threshold)
     shared = F.size(F.filter("grams", lambda gram: F.col("target").contains(gram)))
     similar = (
-        postings.join(broadcast_if_few(rarest, grams_carried), "gram")
+        short_enough.join(broadcast_if_few(rarest, grams_carried), "gram")
         .where(_at_least(F.least(left, "target_size"), needed) & _at_least(shared, needed))
         .select("probe", "target", (shared / (sizes - shared)).alias("score"))
         .distinct()

@@ -36,9 +36,10 @@ FROM per_map m JOIN ranked_medic_stats USING (steam_id)
 # How long medics take to build a charge: a path that no schema declares, beside totals and names.
 CHARGE_BUILD_TIMES = """
 WITH charges AS (
-    SELECT normalize_steam_id(player.key) AS steam_id,
-           try_cast(player.value:medicstats.avg_time_to_build AS DOUBLE) AS seconds
-    FROM logs_raw, LATERAL variant_explode(json:players) AS player
+    SELECT normalize_steam_id(player_key) AS steam_id,
+           try_cast(player:medicstats.avg_time_to_build AS DOUBLE) AS seconds
+    FROM logs_raw
+    LATERAL VIEW explode(try_cast(json:players AS MAP<STRING, VARIANT>)) AS player_key, player
 ),
 timed AS (
     SELECT steam_id, count(*) AS timed_games, min(seconds) AS best_build, avg(seconds) AS mean_build
