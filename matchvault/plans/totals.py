@@ -62,7 +62,7 @@ def _open(spark: SparkSession, data_dir: str, out: str | None, totals: Totals) -
 
 def _build(spark: SparkSession, data_dir: str, out: str | None, totals: Totals) -> DataFrame:
     warehouse = _open(spark, data_dir, out, totals)
-    warehouse.update_totals()
+    warehouse.totals.rebuild(warehouse.archive, [totals])
     return warehouse.totals.read(totals)
 
 

@@ -16,6 +16,13 @@ _REFUSAL = "log_id bigint, fetched_at timestamp_ntz, body string, reason string"
 # About 100 MB of documents.
 _IDS_PER_RUN = 25_000
 
+# Picks matches from each part of the archive before the parts are combined.
+_Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def in_buckets(rows: DataFrame) -> DataFrame:
     """Rows laid out for a write by ``bucket_1m``, in sorted files that hold whole runs of ids."""
@@ -54,7 +61,7 @@ class Archive:
 
     def read(self) -> DataFrame:
         """The current ``(log_id, body, stored_at, revision_id)`` of every match."""
-        return self._current(lambda rows: rows).dropna(subset="body")
+        return self._current().dropna(subset="body")
 
     def read_range(self, first: int, last: int) -> DataFrame:
         """The same for an inclusive id range, reading only its buckets."""
@@ -62,7 +69,7 @@ class Archive:
 
     def ids(self, among: IdSet | None = None) -> DataFrame:
         """The ids that were ever archived, those of deleted matches included."""
-        return self._unrevised(among.pick if among else lambda rows: rows).select("log_id")
+        return self._unrevised(among.pick if among else _everything).select("log_id")
 
     def append(self, documents: DataFrame, among: IdSet | None = None) -> None:
         """Store the documents, one per id, whose id was never archived.
@@ -112,21 +119,22 @@ class Archive:
 
     def compact(self) -> None:
         """Write the archive as one table, with its base, appends and revisions merged."""
-        self._matches.replace(in_buckets(self._current(lambda rows: rows)), self.version)
+        if self._matches.replaced_at < self.version:
+            self._matches.replace(in_buckets(self._current()), self.version)
 
     def superseded_folders(self) -> list[str]:
         """The folders whose rows the last compaction took over."""
         merged = self._revisions.folders_until(self._matches.replaced_at)
         return self._matches.superseded_folders() + merged
 
-    def _unrevised(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _unrevised(self, narrow: _Narrowing) -> DataFrame:
         stored = narrow(self._matches.read()).select(*_COLUMNS)
         if self._base is None or self._matches.replaced_at != NEVER_WRITTEN:
             return stored
         return _unrevised_rows(narrow(self._base)).unionByName(stored)
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        stored, compacted_at = self._unrevised(narrow), self._matches.replaced_at
+    def _current(self, narrow: _Narrowing = _everything) -> DataFrame:
+        compacted_at, stored = self._matches.replaced_at, self._unrevised(narrow)
         if self._revisions.version <= compacted_at:
             return stored
         revised = self._revisions.appended_since(compacted_at).select(*_COLUMNS)

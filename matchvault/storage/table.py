@@ -1,12 +1,11 @@
 """Parquet tables that can be appended to or replaced safely, even if a job dies halfway.
 
-Every write goes to a folder of its own, ``<table>/write=<version>-<full|delta>-<random>``, and
+Every write goes to a folder of its own, ``<table>/write=<version>-<full|delta>-<attempt>``, and
 counts once Spark has put ``_SUCCESS`` in it. A table is its last full write plus the deltas after
 it. Nothing is overwritten, renamed or deleted, so readers are never disturbed and any file system
 or object store will do. Each table must have one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -35,7 +34,7 @@ class _Write(NamedTuple):
 class Table:
     """A table that grows by :meth:`append` or is swapped by :meth:`replace`.
 
-    Both take the version to write, by default the next one. Writing a version that exists does
+    Both take the version to write, by default the next one. Appending a version that exists does
     nothing, which makes a replayed stream batch harmless.
     """
 
@@ -78,12 +77,12 @@ class Table:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table. They may be derived from the table itself."""
-        if version is None or version > self.replaced_at:
-            self._write(rows, self.version + 1 if version is None else version, "full")
+        self._write(rows, self.version + 1 if version is None else version, "full")
 
     def compact(self) -> None:
-        """Rewrite the table as one full write of its current version."""
-        self.replace(self.read(), self.version)
+        """Rewrite the table as one full write of its current version, if it has deltas."""
+        if self.replaced_at < self.version:
+            self.replace(self.read(), self.version)
 
     def folders_until(self, version: int) -> list[str]:
         """The folders of all writes up to a version."""
@@ -95,13 +94,18 @@ class Table:
         return [write.folder for write in self._writes() if live and write < live[0]]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/write={version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        stem = f"{version:010d}-{kind}-"
+        attempts = [int(name.removeprefix(stem)) for name in self._names() if name.startswith(stem)]
+        folder = f"{self.path}/write={stem}{max(attempts, default=0) + 1:06d}"
         rows.write.options(**_WRITE_OPTIONS).partitionBy(self._partition_by).parquet(folder)
         self._schema = self._schema or rows.schema
 
+    def _names(self) -> list[str]:
+        return files.partition_values(self.spark, self.path, "write")
+
     def _writes(self) -> list[_Write]:
         writes = []
-        for name in files.partition_values(self.spark, self.path, "write"):
+        for name in self._names():
             folder = f"{self.path}/write={name}"
             if name in self._finished or files.exists(self.spark, f"{folder}/_SUCCESS"):
                 self._finished.add(name)

@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchvault.operators.id_sets import IdSet
 from matchvault.operators.snapshots import all_snapshots
 from matchvault.operators.totals import ALIAS_TOTALS, ALL_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.operators.validation import first_accepted
 from matchvault.session import materialize, run_together
 from matchvault.sources.documents import parse_documents
-from matchvault.storage.archive import Archive, IdSet, Quarantine
+from matchvault.storage.archive import Archive, Quarantine
 from matchvault.storage.snapshots import Snapshots
 from matchvault.storage.table import MAX_DELTAS, MergedTable, Table
 
@@ -54,7 +55,12 @@ class StoredTotals:
             if archive.remembers_since(version):
                 self._apply(due, target, *archive.changes_since(version))
             else:
-                self._rebuild(due, target, archive.read())
+                self.rebuild(archive, due)
+
+    def rebuild(self, archive: Archive, due: list[Totals]) -> None:
+        """Replace some of the tables with totals over all the archive's matches."""
+        version, documents = archive.version, _parsed_once(archive.read(), due)
+        self._each(due, lambda totals, table: table.replace(totals.of(documents), version))
 
     def _apply(
         self, due: list[Totals], version: int, added: DataFrame, removed: DataFrame | None = None
@@ -62,10 +68,6 @@ class StoredTotals:
         documents = [_parsed_once(rows, due) for rows in (added, removed) if rows is not None]
         self._each(due, lambda totals, table: table.apply(totals.change(*documents), version))
 
-    def _rebuild(self, due: list[Totals], version: int, matches: DataFrame) -> None:
-        documents = _parsed_once(matches, due)
-        self._each(due, lambda totals, table: table.replace(totals.of(documents), version))
-
     def _each(self, due: list[Totals], update: Callable[[Totals, MergedTable], None]) -> None:
         run_together(self._spark, *[partial(update, totals, self.tables[totals]) for totals in due])
 

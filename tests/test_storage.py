@@ -152,6 +152,12 @@ def test_cycle_that_died_is_completed_by_the_next(spark, small_dir, out, table):
     assert files_under(f"{out}/text_logs") == {"0000000/0000000/2.log": b"text"}
 
 
+def test_a_second_build_replaces_the_totals(spark, small_dir, out):
+    totals.medic_totals(spark, small_dir, out)
+    add_file(small_dir, "logs_raw", [(2, game(20), at(0))])
+    assert rows_of(totals.medic_totals(spark, small_dir, out).select("games", "drops")) == [(2, 21)]
+
+
 def test_replayed_upsert_counts_once(spark, small_dir, out):
     for outcome in ("updated", "unchanged"):
         merged = totals.medic_totals_upsert(spark, small_dir, out)
