@@ -11,7 +11,6 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from matchvault.functions.classes import CLASSES, METRICS
 from matchvault.functions.maps import STOPWATCH_PATTERN, VERSION_SUFFIX_PATTERN
-from matchvault.functions.numbers import INTEGER_PATTERN
 from matchvault.functions.players import OLD_KEY_PATTERN
 from matchvault.functions.scoring import TEAMS
 from matchvault.operators import matches, players
@@ -89,7 +88,6 @@ def _function_definitions() -> dict[str, str]:
         teams=",".join(TEAMS),
         classes=",".join(CLASSES),
         old_key=OLD_KEY_PATTERN,
-        integer=INTEGER_PATTERN,
         version_suffix=VERSION_SUFFIX_PATTERN,
         stopwatch=STOPWATCH_PATTERN,
         **{metric.name: metric for metric in METRICS},

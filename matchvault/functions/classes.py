@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchvault.functions.arrays import flatten_present, let, or_empty
-from matchvault.functions.numbers import loose_integer
 
 # The playable classes, as the documents spell them.
 CLASSES = (
@@ -30,17 +29,13 @@ class Metric(NamedTuple):
     least: int
     most: int
 
-    def value(self, entry: Column) -> Column:
-        """The entry's counter, plausible or not."""
-        return loose_integer(entry[self.field])
+    def is_plausible(self, entry: Column) -> Column:
+        """Whether the entry's counter lies in the plausible range; null if it is missing."""
+        return entry[self.field].between(self.least, self.most)
 
-    def is_plausible(self, value: Column) -> Column:
-        """Whether the value lies in the plausible range."""
-        return value.between(self.least, self.most)
-
-    def counted(self, value: Column) -> Column:
-        """What a value adds to a total. An outlier is skipped, not clamped."""
-        return F.when(self.is_plausible(value), value).otherwise(0)
+    def counted(self, entry: Column) -> Column:
+        """What the entry adds to a total. An outlier is skipped, not clamped."""
+        return F.when(self.is_plausible(entry), entry[self.field]).otherwise(0)
 
 
 METRICS = (
@@ -67,19 +62,14 @@ def class_totals(players: Column) -> Column:
     """A match's ``(kills, deaths, damage)`` over both teams, for each of ``CLASSES`` in order."""
     nothing = F.struct(*[F.lit(0).cast("long").alias(metric.name) for metric in METRICS])
 
-    def with_numbers(entry: Column) -> Column:
-        numbers = [metric.value(entry).alias(metric.name) for metric in METRICS]
-        return F.struct(entry["type"].alias("type"), *numbers)
-
     def add(total: Column, entry: Column) -> Column:
-        sums = [(total[m.name] + m.counted(entry[m.name])).alias(m.name) for m in METRICS]
-        return F.struct(*sums)
+        return F.struct(*[(total[m.name] + m.counted(entry)).alias(m.name) for m in METRICS])
 
     def total_of(entries: Column, class_type: Column) -> Column:
         played = F.filter(entries, lambda entry: entry["type"] == class_type)
         return F.aggregate(played, nothing, add)
 
     return let(
-        F.transform(or_empty(all_class_entries(players)), with_numbers),
+        or_empty(all_class_entries(players)),
         lambda entries: F.transform(F.lit(list(CLASSES)), lambda name: total_of(entries, name)),
     )

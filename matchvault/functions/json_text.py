@@ -24,6 +24,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# Metadata for an integer field that may also be written as a string, like "7".
+MAY_BE_QUOTED = {"may_be_quoted": True}
+
 _STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 # Read as text, the string "7" and the number 7 look alike. The level-by-level reader therefore
@@ -50,7 +53,7 @@ def is_json(column: str) -> Column:
 def read_json(column: str, schema: StructType) -> Column:
     """A text column as a struct of the fields of ``schema`` and the flag ``irregular``.
 
-    ``irregular`` is true if the text is no object, a declared value has the wrong type or a
+    ``irregular`` is true if the text is no object, a declared value has another JSON type or a
     declared map repeats a key. String fields take any value, as its JSON text if it is no string.
     """
     flagged = StructType([*schema.fields, StructField("_complaint", StringType())])
@@ -105,7 +108,12 @@ def _with_fields(marked: str, kind: StructType, body: str) -> str:
 
 
 def _read_fields(kind: StructType) -> str:
-    return ", ".join(f"'{field.name}', {_read(_field(field), field.dataType)}" for field in kind)
+    def read(field: StructField) -> str:
+        if field.metadata == MAY_BE_QUOTED:
+            return _read(rf"regexp_extract({_field(field)}, r'\A~?(-?[0-9]+)\z')", field.dataType)
+        return _read(_field(field), field.dataType)
+
+    return ", ".join(f"'{field.name}', {read(field)}" for field in kind)
 
 
 def _entries(marked: str) -> str:
@@ -117,9 +125,6 @@ def _entries(marked: str) -> str:
 
 def _read(marked: str, kind: DataType) -> str:
     match kind:
-        case StructType() if all(field.dataType == StringType() for field in kind):
-            unmarked = f"""regexp_replace({marked}, r'"~{_STRING_CONTENT}"', '"$1"')"""
-            return _from_json(unmarked, kind.simpleString())
         case StructType():
             return _with_fields(marked, kind, f"named_struct({_read_fields(kind)})")
         case MapType():

@@ -1,15 +1,8 @@
-"""Reading and dividing the counters of a match."""
+"""Dividing counters."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"\A-?[0-9]+\z"
-
-
-def loose_integer(value: Column) -> Column:
-    """A counter written as ``7`` or ``"7"``; null for anything else."""
-    return F.when(value.cast("string").rlike(INTEGER_PATTERN), value.try_cast("long"))
-
 
 def ratio(amount: Column, divisor: Column, exact: bool = False) -> Column:
     """The quotient, or 0 if the divisor is 0: a double, or with ``exact`` a 19-place decimal."""

@@ -47,18 +47,12 @@ RETURN regexp_replace(raw_map, r'{version_suffix}', '');
 CREATE OR REPLACE TEMPORARY FUNCTION map_is_stopwatch(raw_map STRING) RETURNS BOOLEAN
 RETURN (raw_map RLIKE r'{stopwatch}') IS TRUE;
 
--- Counters written as 7 or "7", with null for anything else.
-CREATE OR REPLACE TEMPORARY FUNCTION loose_integers(texts ARRAY<STRING>) RETURNS ARRAY<BIGINT>
-RETURN transform(texts, t -> IF(t RLIKE r'{integer}', try_cast(t AS BIGINT), NULL));
+CREATE OR REPLACE TEMPORARY FUNCTION greatest_counter(counters ARRAY<BIGINT>) RETURNS BIGINT
+RETURN coalesce(array_max(counters), 0);
 
-CREATE OR REPLACE TEMPORARY FUNCTION greatest_counter(texts ARRAY<STRING>) RETURNS BIGINT
-RETURN coalesce(array_max(loose_integers(texts)), 0);
-
-CREATE OR REPLACE TEMPORARY FUNCTION sum_counters(texts ARRAY<STRING>, least BIGINT, most BIGINT)
+CREATE OR REPLACE TEMPORARY FUNCTION sum_counters(counters ARRAY<BIGINT>, least BIGINT, most BIGINT)
 RETURNS BIGINT
-RETURN coalesce(
-    aggregate(filter(loose_integers(texts), n -> n >= least AND n <= most), 0L, (s, n) -> s + n), 0
-);
+RETURN coalesce(aggregate(filter(counters, n -> n >= least AND n <= most), 0L, (s, n) -> s + n), 0);
 
 -- True for a valid team or class. A misspelled one is an error rather than a silent 0.
 CREATE OR REPLACE TEMPORARY FUNCTION require_one_of(given STRING, allowed STRING) RETURNS BOOLEAN
@@ -128,7 +122,7 @@ RETURN IF(
     ) + time_lead(
         greatest_counter(get_gains(doc, 0).time),
         greatest_counter(get_gains(doc, 1).time),
-        loose_integers(get_round(doc, 1).events.time)
+        get_round(doc, 1).events.time
     ) > 0,
     'Blue',
     'Red'

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from matchvault.functions.arrays import count_of, let
 from matchvault.functions.maps import is_stopwatch_map
-from matchvault.functions.numbers import loose_integer
 
 TEAMS = ("Red", "Blue")
 
@@ -109,4 +108,4 @@ def _is_attackers_win(event: Column) -> Column:
 
 
 def _extreme(pick: Callable[[Column], Column], values: Column) -> Column:
-    return F.coalesce(pick(F.transform(values, loose_integer)), F.lit(0))
+    return F.coalesce(pick(values), F.lit(0))

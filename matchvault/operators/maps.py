@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchvault.functions.arrays import array_sum
 from matchvault.functions.classes import CLASSES, METRICS, all_class_entries, class_totals
 from matchvault.functions.maps import clean_map, is_stopwatch_map
-from matchvault.functions.numbers import loose_integer, ratio
+from matchvault.functions.numbers import ratio
 from matchvault.functions.scoring import TEAMS, midfights, played_rounds
 from matchvault.operators.matches import SCORE_FIELDS, on_named_maps, with_result
 from matchvault.operators.ordering import with_rank
@@ -129,7 +129,7 @@ def damage_quantiles(matches: DataFrame) -> DataFrame:
     return (
         on_named_maps(matches, ("players.class_stats.type", "players.class_stats.dmg"))
         .select("map", F.inline(all_class_entries(F.col("players"))))
-        .select("map", F.col("type").alias("class_type"), loose_integer(F.col("dmg")).alias("dmg"))
+        .select("map", F.col("type").alias("class_type"), "dmg")
         .where(F.col("class_type").isin(*CLASSES))
         .groupBy("map", "class_type")
         .agg(

@@ -14,7 +14,6 @@ from matchvault.functions.classes import (
     class_totals,
 )
 from matchvault.functions.maps import clean_map, is_stopwatch_map
-from matchvault.functions.numbers import loose_integer
 from matchvault.functions.scoring import (
     attack_summary,
     match_scores,
@@ -82,8 +81,8 @@ def round_events(matches: DataFrame) -> DataFrame:
             "event_no",
             F.col("event.type").alias("event_type"),
             "event.team",
-            loose_integer(F.col("event.point")).alias("point"),
-            loose_integer(F.col("event.time")).alias("event_time"),
+            "event.point",
+            F.col("event.time").alias("event_time"),
             "played.winner",
             "played.firstcap",
         )

@@ -106,7 +106,8 @@ def used_names(matches: DataFrame) -> DataFrame:
 def class_entries(matches: DataFrame) -> DataFrame:
     """One row per match, player key and class played. ``outlier`` marks implausible numbers."""
     entry = F.col("entry")
-    entries = (
+    plausible = F.least(F.lit(True), *[metric.is_plausible(entry) for metric in METRICS])
+    return (
         parse_documents(matches, ["players.class_stats"])
         .select("log_id", each_player())
         .select("log_id", "player_key", F.posexplode("player.class_stats").alias("pos", "entry"))
@@ -115,11 +116,10 @@ def class_entries(matches: DataFrame) -> DataFrame:
             "player_key",
             "pos",
             entry["type"].alias("class_type"),
-            *[metric.value(entry).alias(metric.field) for metric in METRICS],
+            *[f"entry.{metric.field}" for metric in METRICS],
+            (~plausible).alias("outlier"),
         )
     )
-    plausible = F.least(F.lit(True), *[m.is_plausible(F.col(m.field)) for m in METRICS])
-    return entries.withColumn("outlier", ~plausible)
 
 
 def rosters(matches: DataFrame, corrected: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators import matches, players
-from matchvault.sources.documents import typed_documents
+from matchvault.sources.documents import parse_documents
 from matchvault.sources.tables import read_archive
 from matchvault.storage.table import publish
 
@@ -13,7 +13,7 @@ def document_parse(spark: SparkSession, data_dir: str, out: str | None = None) -
 
     Operators accept that table in place of the archive, and then read only the columns they need.
     """
-    typed = publish(typed_documents(read_archive(spark, data_dir)), out, "documents")
+    typed = publish(parse_documents(read_archive(spark, data_dir)).drop("body"), out, "documents")
     return matches.document_outline(typed)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -15,22 +15,23 @@ from pyspark.sql.types import (
 )
 
 from matchvault.functions.arrays import fields_once
-from matchvault.functions.json_text import read_json
-from matchvault.functions.numbers import loose_integer
+from matchvault.functions.json_text import MAY_BE_QUOTED, read_json
 
 
 def _object(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def _with_loose_integers(kind: StructType, *names: str) -> StructType:
+    return StructType([*kind, *[StructField(n, LongType(), metadata=MAY_BE_QUOTED) for n in names]])
+
+
 _TEXT = StringType()
 _INTEGER = LongType()
-# Written as 7 or as "7". These stay text until numbers.loose_integer reads them.
-_LOOSE_INTEGER = StringType()
 
-_EVENT = _object(type=_TEXT, team=_TEXT, point=_LOOSE_INTEGER, time=_LOOSE_INTEGER)
+_EVENT = _with_loose_integers(_object(type=_TEXT, team=_TEXT), "point", "time")
 _ROUNDS = ArrayType(_object(winner=_TEXT, firstcap=_TEXT, events=ArrayType(_EVENT)))
-_CLASS_ENTRY = _object(type=_TEXT, kills=_LOOSE_INTEGER, deaths=_LOOSE_INTEGER, dmg=_LOOSE_INTEGER)
+_CLASS_ENTRY = _with_loose_integers(_object(type=_TEXT), "kills", "deaths", "dmg")
 PLAYER = _object(
     team=_TEXT, heal=_INTEGER, ubers=_INTEGER, drops=_INTEGER, class_stats=ArrayType(_CLASS_ENTRY)
 )
@@ -62,7 +63,7 @@ def parse_documents(rows: DataFrame, fields: Iterable[str] = tuple(DOCUMENT.name
     an absent one.
 
     Rows that are parsed already pass unchanged. That lets several operators share one parse, or
-    read the table that :func:`typed_documents` gives instead of the text.
+    read a stored table of parsed documents instead of the text.
     """
     if "irregular" in rows.columns:
         return rows
@@ -74,33 +75,6 @@ def parse_documents(rows: DataFrame, fields: Iterable[str] = tuple(DOCUMENT.name
     return matches.withColumn("has_rounds", F.col("rounds").isNotNull() | declared.eqNullSafe(True))
 
 
-def typed_documents(raw: DataFrame) -> DataFrame:
-    """The whole documents as nested columns, with all counters as numbers and without the text."""
-
-    def with_numbers(entries: Column, *names: str) -> Column:
-        def convert(entry: Column) -> Column:
-            converted = entry
-            for name in names:
-                converted = converted.withField(name, loose_integer(entry[name]))
-            return converted
-
-        return F.transform(entries, convert)
-
-    def typed_round(played: Column) -> Column:
-        return played.withField("events", with_numbers(played["events"], "point", "time"))
-
-    def typed_player(_: Column, player: Column) -> Column:
-        entries = with_numbers(player["class_stats"], "kills", "deaths", "dmg")
-        return player.withField("class_stats", entries)
-
-    typed = {
-        "info": F.col("info").withField("rounds", F.transform("info.rounds", typed_round)),
-        "players": F.transform_values("players", typed_player),
-        "rounds": F.transform("rounds", typed_round),
-    }
-    return parse_documents(raw).withColumns(typed).drop("body")
-
-
 def with_json_fields(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the fields of ``schema`` and the flag ``irregular``, read from the column ``body``."""
     return rows.select("*", fields_once(read_json("body", schema)))
@@ -119,6 +93,7 @@ def _narrow(kind: DataType, paths: list[list[str]]) -> DataType:
         if name not in below:
             raise ValueError(f"the match document declares no field {name!r} here")
         below[name].append(rest)
-    return _object(
-        **{name: _narrow(kind[name].dataType, rest) for name, rest in below.items() if rest}
+    kept = [field for field in kind if below[field.name]]
+    return StructType(
+        [StructField(f.name, _narrow(f.dataType, below[f.name]), metadata=f.metadata) for f in kept]
     )

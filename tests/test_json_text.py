@@ -1,6 +1,7 @@
 """The JSON reader against Python's own parser. The broken texts are made up for the tests."""
 
 import json
+import re
 from random import Random
 
 import pytest
@@ -11,12 +12,13 @@ from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StructType
 from matchvault.functions.json_text import is_json
 from matchvault.operators.matches import match_facts
 from matchvault.operators.validation import check_responses
-from matchvault.sources.documents import DOCUMENT, document_schema, parse_documents, typed_documents
+from matchvault.sources.documents import DOCUMENT, document_schema, parse_documents
 from tests.brute_force import INVALID, field, integer, load_json, refusal_reason
 from tests.builders import archive_of, at, frame, match, medic, table_rows
 from tests.comparing import assert_same_rows
 from tests.odd_data import STRAYS, random_document
 
+LOOSE_INTEGERS = ("kills", "deaths", "dmg", "point", "time")
 NOT_QUITE_JSON = [None, "", " ", "{", '{"a":1}}', '{"a":1}] x', '{"a":1},{"seal":1}', "{}{}", "1,2"]
 NOT_QUITE_JSON += ["{'a':1}", '{"a":1,}', "[1,]", "NaN", '{"a":-Infinity}', "01", "1.", "+1", "tru"]
 NOT_QUITE_JSON += ['{"a":"\t"}', '{"a":"\\x"}', "{a:1}", "/**/1", "\ufeff{}", '{"a":[{"b":01}]}']
@@ -53,16 +55,18 @@ def with_repeated_keys(random: Random, value) -> str:
     return "{" + ",".join(texts) + "}"
 
 
-def typed(value, kind: DataType):
+def typed(value, kind: DataType, name: str = ""):
     """The value as the schema reads it. A missing object is one whose fields are all missing."""
     match kind:
         case StructType():
-            return {f.name: typed(field(value, f.name), f.dataType) for f in kind}
+            return {f.name: typed(field(value, f.name), f.dataType, f.name) for f in kind}
         case MapType():
             entries = value.items() if isinstance(value, dict) else None
             return entries and {key: typed(item, kind.valueType) for key, item in entries}
         case ArrayType():
             return [typed(v, kind.elementType) for v in value] if isinstance(value, list) else None
+        case LongType() if name in LOOSE_INTEGERS and re.fullmatch("-?[0-9]+", str(value)):
+            return integer(int(value))
         case LongType():
             return integer(value)
     return value if isinstance(value, str | None) else json_text(value)
@@ -106,6 +110,13 @@ def test_refusals_agree_with_brute_force(spark, irregular_bodies):
     assert len(set(reasons.values())) == 7
 
 
+def test_only_plain_integers_may_be_quoted(spark):
+    cases = {"7": 7, "-10": -10, " 7": None, "7.0": None, "": None, "9" * 19: None, "~7": None}
+    body = match({"a": {"class_stats": [{"kills": text} for text in cases]}})
+    parsed = parse_documents(archive_of(spark, body)).selectExpr("players['a'].class_stats.kills")
+    assert parsed.first()[0] == list(cases.values())
+
+
 def test_an_object_inside_a_string_is_no_object(spark):
     body = match({"a": json.dumps(medic()), "b": medic(drops=2)})
     players = parse_documents(archive_of(spark, body), ["players.drops"]).first()["players"]
@@ -122,7 +133,7 @@ def test_schema_is_narrowed_to_the_named_paths():
     narrow = document_schema(["players.class_stats.dmg", "info.map"]).simpleString()
     assert narrow == (
         "struct<info:struct<map:string>,"
-        "players:map<string,struct<class_stats:array<struct<dmg:string>>>>>"
+        "players:map<string,struct<class_stats:array<struct<dmg:bigint>>>>>"
     )
     with pytest.raises(ValueError, match="assists"):
         document_schema(["players.assists"])
@@ -130,4 +141,4 @@ def test_schema_is_narrowed_to_the_named_paths():
 
 def test_operators_give_the_same_on_the_typed_table(spark, odd_dir):
     raw = frame(spark, table_rows(odd_dir, "logs_raw"), "logs_raw")
-    assert_same_rows(match_facts(typed_documents(raw)), match_facts(raw))
+    assert_same_rows(match_facts(parse_documents(raw).drop("body")), match_facts(raw))
