@@ -37,35 +37,38 @@ _STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 def is_json(column: str) -> Column:
     """Whether a text column is exactly one standard JSON value, white space around it allowed.
 
-    The text is parsed as the first element of an array whose second holds the text's own hash. Only
-    a single complete value lets the parser reach that hash.
+    The text is parsed as the first element of an array whose second is a seal, the text's own hash.
+    Only a single complete value lets the parser reach the seal.
     """
-    seal = f"CAST(xxhash64({column}) AS STRING)"
-    # An object can be skipped over as a struct. Any other value has to be copied as a string.
-    as_object = _from_json(
-        f"""concat('[', {column}, ',{{"seal":', {seal}, '}}]')""", "array<struct<seal:string>>"
-    )
-    as_value = _from_json(f"concat('[', {column}, ',', {seal}, ']')", "array<string>")
-    elements = f"IF(startswith({column}, '{{'), {as_object}.seal, {as_value})"
-    return F.expr(f"slice({elements}, 2, 2) <=> array({seal})")
+    elements = _from_json(f"concat('[', {column}, ',', {_seal(column)}, ']')", "array<string>")
+    return F.expr(f"slice({elements}, 2, 2) <=> array({_seal(column)})")
 
 
-def read_json(column: str, schema: StructType) -> Column:
+def read_json(column: str, schema: StructType, maybe_broken: bool = False) -> Column:
     """A text column as a struct of the fields of ``schema`` and the flag ``irregular``.
 
-    ``irregular`` is true if the text is no object, a declared value has another JSON type or a
-    declared map repeats a key. String fields take any value, as its JSON text if it is no string.
+    String fields take any value, as its JSON text if it is no string. ``irregular`` is true if a
+    value hasn't its declared JSON type or a declared map repeats a key. With ``maybe_broken`` it is
+    also true of all text that isn't JSON, so that only irregular rows need :func:`is_json`.
     """
-    flagged = StructType([*schema.fields, StructField("_complaint", StringType())])
-    quick = _from_json(column, flagged.simpleString(), "'columnNameOfCorruptRecord', '_complaint'")
-    irregular = " OR ".join(["quick._complaint IS NOT NULL", *_repeated_keys("quick", schema)])
-    as_parsed = ", ".join(f"'{name}', quick.{name}" for name in schema.names)
-    marked = _mark(column)
-    read_again = _with_fields(
-        marked, schema, f"named_struct({_read_fields(schema)}, 'irregular', true)"
-    )
-    choice = f"IF({irregular}, {read_again}, named_struct({as_parsed}, 'irregular', false))"
-    return F.expr(_let("quick", quick, choice))
+    if maybe_broken:
+        seal = _seal(column)
+        bookend = f"""'{{"_seal":', {seal}, '}}'"""
+        text = f"""concat('{{"all":[', {bookend}, ',', {column}, ',', {bookend}, ']}}')"""
+        parsed_as = StructType().add("all", ArrayType(_plus_text_field(schema, "_seal")))
+        document = "get(quick.all, 1)"
+        doubts = [f"NOT quick.all._seal <=> array({seal}, NULL, {seal})"]
+    else:
+        text, parsed_as, document, doubts = column, schema, "quick", []
+
+    flagged = _plus_text_field(parsed_as, "_complaint").simpleString()
+    quick = _from_json(text, flagged, "'columnNameOfCorruptRecord', '_complaint'")
+    doubts += ["quick._complaint IS NOT NULL", *_repeated_keys(document, schema)]
+    as_parsed = ", ".join(f"'{name}', {document}.{name}" for name in schema.names)
+    regular = f"named_struct({as_parsed}, 'irregular', false)"
+    irregular = f"named_struct({_read_fields(schema)}, 'irregular', true)"
+    read_again = _with_fields(_mark(column), schema, irregular)
+    return F.expr(_let("quick", quick, f"IF({' OR '.join(doubts)}, {read_again}, {regular})"))
 
 
 def has_mistyped_value(column: str, schema: StructType) -> Column:
@@ -80,6 +83,14 @@ def _from_json(text: str, ddl: str, *options: str) -> str:
     return f"from_json({text}, '{ddl}', map({', '.join([_STANDARD_JSON, *options])}))"
 
 
+def _seal(column: str) -> str:
+    return f"CAST(xxhash64({column}) AS STRING)"
+
+
+def _plus_text_field(kind: StructType, name: str) -> StructType:
+    return StructType([*kind, StructField(name, StringType())])
+
+
 def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 

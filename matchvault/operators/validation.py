@@ -8,10 +8,12 @@ from matchvault.functions.maps import clean_map
 from matchvault.functions.players import medic_entries, player_id
 from matchvault.operators.joins import lookup
 from matchvault.operators.players import MEDIC_FIELDS
-from matchvault.sources.documents import document_schema, parse_documents
+from matchvault.sources.documents import document_schema, with_json_fields
 
 # One field each of class entries and rounds is enough to have their arrays checked.
-_CHECKED_FIELDS = (*MEDIC_FIELDS, "info.map", "teams", "players.class_stats.type", "rounds.winner")
+_CHECKED = document_schema(
+    [*MEDIC_FIELDS, "info.map", "teams", "players.class_stats.type", "rounds.winner"]
+)
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
@@ -28,21 +30,20 @@ def check_responses(responses: DataFrame) -> DataFrame:
 
     The service's own JSON error bodies break no rule, and are archived like matches.
     """
-    medics = F.col("medics")
+    medics, irregular = F.col("medics"), F.col("irregular")
     no_length = F.col("info.total_length").isNull()
-    mistyped = F.col("irregular") & has_mistyped_value("body", document_schema(_CHECKED_FIELDS))
     malformed = F.exists(F.map_keys("players"), lambda key: player_id(key).isNull())
     incomplete = F.exists(medics, lambda m: m["heal"].isNull() | m["ubers"].isNull() | no_length)
     reason = (
-        F.when(~is_json("body"), "invalid_json")
-        .when(mistyped, "bad_type")
+        F.when(irregular & ~is_json("body"), "invalid_json")
+        .when(irregular & has_mistyped_value("body", _CHECKED), "bad_type")
         .when(malformed, "bad_player_id")
         .when(incomplete, "missing_medic_field")
         .when(F.size(F.array_distinct(medics["steam_id"])) < F.size(medics), "duplicate_medic")
         .when(no_length & (clean_map(F.col("info.map")) != ""), "missing_length")
     )
     return (
-        parse_documents(responses, _CHECKED_FIELDS)
+        with_json_fields(responses, _CHECKED, maybe_broken=True)
         .withColumn("medics", medic_entries(F.col("players")))
         .select("log_id", "fetched_at", "body", reason.alias("reason"))
     )

@@ -75,9 +75,9 @@ def parse_documents(rows: DataFrame, fields: Iterable[str] = tuple(DOCUMENT.name
     return matches.withColumn("has_rounds", F.col("rounds").isNotNull() | declared.eqNullSafe(True))
 
 
-def with_json_fields(rows: DataFrame, schema: StructType) -> DataFrame:
+def with_json_fields(rows: DataFrame, schema: StructType, maybe_broken: bool = False) -> DataFrame:
     """Add the fields of ``schema`` and the flag ``irregular``, read from the column ``body``."""
-    return rows.select("*", fields_once(read_json("body", schema)))
+    return rows.select("*", fields_once(read_json("body", schema, maybe_broken)))
 
 
 def _narrow(kind: DataType, paths: list[list[str]]) -> DataType:

@@ -21,12 +21,12 @@ def decode_listings(polls: DataFrame) -> DataFrame:
     """
     complete = F.forall("logs", lambda entry: entry["id"].isNotNull() & entry["date"].isNotNull())
     problem = (
-        F.when(~is_json("body"), "invalid_json")
+        F.when(F.col("irregular") & ~is_json("body"), "invalid_json")
         .when(~F.col("success").eqNullSafe(True), "refused")
         .when(~complete.eqNullSafe(True), "bad_entries")
     )
     return (
-        with_json_fields(polls, LISTING)
+        with_json_fields(polls, LISTING, maybe_broken=True)
         .withColumn("problem", problem)
         .withColumn("logs", F.when(F.col("problem").isNull(), F.col("logs")))
         .select(*polls.columns, "logs", "problem")

@@ -22,7 +22,8 @@ LOOSE_INTEGERS = ("kills", "deaths", "dmg", "point", "time")
 NOT_QUITE_JSON = [None, "", " ", "{", '{"a":1}}', '{"a":1}] x', '{"a":1},{"seal":1}', "{}{}", "1,2"]
 NOT_QUITE_JSON += ["{'a':1}", '{"a":1,}', "[1,]", "NaN", '{"a":-Infinity}', "01", "1.", "+1", "tru"]
 NOT_QUITE_JSON += ['{"a":"\t"}', '{"a":"\\x"}', "{a:1}", "/**/1", "\ufeff{}", '{"a":[{"b":01}]}']
-JUST_JSON = ["{}", ' \n{"a":1}\t\r\n', "null", "-0", "1e400", '"x"', "[]", '{"seal":[],"seal":1}']
+NOT_QUITE_JSON += ['{}],"all":[{}', '{}],"all":[{},{}', "{}]}", '{},{"_seal":1}]}', '{"a":[{}']
+JUST_JSON = ["{}", ' \n{"a":1}\t\r\n', "null", "-0", "1e400", '"x"', "[]", '{"_seal":[],"_seal":1}']
 
 
 class WrittenObject(dict):
@@ -83,6 +84,11 @@ def judged(spark, texts: list[str | None]) -> list[bool]:
     return [valid for valid, in rows.select(is_json("body")).collect()]
 
 
+def reasons_for(spark, bodies: list[str | None]) -> list[str | None]:
+    responses = frame(spark, [(0, at(0), 200, body) for body in bodies], "log_responses")
+    return [row["reason"] for row in check_responses(responses).collect()]
+
+
 def test_only_one_standard_value_is_json(spark):
     assert not any(judged(spark, NOT_QUITE_JSON))
     assert all(judged(spark, JUST_JSON))
@@ -92,6 +98,7 @@ def test_only_one_standard_value_is_json(spark):
 @given(st.lists(st.text('{}[]",:1e-\\ n', max_size=7), min_size=60, max_size=200))
 def test_validity_agrees_with_python_on_any_text(spark, texts):
     assert judged(spark, texts) == [load_json(text) is not INVALID for text in texts]
+    assert reasons_for(spark, texts) == [refusal_reason(text) for text in texts]
 
 
 def test_wrong_types_are_missing_and_the_last_repeated_key_counts(spark, irregular_bodies):
@@ -103,11 +110,21 @@ def test_wrong_types_are_missing_and_the_last_repeated_key_counts(spark, irregul
 def test_refusals_agree_with_brute_force(spark, irregular_bodies):
     both_spellings = match({"[U:1:11]": medic(), "STEAM_0:1:5": medic()})
     rare = [both_spellings, match({"STEAM_ID_LAN": {}}), match(length=None)]
-    bodies = [*irregular_bodies, *NOT_QUITE_JSON, *rare]
-    responses = frame(spark, [(n, at(0), 200, b) for n, b in enumerate(bodies)], "log_responses")
-    reasons = dict(check_responses(responses).select("log_id", "reason").collect())
-    assert reasons == dict(enumerate(map(refusal_reason, bodies)))
-    assert len(set(reasons.values())) == 7
+    bodies = [*irregular_bodies, *NOT_QUITE_JSON, *JUST_JSON, *rare]
+    reasons = reasons_for(spark, bodies)
+    assert reasons == [refusal_reason(body) for body in bodies]
+    assert len(set(reasons)) == 7
+
+
+def test_documents_with_a_slip_of_one_character_are_judged_right(spark, irregular_bodies):
+    random = Random(5)
+
+    def with_slip(text: str) -> str:
+        place = random.randrange(len(text))
+        return text[:place] + random.choice(["", *'{}[]",:\\0-']) + text[place + 1 :]
+
+    bodies = [with_slip(body) for body in irregular_bodies]
+    assert reasons_for(spark, bodies) == [refusal_reason(body) for body in bodies]
 
 
 def test_only_plain_integers_may_be_quoted(spark):
