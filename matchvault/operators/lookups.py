@@ -8,7 +8,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from matchvault.functions.arrays import first_of_runs
 from matchvault.functions.maps import clean_map
-from matchvault.functions.players import player_id
+from matchvault.functions.players import medic_keys, player_id, player_ids
 from matchvault.operators.joins import lookup
 from matchvault.operators.players import each_player, rosters
 from matchvault.session import materialize
@@ -20,9 +20,27 @@ def requested_ids(requests: DataFrame) -> DataFrame:
     return requests.select(F.explode("steam_ids").alias("steam_id")).dropna().distinct()
 
 
+def match_index(matches: DataFrame) -> DataFrame:
+    """One narrow row per match with all that matches are looked up by.
+
+    Once it is stored, :func:`containing_all` and :func:`find_rows` answer requests from it without
+    parsing a document.
+    """
+    players = F.col("players")
+    fields = ("success", "info.map", "players.ubers", "players.drops")
+    return parse_documents(matches, fields).select(
+        "log_id",
+        "success",
+        clean_map(F.col("info.map")).alias("map"),
+        player_ids(players).alias("players"),
+        medic_keys(players).alias("medics"),
+    )
+
+
 def matches_with_players(matches: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the matches in which all its player ids took part."""
-    return _containing_all(rosters(matches).select("log_id", "players"), "players", requests)
+    players = materialize(rosters(matches).select("log_id", "players"))
+    return containing_all(players, "players", requests)
 
 
 def matches_with_medics(
@@ -32,8 +50,8 @@ def matches_with_medics(
 
     Keys are compared as the match spells them, or with ``corrected`` as player ids.
     """
-    medics = rosters(matches, corrected).select("log_id", "medics")
-    return _containing_all(medics, "medics", requests)
+    medics = materialize(rosters(matches, corrected).select("log_id", "medics"))
+    return containing_all(medics, "medics", requests)
 
 
 def matches_with_entry(
@@ -99,7 +117,7 @@ def matches_on_map(matches: DataFrame, map_name: str) -> DataFrame:
 def find_rows(
     table: DataFrame,
     keys: DataFrame | None = None,
-    ranges: Mapping[str, tuple[float | None, float | None]] = {},
+    ranges: Mapping[str, tuple[float | None, float | None]] | None = None,
 ) -> DataFrame:
     """The rows of any totals table or snapshot that have one of the keys and lie in all ranges.
 
@@ -107,7 +125,7 @@ def find_rows(
     end open.
     """
     rows = table
-    for name, (least, most) in ranges.items():
+    for name, (least, most) in (ranges or {}).items():
         if least is not None:
             rows = rows.where(F.col(name) >= least)
         if most is not None:
@@ -117,14 +135,13 @@ def find_rows(
     return rows.select(*table.columns)
 
 
-def _containing_all(lists: DataFrame, column: str, requests: DataFrame) -> DataFrame:
+def containing_all(lists: DataFrame, column: str, requests: DataFrame) -> DataFrame:
     """Join requests with the matches whose list in ``column`` holds all requested ids.
 
     Joining on every requested id would pair each request for a busy player with all that player's
     matches. Instead each distinct request is joined on its rarest id alone, and only those matches
-    are checked for the rest.
+    are checked for the rest. ``lists`` is read three times, and should be stored or materialized.
     """
-    lists = materialize(lists)
     appearances = lists.select("log_id", F.explode(F.array_distinct(column)).alias("steam_id"))
     frequencies = appearances.groupBy("steam_id").count()
 

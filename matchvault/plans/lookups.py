@@ -9,6 +9,7 @@ from matchvault.operators.profiles import player_summaries
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS
 from matchvault.plans.snapshots import medic_aliases
 from matchvault.sources.tables import read_archive, read_table
+from matchvault.storage.table import publish
 
 # What the jobs look for unless they are told otherwise.
 FAVOURITE_MAP = "cp_lanternway"
@@ -17,6 +18,11 @@ REGULAR_DROPPERS = {"games": (5, None), "dpu": (0.125, 0.5)}
 NAME_PATTERNS = {"wildcard": "%a_%", "wildcard_any_case": "%OO%", "regex": "[A-Z][a-z]{3}|[0-9]"}
 
 
+def match_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store each match's success, map, players and medics, so that lookups need parse nothing."""
+    return publish(lookups.match_index(read_archive(spark, data_dir)), out, "match_index")
+
+
 def matches_with_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the matches in which all its players took part."""
     return lookups.matches_with_players(read_archive(spark, data_dir), _requests(spark, data_dir))

@@ -92,18 +92,32 @@ def save_zips(downloads: DataFrame, root_uri: str) -> DataFrame:
     Each file appears by a rename, so a lost or repeated task never leaves half of one. A name that
     the file system refuses is replaced by a made-up one. The result has a row for each such file.
     """
+    store, root = FileSystem.from_uri(root_uri)
+    made_folders = set()
+
+    def make_folder(path: str) -> None:
+        if path not in made_folders:
+            store.create_dir(path)
+            made_folders.add(path)
+
+    def try_move(source: str, target: str) -> bool:
+        try:
+            make_folder(posixpath.dirname(target))
+            store.move(source, target)
+        except (OSError, ValueError):
+            return False
+        return True
 
     def save(download: dict) -> Iterator[dict]:
-        store, root = FileSystem.from_uri(root_uri)
         folder = f"{root}/{download['folder']}"
-        store.create_dir(folder)
+        make_folder(folder)
         archive = _open(download["payload"])
         for member in dict.fromkeys(filter(_is_file, archive.namelist())):
             draft = f"{folder}/.{uuid.uuid4().hex}.part"
             with store.open_output_stream(draft, compression=None) as target:
                 for content in _pieces(archive, member, PIECE_BYTES):
                     target.write(content)
-            if not _try_move(store, draft, posixpath.normpath(f"{folder}/{member}")):
+            if not try_move(draft, posixpath.normpath(f"{folder}/{member}")):
                 name = f"{download['log_id']}-{hashlib.sha256(member.encode()).hexdigest()}"
                 store.move(draft, f"{folder}/{name}")
                 yield {"member": member, "saved_as": f"{download['folder']}/{name}"}
@@ -172,12 +186,3 @@ def _inspect(payload: bytes | None) -> tuple[list[dict] | None, str | None]:
         # Damaged input surfaces as a dozen unrelated types from zipfile and the codecs behind it.
         return None, f"{type(error).__name__}: {error}"
     return list(files.values()), None
-
-
-def _try_move(store: FileSystem, source: str, target: str) -> bool:
-    try:
-        store.create_dir(posixpath.dirname(target))
-        store.move(source, target)
-    except (OSError, ValueError):
-        return False
-    return True

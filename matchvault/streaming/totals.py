@@ -61,19 +61,30 @@ def stream_leaderboard(
 def stream_revised_medic_totals(
     spark: SparkSession, data_dir: str, out: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the medic totals right under updates and deletions, however late or often they come.
+    """Keep the medic totals right under updates and deletions, however late or often they come."""
+    return _follow_revisions(spark, data_dir, out, pace, MEDIC_TOTALS)
 
-    The archive knows each match's last revision and ignores lower ones, and so replays too.
-    """
+
+def stream_revised_map_totals(
+    spark: SparkSession, data_dir: str, out: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the map totals right under updates and deletions, also when a match changes map."""
+    return _follow_revisions(spark, data_dir, out, pace, MAP_TOTALS)
+
+
+def _follow_revisions(
+    spark: SparkSession, data_dir: str, out: str | None, pace: Pace, totals: Totals
+) -> DataFrame:
+    """The archive knows each match's last revision and ignores lower ones, and so replays too."""
     root = output_folder(spark, out, "warehouse")
-    warehouse = Warehouse(spark, root, read_archive(spark, data_dir), [MEDIC_TOTALS])
+    warehouse = Warehouse(spark, root, read_archive(spark, data_dir), [totals])
     warehouse.update_totals()
     pace.run(
         pace.read(spark, data_dir, "log_revisions"),
         lambda revisions, _: warehouse.revise(revisions),
-        f"{root}/stream_revisions/checkpoint",
+        f"{root}/stream_revised_{totals.name}/checkpoint",
     )
-    return warehouse.totals.read(MEDIC_TOTALS)
+    return warehouse.totals.read(totals)
 
 
 def _follow_archive(

@@ -45,6 +45,7 @@ JOBS = [
     facts.stopwatch_winner,
     facts.team_results,
     facts.match_facts,
+    lookups.match_index,
     lookups.matches_with_players,
     lookups.matches_with_medics,
     lookups.matches_with_player_entry,

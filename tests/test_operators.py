@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from matchvault.operators import frontier, graphs, histories, lookups, ordering, search, teammates
 from matchvault.operators.totals import ALIAS_TOTALS
 from matchvault.sources.listings import decode_listings, listed_matches, unusable_polls
-from matchvault.sources.tables import read_archive
+from matchvault.sources.tables import read_archive, read_table
+from matchvault.storage.table import publish
 from tests.builders import START_EPOCH, archive_of, at, frame, listing, match, medic, settled_poll
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -102,6 +103,16 @@ def test_rows_of_any_table_are_found_by_keys_and_ranges(spark, odd_dir):
     assert_same_rows(lookups.find_rows(aliases, keys, {"count": (None, 2)}), expected)
 
 
+def test_the_stored_index_answers_lookups(spark, odd_dir, out):
+    index = publish(lookups.match_index(read_archive(spark, odd_dir)), out, "index")
+    requests = read_table(spark, odd_dir, "player_lookups")
+    for column in ("players", "medics"):
+        found = lookups.containing_all(index, column, requests)
+        assert_matches_sql(found, f"matches_with_{column}", odd_dir)
+    on_map = lookups.find_rows(index, frame(spark, [("cp_lanternway",)], "map string"))
+    assert_same_rows(on_map.select("log_id"), [r[:1] for r in sql_rows("matches_on_map", odd_dir)])
+
+
 def test_frontier_is_the_first_entry_over_an_hour_old(spark):
     body = listing((9, 9990), (8, 6400), (6, 6399), (7, 5000))
     polls = frame(spark, [(1, at(10_000), body), (2, at(10_000.001), body)], "log_listings")

@@ -35,6 +35,7 @@ STREAMS = {
     totals.stream_map_totals: ("logs_raw", "map_totals", "/map_stats"),
     totals.stream_leaderboard: ("logs_raw", "medic_leaderboard", "/player_names"),
     totals.stream_revised_medic_totals: ("log_revisions", "medic_totals_revised", "/medic_stats"),
+    totals.stream_revised_map_totals: ("log_revisions", "map_totals_revised", "/revisions"),
     activity.stream_daily_map_activity: ("logs_raw", "daily_map_activity", "/daily_activity"),
     vanity.stream_vanity_registry: ("vanity_updates", "current_addresses", "/vanity_quarantine"),
 }
