@@ -129,7 +129,7 @@ class TeammateNetwork:
         strong = self.cohort_links.where(F.col("shared") >= min_shared)
         leaders = self.cohorts.groupBy("cohort").agg(F.min("steam_id").alias("b"))
         between = lookup(strong, leaders, "cohort").select(F.col("other").alias("cohort"), "b")
-        linked_leaders = leaders.join(strong, "cohort", "left_semi")
+        linked_leaders = leaders.join(strong.where("cohort = other"), "cohort", "left_semi")
         edges = [
             self.partners.where(F.col("shared") >= min_shared),
             lookup(between, leaders.withColumnRenamed("b", "a"), "cohort"),

@@ -63,6 +63,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for a loop that joins its rows with themselves.
+
+    A checkpoint inherits the planner's size estimate, which every self-join squares. After some
+    twenty joins that number has millions of digits and planning stalls. Files have a real size.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark, None, "intermediate")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def single_row(spark: SparkSession, values: Mapping[str, object], schema: str) -> DataFrame:
     """A one-row table. Unlike a list of rows, an Arrow table needs no Python worker to be read."""
     declared = StructType.fromDDL(schema)

@@ -45,10 +45,13 @@ def test_recent_form_reaches_back_over_many_blocks(spark):
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
-    chain = Random(2).sample(range(200), 200)
-    edges = [*pairwise(chain), *[(1000, n) for n in range(900, 1100)], (5000, 5000)]
+    # A chain in order is the worst case: this one takes over twenty self-joins.
+    chain, shuffled = range(4000), Random(2).sample(range(5000, 5200), 200)
+    hub = [(7000, n) for n in range(6900, 7100)]
+    edges = [*pairwise(chain), *pairwise(shuffled), *hub, (9000, 9000)]
     found = graphs.connected_components(frame(spark, edges, "a int, b int"))
-    assert rows_of(found) == [(n, 0) for n in range(1, 200)] + [(n, 900) for n in range(901, 1100)]
+    components = [chain, range(5000, 5200), range(6900, 7100)]
+    assert rows_of(found) == [(node, nodes[0]) for nodes in components for node in nodes[1:]]
 
 
 def test_results_stay_exact_when_most_matches_count_as_crowds(spark, odd_dir, monkeypatch):
