@@ -45,7 +45,7 @@ def cycle(spark: SparkSession, arguments: Arguments) -> None:
 
 def poll(spark: SparkSession, arguments: Arguments) -> None:
     """Run cycles against the match service without end."""
-    service = LiveService(spark, arguments.service)
+    service = _live_service(spark, arguments)
     text_logs = TextLogTree(spark, arguments.text_logs)
     warehouse = Warehouse(spark, arguments.warehouse)
     poll_service(service, warehouse, text_logs, arguments.every).awaitTermination()
@@ -53,7 +53,7 @@ def poll(spark: SparkSession, arguments: Arguments) -> None:
 
 def retry(spark: SparkSession, arguments: Arguments) -> None:
     """Fetch the quarantined matches and the missing text logs again."""
-    service = LiveService(spark, arguments.service)
+    service = _live_service(spark, arguments)
     tree = TextLogTree(spark, arguments.text_logs)
     warehouse = Warehouse(spark, arguments.warehouse)
     _show_verdicts(run_replay(service, warehouse))
@@ -99,7 +99,13 @@ def sql(spark: SparkSession, arguments: Arguments) -> None:
 def _service(spark: SparkSession, arguments: Arguments) -> Service:
     if arguments.recorded:
         return RecordedService(spark, arguments.recorded)
-    return LiveService(spark, arguments.service)
+    return _live_service(spark, arguments)
+
+
+def _live_service(spark: SparkSession, arguments: Arguments) -> LiveService:
+    if arguments.per_second is None:
+        return LiveService(spark, arguments.service)
+    return LiveService(spark, arguments.service, arguments.per_second, arguments.per_second)
 
 
 def _show_verdicts(report: DataFrame) -> None:
@@ -107,13 +113,14 @@ def _show_verdicts(report: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, source, tree = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, source, fetching = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     service_help = "the address of the match service, or the URI of a mirror of it"
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--service", help=service_help)
     either.add_argument("--recorded", help="a folder with tables of the service's answers")
-    tree.add_argument("--text-logs", required=True, help="the folder for unpacked text logs")
+    fetching.add_argument("--text-logs", required=True, help="the folder for unpacked text logs")
+    fetching.add_argument("--per-second", type=float, help="the limit on requests; 0 for none")
 
     parser = argparse.ArgumentParser(prog="matchvault")
     commands = parser.add_subparsers(required=True)
@@ -124,12 +131,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(load, warehouse).add_argument("matches")
-    add(cycle, source, warehouse, tree)
-    polling = add(poll, warehouse, tree)
+    add(cycle, source, warehouse, fetching)
+    polling = add(poll, warehouse, fetching)
     polling.add_argument("--service", required=True, help=service_help)
     polling.add_argument("--every", type=int, default=POLL_SECONDS, help="seconds between polls")
-    add(retry, warehouse, tree).add_argument("--service", required=True, help=service_help)
-    id_range = add(backfill, source, tree)
+    add(retry, warehouse, fetching).add_argument("--service", required=True, help=service_help)
+    id_range = add(backfill, source, fetching)
     id_range.add_argument("first", type=int)
     id_range.add_argument("last", type=int)
     add(revise, warehouse).add_argument("revisions")

@@ -108,7 +108,7 @@ def test_command_line_resumes_after_a_load_and_retries(spark, run, mirror, tmp_p
 
     (mirror / "api/v1/log/3").write_text(match({"a": medic()}))
     (mirror / "logs/log_3.log.zip").write_bytes(zipped(("log_3.log", b"late")))
-    assert "1 files recovered" in run("retry", *places)
+    assert "1 files recovered" in run("retry", *places, "--per-second", "0")
     warehouse = Warehouse(spark, out)
     assert rows_of(warehouse.archive.ids()) == [(2,), (3,)]
     assert rows_of(warehouse.quarantine.read().select("log_id")) == [(4,), (4,)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from matchvault.sources.tables import SCHEMAS, read_archive
-from matchvault.storage.table import Table
+from matchvault.storage.table import MAX_DELTAS, Table
 from matchvault.storage.warehouse import Warehouse
 from matchvault.streaming import activity, frontier, ingest, text_logs, totals, vanity
 from matchvault.streaming.runner import Pace
@@ -73,6 +73,15 @@ def test_stream_resumes_after_a_failure(in_three_runs, odd_dir, job):
     assert_matches_sql(in_three_runs(job, [table], dying_at), statement, odd_dir)
 
 
+def test_totals_stay_right_when_their_deltas_are_folded(spark, odd_dir, tmp_path, out):
+    rows, batches = table_rows(odd_dir, "logs_raw"), MAX_DELTAS + 3
+    for batch in range(batches):
+        add_file(tmp_path / "in", "logs_raw", rows[batch::batches])
+    result = totals.stream_medic_totals(spark, str(tmp_path / "in"), out, FILE_BY_FILE)
+    assert_matches_sql(result, "medic_totals", odd_dir)
+    assert Table(spark, f"{out}/stream_medic_stats/medic_stats").replaced_at == MAX_DELTAS + 1
+
+
 def test_each_settled_id_is_queued_once(spark, in_three_runs, odd_dir, out):
     queue = rows_of(in_three_runs(frontier.stream_settled_ids, ["log_listings"], "/work_queue"))
     assert [row[0] for row in queue] == sorted(row[0] for row in sql_rows("pending_ids", odd_dir))
