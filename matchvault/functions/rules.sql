@@ -15,7 +15,9 @@ RETURN normalize_steam_ids(array(player_key))[0];
 
 -- Keys by length and then by bytes.
 CREATE OR REPLACE TEMPORARY FUNCTION order_keys(player_keys ARRAY<STRING>) RETURNS ARRAY<STRING>
-RETURN coalesce(sort_array(transform(player_keys, k -> struct(octet_length(k), k AS k))).k, array());
+RETURN coalesce(
+    sort_array(transform(player_keys, k -> struct(octet_length(k), k AS k))).k, array()
+);
 
 -- The ids of a match's players.
 CREATE OR REPLACE TEMPORARY FUNCTION extract_players(doc {doc}) RETURNS ARRAY<STRING>

@@ -7,7 +7,7 @@ from matchvault.functions.buckets import INNER_BUCKET, OUTER_BUCKET, bucket, buc
 from matchvault.operators import validation
 from matchvault.operators.frontier import highest_frontier, last_archived, poll_frontiers
 from matchvault.operators.id_sets import IdSet, between_ids
-from matchvault.operators.joins import lookup
+from matchvault.operators.joins import lookup, union_all
 from matchvault.operators.text_logs import zip_sizes
 from matchvault.session import materialize, output_folder, run_together
 from matchvault.sources.service import LiveService, RecordedService, Service
@@ -23,30 +23,20 @@ def run_cycle(
     """Archive all settled matches after the resume point, and say what became of each id.
 
     ``polls`` are the listings to go by; without them the service is asked. A refused or unanswered
-    id holds up no later one. Storing the documents moves the resume point, so the text logs are
-    saved before that, and a cycle that stops at any step can simply be run again.
+    id holds up no later one. A cycle that stops at any point can simply be run again.
     """
-    spark = warehouse.spark
     cursor = last_archived(warehouse.archive.ids())
     frontiers = poll_frontiers(service.listings() if polls is None else polls)
     first, last = cursor + 1, highest_frontier(frontiers, at_least=cursor)
-
-    def fetch() -> DataFrame:
-        responses = materialize(validation.check_responses(service.responses(first, last)))
-        accepted = IdSet.of(responses.where(validation.is_accepted()))
-        if accepted.count:
-            text_logs.unpack(service.zips(first, last), only=accepted)
-        return responses
-
-    checked, _ = run_together(spark, fetch, warehouse.update_totals)
-    warehouse.ingest(checked)
+    steps = service.steps(first, last)
+    verdicts = union_all([_archive_range(service, warehouse, text_logs, *step) for step in steps])
 
     files = zip_sizes(between_ids(text_logs.saved(), first, last)).select("log_id", "files")
     status = F.coalesce("status", F.lit("unanswered"))
     return (
-        spark.range(first, last + 1)
+        warehouse.spark.range(first, last + 1)
         .toDF("log_id")
-        .join(validation.verdicts(checked), "log_id", "left")
+        .join(verdicts, "log_id", "left")
         .join(files, "log_id", "left")
         .select(
             "log_id",
@@ -151,6 +141,23 @@ def archive_layout(spark: SparkSession, data_dir: str, out: str | None = None) -
     )
 
 
+def _archive_range(
+    service: Service, warehouse: Warehouse, text_logs: TextLogTree, first: int, last: int
+) -> DataFrame:
+    """Storing the documents moves the resume point, so the text logs are saved before that."""
+
+    def fetch() -> DataFrame:
+        responses = materialize(validation.check_responses(service.responses(first, last)))
+        accepted = IdSet.of(responses.where(validation.is_accepted()))
+        if accepted.count:
+            text_logs.unpack(service.zips(first, last), only=accepted)
+        return responses
+
+    checked, _ = run_together(warehouse.spark, fetch, warehouse.update_totals)
+    warehouse.ingest(checked)
+    return validation.verdicts(checked)
+
+
 def _documents_only(spark: SparkSession, data_dir: str, out: str | None) -> Warehouse:
     """A warehouse that leaves its totals to catch up in whichever job next needs them."""
     root = output_folder(spark, out, "warehouse")

@@ -20,7 +20,8 @@ def run_backfill(service: Service, first: int, last: int, tree: TextLogTree) ->
 
     The archive and its totals are not touched. Bad zips end up in ``tree.bad_zips()``.
     """
-    tree.unpack(service.zips(first, last))
+    for step in service.steps(first, last):
+        tree.unpack(service.zips(*step))
     return text_logs.file_list(between_ids(tree.saved(), first, last))
 
 

@@ -5,6 +5,7 @@ and keeps the listing in ``listing.json``.
 """
 
 import logging
+import math
 import sys
 import time
 import urllib.error
@@ -47,6 +48,10 @@ class RecordedService:
     spark: SparkSession
     data_dir: str
 
+    def steps(self, first: int, last: int) -> list[tuple[int, int]]:
+        """An inclusive id range as the ranges to work through: recorded answers need only one."""
+        return [(first, last)]
+
     def listings(self) -> DataFrame:
         """All recorded polls."""
         return read_table(self.spark, self.data_dir, "log_listings")
@@ -78,6 +83,17 @@ class LiveService:
     documents_per_second: float | None = 2
     zips_per_second: float | None = 5
     tasks: int = 4
+    seconds_per_step: float = 1800
+
+    def steps(self, first: int, last: int) -> list[tuple[int, int]]:
+        """An inclusive id range in parts that take about ``seconds_per_step`` to fetch.
+
+        At the allowed pace a long range takes weeks, so jobs store each part before the next.
+        """
+        if not self.documents_per_second or last <= first:
+            return [(first, last)]
+        size = math.ceil(self.documents_per_second * self.seconds_per_step)
+        return [(start, min(start + size - 1, last)) for start in range(first, last + 1, size)]
 
     def listings(self) -> DataFrame:
         """One poll, made now."""

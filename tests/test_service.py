@@ -8,10 +8,12 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from matchvault import cli
 from matchvault.operators.totals import MEDIC_TOTALS
 from matchvault.operators.validation import fetch_outcomes
+from matchvault.plans.ingest import run_cycle
 from matchvault.sources.service import Client, LiveService
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.storage.warehouse import Warehouse
@@ -73,6 +75,17 @@ def test_http_error_bodies_are_kept_but_failed_connections_are_not(monkeypatch):
         client.get("api/v1/log/6")
 
 
+def test_a_long_cycle_keeps_the_steps_it_finished(spark, mirror, out):
+    service = LiveService(spark, mirror.as_uri(), 128, None, seconds_per_step=2 / 128)
+    assert service.steps(1, 5) == [(1, 2), (3, 4), (5, 5)]
+    warehouse, tree = Warehouse(spark, out, kept=()), TextLogTree(spark, f"{out}/text_logs")
+    # A folder in place of a document stands in for a connection that fails.
+    (mirror / "api/v1/log/4").mkdir()
+    with pytest.raises(PythonException):
+        run_cycle(service, warehouse, tree)
+    assert rows_of(warehouse.archive.ids()) == [(1,), (2,)]
+
+
 def test_polling_goes_on_after_a_failed_cycle(spark, mirror, out):
     warehouse = Warehouse(spark, out, kept=[MEDIC_TOTALS])
     tree = TextLogTree(spark, f"{out}/text_logs")
