@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchvault.operators.joins import are_few, broadcast_if_few, lookup
-from matchvault.session import materialize, materialize_as_table
+from matchvault.session import materialize, materialize_as_table, scratch_folder
 
 # A player's memberships are dealt out to tasks in shards of about this many.
 MEMBERSHIPS_PER_SHARD = 100_000
@@ -30,19 +30,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return nodes.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
 
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = materialize_as_table(links.where(high != low).distinct())
-    while not are_stars(links):
-        lifted = materialize_as_table(
-            lookup(links, least_neighbours(links, "low"), "low", "left")
-            .select(high, F.coalesce(least, low).alias("low"))
-            .distinct()
-        )
-        links = materialize_as_table(
-            lookup(lifted, least_neighbours(lifted, "high"), "high")
-            .select(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
-            .distinct()
-        )
-    return links.select(high.alias("node"), low.alias("root"))
+    with scratch_folder(edges.sparkSession) as scratch:
+        links = materialize_as_table(links.where(high != low).distinct(), scratch)
+        while not are_stars(links):
+            lifted = lookup(links, least_neighbours(links, "low"), "low", "left").select(
+                high, F.coalesce(least, low).alias("low")
+            )
+            lifted = materialize_as_table(lifted.distinct(), scratch)
+            links = lookup(lifted, least_neighbours(lifted, "high"), "high").select(
+                F.when(low == least, high).otherwise(low).alias("high"), least.alias("low")
+            )
+            links = materialize_as_table(links.distinct(), scratch)
+        return materialize(links.select(high.alias("node"), low.alias("root")))
 
 
 def iterate_over_groups(

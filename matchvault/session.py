@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchvault.storage.files import temporary_folder
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -63,16 +66,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for a loop that joins its rows with themselves.
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder under the shared folder, for the length of a ``with`` block."""
+    return temporary_folder(spark, shared_folder(spark))
+
+
+def materialize_as_table(rows: DataFrame, scratch: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet in a :func:`scratch_folder`.
 
-    A checkpoint inherits the planner's size estimate, which every self-join squares. After some
-    twenty joins that number has millions of digits and planning stalls. Files have a real size.
+    A loop that joins its rows with themselves needs this. A checkpoint inherits the planner's size
+    estimate, which every self-join squares. After some twenty joins that number has millions of
+    digits and planning stalls. Files have a real size.
     """
-    spark = rows.sparkSession
-    path = output_folder(spark, None, "intermediate")
+    path = f"{scratch}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def single_row(spark: SparkSession, values: Mapping[str, object], schema: str) -> DataFrame:

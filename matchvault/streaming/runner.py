@@ -24,15 +24,23 @@ class Pace:
     files_per_batch: int | None = None
     bytes_per_batch: int = 256 * 2**30
 
+    @property
+    def batch_limit(self) -> dict[str, int]:
+        """The size of a batch, as an option of Spark's file source."""
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": self.bytes_per_batch}
+
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream with batches of this size."""
-        if self.files_per_batch:
-            return stream_table(spark, data_dir, table, maxFilesPerTrigger=self.files_per_batch)
-        return stream_table(spark, data_dir, table, maxBytesPerTrigger=self.bytes_per_batch)
+        return stream_table(spark, data_dir, table, **self.batch_limit)
 
-    def start(self, rows: DataFrame, handle: BatchHandler, checkpoint: str) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append"
+    ) -> StreamingQuery:
         """Start passing each batch and its number to ``handle``. A failed one comes again."""
-        writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+        writer = writer.option("checkpointLocation", checkpoint)
         if self.every_seconds is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.every_seconds} seconds").start()
