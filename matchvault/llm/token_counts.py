@@ -108,6 +108,8 @@ def _safe_cuts(data: bytes, offsets: np.ndarray, opens_word: bytes) -> np.ndarra
     is_space = np.frombuffer(data.translate(_SPACE_OR_NEWLINE) + bytes(1), bool)
     is_opener = np.frombuffer(data.translate(opens_word) + bytes(2), bool)
     cut = is_space & is_opener[1:]
+    # What follows a text's last byte is another text, which says nothing about that byte.
+    cut[offsets - 1] = False
     cut[offsets] = True
     return np.flatnonzero(cut)
 
