@@ -66,7 +66,7 @@ class DedupStream:
         self._spark = spark
         self._source = source.rstrip("/")
         self._checkpoint = f"{folder}/checkpoint"
-        self._ledger = Table(spark, f"{folder}/ledger", _LEDGER)
+        self.ledger = Table(spark, f"{folder}/ledger", _LEDGER)
         self._text = normalise(F.coalesce("text", F.lit("")))
         self._digest = digest
 
@@ -80,8 +80,9 @@ class DedupStream:
         arrivals = documents.select(
             self._digest(self._text).alias("digest"), "doc_id", _place()
         ).repartition("place")
-        first_seen = F.min(F.struct(F.current_timestamp(), "doc_id", "place")).alias("first")
-        state = arrivals.groupBy("digest").agg(first_seen)
+        first_seen = F.min(F.struct("batch_time", "doc_id", "place")).alias("first")
+        timed = arrivals.withColumn("batch_time", F.current_timestamp())
+        state = timed.groupBy("digest").agg(first_seen)
         events = arrivals.withColumn("is_state", F.lit(False)).union(
             state.select("digest", "first.doc_id", "first.place", F.lit(True))
         )
@@ -95,7 +96,7 @@ class DedupStream:
         Of equal texts the largest ``doc_id`` is kept, whatever the order of arrival. A null text
         counts as empty. Rows without an id are left out and a repeated id counts once.
         """
-        ledger = identified(self._ledger.read().drop("first_id"))
+        ledger = identified(self.ledger.read().drop("first_id"))
         members = ledger.select("doc_id", F.struct("digest", "own_text").alias("text"))
         groups = members.groupBy("text").agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
@@ -117,7 +118,7 @@ class DedupStream:
             arrivals = materialize(lookup(events.where("NOT is_state"), state, "digest"))
             false_hits = self._false_hits(arrivals.where("place != first_place"))
             entries = arrivals.join(false_hits, "place", "left")
-            self._ledger.append(entries.select("doc_id", "digest", "first_id", "own_text"), batch)
+            self.ledger.append(entries.select("doc_id", "digest", "first_id", "own_text"), batch)
 
     def _false_hits(self, hits: DataFrame) -> DataFrame:
         """``(place, own_text)`` of the hits whose bytes differ from those of the first document."""
