@@ -1,8 +1,8 @@
 """A small convolutional text classifier in NumPy (Kim, "CNNs for sentence classification", 2014).
 
-A word's vector is the sum of two hashed embeddings, one of the word and one of its first bytes,
-which lets inflected forms share what is learnt. Filters of several widths slide over the whole
-text, each keeps its strongest response, and a logistic layer turns those into a score.
+A word's vector is the sum of hashed embeddings of the word and of its first few bytes, which lets
+inflected forms share what is learnt. Filters of several widths slide over the whole text, each
+keeps its strongest response, and a logistic layer turns those into a score.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,10 @@ import pyarrow.compute as pc
 
 from matchvault.llm.words import LETTER_OR_DIGIT, Words
 
-_STEM_BYTES = 4
+# How many bytes of a word each of its features covers; None is all.
+_FEATURE_BYTES = (None, 6, 4)
 _WORDS_PER_PASS = 2**14
+_SMOOTHING_TEXTS = 4
 
 
 @dataclass(frozen=True)
@@ -28,19 +30,20 @@ class Training:
     widths: Sequence[int] = (1, 2, 3)
     filters_per_width: int = 8
     epochs: int = 4
-    min_steps: int = 400
+    min_steps: int = 300
     batch_size: int = 32
     filter_rate: float = 0.01
-    embedding_rate: float = 0.02
-    word_dropout: float = 0.2
+    embedding_rate: float = 0.01
+    initial_spread: float = 0.1
+    word_dropout: float = 0.7
     seed: int = 0
 
 
 def word_features(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, a row of two 32-bit hashes per lower-cased word: of it, and of its stem."""
+    """For each text, a row of 32-bit hashes per lower-cased word: of it, and of its stems."""
     words = Words.of(pc.utf8_lower(texts), LETTER_OR_DIGIT)
-    hashes = np.column_stack([words.hashes(), words.hashes(_STEM_BYTES) >> 32])
-    return np.split(hashes.astype(np.uint32), words.bounds[1:-1])
+    hashes = [words.hashes(size).astype(np.uint32) + n for n, size in enumerate(_FEATURE_BYTES)]
+    return np.split(np.column_stack(hashes), words.bounds[1:-1])
 
 
 @dataclass
@@ -73,13 +76,12 @@ class ConvNet:
         epochs = max(training.epochs, -(-training.min_steps // batches))
         orders = (random.permutation(len(texts)) for _ in range(epochs))
         schedule = (batch for order in orders for batch in np.array_split(order, batches))
-        for batch, pace in zip(schedule, np.linspace(1, 0.1, epochs * batches)):
+        for batch, left in zip(schedule, np.linspace(1, 0, epochs * batches)):
             # Hiding some words makes the network learn more than the strongest one of each text.
-            shown = (
-                rows[text] * (random.random((len(rows[text]), 1)) >= training.word_dropout)
-                for text in batch
-            )
-            peaks = np.stack([net._peaks(text) for text in shown])
+            # That fades out, so that phrases are seen intact towards the end.
+            hidden = training.word_dropout * left
+            shown = (rows[n] * (random.random((len(rows[n]), 1)) >= hidden) for n in batch)
+            peaks, pace = np.stack([net._peaks(text) for text in shown]), 0.1 + 0.9 * left
             by_word, (by_filter, *others) = net._gradients(peaks, labels[batch])
             adam.step([by_filter * taps, *others], pace * training.filter_rate)
             # Plain steps, unlike adaptive ones, leave a word that is seen once nearly unchanged.
@@ -106,16 +108,18 @@ class ConvNet:
         Max pooling passes a gradient to one window per text, so that a random start would take long
         to find the few words that matter in a long text.
         """
-        hashes, evidence = _evidence(texts, labels)
+        hashes, holders, evidence = _evidence(texts, labels)
         strongest_first = np.argsort(-np.abs(evidence), kind="stable")
         taken, winners = np.unique(hashes[strongest_first] % training.slots, return_index=True)
         chosen = strongest_first[winners]
         slots = np.zeros(training.slots, np.int32)
         slots[taken] = np.arange(1, len(chosen) + 1)
 
-        embeddings = random.normal(0, 0.02, (len(chosen) + 1, training.embedding_size))
+        # Common words start far enough apart for wide filters to tell their phrases apart.
+        spread = training.initial_spread * np.sqrt(holders[chosen, None] / len(texts))
+        embeddings = np.zeros((len(chosen) + 1, training.embedding_size))
+        embeddings[1:] = random.normal(0, spread, embeddings[1:].shape)
         embeddings[1:, 0] += np.maximum(evidence[chosen], 0) / evidence.max(initial=1)
-        embeddings[0] = 0
         widths = np.repeat(training.widths, training.filters_per_width)
         filters = random.normal(0, 0.3, (len(widths), max(widths), training.embedding_size))
         filters[:, :, 0] += 1 / widths[:, None]
@@ -127,19 +131,21 @@ class ConvNet:
 
     def _rows(self, features: np.ndarray) -> np.ndarray:
         """The embedding rows of a text's features, padded so that even no words fill a window."""
-        rows = np.zeros((len(features) + self.filters.shape[1], 2), np.int32)
+        rows = np.zeros((len(features) + self.filters.shape[1], len(_FEATURE_BYTES)), np.int32)
         found = self.slots.take(features % len(self.slots))
         np.multiply(found, self.hashes.take(found) == features, out=rows[: len(features)])
         return rows
 
+    def _vectors(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(feature, axis=0) for feature in np.moveaxis(rows, -1, 0))
+
     def _peaks(self, rows: np.ndarray) -> np.ndarray:
         """For each filter, the rows of the window of a text to which it responds most."""
         count, width, _ = self.filters.shape
         best, starts = np.full(count, -np.inf), np.zeros(count, np.int64)
         for first in range(0, len(rows) - width + 1, _WORDS_PER_PASS):
             part = rows[first : first + _WORDS_PER_PASS + width - 1]
-            words = self.embeddings.take(part[:, 0], 0) + self.embeddings.take(part[:, 1], 0)
-            places = len(part) - width + 1
+            words, places = self._vectors(part), len(part) - width + 1
             responses = sum(
                 self.filters[:, tap] @ words[tap : tap + places].T for tap in range(width)
             )
@@ -150,7 +156,7 @@ class ConvNet:
         return rows[starts[:, None] + np.arange(width)]
 
     def _forward(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        windows = self.embeddings.take(peaks[..., 0], 0) + self.embeddings.take(peaks[..., 1], 0)
+        windows = self._vectors(peaks)
         pooled = np.maximum((windows * self.filters).sum(axis=(2, 3)) + self.biases, 0)
         logits = (pooled * self.weights).sum(axis=1, dtype=np.float64) + self.intercept
         return windows, pooled, np.exp(-np.logaddexp(0, -logits))
@@ -183,12 +189,13 @@ class _Adam:
             value -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features of two or more texts, and the z-score of how often those have label 1."""
+def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The features of several texts, how many those are, and the z-score of their labels."""
     distinct = [np.unique(text) for text in texts]
     hashes, holders = np.unique(np.concatenate(distinct), return_counts=True)
     hashes, holders = hashes[holders > 1], holders[holders > 1]
     marked = np.sort(np.concatenate([text for text, label in zip(distinct, labels) if label]))
     positive = np.searchsorted(marked, hashes, "right") - np.searchsorted(marked, hashes)
     share = labels.mean()
-    return hashes, (positive - holders * share) / np.sqrt((holders + 4) * share * (1 - share))
+    deviation = np.sqrt((holders + _SMOOTHING_TEXTS) * share * (1 - share))
+    return hashes, holders, (positive - holders * share) / deviation
