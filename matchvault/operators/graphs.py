@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchvault.operators.joins import are_few, broadcast_if_few, lookup
-from matchvault.session import materialize, materialize_as_table, scratch_folder
+from matchvault.session import (
+    materialize,
+    materialize_as_table,
+    materialize_counted,
+    scratch_folder,
+    tasks_for,
+)
 
 # A player's memberships are dealt out to tasks in shards of about this many.
 MEMBERSHIPS_PER_SHARD = 100_000
@@ -22,25 +28,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low, least = F.col("high"), F.col("low"), F.col("least")
 
     def least_neighbours(links: DataFrame, key: str) -> DataFrame:
-        return links.groupBy(high.alias(key)).agg(F.min(low).alias("least"))
+        return links.groupBy(high.alias(key)).agg(F.min(low).alias("least")).coalesce(tasks)
 
     def are_stars(links: DataFrame) -> bool:
         ends = links.select(F.posexplode(F.array(high, low)).alias("end", "node"))
         nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.min("end").alias("end"))
-        return nodes.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
+        return nodes.where((F.col("end") == 0) & (F.col("links") > 1)).coalesce(tasks).isEmpty()
+
+    def stored(links: DataFrame) -> DataFrame:
+        return materialize_as_table(links.distinct().coalesce(tasks), scratch)
 
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links, count = materialize_counted(links.where(high != low))
+    # No step adds links, so the first count sizes them all.
+    tasks = tasks_for(edges.sparkSession, count)
     with scratch_folder(edges.sparkSession) as scratch:
-        links = materialize_as_table(links.where(high != low).distinct(), scratch)
+        links = stored(links)
         while not are_stars(links):
-            lifted = lookup(links, least_neighbours(links, "low"), "low", "left").select(
-                high, F.coalesce(least, low).alias("low")
+            lifted = stored(
+                lookup(links, least_neighbours(links, "low"), "low", "left").select(
+                    high, F.coalesce(least, low).alias("low")
+                )
             )
-            lifted = materialize_as_table(lifted.distinct(), scratch)
-            links = lookup(lifted, least_neighbours(lifted, "high"), "high").select(
-                F.when(low == least, high).otherwise(low).alias("high"), least.alias("low")
+            links = stored(
+                lookup(lifted, least_neighbours(lifted, "high"), "high").select(
+                    F.when(low == least, high).otherwise(low).alias("high"), least.alias("low")
+                )
             )
-            links = materialize_as_table(links.distinct(), scratch)
         return materialize(links.select(high.alias("node"), low.alias("root")))
 
 

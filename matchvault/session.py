@@ -27,6 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_NARROW_ROWS_PER_TASK = 1_000_000
 
 
 def build_session(
@@ -56,8 +57,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
-    """The ``chosen`` folder, or without one a new folder under the shared folder."""
-    return chosen or f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """The ``chosen`` folder, or without one a new folder in ``outputs`` of the shared folder."""
+    return chosen or f"{shared_folder(spark).rstrip('/')}/outputs/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,6 +67,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` narrow rows and count them. Few rows are read back by few tasks."""
+    stored = materialize(rows)
+    count = stored.count()
+    return stored.coalesce(tasks_for(rows.sparkSession, count)), count
+
+
+def tasks_for(spark: SparkSession, narrow_rows: int) -> int:
+    """How many tasks are worth starting for so many narrow rows."""
+    return max(spark.sparkContext.defaultParallelism, narrow_rows // _NARROW_ROWS_PER_TASK)
+
+
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     """A new folder under the shared folder, for the length of a ``with`` block."""
     return temporary_folder(spark, shared_folder(spark))
