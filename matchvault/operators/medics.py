@@ -10,9 +10,11 @@ from matchvault.operators.joins import union_all
 from matchvault.operators.matches import with_result
 from matchvault.operators.ordering import top_rows, with_rank
 from matchvault.operators.players import MEDIC_FIELDS, medic_facts
-from matchvault.session import materialize
+from matchvault.session import materialize, shuffle_partitions
 from matchvault.sources.documents import parse_documents
 
+MEDICS_PER_BLOCK = 256
+
 
 def top_medics(medics: DataFrame, size: int) -> DataFrame:
     """The first ``size`` rows of the medic totals by each total and each drop rate."""
@@ -123,12 +125,21 @@ def opposing_medics(matches: DataFrame) -> DataFrame:
 def head_to_head(matches: DataFrame) -> DataFrame:
     """The record of every two people who met as opposing medics, the lesser id first.
 
-    Meetings are formed inside each match's row, without a join, and each belongs in the result.
+    Each meeting belongs in the result. Both sides of a match are cut into blocks, and the pairs of
+    blocks dealt out to tasks, so that no task gets all the meetings of a huge match.
     """
+
+    def blocks(side: str) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(side), F.lit(1)), F.lit(MEDICS_PER_BLOCK))
+        return F.explode(F.transform(starts, lambda start: F.slice(side, start, MEDICS_PER_BLOCK)))
+
     red, blue = F.col("red"), F.col("blue")
     red_first = red["steam_id"] < blue["steam_id"]
     meetings = (
         opposing_medics(matches)
+        .select("winner", blocks("red").alias("red"), "blue")
+        .select("winner", "red", blocks("blue").alias("blue"))
+        .repartition(shuffle_partitions(matches.sparkSession))
         .select("winner", F.explode("red").alias("red"), "blue")
         .select("winner", "red", F.explode("blue").alias("blue"))
         .where(~is_bot(red["steam_id"]) & ~is_bot(blue["steam_id"]))

@@ -6,7 +6,8 @@ pair. A side can have any number of players, so listing all pairs of every side
 - A regular side has at most ``REGULAR_SIDE`` players, and so a fixed number of partners per player.
 - The players of larger matches, the crowds, are grouped into cohorts of those who were in exactly
   the same crowds. Members of a cohort are interchangeable there, so shared crowds are counted
-  between cohorts. A crowd of thousands who never met elsewhere is one cohort and one row.
+  between cohorts. A crowd of thousands who never met elsewhere is one cohort and one row. Pairs of
+  cohorts are spread over tasks and reduced where they arise, never stored or shuffled.
 
 Every result is exact. Nobody is left out, whatever the size of a match.
 """
@@ -17,10 +18,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchvault.functions.arrays import count_of
 from matchvault.functions.players import is_bot, player_id
 from matchvault.operators.graphs import connected_components, iterate_over_groups
 from matchvault.operators.joins import lookup, union_all
-from matchvault.session import materialize
+from matchvault.session import materialize, tasks_for
 from matchvault.sources.documents import parse_documents
 
 REGULAR_SIDE = 16
@@ -46,19 +48,20 @@ def match_sides(matches: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TeammateNetwork:
-    """The weighted network of teammates.
+    """The weighted network of teammates. Each table grows only with the players' appearances.
 
     ``lineups``: each distinct side, with its ``members`` and the ``weight`` of its matches.
     ``partners``: the pairs ``a < b`` from regular sides with all the matches they ``shared``, of
     which ``in_crowds`` were crowds.
-    ``cohorts``: the ``cohort`` of each ``steam_id`` who was in a crowd.
-    ``cohort_links``: the crowds ``shared`` by a ``cohort`` and an ``other`` one, or itself.
+    ``cohorts``: for each ``steam_id`` who was in a crowd their ``cohort``, which is named by its
+    least member, and in how many ``crowds`` they were.
+    ``attendance``: which ``cohort`` was in which crowd's ``lineup``, and the lineup's ``weight``.
     """
 
     lineups: DataFrame
     partners: DataFrame
     cohorts: DataFrame
-    cohort_links: DataFrame
+    attendance: DataFrame
 
     @classmethod
     def of(cls, sides: DataFrame, regular_side: int = REGULAR_SIDE) -> Self:
@@ -67,32 +70,29 @@ class TeammateNetwork:
         regular, in_crowds = lineups.where(~F.col("crowd")), _members(lineups.where("crowd"))
 
         # A 128-bit fingerprint of a player's set of crowds, which may be too large to collect.
-        halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "lineup"))) for seed in (0, 1)]
-        cohorts = materialize(
-            in_crowds.groupBy("steam_id").agg(F.concat_ws("-", *halves).alias("cohort"))
+        halves = [F.bit_xor(F.xxhash64(F.lit(seed), "lineup")) for seed in (0, 1)]
+        goers = in_crowds.groupBy("steam_id").agg(
+            F.array(*halves).alias("fingerprint"), F.sum("weight").alias("crowds")
         )
-        present = in_crowds.join(cohorts, "steam_id").drop("steam_id").distinct()
-        cohort_links = materialize(
-            present.join(present.select("lineup", F.col("cohort").alias("other")), "lineup")
-            .groupBy("cohort", "other")
-            .agg(F.sum("weight").alias("shared"))
-        )
-        return cls(lineups, _partners(regular, cohorts, cohort_links), cohorts, cohort_links)
+        leaders = goers.groupBy("fingerprint").agg(F.min("steam_id").alias("cohort"))
+        cohorts = materialize(lookup(goers, leaders, "fingerprint").drop("fingerprint"))
+        leading = cohorts.where("steam_id = cohort").select("steam_id", "cohort")
+        attendance = materialize(lookup(in_crowds, leading, "steam_id").drop("steam_id"))
+        return cls(lineups, _partners(regular, cohorts, attendance), cohorts, attendance)
 
     def most_frequent(self, size: int) -> DataFrame:
         """Each player's first ``size`` teammates by shared matches, the least id first on a tie."""
         # Among those met only in crowds, a cohort's best size + 1 serve all its members, as one of
         # them may be the member itself.
-        first_members = _first(self.cohorts, "cohort", ["steam_id"], size + 1).select(
-            F.col("cohort").alias("other"), F.col("steam_id").alias("teammate_id")
-        )
+        first_members = _first(self.cohorts, ["cohort"], ["steam_id"], size + 1)
+        met = self._met_in_crowds(first_members.select("cohort", F.col("steam_id").alias("other")))
         order = [F.desc("shared"), "teammate_id"]
         columns = ["steam_id", "teammate_id", "shared"]
-        met_in_crowds = lookup(self.cohort_links, first_members, "other")
-        from_crowds = _first(met_in_crowds, "cohort", order, size + 1)
+        met = met.withColumnRenamed("other", "teammate_id")
+        from_crowds = _first(met, ["block", "cohort"], order, size + 1)
         candidates = union_all(
             [
-                _first(self._partners_both_ways(), "steam_id", order, size).select(*columns),
+                _first(self._partners_both_ways(), ["steam_id"], order, size).select(*columns),
                 lookup(self.cohorts, from_crowds, "cohort").select(*columns),
             ]
         )
@@ -101,7 +101,7 @@ class TeammateNetwork:
             .groupBy("steam_id", "teammate_id")
             .agg(F.max("shared").alias("shared"))
         )
-        return _first(distinct, "steam_id", order, size).select(
+        return _first(distinct, ["steam_id"], order, size).select(
             "steam_id",
             F.col("place").cast("long"),
             "teammate_id",
@@ -110,32 +110,68 @@ class TeammateNetwork:
 
     def teammate_counts(self) -> DataFrame:
         """Each player's number of distinct ``teammates``."""
-        sizes = self.cohorts.groupBy(F.col("cohort").alias("other")).count()
-        reach = (
-            lookup(self.cohort_links, sizes, "other")
-            .groupBy("cohort")
-            .agg((F.sum("count") - 1).alias("teammates"))
-        )
+        sizes = self.cohorts.groupBy("cohort").count().select("cohort", F.struct("*").alias("other"))
+        reach = self._met_in_crowds(sizes).groupBy("block", "cohort")
+        reach = reach.agg((F.sum("other.count") - 1).alias("teammates"))
         from_crowds = lookup(self.cohorts, reach, "cohort").select("steam_id", "teammates")
         others = self._partners_both_ways().where(F.col("in_crowds") == 0)
         counts = from_crowds.unionByName(others.select("steam_id", F.lit(1).alias("teammates")))
         return counts.groupBy("steam_id").agg(F.sum("teammates").alias("teammates"))
 
-    def spanning_links(self, min_shared: int) -> DataFrame:
-        """Edges ``(a, b)`` that connect the same players as all pairs with ``min_shared`` matches.
+    def components(self, min_shared: int) -> DataFrame:
+        """:func:`graphs.connected_components` of all pairs with ``min_shared`` matches.
 
-        Linked cohorts are joined through their least members, to which the other members are tied.
+        Cohorts with fewer crowds are set aside. Of the others' links, a pass keeps only those to
+        the least and the greatest component, which at least halves the components that can merge.
+        """
+        frequent = self.cohorts.where(F.col("crowds") >= min_shared)
+        strong = self.partners.where(F.col("shared") >= min_shared).select("a", "b")
+        roots = connected_components(strong.union(frequent.select("steam_id", "cohort")))
+        leaders = frequent.where("steam_id = cohort").select("cohort", F.col("cohort").alias("node"))
+        while not leaders.isEmpty():
+            other = F.struct("node", F.coalesce("root", "node").alias("root")).alias("other")
+            met = self._met_in_crowds(leaders.join(roots, "node", "left").select("cohort", other))
+            bridges = materialize(
+                met.where(F.col("shared") >= min_shared)
+                .groupBy("block", "cohort")
+                .agg(F.min("other.root").alias("least"), F.max("other.root").alias("greatest"))
+                .where("least <> greatest")
+                .selectExpr("cohort AS a", "explode(array(least, greatest)) AS b")
+            )
+            if bridges.isEmpty():
+                break
+            roots = connected_components(bridges.union(roots))
+        return roots
+
+    def _met_in_crowds(self, others: DataFrame) -> DataFrame:
+        """``(block, cohort, other, shared)`` among some cohorts, each known to others as ``other``.
+
+        Cohorts are dealt into blocks of about equal work, and a block gets the rosters of its
+        crowds. Pairs arise and are summed only after that shuffle, so whatever is reduced by
+        ``block`` and ``cohort`` never leaves its task as pairs.
         """
-        strong = self.cohort_links.where(F.col("shared") >= min_shared)
-        leaders = self.cohorts.groupBy("cohort").agg(F.min("steam_id").alias("b"))
-        between = lookup(strong, leaders, "cohort").select(F.col("other").alias("cohort"), "b")
-        linked_leaders = leaders.join(strong.where("cohort = other"), "cohort", "left_semi")
-        edges = [
-            self.partners.where(F.col("shared") >= min_shared),
-            lookup(between, leaders.withColumnRenamed("b", "a"), "cohort"),
-            lookup(self.cohorts.withColumnRenamed("steam_id", "a"), linked_leaders, "cohort"),
-        ]
-        return union_all(part.select("a", "b") for part in edges)
+        present = lookup(self.attendance, others, "cohort")
+        rosters = materialize(
+            present.groupBy("lineup", "weight").agg(
+                F.collect_set("cohort").alias("cohorts"), F.collect_list("other").alias("others")
+            )
+        )
+        pairs = rosters.agg(F.sum(count_of(F.col("cohorts")) * F.size("others"))).first()[0] or 0
+        blocks = tasks_for(others.sparkSession, pairs)
+
+        def block_of(cohort: Column) -> Column:
+            return F.pmod(F.xxhash64(cohort), blocks)
+
+        own = F.filter("cohorts", lambda cohort: block_of(cohort) == F.col("block"))
+        return (
+            rosters.withColumn("block", F.explode(F.array_distinct(F.transform("cohorts", block_of))))
+            .withColumn("cohorts", own)
+            .repartition(blocks, "block")
+            .select("block", "weight", "others", F.explode("cohorts").alias("cohort"))
+            .select("block", "weight", "cohort", F.explode("others").alias("other"))
+            .groupBy("block", "cohort", "other")
+            .agg(F.sum("weight").alias("shared"))
+        )
 
     def _partners_both_ways(self) -> DataFrame:
         directions = "stack(2, a, b, b, a) AS (steam_id, teammate_id)"
@@ -148,7 +184,7 @@ def player_circles(
     """Each person's circle: all who can be reached over pairs with ``min_shared`` matches."""
     sides = materialize(match_sides(matches))
     people = sides.select(F.explode("everyone").alias("steam_id")).distinct()
-    stars = connected_components(TeammateNetwork.of(sides, regular_side).spanning_links(min_shared))
+    stars = TeammateNetwork.of(sides, regular_side).components(min_shared)
     roots = stars.select(F.col("node").alias("steam_id"), F.col("root").alias("circle_id"))
     sizes = roots.groupBy("circle_id").agg((F.count("*") + 1).alias("circle_size"))
     placed = people.join(roots, "steam_id", "left").withColumn(
@@ -206,24 +242,30 @@ def _members(lineups: DataFrame) -> DataFrame:
     return lineups.select("lineup", "weight", F.explode("members").alias("steam_id"))
 
 
-def _partners(regular: DataFrame, cohorts: DataFrame, cohort_links: DataFrame) -> DataFrame:
+def _partners(regular: DataFrame, cohorts: DataFrame, attendance: DataFrame) -> DataFrame:
     def pairs_of(lineups: DataFrame) -> DataFrame:
         numbered = lineups.select("*", F.posexplode("members").alias("place", "a"))
         later = F.slice("members", F.col("place") + 2, F.size("members"))
         return numbered.withColumn("b", F.explode(later))
 
+    goer = F.struct("crowds", "steam_id", "cohort")
     crowd_goers = (
-        _members(regular)
-        .join(cohorts, "steam_id")
+        lookup(_members(regular), cohorts, "steam_id")
         .groupBy("lineup")
-        .agg(F.sort_array(F.collect_list(F.struct("steam_id", "cohort"))).alias("members"))
+        .agg(F.sort_array(F.collect_list(goer)).alias("members"))
+    )
+    # Of each pair, the one who was in fewer crowds comes first, and theirs are looked through.
+    pairs = pairs_of(crowd_goers).selectExpr(
+        "least(a.steam_id, b.steam_id) AS a",
+        "greatest(a.steam_id, b.steam_id) AS b",
+        "a.cohort",
+        "b.cohort AS other",
     )
+    attended = attendance.select("lineup", F.col("cohort").alias("other"))
     also_in_crowds = (
-        pairs_of(crowd_goers)
-        .selectExpr("a.steam_id AS a", "b.steam_id AS b", "a.cohort", "b.cohort AS other")
-        .distinct()
-        .join(cohort_links, ["cohort", "other"])
-        .selectExpr("a", "b", "shared", "shared AS in_crowds")
+        lookup(pairs.distinct(), attendance, "cohort")
+        .join(attended, ["lineup", "other"], "left_semi")
+        .selectExpr("a", "b", "weight AS shared", "weight AS in_crowds")
     )
     return (
         pairs_of(regular)
@@ -234,7 +276,7 @@ def _partners(regular: DataFrame, cohorts: DataFrame, cohort_links: DataFrame) -
     )
 
 
-def _first(rows: DataFrame, key: str, order: list[Column | str], size: int) -> DataFrame:
+def _first(rows: DataFrame, keys: list[str], order: list[Column | str], size: int) -> DataFrame:
     """The first rows of each key, with their ``place``. Spark trims before the shuffle too."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= size)
