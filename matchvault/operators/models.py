@@ -125,7 +125,7 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
     """How well the score separates the two labels; ``None`` if the rows lack one of them."""
     if not _has_both(rows, label):
         return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0)
     return evaluator.evaluate(rows.select(score, F.col(label).cast("double")))
 
 
