@@ -11,10 +11,12 @@ from matchvault.operators.snapshots import is_ranked
 from matchvault.session import materialize
 
 _GRAM_LENGTH = 3
+# So many bytes of a term weigh as much as a narrow row in a broadcast.
+_BYTES_PER_ROW = 16
 # Keeps a product such as 0.6 * 35 from being rounded up past a whole number.
 _ROUNDING_SLACK = 1e-9
 
-# How each kind of pattern is matched. Wildcard patterns use % and _, and cover the whole name.
+# How each kind of pattern is matched. Wildcards cover the whole name; only % and _ are special.
 PATTERN_KINDS = {"wildcard": F.like, "wildcard_any_case": F.ilike, "regex": F.rlike}
 
 
@@ -22,28 +24,35 @@ def names_containing(aliases: DataFrame, searches: DataFrame) -> DataFrame:
     """For each search, the aliases that contain its ``term`` in any case. No character is special.
 
     A name can contain a term only if it contains the term's first few characters. Those are the
-    join key, and the whole term is then checked against the whole name.
+    join key, and the whole term is then checked against the whole name. Each distinct name and term
+    takes part once, and a name's substrings carry only its number.
     """
     terms = searches.where(F.col("term") != "").select("search_id", F.lower("term").alias("term"))
+    probes = materialize(terms.select("term").distinct())
+    size = probes.agg(F.sum(F.ceil(F.octet_length("term") / _BYTES_PER_ROW))).first()[0] or 0
+    probes = broadcast_if_few(probes.withColumn("gram", F.substring("term", 1, _GRAM_LENGTH)), size)
+
     folded = F.col("folded")
+    aliases = materialize(aliases.select("steam_id", "name", "count", F.lower("name").alias("folded")))
+    names = aliases.select(folded).distinct().withColumn("number", F.monotonically_increasing_id())
+    names = materialize(names)
     grams = F.concat(*[substrings(folded, length + 1) for length in range(_GRAM_LENGTH)])
-    return (
-        aliases.withColumn("folded", F.lower("name"))
-        .withColumn("gram", F.explode(grams))
-        .join(terms.withColumn("gram", F.substring("term", 1, _GRAM_LENGTH)), "gram")
-        .where(folded.contains(F.col("term")))
-        .select("search_id", "steam_id", "name", "count")
+    candidates = lookup(names.select("number", F.explode(grams).alias("gram")), probes, "gram")
+    found = candidates.join(names, "number").where(folded.contains(F.col("term")))
+    return lookup(aliases, found.join(terms, "term"), "folded").select(
+        "search_id", "steam_id", "name", "count"
     )
 
 
 def names_matching(aliases: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     """The aliases that each pattern matches. ``patterns`` is keyed by ``PATTERN_KINDS``."""
-    hits = [
-        F.when(PATTERN_KINDS[kind](F.col("name"), F.lit(pattern)), kind)
-        for kind, pattern in patterns.items()
-    ]
-    kinds = F.explode(F.array_compact(F.array(*hits))).alias("search_kind")
-    return aliases.select(kinds, "steam_id", "name", "count")
+
+    def hit(kind: str, pattern: str) -> Column:
+        literal_backslashes = pattern if kind == "regex" else pattern.replace("\\", "\\\\")
+        return F.when(PATTERN_KINDS[kind](F.col("name"), F.lit(literal_backslashes)), kind)
+
+    hits = F.array_compact(F.array(*[hit(*pattern) for pattern in patterns.items()]))
+    return aliases.select(F.explode(hits).alias("search_kind"), "steam_id", "name", "count")
 
 
 def similar_names(aliases: DataFrame, searches: DataFrame, threshold: float) -> DataFrame:
