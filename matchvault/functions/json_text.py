@@ -9,7 +9,7 @@ by level. These expressions mirror the schema, so they are generated from it as
 reaches the JVM in one call instead of several thousand.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from pyspark.sql.types import (
 MAY_BE_QUOTED = {"may_be_quoted": True}
 
 _STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+# Spark's parser refuses text that is nested deeper.
+_MAX_DEPTH = 1000
 
 # Read as text, the string "7" and the number 7 look alike. The level-by-level reader therefore
 # works on a "marked" copy of the document, in which every string and key starts with a tilde.
@@ -79,6 +81,38 @@ def has_mistyped_value(column: str, schema: StructType) -> Column:
     return F.expr(f"({_mistyped(_mark(column), schema)}) IS TRUE")
 
 
+def value_paths(column: str, keyed_by_data: Sequence[str]) -> Column:
+    """An array with ``<type> <path>`` for each JSON value of a text column, at any depth.
+
+    The text itself is ``$``. An element adds ``[]`` and a member ``.`` and its key, or ``.*`` in
+    the objects whose path is among ``keyed_by_data``. The text is taken apart one level per step.
+    """
+    kind = (
+        "CASE substr(v.text, 1, 1) WHEN '{' THEN 'object ' WHEN '[' THEN 'array ' "
+        "WHEN '~' THEN 'string ' WHEN 't' THEN 'boolean ' WHEN 'f' THEN 'boolean ' "
+        "ELSE IF(v.text IS NULL, 'null ', 'number ') END"
+    )
+    is_keyed = " OR ".join(f"v.path = '{path}'" for path in keyed_by_data) or "false"
+    key = f"IF({is_keyed}, '*', substr(m.key, 2))"
+    member = f"named_struct('path', concat(v.path, '.', {key}), 'text', m.value)"
+    element = "named_struct('path', concat(v.path, '[]'), 'text', item)"
+    inner = (
+        f"CASE substr(v.text, 1, 1) WHEN '{{' THEN transform({_entries('v.text')}, m -> {member}) "
+        f"WHEN '[' THEN transform({_from_json('v.text', 'array<string>')}, item -> {element}) END"
+    )
+    step = (
+        f"named_struct('level', flatten(array_compact(transform(s.level, v -> {inner}))), "
+        f"'found', concat(s.found, transform(s.level, v -> concat({kind}, v.path))))"
+    )
+    whole = _from_json(f"concat('[', {_mark(column)}, ']')", "array<string>")
+    start = (
+        f"CAST(struct(transform({whole}, text -> struct('$', text)), array()) AS "
+        "struct<level: array<struct<path: string, text: string>>, found: array<string>>)"
+    )
+    steps = f"sequence(0, least({_MAX_DEPTH}, octet_length({column})))"
+    return F.expr(f"aggregate({steps}, {start}, (s, n) -> IF(size(s.level) > 0, {step}, s)).found")
+
+
 def _from_json(text: str, ddl: str, *options: str) -> str:
     return f"from_json({text}, '{ddl}', map({', '.join([_STANDARD_JSON, *options])}))"
 
