@@ -2,10 +2,11 @@
 
 import re
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cache, partial
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -13,12 +14,12 @@ from matchvault.functions.classes import CLASSES, METRICS
 from matchvault.functions.maps import STOPWATCH_PATTERN, VERSION_SUFFIX_PATTERN
 from matchvault.functions.players import OLD_KEY_PATTERN
 from matchvault.functions.scoring import TEAMS
-from matchvault.operators import matches, players
+from matchvault.operators import matches, players, snapshots
 from matchvault.operators.profiles import medic_and_alias_totals
-from matchvault.operators.snapshots import all_snapshots
 from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
-from matchvault.session import run_together
 from matchvault.sources.documents import DOCUMENT, parse_documents
+from matchvault.storage import holdings
+from matchvault.storage.table import all_rows
 from matchvault.storage.warehouse import Warehouse
 
 # The type of the column ``doc`` of the view ``matches``, which the functions take.
@@ -26,58 +27,82 @@ _DOC = StructType([*DOCUMENT.fields, StructField("has_rounds", BooleanType())])
 # Views belong to the whole session, which threads may share.
 _REGISTERING = threading.RLock()
 
+# Relations by name. Each is built only when it is registered, as some take a scan of the archive.
+Relations = Mapping[str, Callable[[], DataFrame]]
+
+
+def archive_relations(raw: DataFrame) -> Relations:
+    """All relations of a table of documents, as text or typed. Player totals share one parse."""
+    totals = cache(lambda: medic_and_alias_totals(raw))
+    medics, aliases = (lambda: totals()[0]), (lambda: totals()[1])
+    names = cache(lambda: snapshots.preferred_names(aliases()))
+    return _document_views(lambda: raw) | {
+        MEDIC_TOTALS.name: medics,
+        ALIAS_TOTALS.name: aliases,
+        MAP_TOTALS.name: lambda: MAP_TOTALS.of(raw),
+        "user_names": names,
+        "ranked_medic_stats": lambda: snapshots.leaderboard(
+            snapshots.named_medics(medics(), names())
+        ),
+        "medic_names": lambda: snapshots.medic_aliases(aliases(), medics()),
+        "global_stats": lambda: snapshots.global_totals(medics()),
+    }
 
-def archive_relations(raw: DataFrame) -> dict[str, DataFrame]:
-    """All relations of a table of documents. Its player totals and snapshots are computed now."""
-
-    def of_players() -> dict[str, DataFrame]:
-        medics, aliases = medic_and_alias_totals(raw)
-        totals = {MEDIC_TOTALS.name: medics, ALIAS_TOTALS.name: aliases}
-        return totals | all_snapshots(medics, aliases)
-
-    def of_matches() -> dict[str, DataFrame]:
-        return _document_views(raw) | {MAP_TOTALS.name: MAP_TOTALS.of(raw)}
 
-    computed, declared = run_together(raw.sparkSession, of_players, of_matches)
-    return computed | declared
+def warehouse_relations(warehouse: Warehouse) -> Relations:
+    """All relations of a warehouse, with its stored index, totals, snapshots and registry."""
+    stored = {kept.name: partial(warehouse.totals.read, kept) for kept in warehouse.totals.tables}
+    stored |= {name: partial(all_rows, rows) for name, rows in warehouse.snapshots.read().items()}
+    stored |= {"match_index": warehouse.archive.index, "vanity_urls": warehouse.registry.read}
+    return _document_views(cache(warehouse.archive.read)) | stored
 
 
-def warehouse_relations(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """All relations of a warehouse as it is now, with its stored totals and snapshots."""
-    totals = {totals.name: table.read() for totals, table in warehouse.totals.tables.items()}
-    return _document_views(warehouse.archive.read()) | totals | warehouse.snapshots.read()
+def folder_relations(spark: SparkSession, folder: str) -> Relations:
+    """All relations of a data folder or a warehouse."""
+    if warehouse := holdings.warehouse_at(spark, folder):
+        return warehouse_relations(warehouse)
+    return {
+        **archive_relations(holdings.read_matches(spark, folder)),
+        "match_index": partial(holdings.read_index, spark, folder),
+        "vanity_urls": partial(holdings.read_addresses, spark, folder),
+    }
 
 
-def register(spark: SparkSession, relations: Mapping[str, DataFrame]) -> None:
+def register(spark: SparkSession, relations: Relations) -> None:
     """Define the relations as temporary views, and the functions of ``functions/rules.sql``.
 
-    Catalyst inlines the functions, so they cost no more than the expressions they stand for.
+    Catalyst inlines the functions, so they cost no more than the expressions they stand for. From
+    now on the session's variants take the last of repeated keys, as the archive does.
     """
     with _REGISTERING:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         for name, definition in _function_definitions().items():
             if not spark.catalog.functionExists(name):
                 spark.sql(definition)
-        for name, rows in relations.items():
-            rows.createOrReplaceTempView(name)
+        for name, build in relations.items():
+            build().createOrReplaceTempView(name)
 
 
-def query(spark: SparkSession, relations: Mapping[str, DataFrame], statement: str) -> DataFrame:
-    """Register the relations and bind a statement to them, whatever other threads register."""
+def query(spark: SparkSession, relations: Relations, statement: str) -> DataFrame:
+    """Register the relations that a statement names and bind it, whatever other threads do."""
+    words = set(re.findall(r"\w+", statement.lower()))
     with _REGISTERING:
-        register(spark, relations)
+        register(spark, {name: build for name, build in relations.items() if name in words})
         return spark.sql(statement)
 
 
-def _document_views(raw: DataFrame) -> dict[str, DataFrame]:
-    json = F.try_parse_json("body").alias("json")
+def _document_views(raw: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    def json() -> list[Column]:
+        return [F.try_parse_json("body").alias("json")] if "body" in raw().columns else []
+
     doc = F.struct(*_DOC.names).alias("doc")
     return {
-        "logs_raw": raw.select("*", json),
-        "matches": parse_documents(raw).select("log_id", "stored_at", json, doc),
-        "log_medic_stats": players.medic_facts(raw),
-        "log_player_names": players.name_facts(raw),
-        "log_class_stats": players.medic_outcome_facts(raw),
-        "log_map_stats": matches.match_facts(raw),
+        "logs_raw": lambda: raw().select("*", *json()),
+        "matches": lambda: parse_documents(raw()).select("log_id", "stored_at", *json(), doc),
+        "log_medic_stats": lambda: players.medic_facts(raw()),
+        "log_player_names": lambda: players.name_facts(raw()),
+        "log_class_stats": lambda: players.medic_outcome_facts(raw()),
+        "log_map_stats": lambda: matches.match_facts(raw()),
     }
 
 

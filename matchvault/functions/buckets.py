@@ -1,5 +1,8 @@
 """The id buckets by which documents and text logs are filed."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,17 @@ def bucket(log_id: Column, size: int) -> Column:
     return log_id - log_id % size
 
 
+def bucket_column(size: int) -> str:
+    """The name of a column that holds buckets of this size."""
+    return "bucket_1m" if size == OUTER_BUCKET else f"bucket_{size}"
+
+
+def bucket_sizes(columns: Iterable[str]) -> dict[str, int]:
+    """The size that each :func:`bucket_column` among some columns stands for."""
+    found = filter(None, (re.fullmatch("bucket_(1m|[0-9]+)", name) for name in columns))
+    return {name[0]: OUTER_BUCKET if name[1] == "1m" else int(name[1]) for name in found}
+
+
 def bucket_folder(log_id: Column) -> Column:
     """The two-level folder of an id: 3456789 gives ``3000000/3456000``."""
     return F.format_string("%07d/%07d", bucket(log_id, OUTER_BUCKET), bucket(log_id, INNER_BUCKET))

@@ -9,5 +9,5 @@ def ratio(amount: Column, divisor: Column, exact: bool = False) -> Column:
     if exact:
         quotient = amount.cast("decimal(19,0)") / divisor.cast("decimal(19,0)")
     else:
-        quotient = amount / divisor
+        quotient = amount.cast("double") / divisor.cast("double")
     return F.when(divisor == 0, 0).otherwise(quotient)

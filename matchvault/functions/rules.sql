@@ -43,6 +43,10 @@ RETURN drops IS NOT NULL AND greatest(drops, ubers) > 0;
 CREATE OR REPLACE TEMPORARY FUNCTION dpx(amount BIGINT, divisor BIGINT) RETURNS DOUBLE
 RETURN IF(divisor = 0, 0, amount / divisor);
 
+-- The same to 19 decimal places.
+CREATE OR REPLACE TEMPORARY FUNCTION exact_dpx(amount BIGINT, divisor BIGINT) RETURNS DECIMAL(38,19)
+RETURN IF(divisor = 0, 0, CAST(amount AS DECIMAL(19,0)) / CAST(divisor AS DECIMAL(19,0)));
+
 CREATE OR REPLACE TEMPORARY FUNCTION clean_map_name(raw_map STRING) RETURNS STRING
 RETURN regexp_replace(raw_map, r'{version_suffix}', '');
 

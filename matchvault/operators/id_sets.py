@@ -1,35 +1,35 @@
 """Picking some matches out of a far larger table without reading or shuffling all of it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchvault.functions.buckets import INNER_BUCKET, OUTER_BUCKET, bucket
+from matchvault.functions.buckets import bucket, bucket_sizes
 from matchvault.operators.joins import are_few, lookup
 
+LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 # How many id ranges are still worth handing to the Parquet reader one by one.
 MAX_SPANS = 256
+# A batch is described by its extent in each stretch of so many ids, which is a few row groups.
+_IDS_PER_STRETCH = 50_000
 
 Span = tuple[int, int]
 
 
 def between_ids(rows: DataFrame, first: int, last: int) -> DataFrame:
-    """The rows of an inclusive id range."""
-    return within_spans(rows, [(first, last)])
+    """The rows of an inclusive id range. Other buckets and row groups are not read."""
+    for column, size in bucket_sizes(rows.columns).items():
+        rows = rows.where(_in_any(column, [(_bucket_of(first, size), _bucket_of(last, size))]))
+    return rows.where(_in_any("log_id", [(first, last)]))
 
 
-def within_spans(rows: DataFrame, spans: Sequence[Span]) -> DataFrame:
-    """The rows of some inclusive id ranges. Other buckets and row groups are not read."""
-    picked = rows.where(_in_any("log_id", spans))
-    if "bucket_1m" not in rows.columns:
-        return picked
-    # A bucket lies less than its size from each of its ids, towards zero.
-    reach = OUTER_BUCKET - 1
-    buckets = [(first - reach * (first > 0), last + reach * (last < 0)) for first, last in spans]
-    return picked.where(_in_any("bucket_1m", buckets))
+def among_values(column: str, values: Iterable[int]) -> str:
+    """A filter for any number of integers, as text, which reaches the JVM in one call."""
+    listed = ", ".join(f"{value:d}L" for value in sorted(set(values)))
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 @dataclass(frozen=True)
@@ -42,26 +42,37 @@ class IdSet:
 
     @classmethod
     def of(cls, batch: DataFrame) -> Self:
-        """The ``log_id`` values of a batch, which is read again by every pick.
-
-        A batch has a span in each thousand ids that it touches, or if those are too many a single
-        span over all of them.
-        """
-        extent = [F.min("log_id"), F.max("log_id"), F.count("*")]
-        thousands = batch.groupBy(bucket(F.col("log_id"), INNER_BUCKET).alias("thousand"))
-        parts = thousands.agg(*extent).drop("thousand").take(MAX_SPANS + 1)
-        if len(parts) > MAX_SPANS:
-            parts = [batch.agg(*extent).first()]
-        spans = sorted((first, last) for first, last, _ in parts)
+        """The ``log_id`` values of a batch, which is read again by every pick."""
+        stretches = batch.groupBy(bucket(F.col("log_id"), _IDS_PER_STRETCH))
+        parts = stretches.agg(F.min("log_id"), F.max("log_id"), F.count("*")).collect()
+        spans = sorted((first, last) for _, first, last, _ in parts)
         return cls(batch.select("log_id"), spans, sum(count for *_, count in parts))
 
     def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the ids. They are shuffled only if the batch is huge."""
-        nearby = within_spans(rows, self.spans)
+        """The rows with one of the ids, read from only the buckets that hold one.
+
+        They are shuffled only if the batch is huge.
+        """
+        for column, size in bucket_sizes(rows.columns).items():
+            ends = [(_bucket_of(first, size), _bucket_of(last, size)) for first, last in self.spans]
+            touched = (n for first, last in ends for n in range(first, last + 1, size))
+            rows = rows.where(among_values(column, touched))
+        nearby = rows.where(_in_any("log_id", _fewer(self.spans)))
         if are_few(self.count):
             return nearby.join(F.broadcast(self.ids), "log_id", "left_semi")
         return lookup(nearby, self.ids.distinct(), "log_id", "left_semi")
 
 
+def _bucket_of(log_id: int, size: int) -> int:
+    return log_id - log_id % (size if log_id >= 0 else -size)
+
+
+def _fewer(spans: Sequence[Span]) -> list[Span]:
+    """At most ``MAX_SPANS`` spans that cover these and leave their widest gaps open."""
+    by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+    cuts = sorted({0, *by_gap[: MAX_SPANS - 1], len(spans)})
+    return [(spans[start][0], spans[end - 1][1]) for start, end in zip(cuts, cuts[1:])]
+
+
 def _in_any(column: str, spans: Sequence[Span]) -> str:
     return " OR ".join(f"{column} >= {a:d} AND {column} <= {b:d}" for a, b in spans) or "false"

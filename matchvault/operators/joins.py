@@ -41,6 +41,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) ->
     return picked.select(*[name if name in keys else f"picked.{name}" for name in rows.columns])
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the parts, whose columns are matched by name."""
-    return reduce(lambda rows, part: rows.unionByName(part), parts)
+def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of the parts, whose columns are matched by name. Missing ones may become null."""
+    return reduce(lambda rows, part: rows.unionByName(part, allow_missing), parts)

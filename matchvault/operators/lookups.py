@@ -9,49 +9,60 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 from matchvault.functions.arrays import first_of_runs
 from matchvault.functions.maps import clean_map
 from matchvault.functions.players import medic_keys, player_id, player_ids
-from matchvault.operators.joins import lookup
-from matchvault.operators.players import each_player, rosters
-from matchvault.session import materialize
+from matchvault.operators.joins import broadcast_if_few, lookup
+from matchvault.operators.players import each_player
+from matchvault.session import materialize, materialize_counted
 from matchvault.sources.documents import PLAYER, parse_documents, with_json_fields
 
+# What matches are looked up by. Players are listed by id, and medics as the match spells them.
+INDEX_FIELDS = {
+    "success": "string",
+    "map": "string",
+    "players": "array<string>",
+    "medics": "array<string>",
+}
+
 
 def requested_ids(requests: DataFrame) -> DataFrame:
     """The distinct ``steam_id`` values in the requests' lists, exactly as given."""
     return requests.select(F.explode("steam_ids").alias("steam_id")).dropna().distinct()
 
 
-def match_index(matches: DataFrame) -> DataFrame:
-    """One narrow row per match with all that matches are looked up by.
-
-    Once it is stored, :func:`containing_all` and :func:`find_rows` answer requests from it without
-    parsing a document.
-    """
+def with_index(matches: DataFrame) -> DataFrame:
+    """Add the ``INDEX_FIELDS``. ``players`` is null exactly if a row has no document."""
     players = F.col("players")
+    exists = F.col("body").isNotNull() if "body" in matches.columns else F.lit(True)
     fields = ("success", "info.map", "players.ubers", "players.drops")
     return parse_documents(matches, fields).select(
-        "log_id",
+        *matches.drop(*INDEX_FIELDS).columns,
         "success",
         clean_map(F.col("info.map")).alias("map"),
-        player_ids(players).alias("players"),
+        F.when(exists, player_ids(players)).alias("players"),
         medic_keys(players).alias("medics"),
     )
 
 
-def matches_with_players(matches: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the matches in which all its player ids took part."""
-    players = materialize(rosters(matches).select("log_id", "players"))
-    return containing_all(players, "players", requests)
+def match_index(matches: DataFrame) -> DataFrame:
+    """One narrow row per match with all that matches are looked up by.
+
+    Once it is stored, requests are answered from it without parsing a document.
+    """
+    return with_index(matches).select("log_id", *INDEX_FIELDS)
+
 
+def matches_with_players(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request, the matches of an index in which all its player ids took part."""
+    return containing_all(index, "players", requests)
 
-def matches_with_medics(
-    matches: DataFrame, requests: DataFrame, corrected: bool = False
-) -> DataFrame:
-    """For each request, the matches in which all its keys held a charge.
+
+def matches_with_medics(index: DataFrame, requests: DataFrame, corrected: bool = False) -> DataFrame:
+    """For each request, the matches of an index in which all its keys held a charge.
 
     Keys are compared as the match spells them, or with ``corrected`` as player ids.
     """
-    medics = materialize(rosters(matches, corrected).select("log_id", "medics"))
-    return containing_all(medics, "medics", requests)
+    if corrected:
+        index = index.withColumn("medics", F.transform("medics", player_id))
+    return containing_all(index, "medics", requests)
 
 
 def matches_with_entry(
@@ -65,14 +76,20 @@ def matches_with_entry(
     return lookup(entries.select("player_key", "log_id"), keys, "player_key", "left_semi")
 
 
-def stat_history(raw: DataFrame, players: DataFrame, stats: Sequence[str]) -> DataFrame:
+def stat_history(matches: DataFrame, players: DataFrame, stats: Sequence[str]) -> DataFrame:
     """The ``stats`` of each ``steam_id`` in each of their matches, whichever way it spells them.
 
     Any field of a player's entry can be asked for; those that the schema doesn't declare come as
-    text. Of several spellings in one match the shortest counts, then the least.
+    text, and need the JSON ``body``. Of several spellings in one match the shortest counts, then
+    the least.
     """
     declared = {field.name: field for field in PLAYER}
     entry = StructType([declared.get(name, StructField(name, StringType())) for name in stats])
+    if declared.keys() >= set(stats):
+        parsed = parse_documents(matches, [f"players.{name}" for name in stats])
+    else:
+        schema = StructType().add("players", MapType(StringType(), entry))
+        parsed = with_json_fields(matches.select("log_id", "body"), schema)
 
     def sortable(player: Column) -> Column:
         return F.struct(
@@ -83,10 +100,8 @@ def stat_history(raw: DataFrame, players: DataFrame, stats: Sequence[str]) -> Da
         )
 
     entries = F.sort_array(F.transform(F.map_entries("players"), sortable))
-    history = (
-        with_json_fields(raw, StructType().add("players", MapType(StringType(), entry)))
-        .select("log_id", F.inline(first_of_runs(entries, "steam_id")))
-        .select("steam_id", "log_id", "player_key", "stats.*")
+    history = parsed.select("log_id", F.inline(first_of_runs(entries, "steam_id"))).select(
+        "steam_id", "log_id", "player_key", *[F.col("stats")[name].alias(name) for name in stats]
     )
     return lookup(history, players, "steam_id", "left_semi")
 
@@ -140,9 +155,12 @@ def containing_all(lists: DataFrame, column: str, requests: DataFrame) -> DataFr
 
     Joining on every requested id would pair each request for a busy player with all that player's
     matches. Instead each distinct request is joined on its rarest id alone, and only those matches
-    are checked for the rest. ``lists`` is read three times, and should be stored or materialized.
+    are checked for the rest. ``lists`` is read once, and cut down to the requested ids as it is.
     """
-    appearances = lists.select("log_id", F.explode(F.array_distinct(column)).alias("steam_id"))
+    everyone = lists.select("log_id", F.explode(F.array_distinct(column)).alias("steam_id"))
+    requested = broadcast_if_few(*materialize_counted(requested_ids(requests)))
+    appearances = materialize(lookup(everyone, requested, "steam_id", "left_semi"))
+    present = appearances.groupBy("log_id").agg(F.collect_list("steam_id").alias(column))
     frequencies = appearances.groupBy("steam_id").count()
 
     ids = F.col("steam_ids")
@@ -160,7 +178,7 @@ def containing_all(lists: DataFrame, column: str, requests: DataFrame) -> DataFr
     )
     found = (
         appearances.join(rarest, "steam_id")
-        .join(lists, "log_id")
+        .join(present, "log_id")
         .where(F.forall("wanted", lambda steam_id: F.array_contains(column, steam_id)))
     )
     return found.select("wanted", "log_id").join(wanted, "wanted").select("lookup_id", "log_id")

@@ -54,8 +54,8 @@ def medic_aliases(
 
 
 def global_totals(medics: DataFrame) -> DataFrame:
-    """One row of sums over all medics, or of nulls if there are none."""
-    return medics.agg(*[F.sum(m).alias(m) for m in ("drops", "ubers", "games", "medic_time")])
+    """One row of sums over all medics, null if there are none or a sum overflows."""
+    return medics.agg(*[F.try_sum(m).alias(m) for m in ("drops", "ubers", "games", "medic_time")])
 
 
 def all_snapshots(medics: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]:

@@ -32,6 +32,9 @@ class Totals:
     ``contributions`` turns matches into rows of ``keys`` and ``measures``, reading only ``fields``
     of the documents. The first measure counts those rows. ``rates`` are quotients of two measures,
     which are worked out anew whenever the sums change.
+
+    A document may put any 64-bit number into the ``unchecked`` measures. So these are summed and
+    stored as wide decimals, and become bigints only in :meth:`for_readers`.
     """
 
     name: str
@@ -39,6 +42,7 @@ class Totals:
     measures: tuple[str, ...]
     fields: tuple[str, ...]
     contributions: Callable[[DataFrame], DataFrame]
+    unchecked: tuple[str, ...]
     rates: tuple[Rate, ...] = ()
 
     @property
@@ -48,17 +52,30 @@ class Totals:
 
     @property
     def schema(self) -> str:
-        """The table's columns as DDL."""
+        """The stored table's columns as DDL."""
         return ", ".join(
             [f"{key} string" for key in self.keys]
-            + [f"{measure} bigint" for measure in self.measures]
+            + [f"{measure} {self._stored_type(measure)}" for measure in self.measures]
             + [f"{rate.name} double" for rate in self.rates]
         )
 
     def of(self, matches: DataFrame) -> DataFrame:
         """The table for these matches."""
+        return self.for_readers(self.to_store(matches))
+
+    def to_store(self, matches: DataFrame) -> DataFrame:
+        """The same with the columns of :attr:`schema`."""
         return self.with_rates(self.change(matches))
 
+    def for_readers(self, sums: DataFrame) -> DataFrame:
+        """The sums as bigints. One that doesn't fit is null, and is found by :meth:`overflowed`."""
+        return sums.withColumns({name: F.col(name).try_cast("bigint") for name in self.unchecked})
+
+    def overflowed(self, sums: DataFrame) -> DataFrame:
+        """The rows with a sum that doesn't fit a bigint, with their exact values."""
+        too_large = [f"{name} NOT BETWEEN {-(2**63)} AND {2**63 - 1}" for name in self.unchecked]
+        return sums.where(" OR ".join(too_large))
+
     def with_rates(self, sums: DataFrame, exact: bool = False) -> DataFrame:
         """Add the rates to rows that have the measures; as decimals if ``exact``."""
         rates = {name: ratio(F.col(of), F.col(per), exact) for name, of, per in self.rates}
@@ -66,10 +83,14 @@ class Totals:
 
     def change(self, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """By how much the sums move when some documents are added and others taken back."""
-        rows = self.contributions(added)
+
+        def signed(matches: DataFrame, sign: str) -> DataFrame:
+            amounts = [f"{sign}CAST({m} AS {self._stored_type(m)}) AS {m}" for m in self.measures]
+            return self.contributions(matches).selectExpr(*self.keys, *amounts)
+
+        rows = signed(added, "")
         if removed is not None:
-            negated = [f"-{measure} AS {measure}" for measure in self.measures]
-            rows = rows.unionByName(self.contributions(removed).selectExpr(*self.keys, *negated))
+            rows = rows.unionByName(signed(removed, "-"))
         return self._add_up(rows)
 
     def merge(self, sums: DataFrame) -> DataFrame:
@@ -87,6 +108,9 @@ class Totals:
         compared = after.join(earlier, list(self.keys), "left")
         return compared.select(*after.columns, outcome.alias("outcome"))
 
+    def _stored_type(self, measure: str) -> str:
+        return "decimal(38,0)" if measure in self.unchecked else "bigint"
+
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = [F.expr(f"sum({measure}) AS {measure}") for measure in self.measures]
         return rows.groupBy(*self.keys).agg(*sums)
@@ -124,6 +148,7 @@ MEDIC_TOTALS = Totals(
     measures=("games", "heals", "drops", "ubers", "medic_time"),
     fields=MEDIC_FIELDS,
     contributions=_medic_contributions,
+    unchecked=("heals", "drops", "ubers", "medic_time"),
     rates=(
         Rate("dpu", of="drops", per="ubers"),
         Rate("dps", of="drops", per="medic_time"),
@@ -136,6 +161,7 @@ ALIAS_TOTALS = Totals(
     measures=("count", "use_time"),
     fields=NAME_FIELDS,
     contributions=_alias_contributions,
+    unchecked=("use_time",),
 )
 MAP_TOTALS = Totals(
     name="map_stats",
@@ -153,5 +179,6 @@ MAP_TOTALS = Totals(
     ),
     fields=MATCH_FACT_FIELDS,
     contributions=_map_contributions,
+    unchecked=("red_score", "blue_score", "play_time"),
 )
 ALL_TOTALS = (MEDIC_TOTALS, ALIAS_TOTALS, MAP_TOTALS)

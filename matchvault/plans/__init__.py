@@ -4,5 +4,6 @@
 also take ``out``, the folder to store it in. It defaults to a new folder under the session's
 ``spark.checkpoint.dir``; pass the same ``out`` again to carry on from an earlier run. Jobs that
 merge changes into stored state take ``logs_raw`` for where that state began, and expect it to stay
-as it was.
+as it was. Jobs that only read may be given a warehouse in place of ``data_dir``; see
+:mod:`matchvault.storage.holdings`.
 """

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault import catalog
-from matchvault.sources.tables import read_archive, read_table
 
 MEDIC_MAP_REPORT = """
 WITH games AS (
@@ -57,12 +56,9 @@ LEFT JOIN vanity_urls USING (steam_id)
 
 def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = CHARGE_BUILD_TIMES) -> DataFrame:
     """Run any statement over the archive, its facts, totals and snapshots, and the registry."""
-    relations = catalog.archive_relations(read_archive(spark, data_dir))
-    relations["vanity_urls"] = read_table(spark, data_dir, "vanity_urls")
-    return catalog.query(spark, relations, statement)
+    return catalog.query(spark, catalog.folder_relations(spark, data_dir), statement)
 
 
 def sql_medic_map_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ranked medic does on each map."""
-    relations = catalog.archive_relations(read_archive(spark, data_dir))
-    return catalog.query(spark, relations, MEDIC_MAP_REPORT)
+    return adhoc_sql(spark, data_dir, MEDIC_MAP_REPORT)

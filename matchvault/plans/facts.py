@@ -1,10 +1,10 @@
-"""Jobs that flatten the archive. Each is one scan with no shuffle."""
+"""Jobs that flatten the archive. Each is one scan, and only the census shuffles its counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchvault.operators import matches, players
+from matchvault.operators import census, matches, players
 from matchvault.sources.documents import parse_documents
-from matchvault.sources.tables import read_archive
+from matchvault.storage.holdings import read_matches
 from matchvault.storage.table import publish
 
 
@@ -13,60 +13,65 @@ def document_parse(spark: SparkSession, data_dir: str, out: str | None = None) -
 
     Operators accept that table in place of the archive, and then read only the columns they need.
     """
-    typed = publish(parse_documents(read_archive(spark, data_dir)).drop("body"), out, "documents")
+    typed = publish(parse_documents(read_matches(spark, data_dir)).drop("body"), out, "documents")
     return matches.document_outline(typed)
 
 
+def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that any document holds, with its types, frequency and id range."""
+    return census.field_census(read_matches(spark, data_dir))
+
+
 def player_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match and player key, with the account's id, team and medic counters."""
-    return players.player_entries(read_archive(spark, data_dir))
+    return players.player_entries(read_matches(spark, data_dir))
 
 
 def medic_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match and medic: the rows that the medic totals sum."""
-    return players.medic_facts(read_archive(spark, data_dir))
+    return players.medic_facts(read_matches(spark, data_dir))
 
 
 def medic_outcome_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each medic's healing and ubers beside the match's map and recorded outcome."""
-    return players.medic_outcome_facts(read_archive(spark, data_dir))
+    return players.medic_outcome_facts(read_matches(spark, data_dir))
 
 
 def name_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match and name entry, unfiltered."""
-    return players.name_facts(read_archive(spark, data_dir))
+    return players.name_facts(read_matches(spark, data_dir))
 
 
 def class_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match, player and class played, with implausible numbers marked."""
-    return players.class_entries(read_archive(spark, data_dir))
+    return players.class_entries(read_matches(spark, data_dir))
 
 
 def match_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's player ids and medic keys, by which matches are looked up."""
-    return players.rosters(read_archive(spark, data_dir))
+    return players.rosters(read_matches(spark, data_dir))
 
 
 def round_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event of every round, in both document layouts."""
-    return matches.round_events(read_archive(spark, data_dir))
+    return matches.round_events(read_matches(spark, data_dir))
 
 
 def round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures and times of each match's first two rounds, which decide a stopwatch match."""
-    return matches.round_summary(read_archive(spark, data_dir))
+    return matches.round_summary(read_matches(spark, data_dir))
 
 
 def stopwatch_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who won each match on a stopwatch map, and whether by captures or by time."""
-    return matches.stopwatch_winners(read_archive(spark, data_dir))
+    return matches.stopwatch_winners(read_matches(spark, data_dir))
 
 
 def team_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side of each match with its score, its opponent's, its win and its midfights."""
-    return matches.team_results(read_archive(spark, data_dir))
+    return matches.team_results(read_matches(spark, data_dir))
 
 
 def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match with its result and class totals: the rows that the map totals sum."""
-    return matches.match_facts(read_archive(spark, data_dir))
+    return matches.match_facts(read_matches(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Jobs that answer requests for matches, totals and names."""
+"""Jobs that answer requests for matches, totals and names.
+
+``data_dir`` may be a warehouse. Requests and searches that aren't given are read from that folder.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +11,8 @@ from matchvault.operators import lookups, search
 from matchvault.operators.profiles import player_summaries
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS
 from matchvault.plans.snapshots import medic_aliases
-from matchvault.sources.tables import read_archive, read_table
+from matchvault.sources.tables import read_table
+from matchvault.storage.holdings import read_index, read_matches, read_totals
 from matchvault.storage.table import publish
 
 # What the jobs look for unless they are told otherwise.
@@ -20,25 +24,34 @@ NAME_PATTERNS = {"wildcard": "%a_%", "wildcard_any_case": "%OO%", "regex": "[A-Z
 
 def match_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each match's success, map, players and medics, so that lookups need parse nothing."""
-    return publish(lookups.match_index(read_archive(spark, data_dir)), out, "match_index")
+    return publish(lookups.match_index(read_matches(spark, data_dir)), out, "match_index")
 
 
-def matches_with_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_with_players(
+    spark: SparkSession, data_dir: str, requests: DataFrame | None = None
+) -> DataFrame:
     """For each request, the matches in which all its players took part."""
-    return lookups.matches_with_players(read_archive(spark, data_dir), _requests(spark, data_dir))
+    requests = _given_or_read(requests, spark, data_dir, "player_lookups")
+    return lookups.matches_with_players(read_index(spark, data_dir), requests)
 
 
-def matches_with_medics(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_with_medics(
+    spark: SparkSession, data_dir: str, requests: DataFrame | None = None
+) -> DataFrame:
     """For each request, the matches in which all its keys, as spelled there, were medics."""
-    return lookups.matches_with_medics(read_archive(spark, data_dir), _requests(spark, data_dir))
+    requests = _given_or_read(requests, spark, data_dir, "player_lookups")
+    return lookups.matches_with_medics(read_index(spark, data_dir), requests)
 
 
 def matches_with_player_entry(
-    spark: SparkSession, data_dir: str, values: Mapping[str, str | int] = BLUE_WITHOUT_A_DROP
+    spark: SparkSession,
+    data_dir: str,
+    values: Mapping[str, str | int] = BLUE_WITHOUT_A_DROP,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """For each requested key, the matches in which its entry has the given field values."""
-    keys = lookups.requested_ids(_requests(spark, data_dir)).toDF("player_key")
-    return lookups.matches_with_entry(read_archive(spark, data_dir), keys, values)
+    keys = _requested_ids(requests, spark, data_dir).toDF("player_key")
+    return lookups.matches_with_entry(read_matches(spark, data_dir), keys, values)
 
 
 def player_stat_history(
@@ -49,38 +62,43 @@ def player_stat_history(
 ) -> DataFrame:
     """The ``stats`` of ``players``, by default all requested ones, in each of their matches."""
     if players is None:
-        players = lookups.requested_ids(_requests(spark, data_dir))
-    return lookups.stat_history(read_archive(spark, data_dir), players, stats)
+        players = _requested_ids(None, spark, data_dir)
+    return lookups.stat_history(read_matches(spark, data_dir), players, stats)
 
 
 def matches_by_success(spark: SparkSession, data_dir: str, flag: str = "false") -> DataFrame:
     """The stored error bodies, or with the flag ``true`` the real matches."""
-    return lookups.matches_by_success(read_archive(spark, data_dir), flag)
+    return lookups.matches_by_success(read_matches(spark, data_dir), flag)
 
 
 def matches_on_map(spark: SparkSession, data_dir: str, map_name: str = FAVOURITE_MAP) -> DataFrame:
     """The matches played on any version of a map."""
-    return lookups.matches_on_map(read_archive(spark, data_dir), map_name)
+    return lookups.matches_on_map(read_matches(spark, data_dir), map_name)
 
 
 def medic_range_lookup(
-    spark: SparkSession, data_dir: str, ranges: Mapping[str, tuple] = REGULAR_DROPPERS
+    spark: SparkSession,
+    data_dir: str,
+    ranges: Mapping[str, tuple] = REGULAR_DROPPERS,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """The medic totals of the requested players, if they lie in the given ranges."""
-    players = lookups.requested_ids(_requests(spark, data_dir))
-    return lookups.find_rows(MEDIC_TOTALS.of(read_archive(spark, data_dir)), players, ranges)
+    players = _requested_ids(requests, spark, data_dir)
+    return lookups.find_rows(read_totals(spark, data_dir, MEDIC_TOTALS), players, ranges)
 
 
-def name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_search(spark: SparkSession, data_dir: str, searches: DataFrame | None = None) -> DataFrame:
     """For each saved search, every player's names that contain its term."""
-    aliases = ALIAS_TOTALS.of(read_archive(spark, data_dir))
-    return search.names_containing(aliases, read_table(spark, data_dir, "name_searches"))
+    searches = _given_or_read(searches, spark, data_dir, "name_searches")
+    return search.names_containing(read_totals(spark, data_dir, ALIAS_TOTALS), searches)
 
 
-def name_similarity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def name_similarity(
+    spark: SparkSession, data_dir: str, threshold: float = 0.3, searches: DataFrame | None = None
+) -> DataFrame:
     """For each saved search, every player's names that resemble its term, typing errors and all."""
-    aliases = ALIAS_TOTALS.of(read_archive(spark, data_dir))
-    return search.similar_names(aliases, read_table(spark, data_dir, "name_searches"), threshold)
+    searches = _given_or_read(searches, spark, data_dir, "name_searches")
+    return search.similar_names(read_totals(spark, data_dir, ALIAS_TOTALS), searches, threshold)
 
 
 def medic_name_patterns(
@@ -92,8 +110,14 @@ def medic_name_patterns(
 
 def lookalike_medics(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Players named much like a ranked medic, who may be second accounts or imitators."""
-    return search.lookalike_medics(player_summaries(read_archive(spark, data_dir)), threshold)
+    return search.lookalike_medics(player_summaries(read_matches(spark, data_dir)), threshold)
+
 
+def _requested_ids(requests: DataFrame | None, spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.requested_ids(_given_or_read(requests, spark, data_dir, "player_lookups"))
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "player_lookups")
+
+def _given_or_read(
+    given: DataFrame | None, spark: SparkSession, data_dir: str, table: str
+) -> DataFrame:
+    return read_table(spark, data_dir, table) if given is None else given

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchvault.operators import models
 from matchvault.session import materialize, output_folder, single_row
-from matchvault.sources.tables import read_archive
+from matchvault.storage.holdings import read_matches
 from matchvault.storage.table import publish
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,7 @@ def match_winner_model(spark: SparkSession, data_dir: str, out: str | None = Non
 
     One match in five is held out of the fit. The model is saved with its quality on those.
     """
-    examples = materialize(models.winner_examples(read_archive(spark, data_dir)))
+    examples = materialize(models.winner_examples(read_matches(spark, data_dir)))
     held_out = F.col("held_out")
     model = models.fit_logistic(examples.where(~held_out), models.WINNER_FEATURES, "red_won")
     scored = examples.select("log_id", held_out, "red_won", model.probability().alias("p_red"))
@@ -34,7 +34,7 @@ def match_winner_model(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def expected_drops_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Compare each medic's drops with what games of their length, ubers and healing bring."""
-    games = materialize(models.credible_games(read_archive(spark, data_dir)))
+    games = materialize(models.credible_games(read_matches(spark, data_dir)))
     model = models.fit_least_squares(games, models.DROP_FEATURES, "drops")
     publish(model.to_table(spark), out, "drops_model")
     return models.drops_against_expectation(games, model)
@@ -44,7 +44,7 @@ def medic_style_clusters(
     spark: SparkSession, data_dir: str, out: str | None = None, styles: int = 3, min_games: int = 5
 ) -> DataFrame:
     """Group regular medics into playing styles by their healing, ubers and drops per minute."""
-    rates = materialize(models.style_rates(read_archive(spark, data_dir), min_games))
+    rates = materialize(models.style_rates(read_matches(spark, data_dir), min_games))
     model = models.fit_clusters(rates, list(models.STYLE_RATES), styles)
     publish(model.to_table(spark), out, "style_model")
     return rates.withColumn("style", model.nearest())

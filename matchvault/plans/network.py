@@ -6,25 +6,25 @@ from matchvault.operators import teammates
 from matchvault.operators.medics import head_to_head
 from matchvault.operators.ratings import strength_ratings
 from matchvault.operators.teammates import TeammateNetwork, match_sides
-from matchvault.sources.tables import read_archive
+from matchvault.storage.holdings import read_matches
 
 
 def frequent_teammates(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Each player's ``size`` most frequent teammates."""
-    return TeammateNetwork.of(match_sides(read_archive(spark, data_dir))).most_frequent(size)
+    return TeammateNetwork.of(match_sides(read_matches(spark, data_dir))).most_frequent(size)
 
 
 def player_circles(spark: SparkSession, data_dir: str, min_shared: int = 5) -> DataFrame:
     """The circles of players who are connected through regular teammates."""
-    return teammates.player_circles(read_archive(spark, data_dir), min_shared)
+    return teammates.player_circles(read_matches(spark, data_dir), min_shared)
 
 
 def player_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """How central each player is among teammates, by weighted PageRank."""
-    network = TeammateNetwork.of(match_sides(read_archive(spark, data_dir)))
+    network = TeammateNetwork.of(match_sides(read_matches(spark, data_dir)))
     return teammates.player_centrality(network, iterations)
 
 
 def medic_strength_ratings(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Each medic's Bradley-Terry strength, from the results against opposing medics."""
-    return strength_ratings(head_to_head(read_archive(spark, data_dir)), iterations)
+    return strength_ratings(head_to_head(read_matches(spark, data_dir)), iterations)

@@ -6,97 +6,98 @@ from matchvault.operators import activity, histories, maps, medics, profiles
 from matchvault.operators.ordering import top_rows
 from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
 from matchvault.session import output_folder
-from matchvault.sources.tables import read_archive, read_table
+from matchvault.sources.tables import read_table
+from matchvault.storage.holdings import read_addresses, read_matches, read_totals
 from matchvault.storage.table import MergedTable
 
 
 def top_medics(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """The first ``size`` medics by each of the five totals and three drop rates."""
-    return medics.top_medics(MEDIC_TOTALS.of(read_archive(spark, data_dir)), size)
+    return medics.top_medics(read_totals(spark, data_dir, MEDIC_TOTALS), size)
 
 
 def top_aliases(spark: SparkSession, data_dir: str, size: int = 100, offset: int = 50) -> DataFrame:
     """One page of the most used player names."""
-    aliases = ALIAS_TOTALS.of(read_archive(spark, data_dir))
+    aliases = read_totals(spark, data_dir, ALIAS_TOTALS)
     return top_rows(aliases, "count", ALIAS_TOTALS.keys, size, offset)
 
 
 def top_maps(spark: SparkSession, data_dir: str, size: int = 25, offset: int = 0) -> DataFrame:
     """One page of the most played maps, with all their totals."""
-    totals = MAP_TOTALS.of(read_archive(spark, data_dir))
+    totals = read_totals(spark, data_dir, MAP_TOTALS)
     return top_rows(totals, "count", MAP_TOTALS.keys, size, offset)
 
 
 def monthly_medic_leaderboard(spark: SparkSession, data_dir: str, ranks: int = 10) -> DataFrame:
     """The medics with the most drops in each month, and where they stood the month before."""
-    return medics.monthly_leaderboard(read_archive(spark, data_dir), ranks)
+    return medics.monthly_leaderboard(read_matches(spark, data_dir), ranks)
 
 
 def medic_totals_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medic totals without stuck drop counters, beside what was left out."""
-    return medics.capped_totals(read_archive(spark, data_dir))
+    return medics.capped_totals(read_matches(spark, data_dir))
 
 
 def medic_totals_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far totals that never take a revised match back have drifted from the true ones."""
     revisions = read_table(spark, data_dir, "log_revisions")
-    return medics.totals_drift(read_archive(spark, data_dir), revisions)
+    return medics.totals_drift(read_matches(spark, data_dir), revisions)
 
 
 def medic_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every two medics who have faced each other."""
-    return medics.head_to_head(read_archive(spark, data_dir))
+    return medics.head_to_head(read_matches(spark, data_dir))
 
 
 def medic_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each medic game by game: career drops, recent drop rate and the run without a drop."""
-    return histories.medic_form(read_archive(spark, data_dir))
+    return histories.medic_form(read_matches(spark, data_dir))
 
 
 def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From which match to which each player went by which name."""
-    return histories.name_spells(read_archive(spark, data_dir))
+    return histories.name_spells(read_matches(spark, data_dir))
 
 
 def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per player: display name, profile address, medic totals and leaderboard rank."""
-    registry = read_table(spark, data_dir, "vanity_urls")
-    return profiles.player_profiles(read_archive(spark, data_dir), registry)
+    registry = read_addresses(spark, data_dir)
+    return profiles.player_profiles(read_matches(spark, data_dir), registry)
 
 
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's matches, kills, deaths, damage and main class."""
-    return profiles.player_careers(read_archive(spark, data_dir))
+    return profiles.player_careers(read_matches(spark, data_dir))
 
 
 def map_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw map name, the map it is a version of, and whether it is played as stopwatch."""
-    return maps.map_catalog(read_archive(spark, data_dir))
+    return maps.map_catalog(read_matches(spark, data_dir))
 
 
 def map_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maps ranked by popularity, with the side that each favours."""
-    return maps.balance_report(read_archive(spark, data_dir))
+    return maps.balance_report(read_matches(spark, data_dir))
 
 
 def map_results_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins and midfights per map with the slips of the established totals repaired."""
-    return maps.corrected_results(read_archive(spark, data_dir))
+    return maps.corrected_results(read_matches(spark, data_dir))
 
 
 def class_report_by_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine classes on each map by kills per death, damage per minute and share of damage."""
-    return maps.class_report(read_archive(spark, data_dir))
+    return maps.class_report(read_matches(spark, data_dir))
 
 
 def midfight_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often winning the midfight wins the round, per map."""
-    return maps.midfight_conversion(read_archive(spark, data_dir))
+    return maps.midfight_conversion(read_matches(spark, data_dir))
 
 
 def approx_class_damage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of typical and exceptional damage per map and class."""
-    return maps.damage_quantiles(read_archive(spark, data_dir))
+    return maps.damage_quantiles(read_matches(spark, data_dir))
 
 
 def approx_active_players(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -106,5 +107,5 @@ def approx_active_players(spark: SparkSession, data_dir: str, out: str | None =
     """
     path = f"{output_folder(spark, out, 'sketches')}/player_sketches"
     stored = MergedTable(spark, path, activity.SKETCHES, activity.merge_sketches)
-    stored.apply(activity.player_sketches(read_archive(spark, data_dir)))
+    stored.apply(activity.player_sketches(read_matches(spark, data_dir)))
     return activity.estimate_players(stored.read())

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from matchvault.operators import snapshots
 from matchvault.operators.joins import union_all
-from matchvault.operators.profiles import medic_and_alias_totals, player_summaries
+from matchvault.operators.profiles import player_summaries
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS
 from matchvault.session import output_folder
-from matchvault.sources.tables import read_archive
+from matchvault.storage.holdings import read_matches, read_player_totals, read_totals
 from matchvault.storage.snapshots import Snapshots
 from matchvault.storage.table import publish
 
@@ -30,12 +30,12 @@ _BLANKS = {
 
 def preferred_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's display name, the one they used in the most matches."""
-    return snapshots.preferred_names(ALIAS_TOTALS.of(read_archive(spark, data_dir)))
+    return snapshots.preferred_names(read_totals(spark, data_dir, ALIAS_TOTALS))
 
 
 def named_medics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of every person who has played medic, under their display name."""
-    medics, aliases = medic_and_alias_totals(read_archive(spark, data_dir))
+    medics, aliases = read_player_totals(spark, data_dir)
     return snapshots.named_medics(medics, snapshots.preferred_names(aliases))
 
 
@@ -46,25 +46,25 @@ def medic_leaderboard(
     above_drops: int = snapshots.RANKED_ABOVE_DROPS,
 ) -> DataFrame:
     """Store the leaderboard: medics ranked by drops, and by drops per uber, second and game."""
-    players = player_summaries(read_archive(spark, data_dir))
+    players = player_summaries(read_matches(spark, data_dir))
     return publish(snapshots.leaderboard(players, above_drops), out, "leaderboard")
 
 
 def medic_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-used names of everyone who has played medic, by which medics are searched."""
-    medics, aliases = medic_and_alias_totals(read_archive(spark, data_dir))
+    medics, aliases = read_player_totals(spark, data_dir)
     return snapshots.medic_aliases(aliases, medics)
 
 
 def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drops, ubers, games and time summed over all medics."""
-    return snapshots.global_totals(MEDIC_TOTALS.contributions(read_archive(spark, data_dir)))
+    return snapshots.global_totals(MEDIC_TOTALS.contributions(read_matches(spark, data_dir)))
 
 
 def refresh_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish all four snapshots from one scan of the archive, and list their rows."""
     stored = Snapshots(spark, output_folder(spark, out, "snapshots"))
-    stored.publish(snapshots.all_snapshots(*medic_and_alias_totals(read_archive(spark, data_dir))))
+    stored.publish(snapshots.all_snapshots(*read_player_totals(spark, data_dir)))
 
     def listed(name: str, rows: DataFrame) -> DataFrame:
         shown = _LISTED_COLUMNS[name]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.operators.validation import check_responses
 from matchvault.session import materialize, output_folder, run_together
-from matchvault.sources.tables import read_archive, read_table
+from matchvault.sources.tables import read_table, table_path
 from matchvault.storage.warehouse import Warehouse
 
 
@@ -57,7 +57,7 @@ def map_totals_revised(spark: SparkSession, data_dir: str, out: str | None = Non
 def _open(spark: SparkSession, data_dir: str, out: str | None, totals: Totals) -> Warehouse:
     """A warehouse that starts as the archive and leaves its table fully merged at all times."""
     root = output_folder(spark, out, totals.name)
-    return Warehouse(spark, root, read_archive(spark, data_dir), [totals], max_deltas=0)
+    return Warehouse(spark, root, table_path(data_dir, "logs_raw"), [totals], max_deltas=0)
 
 
 def _build(spark: SparkSession, data_dir: str, out: str | None, totals: Totals) -> DataFrame:

@@ -9,6 +9,9 @@ SCHEMAS = {
     "log_responses": "log_id bigint, fetched_at timestamp_ntz, http_status int, body string",
     "log_listings": "poll_id bigint, polled_at timestamp_ntz, body string",
     "log_zips": "log_id bigint, fetched_at timestamp_ntz, payload binary",
+    # The same for missing ids that were asked for again.
+    "gap_responses": "log_id bigint, fetched_at timestamp_ntz, http_status int, body string",
+    "gap_zips": "log_id bigint, fetched_at timestamp_ntz, payload binary",
     # Changes to archived matches. A null body deletes the match.
     "log_revisions": "revision_id bigint, log_id bigint, changed_at timestamp_ntz, body string",
     # Profile addresses: the stored one of each player, and new sightings.
@@ -20,9 +23,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,75 +1,106 @@
 """The archive of match documents, and the quarantine for refused ones."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchvault.functions.buckets import OUTER_BUCKET, bucket
-from matchvault.operators.id_sets import IdSet, between_ids
+from matchvault.functions.buckets import OUTER_BUCKET, bucket, bucket_column
+from matchvault.operators.frontier import last_archived
+from matchvault.operators.id_sets import IdSet, among_values, between_ids
 from matchvault.operators.joins import broadcast_if_few, latest_per_key
-from matchvault.storage.table import NEVER_WRITTEN, Table
-
-_DOCUMENT = "log_id bigint, body string, stored_at timestamp_ntz, revision_id bigint"
-_COLUMNS = ["log_id", "body", "stored_at", "revision_id"]
+from matchvault.operators.lookups import INDEX_FIELDS, with_index
+from matchvault.sources.tables import SCHEMAS
+from matchvault.storage import files
+from matchvault.storage.table import NEVER_WRITTEN, Narrowing, PartitionedTable, Table, all_rows
+
+_COLUMNS = ("log_id", "body", "stored_at", "revision_id")
+_STORED_COLUMNS = (*_COLUMNS, *INDEX_FIELDS)
+_STORED = ", ".join([SCHEMAS["logs_raw"], "revision_id bigint", *map(" ".join, INDEX_FIELDS.items())])
 _REFUSAL = "log_id bigint, fetched_at timestamp_ntz, body string, reason string"
 # About 100 MB of documents.
 _IDS_PER_RUN = 25_000
 
-# Picks matches from each part of the archive before the parts are combined.
-_Narrowing = Callable[[DataFrame], DataFrame]
-
-
-def _everything(rows: DataFrame) -> DataFrame:
-    return rows
-
 
-def in_buckets(rows: DataFrame) -> DataFrame:
-    """Rows laid out for a write by ``bucket_1m``, in sorted files that hold whole runs of ids."""
-    log_id = F.col("log_id")
+def in_buckets(rows: DataFrame, width: int) -> DataFrame:
+    """Rows laid out for a write by bucket, in sorted files that hold whole runs of ids."""
+    log_id, column = F.col("log_id"), bucket_column(width)
     return (
-        rows.withColumn("run", bucket(log_id, _IDS_PER_RUN))
+        rows.withColumn("run", bucket(log_id, min(width, _IDS_PER_RUN)))
         .hint("rebalance", "run")
-        .select(*rows.columns, bucket(log_id, OUTER_BUCKET).alias("bucket_1m"))
-        .sortWithinPartitions("bucket_1m", "log_id")
+        .select(*rows.columns, bucket(log_id, width).alias(column))
+        .sortWithinPartitions(column, "log_id")
     )
 
 
 class Archive:
-    """One document per match, in folders of a million ids.
+    """One document per match, in folders of ``bucket_width`` ids, by default a million.
 
     Appends and revisions are stored as numbered batches, and neither rewrites stored matches. A
     revision keeps the document it replaced, so :meth:`changes_since` can tell exactly what any
     total has to add and to take back. A deleted match stays as a row without a body, which keeps it
-    from being fetched again.
+    from being fetched again. Beside each document lie the columns of :meth:`index`.
 
     ``base`` is an existing, unchanging table of matches that the archive starts as. It is read
-    where it lies until :meth:`load_base` or :meth:`compact` copies it in.
+    where it lies until :meth:`load_base` or :meth:`compact` copies it in. The archive remembers its
+    bucket width, and a base that is given by its path, so later users need only its location.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        base: DataFrame | str | None = None,
+        bucket_width: int | None = None,
+    ):
+        if not isinstance(base, DataFrame):
+            given = base and files.qualified_path(spark, base)
+            first_given = files.remembered(spark, f"{path}/_base", given)
+            base = given or first_given
+        is_new = bucket_width and not files.exists(spark, f"{path}/matches")
+        width = files.remembered(spark, f"{path}/_width", str(bucket_width) if is_new else None)
+        self.bucket_width = int(width or OUTER_BUCKET)
+        if bucket_width not in (None, self.bucket_width):
+            raise ValueError(f"{path} has buckets of {self.bucket_width} ids")
+        self._spark = spark
         self._base = base
-        self._matches = Table(
-            spark, f"{path}/matches", f"{_DOCUMENT}, bucket_1m bigint", ["bucket_1m"]
+        self._bucket = bucket_column(self.bucket_width)
+        self._matches = PartitionedTable(
+            spark, f"{path}/matches", f"{_STORED}, {self._bucket} bigint", self._bucket
         )
-        self._revisions = Table(spark, f"{path}/revisions", f"{_DOCUMENT}, previous_body string")
+        self._revisions = Table(spark, f"{path}/revisions", f"{_STORED}, previous_body string")
 
     @property
     def version(self) -> int:
         """The number of batches applied."""
         return max(0, self._matches.version, self._revisions.version)
 
-    def read(self) -> DataFrame:
-        """The current ``(log_id, body, stored_at, revision_id)`` of every match."""
-        return self._current().dropna(subset="body")
+    def read(self, among: IdSet | None = None) -> DataFrame:
+        """The current ``(log_id, body, stored_at, revision_id)`` of every match, or of some."""
+        return self._current(among.pick if among else all_rows).dropna(subset="body")
 
     def read_range(self, first: int, last: int) -> DataFrame:
         """The same for an inclusive id range, reading only its buckets."""
         return self._current(lambda rows: between_ids(rows, first, last)).dropna(subset="body")
 
+    def index(self) -> DataFrame:
+        """The rows of :func:`lookups.match_index`, for which no stored document is read."""
+        return self._current(columns=["log_id", *INDEX_FIELDS]).dropna(subset="players")
+
     def ids(self, among: IdSet | None = None) -> DataFrame:
         """The ids that were ever archived, those of deleted matches included."""
-        return self._unrevised(among.pick if among else _everything).select("log_id")
+        return self._unrevised(among.pick if among else all_rows, ["log_id"])
+
+    def arrivals(self, first: int, last: int) -> DataFrame:
+        """The same for an inclusive id range, with the time at which each was ``stored_at``."""
+        return self._unrevised(lambda rows: between_ids(rows, first, last), ["log_id", "stored_at"])
+
+    def last_id(self) -> int:
+        """The highest id ever archived, or 0. Of the archive's own buckets one is read."""
+        highest = sorted(self._matches.partitions(), key=int)[-1:]
+        ids = self._matches.read(only=highest).select("log_id")
+        base = self._unloaded_base()
+        return last_archived(ids if base is None else ids.union(base.select("log_id")))
 
     def append(self, documents: DataFrame, among: IdSet | None = None) -> None:
         """Store the documents, one per id, whose id was never archived.
@@ -79,8 +110,8 @@ class Archive:
         among = among or IdSet.of(documents)
         if among.count:
             known = broadcast_if_few(self.ids(among), among.count)
-            new = _unrevised_rows(documents).join(known, "log_id", "left_anti")
-            self._matches.append(in_buckets(new), self.version + 1)
+            new = with_index(_unrevised_rows(documents).join(known, "log_id", "left_anti"))
+            self._matches.append(in_buckets(new, self.bucket_width), self.version + 1)
 
     def revise(self, revisions: DataFrame) -> None:
         """Apply each archived match's highest revision, unless it has had a higher one already."""
@@ -92,12 +123,12 @@ class Archive:
             "log_id", "stored_at", "body AS previous_body", "revision_id AS applied"
         )
         applied = F.col("applied")
-        changes = (
+        changes = with_index(
             latest_per_key(offered, ["log_id"], "revision_id")
             .join(before, "log_id")
             .where(applied.isNull() | (F.col("revision_id") > applied))
         )
-        self._revisions.append(changes.select(*_COLUMNS, "previous_body"), self.version + 1)
+        self._revisions.append(changes.select(*_STORED_COLUMNS, "previous_body"), self.version + 1)
 
     def remembers_since(self, version: int) -> bool:
         """Whether the batches after a version are sure to be on record still."""
@@ -117,29 +148,55 @@ class Archive:
         if self._matches.replaced_at == NEVER_WRITTEN:
             self.compact()
 
-    def compact(self) -> None:
-        """Write the archive as one table, with its base, appends and revisions merged."""
-        if self._matches.replaced_at < self.version:
-            self._matches.replace(in_buckets(self._current()), self.version)
+    def compact(self, above_batches: int = 0) -> None:
+        """Merge the batches into their buckets, if there are more than so many.
+
+        Each bucket that was appended to or revised becomes one table. The others are not touched.
+        """
+        compacted_at = self._matches.replaced_at
+        if self.version - compacted_at <= above_batches:
+            return
+        revised = self._revisions.appended_since(compacted_at)
+        buckets = revised.select(bucket(F.col("log_id"), self.bucket_width)).distinct().collect()
+        due = [*map(int, self._matches.unmerged()), *(value for (value,) in buckets)]
+
+        def touched(rows: DataFrame) -> DataFrame:
+            has_buckets = self._bucket in rows.columns
+            return rows.where(among_values(self._bucket, due)) if has_buckets else rows
+
+        merged = self._current(touched, _STORED_COLUMNS)
+        self._matches.replace(in_buckets(merged, self.bucket_width), self.version)
 
     def superseded_folders(self) -> list[str]:
-        """The folders whose rows the last compaction took over."""
+        """The folders whose rows a compaction took over."""
         merged = self._revisions.folders_until(self._matches.replaced_at)
         return self._matches.superseded_folders() + merged
 
-    def _unrevised(self, narrow: _Narrowing) -> DataFrame:
-        stored = narrow(self._matches.read()).select(*_COLUMNS)
+    def _unloaded_base(self) -> DataFrame | None:
         if self._base is None or self._matches.replaced_at != NEVER_WRITTEN:
+            return None
+        if isinstance(self._base, str):
+            self._base = self._spark.read.schema(SCHEMAS["logs_raw"]).parquet(self._base)
+        return self._base
+
+    def _unrevised(self, narrow: Narrowing, columns: Sequence[str]) -> DataFrame:
+        stored = narrow(self._matches.read()).select(*columns)
+        if (base := self._unloaded_base()) is None:
             return stored
-        return _unrevised_rows(narrow(self._base)).unionByName(stored)
-
-    def _current(self, narrow: _Narrowing = _everything) -> DataFrame:
-        compacted_at, stored = self._matches.replaced_at, self._unrevised(narrow)
+        base = _unrevised_rows(narrow(base))
+        if INDEX_FIELDS.keys() & columns:
+            base = with_index(base)
+        return base.select(*columns).unionByName(stored)
+
+    def _current(self, narrow: Narrowing = all_rows, columns: Sequence[str] = _COLUMNS) -> DataFrame:
+        """Some columns of the matches that ``narrow`` picks from each part of the archive."""
+        compacted_at, stored = self._matches.replaced_at, self._unrevised(narrow, columns)
         if self._revisions.version <= compacted_at:
             return stored
-        revised = self._revisions.appended_since(compacted_at).select(*_COLUMNS)
+        revised = self._revisions.appended_since(compacted_at)
         outdated = broadcast_if_few(revised.select("log_id"), revised.count())
-        latest = latest_per_key(narrow(revised), ["log_id"], "revision_id")
+        needed = narrow(revised).select(*dict.fromkeys([*columns, "revision_id"]))
+        latest = latest_per_key(needed, ["log_id"], "revision_id").select(*columns)
         return stored.join(outdated, "log_id", "left_anti").unionByName(latest)
 
 

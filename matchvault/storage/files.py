@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -15,14 +15,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values, made of word characters and dashes, of the subfolders ``<column>=<value>``."""
-    file_system, pattern = _locate(spark, f"{folder}/{column}=*")
+def partition_values(spark: SparkSession, folder: str, *columns: str) -> list:
+    """The values, made of word characters and dashes, of the subfolders ``<column>=<value>``.
+
+    For several nested columns, each item is a tuple.
+    """
+    file_system, pattern = _locate(spark, folder + "".join(f"/{name}=*" for name in columns))
     found = file_system.globStatus(pattern)
     # As one text, the listing crosses from the JVM in one call however long it is.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
     text = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return re.findall(rf"/{column}=([\w-]+)[,}}]", text)
+    return re.findall("".join(rf"/{name}=([\w-]+)" for name in columns) + "[,}]", text)
+
+
+def remembered(spark: SparkSession, path: str, value: str | None) -> str | None:
+    """The text of a small file. If there is no such file, it is made from any given ``value``."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        with closing(file_system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+    if value is not None:
+        _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
+        with closing(file_system.create(draft)) as stream:
+            stream.write(value.encode())
+        file_system.rename(draft, location)
+    return value
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path in a form that names the same place for any session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:

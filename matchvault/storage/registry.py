@@ -9,10 +9,14 @@ from matchvault.storage.table import MAX_DELTAS, NEVER_WRITTEN, MergedTable, Tab
 
 
 class VanityRegistry:
-    """One address per player, starting as the table ``base``, and the sightings set aside."""
+    """One address per player, starting as any table ``base``, and the sightings set aside."""
 
     def __init__(
-        self, spark: SparkSession, path: str, base: DataFrame, max_deltas: int = MAX_DELTAS
+        self,
+        spark: SparkSession,
+        path: str,
+        base: DataFrame | None = None,
+        max_deltas: int = MAX_DELTAS,
     ):
         schema = SCHEMAS["vanity_urls"]
         self._base = base
@@ -23,7 +27,7 @@ class VanityRegistry:
 
     def read(self) -> DataFrame:
         """Each player's latest address."""
-        return self._base if self._addresses.version == NEVER_WRITTEN else self._addresses.read()
+        return self._base if self._is_only_base() else self._addresses.read()
 
     def quarantined(self) -> DataFrame:
         """The distinct sightings that had a null."""
@@ -32,10 +36,22 @@ class VanityRegistry:
     def merge(self, sightings: DataFrame) -> None:
         """Take in sightings. Older ones and those merged before change nothing."""
         incomplete = sightings.where(~is_complete()).subtract(self.quarantined())
-        if self._addresses.version == NEVER_WRITTEN:
+        if self._is_only_base():
             sightings = sightings.unionByName(self._base)
         run_together(
             sightings.sparkSession,
             lambda: self._incomplete.append(incomplete),
             lambda: self._addresses.apply(newest_addresses(sightings)),
         )
+
+    def compact(self, above_deltas: int = 0) -> None:
+        """Fold the deltas of each table that has more than so many."""
+        self._addresses.compact(above_deltas)
+        self._incomplete.compact(above_deltas)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that later writes took over."""
+        return self._addresses.superseded_folders() + self._incomplete.superseded_folders()
+
+    def _is_only_base(self) -> bool:
+        return self._base is not None and self._addresses.version == NEVER_WRITTEN

@@ -6,7 +6,9 @@ it. Nothing is overwritten, renamed or deleted, so readers are never disturbed a
 or object store will do. Each table must have one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from matchvault.session import output_folder
 from matchvault.storage import files
 
 NEVER_WRITTEN = -1
-# How many deltas a merged table may gather before they are folded into it.
+# How many deltas a table may gather before they are folded into it.
 MAX_DELTAS = 16
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
@@ -24,6 +26,9 @@ _WRITE_OPTIONS = {
     "parquet.block.size": 8 * 2**20,
 }
 
+# Picks some of a table's rows.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class _Write(NamedTuple):
     version: int
@@ -31,6 +36,11 @@ class _Write(NamedTuple):
     folder: str
 
 
+def all_rows(rows: DataFrame) -> DataFrame:
+    """The rows as they are, for a parameter that could narrow them."""
+    return rows
+
+
 class Table:
     """A table that grows by :meth:`append` or is swapped by :meth:`replace`.
 
@@ -54,12 +64,12 @@ class Table:
     @property
     def version(self) -> int:
         """The highest version written."""
-        return max((write.version for write in self._writes()), default=NEVER_WRITTEN)
+        return next((write.version for write in self._writes()), NEVER_WRITTEN)
 
     @property
     def replaced_at(self) -> int:
         """The version of the last full write."""
-        return max((w.version for w in self._writes() if w.is_full), default=NEVER_WRITTEN)
+        return next((write.version for write in self._writes() if write.is_full), NEVER_WRITTEN)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or at an earlier version."""
@@ -67,7 +77,8 @@ class Table:
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows of all deltas after a version."""
-        return self._scan([w for w in self._writes() if w.version > version and not w.is_full])
+        later = takewhile(lambda write: write.version > version, self._writes())
+        return self._scan([write for write in later if not write.is_full])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows."""
@@ -79,10 +90,13 @@ class Table:
         """Make these rows the whole table. They may be derived from the table itself."""
         self._write(rows, self.version + 1 if version is None else version, "full")
 
-    def compact(self) -> None:
-        """Rewrite the table as one full write of its current version, if it has deltas."""
-        if self.replaced_at < self.version:
-            self.replace(self.read(), self.version)
+    def compact(self, above_deltas: int = 0, keep: Narrowing = all_rows) -> None:
+        """Fold the deltas into a full write of the current version, if there are more than so many.
+
+        ``keep`` may leave out rows that are no longer needed.
+        """
+        if sum(not write.is_full for write in self._live(None)) > above_deltas:
+            self.replace(keep(self._to_compact()), self.version)
 
     def folders_until(self, version: int) -> list[str]:
         """The folders of all writes up to a version."""
@@ -93,6 +107,9 @@ class Table:
         live = self._live(as_of)
         return [write.folder for write in self._writes() if live and write < live[0]]
 
+    def _to_compact(self) -> DataFrame:
+        return self.read()
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         stem = f"{version:010d}-{kind}-"
         attempts = [int(name.removeprefix(stem)) for name in self._names() if name.startswith(stem)]
@@ -103,19 +120,24 @@ class Table:
     def _names(self) -> list[str]:
         return files.partition_values(self.spark, self.path, "write")
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for name in self._names():
+    def _writes(self, as_of: int | None = None) -> Iterator[_Write]:
+        """The complete writes, newest first. Older ones are looked at only if they are asked for."""
+        for name in sorted(self._names(), reverse=True):
+            version, kind, _ = name.split("-")
             folder = f"{self.path}/write={name}"
+            if as_of is not None and int(version) > as_of:
+                continue
             if name in self._finished or files.exists(self.spark, f"{folder}/_SUCCESS"):
                 self._finished.add(name)
-                version, kind, _ = name.split("-")
-                writes.append(_Write(int(version), kind == "full", folder))
-        return sorted(writes)
+                yield _Write(int(version), kind == "full", folder)
 
     def _live(self, as_of: int | None) -> list[_Write]:
-        writes = [w for w in self._writes() if as_of is None or w.version <= as_of]
-        return writes[max((i for i, write in enumerate(writes) if write.is_full), default=0) :]
+        live = []
+        for write in self._writes(as_of):
+            live.insert(0, write)
+            if write.is_full:
+                break
+        return live
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if not writes and self._schema is None:
@@ -123,13 +145,66 @@ class Table:
         reader = self.spark.read
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        if len(writes) > 1:
+        if writes:
             reader = reader.option("basePath", self.path)
         rows = reader.parquet(*[write.folder for write in writes]).drop("write")
         # An explicit limit lets Catalyst drop the joins and unions that an empty table is part of.
         return rows if writes else rows.limit(0)
 
 
+class PartitionedTable(Table):
+    """A large table in which a full write replaces only the partitions that it holds.
+
+    So compaction costs the partitions that were appended to, and leaves the files of the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        super().__init__(spark, path, schema, [column])
+
+    def read(self, as_of: int | None = None, only: Collection[object] | None = None) -> DataFrame:
+        """The rows of all partitions, or ``only`` of some, whose folders alone are listed."""
+        parts = self._parts(as_of)
+        wanted = parts if only is None else set(map(str, only))
+        return self._scan([part for value in wanted for part in parts.get(value, [])])
+
+    def partitions(self) -> list[str]:
+        """The values that have rows."""
+        return list(self._parts(None))
+
+    def unmerged(self) -> list[str]:
+        """The values that have rows in a delta."""
+        return [value for value, parts in self._parts(None).items() if not parts[0].is_full]
+
+    def superseded_folders(self, as_of: int | None = None) -> list[str]:
+        """The earlier writes, or of those still in use the partitions that were replaced."""
+        live = {part.folder for parts in self._parts(as_of).values() for part in parts}
+        held, superseded = self._held(), []
+        for write in super().superseded_folders(as_of):
+            parts = set(held[write].values())
+            superseded += sorted(parts - live) if parts & live else [write]
+        return superseded
+
+    def _to_compact(self) -> DataFrame:
+        return self.read(only=self.unmerged()).hint("rebalance", *self._partition_by)
+
+    def _held(self) -> dict[str, dict[str, str]]:
+        """The folder of each value, by the folder of its write."""
+        (column,), held = self._partition_by, defaultdict(dict)
+        for name, value in files.partition_values(self.spark, self.path, "write", column):
+            write = f"{self.path}/write={name}"
+            held[write][value] = f"{write}/{column}={value}"
+        return held
+
+    def _parts(self, as_of: int | None) -> dict[str, list[_Write]]:
+        """The folders that make up each partition, newest first."""
+        held, parts = self._held(), defaultdict(list)
+        for write in self._writes(as_of):
+            for value, folder in held[write.folder].items():
+                if not parts[value] or not parts[value][-1].is_full:
+                    parts[value].append(write._replace(folder=folder))
+        return dict(parts)
+
+
 class MergedTable(Table):
     """A keyed table whose changes are rows too, such as amounts to add or newer sightings.
 

@@ -12,6 +12,7 @@ from matchvault.operators.validation import first_accepted
 from matchvault.session import materialize, run_together
 from matchvault.sources.documents import parse_documents
 from matchvault.storage.archive import Archive, Quarantine
+from matchvault.storage.registry import VanityRegistry
 from matchvault.storage.snapshots import Snapshots
 from matchvault.storage.table import MAX_DELTAS, MergedTable, Table
 
@@ -35,8 +36,12 @@ class StoredTotals:
         }
 
     def read(self, totals: Totals) -> DataFrame:
-        """One of the tables."""
-        return self.tables[totals].read()
+        """One of the tables. A sum that doesn't fit a bigint is null."""
+        return totals.for_readers(self.tables[totals].read())
+
+    def overflowed(self, totals: Totals) -> DataFrame:
+        """The exact rows of the keys that have such a sum."""
+        return totals.overflowed(self.tables[totals].read())
 
     def add(self, version: int, matches: DataFrame) -> None:
         """Add a numbered batch of matches to the tables that don't have it yet."""
@@ -60,7 +65,7 @@ class StoredTotals:
     def rebuild(self, archive: Archive, due: list[Totals]) -> None:
         """Replace some of the tables with totals over all the archive's matches."""
         version, documents = archive.version, _parsed_once(archive.read(), due)
-        self._each(due, lambda totals, table: table.replace(totals.of(documents), version))
+        self._each(due, lambda totals, table: table.replace(totals.to_store(documents), version))
 
     def _apply(
         self, due: list[Totals], version: int, added: DataFrame, removed: DataFrame | None = None
@@ -73,7 +78,7 @@ class StoredTotals:
 
 
 class Warehouse:
-    """The archive, quarantine, totals and snapshots under one ``root``, with one writer at a time.
+    """The archive, quarantine, totals, snapshots and registry under one ``root``, with one writer.
 
     The archive is the record of what happened. Each totals table carries the archive version that
     it reflects, and catches up on the batches after that. So wherever a job stops, running it again
@@ -84,16 +89,18 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        base: DataFrame | None = None,
+        base: DataFrame | str | None = None,
         kept: Sequence[Totals] = ALL_TOTALS,
         max_deltas: int = MAX_DELTAS,
+        bucket_width: int | None = None,
     ):
         self.spark = spark
         self.root = root
-        self.archive = Archive(spark, f"{root}/archive", base)
+        self.archive = Archive(spark, f"{root}/archive", base, bucket_width)
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
         self.totals = StoredTotals(spark, root, kept, max_deltas)
         self.snapshots = Snapshots(spark, root)
+        self.registry = VanityRegistry(spark, root)
 
     def ingest(self, checked: DataFrame) -> None:
         """Take in checked responses, which should be materialized as they are read repeatedly.
@@ -121,18 +128,19 @@ class Warehouse:
         medics, aliases = self.totals.read(MEDIC_TOTALS), self.totals.read(ALIAS_TOTALS)
         self.snapshots.publish(all_snapshots(medics, aliases))
 
-    def compact(self) -> None:
-        """Rewrite each table as one write. Run this now and then, as every batch adds a folder."""
+    def compact(self, above_batches: int = 0) -> None:
+        """Merge the batches of each table that has more than so many. No row or total changes."""
         self.update_totals()
-        run_together(self.spark, *[part.compact for part in self._batched_parts()])
+        merges = [partial(part.compact, above_batches) for part in self._batched_parts()]
+        run_together(self.spark, *merges)
 
     def superseded_folders(self) -> list[str]:
         """The folders that a retention job may expire once the reads under way have ended."""
         parts = [*self._batched_parts(), self.snapshots]
         return [folder for part in parts for folder in part.superseded_folders()]
 
-    def _batched_parts(self) -> list[Archive | Table]:
-        return [self.archive, self.quarantine, *self.totals.tables.values()]
+    def _batched_parts(self) -> list[Archive | VanityRegistry | Table]:
+        return [self.archive, self.quarantine, self.registry, *self.totals.tables.values()]
 
 
 def _parsed_once(documents: DataFrame, readers: list[Totals]) -> DataFrame:

@@ -28,6 +28,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     runs = (-3, 990, 99_980, 999_990, 2_500_000, HIGHEST_ID - 44)
     ids = [start + n for start in runs for n in range(45) if n == 44 or random.random() < 0.9]
     new_ids = list(range(HIGHEST_ID + 1, HIGHEST_ID + 61))
+    asked_again = [-9, 0, *range(980, 1000), *range(5000, 5060), HIGHEST_ID + 1]
     # Months go by between the days on which matches were stored, one of which has a clock change.
     days = [-400, -297, -296, -270, -240, -150, -1, 0]
     stored = [at(random.randrange(86_400)) + timedelta(random.choice(days)) for _ in ids]
@@ -41,6 +42,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "vanity_updates": _with_repeats(random, [_sighting(random) for _ in range(90)]),
         "player_lookups": list(enumerate(_requests(random))),
         "name_searches": list(enumerate([*NAMES, None, "O", "o", "_", "\\", "T D", "ndér"])),
+        "gap_responses": _with_repeats(random, _responses(random, asked_again)),
+        "gap_zips": _with_repeats(random, _clashing_downloads(random, asked_again)),
     }
 
 
@@ -184,6 +187,16 @@ def _downloads(random: Random, ids: list[int]) -> list[tuple]:
     return [(log_id, at(second), payload(log_id)) for second, log_id in enumerate(chosen)]
 
 
+def _clashing_downloads(random: Random, ids: list[int]) -> list[tuple]:
+    names = ["same", "Same", "same/inner", "same/inner/deep", "./same", "other", "n" * 300]
+
+    def payload() -> bytes | None:
+        members = [(name, random.randbytes(8)) for name in random.sample(names, random.randrange(4))]
+        return zipped(*members) if random.random() < 0.9 else None
+
+    return [(random.choice(ids), at(second), payload()) for second in range(90)]
+
+
 def _revisions(random: Random, ids: list[int]) -> list[tuple]:
     bodies = [None if random.random() < 0.3 else _archivable(random) for _ in range(70)]
     return [(n, random.choice(ids), at(random.randrange(99)), b) for n, b in enumerate(bodies)]

@@ -1,12 +1,16 @@
 """The SQL functions must agree with their column twins, and the views with the jobs."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from matchvault import catalog
 from matchvault.functions.classes import CLASSES, METRICS
+from matchvault.plans.analysts import adhoc_sql
 from matchvault.sources.tables import read_archive
-from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.builders import at, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 VIEWS = {
     "log_medic_stats": "medic_facts",
@@ -77,3 +81,16 @@ def test_functions_of_plain_values(sql):
 def test_a_misspelled_team_or_class_is_an_error(sql, call):
     with pytest.raises(SparkRuntimeException, match="is none of"):
         sql(f"SELECT {call} FROM matches").collect()
+
+
+def test_exact_rates_round_half_away_from_zero(sql):
+    rates = sql("SELECT exact_dpx(2, 3), exact_dpx(-1, 4000000000000000000), exact_dpx(1, 0)")
+    assert rates.first() == (Decimal("0.6666666666666666667"), Decimal("-3e-19"), 0)
+
+
+def test_a_statement_reads_only_the_relations_it_names(spark, tmp_path):
+    folder = write_tables(tmp_path, logs_raw=[(1, '{"a": 1, "a": 2}', at(0))])
+    assert rows_of(adhoc_sql(spark, folder, "SELECT json:a::int FROM LOGS_RAW")) == [(2,)]
+    # Reading this file, which the test ruins on purpose, would fail.
+    (tmp_path / "logs_raw.parquet/part-000.parquet").write_bytes(b"ruined")
+    assert rows_of(adhoc_sql(spark, folder, "SELECT 1")) == [(1,)]

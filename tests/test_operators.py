@@ -1,19 +1,42 @@
 """The operators that are built for scale, against brute force on inputs that strain them."""
 
-from collections import Counter
+import json
+from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchvault.operators import frontier, graphs, histories, lookups, ordering, search, teammates
+from matchvault.operators import (
+    frontier,
+    graphs,
+    histories,
+    lookups,
+    medics,
+    ordering,
+    search,
+    teammates,
+)
+from matchvault.operators.census import field_census
 from matchvault.operators.totals import ALIAS_TOTALS
+from matchvault.session import materialize
 from matchvault.sources.listings import decode_listings, listed_matches, unusable_polls
 from matchvault.sources.tables import read_archive, read_table
 from matchvault.storage.table import publish
-from tests.builders import START_EPOCH, archive_of, at, frame, listing, match, medic, settled_poll
+from tests.builders import (
+    START_EPOCH,
+    archive_of,
+    at,
+    frame,
+    listing,
+    match,
+    medic,
+    settled_poll,
+    table_rows,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -66,12 +89,72 @@ def test_results_stay_exact_when_most_matches_count_as_crowds(spark, odd_dir, mo
 def test_a_huge_side_is_not_expanded_into_pairs(spark):
     crowd = match({f"p{n:04d}": {"team": "Red"} for n in range(5000)})
     network = teammates.TeammateNetwork.of(teammates.match_sides(archive_of(spark, *[crowd] * 5)))
-    assert (network.partners.count(), network.cohort_links.count()) == (0, 1)
+    assert (network.partners.count(), network.attendance.count()) == (0, 1)
     assert rows_of(network.teammate_counts().select("teammates").distinct()) == [(4999,)]
     best = network.most_frequent(2).where("steam_id = 'p0001'")
     assert rows_of(best) == [("p0001", 1, "p0000", 5), ("p0001", 2, "p0002", 5)]
 
 
+def test_overlapping_crowds_store_no_table_of_pairs(spark, monkeypatch):
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    sizes, names = [], [f"p{n:04d}" for n in range(2000)]
+    monkeypatch.setattr(teammates, "materialize", counting)
+    is_red = np.random.default_rng(0).random((12, len(names))) < 0.5
+    teams = [{n: {"team": "Red" if red else "Blue"} for n, red in zip(names, row)} for row in is_red]
+    network = teammates.TeammateNetwork.of(teammates.match_sides(archive_of(spark, *map(match, teams))))
+    shared = (is_red[:, :, None] == is_red[:, None, :]).sum(axis=0)
+    np.fill_diagonal(shared, 0)
+
+    best = [
+        (name, place, names[other], int(row[other]))
+        for name, row in zip(names, shared)
+        for place, other in enumerate(np.argsort(-row, kind="stable")[:5], 1)
+    ]
+    assert rows_of(network.most_frequent(5)) == best
+    assert rows_of(network.teammate_counts()) == list(zip(names, (shared > 0).sum(axis=1)))
+    roots = np.arange(len(names))
+    while ((least := np.where(shared >= 11, roots, len(names)).min(axis=1)) < roots).any():
+        roots = np.minimum(roots, least)
+    linked = [(name, names[root]) for name, root in zip(names, roots) if name != names[root]]
+    assert rows_of(network.components(11)) == linked
+    assert max(sizes) <= is_red.size
+
+
+def test_meetings_are_the_same_in_any_blocks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(medics, "MEDICS_PER_BLOCK", 1)
+    records = medics.head_to_head(read_archive(spark, odd_dir))
+    assert_matches_sql(records, "medic_head_to_head", odd_dir)
+
+
+def test_a_backslash_in_a_wildcard_pattern_is_literal(spark):
+    aliases = frame(spark, [("p", "x\\a", 1), ("p", "xa", 1)], "steam_id string, name string, count int")
+    found = search.names_matching(aliases, {"wildcard": "%\\a%", "wildcard_any_case": "X\\_"})
+    assert [row["name"] for row in found.collect()] == ["x\\a"] * 2
+
+
+def test_census_agrees_with_walking_every_document(spark, data_dir):
+    def walk(value: object, path: str, log_id: int) -> None:
+        kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+        found[path, kinds.get(type(value), "number")].append(log_id)
+        for item in value if isinstance(value, list) else []:
+            walk(item, f"{path}[]", log_id)
+        for key, item in value.items() if isinstance(value, dict) else []:
+            walk(item, f"{path}.{'*' if path in ('$.players', '$.names') else key}", log_id)
+
+    strange = ' {"a.b": 1e999, "a": {"b": -2, "names": {"x y": "\\"{"}}, "": [[null]], "\\u00e9~": "t"} '
+    bodies = [strange, "null", '"~"', "[" * 300 + "]" * 300, '{"twice": 1, "twice": {}}']
+    rows = table_rows(data_dir, "logs_raw") + [(-9 - n, b, at(0)) for n, b in enumerate(bodies)]
+    found = defaultdict(list)
+    for log_id, body, _ in rows:
+        walk(json.loads(body), "$", log_id)
+    expected = [(*key, len(ids), len(set(ids)), min(ids), max(ids)) for key, ids in found.items()]
+    assert_same_rows(field_census(frame(spark, rows, "logs_raw")), expected)
+
+
 @pytest.mark.parametrize("tenths", [1, 3, 6, 10])
 def test_similarity_search_misses_nothing(spark, tenths):
     random = Random(tenths)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from matchvault.operators import id_sets, joins
 from matchvault.operators.id_sets import IdSet
-from matchvault.plans import facts, lookups, reports
+from matchvault.plans import facts, ingest, lookups, network, reports, totals
 from matchvault.session import shared_folder
 from matchvault.sources.tables import read_archive
 from matchvault.storage.archive import Archive
 from tests.builders import at, frame
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 ONE_SCAN = [
     facts.player_entries,
@@ -28,6 +28,16 @@ ONE_SCAN = [
     facts.match_facts,
     lookups.matches_on_map,
 ]
+WITH_BROADCASTS = [
+    network.player_centrality,
+    network.medic_strength_ratings,
+    lookups.matches_with_players,
+    lookups.name_search,
+    lookups.name_similarity,
+    ingest.raw_append,
+    ingest.archive_revision_merge,
+    totals.medic_totals_revised,
+]
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -78,6 +88,34 @@ def test_scattered_ids_read_only_their_buckets(spark, out, monkeypatch):
     assert archive.read_range(-999_999, 1_999_999).count() == 3
 
 
+def test_a_thousand_scattered_revisions_touch_only_their_buckets(spark, out):
+    ids = range(0, 60_000_000, 50_000)
+    archive = Archive(spark, out, frame(spark, [(n, "{}", at(0)) for n in ids], "logs_raw"), 3_000_000)
+    archive.load_base()
+    spared = (3_000_000, 30_000_000, 45_000_000)
+    # Reading any of these files, which the test ruins on purpose, would fail.
+    for file in (f for n in spared for f in Path(out).glob(f"matches/*/*={n}/*.parquet")):
+        file.write_bytes(b"ruined")
+    revised = [n for n in ids if n - n % 3_000_000 not in spared]
+    assert len(revised) > 1000
+
+    archive = Archive(spark, out)
+    revisions = frame(spark, [(1, n, at(0), "[]") for n in revised], "log_revisions")
+    archive.revise(revisions)
+    archive.compact()
+    assert archive.read(IdSet.of(revisions)).where("body = '[]'").count() == len(revised)
+    assert archive.last_id() == ids[-1]
+    kept = [file for file in archive.read().inputFiles() if "write=0000000000" in file]
+    assert len(kept) == len(spared)
+
+
+@pytest.mark.parametrize("job", WITH_BROADCASTS, ids=lambda job: job.__name__)
+def test_results_are_the_same_beyond_the_broadcast_limit(no_broadcasts, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    no_broadcasts.conf.set("spark.sql.shuffle.partitions", "3")
+    assert_matches_sql(job(no_broadcasts, odd_dir), job.__name__, odd_dir)
+
+
 def test_only_a_small_batch_is_broadcast(no_broadcasts, sample_dir, monkeypatch):
     raw, batch = read_archive(no_broadcasts, sample_dir), no_broadcasts.range(10).toDF("log_id")
     assert "Exchange hashpartitioning" not in plan_of(IdSet.of(batch).pick(raw))

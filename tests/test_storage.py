@@ -152,6 +152,19 @@ def test_cycle_that_died_is_completed_by_the_next(spark, small_dir, out, table):
     assert files_under(f"{out}/text_logs") == {"0000000/0000000/2.log": b"text"}
 
 
+def test_an_extreme_counter_stops_no_later_batch(spark, out):
+    extreme = match({"a": medic(heal=2**63 - 1)})
+    warehouse = Warehouse(spark, out, archive_of(spark, extreme), [MEDIC_TOTALS], max_deltas=1)
+    for log_id, body in enumerate([extreme, game(1, "b"), game(2, "b")], 2):
+        warehouse.ingest(check_responses(frame(spark, [(log_id, at(0), 200, body)], "log_responses")))
+    heals = warehouse.totals.read(MEDIC_TOTALS).select("steam_id", "games", "heals")
+    assert rows_of(heals) == [("a", 2, None), ("b", 2, 2000)]
+    assert rows_of(warehouse.totals.overflowed(MEDIC_TOTALS).select("heals")) == [(2**64 - 2,)]
+
+    warehouse.revise(frame(spark, [(1, 2, at(0), None)], "log_revisions"))
+    assert warehouse.totals.read(MEDIC_TOTALS).agg(F.max("heals")).first() == (2**63 - 1,)
+
+
 def test_a_second_build_replaces_the_totals(spark, small_dir, out):
     totals.medic_totals(spark, small_dir, out)
     add_file(small_dir, "logs_raw", [(2, game(20), at(0))])
