@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault import catalog
-from matchvault.plans.ingest import run_cycle, run_replay
-from matchvault.plans.text_logs import run_backfill, run_retries
+from matchvault.plans.ingest import run_cycle, run_refill, run_replay
+from matchvault.plans.requests import player_report
+from matchvault.plans.text_logs import run_backfill, run_retries, search_text_logs
 from matchvault.session import build_session
 from matchvault.sources.service import LiveService, RecordedService, Service
 from matchvault.sources.tables import SCHEMAS
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def load(spark: SparkSession, arguments: Arguments) -> None:
     """Start a warehouse from a Parquet table of matches that were archived elsewhere."""
-    matches = spark.read.schema(SCHEMAS["logs_raw"]).parquet(arguments.matches)
+    matches = _read(spark, "logs_raw", arguments.matches)
     warehouse = Warehouse(spark, arguments.warehouse, base=matches)
     if warehouse.archive.version:
         raise SystemExit(f"{arguments.warehouse} is in use already")
@@ -61,6 +62,14 @@ def retry(spark: SparkSession, arguments: Arguments) -> None:
     print(f"{files.count()} files recovered")
 
 
+def refill(spark: SparkSession, arguments: Arguments) -> None:
+    """Fetch again every id below the resume point that the archive lacks."""
+    service = _service(spark, arguments, "gap_responses", "gap_zips")
+    text_logs = TextLogTree(spark, arguments.text_logs)
+    report = run_refill(service, Warehouse(spark, arguments.warehouse), text_logs)
+    report.groupBy("status").count().orderBy("status").show()
+
+
 def backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Unpack the text logs of an inclusive id range, without touching any warehouse."""
     tree = TextLogTree(spark, arguments.text_logs)
@@ -70,17 +79,23 @@ def backfill(spark: SparkSession, arguments: Arguments) -> None:
 
 def revise(spark: SparkSession, arguments: Arguments) -> None:
     """Carry a Parquet table of updated and deleted matches into the archive and its totals."""
-    revisions = spark.read.schema(SCHEMAS["log_revisions"]).parquet(arguments.revisions)
+    revisions = _read(spark, "log_revisions", arguments.revisions)
     Warehouse(spark, arguments.warehouse).revise(revisions)
 
 
+def sightings(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge a Parquet table of profile addresses into the warehouse's registry."""
+    seen = _read(spark, "vanity_updates", arguments.sightings)
+    Warehouse(spark, arguments.warehouse).registry.merge(seen)
+
+
 def refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Publish the four snapshots anew."""
     Warehouse(spark, arguments.warehouse).refresh_snapshots()
 
 
 def compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite the tables without their batches, and print the folders that are no longer needed."""
+    """Merge the tables' batches, and print the folders that are no longer needed."""
     warehouse = Warehouse(spark, arguments.warehouse)
     warehouse.compact()
     print(*warehouse.superseded_folders(), sep="\n")
@@ -89,16 +104,35 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
 def sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a statement over the warehouse, and show its first rows or save all of them."""
     relations = catalog.warehouse_relations(Warehouse(spark, arguments.warehouse))
-    result = catalog.query(spark, relations, arguments.statement)
+    _deliver(catalog.query(spark, relations, arguments.statement), arguments)
+
+
+def players(spark: SparkSession, arguments: Arguments) -> None:
+    """Answer a Parquet table of requests with the players' shared matches and records."""
+    requests = _read(spark, "player_lookups", arguments.requests)
+    _deliver(player_report(spark, arguments.warehouse, requests), arguments)
+
+
+def search(spark: SparkSession, arguments: Arguments) -> None:
+    """Find the text logs that mention each term. The terms are numbered from 0."""
+    terms = spark.createDataFrame(list(enumerate(arguments.terms)), SCHEMAS["name_searches"])
+    _deliver(search_text_logs(spark, arguments.text_logs, terms), arguments)
+
+
+def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def _deliver(result: DataFrame, arguments: Arguments) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(truncate=False)
 
 
-def _service(spark: SparkSession, arguments: Arguments) -> Service:
+def _service(spark: SparkSession, arguments: Arguments, *recorded_tables: str) -> Service:
     if arguments.recorded:
-        return RecordedService(spark, arguments.recorded)
+        return RecordedService(spark, arguments.recorded, *recorded_tables)
     return _live_service(spark, arguments)
 
 
@@ -113,7 +147,7 @@ def _show_verdicts(report: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, source, fetching = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, source, fetching, saving = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     service_help = "the address of the match service, or the URI of a mirror of it"
     either = source.add_mutually_exclusive_group(required=True)
@@ -121,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     either.add_argument("--recorded", help="a folder with tables of the service's answers")
     fetching.add_argument("--text-logs", required=True, help="the folder for unpacked text logs")
     fetching.add_argument("--per-second", type=float, help="the limit on requests; 0 for none")
+    saving.add_argument("--save", help="a new folder for the whole result as Parquet")
 
     parser = argparse.ArgumentParser(prog="matchvault")
     commands = parser.add_subparsers(required=True)
@@ -132,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(load, warehouse).add_argument("matches")
     add(cycle, source, warehouse, fetching)
+    add(refill, source, warehouse, fetching)
     polling = add(poll, warehouse, fetching)
     polling.add_argument("--service", required=True, help=service_help)
     polling.add_argument("--every", type=int, default=POLL_SECONDS, help="seconds between polls")
@@ -140,9 +176,12 @@ def _parser() -> argparse.ArgumentParser:
     id_range.add_argument("first", type=int)
     id_range.add_argument("last", type=int)
     add(revise, warehouse).add_argument("revisions")
+    add(sightings, warehouse).add_argument("sightings")
     add(refresh, warehouse)
     add(compact, warehouse)
-    query = add(sql, warehouse)
-    query.add_argument("statement")
-    query.add_argument("--save", help="a new folder for the result as Parquet")
+    add(sql, warehouse, saving).add_argument("statement")
+    add(players, warehouse, saving).add_argument("requests")
+    searching = add(search, saving)
+    searching.add_argument("--text-logs", required=True, help="the folder of unpacked text logs")
+    searching.add_argument("terms", nargs="+")
     return parser

@@ -1,12 +1,17 @@
 """Choosing among the downloads of a text log, as ``zips.inspect_zips`` describes them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchvault.functions.arrays import array_sum, count_of
 from matchvault.functions.buckets import bucket_folder
 from matchvault.operators.joins import latest_per_key
 
+# What file systems and object stores allow, with room for the folders above a member.
+_MAX_NAME_BYTES = 255
+_MAX_MEMBER_BYTES = 900
+_SUBSTITUTE_PATTERN = r"\A-?[0-9]+-[0-9a-f]{64}\z"
+
 
 def is_good() -> Column:
     """Whether an inspected download is a good zip."""
@@ -27,6 +32,44 @@ def file_list(zips: DataFrame) -> DataFrame:
     return files.select("log_id", "member", path, "size_bytes", "sha256")
 
 
+def substitute_path() -> Column:
+    """A path within a file's ``folder`` that is that file's alone."""
+    identity = F.concat_ws(" ", F.col("fetched_at").cast("string"), "member")
+    return F.format_string("%s/%d-%s", "folder", "log_id", F.sha2(identity, 256))
+
+
+def file_places(zips: DataFrame) -> DataFrame:
+    """Where each file of all :func:`latest_good` zips of some folders is ``saved_as``.
+
+    A path goes to the folder that other files need, or else to the file of the highest id. The
+    other files, and those whose name no file system takes, get their :func:`substitute_path`. So
+    the tree depends on the zips alone, not on the order in which they came.
+    """
+    parts, member, depth = F.col("parts"), F.col("member"), F.col("depth")
+    can_exist = (
+        F.forall(parts, lambda part: F.octet_length(part) <= _MAX_NAME_BYTES)
+        & (F.octet_length(member) <= _MAX_MEMBER_BYTES)
+        & ~F.get(parts, 0).rlike(_SUBSTITUTE_PATTERN)
+    )
+    # A file claims its own path, and each folder on the way there.
+    depths = F.when(can_exist, F.sequence(F.lit(1), F.size(parts)))
+    claimed = F.when(depth > 0, F.concat_ws("/", "folder", F.slice(parts, 1, depth)))
+    is_file = F.coalesce(depth == F.size(parts), F.lit(True))
+    claims = Window.partitionBy("claimed").orderBy(is_file, F.desc("log_id"), member.desc())
+    saved_as = F.when(F.col("rank") == 1, F.col("claimed")).otherwise(substitute_path())
+    files = zips.select(
+        "log_id", "fetched_at", "folder", F.posexplode("files.member").alias("position", "member")
+    )
+    return (
+        files.withColumn("parts", F.filter(F.split(member, "/"), lambda part: ~part.isin("", ".")))
+        .withColumn("depth", F.explode_outer(depths))
+        .withColumn("claimed", F.coalesce(claimed, substitute_path()))
+        .withColumn("rank", F.row_number().over(claims))
+        .where(is_file)
+        .select(*files.columns, saved_as.alias("saved_as"))
+    )
+
+
 def zip_sizes(zips: DataFrame) -> DataFrame:
     """The number and summed size of the files of each zip that :func:`latest_good` chose."""
     size = array_sum(F.col("files.size_bytes"))

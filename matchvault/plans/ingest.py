@@ -1,43 +1,57 @@
 """Jobs that put documents into the archive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchvault.functions.buckets import INNER_BUCKET, OUTER_BUCKET, bucket, bucket_folder
-from matchvault.operators import validation
-from matchvault.operators.frontier import highest_frontier, last_archived, poll_frontiers
-from matchvault.operators.id_sets import IdSet, between_ids
-from matchvault.operators.joins import lookup, union_all
+from matchvault.operators import refills, validation
+from matchvault.operators.frontier import highest_frontier, poll_frontiers
+from matchvault.operators.id_sets import LOWEST_ID, IdSet, between_ids
+from matchvault.operators.joins import lookup
 from matchvault.operators.text_logs import zip_sizes
+from matchvault.operators.totals import ALL_TOTALS
 from matchvault.session import materialize, output_folder, run_together
 from matchvault.sources.service import LiveService, RecordedService, Service
-from matchvault.sources.tables import read_archive, read_table
+from matchvault.sources.tables import read_archive, read_table, table_path
 from matchvault.storage.table import publish
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.storage.warehouse import Warehouse
 
 
-def run_cycle(
-    service: Service, warehouse: Warehouse, text_logs: TextLogTree, polls: DataFrame | None = None
-) -> DataFrame:
+def archive_range(
+    service: Service, warehouse: Warehouse, text_logs: TextLogTree, first: int, last: int
+) -> None:
+    """Fetch and store an inclusive id range, step by step. No id holds up a later one."""
+    for step in service.steps(first, last):
+        _store(partial(service.responses, *step), service, warehouse, text_logs)
+
+
+def run_cycle(service: Service, warehouse: Warehouse, text_logs: TextLogTree) -> DataFrame:
     """Archive all settled matches after the resume point, and say what became of each id.
 
-    ``polls`` are the listings to go by; without them the service is asked. A refused or unanswered
-    id holds up no later one. A cycle that stops at any point can simply be run again.
+    A cycle that stops at any point can simply be run again. :func:`run_refill` comes back for the
+    ids that it passed without storing them.
     """
-    cursor = last_archived(warehouse.archive.ids())
-    frontiers = poll_frontiers(service.listings() if polls is None else polls)
-    first, last = cursor + 1, highest_frontier(frontiers, at_least=cursor)
-    steps = service.steps(first, last)
-    verdicts = union_all([_archive_range(service, warehouse, text_logs, *step) for step in steps])
+    cursor, frontier = run_together(
+        warehouse.spark,
+        warehouse.archive.last_id,
+        lambda: highest_frontier(poll_frontiers(service.listings()), at_least=LOWEST_ID),
+    )
+    first, last = cursor + 1, max(cursor, frontier)
+    archive_range(service, warehouse, text_logs, first, last)
 
-    files = zip_sizes(between_ids(text_logs.saved(), first, last)).select("log_id", "files")
+    in_range = partial(between_ids, first=first, last=last)
+    stored = warehouse.archive.arrivals(first, last).withColumnRenamed("stored_at", "fetched_at")
+    answers = in_range(warehouse.quarantine.read()).unionByName(stored, allowMissingColumns=True)
     status = F.coalesce("status", F.lit("unanswered"))
     return (
         warehouse.spark.range(first, last + 1)
         .toDF("log_id")
-        .join(verdicts, "log_id", "left")
-        .join(files, "log_id", "left")
+        .join(validation.verdicts(answers), "log_id", "left")
+        .join(zip_sizes(text_logs.saved(in_range)).select("log_id", "files"), "log_id", "left")
         .select(
             "log_id",
             status.alias("status"),
@@ -48,6 +62,35 @@ def run_cycle(
     )
 
 
+def run_refill(service: Service, warehouse: Warehouse, text_logs: TextLogTree) -> DataFrame:
+    """Ask again for the ids below the resume point that the archive lacks, and report on each.
+
+    The holes are found anew each time, so those that stay open are asked for by the next refill,
+    and one that stops at any point can simply be run again.
+    """
+    archive = warehouse.archive
+    version, last = archive.version, archive.last_id()
+    for step in service.steps(1, last):
+        fetch = partial(service.missing_responses, *step, archive.arrivals(*step).select("log_id"))
+        _store(fetch, service, warehouse, text_logs)
+
+    filled = IdSet.of(archive.changes_since(version)[0])
+    refused = between_ids(warehouse.quarantine.read(), 1, last)
+    still_open = lookup(refused, archive.ids(IdSet.of(refused)), "log_id", "left_anti")
+    totals = {kept: warehouse.totals.read(kept) for kept in ALL_TOTALS}
+    report = refills.filled_holes(archive.read(filled), text_logs.saved(filled.pick), totals)
+    return report.unionByName(refills.open_holes(still_open), allowMissingColumns=True)
+
+
+def compact_archive(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the batches of a warehouse's archive and totals, and list the matches as stored."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.compact()
+    own_bucket = bucket(F.col("log_id"), warehouse.archive.bucket_width).alias("bucket")
+    matches = warehouse.archive.read()
+    return matches.select("log_id", own_bucket, "revision_id", "stored_at", _body_hash())
+
+
 def run_replay(service: LiveService, warehouse: Warehouse) -> DataFrame:
     """Ask the service again for each quarantined match, and say what became of it."""
     warehouse.quarantine.release(warehouse.archive)
@@ -62,10 +105,15 @@ def archive_cycle(
     spark: SparkSession, data_dir: str, out: str | None = None, text_log_dir: str | None = None
 ) -> DataFrame:
     """Run one cycle from the recorded answers into a warehouse that starts as ``logs_raw``."""
-    root = output_folder(spark, out, "warehouse")
-    warehouse = Warehouse(spark, root, read_archive(spark, data_dir))
-    text_logs = TextLogTree(spark, text_log_dir or f"{root}/text_logs")
-    return run_cycle(RecordedService(spark, data_dir), warehouse, text_logs)
+    return run_cycle(RecordedService(spark, data_dir), *_open(spark, data_dir, out, text_log_dir))
+
+
+def archive_gap_refill(
+    spark: SparkSession, data_dir: str, out: str | None = None, text_log_dir: str | None = None
+) -> DataFrame:
+    """Run a refill from the answers recorded for it, in a warehouse that starts as ``logs_raw``."""
+    service = RecordedService(spark, data_dir, "gap_responses", "gap_zips")
+    return run_refill(service, *_open(spark, data_dir, out, text_log_dir))
 
 
 def document_validate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -141,27 +189,34 @@ def archive_layout(spark: SparkSession, data_dir: str, out: str | None = None) -
     )
 
 
-def _archive_range(
-    service: Service, warehouse: Warehouse, text_logs: TextLogTree, first: int, last: int
-) -> DataFrame:
-    """Storing the documents moves the resume point, so the text logs are saved before that."""
+def _store(
+    fetch: Callable[[], DataFrame], service: Service, warehouse: Warehouse, text_logs: TextLogTree
+) -> None:
+    """A stored match is never asked for again, so its text log is saved before its document."""
 
-    def fetch() -> DataFrame:
-        responses = materialize(validation.check_responses(service.responses(first, last)))
+    def fetch_all() -> DataFrame:
+        responses = materialize(validation.check_responses(fetch()))
         accepted = IdSet.of(responses.where(validation.is_accepted()))
         if accepted.count:
-            text_logs.unpack(service.zips(first, last), only=accepted)
+            text_logs.unpack(service.zips_for(accepted))
         return responses
 
-    checked, _ = run_together(warehouse.spark, fetch, warehouse.update_totals)
+    checked, _ = run_together(warehouse.spark, fetch_all, warehouse.update_totals)
     warehouse.ingest(checked)
-    return validation.verdicts(checked)
+
+
+def _open(
+    spark: SparkSession, data_dir: str, out: str | None, text_log_dir: str | None
+) -> tuple[Warehouse, TextLogTree]:
+    root = output_folder(spark, out, "warehouse")
+    warehouse = Warehouse(spark, root, table_path(data_dir, "logs_raw"))
+    return warehouse, TextLogTree(spark, text_log_dir or f"{root}/text_logs")
 
 
 def _documents_only(spark: SparkSession, data_dir: str, out: str | None) -> Warehouse:
     """A warehouse that leaves its totals to catch up in whichever job next needs them."""
     root = output_folder(spark, out, "warehouse")
-    return Warehouse(spark, root, read_archive(spark, data_dir), kept=())
+    return Warehouse(spark, root, table_path(data_dir, "logs_raw"), kept=())
 
 
 def _body_hash() -> Column:

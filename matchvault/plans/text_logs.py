@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchvault.operators import text_logs
-from matchvault.operators.id_sets import IdSet, between_ids
+from matchvault.operators.id_sets import HIGHEST_ID, LOWEST_ID, IdSet, between_ids
 from matchvault.session import output_folder
 from matchvault.sources.service import LiveService, RecordedService, Service
 from matchvault.sources.tables import read_archive, read_table
-from matchvault.sources.zips import REQUEST_KEY, extract_zips, inspect_zips
-from matchvault.storage.table import publish
+from matchvault.sources.text_search import search_files
+from matchvault.sources.zips import REQUEST_KEY, extract_zips, inspect_zips, whole_files
+from matchvault.storage.table import Table, publish
 from matchvault.storage.text_tree import TextLogTree
 
-LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
-
 
 def run_backfill(service: Service, first: int, last: int, tree: TextLogTree) -> DataFrame:
     """Unpack the text logs of an inclusive id range into the tree, and list the range's files.
@@ -22,15 +21,20 @@ def run_backfill(service: Service, first: int, last: int, tree: TextLogTree) ->
     """
     for step in service.steps(first, last):
         tree.unpack(service.zips(*step))
-    return text_logs.file_list(between_ids(tree.saved(), first, last))
+    return text_logs.file_list(tree.saved(lambda rows: between_ids(rows, first, last)))
 
 
 def run_retries(service: LiveService, work_list: DataFrame, tree: TextLogTree) -> DataFrame:
     """The same for the ids of a work list, such as the one of :func:`missing_text_logs`."""
     zips = service.zips_of(work_list)
-    ids = IdSet.of(zips)
-    tree.unpack(zips, only=ids)
-    return text_logs.file_list(ids.pick(tree.saved()))
+    tree.unpack(zips)
+    return text_logs.file_list(tree.saved(IdSet.of(zips).pick))
+
+
+def search_text_logs(spark: SparkSession, text_log_dir: str, searches: DataFrame) -> DataFrame:
+    """For each ``(search_id, term)``: the saved files that mention the term, and in which lines."""
+    tree = TextLogTree(spark, text_log_dir)
+    return search_files(tree.files(), tree.root_uri, searches)
 
 
 def text_log_backfill(
@@ -45,11 +49,23 @@ def text_log_backfill(
     return run_backfill(RecordedService(spark, data_dir), first, last, tree)
 
 
+def text_log_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Bring the tree ``out`` up to the recorded downloads, and answer the saved searches from it."""
+    root = output_folder(spark, out, "text_logs")
+    text_log_backfill(spark, data_dir, out=root)
+    return search_text_logs(spark, root, read_table(spark, data_dir, "name_searches"))
+
+
 def zip_extract(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the files of every download in a table, and list them and the bad zips."""
     downloads = read_table(spark, data_dir, "log_zips").dropDuplicates(REQUEST_KEY)
-    stored = publish(extract_zips(downloads), out, "text_files")
-    return stored.where(F.col("piece") == 0).drop("piece", "content")
+    stored = publish(extract_zips(downloads), out, "text_files", partition_by=["part"])
+    return stored.where(F.col("part") == "files").drop("part", "piece", "content")
+
+
+def read_extracted(spark: SparkSession, out: str) -> DataFrame:
+    """The whole ``content`` of each file that :func:`zip_extract` stored in a folder."""
+    return whole_files(Table(spark, f"{out}/text_files").read())
 
 
 def missing_text_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
@@ -24,6 +25,8 @@ from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchvault.operators.id_sets import IdSet, between_ids
+from matchvault.operators.joins import lookup
 from matchvault.session import materialize
 from matchvault.sources.tables import SCHEMAS, read_table
 
@@ -40,6 +43,10 @@ _ANSWERS = "log_id bigint, fetched_at timestamp_ntz, http_status int, payload bi
 _ANSWERS_PER_BATCH = 64
 _TIMEOUT_SECONDS = 60
 
+# A row of ``log_listings``, and a function that makes the next polls given how many were made.
+Poll = tuple[int, datetime, str | None]
+Poller = Callable[[int], list[Poll]]
+
 
 @dataclass(frozen=True)
 class RecordedService:
@@ -47,26 +54,36 @@ class RecordedService:
 
     spark: SparkSession
     data_dir: str
+    response_table: str = "log_responses"
+    zip_table: str = "log_zips"
 
-    def steps(self, first: int, last: int) -> list[tuple[int, int]]:
+    def steps(self, first: int, last: int) -> Iterable[tuple[int, int]]:
         """An inclusive id range as the ranges to work through: recorded answers need only one."""
         return [(first, last)]
 
     def listings(self) -> DataFrame:
         """All recorded polls."""
-        return read_table(self.spark, self.data_dir, "log_listings")
+        return self._read("log_listings")
 
     def responses(self, first: int, last: int) -> DataFrame:
         """All recorded document requests of an inclusive id range."""
-        return self._between("log_responses", first, last)
+        return between_ids(self._read(self.response_table), first, last)
+
+    def missing_responses(self, first: int, last: int, archived: DataFrame) -> DataFrame:
+        """The same without those for the ``archived`` ids."""
+        responses = self.responses(first, last)
+        return lookup(responses, IdSet.of(responses).pick(archived), "log_id", "left_anti")
 
     def zips(self, first: int, last: int) -> DataFrame:
         """All recorded downloads of an inclusive id range."""
-        return self._between("log_zips", first, last)
+        return between_ids(self._read(self.zip_table), first, last)
+
+    def zips_for(self, ids: IdSet) -> DataFrame:
+        """All recorded downloads of a set of ids."""
+        return ids.pick(self._read(self.zip_table))
 
-    def _between(self, table: str, first: int, last: int) -> DataFrame:
-        rows = read_table(self.spark, self.data_dir, table)
-        return rows.where(F.col("log_id").between(first, last))
+    def _read(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, table)
 
 
 @dataclass(frozen=True)
@@ -74,8 +91,8 @@ class LiveService:
     """Requests to the service itself, made by ``tasks`` parallel tasks.
 
     The two rates limit the requests of all tasks together; ``None`` lifts a limit. The answers are
-    materialized, so that no later step can repeat a request. A failed connection fails its task,
-    which Spark retries.
+    materialized, so that no later step can repeat a request. A request whose connection fails
+    ``attempts`` times gets a null answer, and holds up no other.
     """
 
     spark: SparkSession
@@ -84,8 +101,9 @@ class LiveService:
     zips_per_second: float | None = 5
     tasks: int = 4
     seconds_per_step: float = 1800
+    attempts: int = 3
 
-    def steps(self, first: int, last: int) -> list[tuple[int, int]]:
+    def steps(self, first: int, last: int) -> Iterable[tuple[int, int]]:
         """An inclusive id range in parts that take about ``seconds_per_step`` to fetch.
 
         At the allowed pace a long range takes weeks, so jobs store each part before the next.
@@ -93,16 +111,18 @@ class LiveService:
         if not self.documents_per_second or last <= first:
             return [(first, last)]
         size = math.ceil(self.documents_per_second * self.seconds_per_step)
-        return [(start, min(start + size - 1, last)) for start in range(first, last + 1, size)]
+        return ((start, min(start + size - 1, last)) for start in range(first, last + 1, size))
 
     def listings(self) -> DataFrame:
         """One poll, made now."""
-        return self.spark.createDataFrame([_poll(self.base_url, 0)], SCHEMAS["log_listings"])
+        return self.spark.createDataFrame([poll_listing(self.base_url, 0)], SCHEMAS["log_listings"])
 
-    def listing_stream(self) -> DataFrame:
-        """A stream that makes one poll per trigger."""
-        self.spark.dataSource.register(_ListingSource)
-        return self.spark.readStream.format(_ListingSource.name()).load(base_url=self.base_url)
+    def listing_stream(self, poller: Poller | None = None) -> DataFrame:
+        """A stream that polls at every trigger: once and by the system's clock, or by ``poller``."""
+        base_url = self.base_url
+        source = _listing_source(poller or (lambda made: [poll_listing(base_url, made + 1)]))
+        self.spark.dataSource.register(source)
+        return self.spark.readStream.format(source.name()).load()
 
     def responses(self, first: int, last: int) -> DataFrame:
         """One answer per id of an inclusive range, whatever its HTTP status."""
@@ -112,6 +132,14 @@ class LiveService:
         """One download per id of an inclusive range."""
         return self.zips_of(self._range(first, last))
 
+    def missing_responses(self, first: int, last: int, archived: DataFrame) -> DataFrame:
+        """One answer per id of an inclusive range that is not among the ``archived`` ones."""
+        return self.responses_of(self._range(first, last).join(archived, "log_id", "left_anti"))
+
+    def zips_for(self, ids: IdSet) -> DataFrame:
+        """One download per id of a set."""
+        return self.zips_of(ids.ids.distinct())
+
     def responses_of(self, work_list: DataFrame) -> DataFrame:
         """One answer per row of a table with a ``log_id``."""
         answers = self._fetch(work_list, DOCUMENT_PATH, self.documents_per_second)
@@ -126,13 +154,13 @@ class LiveService:
         return self.spark.range(first, max(first, last + 1)).toDF("log_id")
 
     def _fetch(self, work_list: DataFrame, path: str, per_second: float | None) -> DataFrame:
-        base_url = self.base_url
+        base_url, attempts = self.base_url, self.attempts
         pause = self.tasks / per_second if per_second else 0
         schema = StructType.fromDDL(_ANSWERS)
         arrow_schema = to_arrow_schema(schema)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client = Client(base_url, pause)
+            client = Client(base_url, pause, attempts)
 
             def answer(log_id: int) -> dict:
                 status, payload = client.get(path % log_id)
@@ -153,16 +181,25 @@ Service = RecordedService | LiveService
 class Client:
     """Makes requests one after another, each at least ``pause`` seconds after the one before."""
 
-    def __init__(self, base_url: str, pause: float = 0):
+    def __init__(self, base_url: str, pause: float = 0, attempts: int = 3):
         self.is_mirror = not base_url.startswith(("http://", "https://"))
         self._base = base_url.rstrip("/")
         if self.is_mirror:
             self._store, self._base = FileSystem.from_uri(self._base)
         self._pause = pause
+        self._attempts = attempts
         self._last_request = time.monotonic()
 
     def get(self, path: str) -> tuple[int | None, bytes | None]:
-        """The HTTP status and content of a path; two nulls if a mirror has no such file."""
+        """The HTTP status and content of a path; two nulls if no attempt brings an answer."""
+        for attempt in range(1, self._attempts + 1):
+            try:
+                return self._try(path)
+            except (OSError, HTTPException) as error:
+                logging.getLogger(__name__).warning("attempt %d at %s: %s", attempt, path, error)
+        return None, None
+
+    def _try(self, path: str) -> tuple[int | None, bytes | None]:
         wait = self._last_request + self._pause - time.monotonic()
         if wait > 0:
             time.sleep(wait)
@@ -192,41 +229,42 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def _poll(base_url: str, poll_id: int) -> tuple[int, datetime, str | None]:
-    """A row of ``log_listings``. A failed connection gives a null body, and so an unusable poll."""
+def poll_listing(base_url: str, poll_id: int, clock: Callable[[], datetime] = _now) -> Poll:
+    """Ask for the listing. A failed connection gives a null body, and so an unusable poll."""
     client = Client(base_url)
-    try:
-        _, content = client.get(MIRROR_LISTING_PATH if client.is_mirror else LISTING_PATH)
-    except (OSError, HTTPException) as error:
-        logging.getLogger(__name__).warning("poll %d failed: %s", poll_id, error)
-        content = None
-    return poll_id, _now(), None if content is None else content.decode(errors="replace")
+    _, content = client.get(MIRROR_LISTING_PATH if client.is_mirror else LISTING_PATH)
+    return poll_id, clock(), None if content is None else content.decode(errors="replace")
 
 
 class _ListingReader(SimpleDataSourceStreamReader):
     """The offset counts the polls. A listing cannot be had again, so a replay polls anew."""
 
-    def __init__(self, base_url: str):
-        self._base_url = base_url
+    def __init__(self, poller: Poller):
+        self._poller = poller
 
     def initialOffset(self) -> dict:
         return {"polls": 0}
 
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        end = {"polls": start["polls"] + 1}
-        return self.readBetweenOffsets(start, end), end
+    def read(self, start: dict) -> tuple[Iterator[Poll], dict]:
+        polls = self._poller(start["polls"])
+        return iter(polls), {"polls": start["polls"] + len(polls)}
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[Poll]:
+        return self.read(start)[0]
+
 
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        return iter([_poll(self._base_url, end["polls"])])
+def _listing_source(poller: Poller) -> type[DataSource]:
+    own_name = f"match_listings_{uuid.uuid4().hex}"
 
+    class Listings(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return own_name
 
-class _ListingSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "match_listings"
+        def schema(self) -> str:
+            return SCHEMAS["log_listings"]
 
-    def schema(self) -> str:
-        return SCHEMAS["log_listings"]
+        def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
+            return _ListingReader(poller)
 
-    def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
-        return _ListingReader(self.options["base_url"])
+    return Listings

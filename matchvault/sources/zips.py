@@ -13,7 +13,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +31,13 @@ INSPECTED = (
 )
 EXTRACTED = (
     f"{_REQUEST}, member string, ok boolean, size_bytes bigint, sha256 string, error string, "
-    "piece int, content binary"
+    "part string, piece int, content binary"
 )
 RENAMED = f"{_REQUEST}, member string, saved_as string"
 
+# Where a tree keeps the files that no current zip has any more.
+SUPERSEDED = "_superseded"
+
 PIECE_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 4096
 
@@ -67,64 +70,91 @@ def inspect_zips(downloads: DataFrame) -> DataFrame:
 
 
 def extract_zips(downloads: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The unchanged ``content`` of each file of each good zip, and one row for each bad payload.
+    """The files of the good zips and their unchanged content, in two kinds of rows.
 
-    A file above ``piece_bytes`` takes several rows. They are numbered by ``piece`` from 0, and
-    each has the size and hash of the whole file.
+    The ``part`` named ``files`` has one row for each file and each bad payload. That named
+    ``pieces`` has each file's ``content`` in one or more rows, numbered by ``piece`` from 0.
     """
 
     def extract(download: dict) -> Iterator[dict]:
         files, error = _inspect(download["payload"])
         if error:
-            yield {"member": "", "ok": False, "error": error, "piece": 0}
+            yield {"part": "files", "member": "", "ok": False, "error": error}
             return
         archive = _open(download["payload"])
         for file in files:
-            for piece, content in enumerate(_pieces(archive, file["member"], piece_bytes)):
-                yield {**file, "ok": True, "piece": piece, "content": content}
+            yield {"part": "files", **file, "ok": True}
+            for n, content in enumerate(_pieces(archive, file["member"], piece_bytes)):
+                yield {"part": "pieces", "member": file["member"], "piece": n, "content": content}
 
     return _map_downloads(downloads, extract, EXTRACTED)
 
 
+def whole_files(extracted: DataFrame) -> DataFrame:
+    """The ``content`` of each file of :func:`extract_zips` in one value, which may have 2 GB."""
+    pieces = F.sort_array(F.collect_list(F.struct("piece", "content")))["content"]
+    content = F.aggregate(pieces, F.lit(b""), lambda head, piece: F.concat(head, piece))
+    files = extracted.where(F.col("part") == "pieces").groupBy(*REQUEST_KEY, "member")
+    return files.agg(content.alias("content"))
+
+
 def save_zips(downloads: DataFrame, root_uri: str) -> DataFrame:
-    """Write the files of good zips to ``<root_uri>/<folder>/<member>`` when the result is computed.
+    """Write the files of good zips under ``root_uri`` when the result is computed.
 
-    Each file appears by a rename, so a lost or repeated task never leaves half of one. A name that
-    the file system refuses is replaced by a made-up one. The result has a row for each such file.
+    A file goes to ``<folder>/<member>``, unless the map ``elsewhere`` has a path for its position
+    in the zip; the result has a row for each such file. Each file appears by a rename, so a lost or
+    repeated task never leaves half of one.
     """
     store, root = FileSystem.from_uri(root_uri)
-    made_folders = set()
-
-    def make_folder(path: str) -> None:
-        if path not in made_folders:
-            store.create_dir(path)
-            made_folders.add(path)
-
-    def try_move(source: str, target: str) -> bool:
-        try:
-            make_folder(posixpath.dirname(target))
-            store.move(source, target)
-        except (OSError, ValueError):
-            return False
-        return True
+    saved = set()
 
     def save(download: dict) -> Iterator[dict]:
-        folder = f"{root}/{download['folder']}"
-        make_folder(folder)
+        if (key := tuple(download[name] for name in REQUEST_KEY)) in saved:
+            return
+        saved.add(key)
+        folder, elsewhere = download["folder"], dict(download["elsewhere"])
+        store.create_dir(f"{root}/{folder}")
         archive = _open(download["payload"])
-        for member in dict.fromkeys(filter(_is_file, archive.namelist())):
+        for position, member in enumerate(dict.fromkeys(filter(_is_file, archive.namelist()))):
             draft = f"{folder}/.{uuid.uuid4().hex}.part"
-            with store.open_output_stream(draft, compression=None) as target:
+            with store.open_output_stream(f"{root}/{draft}", compression=None) as target:
                 for content in _pieces(archive, member, PIECE_BYTES):
                     target.write(content)
-            if not try_move(draft, posixpath.normpath(f"{folder}/{member}")):
-                name = f"{download['log_id']}-{hashlib.sha256(member.encode()).hexdigest()}"
-                store.move(draft, f"{folder}/{name}")
-                yield {"member": member, "saved_as": f"{download['folder']}/{name}"}
+            _move(store, root, draft, elsewhere.get(position, f"{folder}/{member}"))
+            if position in elsewhere:
+                yield {"member": member, "saved_as": elsewhere[position]}
 
     return _map_downloads(downloads, save, RENAMED)
 
 
+def move_files(moves: DataFrame, root_uri: str) -> DataFrame:
+    """Move saved files from where they ``lay_at`` to ``saved_as`` when the result is computed.
+
+    A move that has been made before is not made again, even if a new file lies at the old path.
+    """
+    store, root = FileSystem.from_uri(root_uri)
+
+    def move(file: dict) -> Iterator[dict]:
+        paths = file["lay_at"], file["saved_as"]
+        source, target = store.get_file_info([f"{root}/{path}" for path in paths])
+        if source.is_file and not target.is_file:
+            _move(store, root, *paths)
+        yield {"member": file["member"], "saved_as": file["saved_as"]}
+
+    return _map_downloads(moves, move, RENAMED)
+
+
+def _move(store: FileSystem, root: str, source: str, target: str) -> None:
+    source, target = f"{root}/{source}", f"{root}/{target}"
+    # The folder of some superseded files may stand where a file now belongs.
+    if store.get_file_info(target).type == FileType.Directory:
+        store.create_dir(f"{root}/{SUPERSEDED}")
+        store.move(target, f"{root}/{SUPERSEDED}/{uuid.uuid4().hex}")
+    if posixpath.dirname(source) != posixpath.dirname(target):
+        store.create_dir(posixpath.dirname(target))
+    store.move(source, target)
+
+
 def _map_downloads(
     downloads: DataFrame, rows_of: Callable[[dict], Iterator[dict]], ddl: str
 ) -> DataFrame:

@@ -1,59 +1,126 @@
 """The folder tree of unpacked text logs."""
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchvault.functions.buckets import INNER_BUCKET, OUTER_BUCKET, bucket, bucket_column
+from matchvault.operators import text_logs
 from matchvault.operators.id_sets import IdSet
-from matchvault.operators.text_logs import is_good, latest_good, missing_text_logs
+from matchvault.operators.joins import broadcast_if_few, latest_per_key, lookup, union_all
 from matchvault.session import materialize
-from matchvault.sources.zips import INSPECTED, RENAMED, REQUEST_KEY, inspect_zips, save_zips
-from matchvault.storage.files import qualified_uri
-from matchvault.storage.table import NEVER_WRITTEN, Table
+from matchvault.sources import zips
+from matchvault.sources.zips import REQUEST_KEY
+from matchvault.storage.files import arrow_uri
+from matchvault.storage.table import NEVER_WRITTEN, Narrowing, PartitionedTable, Table, all_rows
+
+_FILE_KEY = [*REQUEST_KEY, "member"]
+_BUCKET = bucket_column(OUTER_BUCKET)
 
 
 class TextLogTree:
     """The files of each match's latest good zip, at ``<root>/<million>/<thousand>/<member>``.
 
-    The table ``_downloads`` in the root records every download seen, good or bad, so that no job
-    has to list the tree. Matches of one folder share its names: equally named files overwrite each
-    other, and a file that a later zip no longer has stays where it is.
+    These folders hold nothing else. Matches of one folder share its names, which
+    :func:`text_logs.file_places` divides among them. The files of a zip that a later one replaces
+    are kept under ``_superseded``.
+
+    The table ``_downloads`` records every download seen, good or bad, and ``_renamed`` every file
+    that lies elsewhere than at its own path. So no job has to list the tree.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        # Tasks write through Arrow, which knows Hadoop's s3a scheme as s3.
-        self._root_uri = re.sub(r"\As3a:", "s3:", qualified_uri(spark, root))
-        self._downloads = Table(spark, f"{root}/_downloads", INSPECTED)
-        self._renamed = Table(spark, f"{root}/_renamed", RENAMED)
+        self.root_uri = arrow_uri(spark, root)
+        self._downloads = PartitionedTable(
+            spark, f"{root}/_downloads", f"{zips.INSPECTED}, {_BUCKET} bigint", _BUCKET
+        )
+        self._renamed = Table(spark, f"{root}/_renamed", f"{zips.RENAMED}, batch bigint")
 
-    def unpack(self, zips: DataFrame, only: IdSet | None = None) -> None:
+    def unpack(self, downloads: DataFrame) -> None:
         """Check the downloads not seen before, and save those that are now a match's latest.
 
-        With ``only``, the downloads of other matches are ignored.
+        Files come before records, so a run that stops is completed by giving it again.
         """
-        seen = self._downloads.read()
-        if self._downloads.version != NEVER_WRITTEN:
-            seen = (only or IdSet.of(zips)).pick(seen)
-        inspected = inspect_zips(only.pick(zips) if only else zips).dropDuplicates(REQUEST_KEY)
-        new = materialize(inspected.join(seen, REQUEST_KEY, "left_anti"))
-        latest = latest_good(seen.unionByName(new)).join(seen, REQUEST_KEY, "left_anti")
-        to_save = zips.dropDuplicates(REQUEST_KEY).join(latest.drop("files"), REQUEST_KEY)
-        # Files come first, so a run that stops in between saves them again rather than never.
-        self._renamed.append(save_zips(to_save, self._root_uri))
-        self._downloads.append(new)
-
-    def saved(self) -> DataFrame:
+        new = materialize(zips.inspect_zips(downloads).dropDuplicates(REQUEST_KEY))
+        if self._downloads.version == NEVER_WRITTEN:
+            changes = text_logs.file_places(text_logs.latest_good(new))
+            changes = changes.withColumn("lay_at", F.lit(None).cast("string"))
+        else:
+            nearby = _ids_of_same_folders(new).pick
+            seen = nearby(self._downloads.read()).drop(_BUCKET)
+            new = new.join(seen, REQUEST_KEY, "left_anti")
+            after = text_logs.file_places(text_logs.latest_good(seen.unionByName(new)))
+            changes = _changes(self.files(nearby), after)
+        renamed = self._carry_out(materialize(changes), downloads)
+        batch = F.lit(self._renamed.version + 1).cast("long")
+        self._renamed.append(renamed.withColumn("batch", batch))
+        self._downloads.append(new.withColumn(_BUCKET, bucket(F.col("log_id"), OUTER_BUCKET)))
+
+    def saved(self, narrow: Narrowing = all_rows) -> DataFrame:
         """Per match with a good zip: when it was fetched, its ``files`` and their ``folder``."""
-        return latest_good(self._downloads.read())
+        return text_logs.latest_good(narrow(self._downloads.read()))
+
+    def files(self, narrow: Narrowing = all_rows) -> DataFrame:
+        """Each file of those zips, and the path below the root that it is ``saved_as``."""
+        listed = self.saved(narrow).select(*REQUEST_KEY, "folder", F.inline("files"))
+        renamed = latest_per_key(narrow(self._renamed.read()), _FILE_KEY, "batch").drop("batch")
+        placed = listed.join(renamed, _FILE_KEY, "left")
+        return placed.withColumn("saved_as", F.coalesce("saved_as", _own_path()))
+
+    def renamed_files(self) -> DataFrame:
+        """The files that could not take their own path."""
+        renamed = self.files().where(F.col("saved_as") == text_logs.substitute_path())
+        return renamed.select(*_FILE_KEY, "saved_as")
 
     def bad_zips(self) -> DataFrame:
         """The downloads that could not be unpacked, and why."""
-        return self._downloads.read().where(~is_good()).select(*REQUEST_KEY, "error")
+        return self._downloads.read().where(~text_logs.is_good()).select(*REQUEST_KEY, "error")
 
     def missing(self, archived: DataFrame) -> DataFrame:
         """The archived or downloaded ids without a good zip, with their attempts and the cause."""
-        return missing_text_logs(archived, self._downloads.read())
+        return text_logs.missing_text_logs(archived, self._downloads.read())
 
-    def renamed_files(self) -> DataFrame:
-        """The files whose name the file system refused, and the path they were ``saved_as``."""
-        return self._renamed.read().distinct()
+    def compact(self, above_deltas: int = 0) -> None:
+        """Fold the deltas of each of the two tables that has more than so many."""
+        self._downloads.compact(above_deltas)
+        self._renamed.compact(above_deltas, lambda rows: latest_per_key(rows, _FILE_KEY, "batch"))
+
+    def _carry_out(self, changes: DataFrame, downloads: DataFrame) -> DataFrame:
+        """Move the saved files now. The new ones are written when the result is computed."""
+        is_new = F.col("lay_at").isNull()
+        is_leaving = F.col("saved_as").endswith(text_logs.substitute_path())
+        # Files give up their paths before others take them.
+        phases = [~is_new & is_leaving, ~is_new & ~is_leaving]
+        *moving, new = changes.agg(*map(F.count_if, [*phases, is_new])).first()
+        moved = [
+            materialize(zips.move_files(changes.where(phase), self.root_uri))
+            for phase, count in zip(phases, moving)
+            if count
+        ]
+        exception = F.when(F.col("saved_as") != _own_path(), F.struct("position", "saved_as"))
+        elsewhere = F.map_from_entries(F.collect_list(exception)).alias("elsewhere")
+        chosen = changes.where(is_new).groupBy(*REQUEST_KEY, "folder").agg(elsewhere)
+        to_save = lookup(downloads, broadcast_if_few(chosen, new), REQUEST_KEY)
+        return union_all([*moved, zips.save_zips(to_save, self.root_uri)])
+
+
+def _own_path() -> Column:
+    return F.concat_ws("/", "folder", "member")
+
+
+def _ids_of_same_folders(rows: DataFrame) -> IdSet:
+    first, reach = F.col("first"), INNER_BUCKET - 1
+    folders = rows.select(bucket(F.col("log_id"), INNER_BUCKET).alias("first")).distinct()
+    steps = F.sequence(F.when(first > 0, 0).otherwise(-reach), F.when(first < 0, 0).otherwise(reach))
+    ids = F.explode(F.transform(steps, lambda step: F.try_add(first, step))).alias("log_id")
+    return IdSet.of(folders.select(ids).dropna())
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The files that are to be ``saved_as`` another path than they ``lay_at``, which may be null."""
+    lying = before.select(*_FILE_KEY, "folder", F.col("saved_as").alias("lay_at"))
+    superseded = F.concat_ws("/", F.lit(zips.SUPERSEDED), text_logs.substitute_path())
+    return (
+        after.join(lying, [*_FILE_KEY, "folder"], "full")
+        .withColumn("saved_as", F.coalesce("saved_as", superseded))
+        .where(~F.col("saved_as").eqNullSafe(F.col("lay_at")))
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchvault.operators import activity
 from matchvault.session import materialize, output_folder
-from matchvault.storage.table import MergedTable, Table
+from matchvault.storage.table import MAX_DELTAS, MergedTable, PartitionedTable
 from matchvault.streaming.runner import CATCH_UP, Pace
 
 
@@ -14,22 +14,24 @@ def stream_daily_map_activity(
 ) -> DataFrame:
     """Count matches, play time, distinct players and drops per day and map as matches arrive.
 
-    Distinct counts don't add up. So the players counted so far are kept in a table, and a batch
-    adds only those who are new to their day and map.
+    Distinct counts don't add up. So the players counted so far are kept in a table by day. A batch
+    reads its own days alone, and adds those who are new to their day and map.
     """
     folder = f"{output_folder(spark, out, 'stream')}/stream_daily_activity"
-    counted = Table(spark, f"{folder}/daily_players", activity.DAILY_PLAYERS)
+    counted = PartitionedTable(spark, f"{folder}/players", activity.DAILY_PLAYERS, "stored_day")
     daily = MergedTable(
         spark, f"{folder}/daily_activity", activity.DAILY_COUNTS, activity.merge_daily_counts
     )
 
     def handle(matches: DataFrame, batch: int) -> None:
         played = materialize(matches)
-        days = played.agg(F.min("stored_day"), F.max("stored_day")).first()
-        known = counted.read(as_of=batch - 1).where(F.col("stored_day").between(*days))
+        days = [day for (day,) in played.select("stored_day").distinct().collect()]
+        known = counted.read(as_of=batch - 1, only=days)
         new = activity.daily_players(played).join(known, known.columns, "left_anti")
-        counted.append(new.sortWithinPartitions("stored_day"), batch)
-        daily.apply(activity.daily_counts(played, counted.appended_since(batch - 1)), batch)
+        new = materialize(new.hint("rebalance", "stored_day"))
+        counted.append(new, batch)
+        daily.apply(activity.daily_counts(played, new), batch)
+        counted.compact(MAX_DELTAS)
 
     matches = activity.match_activity(pace.read(spark, data_dir, "logs_raw"))
     pace.run(matches, handle, f"{folder}/checkpoint")

@@ -11,7 +11,7 @@ from matchvault.operators.frontier import (
 from matchvault.session import materialize, output_folder, run_together, single_row
 from matchvault.sources.listings import unusable_polls
 from matchvault.sources.tables import read_archive
-from matchvault.storage.table import Table
+from matchvault.storage.table import MAX_DELTAS, Table
 from matchvault.streaming.runner import CATCH_UP, Pace
 
 _POSITION = "log_id bigint"
@@ -62,6 +62,8 @@ def stream_settled_ids(
             lambda: problems.append(unusable_polls(frontiers), batch),
             lambda: cursor.advance(frontiers, batch),
         )
+        queue.compact(MAX_DELTAS)
+        problems.compact(MAX_DELTAS)
 
     polls = pace.read(spark, data_dir, "log_listings")
     pace.run(poll_frontiers(polls), handle, f"{folder}/checkpoint")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators.text_logs import zip_sizes
 from matchvault.session import output_folder
+from matchvault.storage.table import MAX_DELTAS
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.streaming.runner import CATCH_UP, Pace
 
@@ -14,9 +15,10 @@ def stream_text_log_unpack(
     """Keep each match's latest good zip unpacked in the tree ``out``, and record the bad ones."""
     root = output_folder(spark, out, "text_logs")
     tree = TextLogTree(spark, root)
-    pace.run(
-        pace.read(spark, data_dir, "log_zips"),
-        lambda zips, _: tree.unpack(zips),
-        f"{root}/_checkpoint",
-    )
+
+    def handle(zips: DataFrame, _: int) -> None:
+        tree.unpack(zips)
+        tree.compact(MAX_DELTAS)
+
+    pace.run(pace.read(spark, data_dir, "log_zips"), handle, f"{root}/_checkpoint")
     return zip_sizes(tree.saved())

@@ -1,12 +1,14 @@
 """Streams that keep the totals and the leaderboard current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchvault.operators.snapshots import leaderboard, named_medics, preferred_names
+from matchvault.operators import snapshots
+from matchvault.operators.joins import broadcast_if_few
 from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS, Totals
-from matchvault.session import output_folder
-from matchvault.sources.tables import read_archive
-from matchvault.storage.table import Table
+from matchvault.session import materialize_counted, output_folder
+from matchvault.sources.tables import table_path
+from matchvault.storage.table import MAX_DELTAS, Table
 from matchvault.storage.warehouse import StoredTotals, Warehouse
 from matchvault.streaming.runner import CATCH_UP, Pace
 
@@ -45,8 +47,7 @@ def stream_leaderboard(
 
     def republish(version: int) -> None:
         if published.version < version:
-            names = preferred_names(totals.read(ALIAS_TOTALS))
-            published.replace(leaderboard(named_medics(totals.read(MEDIC_TOTALS), names)), version)
+            published.replace(stored_leaderboard(totals), version)
 
     def handle(matches: DataFrame, batch: int) -> None:
         totals.add(batch, matches)
@@ -58,6 +59,15 @@ def stream_leaderboard(
     return published.read()
 
 
+def stored_leaderboard(totals: StoredTotals) -> DataFrame:
+    """The leaderboard of some stored totals. Only its own medics' aliases are merged for it."""
+    enough_drops = F.col("drops") > snapshots.RANKED_ABOVE_DROPS
+    medics, count = materialize_counted(totals.read(MEDIC_TOTALS).where(enough_drops))
+    ids = broadcast_if_few(medics.select("steam_id"), count)
+    names = snapshots.preferred_names(totals.read(ALIAS_TOTALS).join(ids, "steam_id", "left_semi"))
+    return snapshots.leaderboard(snapshots.named_medics(medics, names))
+
+
 def stream_revised_medic_totals(
     spark: SparkSession, data_dir: str, out: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -77,13 +87,15 @@ def _follow_revisions(
 ) -> DataFrame:
     """The archive knows each match's last revision and ignores lower ones, and so replays too."""
     root = output_folder(spark, out, "warehouse")
-    warehouse = Warehouse(spark, root, read_archive(spark, data_dir), [totals])
+    warehouse = Warehouse(spark, root, table_path(data_dir, "logs_raw"), [totals])
     warehouse.update_totals()
-    pace.run(
-        pace.read(spark, data_dir, "log_revisions"),
-        lambda revisions, _: warehouse.revise(revisions),
-        f"{root}/stream_revised_{totals.name}/checkpoint",
-    )
+
+    def handle(revisions: DataFrame, _: int) -> None:
+        warehouse.revise(revisions)
+        warehouse.compact(MAX_DELTAS)
+
+    checkpoint = f"{root}/stream_revised_{totals.name}/checkpoint"
+    pace.run(pace.read(spark, data_dir, "log_revisions"), handle, checkpoint)
     return warehouse.totals.read(totals)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchvault.session import output_folder
 from matchvault.sources.tables import read_table
 from matchvault.storage.registry import VanityRegistry
+from matchvault.storage.table import MAX_DELTAS
 from matchvault.streaming.runner import CATCH_UP, Pace
 
 
@@ -14,9 +15,11 @@ def stream_vanity_registry(
     """Merge sightings into the stored registry as they arrive, setting aside those with a null."""
     root = output_folder(spark, out, "registry")
     registry = VanityRegistry(spark, root, read_table(spark, data_dir, "vanity_urls"))
-    pace.run(
-        pace.read(spark, data_dir, "vanity_updates"),
-        lambda sightings, _: registry.merge(sightings),
-        f"{root}/stream_sightings/checkpoint",
-    )
+
+    def handle(sightings: DataFrame, _: int) -> None:
+        registry.merge(sightings)
+        registry.compact(MAX_DELTAS)
+
+    sightings = pace.read(spark, data_dir, "vanity_updates")
+    pace.run(sightings, handle, f"{root}/stream_sightings/checkpoint")
     return registry.read()

@@ -8,19 +8,19 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
 
 from matchvault import cli
 from matchvault.operators.totals import MEDIC_TOTALS
 from matchvault.operators.validation import fetch_outcomes
-from matchvault.plans.ingest import run_cycle
+from matchvault.plans.ingest import run_cycle, run_refill
 from matchvault.sources.service import Client, LiveService
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.storage.warehouse import Warehouse
+from matchvault.streaming import ingest
 from matchvault.streaming.ingest import poll_service
-from tests.builders import at, listing, match, medic, write_tables, zipped
+from tests.builders import at, listing, match, medic, settled_poll, write_tables, zipped
 from tests.comparing import files_under, rows_of
-from tests.failures import failing_writes
+from tests.failures import dies_writing, failing_writes
 
 
 @pytest.fixture
@@ -62,30 +62,70 @@ def test_rate_limit_holds_for_all_tasks_together(spark, mirror):
     assert (times[-1] - times[0]).total_seconds() > 1.9
 
 
-def test_http_error_bodies_are_kept_but_failed_connections_are_not(monkeypatch):
+def test_http_error_bodies_are_kept_and_failed_connections_tried_again(monkeypatch):
+    asked = []
+
     def refuse(url: str, timeout: float):
-        if url == "https://service.invalid/api/v1/log/5":
+        asked.append(url[-1])
+        if asked == ["5", "5"]:
             raise urllib.error.HTTPError(url, 404, "", {}, io.BytesIO(b'{"success": false}'))
         raise urllib.error.URLError("no route")
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     client = Client("https://service.invalid/")
     assert client.get("api/v1/log/5") == (404, b'{"success": false}')
-    with pytest.raises(urllib.error.URLError):
-        client.get("api/v1/log/6")
+    assert client.get("api/v1/log/6") == (None, None)
+    assert asked == ["5", "5", "6", "6", "6"]
 
 
 def test_a_long_cycle_keeps_the_steps_it_finished(spark, mirror, out):
     service = LiveService(spark, mirror.as_uri(), 128, None, seconds_per_step=2 / 128)
-    assert service.steps(1, 5) == [(1, 2), (3, 4), (5, 5)]
-    warehouse, tree = Warehouse(spark, out, kept=()), TextLogTree(spark, f"{out}/text_logs")
-    # A folder in place of a document stands in for a connection that fails.
-    (mirror / "api/v1/log/4").mkdir()
-    with pytest.raises(PythonException):
+    assert list(service.steps(1, 5)) == [(1, 2), (3, 4), (5, 5)]
+    warehouse, tree = Warehouse(spark, out), TextLogTree(spark, f"{out}/text_logs")
+    warehouse.update_totals()
+    (mirror / "api/v1/log/4").write_text("{}")
+    with dies_writing("medic_stats"):
         run_cycle(service, warehouse, tree)
     assert rows_of(warehouse.archive.ids()) == [(1,), (2,)]
 
 
+def test_dead_requests_block_no_later_id_and_are_refilled(spark, mirror, out):
+    service = LiveService(spark, mirror.as_uri(), None, None)
+    warehouse, tree = Warehouse(spark, out), TextLogTree(spark, f"{out}/text_logs")
+    (mirror / "listing.json").write_text(listing((5, 0)))
+    (mirror / "api/v1/log/5").write_text("{}")
+    # A folder in place of an answer stands in for a connection that fails.
+    (mirror / "api/v1/log/4").mkdir()
+    (mirror / "logs/log_2.log.zip").mkdir()
+    run_cycle(service, warehouse, tree)
+    assert rows_of(warehouse.archive.ids()) == [(1,), (2,), (5,)]
+
+    (mirror / "api/v1/log/4").rmdir()
+    (mirror / "api/v1/log/4").write_text(match({"a": medic()}))
+    (mirror / "logs/log_4.log.zip").write_bytes(zipped(("log_4.log", b"late")))
+    for filled in ([(4, "stored", 2)], []):
+        report = run_refill(service, warehouse, tree).select("log_id", "status", "medic_games")
+        assert rows_of(report) == [(3, "rejected", None), *filled]
+        assert rows_of(warehouse.totals.read(MEDIC_TOTALS).select("games")) == [(2,)]
+        assert sorted(files_under(f"{out}/text_logs").values()) == [b"late", b"text"]
+
+
+def test_polling_keeps_to_the_frontier_and_compacts(spark, mirror, out, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_DELTAS", 1)
+    (mirror / "api/v1/log/3").write_text("{}")
+    polls = [settled_poll(1, 1), (2, at(20_000), None), settled_poll(3, 2)]
+    service = LiveService(spark, mirror.as_uri(), 1000, 1000)
+    warehouse, tree = Warehouse(spark, out, kept=()), TextLogTree(spark, f"{out}/text_logs")
+    polling = poll_service(service, warehouse, tree, 0, lambda made: polls[made : made + 1])
+    try:
+        polling.processAllAvailable()
+    finally:
+        polling.stop()
+    assert rows_of(warehouse.archive.ids()) == [(1,), (2,)]
+    for table in (warehouse.quarantine.read(), tree.saved(), warehouse.archive.read()):
+        assert any("-full-" in file for file in table.inputFiles())
+
+
 def test_polling_goes_on_after_a_failed_cycle(spark, mirror, out):
     warehouse = Warehouse(spark, out, kept=[MEDIC_TOTALS])
     tree = TextLogTree(spark, f"{out}/text_logs")
@@ -134,7 +174,19 @@ def test_command_line_from_first_cycle_to_query(spark, run, mirror, tmp_path, ou
     run("refresh", *warehouse)
     assert "Ünder" in run("sql", *warehouse, "SELECT name FROM ranked_medic_stats")
 
-    changes = write_tables(tmp_path / "in", log_revisions=[(1, 1, at(0), None)])
+    changes = write_tables(
+        tmp_path / "in",
+        log_revisions=[(1, 1, at(0), None)],
+        vanity_updates=[("a", "the-address", at(0))],
+        player_lookups=[(1, ["a"])],
+    )
+    run("sightings", *warehouse, f"{changes}/vanity_updates.parquet")
+    assert "the-address" in run("sql", *warehouse, "SELECT url FROM vanity_urls")
+    assert "25.2500000000000000000" in run("players", *warehouse, f"{changes}/player_lookups.parquet")
+    assert "log_1.log" in run("search", "--text-logs", f"{out}/text", "EX")
+    (mirror / "api/v1/log/3").write_text("{}")
+    assert "stored" not in run("refill", *service, *warehouse, "--text-logs", f"{out}/text")
+
     run("revise", *warehouse, f"{changes}/log_revisions.parquet")
     assert "archive/revisions" in run("compact", *warehouse)
     run("sql", *warehouse, "SELECT log_id FROM logs_raw", "--save", f"{out}/result")

@@ -42,8 +42,13 @@ STREAMS = {
 
 
 @pytest.fixture
-def in_three_runs(spark, odd_dir, tmp_path: Path, out) -> Callable[..., DataFrame]:
-    """Runs a job each time a random third of some tables has arrived. The second run dies."""
+def in_three_runs(spark, odd_dir, tmp_path: Path, out, monkeypatch) -> Callable[..., DataFrame]:
+    """Runs a job each time a random third of some tables has arrived. The second run dies.
+
+    Tables are compacted after the second batch, so that the third builds on compacted ones.
+    """
+    for module in (activity, frontier, ingest, text_logs, totals, vanity):
+        monkeypatch.setattr(module, "MAX_DELTAS", 1)
 
     def run(job: Callable[..., DataFrame], streamed: list[str], dying_at: str) -> DataFrame:
         rows = {name: table_rows(odd_dir, name) for name in SCHEMAS}
@@ -82,6 +87,18 @@ def test_totals_stay_right_when_their_deltas_are_folded(spark, odd_dir, tmp_path
     assert Table(spark, f"{out}/stream_medic_stats/medic_stats").replaced_at == MAX_DELTAS + 1
 
 
+def test_a_late_match_reads_the_players_of_its_own_day_only(spark, tmp_path, out):
+    folder, body = str(tmp_path / "in"), match({"a": medic()})
+    add_file(folder, "logs_raw", [(day, body, at(day * 86_400)) for day in range(3)])
+    activity.stream_daily_map_activity(spark, folder, out)
+    # Reading this file, which the test ruins on purpose, would fail.
+    (file,) = Path(out).glob("**/stored_day=2024-01-02/*.parquet")
+    file.write_bytes(b"ruined")
+    add_file(folder, "logs_raw", [(10 + day, body, at(day * 86_400)) for day in (0, 2)])
+    result = activity.stream_daily_map_activity(spark, folder, out)
+    assert rows_of(result.select("matches", "players")) == [(1, 1), (2, 1), (2, 1)]
+
+
 def test_each_settled_id_is_queued_once(spark, in_three_runs, odd_dir, out):
     queue = rows_of(in_three_runs(frontier.stream_settled_ids, ["log_listings"], "/work_queue"))
     assert [row[0] for row in queue] == sorted(row[0] for row in sql_rows("pending_ids", odd_dir))
@@ -101,7 +118,7 @@ def test_an_older_zip_never_replaces_a_newer_one(in_three_runs, odd_dir, out):
             for log_id, (time, files) in latest.items()
         ],
     )
-    assert files_under(out).items() >= tree_of(latest).items()
+    assert files_under(out) == tree_of(latest)
 
 
 @pytest.mark.parametrize("dying_at", ["archive/matches", "/_downloads"])
@@ -124,7 +141,7 @@ def test_answers_are_archived_in_any_order(spark, in_three_runs, odd_dir, out, d
     refused = [(n, time, why) for n, time, _, why in verdicts if why and n >= min(settled)]
     assert_same_rows(warehouse.quarantine.read().drop("body"), refused)
     zips = latest_good_zips([row for row in table_rows(odd_dir, "log_zips") if row[0] in taken])
-    assert files_under(f"{out}/text_logs").items() >= tree_of(zips).items()
+    assert files_under(f"{out}/text_logs") == tree_of(zips)
 
 
 def test_a_listing_alone_releases_what_was_held_back(spark, tmp_path, out):

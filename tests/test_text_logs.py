@@ -1,15 +1,17 @@
 """Zips and the text-log tree. The damaged and hostile zips are made up for the tests."""
 
+import re
 from collections import defaultdict
 from pathlib import Path
 
 from matchvault.plans import text_logs
-from matchvault.sources.zips import extract_zips, read_zip_folder
-from matchvault.storage.table import Table
+from matchvault.sources import text_search
+from matchvault.sources.zips import extract_zips, read_zip_folder, whole_files
 from matchvault.storage.text_tree import TextLogTree
 from tests.brute_force import folder_of, latest_good_zips, sha256, unzip
 from tests.builders import at, frame, table_rows, write_tables, zipped
 from tests.comparing import assert_same_rows, files_under, rows_of
+from tests.failures import dies_writing
 
 
 def test_every_download_is_extracted_or_reported(spark, data_dir, out):
@@ -24,8 +26,7 @@ def test_every_download_is_extracted_or_reported(spark, data_dir, out):
 
     result = text_logs.zip_extract(spark, data_dir, out)
     assert_same_rows(result.withColumn("error", result.error != ""), listed)
-    stored = Table(spark, f"{out}/text_files").read().where("ok")
-    assert_same_rows(stored.select("log_id", "fetched_at", "member", "content"), contents)
+    assert_same_rows(text_logs.read_extracted(spark, out), contents)
 
 
 def test_backfill_saves_each_latest_good_zip_and_can_be_rerun(spark, data_dir, tmp_path):
@@ -73,14 +74,75 @@ def test_names_that_the_file_system_refuses_lose_no_content(spark, out):
     saved = files_under(out)
     assert sorted(saved.values()) == [content for _, content in members]
     renamed = {row["member"]: saved[row["saved_as"]] for row in tree.renamed_files().collect()}
-    assert renamed == dict(members[1:4])
+    assert renamed == dict([members[0], *members[2:4]])
 
 
-def test_large_files_are_stored_in_pieces(spark):
+def test_a_path_passes_between_matches_and_no_bytes_are_lost(spark, out):
+    def unpack(*download) -> dict[str, bytes]:
+        tree.unpack(frame(spark, [download], "log_zips"))
+        saved = files_under(out)
+        assert {row.saved_as: row.sha256 for row in tree.files().collect()} == {
+            path: sha256(content) for path, content in saved.items()
+        }
+        return {path.removeprefix("0000000/0000000/"): text for path, text in saved.items()}
+
+    tree = TextLogTree(spark, out)
+    assert unpack(1, at(0), zipped(("a", b"1"), ("d", b"2"))) == {"a": b"1", "d": b"2"}
+    higher = 2, at(0), zipped(("a", b"3"), ("d/e", b"4"))
+    with dies_writing("_downloads"):
+        unpack(*higher)
+    contested = unpack(*higher)
+    assert (contested.pop("a"), contested.pop("d/e")) == (b"3", b"4")
+    assert sorted(contested.values()) == [b"1", b"2"]
+    assert unpack(2, at(1), zipped(("b", b"5"))) == {"a": b"1", "d": b"2", "b": b"5"}
+    assert sorted(files_under(f"{out}/_superseded").values()) == [b"3", b"4"]
+
+
+def test_the_tree_is_the_same_in_any_batches(spark, odd_dir, tmp_path):
+    downloads = table_rows(odd_dir, "gap_zips")
+    ways = {"at once": [downloads], "by halves": [downloads[::2], downloads[1::2]]}
+    for name, batches in ways.items():
+        tree = TextLogTree(spark, str(tmp_path / name))
+        for batch in batches:
+            tree.unpack(frame(spark, batch, "log_zips"))
+    saved, latest = files_under(tmp_path / "by halves"), latest_good_zips(downloads)
+    assert saved == files_under(tmp_path / "at once")
+    found = [(row.log_id, row.member, saved.pop(row.saved_as)) for row in tree.files().collect()]
+    assert_same_rows(found, [(n, *file) for n in latest for file in latest[n][1].items()])
+    assert not saved
+
+
+def search_by_brute_force(data_dir: str) -> list[tuple]:
+    rows, searches = [], table_rows(data_dir, "name_searches")
+    for log_id, (_, files) in latest_good_zips(table_rows(data_dir, "log_zips")).items():
+        for name, content in files.items():
+            lines = re.split("\r?\n", content.decode(errors="surrogateescape").lower())
+            for search_id, term in searches:
+                if hits := [n for n, line in enumerate(lines, 1) if term and term.lower() in line]:
+                    rows.append((search_id, log_id, name, len(hits), hits[0]))
+    return rows
+
+
+def test_search_agrees_with_brute_force(spark, sample_dir):
+    assert_same_rows(text_logs.text_log_search(spark, sample_dir), search_by_brute_force(sample_dir))
+
+
+def test_search_of_odd_lines_and_displaced_files_in_several_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_search, "TERM_BYTES_PER_PASS", 16)
+    text = "\nÜber%\r\na\rb\n".encode() + b"x\xffy \xc3\xbcber\nlast\r"
+    terms = ["üBER", "üBER", "Über", "%", "%\r", "a\rb", "x�y", "xy", "b\nx", "t\r", "", None]
+    zips = [(n, at(0), zipped(("_same", text * n), ("empty", b""))) for n in (1, 2)]
+    folder = write_tables(tmp_path / "in", log_zips=zips, name_searches=list(enumerate(terms)))
+    assert_same_rows(text_logs.text_log_search(spark, folder), search_by_brute_force(folder))
+
+
+def test_a_large_file_has_one_row_and_reads_back_whole(spark):
     content = bytes(range(250))
     zips = frame(spark, [(1, at(0), zipped(("big", content)))], "log_zips")
-    pieces = rows_of(extract_zips(zips, piece_bytes=100).select("piece", "size_bytes", "content"))
-    assert pieces == [(0, 250, content[:100]), (1, 250, content[100:200]), (2, 250, content[200:])]
+    extracted = extract_zips(zips, piece_bytes=100)
+    pieces = [("pieces", piece, None) for piece in range(3)]
+    assert rows_of(extracted.select("part", "piece", "size_bytes")) == [("files", None, 250), *pieces]
+    assert rows_of(whole_files(extracted)) == [(1, at(0), "big", content)]
 
 
 def test_zips_are_read_from_a_folder(spark, tmp_path: Path):
