@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from heapq import heappop, heappush
 from typing import NamedTuple, Self
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from matchvault.session import materialize
 
 _ID = np.dtype("<u4")
 _CHUNK_BYTES = 12 * 2**20
+_ENDINGS = ".,;:!?"
+# The code point after the Latin, Greek and Cyrillic blocks.
+_ALPHABETS_END = 0x530
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACES = ("run_length", "first_rank", "end_rank", "first_sequence", "first_offset", "times")
 
@@ -49,8 +53,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and its ``ids`` as little-endian
     unsigned 32-bit numbers. A null or empty text is ``end_id`` alone. Rows without an id are left
-    out and a repeated id counts once. ``tokenizer`` is the JSON definition of one that drops white
-    space, so that each worker needs to encode a distinct word only once; others are refused.
+    out and a repeated id counts once. ``tokenizer`` is the JSON definition of one that splits off
+    punctuation and drops white space, so that each worker needs to encode a distinct word only
+    once; others are refused.
     """
     _require_word_tokenizer(tokenizer)
     ids_of = SharedMemo(docs.sparkSession, partial(_word_encoder, tokenizer))
@@ -155,21 +160,47 @@ def _places(patterns: list[Pattern]) -> pa.Table:
 
 
 def _word_encoder(definition: str) -> WordFunction:
+    """Words of plain letters go straight to the tokenizer's model, at a quarter of the cost."""
     tokenizer = _load(definition)
+    spelling, tokenize = _plain_letters(tokenizer), tokenizer.model.tokenize
+    is_plain = frozenset(map(chr, spelling)).issuperset
+
+    def in_full(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    endings = {ending: in_full(ending) for ending in ("", *_ENDINGS)}
+
+    def ids_of(word: str) -> list[int]:
+        letters = word.rstrip(_ENDINGS)
+        ending = endings.get(word[len(letters) :])
+        if ending is None or not is_plain(letters):
+            return in_full(word)
+        return [token.id for token in tokenize(letters.translate(spelling))] + ending
 
     def encode(words: list[str]) -> pa.Array:
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return cut_bytes(np.array(encoded.ids, _ID), offsets_of(counts) * _ID.itemsize)
+        ids = pa.array(list(map(ids_of, words)), pa.large_list(pa.uint32()))
+        return cut_bytes(ids.values.to_numpy().astype(_ID), ids.offsets.to_numpy() * _ID.itemsize)
 
     return encode
 
 
+def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model sees each letter that is the same anywhere in a word, and never splits one."""
+
+    def seen(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    letters = (c for c in map(chr, range(_ALPHABETS_END)) if category(c) in ("Ll", "Lu"))
+    alone = {letter: "".join(seen(letter)) for letter in letters}
+    return {ord(c): own for c, own in alone.items() if seen(f"{c}a{c}") == [f"{own}a{own}"]}
+
+
 def _require_word_tokenizer(definition: str) -> None:
     encode = partial(_load(definition).encode, add_special_tokens=False)
-    probe = " One two,  three\nfour\t5 "
-    if encode(probe).ids != encode(probe.split(), is_pretokenized=True).ids:
-        raise ValueError("the tokenizer must split at white space and drop it")
+    parts = ["One", "two", ",", "three", ".", "four", "5"]
+    if encode(" One two,  three.\nfour\t5 ").ids != encode(parts, is_pretokenized=True).ids:
+        raise ValueError("the tokenizer must split off punctuation and drop white space")
 
 
 def _load(definition: str) -> Tokenizer:

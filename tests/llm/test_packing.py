@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -69,6 +70,14 @@ def test_odd_documents_read_back_from_their_sequences(spark):
     assert {number: sum(row.lengths) for number, row in sequences.items()} == filled
 
 
+def test_ids_equal_the_library_on_any_mix_of_letters(spark):
+    chance = random.Random(1)
+    atoms = [*map(chr, range(0x560)), *"aJI .,!'s\u030c\u0307Σ" * 100, *["<|ENDOFTEXT|>"] * 20]
+    texts = ["".join(chance.choices(atoms, k=10)) for _ in range(5000)]
+    pieces = token_pieces(documents(spark, texts), DEFINITION, 2, 4096).collect()
+    assert {p.doc_id: p.ids for p in pieces} == {n: ids_of(t).tobytes() for n, t in enumerate(texts)}
+
+
 def test_job_has_the_library_ids_and_little_padding(spark, sample_dir):
     ids = {row["doc_id"]: ids_of(row["text"]) for row in sample_rows(sample_dir, "documents")}
     pieces = queries.packed_sequences(spark, sample_dir).collect()
