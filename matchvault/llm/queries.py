@@ -14,13 +14,14 @@ from matchvault.llm.packing import pack, token_pieces
 from matchvault.llm.revisits import resolve_revisits, write_deduplicated
 from matchvault.llm.sharding import assign_shards
 from matchvault.llm.substring_dedup import remove_repeats
-from matchvault.llm.tables import read_table, table_path
+from matchvault.llm.tables import read_table
 from matchvault.llm.token_counts import count_tokens
 from matchvault.llm.tokenizing import read_tokenizer
 from matchvault.llm.topics import describe_texts
 from matchvault.llm.toxicity import DEFAULT_THRESHOLD, is_held_out, screen_documents
 from matchvault.llm.warc import read_records
 from matchvault.session import output_folder
+from matchvault.sources.tables import table_path
 
 # Large sources and languages are damped, while the topics keep the shares that they have.
 MIXTURE = (
