@@ -147,7 +147,8 @@ def _show_verdicts(report: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, source, fetching, saving = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared_options = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    warehouse, source, fetching, saving = shared_options
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     service_help = "the address of the match service, or the URI of a mirror of it"
     either = source.add_mutually_exclusive_group(required=True)

@@ -11,7 +11,7 @@ _KEYED_BY_PLAYER = ("$.players", "$.names")
 
 
 def field_census(raw: DataFrame) -> DataFrame:
-    """Per ``path`` and ``json_type``: how many values and matches have it, and in which id range."""
+    """Per ``path`` and ``json_type``: how many values and matches have it, in which id range."""
 
     # Marking one value per kind and match lets a plain count stand in for a distinct one.
     def marked(kinds: Column) -> Column:

@@ -60,7 +60,7 @@ class IdSet:
         nearby = rows.where(_in_any("log_id", _fewer(self.spans)))
         if are_few(self.count):
             return nearby.join(F.broadcast(self.ids), "log_id", "left_semi")
-        return lookup(nearby, self.ids.distinct(), "log_id", "left_semi")
+        return lookup(nearby, self.ids.distinct().hint("merge"), "log_id", "left_semi")
 
 
 def _bucket_of(log_id: int, size: int) -> int:

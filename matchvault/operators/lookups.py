@@ -55,7 +55,9 @@ def matches_with_players(index: DataFrame, requests: DataFrame) -> DataFrame:
     return containing_all(index, "players", requests)
 
 
-def matches_with_medics(index: DataFrame, requests: DataFrame, corrected: bool = False) -> DataFrame:
+def matches_with_medics(
+    index: DataFrame, requests: DataFrame, corrected: bool = False
+) -> DataFrame:
     """For each request, the matches of an index in which all its keys held a charge.
 
     Keys are compared as the match spells them, or with ``corrected`` as player ids.

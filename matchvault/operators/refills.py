@@ -16,7 +16,9 @@ from matchvault.sources.documents import parse_documents
 _COUNTS = ("text_files", "displaced_files", "medic_games", "alias_count", "map_count")
 
 
-def filled_holes(matches: DataFrame, zips: DataFrame, totals: Mapping[Totals, DataFrame]) -> DataFrame:
+def filled_holes(
+    matches: DataFrame, zips: DataFrame, totals: Mapping[Totals, DataFrame]
+) -> DataFrame:
     """Per newly stored match: its text files, and how often its medics, names and map now count.
 
     ``zips`` are the latest good ones of these matches. A file is displaced if a higher one of them

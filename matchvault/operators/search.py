@@ -33,7 +33,7 @@ def names_containing(aliases: DataFrame, searches: DataFrame) -> DataFrame:
     probes = broadcast_if_few(probes.withColumn("gram", F.substring("term", 1, _GRAM_LENGTH)), size)
 
     folded = F.col("folded")
-    aliases = materialize(aliases.select("steam_id", "name", "count", F.lower("name").alias("folded")))
+    aliases = materialize(aliases.withColumn("folded", F.lower("name")))
     names = aliases.select(folded).distinct().withColumn("number", F.monotonically_increasing_id())
     names = materialize(names)
     grams = F.concat(*[substrings(folded, length + 1) for length in range(_GRAM_LENGTH)])

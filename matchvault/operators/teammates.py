@@ -110,7 +110,7 @@ class TeammateNetwork:
 
     def teammate_counts(self) -> DataFrame:
         """Each player's number of distinct ``teammates``."""
-        sizes = self.cohorts.groupBy("cohort").count().select("cohort", F.struct("*").alias("other"))
+        sizes = self.cohorts.groupBy("cohort").count().selectExpr("cohort", "struct(*) AS other")
         reach = self._met_in_crowds(sizes).groupBy("block", "cohort")
         reach = reach.agg((F.sum("other.count") - 1).alias("teammates"))
         from_crowds = lookup(self.cohorts, reach, "cohort").select("steam_id", "teammates")
@@ -127,7 +127,7 @@ class TeammateNetwork:
         frequent = self.cohorts.where(F.col("crowds") >= min_shared)
         strong = self.partners.where(F.col("shared") >= min_shared).select("a", "b")
         roots = connected_components(strong.union(frequent.select("steam_id", "cohort")))
-        leaders = frequent.where("steam_id = cohort").select("cohort", F.col("cohort").alias("node"))
+        leaders = frequent.where("steam_id = cohort").selectExpr("cohort", "cohort AS node")
         while not leaders.isEmpty():
             other = F.struct("node", F.coalesce("root", "node").alias("root")).alias("other")
             met = self._met_in_crowds(leaders.join(roots, "node", "left").select("cohort", other))
@@ -162,9 +162,10 @@ class TeammateNetwork:
         def block_of(cohort: Column) -> Column:
             return F.pmod(F.xxhash64(cohort), blocks)
 
+        present_blocks = F.array_distinct(F.transform("cohorts", block_of))
         own = F.filter("cohorts", lambda cohort: block_of(cohort) == F.col("block"))
         return (
-            rosters.withColumn("block", F.explode(F.array_distinct(F.transform("cohorts", block_of))))
+            rosters.withColumn("block", F.explode(present_blocks))
             .withColumn("cohorts", own)
             .repartition(blocks, "block")
             .select("block", "weight", "others", F.explode("cohorts").alias("cohort"))

@@ -68,12 +68,12 @@ def player_stat_history(
 
 def matches_by_success(spark: SparkSession, data_dir: str, flag: str = "false") -> DataFrame:
     """The stored error bodies, or with the flag ``true`` the real matches."""
-    return lookups.matches_by_success(read_matches(spark, data_dir), flag)
+    return lookups.matches_by_success(read_matches(spark, data_dir, ("success", flag)), flag)
 
 
 def matches_on_map(spark: SparkSession, data_dir: str, map_name: str = FAVOURITE_MAP) -> DataFrame:
     """The matches played on any version of a map."""
-    return lookups.matches_on_map(read_matches(spark, data_dir), map_name)
+    return lookups.matches_on_map(read_matches(spark, data_dir, ("map", map_name)), map_name)
 
 
 def medic_range_lookup(

@@ -44,7 +44,9 @@ def player_report(spark: SparkSession, warehouse_dir: str, requests: DataFrame)
     return lookup(asked, records, "steam_id").select(*asked.columns, *records.columns[1:])
 
 
-def warehouse_player_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def warehouse_player_report(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Load a warehouse, take in the recorded answers and sightings, and answer the requests."""
     root = output_folder(spark, out, "warehouse")
     warehouse = Warehouse(spark, root, table_path(data_dir, "logs_raw"))

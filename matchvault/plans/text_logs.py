@@ -50,7 +50,7 @@ def text_log_backfill(
 
 
 def text_log_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Bring the tree ``out`` up to the recorded downloads, and answer the saved searches from it."""
+    """Bring the tree ``out`` up to the recorded downloads, and answer the saved searches."""
     root = output_folder(spark, out, "text_logs")
     text_log_backfill(spark, data_dir, out=root)
     return search_text_logs(spark, root, read_table(spark, data_dir, "name_searches"))

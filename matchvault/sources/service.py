@@ -118,7 +118,7 @@ class LiveService:
         return self.spark.createDataFrame([poll_listing(self.base_url, 0)], SCHEMAS["log_listings"])
 
     def listing_stream(self, poller: Poller | None = None) -> DataFrame:
-        """A stream that polls at every trigger: once and by the system's clock, or by ``poller``."""
+        """A stream that polls at every trigger: once by the system's clock, or by ``poller``."""
         base_url = self.base_url
         source = _listing_source(poller or (lambda made: [poll_listing(base_url, made + 1)]))
         self.spark.dataSource.register(source)

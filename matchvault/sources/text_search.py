@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The bytes of terms that are broadcast at once. More terms take several passes over the files.
 TERM_BYTES_PER_PASS = 4 * 2**20
 _BYTES_PER_TASK = 128 * 2**20
-_HITS = "term string, log_id bigint, member string, matching_lines bigint, first_line bigint"
+_HITS = "log_id bigint, member string, term string, matching_lines bigint, first_line bigint"
 
 
 def search_files(files: DataFrame, root_uri: str, searches: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def _hits(files: DataFrame, root_uri: str, terms: list[str]) -> DataFrame:
                 found = _matching_lines(io.BufferedReader(stream), automaton)
             if found:
                 names = {"log_id": file["log_id"], "member": file["member"]}
-                yield pa.RecordBatch.from_pylist([{"term": t, **names, **n} for t, n in found.items()])
+                yield pa.RecordBatch.from_pylist([names | hit for hit in found])
 
     return (files if terms else files.limit(0)).mapInArrow(search, _HITS)
 
@@ -73,15 +73,15 @@ def _automaton(terms: list[str]) -> ahocorasick.Automaton:
     return automaton
 
 
-def _matching_lines(lines: Iterable[bytes], automaton: ahocorasick.Automaton) -> dict[str, dict]:
+def _matching_lines(lines: Iterable[bytes], automaton: ahocorasick.Automaton) -> list[dict]:
     counts, firsts = Counter(), {}
     for number, line in enumerate(lines, 1):
         text = line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="surrogateescape")
         for spellings in {spellings for _, spellings in automaton.iter(text.lower())}:
             counts[spellings] += 1
             firsts.setdefault(spellings, number)
-    return {
-        term: {"matching_lines": count, "first_line": firsts[spellings]}
+    return [
+        {"term": term, "matching_lines": count, "first_line": firsts[spellings]}
         for spellings, count in counts.items()
         for term in spellings
-    }
+    ]

@@ -16,21 +16,13 @@ from matchvault.storage.table import NEVER_WRITTEN, Narrowing, PartitionedTable,
 
 _COLUMNS = ("log_id", "body", "stored_at", "revision_id")
 _STORED_COLUMNS = (*_COLUMNS, *INDEX_FIELDS)
-_STORED = ", ".join([SCHEMAS["logs_raw"], "revision_id bigint", *map(" ".join, INDEX_FIELDS.items())])
+_INDEX = ", ".join(f"{name} {kind}" for name, kind in INDEX_FIELDS.items())
+_STORED = f"{SCHEMAS['logs_raw']}, revision_id bigint, {_INDEX}"
 _REFUSAL = "log_id bigint, fetched_at timestamp_ntz, body string, reason string"
 # About 100 MB of documents.
 _IDS_PER_RUN = 25_000
-
-
-def in_buckets(rows: DataFrame, width: int) -> DataFrame:
-    """Rows laid out for a write by bucket, in sorted files that hold whole runs of ids."""
-    log_id, column = F.col("log_id"), bucket_column(width)
-    return (
-        rows.withColumn("run", bucket(log_id, min(width, _IDS_PER_RUN)))
-        .hint("rebalance", "run")
-        .select(*rows.columns, bucket(log_id, width).alias(column))
-        .sortWithinPartitions(column, "log_id")
-    )
+# A batch with no more spans than this touches so few buckets that each task may write to all.
+_COMPACT_BATCH_SPANS = 20
 
 
 class Archive:
@@ -87,6 +79,11 @@ class Archive:
         """The rows of :func:`lookups.match_index`, for which no stored document is read."""
         return self._current(columns=["log_id", *INDEX_FIELDS]).dropna(subset="players")
 
+    def having(self, field: str, value: str) -> DataFrame:
+        """The matches with a value in a field of the index, found without parsing the others."""
+        matches = self._current(columns=[*_COLUMNS, field]).where(F.col(field) == value)
+        return matches.drop(field)
+
     def ids(self, among: IdSet | None = None) -> DataFrame:
         """The ids that were ever archived, those of deleted matches included."""
         return self._unrevised(among.pick if among else all_rows, ["log_id"])
@@ -111,7 +108,8 @@ class Archive:
         if among.count:
             known = broadcast_if_few(self.ids(among), among.count)
             new = with_index(_unrevised_rows(documents).join(known, "log_id", "left_anti"))
-            self._matches.append(in_buckets(new, self.bucket_width), self.version + 1)
+            new = _in_runs(new) if len(among.spans) > _COMPACT_BATCH_SPANS else new
+            self._matches.append(self._by_bucket(new), self.version + 1)
 
     def revise(self, revisions: DataFrame) -> None:
         """Apply each archived match's highest revision, unless it has had a higher one already."""
@@ -165,13 +163,17 @@ class Archive:
             return rows.where(among_values(self._bucket, due)) if has_buckets else rows
 
         merged = self._current(touched, _STORED_COLUMNS)
-        self._matches.replace(in_buckets(merged, self.bucket_width), self.version)
+        self._matches.replace(self._by_bucket(_in_runs(merged)), self.version)
 
     def superseded_folders(self) -> list[str]:
         """The folders whose rows a compaction took over."""
         merged = self._revisions.folders_until(self._matches.replaced_at)
         return self._matches.superseded_folders() + merged
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        filed = rows.withColumn(self._bucket, bucket(F.col("log_id"), self.bucket_width))
+        return filed.sortWithinPartitions(self._bucket, "log_id")
+
     def _unloaded_base(self) -> DataFrame | None:
         if self._base is None or self._matches.replaced_at != NEVER_WRITTEN:
             return None
@@ -188,7 +190,9 @@ class Archive:
             base = with_index(base)
         return base.select(*columns).unionByName(stored)
 
-    def _current(self, narrow: Narrowing = all_rows, columns: Sequence[str] = _COLUMNS) -> DataFrame:
+    def _current(
+        self, narrow: Narrowing = all_rows, columns: Sequence[str] = _COLUMNS
+    ) -> DataFrame:
         """Some columns of the matches that ``narrow`` picks from each part of the archive."""
         compacted_at, stored = self._matches.replaced_at, self._unrevised(narrow, columns)
         if self._revisions.version <= compacted_at:
@@ -223,3 +227,9 @@ class Quarantine(Table):
 
 def _unrevised_rows(documents: DataFrame) -> DataFrame:
     return documents.withColumn("revision_id", F.lit(None).cast("long")).select(*_COLUMNS)
+
+
+def _in_runs(rows: DataFrame) -> DataFrame:
+    """The rows shuffled so that each file will hold whole runs of ids."""
+    runs = rows.withColumn("run", bucket(F.col("log_id"), _IDS_PER_RUN))
+    return runs.hint("rebalance", "run").drop("run")

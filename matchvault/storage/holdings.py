@@ -23,10 +23,14 @@ def warehouse_at(spark: SparkSession, folder: str) -> Warehouse | None:
     return Warehouse(spark, folder) if is_one else None
 
 
-def read_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The current matches, with their JSON ``body`` or parsed already."""
+def read_matches(spark: SparkSession, folder: str, wanted: tuple[str, ...] = ()) -> DataFrame:
+    """The current matches, with their JSON ``body`` or parsed already.
+
+    ``wanted`` is a field of the index and its value. A warehouse then leaves out all other matches.
+    """
     if warehouse := warehouse_at(spark, folder):
-        return warehouse.archive.read().drop("revision_id")
+        archive = warehouse.archive
+        return (archive.having(*wanted) if wanted else archive.read()).drop("revision_id")
     typed = _published(spark, folder, "documents")
     return typed.read() if typed else read_archive(spark, folder)
 

@@ -121,7 +121,7 @@ class Table:
         return files.partition_values(self.spark, self.path, "write")
 
     def _writes(self, as_of: int | None = None) -> Iterator[_Write]:
-        """The complete writes, newest first. Older ones are looked at only if they are asked for."""
+        """The complete writes, newest first. Older ones are looked at only when asked for."""
         for name in sorted(self._names(), reverse=True):
             version, kind, _ = name.split("-")
             folder = f"{self.path}/write={name}"

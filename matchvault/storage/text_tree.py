@@ -110,13 +110,14 @@ def _own_path() -> Column:
 def _ids_of_same_folders(rows: DataFrame) -> IdSet:
     first, reach = F.col("first"), INNER_BUCKET - 1
     folders = rows.select(bucket(F.col("log_id"), INNER_BUCKET).alias("first")).distinct()
-    steps = F.sequence(F.when(first > 0, 0).otherwise(-reach), F.when(first < 0, 0).otherwise(reach))
+    # A folder's ids lie beyond its number, seen from zero.
+    steps = F.sequence(-reach * (first <= 0).cast("int"), reach * (first >= 0).cast("int"))
     ids = F.explode(F.transform(steps, lambda step: F.try_add(first, step))).alias("log_id")
     return IdSet.of(folders.select(ids).dropna())
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The files that are to be ``saved_as`` another path than they ``lay_at``, which may be null."""
+    """The files to be ``saved_as`` another path than they ``lay_at``, which is null if new."""
     lying = before.select(*_FILE_KEY, "folder", F.col("saved_as").alias("lay_at"))
     superseded = F.concat_ws("/", F.lit(zips.SUPERSEDED), text_logs.substitute_path())
     return (

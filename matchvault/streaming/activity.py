@@ -1,7 +1,6 @@
 """A stream that keeps daily counts per map."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchvault.operators import activity
 from matchvault.session import materialize, output_folder

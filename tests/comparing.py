@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from matchvault.crosscheck import duckdb_sql
-from matchvault.sources.tables import SCHEMAS
 
 
 def rows_of(result: DataFrame | list) -> list[tuple]:
@@ -35,10 +34,9 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
 def run_duckdb(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

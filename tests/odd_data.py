@@ -191,7 +191,8 @@ def _clashing_downloads(random: Random, ids: list[int]) -> list[tuple]:
     names = ["same", "Same", "same/inner", "same/inner/deep", "./same", "other", "n" * 300]
 
     def payload() -> bytes | None:
-        members = [(name, random.randbytes(8)) for name in random.sample(names, random.randrange(4))]
+        chosen = random.sample(names, random.randrange(4))
+        members = [(name, random.randbytes(8)) for name in chosen]
         return zipped(*members) if random.random() < 0.9 else None
 
     return [(random.choice(ids), at(second), payload()) for second in range(90)]

@@ -104,8 +104,9 @@ def test_overlapping_crowds_store_no_table_of_pairs(spark, monkeypatch):
     sizes, names = [], [f"p{n:04d}" for n in range(2000)]
     monkeypatch.setattr(teammates, "materialize", counting)
     is_red = np.random.default_rng(0).random((12, len(names))) < 0.5
-    teams = [{n: {"team": "Red" if red else "Blue"} for n, red in zip(names, row)} for row in is_red]
-    network = teammates.TeammateNetwork.of(teammates.match_sides(archive_of(spark, *map(match, teams))))
+    teams = np.where(is_red, {"team": "Red"}, {"team": "Blue"})
+    matches = archive_of(spark, *[match(dict(zip(names, row))) for row in teams])
+    network = teammates.TeammateNetwork.of(teammates.match_sides(matches))
     shared = (is_red[:, :, None] == is_red[:, None, :]).sum(axis=0)
     np.fill_diagonal(shared, 0)
 
@@ -131,7 +132,8 @@ def test_meetings_are_the_same_in_any_blocks(spark, odd_dir, monkeypatch):
 
 
 def test_a_backslash_in_a_wildcard_pattern_is_literal(spark):
-    aliases = frame(spark, [("p", "x\\a", 1), ("p", "xa", 1)], "steam_id string, name string, count int")
+    rows = [("p", "x\\a", 1), ("p", "xa", 1)]
+    aliases = frame(spark, rows, "steam_id string, name string, count int")
     found = search.names_matching(aliases, {"wildcard": "%\\a%", "wildcard_any_case": "X\\_"})
     assert [row["name"] for row in found.collect()] == ["x\\a"] * 2
 
@@ -145,8 +147,8 @@ def test_census_agrees_with_walking_every_document(spark, data_dir):
         for key, item in value.items() if isinstance(value, dict) else []:
             walk(item, f"{path}.{'*' if path in ('$.players', '$.names') else key}", log_id)
 
-    strange = ' {"a.b": 1e999, "a": {"b": -2, "names": {"x y": "\\"{"}}, "": [[null]], "\\u00e9~": "t"} '
-    bodies = [strange, "null", '"~"', "[" * 300 + "]" * 300, '{"twice": 1, "twice": {}}']
+    odd = ' {"a.b": 1e999, "a": {"b": -2, "names": {"x y": "\\"{"}}, "":[[null]],"\\u00e9~": "t"} '
+    bodies = [odd, "null", '"~"', "[" * 300 + "]" * 300, '{"twice": 1, "twice": {}}']
     rows = table_rows(data_dir, "logs_raw") + [(-9 - n, b, at(0)) for n, b in enumerate(bodies)]
     found = defaultdict(list)
     for log_id, body, _ in rows:

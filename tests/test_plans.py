@@ -90,8 +90,8 @@ def test_scattered_ids_read_only_their_buckets(spark, out, monkeypatch):
 
 def test_a_thousand_scattered_revisions_touch_only_their_buckets(spark, out):
     ids = range(0, 60_000_000, 50_000)
-    archive = Archive(spark, out, frame(spark, [(n, "{}", at(0)) for n in ids], "logs_raw"), 3_000_000)
-    archive.load_base()
+    base = frame(spark, [(n, "{}", at(0)) for n in ids], "logs_raw")
+    Archive(spark, out, base, bucket_width=3_000_000).load_base()
     spared = (3_000_000, 30_000_000, 45_000_000)
     # Reading any of these files, which the test ruins on purpose, would fail.
     for file in (f for n in spared for f in Path(out).glob(f"matches/*/*={n}/*.parquet")):

@@ -182,7 +182,8 @@ def test_command_line_from_first_cycle_to_query(spark, run, mirror, tmp_path, ou
     )
     run("sightings", *warehouse, f"{changes}/vanity_updates.parquet")
     assert "the-address" in run("sql", *warehouse, "SELECT url FROM vanity_urls")
-    assert "25.2500000000000000000" in run("players", *warehouse, f"{changes}/player_lookups.parquet")
+    report = run("players", *warehouse, f"{changes}/player_lookups.parquet")
+    assert "25.2500000000000000000" in report
     assert "log_1.log" in run("search", "--text-logs", f"{out}/text", "EX")
     (mirror / "api/v1/log/3").write_text("{}")
     assert "stored" not in run("refill", *service, *warehouse, "--text-logs", f"{out}/text")

@@ -124,7 +124,8 @@ def search_by_brute_force(data_dir: str) -> list[tuple]:
 
 
 def test_search_agrees_with_brute_force(spark, sample_dir):
-    assert_same_rows(text_logs.text_log_search(spark, sample_dir), search_by_brute_force(sample_dir))
+    found = text_logs.text_log_search(spark, sample_dir)
+    assert_same_rows(found, search_by_brute_force(sample_dir))
 
 
 def test_search_of_odd_lines_and_displaced_files_in_several_passes(spark, tmp_path, monkeypatch):
@@ -140,8 +141,8 @@ def test_a_large_file_has_one_row_and_reads_back_whole(spark):
     content = bytes(range(250))
     zips = frame(spark, [(1, at(0), zipped(("big", content)))], "log_zips")
     extracted = extract_zips(zips, piece_bytes=100)
-    pieces = [("pieces", piece, None) for piece in range(3)]
-    assert rows_of(extracted.select("part", "piece", "size_bytes")) == [("files", None, 250), *pieces]
+    layout = [("files", None, 250), *[("pieces", piece, None) for piece in range(3)]]
+    assert rows_of(extracted.select("part", "piece", "size_bytes")) == layout
     assert rows_of(whole_files(extracted)) == [(1, at(0), "big", content)]
 
 

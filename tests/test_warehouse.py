@@ -51,7 +51,8 @@ def test_refill_agrees_with_brute_force(spark, data_dir, out, tmp_path):
         displaced = sum(owner[folder_of(n), name] > n for name in files[n])
         report.append((n, "stored", time, len(files[n]), displaced, *[c[n] for c in counts]))
     answered = {row[0] for row in responses if row[3] is not None}
-    left = [(n, "rejected" if n in answered else "unanswered", *[None] * 6) for n in holes - {*files}]
+    still_open = holes - files.keys()
+    left = [(n, "rejected" if n in answered else "unanswered", *[None] * 6) for n in still_open]
 
     with dies_writing("archive/matches"):
         ingest.archive_gap_refill(spark, data_dir, out)
@@ -102,8 +103,8 @@ def test_player_report_agrees_with_brute_force_and_writes_nothing(spark, warehou
         for player, games, _, drops, ubers, time, *_ in sql_rows("medic_totals", final_dir)
     }
     expected = [
-        (n, p, len(shared[n]), max(shared[n], default=None), names.get(p), urls.get(p), ranks.get(p))
-        + totals.get(p, (None,) * 5)
+        (n, p, len(shared[n]), max(shared[n], default=None))
+        + (names.get(p), urls.get(p), ranks.get(p), *totals.get(p, [None] * 5))
         for n, players in table_rows(final_dir, "player_lookups")
         for p in set(players or []) - {None}
     ]
@@ -141,7 +142,8 @@ def test_stored_index_and_totals_are_read_without_parsing(spark, warehouse_dir):
 def test_the_index_follows_revisions(spark, out):
     base = frame(spark, [(n, match({"a": medic()}), at(0)) for n in (1, 2)], "logs_raw")
     archive = Warehouse(spark, out, base).archive
-    archive.revise(frame(spark, [(1, 1, at(0), None), (2, 2, at(0), match({"b": {}}))], "log_revisions"))
+    revisions = [(1, 1, at(0), None), (2, 2, at(0), match({"b": {}}))]
+    archive.revise(frame(spark, revisions, "log_revisions"))
     for _ in range(2):
         assert rows_of(archive.index()) == [(2, "true", "cp_mill", ["b"], [])]
         archive.compact()
@@ -155,4 +157,5 @@ def test_jobs_can_be_pointed_at_the_typed_table_and_the_index(spark, odd_dir, ou
     history = lookups.player_stat_history(spark, out, players=players)
     assert "from_json" not in plan_of(history)
     assert_matches_sql(history, "player_stat_history", odd_dir)
-    assert_matches_sql(lookups.matches_with_medics(spark, out, asked), "matches_with_medics", odd_dir)
+    found = lookups.matches_with_medics(spark, out, asked)
+    assert_matches_sql(found, "matches_with_medics", odd_dir)
