@@ -6,13 +6,16 @@ without a ``doc_id``, counts a repeated id once, takes a null text as empty, and
 none. Texts are shuffled to drop documents only if too many ids go to broadcast them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.llm import queries
 from matchvault.llm.exact_dedup import duplicate_groups
 from matchvault.llm.near_dedup import near_duplicate_classes
+from matchvault.llm.packing import pack
 from matchvault.llm.tables import identified, read_table, without_ids
-from matchvault.session import output_folder
+from matchvault.session import build_session, output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence of 4,096 tokens."""
-    return queries.packed(docs)
+    """Tokenize the documents, and give each piece of ids its place in a training sequence."""
+    return pack(queries.pieces_of(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         rows = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return rows
+
+
+def main() -> None:
+    """Run the pipeline on a session with the recommended settings."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -68,7 +68,6 @@ class ConvNet:
         """Learn from the :func:`word_features` of texts labelled 0 or 1, of which both occur."""
         random = np.random.default_rng(training.seed)
         net = cls._initial(texts, labels, training, random)
-        rows = [net._rows(text) for text in texts]
         dense = [net.filters, net.biases, net.weights, net.intercept]
         adam, taps = _Adam(dense), net.filters != 0
 
@@ -80,7 +79,8 @@ class ConvNet:
             # Hiding some words makes the network learn more than the strongest one of each text.
             # That fades out, so that phrases are seen intact towards the end.
             hidden = training.word_dropout * left
-            shown = (rows[n] * (random.random((len(rows[n]), 1)) >= hidden) for n in batch)
+            whole = (net._rows(texts[n]) for n in batch)
+            shown = (rows * (random.random((len(rows), 1)) >= hidden) for rows in whole)
             peaks, pace = np.stack([net._peaks(text) for text in shown]), 0.1 + 0.9 * left
             by_word, (by_filter, *others) = net._gradients(peaks, labels[batch])
             adam.step([by_filter * taps, *others], pace * training.filter_rate)
@@ -177,7 +177,7 @@ class _Adam:
     """The Adam optimiser (Kingma and Ba, 2015), which changes its parameters in place."""
 
     def __init__(self, parameters: list[np.ndarray]):
-        self._state = [(value, np.zeros(value.shape), np.zeros(value.shape)) for value in parameters]
+        self._state = [(value, *np.zeros((2, *value.shape))) for value in parameters]
         self._steps = 0
 
     def step(self, gradients: list[np.ndarray], rate: float) -> None:

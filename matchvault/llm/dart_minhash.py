@@ -51,7 +51,7 @@ class Shingles(NamedTuple):
         return cls((keys >> _HASH_BITS).view(np.int64), keys % 2**_HASH_BITS, weights, totals)
 
     def units(self) -> tuple[np.ndarray, np.ndarray]:
-        """The owner and a hash of each unit of weight. Texts share as many as their lesser weights."""
+        """The owner and a hash of each unit of weight. Two texts share their lesser weights."""
         shingle, repeat = enumerate_parts(self.weights)
         return self.owners[shingle], self.hashes[shingle] + repeat.view(np.uint64) * GOLDEN
 

@@ -101,13 +101,12 @@ def link_embeddings(
 
     A vector links with nothing if it or its label is null, or if it is empty, zero or has a null or
     non-finite component. Vectors of different lengths are never linked. Rows without an id are left
-    out and a repeated id counts once. ``blocks`` is a power of two, and a task holds about two
-    times ``tile_rows`` vectors at most.
+    out, a repeated id counts once, other columns are ignored, and no rows give none.
+
+    ``blocks`` is a power of two, and a task holds about two times ``tile_rows`` vectors at most.
     """
     embedding = F.col("embedding")
-    rows = vectors.select(
-        vectors["vec_id"].cast("long"), "label", vectors["embedding"].alias("embedding")
-    )
+    rows = vectors.select(vectors["vec_id"].cast("long"), "label", "embedding")
     rows = identified(rows, "vec_id")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < float("inf"))
     has_direction = is_finite & F.exists(embedding, lambda value: value != 0)
@@ -124,20 +123,13 @@ def link_embeddings(
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
 
     copied = lookup(usable, nodes.where(F.col("copies") > 1), ["label", "embedding"])
-    members = rows.select("vec_id").join(copied.select("vec_id", "node", "copies"), "vec_id", "left")
-    return (
-        lookup(
-            members.withColumn("node", F.coalesce("node", "vec_id")),
-            degrees.join(roots, "node", "left"),
-            "node",
-            "left",
-        )
-        .selectExpr(
-            "vec_id",
-            "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links",
-            "coalesce(root, node) AS component_id",
-        )
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    members = rows.select("vec_id").join(copied.drop("label", "embedding"), "vec_id", "left")
+    members = members.withColumn("node", F.coalesce("node", "vec_id"))
+    return lookup(members, degrees.join(roots, "node", "left"), "node", "left").selectExpr(
+        "vec_id",
+        "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links",
+        "coalesce(root, node) AS component_id",
+        "coalesce(root, node) = vec_id AS kept",
     )
 
 
@@ -173,10 +165,9 @@ def _in_cells(nodes: DataFrame, threshold: float, blocks: int, tile_rows: int) -
         )
     )
     home_tiles, visitor_tiles = F.col("home_tiles"), F.col("visitor_tiles")
-    tile = (
-        F.when(is_home | (visitor_tiles == 0), F.pmod(F.xxhash64("node"), home_tiles))
-        .otherwise(home_tiles + F.pmod(F.xxhash64("node"), visitor_tiles))
-    )
+    # In a cell that isn't crowded, the visitors join the one tile of those at home.
+    tile = F.when(is_home | (visitor_tiles == 0), F.pmod(F.xxhash64("node"), home_tiles))
+    tile = tile.otherwise(home_tiles + F.pmod(F.xxhash64("node"), visitor_tiles))
     return (
         lookup(placed, broadcast_if_few(crowded, crowded.count()), cell, "left")
         .fillna({"home_tiles": 1, "visitor_tiles": 0})

@@ -7,6 +7,7 @@ digest comes again, both texts are read from where they lie and compared byte fo
 
 import posixpath
 from collections.abc import Callable
+from contextlib import nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,11 +94,14 @@ class DedupStream:
     def groups(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, digest)`` for every document taken in so far.
 
-        Of equal texts the largest ``doc_id`` is kept, whatever the order of arrival. A null text
-        counts as empty. Rows without an id are left out and a repeated id counts once.
+        A group is the documents that the state referred to one first document, less those whose
+        bytes differed, which are grouped by these. Its largest ``doc_id`` is kept, whatever the
+        order of arrival. Texts are compared in full, and a null text counts as empty. Rows without
+        an id are left out, a repeated id counts once, other columns are ignored, and no rows give
+        none.
         """
-        ledger = identified(self.ledger.read().drop("first_id"))
-        members = ledger.select("doc_id", F.struct("digest", "own_text").alias("text"))
+        same_text = F.struct("first_id", "digest", "own_text").alias("text")
+        members = identified(self.ledger.read()).select("doc_id", same_text)
         groups = members.groupBy("text").agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
@@ -122,7 +126,7 @@ class DedupStream:
 
     def _false_hits(self, hits: DataFrame) -> DataFrame:
         """``(place, own_text)`` of the hits whose bytes differ from those of the first document."""
-        texts = self._texts_at(hits.select(F.explode(F.array("place", "first_place")).alias("place")))
+        texts = self._texts_at(hits.selectExpr("explode(array(place, first_place)) AS place"))
         own = hits.join(texts.withColumnRenamed("text", "own_text"), "place")
         both = lookup(own, texts.toDF("first_place", "first_text"), "first_place")
         return both.where(F.col("own_text") != F.col("first_text")).select("place", "own_text")
@@ -137,9 +141,9 @@ class DedupStream:
         return materialize(found.select("place", self._text.alias("text")))
 
 
-def duplicate_groups_in(spark: SparkSession, source: str) -> DataFrame:
-    """:meth:`DedupStream.groups` of a stored table, with a state that lasts for this call only."""
-    with scratch_folder(spark) as folder:
+def duplicate_groups_in(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
+    """:meth:`DedupStream.groups` of a stored table. Only a given ``state`` folder is kept."""
+    with nullcontext(state) if state else scratch_folder(spark) as folder:
         stream = DedupStream(spark, source, folder)
         stream.run()
         return materialize(stream.groups())

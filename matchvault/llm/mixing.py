@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +50,8 @@ def mix_documents(
 
     No document is drawn twice, so a value with fewer tokens than its target is taken whole and the
     others share the rest. If the margins contradict each other, the first prevails. Null is a value
-    like any other, and a null or negative token count is 0. Rows without an id are left out and a
-    repeated id counts once.
+    like any other, and a null or negative token count is 0. Rows without an id are left out, a
+    repeated id counts once, other columns are ignored, and no rows give none.
     """
     columns = [margin.column for margin in margins]
     tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
@@ -71,11 +70,9 @@ def mix_documents(
     supply.flat[cells["cell"].to_numpy()] = cells["supply"].to_numpy()
 
     budget = share * supply.sum()
-    targets = [
-        _targets(margin, _along(supply, axis).ravel(), budget) for axis, margin in enumerate(margins)
-    ]
+    targets = [_targets(m, _along(supply, axis).ravel(), budget) for axis, m in enumerate(margins)]
     rates = rake(supply, targets, share).flat[cells["cell"].to_numpy()]
-    rated = docs.sparkSession.createDataFrame(pa.table({"cell": cells["cell"], "probability": rates}))
+    rated = docs.sparkSession.createDataFrame(cells.append_column("probability", [rates]))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _DRAW_BITS) / 2**_DRAW_BITS
     return docs.join(F.broadcast(rated), cell == rated["cell"]).select(
         docs["*"], rated["probability"], (draw < rated["probability"]).alias("selected")

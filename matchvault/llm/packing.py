@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchvault.llm.tables import identified, with_position
+from matchvault.llm.tables import identified_texts, with_position
 from matchvault.llm.tokenizing import SharedMemo, WordFunction
 from matchvault.llm.words import chunks, cut_bytes, enumerate_parts, flat_bytes, offsets_of
 from matchvault.session import materialize
@@ -52,10 +52,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     """Tokenize ``(doc_id, text)``, append ``end_id``, and cut after every ``capacity`` ids.
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and its ``ids`` as little-endian
-    unsigned 32-bit numbers. A null or empty text is ``end_id`` alone. Rows without an id are left
-    out and a repeated id counts once. ``tokenizer`` is the JSON definition of one that splits off
-    punctuation and drops white space, so that each worker needs to encode a distinct word only
-    once; others are refused.
+    unsigned 32-bit numbers. A null or empty text is ``end_id`` alone, and a long one takes as many
+    pieces as it needs. Rows without an id are left out, a repeated id counts once, other columns
+    are ignored, and no rows give none.
+
+    ``tokenizer`` is the JSON definition of one that splits off punctuation and drops white space,
+    so that each worker needs to encode a distinct word only once. Others are refused.
     """
     _require_word_tokenizer(tokenizer)
     ids_of = SharedMemo(docs.sparkSession, partial(_word_encoder, tokenizer))
@@ -79,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                 }
             )
 
-    return identified(docs.select(docs["doc_id"].cast("long"), "text")).mapInArrow(cut, _PIECES)
+    return identified_texts(docs).mapInArrow(cut, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

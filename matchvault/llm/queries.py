@@ -23,6 +23,8 @@ from matchvault.llm.warc import read_records
 from matchvault.session import output_folder
 from matchvault.sources.tables import table_path
 
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 2
 # Large sources and languages are damped, while the topics keep the shares that they have.
 MIXTURE = (
     Margin("source", exponent=0.5, max_values=1000),
@@ -99,18 +101,20 @@ def similar_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.
     return link_embeddings(read_table(spark, data_dir, "embeddings"), threshold)
 
 
-def packed(docs: DataFrame, capacity: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of some documents lies in the training sequences, and its checksum."""
+def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of some documents in pieces that fit a sequence, each with its checksum."""
     tokenizer = read_tokenizer("word_bpe_49k.json", tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, end_id=2, capacity=capacity).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return pack(pieces, capacity)
+    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`packed` for all documents."""
-    return packed(read_table(spark, data_dir, "documents"))
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = pieces_of(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def mixed(docs: DataFrame, share: float = 0.6) -> DataFrame:
@@ -152,9 +156,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that differ at most in the case of A to Z."""
-    groups = duplicate_groups_in(spark, table_path(data_dir, "documents"))
+def exact_duplicates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each document's group of texts that differ at most in the case of A to Z.
+
+    With ``out`` the state is kept there, and the next run takes in only the files that are new.
+    """
+    groups = duplicate_groups_in(spark, table_path(data_dir, "documents"), out)
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import NumericType
 
 from matchvault.llm.tables import identified, with_position
 from matchvault.operators.joins import lookup
-from matchvault.session import materialize
+from matchvault.session import materialize, tasks_for
 
 # Bounds the tables of nodes, which are collected and broadcast.
 MAX_SHARDS = 2**20
@@ -27,7 +27,6 @@ _COORDINATE_STEPS = 2**16 - 1
 _TIE_BITS = 46
 _COPY_BITS = 24
 _BINS = 4096
-_POINTS_PER_TASK = 2_000_000
 # Equal texts stay together unless they outweigh this share of a shard.
 _WHOLE_GROUP_SHARE = 0.02
 
@@ -69,7 +68,8 @@ def assign_shards(
     outweigh both the largest document and 2% of a shard. A shard differs from the mean by no more
     than the greater of these two, so with very few documents some shards stay empty.
 
-    Rows without an id are left out and a repeated id counts once.
+    Rows without an id are left out, a repeated id counts once, other columns are ignored, and no
+    rows give none.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     measured = docs.select(
@@ -90,8 +90,7 @@ def assign_shards(
 
     spark = docs.sparkSession
     points = _points(measured, extents, max(largest, total / shards * _WHOLE_GROUP_SHARE))
-    tasks = max(spark.sparkContext.defaultParallelism, rows // _POINTS_PER_TASK)
-    points = materialize(points.withColumn("shard", F.lit(0)).repartition(tasks))
+    points = materialize(points.withColumn("shard", F.lit(0)).repartition(tasks_for(spark, rows)))
     # A node is named by its first shard, and ``ends`` has the shard after its last.
     ends = {0: shards}
     while cuts := _cut_nodes(points, len(dimensions), ends, total / shards):
@@ -140,12 +139,9 @@ def _points(measured: DataFrame, extents: list[list[float]], heaviest_group: flo
 
     is_heavy = F.col("copies") * F.col("size") > heaviest_group
     copy = F.when(is_heavy, F.pmod(F.xxhash64("doc_id"), 2**_COPY_BITS)).otherwise(0)
-    return grouped.select(
-        "doc_id",
-        *same_text,
-        F.array(*[coordinate(axis, *ends) for axis, ends in enumerate(extents)]).alias("coordinates"),
-        F.pmod(F.xxhash64(*same_text), 2**_TIE_BITS).bitwiseXOR(copy).alias("tie"),
-    )
+    tie = F.pmod(F.xxhash64(*same_text), 2**_TIE_BITS).bitwiseXOR(copy)
+    coordinates = F.array(*[coordinate(axis, *ends) for axis, ends in enumerate(extents)])
+    return grouped.select("doc_id", *same_text, coordinates.alias("coordinates"), tie.alias("tie"))
 
 
 def _key() -> Column:
@@ -181,16 +177,17 @@ def _cut_nodes(points: DataFrame, axes: int, ends: dict[int, int], per_shard: fl
 
 def _narrow(points: DataFrame, searches: list[_Search]) -> list[tuple[_Search, int]]:
     """Each search narrowed to the bin that holds its median, and the bytes of that bin."""
-    keyed = points.join(_node_table(points.sparkSession, searches), "shard").withColumn("key", _key())
     bins = (
-        keyed.where("key BETWEEN low AND high")
+        points.join(_node_table(points.sparkSession, searches), "shard")
+        .withColumn("key", _key())
+        .where("key BETWEEN low AND high")
         .withColumn("bin", F.expr(f"(key - low) div ((high - low) div {_BINS} + 1)"))
         .groupBy("shard", "axis", "wanted", "bin")
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("bytes"))
     )
     before = F.sum("bytes").over(Window.partitionBy("shard").orderBy("bin")) - F.col("bytes")
-    medians = bins.withColumn("wanted", F.col("wanted") - before).where("wanted BETWEEN 1 AND bytes")
-    found = medians.select(*_Search._fields, "bytes").collect()
+    bins = bins.withColumn("wanted", F.col("wanted") - before)
+    found = bins.where("wanted BETWEEN 1 AND bytes").select(*_Search._fields, "bytes").collect()
     return [(_Search(*search), size) for *search, size in found]
 
 

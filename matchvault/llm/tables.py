@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchvault.operators.joins import broadcast_if_few
 from matchvault.operators.ordering import with_running
-from matchvault.session import materialize, shuffle_partitions
+from matchvault.session import materialize_counted, shuffle_partitions
 from matchvault.sources.tables import table_path
 
 
@@ -32,10 +32,15 @@ def identified(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return whole.groupBy(F.col("row")[key]).agg(chosen).select("row.*")
 
 
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """The :func:`identified` rows of ``(doc_id, text)``, without any other column."""
+    return identified(docs.select(docs["doc_id"].cast("long"), "text"))
+
+
 def without_ids(rows: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows whose id is not among those of ``dropped``, with their columns unchanged."""
-    ids = materialize(dropped.select(key))
-    return rows.join(broadcast_if_few(ids, ids.count()), key, "left_anti").to(rows.schema)
+    ids = broadcast_if_few(*materialize_counted(dropped.select(key)))
+    return rows.join(ids, key, "left_anti").to(rows.schema)
 
 
 def with_position(rows: DataFrame, name: str, within: str, key: Sequence[str]) -> DataFrame:

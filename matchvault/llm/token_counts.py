@@ -34,7 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``tokenizer`` is the JSON definition of a byte-level BPE; any other kind is refused. The count
     is that of the ``tokenizers`` library with nothing added, so a special token's string in a text
     counts as one token. Texts of any length count in full, and a null text has no bytes or tokens.
-    Rows are counted as they come, also repeated ones and those without an id.
+    Rows are counted as they come, also repeated ones and those without an id. Other columns are
+    ignored, and no rows give none.
     """
     definition = json.loads(tokenizer)
     _require_byte_level_bpe(definition)

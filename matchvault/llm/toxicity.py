@@ -4,6 +4,7 @@ The network is fitted on a bounded sample of labelled texts and broadcast. It th
 of every document, in tasks and without a shuffle of texts. A score depends on the text alone.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,7 +48,8 @@ def screen_documents(
     with several is toxic if any says so. Null and empty texts get the score of a text without known
     words. If the sample lacks toxic or clean texts, nothing can be learnt and all scores are 0.
     Rows are scored as they come, also repeated ones and those without an id. A null language is a
-    language of its own, and a score that ties with the threshold is rejected.
+    language of its own, and a score that ties with the threshold is rejected. Texts of any length
+    are read in full, other columns are ignored, and no rows give none.
     """
     docs = docs.select(docs["doc_id"].cast("long"), "text", docs["lang"].cast("string"))
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -78,14 +80,14 @@ def fit_classifier(
         first = first.toArrow()
         fitting = np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= sample.text_bytes
         if not fitting.any():
+            logging.getLogger(__name__).warning("no text has toxic = %s, so all score 0", toxic)
             return None
         label_of |= dict.fromkeys(first["draw"].filter(fitting).to_pylist(), toxic)
 
     draws = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"draw": list(label_of)})))
-    drawn = texts.join(draws, "draw", "left_semi").dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    features = [text for part in chunks(drawn.to_batches()) for text in word_features(part["text"])]
-    labels = np.array([label_of[draw] for draw in drawn["draw"].to_pylist()], np.float64)
-    return ConvNet.fit(features, labels, training)
+    features = _collect_features(texts.join(draws, "draw", "left_semi").dropDuplicates(["draw"]))
+    labels = np.array(list(label_of.values()), np.float64)
+    return ConvNet.fit([features[draw] for draw in label_of], labels, training)
 
 
 def score_documents(docs: DataFrame, net: ConvNet | None) -> DataFrame:
@@ -133,3 +135,10 @@ def calibrate(labelled: DataFrame) -> DataFrame:
         .where(F.col("place") == 1)
         .select("lang", threshold.alias("threshold"))
     )
+
+
+def _collect_features(drawn: DataFrame) -> dict[int, np.ndarray]:
+    features = {}
+    for chunk in chunks(drawn.toArrow().to_batches()):
+        features.update(zip(chunk["draw"].to_pylist(), word_features(chunk["text"])))
+    return features

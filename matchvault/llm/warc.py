@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchvault.storage.files import arrow_uri
-from matchvault.storage.table import Table
+from matchvault.storage.table import NEVER_WRITTEN, Table
 
 _MANIFEST = "file string, records long"
 _RECORDS = pa.schema(
@@ -86,8 +86,9 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     ``payload_bytes`` and ``payload_digest`` are measured on the ``payload`` that the record holds
     after any HTTP headers. Without ``payloads``, that column is null. A damaged file is an error.
+    Of a folder that some other tool wrote, all files ``*.warc.gz`` are read.
     """
-    uri, files = arrow_uri(spark, folder), _manifest(spark, folder).read()
+    uri, files = arrow_uri(spark, folder), _files(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
@@ -113,7 +114,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             raise ValueError(f"expected a WARC record, found {version[:40]!r}")
         headers = {}
         while line := stream.readline().rstrip(b"\r\n"):
-            name, _, value = line.decode().partition(":")
+            name, _, value = line.decode(errors="replace").partition(":")
             headers[name.lower()] = value.strip(" \t")
         block = stream.read(int(headers["content-length"]))
         if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
@@ -131,5 +132,12 @@ def _digest(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    if (manifest := _manifest(spark, folder)).version != NEVER_WRITTEN:
+        return manifest.read()
+    found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz")
+    return found.select(F.substring_index("path", "/", -1).alias("file"))
+
+
 def _manifest(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/_manifest", _MANIFEST)

@@ -32,10 +32,11 @@ def brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
 def tangled_vectors() -> list[tuple]:
     """Clouds with cosines on both sides of the threshold, a dense one, copies and odd vectors."""
     random, rows = np.random.default_rng(0), []
-    for dims, noise, count in [(64, 0.3, 150), (64, 0.01, 120), (24, 0.4, 100), (3, 2, 60), (1, 2, 9)]:
+    clouds = [(64, 0.3, 150), (64, 0.01, 120), (24, 0.4, 100), (3, 2, 60), (1, 2, 9)]
+    for dims, noise, count in clouds:
         centre = random.normal(size=dims)
         for n in range(count):
-            vector = (centre + noise * random.normal(size=dims)) * 10.0 ** random.integers(-200, 200)
+            vector = random.normal(centre, noise) * 10.0 ** random.integers(-200, 200)
             rows.append((vector.tolist(), int(n % 5 == 0)))
     rows += rows[:5] * 20 + [(vector, 0) for vector in UNUSABLE * 2] + [([1.0, 2.0], None)] * 2
     return [(int(n), *row) for n, row in zip(random.permutation(len(rows)), rows)]

@@ -34,8 +34,9 @@ def shares(totals: dict) -> dict:
 
 
 def test_raking_meets_the_margins_and_keeps_the_odds():
-    rates = rake(np.array([[40.0, 10], [20, 30]]), [np.array([10.0, 20]), np.array([15.0, 15])], 0.3)
-    drawn = rates * [[40, 10], [20, 30]]
+    supply = np.array([[40.0, 10], [20, 30]])
+    rates = rake(supply, [np.array([10.0, 20]), np.array([15.0, 15])], 0.3)
+    drawn = rates * supply
     assert [*drawn.sum(axis=1), *drawn.sum(axis=0)] == pytest.approx([10, 20, 15, 15])
     assert rates[0, 0] * rates[1, 1] == pytest.approx(rates[0, 1] * rates[1, 0])
 
@@ -51,21 +52,23 @@ def test_sample_meets_all_three_targets(spark, skewed):
     drawn, total = (tokens_by(rows, "lang", weight).total() for weight in ("probability", None))
     assert drawn == pytest.approx(0.4 * total)
     for margin in margins:
-        assert shares(tokens_by(rows, margin.column, "probability")) == pytest.approx(margin.weights)
+        expected = shares(tokens_by(rows, margin.column, "probability"))
+        assert expected == pytest.approx(margin.weights)
         selected = shares(tokens_by(rows, margin.column, "selected"))
         assert selected == pytest.approx(margin.weights, abs=0.015)
     assert_same_rows(mix_documents(skewed.repartition(5), margins, 0.4), rows)
 
 
 def test_a_short_source_is_taken_whole_and_an_unlisted_one_not_at_all(spark, skewed):
-    rows = mix_documents(skewed, [Margin("source", {"web": 1, "books": 9, "gone": 5})], 0.5).collect()
+    margin = Margin("source", {"web": 1, "books": 9, "gone": 5})
+    rows = mix_documents(skewed, [margin], 0.5).collect()
     drawn, supply = tokens_by(rows, "source", "probability"), tokens_by(rows, "source", None)
     rest = 0.5 * supply.total() - supply["books"]
     assert drawn == pytest.approx({"books": supply["books"], "web": rest, None: 0})
 
 
 def test_a_long_tail_of_sources_shares_one_target(spark):
-    docs = spark.range(1000).selectExpr("id AS doc_id", "greatest(id, 799) AS source", "1 AS n_tokens")
+    docs = spark.range(1000).selectExpr("id doc_id", "greatest(id, 799) source", "1 n_tokens")
     mixed = mix_documents(docs, [Margin("source", exponent=0, max_values=1)], 0.2)
     assert rows_of(mixed.groupBy("probability").count().select("count", "probability")) == [
         (200, 0.5),
@@ -78,7 +81,8 @@ def test_job_damps_sources_and_languages_and_keeps_the_topics(spark, sample_dir)
     for margin in queries.MIXTURE:
         supply = tokens_by(rows, margin.column, None)
         target = shares({value: tokens**margin.exponent for value, tokens in supply.items()})
-        assert shares(tokens_by(rows, margin.column, "probability")) == pytest.approx(target, abs=1e-6)
+        expected = shares(tokens_by(rows, margin.column, "probability"))
+        assert expected == pytest.approx(target, abs=1e-6)
 
 
 def test_topics(spark):

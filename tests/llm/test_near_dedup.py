@@ -108,5 +108,6 @@ def test_nothing_to_link(spark, texts):
 def test_job_equals_brute_force(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     ids = [row["doc_id"] for row in rows]
-    expected = [(ids[n], ids[root], kept) for n, root, kept in brute_force([r["text"] for r in rows])]
+    classes = brute_force([row["text"] for row in rows])
+    expected = [(ids[n], ids[root], kept) for n, root, kept in classes]
     assert_same_rows(queries.near_duplicates(spark, sample_dir), expected)

@@ -75,7 +75,7 @@ def test_ids_equal_the_library_on_any_mix_of_letters(spark):
     atoms = [*map(chr, range(0x560)), *"aJI .,!'s\u030c\u0307Σ" * 100, *["<|ENDOFTEXT|>"] * 20]
     texts = ["".join(chance.choices(atoms, k=10)) for _ in range(5000)]
     pieces = token_pieces(documents(spark, texts), DEFINITION, 2, 4096).collect()
-    assert {p.doc_id: p.ids for p in pieces} == {n: ids_of(t).tobytes() for n, t in enumerate(texts)}
+    assert [piece.ids for piece in sorted(pieces)] == [ids_of(text).tobytes() for text in texts]
 
 
 def test_job_has_the_library_ids_and_little_padding(spark, sample_dir):
@@ -88,7 +88,7 @@ def test_job_has_the_library_ids_and_little_padding(spark, sample_dir):
 
 
 def test_no_documents(spark):
-    assert queries.packed(documents(spark, [])).collect() == []
+    assert pack(queries.pieces_of(documents(spark, [])), 64).collect() == []
 
 
 def test_unfit_input_is_refused(spark):

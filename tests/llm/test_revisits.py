@@ -34,16 +34,19 @@ def brute_force(rows: list[tuple], min_bytes: int = 0) -> list[tuple]:
 
 def test_round_trip_with_standard_records(spark, out):
     write_deduplicated(untidy(table(spark, ROWS, PAGES), "page_id"), out)
-    assert_same_rows(resolve_revisits(read_records(spark, out)).select(DESCRIBED), brute_force(ROWS))
+    result = resolve_revisits(read_records(spark, out)).select(DESCRIBED)
+    assert_same_rows(result, brute_force(ROWS))
 
     content = b"".join(gzip.decompress(file.read_bytes()) for file in Path(out).glob("*.warc.gz"))
     assert content.count(b"<p>hot</p>") == 1
-    records = {headers["warc-record-id"]: headers for headers, _ in parse_records(io.BytesIO(content))}
+    parsed = parse_records(io.BytesIO(content))
+    records = {headers["warc-record-id"]: headers for headers, _ in parsed}
     assert len(records) == len(ROWS)
     for headers in records.values():
         if headers["warc-type"] == "revisit":
             original = records[headers["warc-refers-to"]]
-            assert (original["warc-type"], headers["warc-profile"]) == ("response", IDENTICAL_PAYLOAD)
+            assert original["warc-type"] == "response"
+            assert headers["warc-profile"] == IDENTICAL_PAYLOAD
             assert headers["warc-payload-digest"] == original["warc-payload-digest"]
             assert headers["warc-refers-to-target-uri"] == original["warc-target-uri"]
     urls = {headers["page-id"]: headers["warc-target-uri"] for headers in records.values()}
@@ -64,6 +67,12 @@ def test_a_revisit_without_its_response_stays_unresolved(spark, out):
     assert (row.record_type, row.refers_to, row.payload) == ("revisit", None, None)
 
 
+def test_files_of_another_tool_are_found_without_a_manifest(spark, tmp_path):
+    record = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    (tmp_path / "a crawl.warc.gz").write_bytes(gzip.compress(record) * 2)
+    assert [row.payload for row in read_records(spark, str(tmp_path)).collect()] == [b"hi"] * 2
+
+
 def test_no_pages(spark, out):
     write_deduplicated(table(spark, [], PAGES), out)
     assert resolve_revisits(read_records(spark, out)).collect() == []

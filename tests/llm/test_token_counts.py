@@ -32,7 +32,7 @@ def test_heap_merges_like_repeated_scanning(word):
 
 def test_counts_equal_the_library_on_odd_texts(spark):
     chance = random.Random(1)
-    atoms = [*" \n\t\r\x1c\x85  　'sa1.<é語€", " ", "\n", "<|endoftext|>", "the", "ll"]
+    atoms = [*"  \n\n\t\r\x1c\x85\xa0\u2003\u3000'sa1.<é語€", "<|endoftext|>", "the", "ll"]
     texts = ODD_TEXTS + ["".join(chance.choices(atoms, k=12)) for _ in range(3000)]
     expected = [(n, *measured(text)) for n, text in enumerate(texts)]
     expected += expected[:4] + [(None, *row[1:]) for row in expected[:4]]
@@ -40,7 +40,8 @@ def test_counts_equal_the_library_on_odd_texts(spark):
 
 
 def test_job_equals_the_library(spark, sample_dir):
-    counts = [(row["doc_id"], *measured(row["text"])) for row in sample_rows(sample_dir, "documents")]
+    rows = sample_rows(sample_dir, "documents")
+    counts = [(row["doc_id"], *measured(row["text"])) for row in rows]
     expected = [(*row, row[2] > 512) for row in counts]
     assert_same_rows(queries.token_counts(spark, sample_dir), expected)
 

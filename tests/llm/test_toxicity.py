@@ -84,5 +84,6 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_dir, tm
     flipped = [(n, toxic ^ (n in held_out)) for n, toxic in labels.items()]
     table(spark, flipped, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(3)
-    again = queries.screened(spark, docs.selectExpr("doc_id", "text", "'xx' AS lang"), str(tmp_path))
+    one_language = docs.selectExpr("doc_id", "text", "'xx' AS lang")
+    again = queries.screened(spark, one_language, str(tmp_path))
     assert_same_rows(again.select("doc_id", "score"), [(row.doc_id, row.score) for row in rows])
