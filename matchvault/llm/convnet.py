@@ -13,12 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matchvault.llm.words import LETTER_OR_DIGIT, Words
+from matchvault.llm.words import LETTER_OR_DIGIT, Words, changes, runs
 
 # How many bytes of a word each of its features covers; None is all.
 _FEATURE_BYTES = (None, 6, 4)
 _WORDS_PER_PASS = 2**14
-_SMOOTHING_TEXTS = 4
+# A text gives a feature at most so many uses, and all features start with some of no leaning.
+_USES_PER_TEXT = 3
+_PRIOR_USES = 8
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Training:
     widths: Sequence[int] = (1, 2, 3)
     filters_per_width: int = 8
     epochs: int = 4
-    min_steps: int = 300
+    min_steps: int = 150
     batch_size: int = 32
     filter_rate: float = 0.01
     embedding_rate: float = 0.01
@@ -109,7 +111,7 @@ class ConvNet:
         to find the few words that matter in a long text.
         """
         hashes, holders, evidence = _evidence(texts, labels)
-        strongest_first = np.argsort(-np.abs(evidence), kind="stable")
+        strongest_first = np.lexsort((-holders, -evidence))
         taken, winners = np.unique(hashes[strongest_first] % training.slots, return_index=True)
         chosen = strongest_first[winners]
         slots = np.zeros(training.slots, np.int32)
@@ -119,7 +121,7 @@ class ConvNet:
         spread = training.initial_spread * np.sqrt(holders[chosen, None] / len(texts))
         embeddings = np.zeros((len(chosen) + 1, training.embedding_size))
         embeddings[1:] = random.normal(0, spread, embeddings[1:].shape)
-        embeddings[1:, 0] += np.maximum(evidence[chosen], 0) / evidence.max(initial=1)
+        embeddings[1:, 0] += evidence[chosen]
         widths = np.repeat(training.widths, training.filters_per_width)
         filters = random.normal(0, 0.3, (len(widths), max(widths), training.embedding_size))
         filters[:, :, 0] += 1 / widths[:, None]
@@ -190,12 +192,24 @@ class _Adam:
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The features of several texts, how many those are, and the z-score of their labels."""
-    distinct = [np.unique(text) for text in texts]
-    hashes, holders = np.unique(np.concatenate(distinct), return_counts=True)
-    hashes, holders = hashes[holders > 1], holders[holders > 1]
-    marked = np.sort(np.concatenate([text for text, label in zip(distinct, labels) if label]))
-    positive = np.searchsorted(marked, hashes, "right") - np.searchsorted(marked, hashes)
-    share = labels.mean()
-    deviation = np.sqrt((holders + _SMOOTHING_TEXTS) * share * (1 - share))
-    return hashes, holders, (positive - holders * share) / deviation
+    """The features of several texts, how many those are, and their lean to label 1, from 0 to 1."""
+    uses = _sorted_uses(texts, 1)
+    firsts, holders = runs(changes(uses))
+    hashes, holders = uses[firsts[holders > 1]], holders[holders > 1]
+
+    def count(label: int) -> np.ndarray:
+        uses = _sorted_uses([texts[n] for n in np.flatnonzero(labels == label)], _USES_PER_TEXT)
+        return np.searchsorted(uses, hashes, "right") - np.searchsorted(uses, hashes)
+
+    negative, positive = count(0), count(1)
+    usual = positive.sum() / (negative.sum() + positive.sum() + 1)
+    share = (positive + _PRIOR_USES * usual) / (negative + positive + _PRIOR_USES)
+    return hashes, holders, (np.maximum(share - usual, 0) / (1 - usual)) ** 2
+
+
+def _sorted_uses(texts: Sequence[np.ndarray], per_text: int) -> np.ndarray:
+    """The features of all texts, each at most so many times per text."""
+    counted = (np.unique(text, return_counts=True) for text in texts)
+    uses = np.concatenate([np.repeat(own, np.minimum(counts, per_text)) for own, counts in counted])
+    uses.sort()
+    return uses

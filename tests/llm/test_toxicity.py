@@ -32,7 +32,7 @@ def test_wide_filters_learn_a_phrase_of_harmless_words():
     apart = [["go"], ["away"], ["go", "away"]]
     texts = [with_phrases(n, *(["go away"] if n % 2 else apart[n % 3])) for n in range(1200)]
     features, labels = word_features(pa.array(texts)), np.arange(1200.0) % 2
-    net = ConvNet.fit(features[:1000], labels[:1000], Training())
+    net = ConvNet.fit(features[:1000], labels[:1000], Training(epochs=12))
     assert ((net.scores(features[1000:]) > 0.5) == labels[1000:]).mean() > 0.95
 
 
