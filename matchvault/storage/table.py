@@ -69,7 +69,7 @@ class Table:
     @property
     def replaced_at(self) -> int:
         """The version of the last full write."""
-        return next((write.version for write in self._writes() if write.is_full), NEVER_WRITTEN)
+        return next((write.version for write in self._writes(only_full=True)), NEVER_WRITTEN)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or at an earlier version."""
@@ -120,12 +120,12 @@ class Table:
     def _names(self) -> list[str]:
         return files.partition_values(self.spark, self.path, "write")
 
-    def _writes(self, as_of: int | None = None) -> Iterator[_Write]:
+    def _writes(self, as_of: int | None = None, only_full: bool = False) -> Iterator[_Write]:
         """The complete writes, newest first. Older ones are looked at only when asked for."""
         for name in sorted(self._names(), reverse=True):
             version, kind, _ = name.split("-")
             folder = f"{self.path}/write={name}"
-            if as_of is not None and int(version) > as_of:
+            if (as_of is not None and int(version) > as_of) or (only_full and kind != "full"):
                 continue
             if name in self._finished or files.exists(self.spark, f"{folder}/_SUCCESS"):
                 self._finished.add(name)
@@ -155,7 +155,8 @@ class Table:
 class PartitionedTable(Table):
     """A large table in which a full write replaces only the partitions that it holds.
 
-    So compaction costs the partitions that were appended to, and leaves the files of the others.
+    It must hold all that have deltas. So compaction costs the partitions that were appended to, and
+    leaves the files of the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
@@ -178,28 +179,27 @@ class PartitionedTable(Table):
     def superseded_folders(self, as_of: int | None = None) -> list[str]:
         """The earlier writes, or of those still in use the partitions that were replaced."""
         live = {part.folder for parts in self._parts(as_of).values() for part in parts}
-        held, superseded = self._held(), []
+        superseded = []
         for write in super().superseded_folders(as_of):
-            parts = set(held[write].values())
+            parts = set(self._held(write).values())
             superseded += sorted(parts - live) if parts & live else [write]
         return superseded
 
     def _to_compact(self) -> DataFrame:
         return self.read(only=self.unmerged()).hint("rebalance", *self._partition_by)
 
-    def _held(self) -> dict[str, dict[str, str]]:
-        """The folder of each value, by the folder of its write."""
-        (column,), held = self._partition_by, defaultdict(dict)
-        for name, value in files.partition_values(self.spark, self.path, "write", column):
-            write = f"{self.path}/write={name}"
-            held[write][value] = f"{write}/{column}={value}"
-        return held
+    def _held(self, write: str) -> dict[str, str]:
+        """The folder of each value in the folder of a write."""
+        (column,) = self._partition_by
+        values = files.partition_values(self.spark, write, column)
+        return {value: f"{write}/{column}={value}" for value in values}
 
     def _parts(self, as_of: int | None) -> dict[str, list[_Write]]:
         """The folders that make up each partition, newest first."""
-        held, parts = self._held(), defaultdict(list)
-        for write in self._writes(as_of):
-            for value, folder in held[write.folder].items():
+        deltas = [write for write in reversed(self._live(as_of)) if not write.is_full]
+        parts = defaultdict(list)
+        for write in [*deltas, *self._writes(as_of, only_full=True)]:
+            for value, folder in self._held(write.folder).items():
                 if not parts[value] or not parts[value][-1].is_full:
                     parts[value].append(write._replace(folder=folder))
         return dict(parts)
