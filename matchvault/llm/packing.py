@@ -6,6 +6,7 @@ It is a list of patterns, each with the number of sequences that follow it. A pi
 by its rank among the pieces of its length.
 """
 
+import struct
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -20,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchvault.llm.tables import identified_texts, with_position
+from matchvault.llm.tables import identified_texts, map_texts, with_position
 from matchvault.llm.tokenizing import SharedMemo, WordFunction
 from matchvault.llm.words import chunks, cut_bytes, enumerate_parts, flat_bytes, offsets_of
 from matchvault.session import materialize
 
 _ID = np.dtype("<u4")
-_CHUNK_BYTES = 12 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 _ENDINGS = ".,;:!?"
 # The code point after the Latin, Greek and Cyrillic blocks.
 _ALPHABETS_END = 0x530
@@ -60,7 +61,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     so that each worker needs to encode a distinct word only once. Others are refused.
     """
     _require_word_tokenizer(tokenizer)
-    ids_of = SharedMemo(docs.sparkSession, partial(_word_encoder, tokenizer))
+    ids_of = SharedMemo(docs.sparkSession, partial(_word_encoder, tokenizer), pa.large_binary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
@@ -81,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                 }
             )
 
-    return identified_texts(docs).mapInArrow(cut, _PIECES)
+    return map_texts(identified_texts(docs), cut, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -172,16 +173,14 @@ def _word_encoder(definition: str) -> WordFunction:
 
     endings = {ending: in_full(ending) for ending in ("", *_ENDINGS)}
 
-    def ids_of(word: str) -> list[int]:
+    def encode(word: str) -> bytes:
         letters = word.rstrip(_ENDINGS)
         ending = endings.get(word[len(letters) :])
         if ending is None or not is_plain(letters):
-            return in_full(word)
-        return [token.id for token in tokenize(letters.translate(spelling))] + ending
-
-    def encode(words: list[str]) -> pa.Array:
-        ids = pa.array(list(map(ids_of, words)), pa.large_list(pa.uint32()))
-        return cut_bytes(ids.values.to_numpy().astype(_ID), ids.offsets.to_numpy() * _ID.itemsize)
+            ids = in_full(word)
+        else:
+            ids = [token.id for token in tokenize(letters.translate(spelling))] + ending
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     return encode
 

@@ -5,7 +5,7 @@ documents that are alike and a reader of one language or source can skip most sh
 level are split together. A median is exact, and found without sorting: each pass sums the bytes in
 the bins of a range and narrows the range to one bin.
 
-Everything is a DataFrame expression. The driver sees one row per node, never a document.
+Everything is a DataFrame expression. One row per node is collected, never a document.
 """
 
 import json

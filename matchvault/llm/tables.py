@@ -1,15 +1,18 @@
 """Steps on corpus tables that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchvault.operators.joins import broadcast_if_few
 from matchvault.operators.ordering import with_running
 from matchvault.session import materialize_counted, shuffle_partitions
 from matchvault.sources.tables import table_path
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with all its columns."""
@@ -37,6 +40,18 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return identified(docs.select(docs["doc_id"].cast("long"), "text"))
 
 
+def map_texts(rows: DataFrame, convert: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows of text, in batches of 2 MB unless the session has a size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap. At Spark's default size, these
+    take most of the memory that an executor has there.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "2m")
+    return rows.mapInArrow(convert, schema)
+
+
 def without_ids(rows: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows whose id is not among those of ``dropped``, with their columns unchanged."""
     ids = broadcast_if_few(*materialize_counted(dropped.select(key)))

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
+from matchvault.llm.tables import map_texts
 from matchvault.llm.tokenizing import SharedMemo, WordFunction
 from matchvault.llm.words import chunks, cut_bytes, flat_bytes, offsets_of
 
 Ranks = Mapping[tuple[str, str], int]
 
-_CHUNK_BYTES = 16 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 # The first UTF-8 bytes of the characters that Unicode counts as white space.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _SPACE_OR_NEWLINE = bytes(byte in b" \n" for byte in range(256))
@@ -42,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     specials = [token["content"] for token in definition["added_tokens"]]
     no_cut_before = _SPACE_LEADS + bytes(special.encode()[0] for special in specials)
     opens_word = bytes(byte not in no_cut_before for byte in range(256))
-    tokens_of = SharedMemo(docs.sparkSession, partial(_word_counter, tokenizer))
+    tokens_of = SharedMemo(docs.sparkSession, partial(_word_counter, tokenizer), pa.int32())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
@@ -55,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
             )
 
     texts = docs.select(docs["doc_id"].cast("long"), "text")
-    return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return map_texts(texts, count, "doc_id long, n_bytes long, n_tokens long")
 
 
 def symbols_after_merging(word: Sequence[str], ranks: Ranks) -> int:
@@ -101,7 +102,7 @@ def _word_counter(tokenizer: str) -> WordFunction:
                 tokens += symbols_after_merging(symbols, ranks)
         return tokens
 
-    return lambda words: pa.array(list(map(count, words)), pa.int32())
+    return count
 
 
 def _safe_cuts(data: bytes, offsets: np.ndarray, opens_word: bytes) -> np.ndarray:

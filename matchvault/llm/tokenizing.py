@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
-# Computes one value for each of some words.
-WordFunction = Callable[[list[str]], pa.Array]
+WordFunction = Callable[[str], object]
 
-_MEMO_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 512
+# Together these keep a memo to about 100 MB.
+_MEMO_WORDS = 640_000
+_LONGEST_MEMO_WORD = 32
+_MISSES_PER_RESTART = 8 * _MEMO_WORDS
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -20,41 +21,44 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
 
 
-class WordMemo:
-    """A function of words that runs once per distinct word, within a bounded memory."""
+class WordMemo(dict):
+    """The values of a function of words, each computed when first asked for, in bounded memory.
+
+    The words met first are the frequent ones, so a full memo takes no more. After many misses it
+    starts afresh, in case the texts have changed their language.
+    """
 
     def __init__(self, compute: WordFunction):
+        super().__init__()
         self._compute = compute
-        self._words = pa.array([], pa.large_string())
-        self._values = compute([])
+        self._misses = 0
 
-    def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        # A dictionary lists values as they first occur, so known words keep their places.
-        coded = pa.concat_arrays([self._words, words.cast(pa.large_string())]).dictionary_encode()
-        new = range(known, len(coded.dictionary), _WORDS_PER_CALL)
-        parts = (coded.dictionary[first : first + _WORDS_PER_CALL].to_pylist() for first in new)
-        values = pa.concat_arrays([self._values, *map(self._compute, parts)])
-        # The words met first are the frequent ones, so a full memo forgets the others.
-        self._words, self._values = coded.dictionary, values
-        while self._words.nbytes + self._values.nbytes > _MEMO_BYTES:
-            kept = len(self._words) * 3 // 4
-            self._words, self._values = self._words[:kept], self._values[:kept]
-        return values.take(coded.indices[known:])
+    def __missing__(self, word: str) -> object:
+        value = self._compute(word)
+        self._misses += 1
+        if self._misses % _MISSES_PER_RESTART == 0:
+            self.clear()
+        if len(self) < _MEMO_WORDS and len(word) <= _LONGEST_MEMO_WORD:
+            self[word] = value
+        return value
 
 
 class SharedMemo:
-    """Gives all tasks of one Python worker the same :class:`WordMemo`.
+    """Maps arrays of words through a :class:`WordMemo` that all tasks of a Python worker share.
 
     A worker unpickles a broadcast once, so what a task stores in it is there for the next. A lost
     worker loses only time.
     """
 
-    def __init__(self, spark: SparkSession, build: Callable[[], WordFunction]):
+    def __init__(self, spark: SparkSession, build: Callable[[], WordFunction], kind: pa.DataType):
         self._slot: Broadcast = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+        self._kind = kind
 
     def __call__(self, words: pa.Array) -> pa.Array:
         slot = self._slot.value
         if "memo" not in slot:
             slot["memo"] = WordMemo(cloudpickle.loads(slot["build"])())
-        return slot["memo"](words)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        values = pa.array(list(map(slot["memo"].__getitem__, distinct)), self._kind)
+        return values.take(coded.indices)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from matchvault.llm.tables import map_texts
 from matchvault.llm.words import Words, chunks
 
 GENERAL = "general"
@@ -31,7 +32,7 @@ def describe_texts(docs: DataFrame, topic_words: Mapping[str, str] = TOPIC_WORDS
     patterns = [rf"(?i)\b(?:{words})\b" for words in topic_words.values()]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 4 * 2**20):
+        for chunk in chunks(batches):
             texts = chunk["text"].fill_null("")
             hits = [pc.count_substring_regex(texts, pattern).to_numpy() for pattern in patterns]
             topics = names.take(np.argmax([np.zeros(len(texts)), *hits], axis=0))
@@ -39,4 +40,4 @@ def describe_texts(docs: DataFrame, topic_words: Mapping[str, str] = TOPIC_WORDS
             yield described.append_column("n_tokens", pa.array(Words.of(texts).counts))
 
     schema = docs.drop("text").schema.toNullable().add("topic", "string").add("n_tokens", "long")
-    return docs.mapInArrow(describe, schema)
+    return map_texts(docs, describe, schema)

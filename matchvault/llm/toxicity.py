@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchvault.llm.convnet import ConvNet, Training, word_features
+from matchvault.llm.tables import map_texts
 from matchvault.llm.words import chunks
 from matchvault.operators.joins import lookup
 from matchvault.session import materialize
@@ -103,7 +104,7 @@ def score_documents(docs: DataFrame, net: ConvNet | None) -> DataFrame:
             scores = ConvNet(**parameters.value).scores(word_features(chunk["text"]))
             yield chunk.drop_columns(["text"]).append_column("score", pa.array(scores))
 
-    return docs.drop("score").mapInArrow(score, unscored.schema.toNullable())
+    return map_texts(docs.drop("score"), score, unscored.schema.toNullable())
 
 
 def calibrate(labelled: DataFrame) -> DataFrame:

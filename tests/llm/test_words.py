@@ -52,19 +52,14 @@ def test_roots_are_the_least_reachable(links):
 
 
 def test_memo_computes_words_once_and_stays_right_when_full(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_WORDS", 8)
     asked = []
-
-    def lengths(words: list[str]) -> pa.Array:
-        asked.extend(words)
-        return pa.array(map(len, words), pa.int32())
-
-    memo = tokenizing.WordMemo(lengths)
-    assert memo(pa.array(["aa", "b", "aa"])).to_pylist() == [2, 1, 2]
-    assert memo(pa.array(["ccc", "b"])).to_pylist() == [3, 1]
+    memo = tokenizing.WordMemo(lambda word: asked.append(word) or len(word))
+    assert [memo[word] for word in ("aa", "b", "aa", "ccc", "b")] == [2, 1, 2, 3, 1]
     assert asked == ["aa", "b", "ccc"]
-    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 100)
     for _ in range(2):
-        assert memo(pa.array(["z" * n for n in range(30)])).to_pylist() == list(range(30))
+        assert [memo["z" * n] for n in range(50)] == list(range(50))
+    assert len(memo) <= 8
 
 
 def test_rows_that_share_an_id_count_once_in_any_order(spark):
