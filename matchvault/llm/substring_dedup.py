@@ -1,81 +1,23 @@
-"""Removing passages that occur earlier in the corpus, by super-k-mer partitioning.
+"""Removing the passages of documents that occur earlier in the corpus."""
 
-A window's minimiser is the lowest-ranking short phrase inside it. Equal windows have equal
-minimisers, and neighbouring windows mostly share theirs. So each run of windows with one minimiser
-is shuffled as a single string, to the bucket that the minimiser names. That moves each word about
-three times instead of once per window. In the bucket, sorting brings equal windows together
-(Li et al., "Memory efficient minimum substring partitioning", 2013).
-
-Hashes only route windows and prove them different; equality is always decided on the bytes.
-"""
-
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple, Self
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from matchvault.llm.tables import identified
-from matchvault.llm.words import (
-    PhraseHasher,
-    Words,
-    changes,
-    chunks,
-    enumerate_parts,
-    flat_bytes,
-    mix,
-    offsets_of,
-    runs,
-)
-from matchvault.session import shuffle_partitions
 
-_MINIMISER_WORDS = 4
-# Longer runs are cut, so that endless repetition yields equal strings, of which one travels.
-_MAX_RUN = 256
-# Bytes of strings that a task gathers before it drops the copies among them.
-_GATHERED_BYTES = 32 * 2**20
+from matchvault.llm.super_kmers import repeated_windows
+from matchvault.llm.tables import identified_texts, map_texts
+from matchvault.llm.words import Words, changes, chunks, enumerate_parts, offsets_of, runs
 
-# Frequent phrases are found in a sample. They decide only where a window goes, never the result.
-_SAMPLED_SHARE = 0.01
-_MIN_SAMPLED_COUNT = 4
-_MAX_FREQUENT_PHRASES = 2**18
-_FILTER_SLOTS = 2**23
-_LAST_RESORT = np.uint64(2**63)
-
-# The runs that one task sends to one bucket. Without ``packed`` they are known to be repeats.
-_PARCELS = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "doc_ids": pa.list_(pa.int64()),
-        "starts": pa.list_(pa.int32()),
-        "sizes": pa.list_(pa.int16()),
-        "packed": pa.binary(),
-    }
+_CLEANED = (
+    "doc_id long, n_words long, n_removed long, "
+    "removed array<struct<start: long, end: long>>, kept_text string"
 )
 
 
-class Runs(NamedTuple):
-    """Runs of ``sizes`` consecutive windows, the first of which begins at word ``starts``."""
-
-    doc_ids: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table) -> Self:
-        """The runs in a table that has their columns."""
-        return cls(*(table[name].to_numpy() for name in cls._fields))
-
-    def take(self, index: np.ndarray | slice) -> Self:
-        """Some of the runs."""
-        return Runs(*(column[index] for column in self))
-
-
 def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 3 * 2**20) -> DataFrame:
     """Remove from ``(doc_id, text)`` each word of a ``window`` of words that also starts earlier.
 
@@ -83,211 +25,20 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 3 * 2*
     ``doc_id``, or an earlier word of the same document. Windows are judged on the input.
 
     Each document gets ``n_words``, ``n_removed``, the ``removed`` spans of word indexes, and
-    ``kept_text``, its other words joined by one space. A null text has no words, and a text shorter
-    than a window loses none. Rows without an id are left out and a repeated id counts once.
+    ``kept_text``, its other words joined by one space. Texts of any length are read in full. A null
+    text has no words, and a text shorter than a window loses none. Rows without an id are left out,
+    a repeated id counts once, other columns are ignored, and no rows give none.
 
-    There is a bucket for every ``bucket_bytes`` of text, which bounds the memory of a task.
+    There is a bucket for every ``bucket_bytes`` of text, and a task holds one bucket at a time.
     """
-    texts = identified(docs.select(docs["doc_id"].cast("long"), "text"))
-    repeats = _repeated_windows(texts, window, bucket_bytes)
-    by_document = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_without_runs(chunk, window) for chunk in chunks(batches))
 
-    return texts.join(by_document, "doc_id", "left").mapInArrow(
-        remove,
-        "doc_id long, n_words long, n_removed long, "
-        "removed array<struct<start: long, end: long>>, kept_text string",
-    )
-
-
-def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """``(doc_id, start, size)``: runs that hold exactly the windows that also start earlier."""
-    spark = texts.sparkSession
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(total_bytes // bucket_bytes, 4 * shuffle_partitions(spark))
-    frequent = spark.sparkContext.broadcast(_frequent_phrases(texts, min(window, _MINIMISER_WORDS)))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_frequent = np.zeros(_FILTER_SLOTS, bool)
-        is_frequent[frequent.value % _FILTER_SLOTS] = True
-        strings = (_super_kmers(chunk, window, buckets, is_frequent) for chunk in chunks(batches))
-        for gathered in _gather(strings):
-            firsts, copies = _drop_copies(gathered)
-            yield _parcels(firsts["bucket"].to_numpy(), Runs.of(firsts), firsts["text"])
-            yield _parcels(copies.doc_ids % buckets, copies)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for gathered in _gather(map(_unpack, batches)):
-            has_text = gathered["text"].is_valid()
-            yield _as_rows(Runs.of(gathered.filter(pc.invert(has_text))))
-            firsts, copies = _drop_copies(pa.concat_tables([*held, gathered.filter(has_text)]))
-            held = [firsts]
-            yield _as_rows(copies)
-        for strings in filter(len, held):
-            yield _as_rows(_later_windows(strings, window))
-
-    parcels = texts.mapInArrow(send, from_arrow_schema(_PARCELS))
-    return parcels.groupBy("bucket").applyInArrow(count, "doc_id long, start int, size int")
-
-
-def _frequent_phrases(texts: DataFrame, size: int) -> np.ndarray:
-    """The hashes of a bounded number of phrases that would overfill a bucket as minimisers."""
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            phrases = PhraseHasher(Words.of(chunk["text"])).sliding(size)
-            yield pa.record_batch({"phrase": phrases.view(np.int64)})
-
-    sampled = texts.sample(_SAMPLED_SHARE, seed=0).mapInArrow(hashes, "phrase long")
-    counted = sampled.groupBy("phrase").count().where(F.col("count") >= _MIN_SAMPLED_COUNT)
-    most = counted.orderBy(F.desc("count")).limit(_MAX_FREQUENT_PHRASES)
-    return most.toArrow()["phrase"].to_numpy().view(np.uint64)
-
-
-def _super_kmers(
-    chunk: pa.RecordBatch, window: int, buckets: int, is_frequent: np.ndarray
-) -> pa.Table:
-    """The runs of windows that share a minimiser, each with its ``bucket`` and its ``text``."""
-    words = Words.of(chunk["text"])
-    doc, start = enumerate_parts(np.maximum(words.counts - window + 1, 0))
-    first_word = words.bounds[doc] + start
-    minimisers = _minimisers(PhraseHasher(words), window, is_frequent)[first_word]
-    firsts, sizes = runs(changes(minimisers) | (start % _MAX_RUN == 0))
-
-    doc, first_word = doc[firsts], first_word[firsts]
-    spaced, text_offsets = flat_bytes(words.joined())
-    word_offsets = offsets_of(words.lengths + 1)
-    shift = (text_offsets - word_offsets[words.bounds])[doc]
-    begins = word_offsets[first_word] + shift
-    ends = word_offsets[first_word + sizes + window - 1] + shift - 1
-    return pa.table(
-        {
-            "bucket": (mix(minimisers[firsts]) % buckets).astype(np.int64),
-            "doc_ids": chunk["doc_id"].take(doc),
-            "starts": start[firsts].astype(np.int32),
-            "sizes": sizes.astype(np.int16),
-            "text": _slices(spaced, begins, ends),
-        }
-    )
-
-
-def _minimisers(hasher: PhraseHasher, window: int, is_frequent: np.ndarray) -> np.ndarray:
-    """The rank of the minimiser of the window from each word on.
-
-    Frequent phrases rank last. A window that has no other goes by its own hash instead.
-    """
-    covered = min(window, _MINIMISER_WORDS)
-    phrases = hasher.sliding(covered)
-    slots = (phrases & (_FILTER_SLOTS - 1)).view(np.int64)
-    least = phrases >> 1 | is_frequent[slots] * _LAST_RESORT
-    span = 1
-    while covered < window:
-        step = min(span, window - covered)
-        least = np.minimum(least[:-step], least[step:])
-        span, covered = span + step, covered + step
-    crowded = np.flatnonzero(least >= _LAST_RESORT)
-    least[crowded] = hasher.between(crowded, crowded + window)
-    return least
-
-
-def _gather(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for table in tables:
-        held.append(table)
-        size += table.nbytes
-        if size >= _GATHERED_BYTES:
-            yield pa.concat_tables(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_tables(held)
-
-
-def _is_later(texts: pa.Array, places: Runs) -> np.ndarray:
-    """Whether an equal text lies at an earlier place. Codes stand for exactly equal bytes."""
-    codes = texts.dictionary_encode().indices.to_numpy()
-    repeated = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    keys = places.starts[repeated], places.doc_ids[repeated], codes[repeated]
-    in_order = repeated[np.lexsort(keys)]
-    later = np.zeros(len(codes), bool)
-    later[in_order] = ~changes(codes[in_order])
-    return later
-
-
-def _drop_copies(strings: pa.Table) -> tuple[pa.Table, Runs]:
-    """The earliest of each set of equal strings, and the others, whose windows all repeat."""
-    places = Runs.of(strings)
-    later = _is_later(strings["text"].combine_chunks(), places)
-    return strings.filter(~later), places.take(later)
-
-
-def _later_windows(strings: pa.Table, window: int) -> Runs:
-    """The windows of a bucket's strings that equal an earlier one."""
-    whole = Runs.of(strings)
-    data, offsets = flat_bytes(strings["text"].combine_chunks())
-    hashes, begins, ends, passed = [], [], [], 0
-    for chunk in chunks(strings.to_batches()):
-        words = Words.of(chunk["text"])
-        run, index = enumerate_parts(chunk["sizes"].to_numpy())
-        first_word = words.bounds[run] + index
-        hashes.append(PhraseHasher(words).between(first_word, first_word + window))
-        begins.append(words.starts[first_word] + offsets[passed])
-        ends.append((words.starts + words.lengths)[first_word + window - 1] + offsets[passed])
-        passed += len(chunk)
-    hashes, begins, ends = map(np.concatenate, (hashes, begins, ends))
-
-    order = np.argsort(hashes)
-    _, counts = runs(changes(hashes[order]))
-    suspects = order[np.repeat(counts > 1, counts)]
-    run, index = (column[suspects] for column in enumerate_parts(whole.sizes))
-    places = Runs(whole.doc_ids[run], whole.starts[run] + index, np.ones(len(run), np.int64))
-    return places.take(_is_later(_slices(data, begins[suspects], ends[suspects]), places))
-
-
-def _parcels(
-    buckets: np.ndarray, sent: Runs, texts: pa.ChunkedArray | None = None
-) -> pa.RecordBatch:
-    """One row per bucket, with its texts as compressed lines."""
-    order = np.argsort(buckets, kind="stable")
-    firsts, sizes = runs(changes(buckets[order]))
-    bounds = offsets_of(sizes)
-    packed = [None] * len(firsts)
-    if texts is not None:
-        compress = zstandard.ZstdCompressor(level=3).compress
-        texts = texts.combine_chunks()
-        parts = (texts.take(order[first:end]) for first, end in zip(bounds, bounds[1:]))
-        packed = [compress(b"\n".join(part.to_numpy(zero_copy_only=False))) for part in parts]
-    lists = [pa.ListArray.from_arrays(bounds, column) for column in sent.take(order)]
-    return pa.record_batch([buckets[order][firsts], *lists, packed], schema=_PARCELS)
-
-
-def _unpack(parcels: pa.RecordBatch) -> pa.Table:
-    texts = []
-    for packed, sizes in zip(parcels["packed"].to_pylist(), parcels["sizes"]):
-        texts += zstandard.decompress(packed).split(b"\n") if packed else [None] * len(sizes)
-    columns = {name: parcels[name].flatten() for name in Runs._fields}
-    return pa.table(columns | {"text": pa.array(texts, pa.large_binary())})
-
-
-def _slices(data: bytes, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
-    parts = [data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
-    return pa.array(parts, pa.large_binary())
-
-
-def _as_rows(repeats: Runs) -> pa.RecordBatch:
-    """The runs as rows, those that touch joined into one."""
-    doc_ids, starts, sizes = repeats.take(np.lexsort((repeats.starts, repeats.doc_ids)))
-    passed = offsets_of(sizes)
-    firsts, counts = runs(changes(doc_ids, starts - passed[:-1]))
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids[firsts],
-            "start": starts[firsts].astype(np.int32),
-            "size": (passed[firsts + counts] - passed[firsts]).astype(np.int32),
-        }
-    )
+    texts = identified_texts(docs)
+    own_runs = F.collect_list(F.struct("start", "size")).alias("runs")
+    repeats = repeated_windows(texts, window, bucket_bytes).groupBy("doc_id").agg(own_runs)
+    return map_texts(texts.join(repeats, "doc_id", "left"), remove, _CLEANED)
 
 
 def _without_runs(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:

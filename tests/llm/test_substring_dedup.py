@@ -3,7 +3,7 @@ import re
 import numpy as np
 import pytest
 
-from matchvault.llm import queries, substring_dedup
+from matchvault.llm import queries, super_kmers
 from matchvault.llm.substring_dedup import remove_repeats
 from matchvault.llm.words import Words
 from tests.comparing import assert_same_rows
@@ -13,7 +13,7 @@ PASSAGE = prose(60, seed=1)
 TEXTS = [
     *ODD_TEXTS,
     *[f"{prose(n % 30, n + 100)}\n{PASSAGE}\t {prose(n % 7, n + 900)}" for n in range(150)],
-    *[prose(45, seed=2)] * 200,
+    *[prose(95, seed=2)] * 200,
     *[prose(400, seed, vocabulary=2) for seed in range(20)],
     *[prose(size, seed=3) for size in (19, 19, 20, 20, 21)],
     PASSAGE.upper(),
@@ -43,8 +43,8 @@ def test_equals_brute_force(spark, window):
 
 
 def test_routing_and_buffer_sizes_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "_SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(substring_dedup, "_GATHERED_BYTES", 100)
+    monkeypatch.setattr(super_kmers, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(super_kmers, "_GATHERED_BYTES", 100)
     result = remove_repeats(documents(spark, TEXTS).repartition(17), bucket_bytes=2000)
     assert_same_rows(result, brute_force(TEXTS, 20))
 
