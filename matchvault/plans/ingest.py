@@ -1,6 +1,5 @@
 """Jobs that put documents into the archive."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +25,7 @@ def archive_range(
 ) -> None:
     """Fetch and store an inclusive id range, step by step. No id holds up a later one."""
     for step in service.steps(first, last):
-        _store(partial(service.responses, *step), service, warehouse, text_logs)
+        _store(service.responses(*step), service, warehouse, text_logs)
 
 
 def run_cycle(service: Service, warehouse: Warehouse, text_logs: TextLogTree) -> DataFrame:
@@ -71,8 +70,8 @@ def run_refill(service: Service, warehouse: Warehouse, text_logs: TextLogTree) -
     archive = warehouse.archive
     version, last = archive.version, archive.last_id()
     for step in service.steps(1, last):
-        fetch = partial(service.missing_responses, *step, archive.arrivals(*step).select("log_id"))
-        _store(fetch, service, warehouse, text_logs)
+        responses = service.missing_responses(*step, archive.arrivals(*step).select("log_id"))
+        _store(responses, service, warehouse, text_logs)
 
     filled = IdSet.of(archive.changes_since(version)[0])
     refused = between_ids(warehouse.quarantine.read(), 1, last)
@@ -190,19 +189,17 @@ def archive_layout(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def _store(
-    fetch: Callable[[], DataFrame], service: Service, warehouse: Warehouse, text_logs: TextLogTree
+    responses: DataFrame, service: Service, warehouse: Warehouse, text_logs: TextLogTree
 ) -> None:
     """A stored match is never asked for again, so its text log is saved before its document."""
 
-    def fetch_all() -> DataFrame:
-        responses = materialize(validation.check_responses(fetch()))
-        accepted = IdSet.of(responses.where(validation.is_accepted()))
+    def save_text_logs() -> None:
+        accepted = IdSet.of(checked.where(validation.is_accepted()))
         if accepted.count:
             text_logs.unpack(service.zips_for(accepted))
-        return responses
 
-    checked, _ = run_together(warehouse.spark, fetch_all, warehouse.update_totals)
-    warehouse.ingest(checked)
+    checked = materialize(validation.check_responses(responses))
+    warehouse.ingest(checked, save_text_logs, warehouse.update_totals)
 
 
 def _open(

@@ -102,14 +102,20 @@ class Warehouse:
         self.snapshots = Snapshots(spark, root)
         self.registry = VanityRegistry(spark, root)
 
-    def ingest(self, checked: DataFrame) -> None:
+    def ingest(self, checked: DataFrame, *beforehand: Callable[[], object]) -> None:
         """Take in checked responses, which should be materialized as they are read repeatedly.
 
         Refused ones go to the quarantine, and each new id's first accepted one to the archive and
-        its totals. The archive comes second because storing a match moves the resume point.
+        its totals. Storing a match moves the resume point, so the archive waits for the quarantine
+        and for any other actions that must succeed ``beforehand``.
         """
-        ids = IdSet.of(checked)
-        self.quarantine.add(checked, ids)
+
+        def set_aside() -> IdSet:
+            ids = IdSet.of(checked)
+            self.quarantine.add(checked, ids)
+            return ids
+
+        ids, *_ = run_together(self.spark, set_aside, *beforehand)
         self.archive.append(first_accepted(checked), ids)
         self.update_totals()
 
