@@ -31,7 +31,11 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# A stream that works off a few large batches has no use for a store that stays open after one.
+_CATCHING_UP = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -87,7 +91,8 @@ class DedupStream:
         events = arrivals.withColumn("is_state", F.lit(False)).union(
             state.select("digest", "first.doc_id", "first.place", F.lit(True))
         )
-        with session_settings(self._spark, _STATE_ON_DISK):
+        settings = _STATE_ON_DISK | (_CATCHING_UP if pace.every_seconds is None else {})
+        with session_settings(self._spark, settings):
             query = pace.start(events, self._settle, self._checkpoint, "update")
         query.awaitTermination()
 
