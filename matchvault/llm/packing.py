@@ -167,6 +167,7 @@ def _word_encoder(definition: str) -> WordFunction:
     tokenizer = _load(definition)
     spelling, tokenize = _plain_letters(tokenizer), tokenizer.model.tokenize
     is_plain = frozenset(map(chr, spelling)).issuperset
+    is_spelled = frozenset(own for code, own in spelling.items() if own == chr(code)).issuperset
 
     def in_full(word: str) -> list[int]:
         return tokenizer.encode(word, add_special_tokens=False).ids
@@ -179,7 +180,8 @@ def _word_encoder(definition: str) -> WordFunction:
         if ending is None or not is_plain(letters):
             ids = in_full(word)
         else:
-            ids = [token.id for token in tokenize(letters.translate(spelling))] + ending
+            spelled = letters if is_spelled(letters) else letters.translate(spelling)
+            ids = [token.id for token in tokenize(spelled)] + ending
         return struct.pack(f"<{len(ids)}I", *ids)
 
     return encode

@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 
 WordFunction = Callable[[str], object]
 
-# Together these keep a memo to about 100 MB.
-_MEMO_WORDS = 640_000
+# Together these keep a memo to about 50 MB.
+_MEMO_WORDS = 340_000
 _LONGEST_MEMO_WORD = 32
-_MISSES_PER_RESTART = 8 * _MEMO_WORDS
+_MISSES_PER_RESTART = 16 * _MEMO_WORDS
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
