@@ -110,7 +110,8 @@ class ConvNet:
         Max pooling passes a gradient to one window per text, so that a random start would take long
         to find the few words that matter in a long text.
         """
-        hashes, holders, evidence = _evidence(texts, labels)
+        by_kind = [_evidence(kind, labels) for kind in zip(*(text.T for text in texts))]
+        hashes, holders, evidence = map(np.concatenate, zip(*by_kind))
         strongest_first = np.lexsort((-holders, -evidence))
         taken, winners = np.unique(hashes[strongest_first] % training.slots, return_index=True)
         chosen = strongest_first[winners]

@@ -22,6 +22,7 @@ from matchvault.session import materialize
 DEFAULT_THRESHOLD = 0.3
 _THRESHOLD_STEPS = 100
 _CHUNK_ROWS = 4096
+_SAMPLE_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,6 @@ def calibrate(labelled: DataFrame) -> DataFrame:
 
 
 def _collect_features(drawn: DataFrame) -> dict[int, np.ndarray]:
-    features = {}
-    for chunk in chunks(drawn.toArrow().to_batches()):
-        features.update(zip(chunk["draw"].to_pylist(), word_features(chunk["text"])))
-    return features
+    """The features of the sample, whose texts are fetched a part at a time and not kept."""
+    rows = drawn.repartition(_SAMPLE_PARTS).toLocalIterator()
+    return {row.draw: word_features(pa.array([row.text], pa.string()))[0] for row in rows}
