@@ -6,7 +6,6 @@ It is a list of patterns, each with the number of sequences that follow it. A pi
 by its rank among the pieces of its length.
 """
 
-import struct
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -16,7 +15,6 @@ from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,9 +26,9 @@ from matchvault.session import materialize
 
 _ID = np.dtype("<u4")
 _CHUNK_BYTES = 2 * 2**20
-_ENDINGS = ".,;:!?"
-# The code point after the Latin, Greek and Cyrillic blocks.
-_ALPHABETS_END = 0x530
+_ONE_KIND_OF_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+# The small and capital letters of the Latin, Greek and Cyrillic blocks.
+_LETTERS = [code for code in range(0x530) if category(chr(code)) in ("Ll", "Lu")]
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACES = ("run_length", "first_rank", "end_rank", "first_sequence", "first_offset", "times")
 
@@ -60,14 +58,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     ``tokenizer`` is the JSON definition of one that splits off punctuation and drops white space,
     so that each worker needs to encode a distinct word only once. Others are refused.
     """
-    _require_word_tokenizer(tokenizer)
+    loaded = _load(tokenizer)
+    _require_word_tokenizer(loaded)
+    letters = list(_plain_letters(loaded))
     ids_of = SharedMemo(docs.sparkSession, partial(_word_encoder, tokenizer), pa.large_binary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
-            words = pc.ascii_split_whitespace(chunk["text"].fill_null(""))
-            encoded, word_offsets = flat_bytes(ids_of(words.values))
-            bounds = word_offsets[words.offsets.to_numpy()] // _ID.itemsize
+            words, first_words = _cut_words(chunk["text"], letters)
+            encoded, word_offsets = flat_bytes(ids_of(words))
+            bounds = word_offsets[first_words] // _ID.itemsize
             ids = np.insert(np.frombuffer(encoded, _ID), bounds[1:], end_id)
             tokens = np.diff(bounds) + 1
             doc, index = enumerate_parts(-(-tokens // capacity))
@@ -162,27 +162,40 @@ def _places(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(columns), names=_PLACES)
 
 
+def _cut_words(texts: pa.Array, letters: list[int]) -> tuple[pa.Array, np.ndarray]:
+    """The texts in parts that encode to the same ids, and the index of each text's first part.
+
+    To have few distinct parts, all white space becomes one kind and begins a part, as does a comma
+    or a stop after one of the ``letters``, which are code points of at most two bytes.
+    """
+    data, offsets = flat_bytes(texts)
+    data = data.translate(_ONE_KIND_OF_SPACE)
+    codes = np.frombuffer(data + b"  ", np.uint8)
+    stops = np.flatnonzero((codes == ord(",")) | (codes == ord(".")))
+    lead, last = codes[stops - 2].astype(np.int64), codes[stops - 1]
+    of_two_bytes = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0)
+    is_cut = codes[:-1] == ord(" ")
+    is_cut[stops] = np.isin(np.where(last < 0x80, last, of_two_bytes), letters)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
+
+
 def _word_encoder(definition: str) -> WordFunction:
     """Words of plain letters go straight to the tokenizer's model, at a quarter of the cost."""
     tokenizer = _load(definition)
     spelling, tokenize = _plain_letters(tokenizer), tokenizer.model.tokenize
     is_plain = frozenset(map(chr, spelling)).issuperset
     is_spelled = frozenset(own for code, own in spelling.items() if own == chr(code)).issuperset
-
-    def in_full(word: str) -> list[int]:
-        return tokenizer.encode(word, add_special_tokens=False).ids
-
-    endings = {ending: in_full(ending) for ending in ("", *_ENDINGS)}
+    as_bytes = [n.to_bytes(_ID.itemsize, "little") for n in range(tokenizer.get_vocab_size())]
 
     def encode(word: str) -> bytes:
-        letters = word.rstrip(_ENDINGS)
-        ending = endings.get(word[len(letters) :])
-        if ending is None or not is_plain(letters):
-            ids = in_full(word)
-        else:
-            spelled = letters if is_spelled(letters) else letters.translate(spelling)
-            ids = [token.id for token in tokenize(spelled)] + ending
-        return struct.pack(f"<{len(ids)}I", *ids)
+        word = word.lstrip(" ")
+        if is_spelled(word):
+            return b"".join([as_bytes[token.id] for token in tokenize(word)])
+        if is_plain(word):
+            return b"".join([as_bytes[token.id] for token in tokenize(word.translate(spelling))])
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, _ID).tobytes()
 
     return encode
 
@@ -194,13 +207,12 @@ def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    letters = (c for c in map(chr, range(_ALPHABETS_END)) if category(c) in ("Ll", "Lu"))
-    alone = {letter: "".join(seen(letter)) for letter in letters}
+    alone = {letter: "".join(seen(letter)) for letter in map(chr, _LETTERS)}
     return {ord(c): own for c, own in alone.items() if seen(f"{c}a{c}") == [f"{own}a{own}"]}
 
 
-def _require_word_tokenizer(definition: str) -> None:
-    encode = partial(_load(definition).encode, add_special_tokens=False)
+def _require_word_tokenizer(tokenizer: Tokenizer) -> None:
+    encode = partial(tokenizer.encode, add_special_tokens=False)
     parts = ["One", "two", ",", "three", ".", "four", "5"]
     if encode(" One two,  three.\nfour\t5 ").ids != encode(parts, is_pretokenized=True).ids:
         raise ValueError("the tokenizer must split off punctuation and drop white space")

@@ -72,7 +72,7 @@ def test_odd_documents_read_back_from_their_sequences(spark):
 
 def test_ids_equal_the_library_on_any_mix_of_letters(spark):
     chance = random.Random(1)
-    atoms = [*map(chr, range(0x560)), *"aJI .,!'s\u030c\u0307Σ" * 100, *["<|ENDOFTEXT|>"] * 20]
+    atoms = [*map(chr, range(0x560)), *"aJI .,!'s\u030c\u0307Σİé×" * 100, *["<|ENDOFTEXT|>"] * 20]
     texts = ["".join(chance.choices(atoms, k=10)) for _ in range(5000)]
     pieces = token_pieces(documents(spark, texts), DEFINITION, 2, 4096).collect()
     assert [piece.ids for piece in sorted(pieces)] == [ids_of(text).tobytes() for text in texts]
