@@ -35,7 +35,8 @@ def write_deduplicated(
     Of equal payloads with at least ``min_bytes``, the smallest ``page_id`` becomes a response and
     the others revisits of it. Smaller payloads are all responses. A null payload is empty. A null
     or empty URL becomes ``urn:page:<page_id>``, and spaces and control characters in a URL are
-    percent-encoded. Rows without an id are left out and a repeated id counts once.
+    percent-encoded. Payloads of any length are stored whole. Rows without an id are left out, a
+    repeated id counts once, other columns are ignored, and no rows give an archive without files.
 
     To deduplicate an existing archive, pass :func:`resolve_revisits` of its records.
     """
@@ -62,7 +63,7 @@ def write_deduplicated(
         PAGE_ID: F.col("page_id").cast("string"),
         "Content-Type": F.lit("application/http; msgtype=response"),
     }
-    reference = {
+    to_original = {
         "WARC-Profile": F.lit(IDENTICAL_PAYLOAD),
         "WARC-Refers-To": _record_id(namespace, F.col("original.page_id")),
         "WARC-Refers-To-Target-URI": F.col("original.url"),
@@ -72,7 +73,7 @@ def write_deduplicated(
     responses = without_ids(captures, repeats, "page_id").select(
         _headers("response", shared), F.concat(head, "payload").alias("block")
     )
-    revisits = repeats.select(_headers("revisit", shared | reference), head.alias("block"))
+    revisits = repeats.select(_headers("revisit", shared | to_original), head.alias("block"))
     write_records(responses.unionByName(revisits), folder)
 
 
@@ -101,9 +102,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     content = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload")
     originals = responses.groupBy("payload_digest").agg(F.min(content).alias("original"))
     revisits = captures.where(kind == "revisit").drop("payload_bytes", "payload")
-    resolved = lookup(
-        revisits, originals.select("payload_digest", "original.*"), "payload_digest", "left"
-    )
+    # The planner takes records to be as small as the list of their files, and would broadcast them.
+    originals = originals.select("payload_digest", "original.*").hint("merge")
+    resolved = lookup(revisits, originals, "payload_digest", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
