@@ -8,7 +8,7 @@ from matchvault.operators.joins import union_all
 from matchvault.operators.profiles import player_summaries
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS
 from matchvault.session import output_folder
-from matchvault.storage.holdings import read_matches, read_player_totals, read_totals
+from matchvault.storage.holdings import read_matches, read_player_totals, read_totals, warehouse_at
 from matchvault.storage.snapshots import Snapshots
 from matchvault.storage.table import publish
 
@@ -46,7 +46,10 @@ def medic_leaderboard(
     above_drops: int = snapshots.RANKED_ABOVE_DROPS,
 ) -> DataFrame:
     """Store the leaderboard: medics ranked by drops, and by drops per uber, second and game."""
-    players = player_summaries(read_matches(spark, data_dir))
+    if warehouse_at(spark, data_dir):
+        players = named_medics(spark, data_dir)
+    else:
+        players = player_summaries(read_matches(spark, data_dir))
     return publish(snapshots.leaderboard(players, above_drops), out, "leaderboard")
 
 

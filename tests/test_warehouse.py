@@ -126,7 +126,14 @@ def test_lookups_find_what_a_cycle_stored(spark, warehouse_dir, final_dir, job):
 
 @pytest.mark.parametrize(
     "job",
-    [reports.top_maps, reports.player_profiles, snapshots.medic_aliases, lookups.matches_on_map],
+    [
+        reports.top_maps,
+        reports.player_profiles,
+        snapshots.medic_aliases,
+        snapshots.medic_leaderboard,
+        lookups.matches_on_map,
+        lookups.matches_by_success,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_reports_can_be_pointed_at_a_warehouse(spark, warehouse_dir, final_dir, job):
