@@ -1,7 +1,8 @@
 """Steps on corpus tables that several operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,12 +45,19 @@ def map_texts(rows: DataFrame, convert: Callable, schema: StructType | str) -> D
     """``mapInArrow`` for rows of text, in batches of 2 MB unless the session has a size of its own.
 
     A task holds several copies of a batch outside the JVM's heap. At Spark's default size, these
-    take most of the memory that an executor has there.
+    take most of the memory that an executor has there. For the same reason a worker, which outlives
+    its task, hands back what the task has freed.
     """
+
+    def convert_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, "2m")
-    return rows.mapInArrow(convert, schema)
+    return rows.mapInArrow(convert_and_release, schema)
 
 
 def without_ids(rows: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
