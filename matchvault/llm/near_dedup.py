@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from matchvault.llm.dart_minhash import Shingles, signatures, similarities
 from matchvault.llm.linking import join_roots, meetings
-from matchvault.llm.tables import identified
+from matchvault.llm.tables import identified_texts, map_texts
 from matchvault.llm.words import GOLDEN, changes, chunks, cut_bytes, mix, offsets_of, runs
 from matchvault.operators.graphs import connected_components
 from matchvault.operators.joins import broadcast_if_few, lookup
-from matchvault.session import materialize, shuffle_partitions
+from matchvault.session import materialize, materialize_counted, shuffle_partitions
 
 _CHUNK_BYTES = 2**19
 _CHUNK_ROWS = 256
@@ -54,31 +54,31 @@ class Likeness:
 def near_duplicate_classes(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     """``(doc_id, class_id, kept)`` for each document of ``(doc_id, text)``.
 
-    ``class_id`` is the smallest id that links lead to, and that document is ``kept``. A text
-    with fewer words than a shingle is linked only to texts of the same words; so null, empty
-    and blank texts form one class. Rows without an id are left out and a repeated id counts
-    once.
+    ``class_id`` is the smallest id that links lead to, and that document is ``kept``. Texts of any
+    length are compared in full, and a tie with the threshold links. A text with fewer words than a
+    shingle is linked only to texts of the same words, so null, empty and blank texts form one
+    class. Rows without an id are left out, a repeated id counts once, other columns are ignored,
+    and no rows give none.
     """
-    texts = identified(docs.select(docs["doc_id"].cast("long"), "text"))
+    texts = identified_texts(docs)
     sketches = materialize(sketch_documents(texts, rule))
     firsts = sketches.groupBy("content").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("copies")
     )
-    copies = materialize(
+    copies, count = materialize_counted(
         lookup(sketches.select("doc_id", "content"), firsts.where("copies > 1"), "content")
         .where("doc_id != node")
         .select("doc_id", "node")
     )
-    copy_ids = broadcast_if_few(copies.select("doc_id"), copies.count())
-    members = materialize(_neighbourhoods(sketches.join(copy_ids, "doc_id", "left_anti"), rule))
+    originals = sketches.join(broadcast_if_few(copies.drop("node"), count), "doc_id", "left_anti")
+    members, count = materialize_counted(_neighbourhoods(originals, rule))
+    roots = connected_components(_links(_own_tiles(members), count, texts, rule))
 
-    roots = connected_components(_links(_own_tiles(members), members.count(), texts, rule))
-    unsettled = materialize(_with_strays(members.where("tiles > 1"), roots))
-    if count := unsettled.count():
-        rest = materialize(_stray_meetings(_hopeful(unsettled, count, texts, rule), rule))
-        links = materialize(_links(rest, rest.count(), texts, rule))
-        if links.count():
-            roots = connected_components(links.union(roots))
+    unsettled, count = materialize_counted(_with_strays(members.where("tiles > 1"), roots))
+    if count:
+        hopeful = _hopeful(unsettled, count, texts, rule)
+        rest, count = materialize_counted(_stray_meetings(hopeful, rule))
+        roots = _rerooted(roots, connected_components(_links(rest, count, texts, rule)))
 
     nodes = sketches.select("doc_id").join(copies, "doc_id", "left")
     nodes = nodes.withColumn("node", F.coalesce("node", "doc_id"))
@@ -94,9 +94,7 @@ def sketch_documents(texts: DataFrame, rule: Likeness) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_sketch(chunk, rule) for chunk in chunks(batches, _CHUNK_BYTES, _CHUNK_ROWS))
 
-    return texts.mapInArrow(
-        sketch, "doc_id long, weight long, content binary, buckets array<long>"
-    )
+    return map_texts(texts, sketch, "doc_id long, weight long, content binary, buckets array<long>")
 
 
 def _sketch(chunk: pa.RecordBatch, rule: Likeness) -> pa.RecordBatch:
@@ -126,7 +124,7 @@ def _neighbourhoods(sketches: DataFrame, rule: Likeness) -> DataFrame:
         .where("members > 1")
     )
     members = lookup(banded, shared, "bucket").select("leader", "doc_id", "weight")
-    members = materialize(members.distinct())
+    members, _ = materialize_counted(members.distinct())
     tiles = members.groupBy("leader").agg(_tiles_for(F.lit(True), rule).alias("tiles"))
     return lookup(members, tiles, "leader")
 
@@ -182,26 +180,25 @@ def _hopeful(members: DataFrame, count: int, texts: DataFrame, rule: Likeness) -
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 8 * _CHUNK_BYTES, 8 * _CHUNK_ROWS):
             owners, units = Shingles.of(chunk["text"], rule.shingle_words).units()
-            kept = np.sort(_two_of_each(units))
-            owners, units = owners[kept], units[kept]
-            part = (units % parts).view(np.int64)
-            order = np.argsort(part, kind="stable")
+            holdings = _two_of_each(np.array([chunk["doc_id"].take(owners), units.view(np.int64)]))
+            part = holdings[1] % parts
+            order = np.lexsort((holdings[0], part))
             firsts, sizes = runs(changes(part[order]))
-            columns = chunk["doc_id"].take(owners[order]), units[order].view(np.int64)
-            lists = [pa.ListArray.from_arrays(offsets_of(sizes), values) for values in columns]
+            lists = [pa.ListArray.from_arrays(offsets_of(sizes), row[order]) for row in holdings]
             yield pa.record_batch([part[order][firsts], *lists], ["part", "doc_ids", "units"])
 
     ids = broadcast_if_few(members.select("doc_id"), count)
+    own_texts = texts.join(ids, "doc_id", "left_semi")
     own = (
-        texts.join(ids, "doc_id", "left_semi")
-        .mapInArrow(deal, "part long, doc_ids array<long>, units array<long>")
+        map_texts(own_texts, deal, "part long, doc_ids array<long>, units array<long>")
         .groupBy("part")
         .applyInArrow(_count_unshared, "doc_id long, units long")
         .groupBy("doc_id")
         .agg(F.sum("units").alias("own"))
     )
     shared = (F.col("weight") - F.coalesce("own", F.lit(0))) / F.col("weight")
-    return materialize(members.join(own, "doc_id", "left").where(shared >= rule.threshold))
+    hopeful = members.join(own, "doc_id", "left").where(shared >= rule.threshold)
+    return materialize_counted(hopeful)[0]
 
 
 def _dealt_into(tiles: Column) -> Column:
@@ -211,7 +208,7 @@ def _dealt_into(tiles: Column) -> Column:
 def _with_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The neighbourhoods of several classes, with each member's ``root`` and ``is_stray``."""
     rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    rooted, _ = materialize_counted(rooted.withColumn("root", F.coalesce("root", "doc_id")))
     divided = (
         rooted.groupBy("leader", "root")
         .count()
@@ -224,21 +221,28 @@ def _with_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
+def _rerooted(roots: DataFrame, merged: DataFrame) -> DataFrame:
+    """``(node, root)`` after some of the roots have been ``merged`` under others."""
+    moved = lookup(roots, merged.selectExpr("node AS root", "root AS above"), "root", "left")
+    return moved.selectExpr("node", "coalesce(above, root) AS root").union(merged)
+
+
 def _count_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many units each document holds alone. Two holders of a unit are enough to remember."""
-    doc_ids = units = np.zeros(0, np.int64)
+    held, unsorted = [], 0
     for batch in batches:
-        doc_ids = np.concatenate([doc_ids, batch["doc_ids"].flatten()])
-        units = np.concatenate([units, batch["units"].flatten()])
-        kept = _two_of_each(units)
-        doc_ids, units = doc_ids[kept], units[kept]
+        held.append(np.array([batch["doc_ids"].flatten(), batch["units"].flatten()]))
+        unsorted += held[-1].shape[1]
+        if unsorted > 2 * _SHINGLES_PER_PART:
+            held, unsorted = [_two_of_each(np.hstack(held))], 0
+    doc_ids, units = _two_of_each(np.hstack(held))
     firsts, holders = runs(changes(units))
     doc_ids, counts = np.unique(doc_ids[firsts[holders == 1]], return_counts=True)
     yield pa.record_batch({"doc_id": doc_ids, "units": counts})
 
 
-def _two_of_each(values: np.ndarray) -> np.ndarray:
-    """The indexes of at most two occurrences of each value, in the order of the values."""
-    order = np.argsort(values)
-    is_first = changes(values[order])
-    return order[is_first | np.roll(is_first, 1)]
+def _two_of_each(holdings: np.ndarray) -> np.ndarray:
+    """Of a row of holders and a row of units, at most two columns per unit, sorted by unit."""
+    order = np.argsort(holdings[1])
+    is_first = changes(holdings[1, order])
+    return holdings[:, order[is_first | np.roll(is_first, 1)]]
