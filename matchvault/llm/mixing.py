@@ -5,8 +5,8 @@ fitting scales the cells' sampling rates to one margin after the other until all
 Stephan, 1940). Each document is then drawn with the rate of its cell. No text is shuffled.
 """
 
-import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchvault.llm.tables import identified
-from matchvault.operators.joins import BROADCAST_ROWS
-from matchvault.session import materialize
+from matchvault.operators.joins import are_few, broadcast_if_few, lookup
+from matchvault.session import (
+    materialize,
+    materialize_as_table,
+    materialize_counted,
+    scratch_folder,
+)
 
 _MAX_SWEEPS = 1000
 _TOLERANCE = 1e-9
@@ -30,14 +35,13 @@ class Margin:
 
     They are in proportion to ``weights``, where None stands for null and an unlisted value gets
     nothing. Without weights they are in proportion to each value's tokens to the power of
-    ``exponent``: 1 keeps the corpus's own shares, and 0 makes them equal. Then the ``max_values``
-    largest values have a target each, and any others have one together.
+    ``exponent``: 1 keeps the corpus's own shares, and 0 makes them equal. Every value has a
+    target of its own, however many there are.
     """
 
     column: str
     weights: Mapping[str | None, float] | None = None
     exponent: float = 1.0
-    max_values: int = 100
 
 
 def mix_documents(
@@ -56,74 +60,121 @@ def mix_documents(
     columns = [margin.column for margin in margins]
     tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
     docs = identified(materialize(docs.select("doc_id", *columns, tokens)))
-    totals = materialize(docs.groupBy(*columns).agg(F.sum("n_tokens").alias("n_tokens")))
-
-    values = [_values_with_targets(totals, margin) for margin in margins]
-    shape = [len(named) + 1 for named in values]
-    if math.prod(shape) > BROADCAST_ROWS:
-        raise ValueError(f"margins with {shape} values have over {BROADCAST_ROWS} combinations")
-    cell = F.lit(0).cast("long")
-    for margin, named in zip(margins, values):
-        cell = cell * (len(named) + 1) + _position(F.col(margin.column), named)
-    cells = totals.groupBy(cell.alias("cell")).agg(F.sum("n_tokens").alias("supply")).toArrow()
-    supply = np.zeros(shape)
-    supply.flat[cells["cell"].to_numpy()] = cells["supply"].to_numpy()
-
-    budget = share * supply.sum()
-    targets = [_targets(m, _along(supply, axis).ravel(), budget) for axis, m in enumerate(margins)]
-    rates = rake(supply, targets, share).flat[cells["cell"].to_numpy()]
-    rated = docs.sparkSession.createDataFrame(cells.append_column("probability", [rates]))
+    cell = F.array(*[F.col(column).cast("string") for column in columns])
+    docs = docs.withColumn("_cell", cell)
+    totals = docs.groupBy("_cell").agg(F.sum("n_tokens").alias("supply"))
+    totals, count = materialize_counted(totals.withColumn("id", F.monotonically_increasing_id()))
+
+    rated = totals.join(broadcast_if_few(_fitted(totals, count, margins, share), count), "id")
+    rated = broadcast_if_few(rated.select("_cell", "probability"), count * len(margins))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _DRAW_BITS) / 2**_DRAW_BITS
-    return docs.join(F.broadcast(rated), cell == rated["cell"]).select(
-        docs["*"], rated["probability"], (draw < rated["probability"]).alias("selected")
-    )
+    selected = (draw < F.col("probability")).alias("selected")
+    drawn = lookup(docs, rated, "_cell")
+    return drawn.select("doc_id", *columns, "n_tokens", "probability", selected)
+
 
+def rake(
+    supply: np.ndarray,
+    targets: Sequence[np.ndarray],
+    start: float,
+    places: Sequence[np.ndarray] | None = None,
+) -> np.ndarray:
+    """Probabilities by which the ``supply`` of tokens sums to the ``targets`` along each axis.
 
-def rake(supply: np.ndarray, targets: Sequence[np.ndarray], start: float) -> np.ndarray:
-    """Probabilities by which the ``supply`` of tokens sums to the ``targets`` along each axis."""
+    The supply is a full grid, or a list of cells that have these ``places`` along each axis.
+    """
+    places = np.indices(supply.shape) if places is None else places
     rates = np.full(supply.shape, float(start))
     for _ in range(_MAX_SWEEPS):
         before = np.minimum(rates, 1)
-        for axis, target in reversed(list(enumerate(targets))):
-            drawn = _along(supply * np.minimum(rates, 1), axis)
-            target = target.reshape(drawn.shape)
+        for place, target in reversed(list(zip(places, targets))):
+            drawn = np.bincount(place.ravel(), (supply * np.minimum(rates, 1)).ravel(), len(target))
             factor = np.divide(target, drawn, out=np.ones(drawn.shape), where=drawn > 0)
-            rates = np.minimum(rates * factor, _MAX_RATE)
-        if np.abs(np.minimum(rates, 1) - before).max() < _TOLERANCE:
+            rates = np.minimum(rates * factor[place], _MAX_RATE)
+        if np.abs(np.minimum(rates, 1) - before).max(initial=0) < _TOLERANCE:
             break
     return np.minimum(rates, 1)
 
 
-def _values_with_targets(totals: DataFrame, margin: Margin) -> list[str | None]:
-    if margin.weights is not None:
-        return list(margin.weights)
-    by_value = totals.groupBy(F.col(margin.column).cast("string").alias("value"))
-    largest = by_value.agg(F.sum("n_tokens").alias("tokens")).orderBy(F.desc("tokens"), "value")
-    return [row.value for row in largest.take(margin.max_values)]
-
-
-def _position(value: Column, named: list[str | None]) -> Column:
-    """A value's place among the named ones, from 1, or 0 for any other."""
-    known = F.array_position(F.lit(named).cast("array<string>"), value.cast("string"))
-    return F.coalesce(known, F.lit(named.index(None) + 1 if None in named else 0))
-
-
-def _targets(margin: Margin, supply: np.ndarray, budget: float) -> np.ndarray:
-    """The budget divided by the margin's weights, with no value above its supply."""
+def _fitted(totals: DataFrame, count: int, margins: Sequence[Margin], share: float) -> DataFrame:
+    """The ``(id, probability)`` of all cells. Their ``count`` decides only where they are raked."""
+    cells, sizes = totals, []
+    for axis, margin in enumerate(margins):
+        # In an array, null joins like any other value.
+        key = F.slice("_cell", axis + 1, 1).alias("key")
+        sums = totals.groupBy(key).agg(F.min("id").alias("id"), F.sum("supply").alias("supply"))
+        values, size = materialize_counted(sums)
+        target = _target(values, margin, share).alias(f"target_{axis}")
+        values = values.select("key", F.col("id").alias(f"value_{axis}"), target)
+        cells = lookup(cells.select("*", key), broadcast_if_few(values, size), "key").drop("key")
+        sizes.append(size)
+    cells = cells.drop("_cell")
+    if are_few(count * len(cells.columns)):
+        return _rake_in_memory(cells, len(margins), share)
+    return _rake_as_table(cells, sizes, share)
+
+
+def _target(values: DataFrame, margin: Margin, share: float) -> Column:
+    """The share of all tokens divided by the margin's weights, with no value above its supply."""
+    supply, value = F.col("supply"), F.col("key")[0]
     if margin.weights is None:
-        weights = np.where(supply > 0, supply**margin.exponent, 0)
+        weight = F.when(supply > 0, supply**margin.exponent).otherwise(0.0)
     else:
-        weights = np.array([0, *margin.weights.values()], np.float64)
-    is_whole = np.zeros(len(supply), bool)
+        named = {name: float(part) for name, part in margin.weights.items() if name is not None}
+        listed = F.map_from_arrays(
+            F.lit(list(named)).cast("array<string>"), F.lit(list(named.values()))
+        )
+        of_null = F.when(value.isNull(), float(margin.weights.get(None, 0)))
+        weight = F.coalesce(of_null, F.try_element_at(listed, value), F.lit(0.0))
+
+    # What short values leave of their targets raises the level, which may make others short.
+    level, whole_before = 0.0, -1
     while True:
-        open_weight = weights[~is_whole].sum()
-        level = (budget - supply[is_whole].sum()) / open_weight if open_weight else 0
-        short = ~is_whole & (weights * level > supply)
-        if not short.any():
-            return np.where(is_whole, supply, weights * level)
-        is_whole |= short
-
-
-def _along(table: np.ndarray, axis: int) -> np.ndarray:
-    others = tuple(other for other in range(table.ndim) if other != axis)
-    return table.sum(axis=others, keepdims=True)
+        is_whole = weight * level > supply
+        whole, tokens, whole_tokens, open_weight = values.agg(
+            F.count_if(is_whole),
+            F.sum(supply),
+            F.sum(F.when(is_whole, supply).otherwise(0)),
+            F.sum(F.when(~is_whole, weight)),
+        ).first()
+        if whole == whole_before or not open_weight:
+            return F.least(supply, weight * level)
+        level, whole_before = max(level, (share * tokens - whole_tokens) / open_weight), whole
+
+
+def _rake_in_memory(cells: DataFrame, axes: int, start: float) -> DataFrame:
+    """:func:`rake` for few cells, whose sweeps take less time than starting a Spark job."""
+    table = cells.toArrow()
+    targets, places = [], []
+    for axis in range(axes):
+        values = table[f"value_{axis}"].to_numpy()
+        _, first, place = np.unique(values, return_index=True, return_inverse=True)
+        targets.append(table[f"target_{axis}"].to_numpy()[first])
+        places.append(place)
+    rates = rake(table["supply"].to_numpy(), targets, start, places)
+    rated = table.select(["id"]).append_column("probability", [rates])
+    return cells.sparkSession.createDataFrame(rated)
+
+
+def _rake_as_table(cells: DataFrame, sizes: Sequence[int], start: float) -> DataFrame:
+    """The sweeps of :func:`rake` for any number of cells, along margins of ``sizes`` values."""
+    probability, drawn = F.least("rate", F.lit(1.0)), F.col("drawn")
+    with ExitStack() as folders:
+        scratch = folders.enter_context(scratch_folder(cells.sparkSession))
+        cells = materialize_as_table(cells.withColumn("rate", F.lit(float(start))), scratch)
+        for _ in range(_MAX_SWEEPS):
+            cells = cells.withColumn("before", probability)
+            # The folder of the previous sweep goes as soon as this one is stored.
+            with folders.pop_all():
+                scratch = folders.enter_context(scratch_folder(cells.sparkSession))
+                for axis, size in reversed(list(enumerate(sizes))):
+                    value, target = f"value_{axis}", F.col(f"target_{axis}")
+                    tokens = F.sum(F.col("supply") * probability).alias("drawn")
+                    sums = broadcast_if_few(cells.groupBy(value).agg(tokens), size)
+                    factor = F.when(drawn > 0, target / drawn).otherwise(1.0)
+                    rate = F.least(F.col("rate") * factor, F.lit(_MAX_RATE))
+                    scaled = lookup(cells, sums, value).withColumn("rate", rate).drop("drawn")
+                    cells = materialize_as_table(scaled, scratch)
+            if not cells.where(F.abs(probability - F.col("before")) >= _TOLERANCE).count():
+                break
+        return materialize(cells.select("id", probability.alias("probability")))

@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 # Large sources and languages are damped, while the topics keep the shares that they have.
 MIXTURE = (
-    Margin("source", exponent=0.5, max_values=1000),
+    Margin("source", exponent=0.5),
     Margin("lang", exponent=0.7),
     Margin("topic"),
 )

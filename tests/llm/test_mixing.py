@@ -6,7 +6,8 @@ import pytest
 from matchvault.llm import queries
 from matchvault.llm.mixing import Margin, mix_documents, rake
 from matchvault.llm.topics import describe_texts
-from tests.comparing import assert_same_rows, rows_of
+from matchvault.operators import joins
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, untidy
 
 
@@ -22,6 +23,12 @@ def skewed(spark):
     )
 
 
+@pytest.fixture(params=["in_memory", "as_table"])
+def any_plan(request, monkeypatch):
+    if request.param == "as_table":
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+
+
 def tokens_by(rows: list, column: str, weight: str | None) -> Counter:
     totals = Counter()
     for row in rows:
@@ -33,6 +40,30 @@ def shares(totals: dict) -> dict:
     return {value: tokens / sum(totals.values()) for value, tokens in totals.items()}
 
 
+def plain_targets(rows: list, margin: Margin, share: float) -> dict:
+    """Each value's tokens, at the level that bisection finds for the share."""
+    supply = tokens_by(rows, margin.column, None)
+    low, high = 0, supply.total()
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {value: min(n, level * n**margin.exponent) for value, n in supply.items()}
+        is_low = sum(targets.values()) < share * supply.total()
+        low, high = (level, high) if is_low else (low, level)
+    return targets
+
+
+def plain_rates(rows: list, targets: dict, share: float) -> list:
+    """Raking document by document."""
+    docs = [row.asDict() | {"rate": share} for row in rows]
+    for column, target in 20 * list(reversed(targets.items())):
+        drawn = Counter()
+        for doc in docs:
+            drawn[doc[column]] += doc["n_tokens"] * min(doc["rate"], 1)
+        for doc in docs:
+            doc["rate"] *= target[doc[column]] / drawn[doc[column]]
+    return [min(doc["rate"], 1) for doc in docs]
+
+
 def test_raking_meets_the_margins_and_keeps_the_odds():
     supply = np.array([[40.0, 10], [20, 30]])
     rates = rake(supply, [np.array([10.0, 20]), np.array([15.0, 15])], 0.3)
@@ -67,13 +98,31 @@ def test_a_short_source_is_taken_whole_and_an_unlisted_one_not_at_all(spark, ske
     assert drawn == pytest.approx({"books": supply["books"], "web": rest, None: 0})
 
 
-def test_a_long_tail_of_sources_shares_one_target(spark):
+def test_each_source_of_a_long_tail_has_its_own_target(spark, any_plan):
     docs = spark.range(1000).selectExpr("id doc_id", "greatest(id, 799) source", "1 n_tokens")
-    mixed = mix_documents(docs, [Margin("source", exponent=0, max_values=1)], 0.2)
-    assert rows_of(mixed.groupBy("probability").count().select("count", "probability")) == [
-        (200, 0.5),
-        (800, 0.125),
-    ]
+    rows = mix_documents(docs, [Margin("source", exponent=0)], 0.2).collect()
+    expected = dict.fromkeys(range(799, 1000), 200 / 201)
+    assert tokens_by(rows, "source", "probability") == pytest.approx(expected)
+
+
+def test_many_sources_and_languages_agree_with_brute_force(spark, any_plan):
+    """One large source, 1,200 small ones, and 20 so short that they are taken whole."""
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id",
+        "CASE WHEN id < 20 THEN -1 - id WHEN id % 4 > 0 THEN pmod(hash(id), 1200) END AS source",
+        "nullif(pmod(hash(id, 1), 120), 0) AS lang",
+        "pmod(hash(id, 2), 3) AS topic",
+        "IF(id < 20, 1, 10 + id % 37) AS n_tokens",
+    )
+    rows = mix_documents(docs, queries.MIXTURE, 0.3).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(30_000))
+    assert [len({row[column] for row in rows}) for column in ("source", "lang")] == [1221, 120]
+    assert [row.probability for row in rows if row.doc_id < 20] == pytest.approx([1] * 20)
+
+    targets = {margin.column: plain_targets(rows, margin, 0.3) for margin in queries.MIXTURE}
+    for column, target in targets.items():
+        assert tokens_by(rows, column, "probability") == pytest.approx(target)
+    np.testing.assert_allclose([row.probability for row in rows], plain_rates(rows, targets, 0.3))
 
 
 def test_job_damps_sources_and_languages_and_keeps_the_topics(spark, sample_dir):
