@@ -43,9 +43,20 @@ _ANSWERS = "log_id bigint, fetched_at timestamp_ntz, http_status int, payload bi
 _ANSWERS_PER_BATCH = 64
 _TIMEOUT_SECONDS = 60
 
-# A row of ``log_listings``, and a function that makes the next polls given how many were made.
+# A row of ``log_listings``.
 Poll = tuple[int, datetime, str | None]
-Poller = Callable[[int], list[Poll]]
+
+
+@dataclass(frozen=True)
+class Poller:
+    """The polls of a stream, numbered from 0.
+
+    ``due`` tells how many a trigger is to make, given how many were made before. ``poll`` makes the
+    one with a given number, and runs on the executors.
+    """
+
+    due: Callable[[int], int]
+    poll: Callable[[int], Poll]
 
 
 @dataclass(frozen=True)
@@ -118,11 +129,28 @@ class LiveService:
         return self.spark.createDataFrame([poll_listing(self.base_url, 0)], SCHEMAS["log_listings"])
 
     def listing_stream(self, poller: Poller | None = None) -> DataFrame:
-        """A stream that polls at every trigger: once by the system's clock, or by ``poller``."""
+        """A stream that polls at every trigger: once by the system's clock, or by ``poller``.
+
+        Its source gives only a range of poll numbers, whose listings the tasks fetch side by side.
+        Each action on a batch polls anew.
+        """
         base_url = self.base_url
-        source = _listing_source(poller or (lambda made: [poll_listing(base_url, made + 1)]))
+        poller = poller or Poller(lambda made: 1, lambda number: poll_listing(base_url, number + 1))
+        poll, schema = poller.poll, StructType.fromDDL(SCHEMAS["log_listings"])
+        arrow_schema = to_arrow_schema(schema)
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _ANSWERS_PER_BATCH):
+                    numbers = batch["number"][start : start + _ANSWERS_PER_BATCH].to_pylist()
+                    polls = [dict(zip(arrow_schema.names, poll(number))) for number in numbers]
+                    yield pa.RecordBatch.from_pylist(polls, arrow_schema)
+
+        source = _poll_range_source(poller.due)
         self.spark.dataSource.register(source)
-        return self.spark.readStream.format(source.name()).load()
+        ranges = self.spark.readStream.format(source.name()).load()
+        numbered = ranges.select(F.explode(F.sequence("first", "last")).alias("number"))
+        return numbered.repartition(self.tasks).mapInArrow(fetch, schema)
 
     def responses(self, first: int, last: int) -> DataFrame:
         """One answer per id of an inclusive range, whatever its HTTP status."""
@@ -236,35 +264,36 @@ def poll_listing(base_url: str, poll_id: int, clock: Callable[[], datetime] = _n
     return poll_id, clock(), None if content is None else content.decode(errors="replace")
 
 
-class _ListingReader(SimpleDataSourceStreamReader):
-    """The offset counts the polls. A listing cannot be had again, so a replay polls anew."""
+class _PollRangeReader(SimpleDataSourceStreamReader):
+    """The offset counts the polls. A batch is one row, with its first and last poll number."""
 
-    def __init__(self, poller: Poller):
-        self._poller = poller
+    def __init__(self, due: Callable[[int], int]):
+        self._due = due
 
     def initialOffset(self) -> dict:
         return {"polls": 0}
 
-    def read(self, start: dict) -> tuple[Iterator[Poll], dict]:
-        polls = self._poller(start["polls"])
-        return iter(polls), {"polls": start["polls"] + len(polls)}
+    def read(self, start: dict) -> tuple[Iterator[tuple[int, int]], dict]:
+        end = {"polls": start["polls"] + self._due(start["polls"])}
+        return self.readBetweenOffsets(start, end), end
 
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[Poll]:
-        return self.read(start)[0]
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple[int, int]]:
+        first, last = start["polls"], end["polls"] - 1
+        return iter([(first, last)] if first <= last else [])
 
 
-def _listing_source(poller: Poller) -> type[DataSource]:
-    own_name = f"match_listings_{uuid.uuid4().hex}"
+def _poll_range_source(due: Callable[[int], int]) -> type[DataSource]:
+    own_name = f"poll_ranges_{uuid.uuid4().hex}"
 
-    class Listings(DataSource):
+    class PollRanges(DataSource):
         @classmethod
         def name(cls) -> str:
             return own_name
 
         def schema(self) -> str:
-            return SCHEMAS["log_listings"]
+            return "first bigint, last bigint"
 
         def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
-            return _ListingReader(poller)
+            return _PollRangeReader(due)
 
-    return Listings
+    return PollRanges

@@ -8,16 +8,18 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from matchvault import cli
 from matchvault.operators.totals import MEDIC_TOTALS
 from matchvault.operators.validation import fetch_outcomes
 from matchvault.plans.ingest import run_cycle, run_refill
-from matchvault.sources.service import Client, LiveService
+from matchvault.sources.service import Client, LiveService, Poller
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.storage.warehouse import Warehouse
 from matchvault.streaming import ingest
 from matchvault.streaming.ingest import poll_service
+from matchvault.streaming.runner import Pace
 from tests.builders import at, listing, match, medic, settled_poll, write_tables, zipped
 from tests.comparing import files_under, rows_of
 from tests.failures import dies_writing, failing_writes
@@ -110,13 +112,32 @@ def test_dead_requests_block_no_later_id_and_are_refilled(spark, mirror, out):
         assert sorted(files_under(f"{out}/text_logs").values()) == [b"late", b"text"]
 
 
+def test_listings_are_fetched_by_parallel_tasks(spark, mirror, out):
+    def poll(number: int) -> tuple:
+        task = TaskContext.get()
+        return number, polled_at, task and f"task {task.partitionId()}"
+
+    polled_at, batches = at(0), []
+    service = LiveService(spark, mirror.as_uri(), tasks=4)
+    polls = service.listing_stream(Poller(lambda made: min(300, 500 - made), poll))
+    polling = Pace(0).start(polls, lambda rows, _: batches.append(rows.collect()), out)
+    try:
+        polling.processAllAvailable()
+    finally:
+        polling.stop()
+    for rows, numbers in zip(batches, [range(300), range(300, 500)], strict=True):
+        assert sorted(row[:2] for row in rows) == [(number, polled_at) for number in numbers]
+        assert {row.body for row in rows} == {f"task {number}" for number in range(4)}
+
+
 def test_polling_keeps_to_the_frontier_and_compacts(spark, mirror, out, monkeypatch):
     monkeypatch.setattr(ingest, "MAX_DELTAS", 1)
     (mirror / "api/v1/log/3").write_text("{}")
     polls = [settled_poll(1, 1), (2, at(20_000), None), settled_poll(3, 2)]
     service = LiveService(spark, mirror.as_uri(), 1000, 1000)
     warehouse, tree = Warehouse(spark, out, kept=()), TextLogTree(spark, f"{out}/text_logs")
-    polling = poll_service(service, warehouse, tree, 0, lambda made: polls[made : made + 1])
+    poller = Poller(lambda made: min(1, len(polls) - made), lambda number: polls[number])
+    polling = poll_service(service, warehouse, tree, 0, poller)
     try:
         polling.processAllAvailable()
     finally:
