@@ -17,23 +17,13 @@ from matchvault.llm.tables import identified
 from matchvault.operators.joins import broadcast_if_few, lookup
 from matchvault.session import materialize, scratch_folder, session_settings
 from matchvault.storage.table import Table
-from matchvault.streaming.runner import CATCH_UP, Pace
+from matchvault.streaming.runner import CATCH_UP, STATE_ON_DISK, Pace
 
 TextFunction = Callable[[Column], Column]
 
 _DOCUMENTS = "doc_id long, text string"
 # ``own_text`` is null unless a document shares the digest of the first but not its text.
 _LEDGER = "doc_id long, digest binary, first_id long, own_text string"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Otherwise each partition reserves megabytes of disk, however little it holds.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 # A stream that works off a few large batches has no use for a store that stays open after one.
 _CATCHING_UP = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -91,7 +81,7 @@ class DedupStream:
         events = arrivals.withColumn("is_state", F.lit(False)).union(
             state.select("digest", "first.doc_id", "first.place", F.lit(True))
         )
-        settings = _STATE_ON_DISK | (_CATCHING_UP if pace.every_seconds is None else {})
+        settings = STATE_ON_DISK | (_CATCHING_UP if pace.every_seconds is None else {})
         with session_settings(self._spark, settings):
             query = pace.start(events, self._settle, self._checkpoint, "update")
         query.awaitTermination()

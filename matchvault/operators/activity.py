@@ -8,7 +8,6 @@ from matchvault.functions.players import is_bot, medic_entries, player_id
 from matchvault.operators.matches import on_named_maps
 
 DAY_KEY = ["stored_day", "map"]
-DAILY_PLAYERS = "stored_day date, map string, steam_id string"
 DAILY_COUNTS = (
     "stored_day date, map string, matches bigint, play_time bigint, players bigint, drops bigint"
 )
@@ -31,15 +30,15 @@ def match_activity(matches: DataFrame) -> DataFrame:
 
 
 def daily_players(activity: DataFrame) -> DataFrame:
-    """The distinct players of each day and map."""
-    return activity.select(*DAY_KEY, F.explode("steam_ids").alias("steam_id")).distinct()
+    """The distinct players of each day and map. A stream gives each when it first meets them."""
+    return activity.select(*DAY_KEY, F.explode("steam_ids").alias("steam_id")).dropDuplicates()
 
 
-def daily_counts(activity: DataFrame, new_players: DataFrame) -> DataFrame:
-    """What some matches add to the daily table, given those of their players not yet counted."""
+def daily_additions(activity: DataFrame) -> DataFrame:
+    """What each match, and each distinct player of a day and map, adds to the daily table."""
     matches = activity.select(*DAY_KEY, F.lit(1).alias("matches"), "play_time", "drops")
-    players = new_players.select(*DAY_KEY, F.lit(1).alias("players"))
-    return merge_daily_counts(matches.unionByName(players, allowMissingColumns=True))
+    players = daily_players(activity).select(*DAY_KEY, F.lit(1).alias("players"))
+    return matches.unionByName(players, allowMissingColumns=True)
 
 
 def merge_daily_counts(counts: DataFrame) -> DataFrame:

@@ -94,8 +94,8 @@ class Archive:
 
     def last_id(self) -> int:
         """The highest id ever archived, or 0. Of the archive's own buckets one is read."""
-        highest = sorted(self._matches.partitions(), key=int)[-1:]
-        ids = self._matches.read(only=highest).select("log_id")
+        highest = sorted(map(int, self._matches.partitions()))[-1:]
+        ids = self._matches.read().where(among_values(self._bucket, highest)).select("log_id")
         base = self._unloaded_base()
         return last_archived(ids if base is None else ids.union(base.select("log_id")))
 

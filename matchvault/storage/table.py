@@ -7,7 +7,7 @@ or object store will do. Each table must have one writer at a time.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -96,7 +96,7 @@ class Table:
         ``keep`` may leave out rows that are no longer needed.
         """
         if sum(not write.is_full for write in self._live(None)) > above_deltas:
-            self.replace(keep(self._to_compact()), self.version)
+            self.replace(keep(self.read()), self.version)
 
     def folders_until(self, version: int) -> list[str]:
         """The folders of all writes up to a version."""
@@ -107,9 +107,6 @@ class Table:
         live = self._live(as_of)
         return [write.folder for write in self._writes() if live and write < live[0]]
 
-    def _to_compact(self) -> DataFrame:
-        return self.read()
-
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         stem = f"{version:010d}-{kind}-"
         attempts = [int(name.removeprefix(stem)) for name in self._names() if name.startswith(stem)]
@@ -153,52 +150,46 @@ class Table:
 
 
 class PartitionedTable(Table):
-    """A large table in which a full write replaces only the partitions that it holds.
+    """The archive's commit per bucket: a full write replaces only the partitions that it holds.
 
-    It must hold all that have deltas. So compaction costs the partitions that were appended to, and
-    leaves the files of the others.
+    It must hold all that have deltas. Only the current state can be read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
         super().__init__(spark, path, schema, [column])
 
-    def read(self, as_of: int | None = None, only: Collection[object] | None = None) -> DataFrame:
-        """The rows of all partitions, or ``only`` of some, whose folders alone are listed."""
-        parts = self._parts(as_of)
-        wanted = parts if only is None else set(map(str, only))
-        return self._scan([part for value in wanted for part in parts.get(value, [])])
+    def read(self) -> DataFrame:
+        """The rows of all partitions, which Spark prunes by a filter."""
+        return self._scan([part for parts in self._parts().values() for part in parts])
 
     def partitions(self) -> list[str]:
         """The values that have rows."""
-        return list(self._parts(None))
+        return list(self._parts())
 
     def unmerged(self) -> list[str]:
         """The values that have rows in a delta."""
-        return [value for value, parts in self._parts(None).items() if not parts[0].is_full]
+        return [value for value, parts in self._parts().items() if not parts[0].is_full]
 
-    def superseded_folders(self, as_of: int | None = None) -> list[str]:
+    def superseded_folders(self) -> list[str]:
         """The earlier writes, or of those still in use the partitions that were replaced."""
-        live = {part.folder for parts in self._parts(as_of).values() for part in parts}
+        live = {part.folder for parts in self._parts().values() for part in parts}
         superseded = []
-        for write in super().superseded_folders(as_of):
+        for write in super().superseded_folders():
             parts = set(self._held(write).values())
             superseded += sorted(parts - live) if parts & live else [write]
         return superseded
 
-    def _to_compact(self) -> DataFrame:
-        return self.read(only=self.unmerged()).hint("rebalance", *self._partition_by)
-
     def _held(self, write: str) -> dict[str, str]:
         """The folder of each value in the folder of a write."""
         (column,) = self._partition_by
         values = files.partition_values(self.spark, write, column)
         return {value: f"{write}/{column}={value}" for value in values}
 
-    def _parts(self, as_of: int | None) -> dict[str, list[_Write]]:
+    def _parts(self) -> dict[str, list[_Write]]:
         """The folders that make up each partition, newest first."""
-        deltas = [write for write in reversed(self._live(as_of)) if not write.is_full]
+        deltas = [write for write in reversed(self._live(None)) if not write.is_full]
         parts = defaultdict(list)
-        for write in [*deltas, *self._writes(as_of, only_full=True)]:
+        for write in [*deltas, *self._writes(only_full=True)]:
             for value, folder in self._held(write.folder).items():
                 if not parts[value] or not parts[value][-1].is_full:
                     parts[value].append(write._replace(folder=folder))

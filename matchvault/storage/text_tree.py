@@ -11,7 +11,7 @@ from matchvault.session import materialize
 from matchvault.sources import zips
 from matchvault.sources.zips import REQUEST_KEY
 from matchvault.storage.files import arrow_uri
-from matchvault.storage.table import NEVER_WRITTEN, Narrowing, PartitionedTable, Table, all_rows
+from matchvault.storage.table import NEVER_WRITTEN, Narrowing, Table, all_rows
 
 _FILE_KEY = [*REQUEST_KEY, "member"]
 _BUCKET = bucket_column(OUTER_BUCKET)
@@ -30,8 +30,8 @@ class TextLogTree:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root_uri = arrow_uri(spark, root)
-        self._downloads = PartitionedTable(
-            spark, f"{root}/_downloads", f"{zips.INSPECTED}, {_BUCKET} bigint", _BUCKET
+        self._downloads = Table(
+            spark, f"{root}/_downloads", f"{zips.INSPECTED}, {_BUCKET} bigint", [_BUCKET]
         )
         self._renamed = Table(spark, f"{root}/_renamed", f"{zips.RENAMED}, batch bigint")
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators import activity
-from matchvault.session import materialize, output_folder
-from matchvault.storage.table import MAX_DELTAS, MergedTable, PartitionedTable
-from matchvault.streaming.runner import CATCH_UP, Pace
+from matchvault.session import materialize, output_folder, session_settings
+from matchvault.storage.table import MAX_DELTAS, MergedTable
+from matchvault.streaming.runner import CATCH_UP, STATE_ON_DISK, Pace
 
 
 def stream_daily_map_activity(
@@ -13,25 +13,19 @@ def stream_daily_map_activity(
 ) -> DataFrame:
     """Count matches, play time, distinct players and drops per day and map as matches arrive.
 
-    Distinct counts don't add up. So the players counted so far are kept in a table by day. A batch
-    reads its own days alone, and adds those who are new to their day and map.
+    Distinct counts don't add up. So the stream's state holds the players counted so far, and lets
+    through those who are new to their day and map. It has no watermark, as any match may be late.
     """
     folder = f"{output_folder(spark, out, 'stream')}/stream_daily_activity"
-    counted = PartitionedTable(spark, f"{folder}/players", activity.DAILY_PLAYERS, "stored_day")
-    daily = MergedTable(
-        spark, f"{folder}/daily_activity", activity.DAILY_COUNTS, activity.merge_daily_counts
-    )
+    merge = activity.merge_daily_counts
+    daily = MergedTable(spark, f"{folder}/daily_activity", activity.DAILY_COUNTS, merge, MAX_DELTAS)
 
-    def handle(matches: DataFrame, batch: int) -> None:
-        played = materialize(matches)
-        days = [day for (day,) in played.select("stored_day").distinct().collect()]
-        known = counted.read(as_of=batch - 1, only=days)
-        new = activity.daily_players(played).join(known, known.columns, "left_anti")
-        new = materialize(new.hint("rebalance", "stored_day"))
-        counted.append(new, batch)
-        daily.apply(activity.daily_counts(played, new), batch)
-        counted.compact(MAX_DELTAS)
+    def handle(additions: DataFrame, batch: int) -> None:
+        # Only a batch that is computed commits its state, so a replayed one must be computed too.
+        daily.apply(materialize(merge(additions)), batch)
 
     matches = activity.match_activity(pace.read(spark, data_dir, "logs_raw"))
-    pace.run(matches, handle, f"{folder}/checkpoint")
+    with session_settings(spark, STATE_ON_DISK):
+        query = pace.start(activity.daily_additions(matches), handle, f"{folder}/checkpoint")
+    query.awaitTermination()
     return daily.read()

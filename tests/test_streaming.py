@@ -87,13 +87,15 @@ def test_totals_stay_right_when_their_deltas_are_folded(spark, odd_dir, tmp_path
     assert Table(spark, f"{out}/stream_medic_stats/medic_stats").replaced_at == MAX_DELTAS + 1
 
 
-def test_a_late_match_reads_the_players_of_its_own_day_only(spark, tmp_path, out):
+def test_a_late_match_finds_the_players_of_its_day_in_the_state(spark, tmp_path, out):
     folder, body = str(tmp_path / "in"), match({"a": medic()})
     add_file(folder, "logs_raw", [(day, body, at(day * 86_400)) for day in range(3)])
     activity.stream_daily_map_activity(spark, folder, out)
-    # Reading this file, which the test ruins on purpose, would fail.
-    (file,) = Path(out).glob("**/stored_day=2024-01-02/*.parquet")
-    file.write_bytes(b"ruined")
+    stream = Path(out, "stream_daily_activity")
+    assert {path.name for path in stream.iterdir()} == {"checkpoint", "daily_activity"}
+    # Without its commit the batch comes again, although its counts are stored.
+    for commit in list(stream.glob("checkpoint/commits/*")):
+        commit.unlink()
     add_file(folder, "logs_raw", [(10 + day, body, at(day * 86_400)) for day in (0, 2)])
     result = activity.stream_daily_map_activity(spark, folder, out)
     assert rows_of(result.select("matches", "players")) == [(1, 1), (2, 1), (2, 1)]
