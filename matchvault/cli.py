@@ -34,7 +34,7 @@ def load(spark: SparkSession, arguments: Arguments) -> None:
     if warehouse.archive.version:
         raise SystemExit(f"{arguments.warehouse} is in use already")
     warehouse.archive.load_base()
-    warehouse.update_totals()
+    warehouse.catch_up()
 
 
 def cycle(spark: SparkSession, arguments: Arguments) -> None:

@@ -4,15 +4,16 @@ All measures are sums, so totals of any two sets of matches can be added or subt
 merged batches, revisions and streams all rest on that.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchvault.functions.classes import CLASS_COLUMNS
 from matchvault.functions.numbers import ratio
+from matchvault.operators.joins import union_all
 from matchvault.operators.matches import MATCH_FACT_FIELDS, match_facts
 from matchvault.operators.players import MEDIC_FIELDS, NAME_FIELDS, medic_facts, used_names
 
@@ -27,17 +28,18 @@ class Rate(NamedTuple):
 
 @dataclass(frozen=True)
 class Totals:
-    """The definition of a totals table.
+    """The definition of a totals table, which is stored as ``name`` and reported as ``title``.
 
     ``contributions`` turns matches into rows of ``keys`` and ``measures``, reading only ``fields``
-    of the documents. The first measure counts those rows. ``rates`` are quotients of two measures,
-    which are worked out anew whenever the sums change.
+    of the documents. The first measure counts those rows, and the last sums their seconds.
+    ``rates`` are quotients of two measures, which are worked out anew whenever the sums change.
 
     A document may put any 64-bit number into the ``unchecked`` measures. So these are summed and
     stored as wide decimals, and become bigints only in :meth:`for_readers`.
     """
 
     name: str
+    title: str
     keys: tuple[str, ...]
     measures: tuple[str, ...]
     fields: tuple[str, ...]
@@ -59,6 +61,11 @@ class Totals:
             + [f"{rate.name} double" for rate in self.rates]
         )
 
+    def label(self) -> list[Column]:
+        """``totals``, ``total_key`` and ``name``, which tell a row from those of all tables."""
+        key, name, *_ = *map(F.col, self.keys), F.lit(""), F.lit("")
+        return [F.lit(self.title).alias("totals"), key.alias("total_key"), name.alias("name")]
+
     def of(self, matches: DataFrame) -> DataFrame:
         """The table for these matches."""
         return self.for_readers(self.to_store(matches))
@@ -144,6 +151,7 @@ def _map_contributions(matches: DataFrame) -> DataFrame:
 
 MEDIC_TOTALS = Totals(
     name="medic_stats",
+    title="medic_totals",
     keys=("steam_id",),
     measures=("games", "heals", "drops", "ubers", "medic_time"),
     fields=MEDIC_FIELDS,
@@ -157,6 +165,7 @@ MEDIC_TOTALS = Totals(
 )
 ALIAS_TOTALS = Totals(
     name="player_names",
+    title="alias_totals",
     keys=("steam_id", "name"),
     measures=("count", "use_time"),
     fields=NAME_FIELDS,
@@ -165,6 +174,7 @@ ALIAS_TOTALS = Totals(
 )
 MAP_TOTALS = Totals(
     name="map_stats",
+    title="map_totals",
     keys=("map",),
     measures=(
         "count",
@@ -182,3 +192,19 @@ MAP_TOTALS = Totals(
     unchecked=("red_score", "blue_score", "play_time"),
 )
 ALL_TOTALS = (MEDIC_TOTALS, ALIAS_TOTALS, MAP_TOTALS)
+
+
+def totals_overview(tables: Mapping[Totals, DataFrame]) -> DataFrame:
+    """The rows of several tables in one list, each with its matches, seconds and any drops."""
+
+    def listed(totals: Totals, rows: DataFrame) -> DataFrame:
+        drops = F.col("drops") if "drops" in totals.measures else F.lit(None).cast("long")
+        matches, *_, seconds = map(F.col, totals.measures)
+        return rows.select(
+            *totals.label(),
+            matches.alias("matches"),
+            seconds.alias("seconds"),
+            drops.alias("drops"),
+        )
+
+    return union_all(listed(*table) for table in tables.items())

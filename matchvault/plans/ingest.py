@@ -199,7 +199,7 @@ def _store(
             text_logs.unpack(service.zips_for(accepted))
 
     checked = materialize(validation.check_responses(responses))
-    warehouse.ingest(checked, save_text_logs, warehouse.update_totals)
+    warehouse.ingest(checked, save_text_logs, warehouse.catch_up)
 
 
 def _open(

@@ -70,7 +70,7 @@ def _upsert(spark: SparkSession, data_dir: str, out: str | None, totals: Totals)
     warehouse = _open(spark, data_dir, out, totals)
     responses = read_table(spark, data_dir, "log_responses")
     _, checked = run_together(
-        spark, warehouse.update_totals, lambda: materialize(check_responses(responses))
+        spark, warehouse.catch_up, lambda: materialize(check_responses(responses))
     )
     before = warehouse.totals.read(totals)
     warehouse.ingest(checked)
@@ -79,6 +79,6 @@ def _upsert(spark: SparkSession, data_dir: str, out: str | None, totals: Totals)
 
 def _revise(spark: SparkSession, data_dir: str, out: str | None, totals: Totals) -> DataFrame:
     warehouse = _open(spark, data_dir, out, totals)
-    warehouse.update_totals()
+    warehouse.catch_up()
     warehouse.revise(read_table(spark, data_dir, "log_revisions"))
     return warehouse.totals.read(totals)

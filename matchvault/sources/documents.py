@@ -65,7 +65,7 @@ def parse_documents(rows: DataFrame, fields: Iterable[str] = tuple(DOCUMENT.name
     Rows that are parsed already pass unchanged. That lets several operators share one parse, or
     read a stored table of parsed documents instead of the text.
     """
-    if "irregular" in rows.columns:
+    if is_parsed(rows):
         return rows
     schema = document_schema(fields)
     matches = with_json_fields(rows, schema)
@@ -75,6 +75,11 @@ def parse_documents(rows: DataFrame, fields: Iterable[str] = tuple(DOCUMENT.name
     return matches.withColumn("has_rounds", F.col("rounds").isNotNull() | declared.eqNullSafe(True))
 
 
+def is_parsed(rows: DataFrame) -> bool:
+    """Whether the rows have been through :func:`parse_documents`."""
+    return "irregular" in rows.columns
+
+
 def with_json_fields(rows: DataFrame, schema: StructType, maybe_broken: bool = False) -> DataFrame:
     """Add the fields of ``schema`` and the flag ``irregular``, read from the column ``body``."""
     return rows.select("*", fields_once(read_json("body", schema, maybe_broken)))

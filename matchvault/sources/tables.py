@@ -1,6 +1,12 @@
-"""The input tables, each stored as ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+"""The input tables, each at ``<data_dir>/<name>.parquet``: a file, a folder, or partitions."""
+
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from matchvault.storage import files
 
 SCHEMAS = {
     # The archive: one JSON document per match.
@@ -12,6 +18,8 @@ SCHEMAS = {
     # The same for missing ids that were asked for again.
     "gap_responses": "log_id bigint, fetched_at timestamp_ntz, http_status int, body string",
     "gap_zips": "log_id bigint, fetched_at timestamp_ntz, payload binary",
+    # Answers for matches that were logged with broken counters.
+    "glitch_responses": "log_id bigint, fetched_at timestamp_ntz, http_status int, body string",
     # Changes to archived matches. A null body deletes the match.
     "log_revisions": "revision_id bigint, log_id bigint, changed_at timestamp_ntz, body string",
     # Profile addresses: the stored one of each player, and new sightings.
@@ -40,6 +48,30 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
     """An input table as a stream of its files. ``options`` are those of Spark's file source."""
-    # The file source takes a plain path to be a folder, but lets a pattern match a single file.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], **options)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
+    """The declared columns of a Parquet file, or of the files at any depth of a folder.
+
+    A declared column may lie in the names of subfolders, as ``partitionBy`` puts it, provided one
+    such subfolder exists when the stream starts.
+    """
+    declared = StructType.fromDDL(schema)
+    reader = file_stream(spark, declared, **options)
+    if not files.is_folder(spark, path):
+        # The file source takes a plain path to be a folder, but lets a pattern match a single file.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
+    elif set(files.partition_columns(spark, path)) & set(declared.names):
+        reader = reader.option("recursiveFileLookup", False)
+    return reader.parquet(path).select(*declared.names)
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, **options: int) -> DataStreamReader:
+    """A reader of all files below a path, however deep they lie and however old they are.
+
+    By default Spark passes over a file that is a week older than the newest, as a copy may be.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options)

@@ -54,6 +54,7 @@ class Archive:
         self.bucket_width = int(width or OUTER_BUCKET)
         if bucket_width not in (None, self.bucket_width):
             raise ValueError(f"{path} has buckets of {self.bucket_width} ids")
+        self.path = path
         self._spark = spark
         self._base = base
         self._bucket = bucket_column(self.bucket_width)

@@ -15,6 +15,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns that name a table's subfolders, found by following one of them down."""
+    file_system, pattern = _locate(spark, f"{folder}/*=*")
+    for found in file_system.globStatus(pattern) or ():
+        if found.isDirectory():
+            name = found.getPath().getName()
+            return [name.partition("=")[0], *partition_columns(spark, f"{folder}/{name}")]
+    return []
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values, made of word characters and dashes, of the subfolders ``<column>=<value>``."""
     file_system, pattern = _locate(spark, f"{folder}/{column}=*")

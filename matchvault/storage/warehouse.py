@@ -9,72 +9,12 @@ from matchvault.operators.id_sets import IdSet
 from matchvault.operators.snapshots import all_snapshots
 from matchvault.operators.totals import ALIAS_TOTALS, ALL_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.operators.validation import first_accepted
-from matchvault.session import materialize, run_together
-from matchvault.sources.documents import parse_documents
+from matchvault.session import run_together
 from matchvault.storage.archive import Archive, Quarantine
 from matchvault.storage.registry import VanityRegistry
 from matchvault.storage.snapshots import Snapshots
-from matchvault.storage.table import MAX_DELTAS, MergedTable, Table
-
-
-class StoredTotals:
-    """Some totals tables in one folder, changed together under one version number."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        kept: Sequence[Totals] = ALL_TOTALS,
-        max_deltas: int = MAX_DELTAS,
-    ):
-        self._spark = spark
-        self.tables = {
-            totals: MergedTable(
-                spark, f"{path}/{totals.name}", totals.schema, totals.merge, max_deltas
-            )
-            for totals in kept
-        }
-
-    def read(self, totals: Totals) -> DataFrame:
-        """One of the tables. A sum that doesn't fit a bigint is null."""
-        return totals.for_readers(self.tables[totals].read())
-
-    def overflowed(self, totals: Totals) -> DataFrame:
-        """The exact rows of the keys that have such a sum."""
-        return totals.overflowed(self.tables[totals].read())
-
-    def add(self, version: int, matches: DataFrame) -> None:
-        """Add a numbered batch of matches to the tables that don't have it yet."""
-        due = [totals for totals, table in self.tables.items() if table.version < version]
-        self._apply(due, version, matches)
-
-    def catch_up(self, archive: Archive) -> None:
-        """Bring each table up to the archive's version, from the batches after its own.
-
-        Only a table that is new, or older than the archive's last compaction, reads all matches.
-        """
-        target = archive.version
-        versions = {totals: table.version for totals, table in self.tables.items()}
-        for version in {version for version in versions.values() if version < target}:
-            due = [totals for totals in versions if versions[totals] == version]
-            if archive.remembers_since(version):
-                self._apply(due, target, *archive.changes_since(version))
-            else:
-                self.rebuild(archive, due)
-
-    def rebuild(self, archive: Archive, due: list[Totals]) -> None:
-        """Replace some of the tables with totals over all the archive's matches."""
-        version, documents = archive.version, _parsed_once(archive.read(), due)
-        self._each(due, lambda totals, table: table.replace(totals.to_store(documents), version))
-
-    def _apply(
-        self, due: list[Totals], version: int, added: DataFrame, removed: DataFrame | None = None
-    ) -> None:
-        documents = [_parsed_once(rows, due) for rows in (added, removed) if rows is not None]
-        self._each(due, lambda totals, table: table.apply(totals.change(*documents), version))
-
-    def _each(self, due: list[Totals], update: Callable[[Totals, MergedTable], None]) -> None:
-        run_together(self._spark, *[partial(update, totals, self.tables[totals]) for totals in due])
+from matchvault.storage.table import MAX_DELTAS, Table
+from matchvault.storage.totals import StoredTotals
 
 
 class Warehouse:
@@ -117,26 +57,26 @@ class Warehouse:
 
         ids, *_ = run_together(self.spark, set_aside, *beforehand)
         self.archive.append(first_accepted(checked), ids)
-        self.update_totals()
+        self.catch_up()
 
     def revise(self, revisions: DataFrame) -> None:
         """Carry updated and deleted matches into the archive and its totals."""
         self.archive.revise(revisions)
-        self.update_totals()
+        self.catch_up()
 
-    def update_totals(self) -> None:
+    def catch_up(self) -> None:
         """Bring the totals up to the archive."""
         self.totals.catch_up(self.archive)
 
     def refresh_snapshots(self) -> None:
         """Publish the four snapshots from the stored medic and alias totals."""
-        self.update_totals()
+        self.catch_up()
         medics, aliases = self.totals.read(MEDIC_TOTALS), self.totals.read(ALIAS_TOTALS)
         self.snapshots.publish(all_snapshots(medics, aliases))
 
     def compact(self, above_batches: int = 0) -> None:
         """Merge the batches of each table that has more than so many. No row or total changes."""
-        self.update_totals()
+        self.catch_up()
         merges = [partial(part.compact, above_batches) for part in self._batched_parts()]
         run_together(self.spark, *merges)
 
@@ -147,11 +87,3 @@ class Warehouse:
 
     def _batched_parts(self) -> list[Archive | VanityRegistry | Table]:
         return [self.archive, self.quarantine, self.registry, *self.totals.tables.values()]
-
-
-def _parsed_once(documents: DataFrame, readers: list[Totals]) -> DataFrame:
-    """Several totals share one parse. A single one is better off parsing as it scans."""
-    if len(readers) < 2:
-        return documents
-    fields = [field for totals in readers for field in totals.fields]
-    return materialize(parse_documents(documents, fields).drop("body"))

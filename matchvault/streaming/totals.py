@@ -9,7 +9,8 @@ from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS,
 from matchvault.session import materialize_counted, output_folder
 from matchvault.sources.tables import table_path
 from matchvault.storage.table import MAX_DELTAS, Table
-from matchvault.storage.warehouse import StoredTotals, Warehouse
+from matchvault.storage.totals import StoredTotals
+from matchvault.storage.warehouse import Warehouse
 from matchvault.streaming.runner import CATCH_UP, Pace
 
 
@@ -88,7 +89,7 @@ def _follow_revisions(
     """The archive knows each match's last revision and ignores lower ones, and so replays too."""
     root = output_folder(spark, out, "warehouse")
     warehouse = Warehouse(spark, root, table_path(data_dir, "logs_raw"), [totals])
-    warehouse.update_totals()
+    warehouse.catch_up()
 
     def handle(revisions: DataFrame, _: int) -> None:
         warehouse.revise(revisions)

@@ -79,15 +79,18 @@ def archive_of(spark: SparkSession, *bodies: str) -> DataFrame:
     return frame(spark, [(n, body, at(n)) for n, body in enumerate(bodies, 1)], "logs_raw")
 
 
-def add_file(folder: Path | str, table: str, rows: list[tuple]) -> None:
-    """Let one more file of rows arrive in an input table."""
+def add_file(
+    folder: Path | str, table: str, rows: list[tuple], below: str = "", omit: str | None = None
+) -> Path:
+    """Let one more file of rows arrive in an input table or ``below`` it, maybe less a column."""
     columns = [column.split() for column in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    path = Path(folder) / f"{table}.parquet"
+    path = Path(folder) / f"{table}.parquet" / below
     path.mkdir(parents=True, exist_ok=True)
-    name = f"part-{len(list(path.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), path / name)
+    file = path / f"part-{len(list(path.iterdir())):03d}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema).drop_columns(omit or []), file)
+    return file
 
 
 def write_tables(folder: Path, **tables: list[tuple] | None) -> str:

@@ -84,7 +84,7 @@ def test_a_long_cycle_keeps_the_steps_it_finished(spark, mirror, out):
     service = LiveService(spark, mirror.as_uri(), 128, None, seconds_per_step=2 / 128)
     assert list(service.steps(1, 5)) == [(1, 2), (3, 4), (5, 5)]
     warehouse, tree = Warehouse(spark, out), TextLogTree(spark, f"{out}/text_logs")
-    warehouse.update_totals()
+    warehouse.catch_up()
     (mirror / "api/v1/log/4").write_text("{}")
     with dies_writing("medic_stats"):
         run_cycle(service, warehouse, tree)

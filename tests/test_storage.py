@@ -141,7 +141,7 @@ def test_cycle_agrees_with_brute_force(spark, data_dir, out, tmp_path):
 @pytest.mark.parametrize("table", ["_downloads", "archive/matches", "medic_stats"])
 def test_cycle_that_died_is_completed_by_the_next(spark, small_dir, out, table):
     warehouse = Warehouse(spark, out, read_archive(spark, small_dir))
-    warehouse.update_totals()
+    warehouse.catch_up()
     with dies_writing(table):
         ingest.archive_cycle(spark, small_dir, out)
     ingest.archive_cycle(spark, small_dir, out)

@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the batches and wherever a run dies."""
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
@@ -45,7 +46,8 @@ STREAMS = {
 def in_three_runs(spark, odd_dir, tmp_path: Path, out, monkeypatch) -> Callable[..., DataFrame]:
     """Runs a job each time a random third of some tables has arrived. The second run dies.
 
-    Tables are compacted after the second batch, so that the third builds on compacted ones.
+    Each third is a partition of its table. Stored tables are compacted after the second batch, so
+    that the third builds on compacted ones.
     """
     for module in (activity, frontier, ingest, text_logs, totals, vanity):
         monkeypatch.setattr(module, "MAX_DELTAS", 1)
@@ -56,7 +58,8 @@ def in_three_runs(spark, odd_dir, tmp_path: Path, out, monkeypatch) -> Callable[
 
         def arrive_and_run(third: int) -> DataFrame:
             for name in streamed:
-                add_file(folder, name, Random(0).sample(rows[name], len(rows[name]))[third::3])
+                arriving = Random(0).sample(rows[name], len(rows[name]))[third::3]
+                add_file(folder, name, arriving, f"year=2024/day={third}")
             return job(spark, folder, out, pace=FILE_BY_FILE)
 
         arrive_and_run(0)
@@ -78,6 +81,27 @@ def test_stream_resumes_after_a_failure(in_three_runs, odd_dir, job):
     assert_matches_sql(in_three_runs(job, [table], dying_at), statement, odd_dir)
 
 
+@pytest.mark.parametrize("layout", ["", "day={}", "2024/01/{}"])
+def test_any_folder_layout_is_followed_across_restarts(spark, odd_dir, tmp_path, out, layout):
+    rows, folder = table_rows(odd_dir, "logs_raw"), tmp_path / "in"
+    (folder / "logs_raw.parquet").mkdir(parents=True)
+    assert totals.stream_medic_totals(spark, str(folder), out).isEmpty()
+    add_file(folder, "logs_raw", rows[::2], layout.format(1))
+    totals.stream_medic_totals(spark, str(folder), out)
+    copied_with_its_old_date = add_file(folder, "logs_raw", rows[1::2], layout.format(2))
+    os.utime(copied_with_its_old_date, (86_400, 86_400))
+    assert_matches_sql(totals.stream_medic_totals(spark, str(folder), out), "medic_totals", odd_dir)
+
+
+def test_a_declared_column_may_lie_in_the_folder_names(spark, tmp_path, out):
+    sightings = [("a", "old", at(1)), ("b", "other", at(2)), ("a", "new", at(3))]
+    folder = write_tables(tmp_path / "in", vanity_updates=None)
+    for day, sighting in enumerate(sightings):
+        add_file(folder, "vanity_updates", [sighting], f"day={day}/url={sighting[1]}", omit="url")
+        registry = vanity.stream_vanity_registry(spark, folder, out)
+    assert_same_rows(registry, sightings[1:])
+
+
 def test_totals_stay_right_when_their_deltas_are_folded(spark, odd_dir, tmp_path, out):
     rows, batches = table_rows(odd_dir, "logs_raw"), MAX_DELTAS + 3
     for batch in range(batches):
