@@ -22,6 +22,9 @@ INDEX_FIELDS = {
     "medics": "array<string>",
 }
 
+# The least and the greatest value of each of some columns.
+Ranges = Mapping[str, tuple[float | None, float | None]]
+
 
 def requested_ids(requests: DataFrame) -> DataFrame:
     """The distinct ``steam_id`` values in the requests' lists, exactly as given."""
@@ -131,22 +134,25 @@ def matches_on_map(matches: DataFrame, map_name: str) -> DataFrame:
     )
 
 
+def in_ranges(ranges: Ranges | None) -> Column:
+    """Whether a row lies in all ranges. They include their ends, and ``None`` leaves one open."""
+    inside = F.lit(True)
+    for name, (least, most) in (ranges or {}).items():
+        if least is not None:
+            inside &= F.col(name) >= least
+        if most is not None:
+            inside &= F.col(name) <= most
+    return inside
+
+
 def find_rows(
-    table: DataFrame,
-    keys: DataFrame | None = None,
-    ranges: Mapping[str, tuple[float | None, float | None]] | None = None,
+    table: DataFrame, keys: DataFrame | None = None, ranges: Ranges | None = None
 ) -> DataFrame:
     """The rows of any totals table or snapshot that have one of the keys and lie in all ranges.
 
-    ``keys`` holds some of the table's columns. Ranges include their ends, and ``None`` leaves an
-    end open.
+    ``keys`` holds some of the table's columns.
     """
-    rows = table
-    for name, (least, most) in (ranges or {}).items():
-        if least is not None:
-            rows = rows.where(F.col(name) >= least)
-        if most is not None:
-            rows = rows.where(F.col(name) <= most)
+    rows = table.where(in_ranges(ranges))
     if keys is not None:
         rows = rows.join(keys.distinct(), keys.columns, "left_semi")
     return rows.select(*table.columns)

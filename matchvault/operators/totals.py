@@ -75,13 +75,14 @@ class Totals:
         return self.with_rates(self.change(matches))
 
     def for_readers(self, sums: DataFrame) -> DataFrame:
-        """The sums as bigints. One that doesn't fit is null, and is found by :meth:`overflowed`."""
-        return sums.withColumns({name: F.col(name).try_cast("bigint") for name in self.unchecked})
+        """The rows with any of the sums that they have as bigints. One that doesn't fit is null."""
+        wide = [name for name in self.unchecked if name in sums.columns]
+        return sums.withColumns({name: F.col(name).try_cast("bigint") for name in wide})
 
-    def overflowed(self, sums: DataFrame) -> DataFrame:
-        """The rows with a sum that doesn't fit a bigint, with their exact values."""
-        too_large = [f"{name} NOT BETWEEN {-(2**63)} AND {2**63 - 1}" for name in self.unchecked]
-        return sums.where(" OR ".join(too_large))
+    def has_overflowed(self) -> Column:
+        """Whether a row has a sum that doesn't fit a bigint."""
+        too_large = [f"{name} < {-(2**63)} OR {name} > {2**63 - 1}" for name in self.unchecked]
+        return F.expr(" OR ".join(too_large))
 
     def with_rates(self, sums: DataFrame, exact: bool = False) -> DataFrame:
         """Add the rates to rows that have the measures; as decimals if ``exact``."""
@@ -200,7 +201,7 @@ def totals_overview(tables: Mapping[Totals, DataFrame]) -> DataFrame:
     def listed(totals: Totals, rows: DataFrame) -> DataFrame:
         drops = F.col("drops") if "drops" in totals.measures else F.lit(None).cast("long")
         matches, *_, seconds = map(F.col, totals.measures)
-        return rows.select(
+        return totals.for_readers(rows).select(
             *totals.label(),
             matches.alias("matches"),
             seconds.alias("seconds"),

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators import lookups, search
 from matchvault.operators.profiles import player_summaries
-from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS
+from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.plans.snapshots import medic_aliases
 from matchvault.sources.tables import read_table
-from matchvault.storage.holdings import read_index, read_matches, read_totals
+from matchvault.storage.holdings import read_index, read_matches, read_sums, read_totals
 from matchvault.storage.table import publish
 
 # What the jobs look for unless they are told otherwise.
@@ -79,12 +79,23 @@ def matches_on_map(spark: SparkSession, data_dir: str, map_name: str = FAVOURITE
 def medic_range_lookup(
     spark: SparkSession,
     data_dir: str,
-    ranges: Mapping[str, tuple] = REGULAR_DROPPERS,
+    ranges: lookups.Ranges = REGULAR_DROPPERS,
     requests: DataFrame | None = None,
 ) -> DataFrame:
     """The medic totals of the requested players, if they lie in the given ranges."""
     players = _requested_ids(requests, spark, data_dir)
-    return lookups.find_rows(read_totals(spark, data_dir, MEDIC_TOTALS), players, ranges)
+    return find_totals(spark, data_dir, MEDIC_TOTALS, players, ranges)
+
+
+def find_totals(
+    spark: SparkSession,
+    data_dir: str,
+    totals: Totals,
+    keys: DataFrame | None = None,
+    ranges: lookups.Ranges | None = None,
+) -> DataFrame:
+    """The rows of any totals table for some players or maps, and in some ranges."""
+    return totals.for_readers(read_sums(spark, data_dir, totals, keys, ranges))
 
 
 def name_search(spark: SparkSession, data_dir: str, searches: DataFrame | None = None) -> DataFrame:

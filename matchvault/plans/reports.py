@@ -8,7 +8,7 @@ from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
 from matchvault.session import output_folder
 from matchvault.sources.tables import read_table
 from matchvault.storage.holdings import read_addresses, read_matches, read_totals
-from matchvault.storage.table import MergedTable
+from matchvault.storage.merged import MergedTable
 
 
 def top_medics(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:

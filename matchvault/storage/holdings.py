@@ -7,7 +7,8 @@ do too, for the jobs that need no more than it holds.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchvault.operators.lookups import match_index
+from matchvault.operators.key_sets import KeySet
+from matchvault.operators.lookups import Ranges, find_rows, match_index
 from matchvault.operators.profiles import medic_and_alias_totals
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.sources.tables import read_archive, read_table, table_path
@@ -45,10 +46,24 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_totals(spark: SparkSession, folder: str, totals: Totals) -> DataFrame:
     """One of the totals tables. It is computed if none is stored that covers the whole archive."""
+    return totals.for_readers(read_sums(spark, folder, totals))
+
+
+def read_sums(
+    spark: SparkSession,
+    folder: str,
+    totals: Totals,
+    keys: DataFrame | None = None,
+    ranges: Ranges | None = None,
+) -> DataFrame:
+    """The same with exact sums, or only its rows for some players or maps and in some ranges."""
     warehouse = warehouse_at(spark, folder)
-    if warehouse and warehouse.totals.tables[totals].version == warehouse.archive.version:
-        return warehouse.totals.read(totals)
-    return totals.of(read_matches(spark, folder))
+    if not warehouse or warehouse.totals.tables[totals].version != warehouse.archive.version:
+        return find_rows(totals.to_store(read_matches(spark, folder)), keys, ranges)
+    wanted = None if keys is None else KeySet.of(keys, totals.keys[0])
+    if ranges:
+        return warehouse.totals.find(totals, wanted, ranges)
+    return warehouse.totals.sums(totals, wanted)
 
 
 def read_player_totals(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchvault.operators.vanity import is_complete, newest_addresses
 from matchvault.session import run_together
 from matchvault.sources.tables import SCHEMAS
-from matchvault.storage.table import MAX_DELTAS, NEVER_WRITTEN, MergedTable, Table
+from matchvault.storage.merged import MergedTable
+from matchvault.storage.table import MAX_DELTAS, NEVER_WRITTEN, Table
 
 
 class VanityRegistry:

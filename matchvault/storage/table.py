@@ -7,7 +7,7 @@ or object store will do. Each table must have one writer at a time.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -45,7 +45,7 @@ class Table:
     """A table that grows by :meth:`append` or is swapped by :meth:`replace`.
 
     Both take the version to write, by default the next one. Appending a version that exists does
-    nothing, which makes a replayed stream batch harmless.
+    nothing, which makes a replayed stream batch harmless. ``options`` go to the Parquet writer.
     """
 
     def __init__(
@@ -54,11 +54,13 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.path = path
         self._schema = schema
         self._partition_by = list(partition_by)
+        self._options = {**_WRITE_OPTIONS, **(options or {})}
         self._finished: set[str] = set()
 
     @property
@@ -111,7 +113,7 @@ class Table:
         stem = f"{version:010d}-{kind}-"
         attempts = [int(name.removeprefix(stem)) for name in self._names() if name.startswith(stem)]
         folder = f"{self.path}/write={stem}{max(attempts, default=0) + 1:06d}"
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(self._partition_by).parquet(folder)
+        rows.write.options(**self._options).partitionBy(self._partition_by).parquet(folder)
         self._schema = self._schema or rows.schema
 
     def _names(self) -> list[str]:
@@ -196,44 +198,6 @@ class PartitionedTable(Table):
         return dict(parts)
 
 
-class MergedTable(Table):
-    """A keyed table whose changes are rows too, such as amounts to add or newer sightings.
-
-    ``merge`` reduces rows to one per key, and must give the same whether it is applied in steps or
-    at once. A change costs only its own size until more than ``max_deltas`` have gathered. Then the
-    table is rewritten, which keeps reads cheap.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_deltas: int = MAX_DELTAS,
-    ):
-        super().__init__(spark, path, schema)
-        self._merge = merge
-        self._max_deltas = max_deltas
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """One row per key."""
-        live = self._live(as_of)
-        rows = self._scan(live)
-        return rows if all(write.is_full for write in live) else self._merge(rows)
-
-    def apply(self, change: DataFrame, version: int | None = None) -> None:
-        """Merge a change into the table, unless its version has been applied before."""
-        live = self._live(None)
-        if live and version is not None and version <= live[-1].version:
-            return
-        if live and sum(not write.is_full for write in live) < self._max_deltas:
-            self.append(change, version)
-        else:
-            pooled = self._scan(live).unionByName(change, allowMissingColumns=True)
-            self.replace(self._merge(pooled), version)
-
-
 def publish(
     rows: DataFrame, out: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,15 +5,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchvault.operators.key_sets import KeySet
+from matchvault.operators.lookups import Ranges, in_ranges
 from matchvault.operators.totals import ALL_TOTALS, Totals
 from matchvault.session import materialize, run_together
 from matchvault.sources.documents import is_parsed, parse_documents
 from matchvault.storage.archive import Archive
-from matchvault.storage.table import MAX_DELTAS, MergedTable
+from matchvault.storage.merged import Clustering, MergedTable
+from matchvault.storage.table import MAX_DELTAS, all_rows
 
 
 class StoredTotals:
-    """Some totals tables in one folder, changed together under one version number."""
+    """Some totals tables in one folder, changed together under one version number.
+
+    A table is clustered by the order of magnitude of a key's matches, and then by the key, which
+    has a Bloom filter. A key is therefore looked for in at most one row group per magnitude. And as
+    all sums grow with the matches, a search for large ones skips the many keys that have few.
+    """
 
     def __init__(
         self,
@@ -25,7 +33,12 @@ class StoredTotals:
         self._spark = spark
         self.tables = {
             totals: MergedTable(
-                spark, f"{path}/{totals.name}", totals.schema, totals.merge, max_deltas
+                spark,
+                f"{path}/{totals.name}",
+                totals.schema,
+                totals.merge,
+                max_deltas,
+                Clustering(totals.keys[0], [f"floor(log(4, {totals.counter}))", *totals.keys]),
             )
             for totals in kept
         }
@@ -37,11 +50,23 @@ class StoredTotals:
 
     def read(self, totals: Totals) -> DataFrame:
         """One of the tables. A sum that doesn't fit a bigint is null."""
-        return totals.for_readers(self.tables[totals].read())
+        return totals.for_readers(self.sums(totals))
+
+    def sums(self, totals: Totals, keys: KeySet | None = None) -> DataFrame:
+        """The same with the exact sums, for all players or maps or only for some."""
+        return self.tables[totals].read(keys=keys.pick if keys else all_rows)
+
+    def find(
+        self, totals: Totals, keys: KeySet | None = None, ranges: Ranges | None = None
+    ) -> DataFrame:
+        """The exact rows that have one of the keys and lie in all ranges, read by skipping."""
+        if keys:
+            return self.sums(totals, keys).where(in_ranges(ranges))
+        return self.tables[totals].where(in_ranges(ranges))
 
     def overflowed(self, totals: Totals) -> DataFrame:
-        """The exact rows of the keys that have such a sum."""
-        return totals.overflowed(self.tables[totals].read())
+        """The exact rows of the keys that have a sum which doesn't fit a bigint."""
+        return self.tables[totals].where(totals.has_overflowed())
 
     def add(self, version: int, added: DataFrame, removed: DataFrame | None = None) -> None:
         """Add a numbered batch of matches to the tables that lack it, and take others back."""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators import activity
 from matchvault.session import materialize, output_folder, session_settings
-from matchvault.storage.table import MAX_DELTAS, MergedTable
+from matchvault.storage.merged import MergedTable
+from matchvault.storage.table import MAX_DELTAS
 from matchvault.streaming.runner import CATCH_UP, STATE_ON_DISK, Pace
 
 

@@ -9,9 +9,10 @@ from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
 from matchvault.operators.validation import check_responses
 from matchvault.plans import ingest, snapshots, totals, vanity
 from matchvault.sources.tables import read_archive, read_table
+from matchvault.storage.merged import MergedTable
 from matchvault.storage.registry import VanityRegistry
 from matchvault.storage.snapshots import Snapshots
-from matchvault.storage.table import MergedTable, Table
+from matchvault.storage.table import Table
 from matchvault.storage.warehouse import Warehouse
 from tests.brute_force import folder_of, latest_good_zips, refusal_reason
 from tests.builders import (
