@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from matchvault.functions.arrays import first_of_runs
+from matchvault.functions.arrays import first_of_runs, let, starts_run
 from matchvault.functions.maps import clean_map
-from matchvault.functions.players import medic_keys, player_id, player_ids
-from matchvault.operators.joins import broadcast_if_few, lookup
+from matchvault.functions.players import held_charge, medic_keys, player_id, player_ids
+from matchvault.operators.joins import are_few, broadcast_if_few, lookup
 from matchvault.operators.players import each_player
-from matchvault.session import materialize, materialize_counted
+from matchvault.session import materialize
 from matchvault.sources.documents import PLAYER, parse_documents, with_json_fields
 
 # What matches are looked up by. Players are listed by id, and medics as the match spells them.
@@ -53,6 +53,29 @@ def match_index(matches: DataFrame) -> DataFrame:
     return with_index(matches).select("log_id", *INDEX_FIELDS)
 
 
+def player_appearances(matches: DataFrame) -> DataFrame:
+    """``(steam_id, log_id, player_key, is_first, is_medic)`` for each key of each match's players.
+
+    Of an account's spellings in a match the shortest ``is_first``, and of those the least.
+    ``is_medic`` says whether the entry held a charge.
+    """
+
+    def sortable(player: Column) -> Column:
+        return _by_account(player, held_charge(player["value"]).eqNullSafe(True).alias("is_medic"))
+
+    def marked(entries: Column) -> Column:
+        return F.transform(
+            entries, lambda entry, i: entry.withField("is_first", starts_run(entries, i, "steam_id"))
+        )
+
+    entries = let(F.sort_array(F.transform(F.map_entries("players"), sortable)), marked)
+    return (
+        parse_documents(matches, ("players.ubers", "players.drops"))
+        .select("log_id", F.inline(entries))
+        .select("steam_id", "log_id", "player_key", "is_first", "is_medic")
+    )
+
+
 def matches_with_players(index: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the matches of an index in which all its player ids took part."""
     return containing_all(index, "players", requests)
@@ -97,12 +120,7 @@ def stat_history(matches: DataFrame, players: DataFrame, stats: Sequence[str]) -
         parsed = with_json_fields(matches.select("log_id", "body"), schema)
 
     def sortable(player: Column) -> Column:
-        return F.struct(
-            player_id(player["key"]).alias("steam_id"),
-            F.octet_length(player["key"]).alias("key_bytes"),
-            player["key"].alias("player_key"),
-            player["value"].alias("stats"),
-        )
+        return _by_account(player, player["value"].alias("stats"))
 
     entries = F.sort_array(F.transform(F.map_entries("players"), sortable))
     history = parsed.select("log_id", F.inline(first_of_runs(entries, "steam_id"))).select(
@@ -161,14 +179,24 @@ def find_rows(
 def containing_all(lists: DataFrame, column: str, requests: DataFrame) -> DataFrame:
     """Join requests with the matches whose list in ``column`` holds all requested ids.
 
+    ``lists`` is read once, and cut down to the requested ids as it is.
+    """
+    everyone = lists.select("log_id", F.explode(F.array_distinct(column)).alias("steam_id"))
+    requested = requests.select(F.explode("steam_ids").alias("steam_id"))
+    count = requested.count()
+    requested = broadcast_if_few(requested if are_few(count) else requested.distinct(), count)
+    return shared_matches(lookup(everyone, requested, "steam_id", "left_semi"), requests)
+
+
+def shared_matches(appearances: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request, the matches in which all its ids appear, by distinct ``(steam_id, log_id)``.
+
     Joining on every requested id would pair each request for a busy player with all that player's
     matches. Instead each distinct request is joined on its rarest id alone, and only those matches
-    are checked for the rest. ``lists`` is read once, and cut down to the requested ids as it is.
+    are checked for the rest.
     """
-    everyone = lists.select("log_id", F.explode(F.array_distinct(column)).alias("steam_id"))
-    requested = broadcast_if_few(*materialize_counted(requested_ids(requests)))
-    appearances = materialize(lookup(everyone, requested, "steam_id", "left_semi"))
-    present = appearances.groupBy("log_id").agg(F.collect_list("steam_id").alias(column))
+    appearances = materialize(appearances.select("steam_id", "log_id"))
+    present = appearances.groupBy("log_id").agg(F.collect_list("steam_id").alias("present"))
     frequencies = appearances.groupBy("steam_id").count()
 
     ids = F.col("steam_ids")
@@ -187,6 +215,16 @@ def containing_all(lists: DataFrame, column: str, requests: DataFrame) -> DataFr
     found = (
         appearances.join(rarest, "steam_id")
         .join(present, "log_id")
-        .where(F.forall("wanted", lambda steam_id: F.array_contains(column, steam_id)))
+        .where(F.forall("wanted", lambda steam_id: F.array_contains("present", steam_id)))
     )
     return found.select("wanted", "log_id").join(wanted, "wanted").select("lookup_id", "log_id")
+
+
+def _by_account(player: Column, carried: Column) -> Column:
+    """An entry of a match's players in a form that sorts by account, and then by spelling."""
+    return F.struct(
+        player_id(player["key"]).alias("steam_id"),
+        F.octet_length(player["key"]).alias("key_bytes"),
+        player["key"].alias("player_key"),
+        carried,
+    )

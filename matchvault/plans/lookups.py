@@ -7,12 +7,20 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchvault.functions.players import player_id
 from matchvault.operators import lookups, search
 from matchvault.operators.profiles import player_summaries
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.plans.snapshots import medic_aliases
 from matchvault.sources.tables import read_table
-from matchvault.storage.holdings import read_index, read_matches, read_sums, read_totals
+from matchvault.storage.holdings import (
+    read_appearances,
+    read_index,
+    read_matches,
+    read_matches_of,
+    read_sums,
+    read_totals,
+)
 from matchvault.storage.table import publish
 
 # What the jobs look for unless they are told otherwise.
@@ -32,7 +40,9 @@ def matches_with_players(
 ) -> DataFrame:
     """For each request, the matches in which all its players took part."""
     requests = _given_or_read(requests, spark, data_dir, "player_lookups")
-    return lookups.matches_with_players(read_index(spark, data_dir), requests)
+    if (stored := read_appearances(spark, data_dir, lookups.requested_ids(requests))) is None:
+        return lookups.matches_with_players(read_index(spark, data_dir), requests)
+    return lookups.shared_matches(stored.where("is_first"), requests)
 
 
 def matches_with_medics(
@@ -40,7 +50,11 @@ def matches_with_medics(
 ) -> DataFrame:
     """For each request, the matches in which all its keys, as spelled there, were medics."""
     requests = _given_or_read(requests, spark, data_dir, "player_lookups")
-    return lookups.matches_with_medics(read_index(spark, data_dir), requests)
+    players = _accounts_of(lookups.requested_ids(requests).toDF("player_key"))
+    if (stored := read_appearances(spark, data_dir, players)) is None:
+        return lookups.matches_with_medics(read_index(spark, data_dir), requests)
+    as_spelled = stored.where("is_medic").selectExpr("player_key AS steam_id", "log_id")
+    return lookups.shared_matches(as_spelled, requests)
 
 
 def matches_with_player_entry(
@@ -51,7 +65,8 @@ def matches_with_player_entry(
 ) -> DataFrame:
     """For each requested key, the matches in which its entry has the given field values."""
     keys = _requested_ids(requests, spark, data_dir).toDF("player_key")
-    return lookups.matches_with_entry(read_matches(spark, data_dir), keys, values)
+    matches = read_matches_of(spark, data_dir, _accounts_of(keys))
+    return lookups.matches_with_entry(matches, keys, values)
 
 
 def player_stat_history(
@@ -63,7 +78,7 @@ def player_stat_history(
     """The ``stats`` of ``players``, by default all requested ones, in each of their matches."""
     if players is None:
         players = _requested_ids(None, spark, data_dir)
-    return lookups.stat_history(read_matches(spark, data_dir), players, stats)
+    return lookups.stat_history(read_matches_of(spark, data_dir, players), players, stats)
 
 
 def matches_by_success(spark: SparkSession, data_dir: str, flag: str = "false") -> DataFrame:
@@ -124,6 +139,10 @@ def lookalike_medics(spark: SparkSession, data_dir: str, threshold: float = 0.6)
     return search.lookalike_medics(player_summaries(read_matches(spark, data_dir)), threshold)
 
 
+def _accounts_of(keys: DataFrame) -> DataFrame:
+    return keys.select(player_id(keys["player_key"]).alias("steam_id"))
+
+
 def _requested_ids(requests: DataFrame | None, spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.requested_ids(_given_or_read(requests, spark, data_dir, "player_lookups"))
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchvault.operators.joins import lookup
-from matchvault.operators.lookups import matches_with_players, requested_ids
+from matchvault.operators.key_sets import KeySet
+from matchvault.operators.lookups import requested_ids
 from matchvault.operators.totals import MEDIC_TOTALS
 from matchvault.plans.ingest import archive_cycle
+from matchvault.plans.lookups import matches_with_players
 from matchvault.plans.vanity import vanity_registry_merge
 from matchvault.session import output_folder, run_together
 from matchvault.sources.tables import read_table, table_path
@@ -22,16 +24,19 @@ def player_report(spark: SparkSession, warehouse_dir: str, requests: DataFrame)
     warehouse = Warehouse(spark, warehouse_dir)
     if not (snapshots := warehouse.snapshots.read()):
         raise FileNotFoundError(f"the snapshots of {warehouse_dir} were never refreshed")
-    medics = MEDIC_TOTALS.with_rates(warehouse.totals.read(MEDIC_TOTALS), exact=True)
-    records = (
-        requested_ids(requests)
-        .join(snapshots["user_names"], "steam_id", "left")
-        .join(warehouse.registry.read().select("steam_id", "url"), "steam_id", "left")
-        .join(snapshots["ranked_medic_stats"].select("steam_id", "drops_rank"), "steam_id", "left")
-        .join(medics.select("steam_id", "games", "drops", "dpu", "dps", "dpg"), "steam_id", "left")
-    )
+    players = KeySet.of(requested_ids(requests), "steam_id")
+    medics = MEDIC_TOTALS.for_readers(warehouse.totals.sums(MEDIC_TOTALS, players))
+    medics = MEDIC_TOTALS.with_rates(medics, exact=True)
+    records = players.keys
+    for known in (
+        players.pick(snapshots["user_names"]),
+        players.pick(warehouse.registry.read()).select("steam_id", "url"),
+        players.pick(snapshots["ranked_medic_stats"]).select("steam_id", "drops_rank"),
+        medics.select("steam_id", "games", "drops", "dpu", "dps", "dpg"),
+    ):
+        records = records.join(known, "steam_id", "left")
     shared = (
-        matches_with_players(warehouse.archive.index(), requests)
+        matches_with_players(spark, warehouse_dir, requests)
         .groupBy("lookup_id")
         .agg(F.count("*").alias("shared_matches"), F.max("log_id").alias("last_log_id"))
     )

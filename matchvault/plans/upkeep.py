@@ -14,6 +14,15 @@ from matchvault.plans.backlog import Backlog
 from matchvault.sources.tables import read_table
 
 
+def player_match_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep the table from players to their matches current, and give it as it is stored."""
+    backlog = Backlog.of(spark, data_dir, out, kept=())
+    backlog.warehouse.index_players()
+    backlog.append()
+    backlog.revise()
+    return backlog.warehouse.player_matches.read()
+
+
 def warehouse_totals_lookup(
     spark: SparkSession, data_dir: str, out: str | None = None, regular_from: int = 16
 ) -> DataFrame:

@@ -68,6 +68,11 @@ class Archive:
         """The number of batches applied."""
         return max(0, self._matches.version, self._revisions.version)
 
+    @property
+    def is_loaded(self) -> bool:
+        """Whether all matches lie in the archive's own folders, and so have a stored index."""
+        return self._base is None or self._matches.replaced_at != NEVER_WRITTEN
+
     def read(self, among: IdSet | None = None) -> DataFrame:
         """The current ``(log_id, body, stored_at, revision_id)`` of every match, or of some."""
         return self._current(among.pick if among else all_rows).dropna(subset="body")
@@ -176,7 +181,7 @@ class Archive:
         return filed.sortWithinPartitions(self._bucket, "log_id")
 
     def _unloaded_base(self) -> DataFrame | None:
-        if self._base is None or self._matches.replaced_at != NEVER_WRITTEN:
+        if self.is_loaded:
             return None
         if isinstance(self._base, str):
             self._base = self._spark.read.schema(SCHEMAS["logs_raw"]).parquet(self._base)

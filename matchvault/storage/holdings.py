@@ -7,10 +7,12 @@ do too, for the jobs that need no more than it holds.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchvault.operators.id_sets import IdSet
 from matchvault.operators.key_sets import KeySet
 from matchvault.operators.lookups import Ranges, find_rows, match_index
 from matchvault.operators.profiles import medic_and_alias_totals
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
+from matchvault.session import materialize
 from matchvault.sources.tables import read_archive, read_table, table_path
 from matchvault.storage import files
 from matchvault.storage.table import Table
@@ -36,6 +38,30 @@ def read_matches(spark: SparkSession, folder: str, wanted: tuple[str, ...] = ())
     return typed.read() if typed else read_archive(spark, folder)
 
 
+def read_matches_of(spark: SparkSession, folder: str, players: DataFrame) -> DataFrame:
+    """The current matches, among them all in which a ``steam_id`` of ``players`` took part.
+
+    A warehouse gives no others. It first finds their ids without parsing, in its player-to-match
+    table or else in its index, and then reads only the buckets and row groups that hold them.
+    """
+    warehouse = warehouse_at(spark, folder)
+    if (found := read_appearances(spark, folder, players)) is None:
+        if not warehouse or not warehouse.archive.is_loaded:
+            return read_matches(spark, folder)
+        everyone = warehouse.archive.index().selectExpr("log_id", "explode(players) AS steam_id")
+        found = KeySet.of(players, "steam_id").pick(everyone)
+    ids = materialize(found.select("log_id").distinct())
+    return warehouse.archive.read(IdSet.of(ids)).drop("revision_id")
+
+
+def read_appearances(spark: SparkSession, folder: str, players: DataFrame) -> DataFrame | None:
+    """The rows of some players in the player-to-match table, if one is stored and up to date."""
+    warehouse = warehouse_at(spark, folder)
+    if warehouse and warehouse.player_matches.version == warehouse.archive.version:
+        return warehouse.player_matches.read(KeySet.of(players, "steam_id"))
+    return None
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each match's success, clean map, players and medics."""
     if warehouse := warehouse_at(spark, folder):

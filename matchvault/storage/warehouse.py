@@ -11,18 +11,19 @@ from matchvault.operators.totals import ALIAS_TOTALS, ALL_TOTALS, MEDIC_TOTALS,
 from matchvault.operators.validation import first_accepted
 from matchvault.session import run_together
 from matchvault.storage.archive import Archive, Quarantine
+from matchvault.storage.player_matches import PlayerMatches
 from matchvault.storage.registry import VanityRegistry
 from matchvault.storage.snapshots import Snapshots
-from matchvault.storage.table import MAX_DELTAS, Table
+from matchvault.storage.table import MAX_DELTAS, NEVER_WRITTEN
 from matchvault.storage.totals import StoredTotals
 
 
 class Warehouse:
     """The archive, quarantine, totals, snapshots and registry under one ``root``, with one writer.
 
-    The archive is the record of what happened. Each totals table carries the archive version that
-    it reflects, and catches up on the batches after that. So wherever a job stops, running it again
-    loses nothing and counts nothing twice.
+    The archive is the record of what happened. Each table that is derived from it carries the
+    archive version that it reflects, and catches up on the batches after that. So wherever a job
+    stops, running it again loses nothing and counts nothing twice.
     """
 
     def __init__(
@@ -41,6 +42,7 @@ class Warehouse:
         self.totals = StoredTotals(spark, root, kept, max_deltas)
         self.snapshots = Snapshots(spark, root)
         self.registry = VanityRegistry(spark, root)
+        self.player_matches = PlayerMatches(spark, f"{root}/player_matches")
 
     def ingest(self, checked: DataFrame, *beforehand: Callable[[], object]) -> None:
         """Take in checked responses, which should be materialized as they are read repeatedly.
@@ -65,8 +67,13 @@ class Warehouse:
         self.catch_up()
 
     def catch_up(self) -> None:
-        """Bring the totals up to the archive."""
-        self.totals.catch_up(self.archive)
+        """Bring the totals, and the lookup tables that have been built, up to the archive."""
+        followers = [self.totals, *_built(self.player_matches)]
+        run_together(self.spark, *[partial(table.catch_up, self.archive) for table in followers])
+
+    def index_players(self) -> None:
+        """Build the table from players to their matches. From now on every batch updates it."""
+        self.player_matches.catch_up(self.archive)
 
     def refresh_snapshots(self) -> None:
         """Publish the four snapshots from the stored medic and alias totals."""
@@ -85,5 +92,10 @@ class Warehouse:
         parts = [*self._batched_parts(), self.snapshots]
         return [folder for part in parts for folder in part.superseded_folders()]
 
-    def _batched_parts(self) -> list[Archive | VanityRegistry | Table]:
-        return [self.archive, self.quarantine, self.registry, *self.totals.tables.values()]
+    def _batched_parts(self) -> list:
+        tables = [*self.totals.tables.values(), self.player_matches]
+        return [self.archive, self.quarantine, self.registry, *tables]
+
+
+def _built(*tables: PlayerMatches) -> list:
+    return [table for table in tables if table.version != NEVER_WRITTEN]

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from matchvault.session import build_session
-from tests.builders import write_tables
+from tests.builders import table_rows, write_tables
+from tests.comparing import sql_rows
 from tests.odd_data import odd_tables
 
 
@@ -39,6 +40,16 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def changed_dir(odd_dir, tmp_path_factory) -> str:
+    """The requests of those tables, and their archive after all its appends and revisions."""
+    return write_tables(
+        tmp_path_factory.mktemp("changed"),
+        logs_raw=sql_rows("final_documents", odd_dir),
+        **{name: table_rows(odd_dir, name) for name in ("player_lookups", "name_searches")},
+    )
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
