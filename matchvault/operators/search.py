@@ -12,7 +12,7 @@ from matchvault.session import materialize
 
 _GRAM_LENGTH = 3
 # So many bytes of a term weigh as much as a narrow row in a broadcast.
-_BYTES_PER_ROW = 16
+BYTES_PER_ROW = 16
 # Keeps a product such as 0.6 * 35 from being rounded up past a whole number.
 _ROUNDING_SLACK = 1e-9
 
@@ -29,7 +29,7 @@ def names_containing(aliases: DataFrame, searches: DataFrame) -> DataFrame:
     """
     terms = searches.where(F.col("term") != "").select("search_id", F.lower("term").alias("term"))
     probes = materialize(terms.select("term").distinct())
-    size = probes.agg(F.sum(F.ceil(F.octet_length("term") / _BYTES_PER_ROW))).first()[0] or 0
+    size = probes.agg(F.sum(F.ceil(F.octet_length("term") / BYTES_PER_ROW))).first()[0] or 0
     probes = broadcast_if_few(probes.withColumn("gram", F.substring("term", 1, _GRAM_LENGTH)), size)
 
     folded = F.col("folded")
@@ -97,17 +97,17 @@ def _similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) ->
         .groupBy("probe", "probe_size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
         .select("*", F.posexplode("grams").alias("place", "gram"))
-        .where(_at_least(left, F.col("probe_size") * threshold))
+        .where(at_least(left, F.col("probe_size") * threshold))
     )
     grams_carried, longest = rarest.agg(F.sum("probe_size"), F.max("probe_size")).fillna(0).first()
-    short_enough = postings.where(_at_least(F.lit(longest), F.col("target_size") * threshold))
+    short_enough = postings.where(at_least(F.lit(longest), F.col("target_size") * threshold))
 
     sizes = F.col("probe_size") + F.col("target_size")
     needed = sizes * threshold / (1 + threshold)
     shared = F.size(F.filter("grams", lambda gram: F.col("target").contains(gram)))
     similar = (
         short_enough.join(broadcast_if_few(rarest, grams_carried), "gram")
-        .where(_at_least(F.least(left, "target_size"), needed) & _at_least(shared, needed))
+        .where(at_least(F.least(left, "target_size"), needed) & at_least(shared, needed))
         .select("probe", "target", (shared / (sizes - shared)).alias("score"))
         .distinct()
     )
@@ -115,5 +115,6 @@ def _similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) ->
     return similar.join(probes, "probe").join(targets, "target").select(*columns)
 
 
-def _at_least(count: Column, needed: Column) -> Column:
+def at_least(count: Column, needed: Column) -> Column:
+    """Whether a whole number reaches one that was worked out in floating point."""
     return count >= needed - _ROUNDING_SLACK

@@ -46,11 +46,16 @@ def leaderboard(players: DataFrame, above_drops: int = RANKED_ABOVE_DROPS) -> Da
     return with_rank(per_metric, "value", "rank", within=["metric"]).groupBy(*columns).agg(*ranks)
 
 
+def is_well_used(above_uses: int = WELL_USED_ABOVE) -> Column:
+    """Whether an alias was used in enough matches for medics to be found by it."""
+    return F.col("count") > above_uses
+
+
 def medic_aliases(
     aliases: DataFrame, medics: DataFrame, above_uses: int = WELL_USED_ABOVE
 ) -> DataFrame:
     """The well-used names of everyone who has played medic, bots included."""
-    return aliases.where(F.col("count") > above_uses).join(medics, "steam_id", "left_semi")
+    return aliases.where(is_well_used(above_uses)).join(medics, "steam_id", "left_semi")
 
 
 def global_totals(medics: DataFrame) -> DataFrame:

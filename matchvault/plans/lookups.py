@@ -8,16 +8,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.functions.players import player_id
-from matchvault.operators import lookups, search
+from matchvault.operators import lookups, name_index, search, snapshots
 from matchvault.operators.profiles import player_summaries
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.plans.snapshots import medic_aliases
+from matchvault.session import materialize
 from matchvault.sources.tables import read_table
 from matchvault.storage.holdings import (
     read_appearances,
     read_index,
     read_matches,
     read_matches_of,
+    read_name_tables,
     read_sums,
     read_totals,
 )
@@ -113,17 +115,47 @@ def find_totals(
     return totals.for_readers(read_sums(spark, data_dir, totals, keys, ranges))
 
 
+def search_names(
+    spark: SparkSession,
+    data_dir: str,
+    searches: DataFrame,
+    threshold: float = name_index.DEFAULT_THRESHOLD,
+    medics_only: bool = False,
+) -> DataFrame:
+    """Answer a table of ``(search_id, search_kind, pattern)`` as :func:`name_index.search_names`.
+
+    With ``medics_only``, only the well-used names of those who have played medic are given.
+    """
+    tables = read_name_tables(spark, data_dir)
+    tables = tables or name_index.NameTables.of(read_sums(spark, data_dir, ALIAS_TOTALS))
+    found = name_index.search_names(tables, searches, threshold)
+    if not medics_only:
+        return found
+    found = materialize(found.where(snapshots.is_well_used()))
+    medics = read_sums(spark, data_dir, MEDIC_TOTALS, found.select("steam_id"))
+    return snapshots.medic_aliases(found, medics).select(*found.columns)
+
+
 def name_search(spark: SparkSession, data_dir: str, searches: DataFrame | None = None) -> DataFrame:
     """For each saved search, every player's names that contain its term."""
     searches = _given_or_read(searches, spark, data_dir, "name_searches")
+    if tables := read_name_tables(spark, data_dir):
+        found = name_index.search_names(tables, _of_kind(searches, "substring"))
+        return found.drop("search_kind", "score")
     return search.names_containing(read_totals(spark, data_dir, ALIAS_TOTALS), searches)
 
 
 def name_similarity(
-    spark: SparkSession, data_dir: str, threshold: float = 0.3, searches: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = name_index.DEFAULT_THRESHOLD,
+    searches: DataFrame | None = None,
 ) -> DataFrame:
     """For each saved search, every player's names that resemble its term, typing errors and all."""
     searches = _given_or_read(searches, spark, data_dir, "name_searches")
+    if tables := read_name_tables(spark, data_dir):
+        found = name_index.search_names(tables, _of_kind(searches, "fuzzy"), threshold)
+        return found.drop("search_kind", "count")
     return search.similar_names(read_totals(spark, data_dir, ALIAS_TOTALS), searches, threshold)
 
 
@@ -139,6 +171,11 @@ def lookalike_medics(spark: SparkSession, data_dir: str, threshold: float = 0.6)
     return search.lookalike_medics(player_summaries(read_matches(spark, data_dir)), threshold)
 
 
+def _of_kind(terms: DataFrame, kind: str) -> DataFrame:
+    given = terms.where("term <> ''")
+    return given.selectExpr("search_id", f"'{kind}' AS search_kind", "term AS pattern")
+
+
 def _accounts_of(keys: DataFrame) -> DataFrame:
     return keys.select(player_id(keys["player_key"]).alias("steam_id"))
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from matchvault.operators.key_sets import KeySet
 from matchvault.operators.lookups import requested_ids
+from matchvault.operators.name_index import searches_for_terms
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, totals_overview
 from matchvault.plans.backlog import Backlog
+from matchvault.plans.lookups import search_names
 from matchvault.sources.tables import read_table
 
 
@@ -23,6 +25,16 @@ def player_match_index(spark: SparkSession, data_dir: str, out: str | None = Non
     return backlog.warehouse.player_matches.read()
 
 
+def warehouse_name_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep every player name searchable, and answer each saved search in four ways."""
+    backlog = Backlog.of(spark, data_dir, out, [ALIAS_TOTALS])
+    backlog.warehouse.index_names()
+    backlog.append()
+    backlog.revise()
+    searches = searches_for_terms(read_table(spark, data_dir, "name_searches"))
+    return search_names(spark, backlog.warehouse.root, searches)
+
+
 def warehouse_totals_lookup(
     spark: SparkSession, data_dir: str, out: str | None = None, regular_from: int = 16
 ) -> DataFrame:

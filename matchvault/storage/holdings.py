@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchvault.operators.id_sets import IdSet
 from matchvault.operators.key_sets import KeySet
 from matchvault.operators.lookups import Ranges, find_rows, match_index
+from matchvault.operators.name_index import NameTables
 from matchvault.operators.profiles import medic_and_alias_totals
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.session import materialize
@@ -99,6 +100,14 @@ def read_player_totals(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     return medic_and_alias_totals(read_matches(spark, folder))
 
 
+def read_name_tables(spark: SparkSession, folder: str) -> NameTables | None:
+    """The tables by which names are searched, if they are stored and up to date."""
+    warehouse = warehouse_at(spark, folder)
+    if warehouse and warehouse.name_index.version == warehouse.archive.version:
+        return warehouse.name_index.read()
+    return None
+
+
 def read_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's profile address."""
     warehouse = warehouse_at(spark, folder)

@@ -11,6 +11,7 @@ from matchvault.operators.totals import ALIAS_TOTALS, ALL_TOTALS, MEDIC_TOTALS,
 from matchvault.operators.validation import first_accepted
 from matchvault.session import run_together
 from matchvault.storage.archive import Archive, Quarantine
+from matchvault.storage.name_index import NameIndex
 from matchvault.storage.player_matches import PlayerMatches
 from matchvault.storage.registry import VanityRegistry
 from matchvault.storage.snapshots import Snapshots
@@ -43,6 +44,7 @@ class Warehouse:
         self.snapshots = Snapshots(spark, root)
         self.registry = VanityRegistry(spark, root)
         self.player_matches = PlayerMatches(spark, f"{root}/player_matches")
+        self.name_index = NameIndex(spark, f"{root}/name_index")
 
     def ingest(self, checked: DataFrame, *beforehand: Callable[[], object]) -> None:
         """Take in checked responses, which should be materialized as they are read repeatedly.
@@ -68,13 +70,27 @@ class Warehouse:
 
     def catch_up(self) -> None:
         """Bring the totals, and the lookup tables that have been built, up to the archive."""
-        followers = [self.totals, *_built(self.player_matches)]
-        run_together(self.spark, *[partial(table.catch_up, self.archive) for table in followers])
+
+        def totals_and_names() -> None:
+            self.totals.catch_up(self.archive)
+            if self.name_index.version != NEVER_WRITTEN and ALIAS_TOTALS in self.totals.tables:
+                self.name_index.catch_up(self.totals.tables[ALIAS_TOTALS])
+
+        def players() -> None:
+            if self.player_matches.version != NEVER_WRITTEN:
+                self.player_matches.catch_up(self.archive)
+
+        run_together(self.spark, totals_and_names, players)
 
     def index_players(self) -> None:
         """Build the table from players to their matches. From now on every batch updates it."""
         self.player_matches.catch_up(self.archive)
 
+    def index_names(self) -> None:
+        """Build the tables by which names are searched. From now on every batch updates them."""
+        self.catch_up()
+        self.name_index.catch_up(self.totals.tables[ALIAS_TOTALS])
+
     def refresh_snapshots(self) -> None:
         """Publish the four snapshots from the stored medic and alias totals."""
         self.catch_up()
@@ -93,9 +109,5 @@ class Warehouse:
         return [folder for part in parts for folder in part.superseded_folders()]
 
     def _batched_parts(self) -> list:
-        tables = [*self.totals.tables.values(), self.player_matches]
+        tables = [*self.totals.tables.values(), self.player_matches, *self.name_index.tables]
         return [self.archive, self.quarantine, self.registry, *tables]
-
-
-def _built(*tables: PlayerMatches) -> list:
-    return [table for table in tables if table.version != NEVER_WRITTEN]
