@@ -37,8 +37,8 @@ def archive_relations(raw: DataFrame) -> Relations:
     medics, aliases = (lambda: totals()[0]), (lambda: totals()[1])
     names = cache(lambda: snapshots.preferred_names(aliases()))
     return _document_views(lambda: raw) | {
-        MEDIC_TOTALS.name: medics,
-        ALIAS_TOTALS.name: aliases,
+        MEDIC_TOTALS.name: lambda: MEDIC_TOTALS.for_readers(medics()),
+        ALIAS_TOTALS.name: lambda: ALIAS_TOTALS.for_readers(aliases()),
         MAP_TOTALS.name: lambda: MAP_TOTALS.of(raw),
         "user_names": names,
         "ranked_medic_stats": lambda: snapshots.leaderboard(

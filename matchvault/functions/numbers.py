@@ -1,8 +1,11 @@
-"""Dividing counters."""
+"""Summing and dividing counters."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The type in which 64-bit counters are summed, which holds the sum of any number of matches.
+WIDE = "decimal(38,0)"
+
 
 def ratio(amount: Column, divisor: Column, exact: bool = False) -> Column:
     """The quotient, or 0 if the divisor is 0: a double, or with ``exact`` a 19-place decimal."""

@@ -68,18 +68,21 @@ def with_running(
     return blocked.join(carried, block_key).select(*rows.columns, running.alias(name))
 
 
-def with_rank(rows: DataFrame, metric: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_rank(
+    rows: DataFrame, metric: str, name: str, within: Sequence[str] = (), then: Sequence[str] = ()
+) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a greater ``metric``, so that ties leave gaps.
 
-    Only the distinct values are put in order, so a tie of any size is one row. ``rows`` is read
-    twice and should be materialized. Neither the metric nor ``within`` may be null.
+    The columns ``then`` decide between equal metrics. Only the distinct values are put in order, so
+    a tie of any size is one row. ``rows`` is read twice and should be materialized. None of the
+    named columns may be null.
     """
-    value = F.col(metric)
-    ties = rows.groupBy(*within, metric).agg(F.count("*").alias("tied"))
-    falling = value.desc(), -value_band(value)
+    tie = [*within, metric, *then]
+    ties = rows.groupBy(*tie).agg(F.count("*").alias("tied"))
+    falling = F.struct(metric, *then).desc(), -value_band(F.col(metric))
     ahead = with_running(ties, "ahead", "sum", F.col("tied"), *falling, within)
-    ranks = ahead.select(*within, metric, (F.coalesce("ahead", F.lit(0)) + 1).alias(name))
-    return rows.join(ranks, [*within, metric]).select(*rows.columns, name)
+    ranks = ahead.select(*tie, (F.coalesce("ahead", F.lit(0)) + 1).alias(name))
+    return rows.join(ranks, tie).select(*rows.columns, name)
 
 
 def top_rows(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchvault.functions.arrays import let, starts_run
 from matchvault.functions.classes import CLASSES, METRICS
+from matchvault.functions.numbers import WIDE
 from matchvault.functions.players import medic_entries, name_uses, player_id
 from matchvault.operators.ordering import with_rank
 from matchvault.operators.players import MEDIC_FIELDS, NAME_FIELDS
@@ -24,7 +25,7 @@ _MEDIC_SUMS = {
 
 
 def medic_and_alias_totals(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both totals tables for the price of one parse of the archive."""
+    """Both totals tables, with exact sums, for the price of one parse of the archive."""
     sums = materialize(_player_sums(matches))
     is_alias = F.col("name").isNotNull()
     medics = sums.where(~is_alias).select(
@@ -35,7 +36,7 @@ def medic_and_alias_totals(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def player_summaries(matches: DataFrame) -> DataFrame:
-    """Per player: the display ``name``, the number of ``aliases``, and medic totals or zeros."""
+    """Per player: the display ``name``, the number of ``aliases``, and exact medic sums or zeros."""
     is_medic_row = F.col("name").isNull()
     medic_totals = [
         F.sum(F.when(is_medic_row, F.col(source)).otherwise(0)).alias(total)
@@ -48,11 +49,19 @@ def player_summaries(matches: DataFrame) -> DataFrame:
     )
 
 
-def player_profiles(matches: DataFrame, registry: DataFrame) -> DataFrame:
+def summaries_of_totals(medics: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The same from the medic and alias totals, where these are stored."""
+    names = aliases.groupBy("steam_id").agg(
+        most_used_name().alias("name"), F.count("*").alias("aliases")
+    )
+    return names.join(medics, "steam_id", "full").fillna(0)
+
+
+def player_profiles(summaries: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per named player or medic: names, profile address, medic totals and rank by drops."""
-    players = materialize(player_summaries(matches))
+    players = materialize(summaries)
     ranks = with_rank(players.where(is_ranked()).select("steam_id", "drops"), "drops", "drops_rank")
-    return (
+    return MEDIC_TOTALS.for_readers(
         players.join(ranks.drop("drops"), "steam_id", "left")
         .join(registry.select("steam_id", "url"), "steam_id", "left")
         .select(
@@ -108,7 +117,7 @@ def _player_sums(matches: DataFrame) -> DataFrame:
     counters = ("heal", "drops", "ubers")
 
     def from_name(use: Column) -> Column:
-        nothing = [F.lit(0).cast("long").alias(name) for name in counters]
+        nothing = [F.lit(None).cast("long").alias(name) for name in counters]
         return F.struct(use["steam_id"].alias("steam_id"), use["name"].alias("name"), *nothing)
 
     def from_medic(medic: Column) -> Column:
@@ -122,9 +131,10 @@ def _player_sums(matches: DataFrame) -> DataFrame:
         F.transform(name_uses(F.col("names")), from_name),
         F.transform(medic_entries(F.col("players")), from_medic),
     )
+    sums = [F.sum(F.col(name).cast(WIDE)).alias(name) for name in ("use_time", *counters)]
     return (
         parse_documents(matches, (*MEDIC_FIELDS, *NAME_FIELDS))
         .select(F.coalesce("info.total_length", F.lit(0)).alias("use_time"), F.inline(entries))
         .groupBy("steam_id", "name")
-        .agg(F.count("*").alias("count"), *[F.sum(n).alias(n) for n in ("use_time", *counters)])
+        .agg(F.count("*").alias("count"), *sums)
     )

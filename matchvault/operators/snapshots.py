@@ -1,15 +1,22 @@
-"""What readers query: preferred names, the medic leaderboard, medic aliases and global totals."""
+"""What readers query: preferred names, the medic leaderboard, medic aliases and global totals.
+
+Give these operators the exact sums. They filter, rank and add those, and make bigints of them last.
+So a sum that doesn't fit shows as null, but never changes another number or who is listed.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchvault.functions.numbers import WIDE
 from matchvault.functions.players import is_bot
 from matchvault.operators.ordering import with_rank
+from matchvault.operators.totals import ALIAS_TOTALS, GLOBAL_TOTALS, MEDIC_TOTALS
 from matchvault.session import materialize
 
 # A medic is ranked with more drops than this, and an alias is well used with more uses than this.
 RANKED_ABOVE_DROPS = 100
 WELL_USED_ABOVE = 10
+RANKED_COLUMNS = ("steam_id", "name", "games", "ubers", "drops", "medic_time", "dps", "dpu", "dpg")
 RANKED_METRICS = ("drops", "dpu", "dps", "dpg")
 
 
@@ -36,14 +43,16 @@ def is_ranked(above_drops: int = RANKED_ABOVE_DROPS) -> Column:
 
 def leaderboard(players: DataFrame, above_drops: int = RANKED_ABOVE_DROPS) -> DataFrame:
     """Rank rows of name and medic totals by drops and by each drop rate. Ties share a rank."""
-    columns = ["steam_id", "name", "games", "ubers", "drops", "medic_time", "dps", "dpu", "dpg"]
-    medics = materialize(players.where(is_ranked(above_drops)).select(*columns))
+    medics = materialize(players.where(is_ranked(above_drops)).select(*RANKED_COLUMNS))
     per_metric = medics.select("*", F.posexplode(F.array(*RANKED_METRICS)).alias("metric", "value"))
+    # As doubles, large numbers of drops may look equal.
+    exact = F.when(F.col("metric") == RANKED_METRICS.index("drops"), F.col("drops")).otherwise(0)
+    ranked = with_rank(per_metric.withColumn("exact", exact), "value", "rank", ["metric"], ["exact"])
     ranks = [
         F.max(F.when(F.col("metric") == place, F.col("rank"))).alias(f"{metric}_rank")
         for place, metric in enumerate(RANKED_METRICS)
     ]
-    return with_rank(per_metric, "value", "rank", within=["metric"]).groupBy(*columns).agg(*ranks)
+    return MEDIC_TOTALS.for_readers(ranked.groupBy(*RANKED_COLUMNS).agg(*ranks))
 
 
 def is_well_used(above_uses: int = WELL_USED_ABOVE) -> Column:
@@ -55,12 +64,16 @@ def medic_aliases(
     aliases: DataFrame, medics: DataFrame, above_uses: int = WELL_USED_ABOVE
 ) -> DataFrame:
     """The well-used names of everyone who has played medic, bots included."""
-    return aliases.where(is_well_used(above_uses)).join(medics, "steam_id", "left_semi")
+    well_used = aliases.where(is_well_used(above_uses))
+    return ALIAS_TOTALS.for_readers(well_used.join(medics, "steam_id", "left_semi"))
 
 
 def global_totals(medics: DataFrame) -> DataFrame:
-    """One row of sums over all medics, null if there are none or a sum overflows."""
-    return medics.agg(*[F.try_sum(m).alias(m) for m in ("drops", "ubers", "games", "medic_time")])
+    """One row of sums over all medics, null if there are none. The rows may be unmerged changes."""
+    has_games = F.sum("games") > 0
+    sums = {name: F.sum(F.col(name).cast(WIDE)) for name in GLOBAL_TOTALS.measures}
+    shown = [F.when(has_games, sums[name]).try_cast("bigint").alias(name) for name in sums]
+    return medics.agg(*shown).select("drops", "ubers", "games", "medic_time")
 
 
 def all_snapshots(medics: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]:

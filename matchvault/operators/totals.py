@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchvault.functions.classes import CLASS_COLUMNS
-from matchvault.functions.numbers import ratio
+from matchvault.functions.numbers import WIDE, ratio
+from matchvault.functions.players import medic_entries
 from matchvault.operators.joins import union_all
 from matchvault.operators.matches import MATCH_FACT_FIELDS, match_facts
 from matchvault.operators.players import MEDIC_FIELDS, NAME_FIELDS, medic_facts, used_names
+from matchvault.sources.documents import parse_documents
 
 
 class Rate(NamedTuple):
@@ -30,8 +32,8 @@ class Rate(NamedTuple):
 class Totals:
     """The definition of a totals table, which is stored as ``name`` and reported as ``title``.
 
-    ``contributions`` turns matches into rows of ``keys`` and ``measures``, reading only ``fields``
-    of the documents. The first measure counts those rows, and the last sums their seconds.
+    ``contributions`` gives the ``measures`` per ``log_id`` and ``keys``, reading only ``fields`` of
+    the documents. The first measure counts those rows, and the last sums their seconds.
     ``rates`` are quotients of two measures, which are worked out anew whenever the sums change.
 
     A document may put any 64-bit number into the ``unchecked`` measures. So these are summed and
@@ -117,7 +119,7 @@ class Totals:
         return compared.select(*after.columns, outcome.alias("outcome"))
 
     def _stored_type(self, measure: str) -> str:
-        return "decimal(38,0)" if measure in self.unchecked else "bigint"
+        return WIDE if measure in self.unchecked else "bigint"
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = [F.expr(f"sum({measure}) AS {measure}") for measure in self.measures]
@@ -126,13 +128,13 @@ class Totals:
 
 def _medic_contributions(matches: DataFrame) -> DataFrame:
     return medic_facts(matches).selectExpr(
-        "steam_id", "1L AS games", "heals", "drops", "ubers", "length AS medic_time"
+        "log_id", "steam_id", "1L AS games", "heals", "drops", "ubers", "length AS medic_time"
     )
 
 
 def _alias_contributions(matches: DataFrame) -> DataFrame:
     return used_names(matches).selectExpr(
-        "steam_id", "name", "1L AS count", "coalesce(length, 0) AS use_time"
+        "log_id", "steam_id", "name", "1L AS count", "coalesce(length, 0) AS use_time"
     )
 
 
@@ -144,12 +146,27 @@ def _map_contributions(matches: DataFrame) -> DataFrame:
         "midfight_blue": "midfight_red",
         "length": "play_time",
     }
-    facts = match_facts(matches).where(F.col("map") != "").drop("log_id")
+    facts = match_facts(matches).where(F.col("map") != "")
     return facts.selectExpr(
         "1L AS count", *[f"{name} AS {renamed.get(name, name)}" for name in facts.columns]
     )
 
 
+def _global_contributions(matches: DataFrame) -> DataFrame:
+    def summed(counter: str) -> Column:
+        values = F.array_compact(F.col("medics")[counter])
+        return F.aggregate(values, F.lit(0).cast(WIDE), lambda total, value: total + value)
+
+    games = F.size("medics")
+    parsed = parse_documents(matches, MEDIC_FIELDS)
+    return parsed.withColumn("medics", medic_entries(F.col("players"))).select(
+        "log_id",
+        games.cast("long").alias("games"),
+        *[summed(counter).alias(counter) for counter in ("drops", "ubers")],
+        (F.col("info.total_length").cast(WIDE) * games).alias("medic_time"),
+    )
+
+
 MEDIC_TOTALS = Totals(
     name="medic_stats",
     title="medic_totals",
@@ -193,6 +210,16 @@ MAP_TOTALS = Totals(
     unchecked=("red_score", "blue_score", "play_time"),
 )
 ALL_TOTALS = (MEDIC_TOTALS, ALIAS_TOTALS, MAP_TOTALS)
+# The sums over all medics. They are not kept up by batch, but merged from the medic totals.
+GLOBAL_TOTALS = Totals(
+    name="global_stats",
+    title="global_totals",
+    keys=(),
+    measures=("games", "drops", "ubers", "medic_time"),
+    fields=MEDIC_FIELDS,
+    contributions=_global_contributions,
+    unchecked=("drops", "ubers", "medic_time"),
+)
 
 
 def totals_overview(tables: Mapping[Totals, DataFrame]) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.functions.players import player_id
 from matchvault.operators import lookups, name_index, search, snapshots
-from matchvault.operators.profiles import player_summaries
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.plans.snapshots import medic_aliases
 from matchvault.session import materialize
@@ -20,6 +19,7 @@ from matchvault.storage.holdings import (
     read_matches,
     read_matches_of,
     read_name_tables,
+    read_player_summaries,
     read_sums,
     read_totals,
 )
@@ -168,7 +168,7 @@ def medic_name_patterns(
 
 def lookalike_medics(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Players named much like a ranked medic, who may be second accounts or imitators."""
-    return search.lookalike_medics(player_summaries(read_matches(spark, data_dir)), threshold)
+    return search.lookalike_medics(read_player_summaries(spark, data_dir), threshold)
 
 
 def _of_kind(terms: DataFrame, kind: str) -> DataFrame:

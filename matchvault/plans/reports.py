@@ -7,13 +7,19 @@ from matchvault.operators.ordering import top_rows
 from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
 from matchvault.session import output_folder
 from matchvault.sources.tables import read_table
-from matchvault.storage.holdings import read_addresses, read_matches, read_totals
+from matchvault.storage.holdings import (
+    read_addresses,
+    read_matches,
+    read_player_summaries,
+    read_sums,
+    read_totals,
+)
 from matchvault.storage.merged import MergedTable
 
 
 def top_medics(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """The first ``size`` medics by each of the five totals and three drop rates."""
-    return medics.top_medics(read_totals(spark, data_dir, MEDIC_TOTALS), size)
+    return medics.top_medics(read_sums(spark, data_dir, MEDIC_TOTALS), size)
 
 
 def top_aliases(spark: SparkSession, data_dir: str, size: int = 100, offset: int = 50) -> DataFrame:
@@ -62,7 +68,7 @@ def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per player: display name, profile address, medic totals and leaderboard rank."""
     registry = read_addresses(spark, data_dir)
-    return profiles.player_profiles(read_matches(spark, data_dir), registry)
+    return profiles.player_profiles(read_player_summaries(spark, data_dir), registry)
 
 
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:

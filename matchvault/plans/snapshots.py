@@ -7,8 +7,8 @@ from matchvault.operators import snapshots
 from matchvault.operators.joins import union_all
 from matchvault.operators.profiles import player_summaries
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS
-from matchvault.session import output_folder
-from matchvault.storage.holdings import read_matches, read_player_totals, read_totals, warehouse_at
+from matchvault.session import materialize, output_folder
+from matchvault.storage.holdings import read_matches, read_player_sums, read_sums, warehouse_at
 from matchvault.storage.snapshots import Snapshots
 from matchvault.storage.table import publish
 
@@ -30,13 +30,14 @@ _BLANKS = {
 
 def preferred_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's display name, the one they used in the most matches."""
-    return snapshots.preferred_names(read_totals(spark, data_dir, ALIAS_TOTALS))
+    return snapshots.preferred_names(read_sums(spark, data_dir, ALIAS_TOTALS))
 
 
 def named_medics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of every person who has played medic, under their display name."""
-    medics, aliases = read_player_totals(spark, data_dir)
-    return snapshots.named_medics(medics, snapshots.preferred_names(aliases))
+    medics, aliases = read_player_sums(spark, data_dir)
+    names = snapshots.preferred_names(aliases)
+    return snapshots.named_medics(MEDIC_TOTALS.for_readers(medics), names)
 
 
 def medic_leaderboard(
@@ -47,7 +48,10 @@ def medic_leaderboard(
 ) -> DataFrame:
     """Store the leaderboard: medics ranked by drops, and by drops per uber, second and game."""
     if warehouse_at(spark, data_dir):
-        players = named_medics(spark, data_dir)
+        enough_drops = {"drops": (above_drops + 1, None)}
+        medics = materialize(read_sums(spark, data_dir, MEDIC_TOTALS, ranges=enough_drops))
+        aliases = read_sums(spark, data_dir, ALIAS_TOTALS, medics.select("steam_id"))
+        players = snapshots.named_medics(medics, snapshots.preferred_names(aliases))
     else:
         players = player_summaries(read_matches(spark, data_dir))
     return publish(snapshots.leaderboard(players, above_drops), out, "leaderboard")
@@ -55,19 +59,21 @@ def medic_leaderboard(
 
 def medic_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-used names of everyone who has played medic, by which medics are searched."""
-    medics, aliases = read_player_totals(spark, data_dir)
+    medics, aliases = read_player_sums(spark, data_dir)
     return snapshots.medic_aliases(aliases, medics)
 
 
 def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drops, ubers, games and time summed over all medics."""
+    if warehouse_at(spark, data_dir):
+        return snapshots.global_totals(read_sums(spark, data_dir, MEDIC_TOTALS))
     return snapshots.global_totals(MEDIC_TOTALS.contributions(read_matches(spark, data_dir)))
 
 
 def refresh_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish all four snapshots from one scan of the archive, and list their rows."""
     stored = Snapshots(spark, output_folder(spark, out, "snapshots"))
-    stored.publish(snapshots.all_snapshots(*read_player_totals(spark, data_dir)))
+    stored.publish(snapshots.all_snapshots(*read_player_sums(spark, data_dir)))
 
     def listed(name: str, rows: DataFrame) -> DataFrame:
         shown = _LISTED_COLUMNS[name]

@@ -7,11 +7,11 @@ do too, for the jobs that need no more than it holds.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchvault.operators import profiles
 from matchvault.operators.id_sets import IdSet
 from matchvault.operators.key_sets import KeySet
 from matchvault.operators.lookups import Ranges, find_rows, match_index
 from matchvault.operators.name_index import NameTables
-from matchvault.operators.profiles import medic_and_alias_totals
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.session import materialize
 from matchvault.sources.tables import read_archive, read_table, table_path
@@ -93,11 +93,18 @@ def read_sums(
     return warehouse.totals.sums(totals, wanted)
 
 
-def read_player_totals(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The medic and the alias totals, which share one parse if they have to be computed."""
+def read_player_sums(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The exact medic and alias totals, which share one parse if they have to be computed."""
     if warehouse_at(spark, folder):
-        return read_totals(spark, folder, MEDIC_TOTALS), read_totals(spark, folder, ALIAS_TOTALS)
-    return medic_and_alias_totals(read_matches(spark, folder))
+        return read_sums(spark, folder, MEDIC_TOTALS), read_sums(spark, folder, ALIAS_TOTALS)
+    return profiles.medic_and_alias_totals(read_matches(spark, folder))
+
+
+def read_player_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's display name, number of aliases and exact medic totals."""
+    if warehouse_at(spark, folder):
+        return profiles.summaries_of_totals(*read_player_sums(spark, folder))
+    return profiles.player_summaries(read_matches(spark, folder))
 
 
 def read_name_tables(spark: SparkSession, folder: str) -> NameTables | None:

@@ -1,12 +1,11 @@
 """Streams that keep the totals and the leaderboard current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchvault.operators import snapshots
-from matchvault.operators.joins import broadcast_if_few
+from matchvault.operators.key_sets import KeySet
 from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS, Totals
-from matchvault.session import materialize_counted, output_folder
+from matchvault.session import materialize, output_folder
 from matchvault.sources.tables import table_path
 from matchvault.storage.table import MAX_DELTAS, Table
 from matchvault.storage.totals import StoredTotals
@@ -62,10 +61,9 @@ def stream_leaderboard(
 
 def stored_leaderboard(totals: StoredTotals) -> DataFrame:
     """The leaderboard of some stored totals. Only its own medics' aliases are merged for it."""
-    enough_drops = F.col("drops") > snapshots.RANKED_ABOVE_DROPS
-    medics, count = materialize_counted(totals.read(MEDIC_TOTALS).where(enough_drops))
-    ids = broadcast_if_few(medics.select("steam_id"), count)
-    names = snapshots.preferred_names(totals.read(ALIAS_TOTALS).join(ids, "steam_id", "left_semi"))
+    enough_drops = {"drops": (snapshots.RANKED_ABOVE_DROPS + 1, None)}
+    medics = materialize(totals.find(MEDIC_TOTALS, ranges=enough_drops))
+    names = snapshots.preferred_names(totals.sums(ALIAS_TOTALS, KeySet.of(medics, "steam_id")))
     return snapshots.leaderboard(snapshots.named_medics(medics, names))
 
 

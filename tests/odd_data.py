@@ -12,7 +12,7 @@ from random import Random
 
 from matchvault.functions.classes import CLASSES
 from tests.brute_force import broken_rule
-from tests.builders import account, at, listing, old_key, zipped
+from tests.builders import account, at, listing, match, old_key, zipped
 
 MAPS = ["cp_lanternway", "cp_lanternway_rc2", "cp_lanternway_f12", "pl_mill_b4", "plr_weir", "pl"]
 MAPS += ["cp_steelyard2", "koth_größe_final1", "cp_lanternway_rc2\n", "CP_MILL_RC1", "2077", ""]
@@ -44,6 +44,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "name_searches": list(enumerate([*NAMES, None, "O", "o", "_", "\\", "T D", "ndér"])),
         "gap_responses": _with_repeats(random, _responses(random, asked_again)),
         "gap_zips": _with_repeats(random, _clashing_downloads(random, asked_again)),
+        "glitch_responses": _with_repeats(random, _glitches(random, new_ids + ids[:3])),
     }
 
 
@@ -160,6 +161,20 @@ def _responses(random: Random, ids: list[int]) -> list[tuple]:
     return [(random.choice(ids), at(second), 200, body()) for second in range(130)]
 
 
+def _glitches(random: Random, ids: list[int]) -> list[tuple]:
+    def counter() -> int:
+        return random.choice([2**63 - 1, 2**63 - 1, 2**63 - 2, 2**62, -(2**63), -(2**63), -(2**62), 3])
+
+    def body() -> str:
+        keys = [random.choice([account, old_key])(n) for n in random.sample(range(1, 7), 2)]
+        entries = [{name: counter() for name in ("heal", "ubers", "drops")} for _ in keys]
+        teams = {team: {"score": counter()} for team in ("Red", "Blue")}
+        names = dict.fromkeys(keys, "doc")
+        return match(dict(zip(keys, entries)), random.choice(MAPS), counter(), teams=teams, names=names)
+
+    return [(random.choice(ids), at(second), 200, body()) for second in range(70)]
+
+
 def _polls(random: Random) -> list[tuple]:
     def entries(now: int) -> list[tuple[int, int]]:
         ages = [random.choice([5, 3599, 3600, 3601]) for _ in range(random.randrange(4))]
