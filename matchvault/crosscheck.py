@@ -2,7 +2,8 @@
 
 The statements lie in ``plans/sql`` and ``streaming/sql``, and share no logic with the Spark code.
 They aim at being plainly right, not fast. Each may read the input tables, any other file by its
-name, and ``documents``. That is ``logs_raw``, unless the first line is ``-- documents: <name>``.
+name, and ``documents``. That is ``logs_raw``, unless the first line is ``-- documents: <name>``. A
+file that names other documents than the one which reads it keeps its own.
 """
 
 import re
@@ -13,21 +14,31 @@ from importlib import resources
 def duckdb_sql(name: str) -> str:
     """The statement of that name, preceded by all those it builds on."""
     files = _sql_files()
-    chosen = re.match(r"-- documents: (\w+)", files[name])
-    statements = files | {"documents": f"SELECT * FROM {chosen[1] if chosen else 'logs_raw'}\n"}
+    documents = _documents_of(files[name]) or "logs_raw"
+    statements = files | {"documents": f"SELECT * FROM {documents}\n"}
     needed: dict[str, str] = {}
 
     def require(relation: str) -> None:
-        if relation in statements and relation not in needed:
-            for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", statements[relation]):
+        if relation not in statements or relation in needed:
+            return
+        statement = statements[relation]
+        if _documents_of(statement) in (None, documents):
+            for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement):
                 require(source)
-            needed[relation] = f"{relation} AS MATERIALIZED (\n{statements[relation]})"
+        else:
+            statement = duckdb_sql(relation)
+        needed[relation] = f"{relation} AS MATERIALIZED (\n{statement})"
 
     require(name)
     definitions = ",\n".join(needed.values())
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
+def _documents_of(statement: str) -> str | None:
+    chosen = re.match(r"-- documents: (\w+)", statement)
+    return chosen and chosen[1]
+
+
 @cache
 def _sql_files() -> dict[str, str]:
     folders = [resources.files("matchvault") / name / "sql" for name in ("plans", "streaming")]

@@ -4,11 +4,14 @@ Give these operators the exact sums. They filter, rank and add those, and make b
 So a sum that doesn't fit shows as null, but never changes another number or who is listed.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchvault.functions.numbers import WIDE
 from matchvault.functions.players import is_bot
+from matchvault.operators.key_sets import KeySet
 from matchvault.operators.ordering import with_rank
 from matchvault.operators.totals import ALIAS_TOTALS, GLOBAL_TOTALS, MEDIC_TOTALS
 from matchvault.session import materialize
@@ -85,3 +88,32 @@ def all_snapshots(medics: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]
         "medic_names": medic_aliases(aliases, medics),
         "global_stats": global_totals(medics),
     }
+
+
+def updated_snapshots(
+    previous: Mapping[str, DataFrame],
+    changed: KeySet,
+    medics: DataFrame,
+    aliases: DataFrame,
+    all_medics: DataFrame,
+) -> dict[str, DataFrame]:
+    """The same from the ``previous`` snapshots, and the totals of only the ``changed`` players.
+
+    A most used name cannot be kept up by adding, as a sum can. So these players get theirs chosen
+    anew from all their aliases, while everyone else keeps their rows, which are not shuffled. Only
+    the leaderboard is ranked again as a whole, since anyone's rank may move. It shows no drops
+    beyond a bigint, so ``changed`` must include the medics who have that many.
+    """
+    names = materialize(preferred_names(aliases))
+    medics = materialize(medics)
+
+    def beside_unchanged(snapshot: str, rows: DataFrame) -> DataFrame:
+        return changed.omit(previous[snapshot].select(*rows.columns)).union(rows)
+
+    contenders = named_medics(medics, names).select(*RANKED_COLUMNS)
+    return {
+        "user_names": beside_unchanged("user_names", names),
+        "ranked_medic_stats": leaderboard(beside_unchanged("ranked_medic_stats", contenders)),
+        "medic_names": beside_unchanged("medic_names", medic_aliases(aliases, medics)),
+        "global_stats": global_totals(all_medics),
+    }

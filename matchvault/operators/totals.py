@@ -86,6 +86,10 @@ class Totals:
         too_large = [f"{name} < {-(2**63)} OR {name} > {2**63 - 1}" for name in self.unchecked]
         return F.expr(" OR ".join(too_large))
 
+    def has_moved(self) -> Column:
+        """Whether a row of :meth:`change` changes anything."""
+        return F.expr(" OR ".join(f"{name} != 0" for name in self.measures))
+
     def with_rates(self, sums: DataFrame, exact: bool = False) -> DataFrame:
         """Add the rates to rows that have the measures; as decimals if ``exact``."""
         rates = {name: ratio(F.col(of), F.col(per), exact) for name, of, per in self.rates}

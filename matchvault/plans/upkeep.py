@@ -35,6 +35,19 @@ def warehouse_name_search(spark: SparkSession, data_dir: str, out: str | None =
     return search_names(spark, backlog.warehouse.root, searches)
 
 
+def snapshot_change_refresh(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Refresh the snapshots after the appends and after the revisions, and say what has moved."""
+    backlog = Backlog.of(spark, data_dir, out, [MEDIC_TOTALS, ALIAS_TOTALS])
+    warehouse = backlog.warehouse
+    warehouse.refresh_snapshots()
+    for take_in in (backlog.append, backlog.revise):
+        take_in()
+        warehouse.refresh_snapshots()
+    return warehouse.snapshots.changes(since=0)
+
+
 def warehouse_totals_lookup(
     spark: SparkSession, data_dir: str, out: str | None = None, regular_from: int = 16
 ) -> DataFrame:

@@ -1,18 +1,24 @@
-"""Publishing the four snapshots together."""
+"""Publishing the four snapshots together, with a record of what each refresh moved."""
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchvault.operators.joins import union_all
+from matchvault.operators.key_sets import KeySet
+from matchvault.operators.snapshot_changes import MOVES, changed_fields, moved_rows
 from matchvault.session import run_together
+from matchvault.storage import files
 from matchvault.storage.table import NEVER_WRITTEN, Table
 
 SNAPSHOT_NAMES = ("user_names", "ranked_medic_stats", "medic_names", "global_stats")
+# The snapshots in which a player's rows depend on nobody else's totals.
+_PER_PLAYER = ("user_names", "medic_names")
 
 
 class Snapshots:
-    """Four tables that readers always see at the same refresh.
+    """Four tables that readers always see at the same refresh. Refreshes are numbered from 0.
 
     The last table is written only after the others, and its version is the one that is read. So a
     refresh that fails anywhere leaves the whole previous one in place.
@@ -20,26 +26,64 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._path = path
         self._tables = {name: Table(spark, f"{path}/{name}") for name in SNAPSHOT_NAMES}
+        self._moves = Table(spark, f"{path}/snapshot_moves", MOVES)
 
-    def publish(self, snapshots: Mapping[str, DataFrame]) -> None:
-        """Replace all four tables."""
-        version = 1 + max(table.version for table in self._tables.values())
-        *others, last = [partial(t.replace, snapshots[n], version) for n, t in self._tables.items()]
-        run_together(self._spark, *others)
-        last()
+    @property
+    def published(self) -> int:
+        """The number of the last complete refresh."""
+        return self._tables[SNAPSHOT_NAMES[-1]].version
+
+    @property
+    def archive_version(self) -> int:
+        """The version of the archive that it reflects, or ``NEVER_WRITTEN`` if that is unknown."""
+        return int(self._note(self.published, None) or NEVER_WRITTEN)
+
+    def publish(
+        self,
+        snapshots: Mapping[str, DataFrame],
+        archive_version: int | None = None,
+        changed: KeySet | None = None,
+    ) -> None:
+        """Replace all four tables. If only some players' totals ``changed``, less is compared."""
+        previous, refresh = self.read(), self.published + 1
+        *others, last = SNAPSHOT_NAMES
+
+        def write(name: str) -> DataFrame:
+            self._tables[name].replace(snapshots[name].sortWithinPartitions("steam_id"), refresh)
+            return self._tables[name].read(refresh)
+
+        def movable(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+            return {**tables, **{name: changed.pick(tables[name]) for name in _PER_PLAYER if changed}}
+
+        written = run_together(self._spark, *[partial(write, name) for name in others])
+        if previous:
+            current = {**snapshots, **dict(zip(others, written))}
+            self._moves.replace(moved_rows(movable(previous), movable(current), refresh), refresh)
+        self._tables[last].replace(snapshots[last], refresh)
+        if archive_version is not None:
+            self._note(refresh, str(archive_version))
 
     def read(self) -> dict[str, DataFrame]:
         """The tables of the last complete refresh by name; none before the first."""
-        version = self._published()
-        if version == NEVER_WRITTEN:
+        refresh = self.published
+        if refresh == NEVER_WRITTEN:
             return {}
-        return {name: table.read(version) for name, table in self._tables.items()}
+        return {name: table.read(refresh) for name, table in self._tables.items()}
+
+    def changes(self, since: int) -> DataFrame:
+        """Every name, rank and total that differs between a refresh and the last one.
+
+        They come from the records of the refreshes between, so old snapshots need not be kept.
+        """
+        moves = [self._moves.read(refresh) for refresh in range(since + 1, self.published + 1)]
+        return changed_fields(union_all([self._moves.read(NEVER_WRITTEN), *moves]))
 
     def superseded_folders(self) -> list[str]:
         """The folders of refreshes before the last complete one."""
-        version = self._published()
-        return [f for table in self._tables.values() for f in table.superseded_folders(version)]
+        refresh = self.published
+        return [f for table in self._tables.values() for f in table.superseded_folders(refresh)]
 
-    def _published(self) -> int:
-        return self._tables[SNAPSHOT_NAMES[-1]].version
+    def _note(self, refresh: int, archive_version: str | None) -> str | None:
+        return files.remembered(self._spark, f"{self._path}/_refreshes/{refresh}", archive_version)

@@ -6,7 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators.id_sets import IdSet
-from matchvault.operators.snapshots import all_snapshots
+from matchvault.operators.joins import union_all
+from matchvault.operators.key_sets import KeySet
+from matchvault.operators.snapshots import all_snapshots, updated_snapshots
 from matchvault.operators.totals import ALIAS_TOTALS, ALL_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.operators.validation import first_accepted
 from matchvault.session import run_together
@@ -18,6 +20,8 @@ from matchvault.storage.snapshots import Snapshots
 from matchvault.storage.table import MAX_DELTAS, NEVER_WRITTEN
 from matchvault.storage.totals import StoredTotals
 
+_PLAYER_TOTALS = (MEDIC_TOTALS, ALIAS_TOTALS)
+
 
 class Warehouse:
     """The archive, quarantine, totals, snapshots and registry under one ``root``, with one writer.
@@ -92,10 +96,23 @@ class Warehouse:
         self.name_index.catch_up(self.totals.tables[ALIAS_TOTALS])
 
     def refresh_snapshots(self) -> None:
-        """Publish the four snapshots from the stored medic and alias totals."""
+        """Bring the four snapshots up to the archive. If it has not changed, nothing is written.
+
+        The deltas of the totals since the last refresh name the players whose rows are made anew.
+        Only the first refresh, and one after totals were rebuilt, reads everyone's aliases.
+        """
         self.catch_up()
-        medics, aliases = self.totals.read(MEDIC_TOTALS), self.totals.read(ALIAS_TOTALS)
-        self.snapshots.publish(all_snapshots(medics, aliases))
+        seen, target = self.snapshots.archive_version, self.archive.version
+        if seen == target:
+            return
+        changed = self._changed_players(seen)
+        medics, aliases = (self.totals.sums(totals, changed) for totals in _PLAYER_TOTALS)
+        if changed:
+            all_medics = self.totals.tables[MEDIC_TOTALS].unmerged()
+            tables = updated_snapshots(self.snapshots.read(), changed, medics, aliases, all_medics)
+        else:
+            tables = all_snapshots(medics, aliases)
+        self.snapshots.publish(tables, target, changed)
 
     def compact(self, above_batches: int = 0) -> None:
         """Merge the batches of each table that has more than so many. No row or total changes."""
@@ -104,9 +121,26 @@ class Warehouse:
         run_together(self.spark, *merges)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a retention job may expire once the reads under way have ended."""
+        """The folders that a retention job may expire once the reads under way have ended.
+
+        Those that the next refresh of the snapshots will read are not among them.
+        """
+        needed = set()
+        if (seen := self.snapshots.archive_version) != NEVER_WRITTEN:
+            for table in filter(None, map(self.totals.tables.get, _PLAYER_TOTALS)):
+                needed |= set(table.folders_until(table.version)) - set(table.folders_until(seen))
         parts = [*self._batched_parts(), self.snapshots]
-        return [folder for part in parts for folder in part.superseded_folders()]
+        return [f for part in parts for f in part.superseded_folders() if f not in needed]
+
+    def _changed_players(self, since: int) -> KeySet | None:
+        """Whose snapshot rows are outdated by the batches after a version, if that is on record."""
+        deltas = [self.totals.tables[totals].changes_since(since) for totals in _PLAYER_TOTALS]
+        if None in deltas:
+            return None
+        moved = [rows.where(totals.has_moved()) for totals, rows in zip(_PLAYER_TOTALS, deltas)]
+        beyond_bigint = self.snapshots.read()["ranked_medic_stats"].where("drops IS NULL")
+        ids = union_all(rows.select("steam_id") for rows in [*moved, beyond_bigint])
+        return KeySet.of(ids, "steam_id")
 
     def _batched_parts(self) -> list:
         tables = [*self.totals.tables.values(), self.player_matches, *self.name_index.tables]
