@@ -147,7 +147,7 @@ def search_names(
         found = found.unionByName(fitting, allowMissingColumns=True)
 
     # Postings were read without those that take them back. Names out of use fall away here.
-    found = materialize(found.distinct())
+    found = materialize(found.dropDuplicates(["probe", "name_key"]))
     aliases = added_up(KeySet.of(found, "name_key").pick(tables.aliases))
     hits = (
         lookup(lookup(aliases, found, "name_key"), probes, "probe")

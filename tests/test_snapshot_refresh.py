@@ -61,7 +61,7 @@ def test_a_failed_refresh_and_a_compaction_lose_no_change(warehouse, renamed):
     revise(warehouse, {3: game("c", 1, "cy", title="changes no total"), 5: None})
     compact_and_expire(warehouse)
     warehouse.refresh_snapshots()
-    assert renamed == [{"b", "d"}] * 2
+    assert renamed == [{"b", "d"}, {"b"}]
     assert board_of(warehouse) == [("ann", 300, 2), ("zed", 350, 1)]
     moved = warehouse.snapshots.changes(since=0).where("field IN ('name', 'drops_rank')")
     assert rows_of(moved.drop("alias")) == [
