@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from matchvault.functions.buckets import bucket, bucket_sizes
 from matchvault.operators.joins import are_few, lookup
+from matchvault.session import materialize_counted
 
 LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 # How many id ranges are still worth handing to the Parquet reader one by one.
 MAX_SPANS = 256
+# How many single ids are worth trying on the Bloom filter of each row group.
+MAX_LISTED_IDS = 5_000
 # A batch is described by its extent in each stretch of so many ids, which is a few row groups.
 _IDS_PER_STRETCH = 50_000
 
@@ -48,6 +51,14 @@ class IdSet:
         spans = sorted((first, last) for _, first, last, _ in parts)
         return cls(batch.select("log_id"), spans, sum(count for *_, count in parts))
 
+    @classmethod
+    def of_scattered(cls, rows: DataFrame) -> Self:
+        """The same for ids that may lie far apart, as a player's matches do. Few get a span each."""
+        ids, count = materialize_counted(rows.select("log_id").distinct())
+        if count > MAX_LISTED_IDS:
+            return cls.of(ids)
+        return cls(ids, sorted((log_id, log_id) for (log_id,) in ids.collect()), count)
+
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the ids, read from only the buckets that hold one.
 
@@ -58,6 +69,8 @@ class IdSet:
             touched = (n for first, last in ends for n in range(first, last + 1, size))
             rows = rows.where(among_values(column, touched))
         nearby = rows.where(_in_any("log_id", _fewer(self.spans)))
+        if all(first == last for first, last in self.spans):
+            return nearby.where(among_values("log_id", (first for first, _ in self.spans)))
         if are_few(self.count):
             return nearby.join(F.broadcast(self.ids), "log_id", "left_semi")
         return lookup(nearby, self.ids.distinct().hint("merge"), "log_id", "left_semi")

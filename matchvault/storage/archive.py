@@ -12,6 +12,7 @@ from matchvault.operators.joins import broadcast_if_few, latest_per_key
 from matchvault.operators.lookups import INDEX_FIELDS, with_index
 from matchvault.sources.tables import SCHEMAS
 from matchvault.storage import files
+from matchvault.storage.merged import bloom_filter_on
 from matchvault.storage.table import NEVER_WRITTEN, Narrowing, PartitionedTable, Table, all_rows
 
 _COLUMNS = ("log_id", "body", "stored_at", "revision_id")
@@ -58,9 +59,8 @@ class Archive:
         self._spark = spark
         self._base = base
         self._bucket = bucket_column(self.bucket_width)
-        self._matches = PartitionedTable(
-            spark, f"{path}/matches", f"{_STORED}, {self._bucket} bigint", self._bucket
-        )
+        bucketed = f"{_STORED}, {self._bucket} bigint", self._bucket, bloom_filter_on("log_id")
+        self._matches = PartitionedTable(spark, f"{path}/matches", *bucketed)
         self._revisions = Table(spark, f"{path}/revisions", f"{_STORED}, previous_body string")
 
     @property

@@ -13,7 +13,6 @@ from matchvault.operators.key_sets import KeySet
 from matchvault.operators.lookups import Ranges, find_rows, match_index
 from matchvault.operators.name_index import NameTables
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
-from matchvault.session import materialize
 from matchvault.sources.tables import read_archive, read_table, table_path
 from matchvault.storage import files
 from matchvault.storage.table import Table
@@ -51,8 +50,7 @@ def read_matches_of(spark: SparkSession, folder: str, players: DataFrame) -> Dat
             return read_matches(spark, folder)
         everyone = warehouse.archive.index().selectExpr("log_id", "explode(players) AS steam_id")
         found = KeySet.of(players, "steam_id").pick(everyone)
-    ids = materialize(found.select("log_id").distinct())
-    return warehouse.archive.read(IdSet.of(ids)).drop("revision_id")
+    return warehouse.archive.read(IdSet.of_scattered(found)).drop("revision_id")
 
 
 def read_appearances(spark: SparkSession, folder: str, players: DataFrame) -> DataFrame | None:

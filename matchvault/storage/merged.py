@@ -15,9 +15,13 @@ Derivation = Callable[[DataFrame], DataFrame]
 
 
 def bloom_filter_on(column: str) -> dict[str, object]:
-    """The Parquet options for a Bloom filter per row group, sized by the values that it gets."""
+    """The Parquet options for a Bloom filter per row group, sized by the values that it gets.
+
+    It errs so seldom that it can rule out a row group for hundreds of values at once.
+    """
     return {
         f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.00005,
         f"parquet.bloom.filter.candidates.number#{column}": 8,
         "parquet.bloom.filter.adaptive.enabled": True,
     }

@@ -157,8 +157,8 @@ class PartitionedTable(Table):
     It must hold all that have deltas. Only the current state can be read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
-        super().__init__(spark, path, schema, [column])
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str, options: Mapping):
+        super().__init__(spark, path, schema, [column], options)
 
     def read(self) -> DataFrame:
         """The rows of all partitions, which Spark prunes by a filter."""
