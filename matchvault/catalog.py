@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from functools import cache, partial
 from importlib import resources
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -17,7 +17,7 @@ from matchvault.functions.scoring import TEAMS
 from matchvault.operators import matches, players, snapshots
 from matchvault.operators.profiles import medic_and_alias_totals
 from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
-from matchvault.sources.documents import DOCUMENT, parse_documents
+from matchvault.sources.documents import DOCUMENT, parse_documents, with_variant
 from matchvault.storage import holdings
 from matchvault.storage.table import all_rows
 from matchvault.storage.warehouse import Warehouse
@@ -36,7 +36,8 @@ def archive_relations(raw: DataFrame) -> Relations:
     totals = cache(lambda: medic_and_alias_totals(raw))
     medics, aliases = (lambda: totals()[0]), (lambda: totals()[1])
     names = cache(lambda: snapshots.preferred_names(aliases()))
-    return _document_views(lambda: raw) | {
+    variants = partial(with_variant if "body" in raw.columns else all_rows, raw)
+    return _document_views(lambda: raw, variants) | {
         MEDIC_TOTALS.name: lambda: MEDIC_TOTALS.for_readers(medics()),
         ALIAS_TOTALS.name: lambda: ALIAS_TOTALS.for_readers(aliases()),
         MAP_TOTALS.name: lambda: MAP_TOTALS.of(raw),
@@ -54,7 +55,7 @@ def warehouse_relations(warehouse: Warehouse) -> Relations:
     stored = {kept.name: partial(warehouse.totals.read, kept) for kept in warehouse.totals.tables}
     stored |= {name: partial(all_rows, rows) for name, rows in warehouse.snapshots.read().items()}
     stored |= {"match_index": warehouse.archive.index, "vanity_urls": warehouse.registry.read}
-    return _document_views(cache(warehouse.archive.read)) | stored
+    return _document_views(cache(warehouse.archive.read), warehouse.archive.with_variants) | stored
 
 
 def folder_relations(spark: SparkSession, folder: str) -> Relations:
@@ -91,14 +92,15 @@ def query(spark: SparkSession, relations: Relations, statement: str) -> DataFram
         return spark.sql(statement)
 
 
-def _document_views(raw: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    def json() -> list[Column]:
-        return [F.try_parse_json("body").alias("json")] if "body" in raw().columns else []
+def _document_views(raw: Callable[[], DataFrame], variants: Callable[[], DataFrame]) -> dict:
+    def typed() -> DataFrame:
+        documents = parse_documents(variants())
+        json = {"json"} & set(documents.columns)
+        return documents.select("log_id", "stored_at", *json, F.struct(*_DOC.names).alias("doc"))
 
-    doc = F.struct(*_DOC.names).alias("doc")
     return {
-        "logs_raw": lambda: raw().select("*", *json()),
-        "matches": lambda: parse_documents(raw()).select("log_id", "stored_at", *json(), doc),
+        "logs_raw": variants,
+        "matches": typed,
         "log_medic_stats": lambda: players.medic_facts(raw()),
         "log_player_names": lambda: players.name_facts(raw()),
         "log_class_stats": lambda: players.medic_outcome_facts(raw()),

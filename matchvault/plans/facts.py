@@ -1,11 +1,26 @@
 """Jobs that flatten the archive. Each is one scan, and only the census shuffles its counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators import census, matches, players
+from matchvault.operators.paths import values_at
+from matchvault.session import output_folder
 from matchvault.sources.documents import parse_documents
-from matchvault.storage.holdings import read_matches
+from matchvault.sources.tables import table_path
+from matchvault.storage.holdings import read_matches, read_variants
 from matchvault.storage.table import publish
+from matchvault.storage.warehouse import Warehouse
+
+# What is pulled out of the documents unless other paths are given.
+USUAL_PATHS = (
+    "$.error",
+    "$.info.*",
+    "$.rounds[].events[].time",
+    "$.players.*.class_stats[].assists",
+    "$.players.*.medicstats.avg_time_to_build",
+)
 
 
 def document_parse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -17,6 +32,20 @@ def document_parse(spark: SparkSession, data_dir: str, out: str | None = None) -
     return matches.document_outline(typed)
 
 
+def extract_paths(spark: SparkSession, data_dir: str, paths: Sequence[str]) -> DataFrame:
+    """The values at any paths of all documents. A warehouse that stores variants parses no text."""
+    return values_at(read_variants(spark, data_dir), paths)
+
+
+def document_path_extract(
+    spark: SparkSession, data_dir: str, out: str | None = None, paths: Sequence[str] = USUAL_PATHS
+) -> DataFrame:
+    """Load ``logs_raw`` into a warehouse that stores variants, and pull some paths out of those."""
+    root = output_folder(spark, out, "warehouse")
+    Warehouse(spark, root, table_path(data_dir, "logs_raw"), kept=()).store_variants()
+    return extract_paths(spark, root, paths)
+
+
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that any document holds, with its types, frequency and id range."""
     return census.field_census(read_matches(spark, data_dir))

@@ -80,6 +80,15 @@ def is_parsed(rows: DataFrame) -> bool:
     return "irregular" in rows.columns
 
 
+def with_variant(rows: DataFrame) -> DataFrame:
+    """Add all of ``body`` as the variant ``json``, which is null if Spark cannot parse the text.
+
+    From now on the session's variants take the last of repeated keys, as the archive does.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn("json", F.try_parse_json("body"))
+
+
 def with_json_fields(rows: DataFrame, schema: StructType, maybe_broken: bool = False) -> DataFrame:
     """Add the fields of ``schema`` and the flag ``irregular``, read from the column ``body``."""
     return rows.select("*", fields_once(read_json("body", schema, maybe_broken)))

@@ -10,6 +10,7 @@ from matchvault.operators.frontier import last_archived
 from matchvault.operators.id_sets import IdSet, among_values, between_ids
 from matchvault.operators.joins import broadcast_if_few, latest_per_key
 from matchvault.operators.lookups import INDEX_FIELDS, with_index
+from matchvault.sources.documents import with_variant
 from matchvault.sources.tables import SCHEMAS
 from matchvault.storage import files
 from matchvault.storage.merged import bloom_filter_on
@@ -32,7 +33,8 @@ class Archive:
     Appends and revisions are stored as numbered batches, and neither rewrites stored matches. A
     revision keeps the document it replaced, so :meth:`changes_since` can tell exactly what any
     total has to add and to take back. A deleted match stays as a row without a body, which keeps it
-    from being fetched again. Beside each document lie the columns of :meth:`index`.
+    from being fetched again. Beside each document lie the columns of :meth:`index`, and after
+    :meth:`store_variants` its parsed form.
 
     ``base`` is an existing, unchanging table of matches that the archive starts as. It is read
     where it lies until :meth:`load_base` or :meth:`compact` copies it in. The archive remembers its
@@ -59,9 +61,7 @@ class Archive:
         self._spark = spark
         self._base = base
         self._bucket = bucket_column(self.bucket_width)
-        bucketed = f"{_STORED}, {self._bucket} bigint", self._bucket, bloom_filter_on("log_id")
-        self._matches = PartitionedTable(spark, f"{path}/matches", *bucketed)
-        self._revisions = Table(spark, f"{path}/revisions", f"{_STORED}, previous_body string")
+        self._open(has_variants=files.exists(spark, f"{path}/_variants"))
 
     @property
     def version(self) -> int:
@@ -81,6 +81,14 @@ class Archive:
         """The same for an inclusive id range, reading only its buckets."""
         return self._current(lambda rows: between_ids(rows, first, last)).dropna(subset="body")
 
+    def with_variants(self) -> DataFrame:
+        """The rows of :meth:`read` with the variant ``json``, which is parsed unless it is stored."""
+        if not self._has_variants:
+            return with_variant(self.read())
+        # The index tells a deleted match too, and spares reading the text.
+        stored = self._current(columns=[*_COLUMNS, "json", "players"])
+        return stored.dropna(subset="players").drop("players")
+
     def index(self) -> DataFrame:
         """The rows of :func:`lookups.match_index`, for which no stored document is read."""
         return self._current(columns=["log_id", *INDEX_FIELDS]).dropna(subset="players")
@@ -132,7 +140,8 @@ class Archive:
             .join(before, "log_id")
             .where(applied.isNull() | (F.col("revision_id") > applied))
         )
-        self._revisions.append(changes.select(*_STORED_COLUMNS, "previous_body"), self.version + 1)
+        changes = self._to_store(changes.select(*_STORED_COLUMNS, "previous_body"))
+        self._revisions.append(changes, self.version + 1)
 
     def remembers_since(self, version: int) -> bool:
         """Whether the batches after a version are sure to be on record still."""
@@ -152,6 +161,15 @@ class Archive:
         if self._matches.replaced_at == NEVER_WRITTEN:
             self.compact()
 
+    def store_variants(self) -> None:
+        """Keep each document whole in parsed form too. This loads or rewrites all buckets once."""
+        if self._has_variants:
+            return
+        rewritten = self._by_bucket(_in_runs(self._current(columns=_STORED_COLUMNS)))
+        self._matches.replace(with_variant(rewritten), self.version)
+        files.remembered(self._spark, f"{self.path}/_variants", "json")
+        self._open(has_variants=True)
+
     def compact(self, above_batches: int = 0) -> None:
         """Merge the batches into their buckets, if there are more than so many.
 
@@ -176,9 +194,20 @@ class Archive:
         merged = self._revisions.folders_until(self._matches.replaced_at)
         return self._matches.superseded_folders() + merged
 
+    def _open(self, has_variants: bool) -> None:
+        self._has_variants = has_variants
+        stored = f"{_STORED}, json variant" if has_variants else _STORED
+        bucketed = f"{stored}, {self._bucket} bigint", self._bucket, bloom_filter_on("log_id")
+        self._matches = PartitionedTable(self._spark, f"{self.path}/matches", *bucketed)
+        revised = f"{stored}, previous_body string"
+        self._revisions = Table(self._spark, f"{self.path}/revisions", revised)
+
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        return with_variant(rows) if self._has_variants else rows
+
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
         filed = rows.withColumn(self._bucket, bucket(F.col("log_id"), self.bucket_width))
-        return filed.sortWithinPartitions(self._bucket, "log_id")
+        return self._to_store(filed.sortWithinPartitions(self._bucket, "log_id"))
 
     def _unloaded_base(self) -> DataFrame | None:
         if self.is_loaded:

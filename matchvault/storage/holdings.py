@@ -61,6 +61,12 @@ def read_appearances(spark: SparkSession, folder: str, players: DataFrame) -> Da
     return None
 
 
+def read_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The current matches with their whole document as the variant ``json``."""
+    warehouse = warehouse_at(spark, folder)
+    return warehouse.archive.with_variants() if warehouse else with_variant(read_archive(spark, folder))
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each match's success, clean map, players and medics."""
     if warehouse := warehouse_at(spark, folder):

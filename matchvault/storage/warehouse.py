@@ -95,6 +95,11 @@ class Warehouse:
         self.catch_up()
         self.name_index.catch_up(self.totals.tables[ALIAS_TOTALS])
 
+    def store_variants(self) -> None:
+        """Store the documents in parsed form too, so that paths and SQL need parse no text."""
+        self.catch_up()
+        self.archive.store_variants()
+
     def refresh_snapshots(self) -> None:
         """Bring the four snapshots up to the archive. If it has not changed, nothing is written.
 

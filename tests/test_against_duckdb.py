@@ -34,6 +34,7 @@ JOBS = [
     totals.alias_totals_revised,
     totals.map_totals_revised,
     facts.document_parse,
+    facts.document_path_extract,
     facts.player_entries,
     facts.medic_facts,
     facts.medic_outcome_facts,
