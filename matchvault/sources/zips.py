@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchvault.sources.tables import file_stream
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,19 +42,23 @@ SUPERSEDED = "_superseded"
 
 PIECE_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 4096
+_ZIP_NAMES = "log_*.log.zip"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``log_<id>.log.zip`` anywhere under a folder, in the form of ``log_zips``."""
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="log_*.log.zip", recursiveFileLookup="true"
-    )
-    modified = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(
-        F.regexp_extract("path", r"/log_([0-9]+)\.log\.zip\z", 1).try_cast("long").alias("log_id"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
-        F.col("content").alias("payload"),
-    ).where(F.col("log_id").isNotNull())
+    """The files ``log_<id>.log.zip`` anywhere under a folder, as ``log_zips`` with their ``file``.
+
+    A file counts as fetched when it was last modified. Spark passes over files without any byte.
+    """
+    reader = spark.read.options(recursiveFileLookup=True)
+    return _as_downloads(reader.load(folder, "binaryFile", pathGlobFilter=_ZIP_NAMES))
+
+
+def stream_zip_folder(spark: SparkSession, folder: str, **options: int) -> DataFrame:
+    """The same as a stream, in which each path comes once. Move files in when they are complete."""
+    reader = file_stream(spark, _BINARY_FILES, **options)
+    return _as_downloads(reader.load(folder, "binaryFile", pathGlobFilter=_ZIP_NAMES))
 
 
 def inspect_zips(downloads: DataFrame) -> DataFrame:
@@ -144,6 +150,18 @@ def move_files(moves: DataFrame, root_uri: str) -> DataFrame:
     return _map_downloads(moves, move, RENAMED)
 
 
+def _as_downloads(files: DataFrame) -> DataFrame:
+    # File systems keep milliseconds at best. The microseconds tell a match's files of one time apart.
+    micros = F.unix_micros("modificationTime") + F.pmod(F.xxhash64("content"), 1000)
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * micros
+    return files.select(
+        F.regexp_extract("path", r"/log_(-?[0-9]+)\.log\.zip\z", 1).try_cast("long").alias("log_id"),
+        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("fetched_at"),
+        F.col("content").alias("payload"),
+        F.col("path").alias("file"),
+    ).where(F.col("log_id").isNotNull())
+
+
 def _move(store: FileSystem, root: str, source: str, target: str) -> None:
     source, target = f"{root}/{source}", f"{root}/{target}"
     # The folder of some superseded files may stand where a file now belongs.

@@ -1,13 +1,18 @@
-"""A stream that unpacks text logs as their downloads arrive."""
+"""Streams that unpack text logs as their zips arrive, in a table or as files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchvault.operators.joins import lookup
 from matchvault.operators.text_logs import zip_sizes
-from matchvault.session import output_folder
-from matchvault.storage.table import MAX_DELTAS
+from matchvault.session import materialize, output_folder
+from matchvault.sources.zips import REQUEST_KEY, stream_zip_folder
+from matchvault.storage.table import MAX_DELTAS, Table
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.streaming.runner import CATCH_UP, Pace
 
+_ARRIVALS = "file string, log_id bigint, fetched_at timestamp_ntz"
+
 
 def stream_text_log_unpack(
     spark: SparkSession, data_dir: str, out: str | None = None, pace: Pace = CATCH_UP
@@ -22,3 +27,33 @@ def stream_text_log_unpack(
 
     pace.run(pace.read(spark, data_dir, "log_zips"), handle, f"{root}/_checkpoint")
     return zip_sizes(tree.saved())
+
+
+def unpack_zip_folder(
+    spark: SparkSession, zip_dir: str, text_log_dir: str, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Unpack the zip files that arrive anywhere under a folder, and say what became of each.
+
+    A file's ``status`` is ``unpacked`` if it is its match's latest good zip, ``superseded`` if a
+    later one is, and ``bad`` with the ``error`` if it is no good zip. The folder is only read, each
+    file once. A tree follows one such folder, and may get zips in other ways between runs.
+    """
+    tree = TextLogTree(spark, text_log_dir)
+    arrivals = Table(spark, f"{text_log_dir}/_zip_folder/arrivals", _ARRIVALS)
+
+    def handle(files: DataFrame, batch: int) -> None:
+        # Unpacking takes two passes, and opening a small file costs more than reading it.
+        zips = materialize(files)
+        tree.unpack(zips.drop("file"))
+        arrivals.append(zips.select("file", *REQUEST_KEY), batch)
+        tree.compact(MAX_DELTAS)
+        arrivals.compact(MAX_DELTAS)
+
+    files = stream_zip_folder(spark, zip_dir, **pace.batch_limit)
+    pace.run(files, handle, f"{text_log_dir}/_zip_folder/checkpoint")
+
+    outcomes = zip_sizes(tree.saved()).unionByName(tree.bad_zips(), allowMissingColumns=True)
+    status = F.when(F.col("error").isNotNull(), "bad").when(F.col("files").isNull(), "superseded")
+    return lookup(arrivals.read(), outcomes, REQUEST_KEY, "left").select(
+        "file", *REQUEST_KEY, status.otherwise("unpacked").alias("status"), *outcomes.columns[2:]
+    )

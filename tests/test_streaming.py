@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
 
@@ -13,7 +14,7 @@ from matchvault.storage.table import MAX_DELTAS, Table
 from matchvault.storage.warehouse import Warehouse
 from matchvault.streaming import activity, frontier, ingest, text_logs, totals, vanity
 from matchvault.streaming.runner import Pace
-from tests.brute_force import folder_of, latest_good_zips
+from tests.brute_force import folder_of, latest_good_zips, unzip
 from tests.builders import (
     add_file,
     at,
@@ -147,6 +148,43 @@ def test_an_older_zip_never_replaces_a_newer_one(in_three_runs, odd_dir, out):
     assert files_under(out) == tree_of(latest)
 
 
+def test_zip_files_are_unpacked_once_and_bad_ones_reported(spark, odd_dir, tmp_path, out):
+    downloads = sorted({row for row in table_rows(odd_dir, "log_zips") if row[2]})
+    Random(0).shuffle(downloads)
+
+    def arrive(place: str, log_id: int, time: datetime, payload: bytes) -> Path:
+        file = tmp_path / "zips" / place / f"log_{log_id}.log.zip"
+        file.parent.mkdir(parents=True)
+        file.write_bytes(payload)
+        os.utime(file, (0, time.replace(tzinfo=UTC).timestamp()))
+        return file
+
+    def run() -> DataFrame:
+        return text_logs.unpack_zip_folder(spark, str(tmp_path / "zips"), out)
+
+    early = [arrive(f"early/{n}", *download) for n, download in enumerate(downloads[::2])]
+    early[0].with_suffix(".part").write_bytes(b"still being written")
+    run()
+    # Were these files read again, they would now be bad zips.
+    for file in early:
+        file.write_bytes(b"ruined")
+    for n, download in enumerate(downloads[1::2]):
+        arrive(f"late/{n}", *download)
+    with dies_writing("/arrivals"):
+        run()
+    twins = [(77, at(-9_000_000), payload) for payload in (b"<html>", zipped(("77.log", b"text")))]
+    for n, download in enumerate(twins):
+        arrive(f"same time/{n}", *download)
+
+    latest = latest_good_zips(downloads + twins)
+    expected = [
+        (n, "bad" if unzip(content) is None else "unpacked" if latest[n][0] == time else "superseded")
+        for n, time, content in downloads + twins
+    ]
+    assert_same_rows(run().select("log_id", "status"), expected)
+    assert files_under(out) == tree_of(latest)
+
+
 @pytest.mark.parametrize("dying_at", ["archive/matches", "/_downloads"])
 def test_answers_are_archived_in_any_order(spark, in_three_runs, odd_dir, out, dying_at):
     streamed = ["log_listings", "log_responses", "log_zips"]

@@ -150,5 +150,5 @@ def test_zips_are_read_from_a_folder(spark, tmp_path: Path):
     (tmp_path / "deep").mkdir()
     for name in ("log_7.log.zip", "deep/log_8.log.zip", "log_x.log.zip", "notes.txt"):
         (tmp_path / name).write_bytes(name.encode())
-    zips = read_zip_folder(spark, str(tmp_path)).drop("fetched_at")
+    zips = read_zip_folder(spark, str(tmp_path)).select("log_id", "payload")
     assert rows_of(zips) == [(7, b"log_7.log.zip"), (8, b"deep/log_8.log.zip")]
