@@ -1,34 +1,94 @@
-"""Which fields the documents really hold, whether a schema declares them or not."""
+"""Which fields the documents really hold, whether a schema declares them or not.
 
-from pyspark.sql import Column, DataFrame
+No built-in function walks JSON of unknown depth in one pass. So tasks parse a few hundred documents
+at a time, take them apart level by level, and hand on only counts.
+"""
+
+import json
+import sys
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchvault.functions.arrays import let, starts_run
-from matchvault.functions.json_text import value_paths
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The objects whose keys are players rather than field names.
-_KEYED_BY_PLAYER = ("$.players", "$.names")
+_KEYED_BY_PLAYER = ["$.players", "$.names"]
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+    bytes: "unreadable",
+}
+_DOCUMENTS_PER_WALK = 256
+_COUNTS = "path string, json_type string, values long, matches long, first long, last long"
 
 
 def field_census(raw: DataFrame) -> DataFrame:
-    """Per ``path`` and ``json_type``: how many values and matches have it, in which id range."""
-
-    # Marking one value per kind and match lets a plain count stand in for a distinct one.
-    def marked(kinds: Column) -> Column:
-        return F.transform(
-            kinds, lambda kind, i: F.struct(kind.alias("kind"), starts_run(kinds, i).alias("first"))
-        )
-
-    values = let(F.sort_array(value_paths("body", _KEYED_BY_PLAYER)), marked)
-    json_type, path = (F.split("kind", " ", 2)[part] for part in (0, 1))
-    census = (
-        raw.select("log_id", F.inline(values))
-        .groupBy("kind")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if("first").alias("matches"),
-            F.min("log_id").alias("first_log_id"),
-            F.max("log_id").alias("last_log_id"),
-        )
+    """Per ``path`` and ``json_type``: how many values and matches have it, in which id range.
+
+    A document that cannot be parsed counts as the type ``unreadable`` at the path ``$``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_kind = [("log_id", how) for how in ("count", "count_distinct", "min", "max")]
+        for batch in batches:
+            for start in range(0, len(batch), _DOCUMENTS_PER_WALK):
+                values = pa.Table.from_batches(_levels(batch.slice(start, _DOCUMENTS_PER_WALK)))
+                kinds = values.group_by(["path", "json_type"], use_threads=False)
+                yield from kinds.aggregate(per_kind).to_batches()
+
+    counts = raw.select(raw["log_id"].cast("long"), "body").mapInArrow(count, _COUNTS)
+    return counts.groupBy("path", "json_type").agg(
+        F.sum("values").alias("occurrences"),
+        F.sum("matches").alias("matches"),
+        F.min("first").alias("first_log_id"),
+        F.max("last").alias("last_log_id"),
     )
-    return census.select(path.alias("path"), json_type.alias("json_type"), *census.columns[1:])
+
+
+def _levels(documents: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``(path, json_type, log_id)`` of all values, one batch for each depth."""
+    type_numbers = {kind: number for number, kind in enumerate(_JSON_TYPES)}
+    type_names = pa.array(_JSON_TYPES.values())
+    values = [_parse(body) for body in documents["body"].to_pylist()]
+    paths, ids = pa.repeat("$", len(values)), documents["log_id"]
+    while values:
+        types = np.fromiter(map(type_numbers.get, map(type, values)), np.int8, len(values))
+        yield pa.record_batch({"path": paths, "json_type": type_names.take(types), "log_id": ids})
+
+        object_places, array_places = (np.flatnonzero(types == type_numbers[t]) for t in (dict, list))
+        objects, arrays = ([values[n] for n in at.tolist()] for at in (object_places, array_places))
+        sizes = np.fromiter(map(len, objects + arrays), np.int64)
+        parents = np.repeat(np.concatenate([object_places, array_places]), sizes)
+        paths, ids = _inner_paths(paths.take(parents), list(chain(*objects))), ids.take(parents)
+        values = list(chain(*map(dict.values, objects), *arrays))
+
+
+def _inner_paths(outer: pa.Array, keys: list[str]) -> pa.Array:
+    """The paths of members with these keys, and then of elements, from those of their parents."""
+    try:
+        names = pa.array(keys, pa.string())
+    except UnicodeEncodeError:
+        names = pa.array([key.encode(errors="replace") for key in keys], pa.string())
+    of_members, of_elements = outer[: len(keys)], outer[len(keys) :]
+    names = pc.if_else(pc.is_in(of_members, pa.array(_KEYED_BY_PLAYER)), "*", names)
+    join = pc.binary_join_element_wise
+    return pa.concat_arrays([join(of_members, names, "."), join(of_elements, "[]", "")])
+
+
+def _parse(body: str | None) -> object:
+    try:
+        return json.loads(body or "", parse_int=float)
+    except (ValueError, RecursionError):
+        return b""

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pytest
 
+from matchvault.operators.census import field_census
 from matchvault.operators.paths import values_at
 from matchvault.plans.analysts import adhoc_sql
 from matchvault.plans.facts import extract_paths
@@ -88,3 +89,11 @@ def test_a_document_too_deep_to_parse_is_reported(spark, out):
 def test_malformed_paths_are_refused(spark, paths):
     with pytest.raises(ValueError):
         values_at(spark.range(0), paths)
+
+
+def test_the_census_loses_no_document_however_deep(spark):
+    bodies = ["[" * depth + "]" * depth for depth in (1200, 1_000_000)]
+    census = rows_of(field_census(archive_of(spark, *bodies, '{"\\ud800": 1e999}')))
+    nested = [("$" + "[]" * depth, "array", 1, 1, 1, 1) for depth in range(1200)]
+    others = [("$", "unreadable", 2), ("$", "object", 3), ("$.?", "number", 3)]
+    assert census == sorted(nested + [(*kind, 1, 1, n, n) for *kind, n in others])
