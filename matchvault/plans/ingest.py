@@ -15,7 +15,7 @@ from matchvault.operators.totals import ALL_TOTALS
 from matchvault.session import materialize, output_folder, run_together
 from matchvault.sources.service import LiveService, RecordedService, Service
 from matchvault.sources.tables import read_archive, read_table, table_path
-from matchvault.storage.table import publish
+from matchvault.storage.table import MAX_DELTAS, Table, publish
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.storage.warehouse import Warehouse
 
@@ -65,15 +65,18 @@ def run_refill(service: Service, warehouse: Warehouse, text_logs: TextLogTree) -
     """Ask again for the ids below the resume point that the archive lacks, and report on each.
 
     The holes are found anew each time, so those that stay open are asked for by the next refill,
-    and one that stops at any point can simply be run again.
+    and one that stops at any point can simply be run again. A hole goes on record before it is
+    filled, so the report also has those that earlier refills filled.
     """
     archive = warehouse.archive
-    version, last = archive.version, archive.last_id()
+    refilled = Table(warehouse.spark, f"{warehouse.root}/refilled", "log_id bigint")
+    last = archive.last_id()
     for step in service.steps(1, last):
         responses = service.missing_responses(*step, archive.arrivals(*step).select("log_id"))
-        _store(responses, service, warehouse, text_logs)
+        _store(responses, service, warehouse, text_logs, refilled)
+        refilled.compact(MAX_DELTAS)
 
-    filled = IdSet.of(archive.changes_since(version)[0])
+    filled = IdSet.of(materialize(archive.read(IdSet.of(refilled.read())).select("log_id")))
     refused = between_ids(warehouse.quarantine.read(), 1, last)
     still_open = lookup(refused, archive.ids(IdSet.of(refused)), "log_id", "left_anti")
     totals = {kept: warehouse.totals.read(kept) for kept in ALL_TOTALS}
@@ -189,14 +192,20 @@ def archive_layout(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def _store(
-    responses: DataFrame, service: Service, warehouse: Warehouse, text_logs: TextLogTree
+    responses: DataFrame,
+    service: Service,
+    warehouse: Warehouse,
+    text_logs: TextLogTree,
+    record: Table | None = None,
 ) -> None:
-    """A stored match is never asked for again, so its text log is saved before its document."""
+    """A stored match is never asked for again, so its text log and any ``record`` of it come first."""
 
     def save_text_logs() -> None:
         accepted = IdSet.of(checked.where(validation.is_accepted()))
         if accepted.count:
             text_logs.unpack(service.zips_for(accepted))
+            if record:
+                record.append(accepted.ids)
 
     checked = materialize(validation.check_responses(responses))
     warehouse.ingest(checked, save_text_logs, warehouse.catch_up)

@@ -56,8 +56,10 @@ def test_refill_agrees_with_brute_force(spark, data_dir, out, tmp_path):
 
     with dies_writing("archive/matches"):
         ingest.archive_gap_refill(spark, data_dir, out)
-    assert_same_rows(ingest.archive_gap_refill(spark, data_dir, out), report + left)
-    assert_same_rows(ingest.archive_gap_refill(spark, data_dir, out), left)
+    with dies_writing("/map_stats"):
+        ingest.archive_gap_refill(spark, data_dir, out)
+    for _ in range(2):
+        assert_same_rows(ingest.archive_gap_refill(spark, data_dir, out), report + left)
     assert_same_rows(holdings.read_matches(spark, out), archived + filled)
     for kept, name in ((MEDIC_TOTALS, "medic"), (ALIAS_TOTALS, "alias"), (MAP_TOTALS, "map")):
         assert_matches_sql(Warehouse(spark, out).totals.read(kept), f"{name}_totals", final_dir)
