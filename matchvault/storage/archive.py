@@ -81,12 +81,12 @@ class Archive:
         """The same for an inclusive id range, reading only its buckets."""
         return self._current(lambda rows: between_ids(rows, first, last)).dropna(subset="body")
 
-    def with_variants(self) -> DataFrame:
-        """The rows of :meth:`read` with the variant ``json``, which is parsed unless it is stored."""
+    def with_variants(self, columns: Sequence[str] = _COLUMNS) -> DataFrame:
+        """Some columns of :meth:`read` and the variant ``json``, parsed unless it is stored."""
         if not self._has_variants:
-            return with_variant(self.read())
+            return with_variant(self.read()).select(*columns, "json")
         # The index tells a deleted match too, and spares reading the text.
-        stored = self._current(columns=[*_COLUMNS, "json", "players"])
+        stored = self._current(columns=[*columns, "json", "players"])
         return stored.dropna(subset="players").drop("players")
 
     def index(self) -> DataFrame:

@@ -63,9 +63,10 @@ def read_appearances(spark: SparkSession, folder: str, players: DataFrame) -> Da
 
 
 def read_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """The current matches with their whole document as the variant ``json``."""
-    warehouse = warehouse_at(spark, folder)
-    return warehouse.archive.with_variants() if warehouse else with_variant(read_archive(spark, folder))
+    """The ``log_id`` of each current match, and its whole document as the variant ``json``."""
+    if warehouse := warehouse_at(spark, folder):
+        return warehouse.archive.with_variants(["log_id"])
+    return with_variant(read_archive(spark, folder)).select("log_id", "json")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
