@@ -6,8 +6,11 @@ The DuckDB statements say a second time what some of the jobs compute, for tests
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchvault.llm.clustering import k_means, quantize, seed_centroids
 from matchvault.llm.embedding_dedup import link_embeddings
 from matchvault.llm.exact_dedup import duplicate_groups_in
+from matchvault.llm.filter_audit import audit_orders, quality_filters, store_failures
+from matchvault.llm.language_id import fit_filters, identify_languages
 from matchvault.llm.mixing import Margin, mix_documents
 from matchvault.llm.near_dedup import near_duplicate_classes
 from matchvault.llm.packing import pack, token_pieces
@@ -176,3 +179,77 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM texts
 WINDOW same AS (PARTITION BY content)
 """
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from the ``lang`` of those that are not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    predicted = identify_languages(docs, fit_filters(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per language, what each step of each order of the five quality filters does.
+
+    The ids that fail each filter are kept in ``out``.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    folder = output_folder(spark, out, "filter_audit")
+    failures = store_failures(docs, quality_filters(), F.col("lang"), folder)
+    valued = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    return audit_orders(failures, valued).drop("filter")
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(content, '[A-Z]')) > 3 * length(content), 'C', ''),
+        if(regexp_matches(content, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, filter_order[:step - 1], '') = failed AS arrives
+    FROM judged, orders, range(1, 6) numbers(step)
+    WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step,
+       count(*) FILTER (arrives AND NOT fails) AS kept,
+       count(*) FILTER (arrives AND fails) AS removed,
+       count(*) FILTER (NOT arrives AND fails) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (arrives AND fails AND quality = 1) AS good_lost,
+       count(*) FILTER (arrives AND fails AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps
+GROUP BY part, filter_order, step, letter
+"""
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 40, rounds: int = 5
+) -> DataFrame:
+    """Each vector's cluster and distance, with the inertias and a digest of its centroid."""
+    points = quantize(read_table(spark, data_dir, "embeddings"), dimensions=64, scale=256)
+    found = k_means(points, seed_centroids(points, clusters, seed=2), rounds)
+    inertias = [inertia for (inertia,) in found.clusters.select("inertia").collect()]
+    total = None if None in inertias or sum(inertias) >= 2**63 else sum(inertias)
+    described = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    members = found.members.drop("compared")
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])

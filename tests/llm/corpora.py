@@ -73,7 +73,8 @@ def sample_rows(sample_dir: str, name: str) -> list[dict]:
 
 def duckdb_rows(sql: str, sample_dir: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.register("documents", pq.read_table(Path(sample_dir) / "documents.parquet"))
+        for name in ("documents", "labels"):
+            connection.register(name, pq.read_table(Path(sample_dir) / f"{name}.parquet"))
         return connection.execute(sql).fetchall()
 
 
