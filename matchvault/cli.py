@@ -1,13 +1,20 @@
 """Command line for operating a warehouse: ``python -m matchvault <command> ...``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault import catalog
+from matchvault.operators.lookups import requested_ids
+from matchvault.operators.name_index import SEARCHES, unusable_searches
+from matchvault.operators.totals import ALL_TOTALS
+from matchvault.plans import lookups
+from matchvault.plans.facts import extract_paths
 from matchvault.plans.ingest import run_cycle, run_refill, run_replay
+from matchvault.plans.overflow import overflow_report
 from matchvault.plans.requests import player_report
 from matchvault.plans.text_logs import run_backfill, run_retries, search_text_logs
 from matchvault.session import build_session
@@ -15,10 +22,20 @@ from matchvault.sources.service import LiveService, RecordedService, Service
 from matchvault.sources.tables import SCHEMAS
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.storage.warehouse import Warehouse
+from matchvault.streaming.follower import follow_archive
 from matchvault.streaming.ingest import POLL_SECONDS, poll_service
+from matchvault.streaming.runner import Pace
+from matchvault.streaming.text_logs import unpack_zip_folder
 
 Arguments = argparse.Namespace
 
+_INDEXES = {
+    "players": Warehouse.index_players,
+    "names": Warehouse.index_names,
+    "variants": Warehouse.store_variants,
+}
+_TOTALS = {totals.name: totals for totals in ALL_TOTALS}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, by default on a session with the recommended settings."""
@@ -89,9 +106,36 @@ def sightings(spark: SparkSession, arguments: Arguments) -> None:
     Warehouse(spark, arguments.warehouse).registry.merge(seen)
 
 
+def unpack(spark: SparkSession, arguments: Arguments) -> None:
+    """Unpack the zip files that have arrived in a folder, and list the bad ones."""
+    files = unpack_zip_folder(spark, arguments.zips, arguments.text_logs, Pace(arguments.every))
+    _deliver(files.where("status = 'bad'").select("file", "error"), arguments)
+
+
+def index(spark: SparkSession, arguments: Arguments) -> None:
+    """Build what speeds up lookups by player, by name or by path. Every batch then updates it."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for name in arguments.indexes:
+        _INDEXES[name](warehouse)
+
+
 def refresh(spark: SparkSession, arguments: Arguments) -> None:
-    """Publish the four snapshots anew."""
-    Warehouse(spark, arguments.warehouse).refresh_snapshots()
+    """Bring the four snapshots up to date."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.refresh_snapshots()
+    print(f"refresh {warehouse.snapshots.published} is published")
+
+
+def changes(spark: SparkSession, arguments: Arguments) -> None:
+    """List the names, ranks and totals that have moved since an earlier refresh."""
+    _deliver(Warehouse(spark, arguments.warehouse).snapshots.changes(arguments.since), arguments)
+
+
+def follow(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep totals in another folder from the changes of a warehouse, which is only read."""
+    archive = Warehouse(spark, arguments.warehouse).archive
+    followed = follow_archive(spark, archive.path, arguments.folder, Pace(arguments.every))
+    print(f"the totals are those of version {followed.version}")
 
 
 def compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -113,6 +157,54 @@ def players(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(player_report(spark, arguments.warehouse, requests), arguments)
 
 
+def matches(spark: SparkSession, arguments: Arguments) -> None:
+    """Answer a Parquet table of requests with the matches that all their players were in."""
+    requests = _read(spark, "player_lookups", arguments.requests)
+    find = lookups.matches_with_medics if arguments.medics else lookups.matches_with_players
+    _deliver(find(spark, arguments.warehouse, requests), arguments)
+
+
+def entries(spark: SparkSession, arguments: Arguments) -> None:
+    """Find the matches in which a requested key has some values, given as a JSON object."""
+    requests = _read(spark, "player_lookups", arguments.requests)
+    found = lookups.matches_with_player_entry(spark, arguments.warehouse, arguments.entry, requests)
+    _deliver(found, arguments)
+
+
+def history(spark: SparkSession, arguments: Arguments) -> None:
+    """Give some statistics of the requested players in each of their matches."""
+    wanted = requested_ids(_read(spark, "player_lookups", arguments.requests))
+    found = lookups.player_stat_history(spark, arguments.warehouse, arguments.stats, wanted)
+    _deliver(found, arguments)
+
+
+def totals(spark: SparkSession, arguments: Arguments) -> None:
+    """Look up the rows of a totals table for some players or maps, and in some ranges."""
+    table = _TOTALS[arguments.table]
+    keys = arguments.key and spark.createDataFrame(zip(arguments.key), table.keys[:1])
+    ranges = {name: tuple(map(json.loads, ends)) for name, *ends in arguments.range}
+    _deliver(lookups.find_totals(spark, arguments.warehouse, table, keys, ranges), arguments)
+
+
+def names(spark: SparkSession, arguments: Arguments) -> None:
+    """Answer a Parquet table of (search_id, search_kind, pattern) over all player names."""
+    searches = spark.read.schema(SEARCHES).parquet(arguments.searches)
+    if not (unusable := unusable_searches(searches)).isEmpty():
+        unusable.show(truncate=False)
+    found = lookups.search_names(spark, arguments.warehouse, searches, medics_only=arguments.medics)
+    _deliver(found, arguments)
+
+
+def paths(spark: SparkSession, arguments: Arguments) -> None:
+    """Pull the values at some paths, such as $.players.*.heal, out of all documents."""
+    _deliver(extract_paths(spark, arguments.warehouse, arguments.paths), arguments)
+
+
+def overflows(spark: SparkSession, arguments: Arguments) -> None:
+    """List the sums that no longer fit a bigint, and the matches that caused it."""
+    _deliver(overflow_report(spark, arguments.warehouse), arguments)
+
+
 def search(spark: SparkSession, arguments: Arguments) -> None:
     """Find the text logs that mention each term. The terms are numbered from 0."""
     terms = spark.createDataFrame(list(enumerate(arguments.terms)), SCHEMAS["name_searches"])
@@ -147,8 +239,8 @@ def _show_verdicts(report: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared_options = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
-    warehouse, source, fetching, saving = shared_options
+    shared_options = [argparse.ArgumentParser(add_help=False) for _ in range(7)]
+    warehouse, source, fetching, saving, asking, medics, repeating = shared_options
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     service_help = "the address of the match service, or the URI of a mirror of it"
     either = source.add_mutually_exclusive_group(required=True)
@@ -157,6 +249,9 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--text-logs", required=True, help="the folder for unpacked text logs")
     fetching.add_argument("--per-second", type=float, help="the limit on requests; 0 for none")
     saving.add_argument("--save", help="a new folder for the whole result as Parquet")
+    asking.add_argument("requests")
+    medics.add_argument("--medics", action="store_true", help="look at medics only")
+    repeating.add_argument("--every", type=int, help="keep running, and look every so many seconds")
 
     parser = argparse.ArgumentParser(prog="matchvault")
     commands = parser.add_subparsers(required=True)
@@ -181,7 +276,24 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh, warehouse)
     add(compact, warehouse)
     add(sql, warehouse, saving).add_argument("statement")
-    add(players, warehouse, saving).add_argument("requests")
+    add(index, warehouse).add_argument("indexes", nargs="+", choices=_INDEXES)
+    add(follow, warehouse, repeating).add_argument("folder")
+    add(changes, warehouse, saving).add_argument("since", type=int)
+    add(overflows, warehouse, saving)
+    add(players, warehouse, saving, asking)
+    add(matches, warehouse, saving, asking, medics)
+    add(entries, warehouse, saving, asking).add_argument("entry", type=json.loads)
+    add(history, warehouse, saving, asking).add_argument("stats", nargs="+")
+    add(names, warehouse, saving, medics).add_argument("searches")
+    add(paths, warehouse, saving).add_argument("paths", nargs="+")
+    finding = add(totals, warehouse, saving)
+    finding.add_argument("table", choices=_TOTALS)
+    finding.add_argument("--key", action="append", help="a player id or a map")
+    range_help = "a column, and its least and greatest value or null"
+    finding.add_argument("--range", action="append", default=[], nargs=3, help=range_help)
+    unpacking = add(unpack, saving, repeating)
+    unpacking.add_argument("--text-logs", required=True, help="the folder for unpacked text logs")
+    unpacking.add_argument("zips")
     searching = add(search, saving)
     searching.add_argument("--text-logs", required=True, help="the folder of unpacked text logs")
     searching.add_argument("terms", nargs="+")
