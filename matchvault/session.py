@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Documents and zips reach a megabyte each, so the default batch of 4,096 rows can be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Compressed JSON is costly per byte, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python line of every expression takes longer than many of the jobs' stages.

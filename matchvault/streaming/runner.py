@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchvault.sources.tables import stream_table
 
@@ -52,10 +52,13 @@ class Pace:
     ) -> StreamingQuery:
         """Start passing each batch and its number to ``handle``. A failed one comes again."""
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-        writer = writer.option("checkpointLocation", checkpoint)
+        return self.triggered(writer).start(checkpointLocation=checkpoint)
+
+    def triggered(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """A writer that takes batches at this pace."""
         if self.every_seconds is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{self.every_seconds} seconds").start()
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=f"{self.every_seconds} seconds")
 
     def run(self, rows: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
         """:meth:`start` the stream and wait for its end."""
