@@ -1,14 +1,15 @@
 """Cutting a corpus into shards of equal bytes with a k-d tree over its metadata.
 
-Each node is split along its widest dimension at the byte-weighted median, so a shard holds
-documents that are alike and a reader of one language or source can skip most shards. All nodes of a
-level are split together. A median is exact, and found without sorting: each pass sums the bytes in
-the bins of a range and narrows the range to one bin.
+Each node is split at the byte-weighted median of its widest dimension, that of the greatest
+byte-weighted variance. So a shard holds documents that are alike, and a reader of one language or
+source can skip most shards. All nodes of a level are split together. A median is exact, and found
+without sorting: each pass sums the bytes in the bins of a range and narrows the range to one bin.
 
 Everything is a DataFrame expression. One row per node is collected, never a document.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from matchvault.functions.numbers import WIDE
 from matchvault.llm.tables import identified, with_position
 from matchvault.operators.joins import lookup
 from matchvault.session import materialize, tasks_for
@@ -25,10 +27,8 @@ MAX_SHARDS = 2**20
 
 _COORDINATE_STEPS = 2**16 - 1
 _TIE_BITS = 46
-_COPY_BITS = 24
 _BINS = 4096
-# Equal texts stay together unless they outweigh this share of a shard.
-_WHOLE_GROUP_SHARE = 0.02
+_SAME_TEXT = ["text_crc32", "size"]
 
 
 class _Search(NamedTuple):
@@ -64,9 +64,11 @@ def assign_shards(
 
     Numeric ``dimensions`` are measured on a logarithmic scale and others by a hash; null comes
     first. Ties are broken by a hash of the text, so a value that all documents share is no harm.
-    Equal texts take the metadata of their smallest id and share a shard, unless together they
-    outweigh both the largest document and 2% of a shard. A shard differs from the mean by no more
-    than the greater of these two, so with very few documents some shards stay empty.
+
+    Equal texts take the metadata of their smallest id and always share a shard. A shard differs
+    from the mean by no more than the largest such group, so with very few texts some shards stay
+    empty. A group that outweighs a shard counts as one shard's bytes: its own shard is heavy, and
+    the others share the rest.
 
     Rows without an id are left out, a repeated id counts once, other columns are ignored, and no
     rows give none.
@@ -80,20 +82,21 @@ def assign_shards(
     )
     measured = materialize(identified(measured))
     ranges = _ranges("point", len(dimensions))
-    rows, total, largest, extents = measured.agg(
-        F.count("*"), F.sum("size"), F.max("size"), ranges
-    ).first()
-    total, largest = total or 0, largest or 0
+    rows, total, extents = measured.agg(F.count("*"), F.zeroifnull(F.sum("size")), ranges).first()
     shards = max(1, -(-total // target_bytes)) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"{shards} shards are not between 1 and {MAX_SHARDS}")
 
     spark = docs.sparkSession
-    points = _points(measured, extents, max(largest, total / shards * _WHOLE_GROUP_SHARE))
+    groups = measured.groupBy(*_SAME_TEXT).agg(
+        F.min_by(F.struct("doc_id", "point"), "doc_id").alias("first"), F.sum("size").alias("bytes")
+    )
+    per_shard = _bytes_per_shard(groups, total, shards)
+    points = _points(measured, groups, extents, math.ceil(per_shard))
     points = materialize(points.withColumn("shard", F.lit(0)).repartition(tasks_for(spark, rows)))
     # A node is named by its first shard, and ``ends`` has the shard after its last.
     ends = {0: shards}
-    while cuts := _cut_nodes(points, len(dimensions), ends, total / shards):
+    while cuts := _cut_nodes(points, len(dimensions), ends, per_shard):
         for cut in cuts:
             ends[cut.right], ends[cut.shard] = ends[cut.shard], cut.right
         shard = F.when(_key() > F.col("last"), F.col("right")).otherwise(F.col("shard"))
@@ -104,7 +107,10 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, folder: str) -> None:
-    """Write the documents as Parquet to ``<folder>/shard=<n>/``, in the order of their slots."""
+    """Write the documents as Parquet to ``<folder>/shard=<n>/``, in the order of their slots.
+
+    All columns are kept, but for any named ``shard`` or ``slot``, which are replaced.
+    """
     places = assigned.select("doc_id", "shard", "slot")
     placed = identified(docs).drop("shard", "slot").join(places, "doc_id")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
@@ -124,24 +130,42 @@ def _ranges(column: str, axes: int) -> Column:
     return F.array(*[F.array(F.min(value), F.max(value)) for value in values]).alias("ranges")
 
 
-def _points(measured: DataFrame, extents: list[list[float]], heaviest_group: float) -> DataFrame:
-    """The documents with whole ``coordinates`` on a common scale, and a number to break ties."""
-    same_text = ["text_crc32", "size"]
-    groups = measured.groupBy(*same_text).agg(
-        F.min_by("point", "doc_id").alias("group_point"), F.count("*").alias("copies")
-    )
-    grouped = lookup(measured, groups.where(F.col("copies") > 1), same_text, "left")
-    point = F.coalesce("group_point", "point")
+def _bytes_per_shard(groups: DataFrame, total: int, shards: int) -> float:
+    """The mean of the shards that are left when each heavier group has had one for itself."""
+    for (heaviest,) in groups.select("bytes").orderBy(F.desc("bytes")).take(shards):
+        if heaviest * shards > total:
+            total, shards = total - heaviest, shards - 1
+    return max(total / shards, 1)
+
+
+def _points(
+    measured: DataFrame, groups: DataFrame, extents: list[list[float]], heaviest: int
+) -> DataFrame:
+    """The documents with whole ``coordinates`` on a common scale, and a number to break ties.
+
+    Equal texts get the same of both, and the first of them has the ``weight`` of all.
+    """
+    grouped = lookup(measured, groups.where("bytes > size"), _SAME_TEXT, "left")
+    point = F.coalesce("first.point", "point")
 
     def coordinate(axis: int, low: float | None, high: float | None) -> Column:
         share = (point[axis] - (low or 0.0)) / ((high or 0.0) - (low or 0.0) or 1.0)
         return F.coalesce(F.floor(share * (_COORDINATE_STEPS - 1)) + 1, F.lit(0))
 
-    is_heavy = F.col("copies") * F.col("size") > heaviest_group
-    copy = F.when(is_heavy, F.pmod(F.xxhash64("doc_id"), 2**_COPY_BITS)).otherwise(0)
-    tie = F.pmod(F.xxhash64(*same_text), 2**_TIE_BITS).bitwiseXOR(copy)
-    coordinates = F.array(*[coordinate(axis, *ends) for axis, ends in enumerate(extents)])
-    return grouped.select("doc_id", *same_text, coordinates.alias("coordinates"), tie.alias("tie"))
+    of_group = F.least(F.coalesce("bytes", "size"), F.lit(heaviest))
+    return grouped.select(
+        "doc_id",
+        *_SAME_TEXT,
+        F.array(*[coordinate(n, *ends) for n, ends in enumerate(extents)]).alias("coordinates"),
+        F.pmod(F.xxhash64(*_SAME_TEXT), 2**_TIE_BITS).alias("tie"),
+        F.when(F.col("doc_id") > F.col("first.doc_id"), 0).otherwise(of_group).alias("weight"),
+    )
+
+
+def _moments(axes: int) -> Column:
+    """For each axis, the weighted sums of the coordinates and of their squares."""
+    weight, values = F.col("weight").cast(WIDE), [F.col("coordinates")[n] for n in range(axes)]
+    return F.array(*[F.array(F.sum(weight * x), F.sum(weight * (x * x))) for x in values])
 
 
 def _key() -> Column:
@@ -154,11 +178,13 @@ def _cut_nodes(points: DataFrame, axes: int, ends: dict[int, int], per_shard: fl
     middles = {first: (first + end) // 2 for first, end in ends.items() if end - first > 1}
     if not middles:
         return []
-    nodes = points.groupBy("shard").agg(F.sum("size"), _ranges("coordinates", axes))
+    measures = F.sum("weight"), _ranges("coordinates", axes), _moments(axes)
+    nodes = points.groupBy("shard").agg(*measures)
     searches, before = [], 0
-    for shard, size, ranges in sorted(nodes.collect()):
+    for shard, size, ranges, moments in sorted(nodes.collect()):
         if shard in middles:
-            axis = max(range(axes), key=lambda index: ranges[index][1] - ranges[index][0])
+            spreads = [size * int(squares) - int(plain) ** 2 for plain, squares in moments]
+            axis = spreads.index(max(spreads))
             low, high = ranges[axis]
             # Aiming at a share of all bytes keeps the errors of earlier cuts from adding up.
             wanted = min(max(round(middles[shard] * per_shard) - before, 1), size)
@@ -183,7 +209,7 @@ def _narrow(points: DataFrame, searches: list[_Search]) -> list[tuple[_Search, i
         .where("key BETWEEN low AND high")
         .withColumn("bin", F.expr(f"(key - low) div ((high - low) div {_BINS} + 1)"))
         .groupBy("shard", "axis", "wanted", "bin")
-        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("bytes"))
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("weight").alias("bytes"))
     )
     before = F.sum("bytes").over(Window.partitionBy("shard").orderBy("bin")) - F.col("bytes")
     bins = bins.withColumn("wanted", F.col("wanted") - before)

@@ -1,6 +1,9 @@
+import math
+import random
 import zlib
-from collections import defaultdict
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from matchvault.llm import queries
@@ -15,13 +18,30 @@ def assert_balanced(rows: list, texts: dict[int, str | None], shards: int) -> No
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded.items()]
     assert_same_rows([row[:3] for row in rows], expected)
-    mean = sum(row.size for row in rows) / shards
+    assert len({(encoded[row.doc_id], row.shard) for row in rows}) == len(set(encoded.values()))
     assert {row.shard for row in rows} <= set(range(shards))
+    mean = sum(row.size for row in rows) / shards
+    heaviest = max(copies * (len(text) + 1) for text, copies in Counter(encoded.values()).items())
     for shard in range(shards):
         own = [row for row in rows if row.shard == shard]
         assert sorted(row.slot for row in own) == list(range(len(own)))
-        slack = max(*(row.size for row in rows), 0.02 * mean) + 1
-        assert sum(row.size for row in own) == pytest.approx(mean, abs=slack)
+        assert sum(row.size for row in own) == pytest.approx(mean, abs=heaviest + 1)
+
+
+def plain_tree(points: np.ndarray, sizes: np.ndarray, shards: int) -> dict[int, int]:
+    """Each point's leaf in a k-d tree that sorts every node."""
+
+    def split(ids: np.ndarray, first: int, end: int, before: int) -> dict[int, int]:
+        if end - first == 1:
+            return dict.fromkeys(ids.tolist(), first)
+        axis = np.diag(np.cov(points[ids].T, aweights=sizes[ids])).argmax()
+        ids, middle = ids[points[ids, axis].argsort()], (first + end) // 2
+        passed = before + np.cumsum([0, *sizes[ids]])
+        misses = np.abs(passed - round(middle * sizes.sum() / shards))
+        cut = np.flatnonzero(misses == misses.min())[-1]
+        return split(ids[:cut], first, middle, before) | split(ids[cut:], middle, end, passed[cut])
+
+    return split(np.arange(len(points)), 0, shards, 0)
 
 
 def test_job_balances_bytes_and_keeps_equal_texts_together(spark, sample_dir):
@@ -29,18 +49,27 @@ def test_job_balances_bytes_and_keeps_equal_texts_together(spark, sample_dir):
     rows = queries.metadata_shards(spark, sample_dir).collect()
     assert_balanced(rows, texts, 16)
     assert {(row.law, row.grown_shard) for row in rows} == {("bytes", None)}
-    groups = defaultdict(list)
-    for row in rows:
-        groups[texts[row.doc_id]].append(row)
-    for group in groups.values():
-        if sum(row.size for row in group) <= max(row.size for row in rows):
-            assert len({row.shard for row in group}) == 1
 
 
-def test_a_text_that_fills_several_shards_is_split(spark):
-    texts = ["one and the same text"] * 900 + [prose(n % 9, n) for n in range(600)]
+def test_shards_are_the_leaves_of_a_plain_tree(spark):
+    chance = random.Random(0)
+    # On the logarithmic scale each dimension has distinct values from 0 to 1.
+    points = np.array([[0, 999, *chance.sample(range(1, 999), 398)] for _ in range(3)]).T / 999
+    texts = [f"{n} {'x' * chance.randrange(300)}" for n in range(400)]
+    rows = [(n, text, *map(math.expm1, points[n])) for n, text in enumerate(texts)]
+    docs = table(spark, rows, "doc_id long, text string, a double, b double, c double")
+    assigned = assign_shards(docs, ["a", "b", "c"], shards=7).select("doc_id", "shard")
+    sizes = np.array([len(text) + 1 for text in texts])
+    assert dict(assigned.collect()) == plain_tree(points, sizes, 7)
+
+
+def test_a_text_that_outweighs_a_shard_has_one_and_the_others_share_the_rest(spark):
+    texts = ["one and the same text"] * 2000 + [prose(5, n % 100) for n in range(1200)]
     rows = assign_shards(documents(spark, texts), DIMENSIONS, shards=5).collect()
     assert_balanced(rows, dict(enumerate(texts)), 5)
+    *others, _ = sorted(sum(row.size for row in rows if row.shard == shard) for shard in range(5))
+    rest = sum(row.size for row in rows if row.doc_id >= 2000) / 4
+    assert all(0.45 * rest < size < 1.55 * rest for size in others)
 
 
 def test_leaves_of_the_target_size_are_boxes_of_the_metadata(spark):
