@@ -3,8 +3,14 @@
 Tokens are summed per cell, which is a combination of the margins' values. Iterative proportional
 fitting scales the cells' sampling rates to one margin after the other until all are met (Deming and
 Stephan, 1940). Each document is then drawn with the rate of its cell. No text is shuffled.
+
+Where margins nearly coincide, as for sources of one language each, plain sweeps creep. So after
+every third, the logarithms of the rates leap along their course (Varadhan and Roland, 2008).
 """
 
+import itertools
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -14,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchvault.llm.tables import identified
-from matchvault.operators.joins import are_few, broadcast_if_few, lookup
+from matchvault.operators.joins import are_few, broadcast_if_few, lookup, union_all
 from matchvault.session import (
     materialize,
     materialize_as_table,
@@ -22,12 +28,20 @@ from matchvault.session import (
     scratch_folder,
 )
 
-_MAX_SWEEPS = 1000
+# The relative error at which a margin is met, and that from which it is reported as missed.
 _TOLERANCE = 1e-9
-# A rate above 1 draws its whole cell. Targets that contradict each other would raise it for ever.
-_MAX_RATE = 1e12
+_MISSED_BY = 1e-6
+# Margins conflict if their error stays while the probabilities move by less than this part of it.
+_STANDSTILL = 1e-7
+# A last resort for a conflict that never comes to a standstill. What is missed then is reported.
+_MAX_LEAPS = 5000
+_SWEEPS_PER_LEAP = 3
+_LONGEST_LEAP = 0.5
+_LEAST_LEVEL = -600.0
 _DRAW_BITS = 53
 
+_PerCell = np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class Margin:
@@ -50,12 +64,16 @@ def mix_documents(
     """Draw about ``share`` of the tokens of ``(doc_id, n_tokens)``, divided as the margins ask.
 
     The result has these columns and those of the margins for every document, its ``probability``,
-    and whether it is ``selected``. That depends only on the probability, the id and the ``seed``.
+    and whether it is ``selected``. That depends only on the probability, the id and the ``seed``,
+    so equal documents are drawn independently. A draw that ties with the probability fails.
 
     No document is drawn twice, so a value with fewer tokens than its target is taken whole and the
-    others share the rest. If the margins contradict each other, the first prevails. Null is a value
-    like any other, and a null or negative token count is 0. Rows without an id are left out, a
-    repeated id counts once, other columns are ignored, and no rows give none.
+    others share the rest. If the margins contradict each other, the first prevails. A warning is
+    logged then, ``missed_margins`` names those in which a document's value misses its target, and
+    :func:`mixture_report` has the numbers.
+
+    Null is a value like any other, and a null or negative token count is 0. Rows without an id are
+    left out, a repeated id counts once, other columns are ignored, and no rows give none.
     """
     columns = [margin.column for margin in margins]
     tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
@@ -65,12 +83,38 @@ def mix_documents(
     totals = docs.groupBy("_cell").agg(F.sum("n_tokens").alias("supply"))
     totals, count = materialize_counted(totals.withColumn("id", F.monotonically_increasing_id()))
 
-    rated = totals.join(broadcast_if_few(_fitted(totals, count, margins, share), count), "id")
-    rated = broadcast_if_few(rated.select("_cell", "probability"), count * len(margins))
+    fitted = broadcast_if_few(_fitted(totals, count, margins, share), count)
+    rated = broadcast_if_few(totals.join(fitted, "id").drop("id", "supply"), count * len(margins))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _DRAW_BITS) / 2**_DRAW_BITS
     selected = (draw < F.col("probability")).alias("selected")
     drawn = lookup(docs, rated, "_cell")
-    return drawn.select("doc_id", *columns, "n_tokens", "probability", selected)
+    return drawn.select("doc_id", *columns, "n_tokens", "probability", selected, "missed_margins")
+
+
+def mixture_report(mixed: DataFrame, margins: Sequence[Margin], share: float) -> DataFrame:
+    """For each ``margin`` and ``value`` of a result of :func:`mix_documents`, if it was ``met``.
+
+    Beside that stand the tokens of its ``supply`` and ``target``, those ``expected`` by the
+    probabilities, and those that were ``drawn``.
+    """
+    mixed, tokens = materialize(mixed), F.col("n_tokens")
+
+    def of(margin: Margin) -> DataFrame:
+        values = materialize(
+            mixed.groupBy(F.array(F.col(margin.column).cast("string")).alias("key")).agg(
+                F.sum(tokens).alias("supply"),
+                F.sum(tokens * F.col("probability")).alias("expected"),
+                F.sum(tokens * F.col("selected").cast("int")).alias("drawn"),
+            )
+        )
+        return values.withColumn("target", _target(values, margin, share)).select(
+            F.lit(margin.column).alias("margin"),
+            F.col("key")[0].alias("value"),
+            *("supply", "target", "expected", "drawn"),
+            _is_met().alias("met"),
+        )
+
+    return union_all(map(of, margins))
 
 
 def rake(
@@ -83,21 +127,53 @@ def rake(
 
     The supply is a full grid, or a list of cells that have these ``places`` along each axis.
     """
-    places = np.indices(supply.shape) if places is None else places
-    rates = np.full(supply.shape, float(start))
-    for _ in range(_MAX_SWEEPS):
-        before = np.minimum(rates, 1)
-        for place, target in reversed(list(zip(places, targets))):
-            drawn = np.bincount(place.ravel(), (supply * np.minimum(rates, 1)).ravel(), len(target))
-            factor = np.divide(target, drawn, out=np.ones(drawn.shape), where=drawn > 0)
-            rates = np.minimum(rates * factor[place], _MAX_RATE)
-        if np.abs(np.minimum(rates, 1) - before).max(initial=0) < _TOLERANCE:
-            break
-    return np.minimum(rates, 1)
+    axes = list(zip(np.indices(supply.shape) if places is None else places, targets))
+    is_wanted = np.all([target[place] > 0 for place, target in axes], axis=0)
+    supply = supply * is_wanted
+    # A cell's rate is e to the power of its ``level``, which the current sweep moves by ``step``.
+    level, step = np.full(supply.shape, math.log(start or 1)), np.zeros(supply.shape)
+
+    def probability() -> np.ndarray:
+        return np.exp(np.clip(level + step, _LEAST_LEVEL, 0)) * is_wanted
+
+    for leap in itertools.count(1):
+        for _ in range(_SWEEPS_PER_LEAP):
+            level, earlier, step, error = level + step, step, np.zeros(supply.shape), 0
+            for place, target in reversed(axes):
+                drawn = np.bincount(place.ravel(), (supply * probability()).ravel(), len(target))
+                change = np.log(np.divide(target, drawn, out=np.ones(len(target)), where=drawn > 0))
+                step, error = step + change[place], np.abs(change).max(initial=error)
+        free = np.where(step > 0, level + step < 0, probability()) * (supply > 0)
+        movement, weight = np.abs(free * step).max(initial=0), free * supply
+        speed, bend = (weight * earlier**2).sum(), (weight * (step - earlier) ** 2).sum()
+        if not (stride := _stride(leap, error, movement, speed, bend)):
+            return probability()
+        step = _leap(earlier, step, stride)
+
+
+def _stride(leap: int, error: float, movement: float, speed: float, bend: float) -> float:
+    """For how many sweeps the next leap stands, or 0 if the margins are met or in conflict.
+
+    ``movement`` is the greatest step of a cell that is free to move: a cell that is drawn whole
+    cannot rise, and one that has vanished cannot fall. ``speed`` and ``bend`` are the weighted
+    squares of the earlier steps, and of their difference from the last.
+    """
+    if error < _TOLERANCE or movement < _STANDSTILL * error or leap >= _MAX_LEAPS:
+        return 0
+    return max(1, min(math.sqrt(speed / bend) if bend else math.inf, _LONGEST_LEAP / movement))
+
+
+def _leap(earlier: _PerCell, step: _PerCell, stride: float) -> _PerCell:
+    """What replaces the last ``step``. With a stride of 1, that is the step itself."""
+    return (2 * stride - 1) * earlier + stride**2 * (step - earlier)
+
+
+def _is_met() -> Column:
+    return F.abs(F.col("expected") - F.col("target")) <= _MISSED_BY * F.col("target")
 
 
 def _fitted(totals: DataFrame, count: int, margins: Sequence[Margin], share: float) -> DataFrame:
-    """The ``(id, probability)`` of all cells. Their ``count`` decides only where they are raked."""
+    """Each cell's ``(id, probability, missed_margins)``. Their ``count`` decides where to rake."""
     cells, sizes = totals, []
     for axis, margin in enumerate(margins):
         # In an array, null joins like any other value.
@@ -110,8 +186,25 @@ def _fitted(totals: DataFrame, count: int, margins: Sequence[Margin], share: flo
         sizes.append(size)
     cells = cells.drop("_cell")
     if are_few(count * len(cells.columns)):
-        return _rake_in_memory(cells, len(margins), share)
-    return _rake_as_table(cells, sizes, share)
+        return _with_misses(_rake_in_memory(cells, len(margins), share), margins)
+    return _with_misses(_rake_as_table(cells, sizes, share), margins)
+
+
+def _with_misses(raked: DataFrame, margins: Sequence[Margin]) -> DataFrame:
+    def along(axis: int, margin: Margin) -> Column:
+        own = [F.col(f"{name}_{axis}").alias(name) for name in ("value", "target")]
+        return F.struct(F.lit(margin.column).alias("margin"), *own)
+
+    by_margin = raked.select("*", F.inline(F.array(*itertools.starmap(along, enumerate(margins)))))
+    expected = F.sum(F.col("supply") * F.col("probability")).alias("expected")
+    values = by_margin.groupBy("margin", "value", "target").agg(expected)
+    missed, misses = materialize_counted(values.where(~_is_met()))
+    if not misses:
+        return raked.select("id", "probability", F.lit("").alias("missed_margins"))
+    logging.getLogger(__name__).warning("the margins conflict, so %d targets are missed", misses)
+    marked = lookup(by_margin, broadcast_if_few(missed, misses), ["margin", "value"], "left")
+    names = F.sort_array(F.collect_list(F.when(F.col("expected").isNotNull(), F.col("margin"))))
+    return marked.groupBy("id", "probability").agg(F.array_join(names, ",").alias("missed_margins"))
 
 
 def _target(values: DataFrame, margin: Margin, share: float) -> Column:
@@ -152,29 +245,42 @@ def _rake_in_memory(cells: DataFrame, axes: int, start: float) -> DataFrame:
         targets.append(table[f"target_{axis}"].to_numpy()[first])
         places.append(place)
     rates = rake(table["supply"].to_numpy(), targets, start, places)
-    rated = table.select(["id"]).append_column("probability", [rates])
-    return cells.sparkSession.createDataFrame(rated)
+    return cells.sparkSession.createDataFrame(table.append_column("probability", [rates]))
 
 
 def _rake_as_table(cells: DataFrame, sizes: Sequence[int], start: float) -> DataFrame:
     """The sweeps of :func:`rake` for any number of cells, along margins of ``sizes`` values."""
-    probability, drawn = F.least("rate", F.lit(1.0)), F.col("drawn")
+    supply, level, earlier, step = map(F.col, ("supply", "level", "earlier", "step"))
+    is_wanted = F.array_min(F.array(*[f"target_{axis}" for axis in range(len(sizes))])) > 0
+    clipped = F.least(F.greatest(level + step, F.lit(_LEAST_LEVEL)), F.lit(0.0))
+    probability = F.when(is_wanted, F.exp(clipped)).otherwise(0.0)
+    can_rise = (level + step < 0).cast("double")
+    free = F.when(is_wanted & (supply > 0), F.when(step > 0, can_rise).otherwise(probability))
+    speed, bend = (F.sum(free * supply * change**2) for change in (earlier, step - earlier))
+
+    def swept(cells: DataFrame, scratch: str) -> DataFrame:
+        nothing = F.lit(0.0)
+        cells = cells.withColumns(
+            {"level": level + step, "earlier": step, "step": nothing, "error": nothing}
+        )
+        for axis, size in reversed(list(enumerate(sizes))):
+            shortfall = F.try_divide(F.max(f"target_{axis}"), F.sum(supply * probability))
+            change = F.zeroifnull(F.log(shortfall)).alias("change")
+            changes = materialize_as_table(cells.groupBy(f"value_{axis}").agg(change), scratch)
+            moved = {"step": step + F.col("change"), "error": F.greatest("error", F.abs("change"))}
+            cells = lookup(cells, broadcast_if_few(changes, size), f"value_{axis}")
+            cells = cells.withColumns(moved).drop("change")
+        return materialize_as_table(cells, scratch)
+
+    first_level = F.lit(math.log(start or 1))
+    cells = materialize(cells.withColumns({"level": first_level, "step": F.lit(0.0)}))
     with ExitStack() as folders:
-        scratch = folders.enter_context(scratch_folder(cells.sparkSession))
-        cells = materialize_as_table(cells.withColumn("rate", F.lit(float(start))), scratch)
-        for _ in range(_MAX_SWEEPS):
-            cells = cells.withColumn("before", probability)
-            # The folder of the previous sweep goes as soon as this one is stored.
-            with folders.pop_all():
-                scratch = folders.enter_context(scratch_folder(cells.sparkSession))
-                for axis, size in reversed(list(enumerate(sizes))):
-                    value, target = f"value_{axis}", F.col(f"target_{axis}")
-                    tokens = F.sum(F.col("supply") * probability).alias("drawn")
-                    sums = broadcast_if_few(cells.groupBy(value).agg(tokens), size)
-                    factor = F.when(drawn > 0, target / drawn).otherwise(1.0)
-                    rate = F.least(F.col("rate") * factor, F.lit(_MAX_RATE))
-                    scaled = lookup(cells, sums, value).withColumn("rate", rate).drop("drawn")
-                    cells = materialize_as_table(scaled, scratch)
-            if not cells.where(F.abs(probability - F.col("before")) >= _TOLERANCE).count():
-                break
-        return materialize(cells.select("id", probability.alias("probability")))
+        for leap in itertools.count(1):
+            for _ in range(_SWEEPS_PER_LEAP):
+                # The folder of the previous sweep goes as soon as this one is stored.
+                with folders.pop_all():
+                    cells = swept(cells, folders.enter_context(scratch_folder(cells.sparkSession)))
+            measures = cells.agg(F.max("error"), F.max(F.abs(free * step)), speed, bend).first()
+            if not (stride := _stride(leap, *(measure or 0 for measure in measures))):
+                return materialize(cells.withColumn("probability", probability))
+            cells = cells.withColumn("step", _leap(earlier, step, stride))

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from matchvault.llm import queries
-from matchvault.llm.mixing import Margin, mix_documents, rake
+from matchvault.llm.mixing import Margin, mix_documents, mixture_report, rake
 from matchvault.llm.topics import describe_texts
 from matchvault.operators import joins
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, untidy
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpora import ODD_TEXTS, documents, table, untidy
 
 
 @pytest.fixture
@@ -72,6 +72,29 @@ def test_raking_meets_the_margins_and_keeps_the_odds():
     assert rates[0, 0] * rates[1, 1] == pytest.approx(rates[0, 1] * rates[1, 0])
 
 
+def test_nearly_monolingual_sources_meet_their_margins():
+    supply = np.array([[1e9, 1e3], [1e3, 1e9]])
+    rates = np.outer([1, 1.5], [0.3, 0.2])
+    targets = [(supply * rates).sum(axis=1), (supply * rates).sum(axis=0)]
+    np.testing.assert_allclose(rake(supply, targets, 0.3), rates, rtol=0.01)
+
+
+def test_margins_in_conflict_are_reported(spark, any_plan, caplog):
+    rows = [(n, "ab"[n % 2], ("en", "de")[n % 2], 10) for n in range(100)]
+    docs = table(spark, rows, "doc_id long, source string, lang string, n_tokens long")
+    margins = [Margin("source", {"a": 3, "b": 1}), Margin("lang", {"en": 1, "de": 1})]
+    mixed = mix_documents(docs, margins, 0.4)
+    assert rows_of(mixed.select("missed_margins").distinct()) == [("lang",)]
+    assert "2 targets are missed" in caplog.text
+    expected = [
+        ("lang", "de", 500, 200.0, 100.0, False),
+        ("lang", "en", 500, 200.0, 300.0, False),
+        ("source", "a", 500, 300.0, 300.0, True),
+        ("source", "b", 500, 100.0, 100.0, True),
+    ]
+    assert_same_rows(mixture_report(mixed, margins, 0.4).drop("drawn"), expected)
+
+
 def test_sample_meets_all_three_targets(spark, skewed):
     margins = [
         Margin("source", {"web": 0.3, "books": 0.45, None: 0.25}),
@@ -80,6 +103,7 @@ def test_sample_meets_all_three_targets(spark, skewed):
     ]
     rows = mix_documents(skewed, margins, 0.4).collect()
     assert len(rows) == 40_000 and max(row.probability for row in rows) == 1
+    assert {row.missed_margins for row in rows} == {""}
     drawn, total = (tokens_by(rows, "lang", weight).total() for weight in ("probability", None))
     assert drawn == pytest.approx(0.4 * total)
     for margin in margins:
