@@ -3,19 +3,27 @@
 For every digest ever seen, RocksDB keeps the id of the first document that had it and where that
 document lies: its file and row. Texts never enter the state, and no watermark expires it. When a
 digest comes again, both texts are read from where they lie and compared byte for byte.
+
+The state and the ledger both need every digest. So a first stream without state hashes the texts
+once and stores the digests, and the stream with the state follows those.
 """
 
 import posixpath
+import re
 from collections.abc import Callable
 from contextlib import nullcontext
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from matchvault.llm.tables import identified
 from matchvault.operators.joins import broadcast_if_few, lookup
 from matchvault.session import materialize, scratch_folder, session_settings
+from matchvault.sources.tables import stream_parquet
+from matchvault.storage.files import qualified_path
 from matchvault.storage.table import Table
 from matchvault.streaming.runner import CATCH_UP, STATE_ON_DISK, Pace
 
@@ -26,6 +34,8 @@ _DOCUMENTS = "doc_id long, text string"
 _LEDGER = "doc_id long, digest binary, first_id long, own_text string"
 # A stream that works off a few large batches has no use for a store that stays open after one.
 _CATCHING_UP = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+# How often a stream that never ends makes sure that texts are still being hashed.
+_WATCH_SECONDS = 10
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -43,9 +53,9 @@ def sha256(text: Column) -> Column:
 
 
 class DedupStream:
-    """Groups the documents of a growing Parquet table by their normalised text.
+    """Groups the documents of a growing Parquet table, of any layout, by their normalised text.
 
-    ``folder`` holds the stream's checkpoint, with the state, and a ledger of one row per document.
+    ``folder`` holds the checkpoints, with the state, and a ledger of one row per document.
     A run that dies can be started again, and repeats or loses nothing. The files of the source must
     stay as they are, because the state points into them.
     """
@@ -60,31 +70,27 @@ class DedupStream:
     ):
         self._spark = spark
         self._source = source.rstrip("/")
-        self._checkpoint = f"{folder}/checkpoint"
+        self._folder = folder
         self.ledger = Table(spark, f"{folder}/ledger", _LEDGER)
         self._text = normalise(F.coalesce("text", F.lit("")))
         self._digest = digest
 
     def run(self, pace: Pace = CATCH_UP) -> None:
         """Take in the source's new files."""
-        # The file source takes a plain path to be a folder, but lets a pattern match a single file.
-        parent, name = posixpath.split(self._source)
-        stream = self._spark.readStream.schema(_DOCUMENTS).options(**pace.batch_limit)
-        documents = stream.parquet(f"{parent}/{{{name}}}").where(F.col("doc_id").isNotNull())
-        # Both branches below read this one shuffle, so that texts are read and hashed once.
-        arrivals = documents.select(
+        documents = stream_parquet(self._spark, self._source, _DOCUMENTS, **pace.batch_limit)
+        digests = documents.where(F.col("doc_id").isNotNull()).select(
             self._digest(self._text).alias("digest"), "doc_id", _place()
-        ).repartition("place")
-        first_seen = F.min(F.struct("batch_time", "doc_id", "place")).alias("first")
-        timed = arrivals.withColumn("batch_time", F.current_timestamp())
-        state = timed.groupBy("digest").agg(first_seen)
-        events = arrivals.withColumn("is_state", F.lit(False)).union(
-            state.select("digest", "first.doc_id", "first.place", F.lit(True))
         )
-        settings = STATE_ON_DISK | (_CATCHING_UP if pace.every_seconds is None else {})
-        with session_settings(self._spark, settings):
-            query = pace.start(events, self._settle, self._checkpoint, "update")
-        query.awaitTermination()
+        hashing = pace.triggered(digests.writeStream).start(
+            f"{self._folder}/digests", "parquet", checkpointLocation=f"{self._folder}/hashing"
+        )
+        try:
+            if pace.every_seconds is None:
+                hashing.awaitTermination()
+            stored = f"{self._folder}/digests", digests.schema.toNullable().toDDL()
+            self._follow(stream_parquet(self._spark, *stored, **pace.batch_limit), pace, hashing)
+        finally:
+            hashing.stop()
 
     def groups(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, digest)`` for every document taken in so far.
@@ -105,6 +111,23 @@ class DedupStream:
             "doc_id", "keep_id", "group_size", kept, "text.digest"
         )
 
+    def _follow(self, arrivals: DataFrame, pace: Pace, hashing: StreamingQuery) -> None:
+        first_seen = F.min(F.struct("batch_time", "doc_id", "place")).alias("first")
+        timed = arrivals.withColumn("batch_time", F.current_timestamp())
+        state = timed.groupBy("digest").agg(first_seen)
+        events = arrivals.withColumn("is_state", F.lit(False)).union(
+            state.select("digest", "first.doc_id", "first.place", F.lit(True))
+        )
+        settings = STATE_ON_DISK | (_CATCHING_UP if pace.every_seconds is None else {})
+        with session_settings(self._spark, settings):
+            query = pace.start(events, self._settle, f"{self._folder}/checkpoint", "update")
+        try:
+            while not query.awaitTermination(_WATCH_SECONDS):
+                if failure := hashing.exception():
+                    raise failure
+        finally:
+            query.stop()
+
     def _settle(self, events: DataFrame, batch: int) -> None:
         """Enter a batch's documents in the ledger, given with the state of their digests."""
         with scratch_folder(self._spark) as scratch:
@@ -131,8 +154,10 @@ class DedupStream:
         places = materialize(places.distinct())
         per_file = dict(places.groupBy("place.file").count().collect())
         rows = self._spark.read.schema(_DOCUMENTS).parquet(*map(unquote, per_file))
-        wanted = broadcast_if_few(places, sum(per_file.values()))
-        found = rows.select(_place(), "text").join(wanted, "place", "left_semi")
+        # A hash is far narrower than a place, and a text too many does no harm.
+        hashed = F.xxhash64("place").alias("hash")
+        wanted = broadcast_if_few(places.select(hashed), sum(per_file.values()))
+        found = rows.select(_place(), "text").select("*", hashed).join(wanted, "hash", "left_semi")
         return materialize(found.select("place", self._text.alias("text")))
 
 
@@ -145,12 +170,35 @@ def duplicate_groups_in(spark: SparkSession, source: str, state: str | None = No
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """The same for any rows of ``(doc_id, text)``, which are first stored to give them places."""
+    """The same for any rows of ``(doc_id, text)``.
+
+    The state points into files, so rows that are not simply those of a folder are first stored.
+    """
+    if source := _folder_of(docs):
+        return duplicate_groups_in(docs.sparkSession, source)
     with scratch_folder(docs.sparkSession) as folder:
         docs.select(docs["doc_id"].cast("long"), "text").write.parquet(f"{folder}/documents")
         return duplicate_groups_in(docs.sparkSession, f"{folder}/documents")
 
 
+def _folder_of(docs: DataFrame) -> str | None:
+    """The flat Parquet folder of which these are all rows, or all with an id."""
+    spark, files = docs.sparkSession, set(docs.inputFiles())
+    folders = {unquote(posixpath.dirname(file)) for file in files}
+    is_parquet = all(file.endswith(".parquet") for file in files)
+    if len(folders) != 1 or not is_parquet or dict(docs.dtypes)["doc_id"] != "bigint":
+        return None
+    (folder,) = folders
+    read = partial(spark.read.load, format="parquet", schema=docs.schema)
+    # Plans are equal only if they spell the folder alike, which may be without its scheme.
+    spellings = {folder, re.sub(r"\A\w+://[^/]*", "", folder)}
+    place = qualified_path(spark, folder)
+    tables = [read(path) for path in spellings if qualified_path(spark, path) == place]
+    tables += [table.where(F.col("doc_id").isNotNull()) for table in tables]
+    has_no_more = set(read(folder, recursiveFileLookup=True).inputFiles()) == files
+    return folder if has_no_more and any(map(docs.sameSemantics, tables)) else None
+
+
 def _place() -> Column:
     # Streams and batch reads spell a local path with different numbers of slashes.
     file = F.regexp_replace("_metadata.file_path", r"\Afile:/+", "file:/").alias("file")

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from matchvault.llm import queries
+from matchvault.llm import exact_dedup, queries
 from matchvault.llm.exact_dedup import DedupStream, duplicate_groups
+from matchvault.llm.tables import identified
 from matchvault.storage.table import Table
 from matchvault.streaming.runner import Pace
 from tests.comparing import assert_same_rows
@@ -39,7 +40,8 @@ def source(tmp_path):
 
 def arrive(source, number: int) -> None:
     rows = arrow_table(BATCHES[number], "doc_id long, text string")
-    pq.write_table(rows, source / f"{number}.parquet")
+    (partition := source / f"crawl={number}").mkdir()
+    pq.write_table(rows, partition / "part.parquet")
 
 
 def test_odd_documents(spark):
@@ -48,6 +50,16 @@ def test_odd_documents(spark):
     assert_same_rows(result, brute_force(list(enumerate(texts))))
 
 
+def test_only_rows_that_are_not_a_whole_folder_are_copied(spark, out, monkeypatch):
+    sources = []
+    monkeypatch.setattr(exact_dedup, "duplicate_groups_in", lambda _, path: sources.append(path))
+    documents(spark, ["a", "b", "A"]).write.parquet(out)
+    stored = spark.read.parquet(out)
+    for docs in (stored, identified(stored), stored.where("doc_id > 0"), stored.fillna("text")):
+        duplicate_groups(docs)
+    assert [source.endswith(out) for source in sources] == [True, True, False, False]
+
+
 def test_no_documents(spark):
     assert duplicate_groups(documents(spark, [])).collect() == []
 
