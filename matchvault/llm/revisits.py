@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchvault.llm.tables import identified, without_ids
 from matchvault.llm.warc import base32_of_sha1, write_records
+from matchvault.operators.id_sets import LOWEST_ID
 from matchvault.operators.joins import lookup
 from matchvault.session import materialize
 
@@ -84,13 +85,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``payload_digest`` and ``payload`` of the full payload. ``refers_to`` is the response's
     ``page_id`` for a revisit, and null otherwise. If the archive lacks the response, a revisit
     keeps its digest and has nulls for the rest.
+
+    The records of other tools have no page ids. Each gets a negative one of its own, and keeps its
+    ``WARC-Record-ID`` as ``record_id``.
     """
     header, kind = F.col("headers").getItem, F.col("record_type")
     claimed = F.substring_index(header("warc-payload-digest"), ":", -1)
     is_revisit = header("warc-type") == "revisit"
+    unused_id = F.monotonically_increasing_id() + LOWEST_ID
     captures = materialize(
         records.select(
-            header(PAGE_ID.lower()).try_cast("long").alias("page_id"),
+            F.coalesce(header(PAGE_ID.lower()).try_cast("long"), unused_id).alias("page_id"),
+            header("warc-record-id").alias("record_id"),
             header("warc-target-uri").alias("url"),
             header("warc-type").alias("record_type"),
             F.when(is_revisit, claimed).otherwise(F.col("payload_digest")).alias("payload_digest"),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchvault.storage.files import arrow_uri
+from matchvault.storage.files import arrow_uri, qualified_path
 from matchvault.storage.table import NEVER_WRITTEN, Table
 
 _MANIFEST = "file string, records long"
@@ -86,7 +86,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     ``payload_bytes`` and ``payload_digest`` are measured on the ``payload`` that the record holds
     after any HTTP headers. Without ``payloads``, that column is null. A damaged file is an error.
-    Of a folder that some other tool wrote, all files ``*.warc.gz`` are read.
+    Of a folder that some other tool wrote, all files ``*.warc.gz`` at any depth are read.
     """
     uri, files = arrow_uri(spark, folder), _files(spark, folder)
 
@@ -135,8 +135,10 @@ def _digest(content: bytes) -> str:
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     if (manifest := _manifest(spark, folder)).version != NEVER_WRITTEN:
         return manifest.read()
-    found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz")
-    return found.select(F.substring_index("path", "/", -1).alias("file"))
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    found = reader.load(folder, "binaryFile")
+    below = len(qualified_path(spark, folder).rstrip("/")) + 2
+    return found.select(F.substr("path", F.lit(below)).alias("file"))
 
 
 def _manifest(spark: SparkSession, folder: str) -> Table:

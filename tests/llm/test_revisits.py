@@ -73,6 +73,21 @@ def test_files_of_another_tool_are_found_without_a_manifest(spark, tmp_path):
     assert [row.payload for row in read_records(spark, str(tmp_path)).collect()] == [b"hi"] * 2
 
 
+def test_a_nested_archive_of_another_tool_keeps_every_capture(spark, tmp_path, out):
+    captures = [(f"http://a.example/{n % 7}", b"page %d" % (n % 3)) for n in range(8)]
+    for n, (url, payload) in enumerate(captures):
+        head = f"WARC-Type: response\r\nWARC-Target-URI: {url}\r\nContent-Length: {len(payload)}"
+        folder = tmp_path / "a crawl" / ("", "2024/ü 1")[n % 2]
+        folder.mkdir(parents=True, exist_ok=True)
+        with (folder / "part.warc.gz").open("ab") as file:
+            record = f"WARC/1.0\r\n{head}\r\n\r\n{payload.decode()}\r\n\r\n"
+            file.write(gzip.compress(record.encode()))
+    write_deduplicated(resolve_revisits(read_records(spark, str(tmp_path / "a crawl"))), out)
+    rows = resolve_revisits(read_records(spark, out)).collect()
+    assert sorted((row.url, row.payload) for row in rows) == sorted(captures)
+    assert [row.record_type for row in rows].count("response") == 3
+
+
 def test_no_pages(spark, out):
     write_deduplicated(table(spark, [], PAGES), out)
     assert resolve_revisits(read_records(spark, out)).collect() == []
