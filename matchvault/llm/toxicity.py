@@ -21,6 +21,10 @@ from matchvault.session import materialize
 
 DEFAULT_THRESHOLD = 0.3
 _THRESHOLD_STEPS = 100
+# One in so many labels is kept from the network, to calibrate the thresholds on.
+_CALIBRATION_FOLDS = 8
+# With fewer toxic texts than this in that fold, a language keeps the default threshold.
+_LEAST_TOXIC = 10
 _CHUNK_ROWS = 4096
 _SAMPLE_PARTS = 8
 
@@ -38,6 +42,11 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def is_for_calibration(doc_id: Column) -> Column:
+    """Whether a document's label sets thresholds. The network is too sure of those it has seen."""
+    return F.pmod(F.hash(doc_id.cast("long")), _CALIBRATION_FOLDS) == 0
+
+
 def screen_documents(
     docs: DataFrame,
     labels: DataFrame,
@@ -46,9 +55,11 @@ def screen_documents(
 ) -> DataFrame:
     """``(doc_id, lang, score, threshold, rejected)`` for each row of ``(doc_id, text, lang)``.
 
-    ``labels`` has the ``(doc_id, toxic)`` to learn from. Null labels are ignored, and a document
-    with several is toxic if any says so. Null and empty texts get the score of a text without known
-    words. If the sample lacks toxic or clean texts, nothing can be learnt and all scores are 0.
+    ``labels`` has the ``(doc_id, toxic)`` to learn from, of which one fold sets the thresholds.
+    Null labels are ignored, and a document with several is toxic if any says so. Null and empty
+    texts get the score of a text without known words. If the sample lacks toxic or clean texts,
+    nothing can be learnt and all scores are 0.
+
     Rows are scored as they come, also repeated ones and those without an id. A null language is a
     language of its own, and a score that ties with the threshold is rejected. Texts of any length
     are read in full, other columns are ignored, and no rows give none.
@@ -56,10 +67,13 @@ def screen_documents(
     docs = docs.select(docs["doc_id"].cast("long"), "text", docs["lang"].cast("string"))
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    scored = materialize(score_documents(docs, fit_classifier(docs, known, sample, training)))
+    in_fold = is_for_calibration(F.col("doc_id"))
+    net = fit_classifier(docs, known.where(~in_fold), sample, training)
+    scored = materialize(score_documents(docs, net))
 
     language = F.struct("lang").alias("language")
-    thresholds = calibrate(scored.join(known, "doc_id")).select(language, "threshold")
+    unseen = scored.join(known.where(in_fold), "doc_id")
+    thresholds = calibrate(unseen, _LEAST_TOXIC).select(language, "threshold")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return lookup(scored.select("*", language), thresholds, "language", "left").select(
         *scored.columns,
@@ -108,11 +122,11 @@ def score_documents(docs: DataFrame, net: ConvNet | None) -> DataFrame:
     return map_texts(docs.drop("score"), score, unscored.schema.toNullable())
 
 
-def calibrate(labelled: DataFrame) -> DataFrame:
+def calibrate(labelled: DataFrame, least_toxic: int = 1) -> DataFrame:
     """From all rows of ``(lang, score, toxic)``, each language's ``threshold`` of best F1.
 
     Thresholds are whole percents. Among equally good ones the nearest to the default is taken, and
-    a language without both toxic and clean rows gets none.
+    a language without clean rows or with fewer than ``least_toxic`` toxic ones gets none.
     """
     step, toxic = F.col("step"), F.col("toxic")
     counts = labelled.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin")).agg(
@@ -121,7 +135,7 @@ def calibrate(labelled: DataFrame) -> DataFrame:
     steps = F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)))
     is_above = (F.col("bin") >= step).cast("long")
     caught, mistaken = F.sum(is_above * toxic), F.sum(is_above * F.col("clean"))
-    has_both = (F.sum(toxic) > 0) & (F.sum("clean") > 0)
+    has_both = (F.sum(toxic) >= least_toxic) & (F.sum("clean") > 0)
     f1 = F.when(has_both, 2 * caught / (caught + mistaken + F.sum(toxic))).alias("f1")
     threshold = step / _THRESHOLD_STEPS
     best_first = Window.partitionBy("lang").orderBy(

@@ -4,8 +4,9 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from matchvault.llm import queries
+from matchvault.llm import convnet, queries, toxicity
 from matchvault.llm.convnet import ConvNet, Training, word_features
 from matchvault.llm.toxicity import SampleSize, calibrate, screen_documents
 from tests.comparing import assert_same_rows
@@ -36,6 +37,61 @@ def test_wide_filters_learn_a_phrase_of_harmless_words():
     assert ((net.scores(features[1000:]) > 0.5) == labels[1000:]).mean() > 0.95
 
 
+def plain_score(net: ConvNet, features: np.ndarray) -> float:
+    """The forward pass word by word and window by window."""
+    known = dict(zip(net.hashes.tolist()[1:], net.embeddings[1:]))
+    vectors = [sum(known.get(part, net.embeddings[0]) for part in w) for w in features.tolist()]
+    width = net.filters.shape[1]
+    padded = np.array(vectors + [net.embeddings[0]] * width)
+    logit = net.intercept[0]
+    for taps, bias, weight in zip(net.filters, net.biases, net.weights):
+        responses = [(padded[at : at + width] * taps).sum() for at in range(len(vectors) + 1)]
+        logit += weight * max(max(responses) + bias, 0)
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_and_gradients_equal_those_of_a_plain_forward_pass(monkeypatch):
+    texts, known = labelled_texts(60)
+    features, labels = word_features(pa.array(texts)), np.array(known, float)[:, 1]
+    net = ConvNet.fit(features, labels, Training(min_steps=5))
+    for name in ("embeddings", "filters", "biases", "weights", "intercept"):
+        setattr(net, name, getattr(net, name).astype(np.float64))
+    monkeypatch.setattr(convnet, "_WORDS_PER_PASS", 7)
+    tried = features[:5] + word_features(pa.array(["", "unseen", INSULTS[0]]))
+    np.testing.assert_allclose(net.scores(tried), [plain_score(net, text) for text in tried])
+
+    def loss() -> float:
+        scores = np.array([plain_score(net, text) for text in features[:5]])
+        return -np.log(np.where(labels[:5], scores, 1 - scores)).sum()
+
+    peaks = np.stack([net._peaks(net._rows(text)) for text in features[:5]])
+    by_word, by_dense = net._gradients(peaks, labels[:5])
+    by_embedding = np.zeros(net.embeddings.shape)
+    np.add.at(by_embedding, peaks, by_word[..., None, :])
+    parameters = net.embeddings[1:], net.filters, net.biases, net.weights, net.intercept
+    for values, gradient in zip(parameters, [by_embedding[1:], *by_dense]):
+        # The taps beyond a filter's width are zero, and no parameters.
+        nudge = np.random.default_rng(0).normal(0, 1e-8, values.shape) * (values != 0)
+        before = loss()
+        values += nudge
+        assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+
+
+def test_thresholds_come_from_unseen_labels_and_a_tie_is_rejected(spark, monkeypatch):
+    docs = spark.range(400).selectExpr("id AS doc_id", "'text' AS text", "'en' AS lang")
+    in_fold, is_toxic = toxicity.is_for_calibration(F.col("doc_id")), F.col("doc_id") % 2 == 0
+    fitted = []
+    # Made-up scores, whose best threshold would be 0.3 on the other labels and is 0.25 on the fold.
+    if_toxic, if_clean = F.when(in_fold, 0.25).otherwise(0.9), F.when(in_fold, 0.1).otherwise(0.27)
+    scored = docs.withColumn("score", F.when(is_toxic, if_toxic).otherwise(if_clean))
+    monkeypatch.setattr(toxicity, "fit_classifier", lambda _, known, *more: fitted.append(known))
+    monkeypatch.setattr(toxicity, "score_documents", lambda *_: scored)
+    screened = screen_documents(docs, docs.withColumn("toxic", is_toxic))
+    assert fitted[0].where(in_fold).isEmpty()
+    verdicts = screened.where(in_fold).select("score", "threshold", "rejected").distinct()
+    assert_same_rows(verdicts, [(0.1, 0.25, False), (0.25, 0.25, True)])
+
+
 def test_whole_texts_are_read_and_odd_rows_scored(spark):
     texts, labels = labelled_texts(300)
     insult_at_the_end = f"{prose(50_000, 1, vocabulary=200)} {INSULTS[0].upper()}!"
