@@ -69,7 +69,7 @@ def quantize(embeddings: DataFrame, dimensions: int, scale: float) -> DataFrame:
 
 
 def seed_centroids(points: DataFrame, clusters: int, seed: int) -> list[list[int]]:
-    """The points with the least SHA-256 of ``<seed>:<vec_id>``, in that order; all if they are few."""
+    """So many points, or all if they are fewer, by rising SHA-256 of ``<seed>:<vec_id>``."""
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     return [row.point for row in points.orderBy(draw).take(clusters)]
 

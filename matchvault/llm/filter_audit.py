@@ -1,4 +1,4 @@
-"""What each filter of a cleaning pipeline removes, repeats and costs, in every order of the filters.
+"""What each filter of a cleaning pipeline removes, repeats and costs, in every order of them.
 
 The texts are read once, to store the ids that fail each filter. All else is joins of ids. Which
 documents reach a step depends only on the set of filters before it, its *prefix*, and not on their
@@ -31,7 +31,7 @@ _STEP = "filter_order string, step int, filter string, bit long, prefix long"
 
 
 class Repeats(NamedTuple):
-    """A filter that fails each document whose ``key`` a smaller id has too. Null repeats nothing."""
+    """A filter that fails each document whose ``key``, unless null, a smaller id has too."""
 
     key: Column
 
@@ -89,7 +89,8 @@ def store_failures(
         test = f"test_{number}"
         if not isinstance(filters[name], Repeats):
             return stored(f"failing/{name}", judged.where(test).select("doc_id"))
-        groups = judged.groupBy(test).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+        first, size = F.min("doc_id").alias("first"), F.count("*").alias("size")
+        groups = judged.groupBy(test).agg(first, size)
         copies = lookup(judged.select("doc_id", test), groups.where("size > 1"), test)
         return stored(f"failing/{name}", copies.where("doc_id > first").select("doc_id"))
 
@@ -122,7 +123,8 @@ def audit_orders(
     bits = {name: 1 << number for number, name in enumerate(failures.ids)}
     steps = _steps(bits, permutations(bits) if orders is None else orders, separator)
     everything = sum(bits.values())
-    prefixes = {step["prefix"] for step in steps} | {everything - bit for bit in (0, *bits.values())}
+    all_but_one = [everything - bit for bit in bits.values()]
+    prefixes = {everything, *all_but_one, *(step["prefix"] for step in steps)}
     counts = materialize(_prefix_counts(failures, labels, bits, sorted(prefixes)))
 
     kept = counts.where("bit = 0").selectExpr("part", "prefix AS applied", "kept")
@@ -159,9 +161,12 @@ def _steps(bits: Mapping[str, int], orders: Iterable[Sequence[str]], separator:
 
 
 def _prefix_counts(
-    failures: Failures, labels: Mapping[str, DataFrame], bits: Mapping[str, int], prefixes: list[int]
+    failures: Failures,
+    labels: Mapping[str, DataFrame],
+    bits: Mapping[str, int],
+    prefixes: list[int],
 ) -> DataFrame:
-    """Per ``part`` and ``prefix``: what is ``kept`` under the ``bit`` 0, and the rest under a filter's."""
+    """The counts per ``part``, ``prefix`` and the next filter's ``bit``, 0 for what is ``kept``."""
     tasks = tasks_for(failures.documents.sparkSession, failures.documents.count() * len(bits))
 
     def by_id(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ bit-sliced: a slot holds one bit per language. The AND of an n-gram's slots is t
 all languages that contain it. The bits of each language are counted over the whole text, the hits
 that its filter gives by chance are taken off, and the most hits decide.
 
-Spark counts the n-grams and sets the bits. The filters are broadcast, and predicting shuffles nothing.
+Spark counts the n-grams and sets the bits. Predicting broadcasts the filters and shuffles nothing.
 """
 
 from collections.abc import Iterator, Sequence

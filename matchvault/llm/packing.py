@@ -89,8 +89,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     A piece is identified by ``doc_id`` and ``start``, and has a ``length`` from 1 to ``capacity``.
-    Its other columns are passed on. Among pieces of one length a hash of their identity decides,
-    so the result does not depend on the order or partitioning of the input.
+    Its other columns are passed on, but for any of these two names, which are replaced. Among
+    pieces of one length a hash of their identity decides, so the result does not depend on the
+    order or partitioning of the input.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     length = F.col("length")
@@ -111,14 +112,19 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per sequence of packed pieces: its padded ``ids``, and its pieces' ``lengths``."""
+    """One row per sequence of packed pieces: its padded ``ids``, and its pieces' ``lengths``.
+
+    A sequence whose length is a power of two is left as it is.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     filled = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     padding = F.lit(np.array([pad_id], _ID).tobytes())
-    return packed.groupBy("sequence_id").agg(in_order).select(
+    used = F.sum("length")
+    size = F.when(F.bit_count(used) == 1, used).otherwise(capacity).cast("int") * _ID.itemsize
+    return packed.groupBy("sequence_id").agg(in_order, size.alias("size")).select(
         "sequence_id",
         F.col("pieces.length").alias("lengths"),
-        F.rpad(filled, capacity * _ID.itemsize, padding).alias("ids"),
+        F.rpad(filled, F.col("size"), padding).alias("ids"),
     )
 
 

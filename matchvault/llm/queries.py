@@ -249,7 +249,8 @@ def embedding_clusters(
         "cluster",
         F.col("inertia").alias("cluster_inertia"),
         F.lit(total).cast("long").alias("inertia"),
-        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+        F.sha2(F.concat_ws(",", "centroid"), 256).alias("centroid_sha256"),
     )
     members = found.members.drop("compared")
-    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])
+    both = members.join(F.broadcast(described), "cluster")
+    return both.select(*members.columns, *described.columns[1:])

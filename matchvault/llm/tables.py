@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from matchvault.operators.joins import broadcast_if_few
 from matchvault.operators.ordering import with_running
-from matchvault.session import materialize_counted, shuffle_partitions
+from matchvault.session import RECOMMENDED_SETTINGS, materialize_counted, shuffle_partitions
 from matchvault.sources.tables import table_path
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -47,6 +47,9 @@ def map_texts(rows: DataFrame, convert: Callable, schema: StructType | str) -> D
     A task holds several copies of a batch outside the JVM's heap. At Spark's default size, these
     take most of the memory that an executor has there. For the same reason a worker, which outlives
     its task, hands back what the task has freed.
+
+    The size is among the recommended settings. Spark has it only per session and reads it when the
+    rows are computed, so a session that lacks it gets it here, and keeps it.
     """
 
     def convert_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +59,7 @@ def map_texts(rows: DataFrame, convert: Callable, schema: StructType | str) -> D
 
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "2m")
+        settings.set(_BATCH_BYTES_SETTING, RECOMMENDED_SETTINGS[_BATCH_BYTES_SETTING])
     return rows.mapInArrow(convert_and_release, schema)
 
 

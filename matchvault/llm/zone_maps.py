@@ -28,9 +28,9 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 def candidates_of_box(low: np.ndarray, high: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """The numbers of the centroids that may be nearest, or tied for it, for a point of the box.
 
-    No point is farther from its nearest centroid than the least of the centroids' greatest distances
-    to the box. That rules out those whose least distance is greater. So it does any that loses
-    against the best centroid even at the corner which favours it most (Kanungo et al., 2002).
+    The best centroid is that whose greatest distance to the box is least. A centroid is ruled out
+    if even its least distance is greater than that, or if it loses against the best one at the
+    corner that favours it most (Kanungo et al., "An efficient k-means clustering algorithm", 2002).
     """
     low, high, centroids = _exactly(low, high, centroids)
     least = _squares(np.minimum(np.maximum(centroids, low), high) - centroids)
@@ -50,7 +50,7 @@ def nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _exactly(*vectors: np.ndarray) -> list[np.ndarray]:
-    """Integer vectors as doubles if those hold every squared distance, else as Python's integers."""
+    """Integer vectors as doubles if those hold every squared distance, else as Python integers."""
     largest = max(max(-int(array.min()), int(array.max())) for array in vectors)
     fits = vectors[0].shape[-1] * (2 * largest) ** 2 <= 2**53
     return [array.astype(np.float64 if fits else object) for array in vectors]

@@ -91,7 +91,7 @@ def test_components_beyond_doubles_stay_exact(spark):
 def test_odd_vectors_are_left_out_and_few_are_their_own_centroids(spark):
     broken = [None, [], [1.0], [1.0, 2.0, 3.0], [None, 1.0], [math.nan, 1.0], [1.0, -math.inf]]
     vectors = [[0.5, -0.001], [0.0, -0.0], *broken, [math.inf, 0.0], [1.0, None, 2.0]]
-    rows = untidy(table(spark, enumerate(vectors), EMBEDDINGS), "vec_id").selectExpr("*", "1 AS point")
+    rows = untidy(table(spark, enumerate(vectors), EMBEDDINGS), "vec_id").selectExpr("*", "1 point")
     points = quantize(rows, 2, 256)
     assert rows_of(points) == [(0, [128, -1]), (1, [0, 0])]
     members = k_means(points, seed_centroids(points, 40, seed=2), 5).members

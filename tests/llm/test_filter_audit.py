@@ -47,7 +47,8 @@ def brute_force(failed: list[set[str]], part: str, ids: set[int], labels: list[s
 
 
 def test_odd_documents_agree_with_brute_force(spark, out):
-    mixed = [prose(150 + 100 * (n % 2), n % 29, (40, 5000)[n % 5 > 1]) + " |"[n % 7 == 0] for n in range(150)]
+    plain = [prose(150 + 100 * (n % 2), n % 29, (40, 5000)[n % 5 > 1]) for n in range(150)]
+    mixed = [text if n % 7 else f"{text}|" for n, text in enumerate(plain)]
     texts = [*ODD_TEXTS, *ON_THE_LIMITS, *mixed, *map(str.upper, mixed[::3]), *["HOT & COLD"] * 100]
     present = [text or "" for text in texts]
     failed = [failed_filters(text, present[:n]) for n, text in enumerate(present)]
@@ -58,11 +59,9 @@ def test_odd_documents_agree_with_brute_force(spark, out):
 
     labels = {"good": [*range(0, 400, 2), 0, 0, None], "toxic": [3, 20, 21, -1]}
     tables = {name: table(spark, zip(ids), "doc_id int") for name, ids in labels.items()}
-    expected = [
-        row
-        for first, part in enumerate(("en", "de", ""))
-        for row in brute_force(failed, part, set(range(first, len(texts), 3)), [*map(set, labels.values())])
-    ]
+    expected, labelled = [], list(map(set, labels.values()))
+    for first, part in enumerate(("en", "de", "")):
+        expected += brute_force(failed, part, set(range(first, len(texts), 3)), labelled)
     assert_same_rows(audit_orders(failures, tables), expected)
 
 

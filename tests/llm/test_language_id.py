@@ -14,18 +14,19 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, sample_rows, table, untidy
 
 LABELLED = "text string, lang string"
+ALPHABET = "abcdefghijklmnopqrstuvwxyzäéж\u0941"
 ORDERS = Profiling().orders
 
 
 def speech(language: int, count: int, seed: int) -> str:
     """Words of a made-up language, which has thirty syllables of its own."""
     own, chance = random.Random(language), random.Random(seed)
-    syllables = ["".join(own.choices("abcdefghijklmnopqrstuvwxyzäéжु", k=2)) + "a" for _ in range(30)]
+    syllables = ["".join(own.choices(ALPHABET, k=2)) + "a" for _ in range(30)]
     return ", ".join("".join(chance.choices(syllables, k=2)).title() for _ in range(count))
 
 
 # More languages than one byte has bits.
-ROWS = [(speech(language, 40, seed), f"l{language:02d}") for language in range(11) for seed in range(12)]
+ROWS = [(speech(n, 40, seed), f"l{n:02d}") for n in range(11) for seed in range(12)]
 
 
 def plain_grams(text: str) -> list[str]:
@@ -40,10 +41,11 @@ def plain_shares(texts: list[str], profiling: Profiling) -> np.ndarray:
     counts = {lang: Counter() for _, lang in ROWS}
     for text, lang in ROWS:
         counts[lang].update(set(plain_grams(text)))
-    rates = [{g: n / total for g, n in own.items()} for own in counts.values() for total in [own.total()]]
+    totals = {lang: own.total() for lang, own in counts.items()}
+    rates = [{gram: n / totals[lang] for gram, n in own.items()} for lang, own in counts.items()]
     highest = {gram: max(own.get(gram, 0) for own in rates) for gram in set().union(*rates)}
     least, ratio = 1 / profiling.grams_per_language, profiling.rival_ratio
-    sets = [{g for g, rate in own.items() if rate >= max(least, ratio * highest[g])} for own in rates]
+    sets = [{g for g in own if own[g] >= max(least, ratio * highest[g])} for own in rates]
     grams = list(map(plain_grams, texts))
     return np.array([[np.mean([gram in own for gram in text]) for own in sets] for text in grams])
 
@@ -70,7 +72,8 @@ def test_filters_agree_with_exact_sets(spark):
     profiling = Profiling(grams_per_language=3000)
     texts = [f"{speech(n % 11, 30, 100 + n)} {speech(n % 4, 10, n)}" for n in range(22)]
     known = fit_filters(table(spark, ROWS, LABELLED), profiling)
-    rows, shares = rows_of(identify_languages(documents(spark, texts), known)), plain_shares(texts, profiling)
+    rows = rows_of(identify_languages(documents(spark, texts), known))
+    shares = plain_shares(texts, profiling)
     assert [row[1] for row in rows] == [f"l{n % 11:02d}" for n in range(22)]
     second, best = np.sort(shares)[:, -2:].T
     np.testing.assert_allclose([row[2:] for row in rows], np.c_[best, best - second], atol=0.02)
@@ -120,8 +123,9 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_dir, tm
     docs = {row["doc_id"]: row for row in sample_rows(sample_dir, "documents")}
     rows = queries.document_languages(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
-    assert np.mean([row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]) > 0.99
+    is_right = [row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]
+    assert np.mean(is_right) > 0.99
 
     hidden = [docs[row.doc_id] | ({"lang": "xx"} if row.held_out else {}) for row in rows]
-    table(spark, [row.values() for row in hidden], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, map(dict.values, hidden), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(queries.document_languages(spark, str(tmp_path)), rows)

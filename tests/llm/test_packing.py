@@ -64,12 +64,21 @@ def test_odd_documents_read_back_from_their_sequences(spark):
     read_back = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         sequence = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
-        assert len(sequence) == 64 and set(sequence[filled[piece.sequence_id] :]) <= {7}
+        used = filled[piece.sequence_id]
+        assert len(sequence) == (used if used.bit_count() == 1 else 64)
+        assert set(sequence[used:]) <= {7}
         read_back[piece.doc_id] += sequence[piece.offset :][: piece.length].tolist()
     assert read_back == {doc_id: tokens.tolist() for doc_id, tokens in ids.items()}
     assert {number: sum(row.lengths) for number, row in sequences.items()} == filled
 
 
+def test_a_power_of_two_is_not_padded(spark):
+    rows = [(length, 0, length, bytes(4 * length)) for length in (4, 5)]
+    packed = table(spark, rows, "sequence_id long, offset long, length long, ids binary")
+    sequences = assemble_sequences(packed, 64, 7).collect()
+    assert {row.sequence_id: len(row.ids) // 4 for row in sequences} == {4: 4, 5: 64}
+
+
 def test_ids_equal_the_library_on_any_mix_of_letters(spark):
     chance = random.Random(1)
     atoms = [*map(chr, range(0x560)), *"aJI .,!'s\u030c\u0307Σİé×" * 100, *["<|ENDOFTEXT|>"] * 20]

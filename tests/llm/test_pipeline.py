@@ -9,6 +9,13 @@ STAGES = dict(corpus_pipeline.STAGES)
 TEXTS, KNOWN = labelled_texts(300)
 LONG = prose(200, 1, vocabulary=200)
 PLANTED = {300: TEXTS[1].upper(), 301: LONG, 302: f"{LONG} w1", 303: f"w2 {LONG}"}
+# The odd texts start with null, which ties with the empty one, and white space, which has no words.
+DROPPED_OF_ODD_ROWS = {
+    "toxicity": {n for n, toxic in KNOWN[len(ODD_TEXTS) :] if toxic},
+    "exact_dedup": {0},
+    "near_dedup": {1, 2},
+    "packing": set(),
+}
 
 
 @pytest.fixture(scope="module")
@@ -45,4 +52,7 @@ def test_stage_on_odd_rows_and_on_none(spark, corpus_dir, name):
         assert result.dtypes == docs.dtypes
     ids = [row.doc_id for row in result.collect()]
     assert ids and None not in ids and len(ids) == len(set(ids))
+    everyone = set(range(len(TEXTS)))
+    if name in DROPPED_OF_ODD_ROWS:
+        assert everyone - set(ids) == DROPPED_OF_ODD_ROWS[name]
     assert STAGES[name](spark, documents(spark, []), corpus_dir).collect() == []
