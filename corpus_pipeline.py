@@ -2,8 +2,9 @@
 
 Each stage takes the documents that the one before kept. All but the last return rows of their
 input, with its columns unchanged, whatever other columns it has. Every stage leaves out rows
-without a ``doc_id``, counts a repeated id once, takes a null text as empty, and gives no rows for
-none. Texts are shuffled to drop documents only if too many ids go to broadcast them.
+without a ``doc_id``, counts a repeated id once, takes a null text as empty, reads a text of any
+length in full, and gives no rows for none. Texts are shuffled to drop documents only if too many
+ids go to broadcast them.
 """
 
 import argparse
@@ -19,7 +20,7 @@ from matchvault.session import build_session, output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity reaches the threshold of their language."""
+    """Drop the documents whose toxicity passes, or ties with, the threshold of their language."""
     docs = identified(docs)
     return without_ids(docs, queries.screened(spark, docs, sf_dir).where("rejected"))
 
@@ -37,13 +38,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target shares of source, language and topic."""
+    """Sample whole documents to the target shares of source, language and topic.
+
+    Each is drawn by a hash of its id, so documents that tie in all else are drawn independently.
+    """
     docs = identified(docs)
     return without_ids(docs, queries.mixed(docs).where("NOT selected"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece of ids its place in a training sequence."""
+    """Tokenize the documents, and give each piece of ids its place in a training sequence.
+
+    A long text takes as many pieces as it needs. A hash orders pieces that tie in length.
+    """
     return pack(queries.pieces_of(docs), queries.SEQUENCE_TOKENS)
 
 

@@ -67,7 +67,8 @@ def _levels(documents: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         types = np.fromiter(map(type_numbers.get, map(type, values)), np.int8, len(values))
         yield pa.record_batch({"path": paths, "json_type": type_names.take(types), "log_id": ids})
 
-        object_places, array_places = (np.flatnonzero(types == type_numbers[t]) for t in (dict, list))
+        object_places = np.flatnonzero(types == type_numbers[dict])
+        array_places = np.flatnonzero(types == type_numbers[list])
         objects, arrays = ([values[n] for n in at.tolist()] for at in (object_places, array_places))
         sizes = np.fromiter(map(len, objects + arrays), np.int64)
         parents = np.repeat(np.concatenate([object_places, array_places]), sizes)

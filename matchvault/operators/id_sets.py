@@ -53,7 +53,7 @@ class IdSet:
 
     @classmethod
     def of_scattered(cls, rows: DataFrame) -> Self:
-        """The same for ids that may lie far apart, as a player's matches do. Few get a span each."""
+        """The same for ids that lie far apart, as a player's matches do. Few get a span each."""
         ids, count = materialize_counted(rows.select("log_id").distinct())
         if count > MAX_LISTED_IDS:
             return cls.of(ids)

@@ -16,7 +16,7 @@ MAX_LISTED_KEYS = 500
 
 @dataclass(frozen=True)
 class KeySet:
-    """The distinct ``keys`` of a column, their ``count``, and for few of them a ``listed`` filter."""
+    """The distinct ``keys`` of a column, their ``count``, and if few a ``listed`` filter."""
 
     keys: DataFrame
     count: int

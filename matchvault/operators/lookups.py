@@ -65,7 +65,7 @@ def player_appearances(matches: DataFrame) -> DataFrame:
 
     def marked(entries: Column) -> Column:
         return F.transform(
-            entries, lambda entry, i: entry.withField("is_first", starts_run(entries, i, "steam_id"))
+            entries, lambda one, i: one.withField("is_first", starts_run(entries, i, "steam_id"))
         )
 
     entries = let(F.sort_array(F.transform(F.map_entries("players"), sortable)), marked)
@@ -189,7 +189,7 @@ def containing_all(lists: DataFrame, column: str, requests: DataFrame) -> DataFr
 
 
 def shared_matches(appearances: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the matches in which all its ids appear, by distinct ``(steam_id, log_id)``.
+    """For each request, the matches that all its ids have in distinct ``(steam_id, log_id)``.
 
     Joining on every requested id would pair each request for a busy player with all that player's
     matches. Instead each distinct request is joined on its rarest id alone, and only those matches

@@ -57,7 +57,7 @@ def postings_of(aliases: DataFrame) -> DataFrame:
 
 
 def posting_changes(alias_changes: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The postings of the names that came into use, and with the count -1 those that went out of it.
+    """The postings of the names that came into use, and with the count -1 of those that left it.
 
     ``aliases`` includes the changes. Only its rows of changed names are read.
     """
@@ -88,7 +88,8 @@ def searches_for_terms(terms: DataFrame) -> DataFrame:
     with its beginning or end in its end and a number, and that resemble it.
     """
     term, anything = F.col("term"), F.lit("%")
-    head, tail = (patterns.literal_regex(end(term, F.lit(_ENDS_OF_TERM))) for end in (F.left, F.right))
+    ends = [end(term, F.lit(_ENDS_OF_TERM)) for end in (F.left, F.right)]
+    head, tail = map(patterns.literal_regex, ends)
     made = {
         "wildcard": F.concat(term, anything),
         "wildcard_any_case": F.concat(anything, F.translate(term, " ", "%"), anything),
@@ -176,7 +177,7 @@ def _flaw() -> Column:
 
 
 def _probes(searches: DataFrame) -> DataFrame:
-    """The distinct usable searches, numbered: with their ``grams``, or a ``regex`` and its outline."""
+    """The distinct usable searches, numbered: with ``grams``, or a ``regex`` and ``outline``."""
     kind, text = F.col("search_kind"), F.col("text")
     folds_case = kind.isin("wildcard_any_case", "substring")
     folded = F.when(folds_case, F.lower("pattern")).otherwise(F.col("pattern"))
@@ -203,15 +204,18 @@ def _join_keys(probes: DataFrame, frequencies: DataFrame, threshold: float) -> D
     term's few rarest trigrams cannot reach the threshold with the ``grams_left``.
     """
     alternative = F.col("alternative")
-    needs = probes.select(
-        "probe", "grams", F.explode_outer(patterns.alternatives(F.col("outline"))).alias("alternative")
-    ).withColumn("grams", F.coalesce("grams", patterns.required_trigrams(alternative)))
-    too_short = needs.where(alternative.isNotNull() & (F.size("grams") == 0))
-    characters = too_short.select("probe", patterns.required_character(alternative).alias("character"))
+    each_alternative = F.explode_outer(patterns.alternatives(F.col("outline"))).alias("alternative")
+    needs = probes.select("probe", "grams", each_alternative).withColumn(
+        "grams", F.coalesce("grams", patterns.required_trigrams(alternative))
+    )
+    characters = needs.where(alternative.isNotNull() & (F.size("grams") == 0)).select(
+        "probe", patterns.required_character(alternative).alias("character")
+    )
 
     wanted = needs.withColumn("size", F.size("grams")).withColumn("gram", F.explode("grams"))
     known = added_up(KeySet.of(wanted, "gram").pick(frequencies))
-    rarer = F.row_number().over(Window.partitionBy("probe", alternative).orderBy("count", "gram")) - 1
+    rarest_first = Window.partitionBy("probe", alternative).orderBy("count", "gram")
+    rarer = F.row_number().over(rarest_first) - 1
     left, size = F.col("grams_left"), F.col("size")
     grams = (
         lookup(wanted, known, "gram", "left")

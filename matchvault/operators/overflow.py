@@ -16,7 +16,7 @@ _SUM = ["totals", "total_key", "name", "metric"]
 
 
 def overflowed_sums(tables: Mapping[Totals, DataFrame]) -> DataFrame:
-    """The ``exact_total`` of each key and ``metric`` beyond a bigint, and its number of ``parts``."""
+    """The ``exact_total`` of each key and ``metric`` beyond a bigint, and its ``parts``."""
 
     def listed(totals: Totals, sums: DataFrame) -> DataFrame:
         parts = F.col(totals.counter).alias("parts")

@@ -87,12 +87,14 @@ def _fan_out(rows: DataFrame, legs: dict[str, _Leg]) -> DataFrame:
 
     def location(leg: _Leg) -> Column:
         place = F.concat(F.lit("["), position.cast("string"), F.lit("]"))
-        step = F.concat(F.lit("."), key) if leg.fan == _EVERY_MEMBER else F.when(key.isNull(), place)
+        is_member = leg.fan == _EVERY_MEMBER
+        step = F.concat(F.lit("."), key) if is_member else F.when(key.isNull(), place)
         return F.concat("location", step, F.lit(".".join(["", *leg.names])))
 
     parents = rows.withColumnRenamed("value", "parent")
     opened = parents.withColumn("opened", F.when(goes_on, F.col("parent")))
-    children = opened.lateralJoin(rows.sparkSession.tvf.variant_explode_outer(F.col("opened").outer()))
+    entries = rows.sparkSession.tvf.variant_explode_outer(F.col("opened").outer())
+    children = opened.lateralJoin(entries)
     return children.select(
         "log_id",
         "path",
@@ -115,7 +117,7 @@ def _described(rows: DataFrame) -> DataFrame:
         F.when(value.isNull(), "unreadable")
         .when(members.isNotNull(), "object")
         .when(elements.isNotNull(), "array")
-        .otherwise(F.coalesce(F.try_element_at(scalars, F.schema_of_variant(value)), F.lit("number")))
+        .otherwise(F.coalesce(scalars[F.schema_of_variant(value)], F.lit("number")))
     )
     return sized.withColumn("json_type", json_type).select(
         "log_id",

@@ -36,7 +36,7 @@ def medic_and_alias_totals(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def player_summaries(matches: DataFrame) -> DataFrame:
-    """Per player: the display ``name``, the number of ``aliases``, and exact medic sums or zeros."""
+    """Per player: the display ``name``, the number of ``aliases``, and exact medic sums or 0."""
     is_medic_row = F.col("name").isNull()
     medic_totals = [
         F.sum(F.when(is_medic_row, F.col(source)).otherwise(0)).alias(total)

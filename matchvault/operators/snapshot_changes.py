@@ -36,7 +36,8 @@ def moved_rows(
         steam_id, alias, *_ = *map(F.col, identifying), F.lit(""), F.lit("")
         fields = rows.drop(*identifying, *[rate.name for rate in MEDIC_TOTALS.rates]).columns
         values = F.array(*[F.col(field).cast("string") for field in fields])
-        return rows.select(F.lit(snapshot), steam_id, alias, F.lit(fields), values).toDF(*_ROW, side)
+        listed = rows.select(F.lit(snapshot), steam_id, alias, F.lit(fields), values)
+        return listed.toDF(*_ROW, side)
 
     old = union_all(as_text(*table, "old_values") for table in before.items())
     new = union_all(as_text(*table, "new_values") for table in after.items())
@@ -50,7 +51,8 @@ def changed_fields(moves: DataFrame) -> DataFrame:
     Its ``change`` is ``inserted`` or ``deleted`` if its row is new or gone, and else ``updated``.
     """
     net = moves.groupBy(*_ROW).agg(
-        F.min_by("old_values", "refresh").alias("old"), F.max_by("new_values", "refresh").alias("new")
+        F.min_by("old_values", "refresh").alias("old"),
+        F.max_by("new_values", "refresh").alias("new"),
     )
     change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted")
     fields = net.select("*", F.posexplode("fields").alias("place", "field")).select(

@@ -50,7 +50,8 @@ def leaderboard(players: DataFrame, above_drops: int = RANKED_ABOVE_DROPS) -> Da
     per_metric = medics.select("*", F.posexplode(F.array(*RANKED_METRICS)).alias("metric", "value"))
     # As doubles, large numbers of drops may look equal.
     exact = F.when(F.col("metric") == RANKED_METRICS.index("drops"), F.col("drops")).otherwise(0)
-    ranked = with_rank(per_metric.withColumn("exact", exact), "value", "rank", ["metric"], ["exact"])
+    per_metric = per_metric.withColumn("exact", exact)
+    ranked = with_rank(per_metric, "value", "rank", within=["metric"], then=["exact"])
     ranks = [
         F.max(F.when(F.col("metric") == place, F.col("rank"))).alias(f"{metric}_rank")
         for place, metric in enumerate(RANKED_METRICS)

@@ -198,7 +198,7 @@ def _store(
     text_logs: TextLogTree,
     record: Table | None = None,
 ) -> None:
-    """A stored match is never asked for again, so its text log and any ``record`` of it come first."""
+    """A stored match is never asked for again, so its text log and any ``record`` come first."""
 
     def save_text_logs() -> None:
         accepted = IdSet.of(checked.where(validation.is_accepted()))

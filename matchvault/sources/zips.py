@@ -43,6 +43,7 @@ SUPERSEDED = "_superseded"
 PIECE_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 4096
 _ZIP_NAMES = "log_*.log.zip"
+_ID_IN_PATH = r"/log_(-?[0-9]+)\.log\.zip\z"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -151,11 +152,11 @@ def move_files(moves: DataFrame, root_uri: str) -> DataFrame:
 
 
 def _as_downloads(files: DataFrame) -> DataFrame:
-    # File systems keep milliseconds at best. The microseconds tell a match's files of one time apart.
+    # Hadoop gives milliseconds at best. The microseconds tell a match's files of one time apart.
     micros = F.unix_micros("modificationTime") + F.pmod(F.xxhash64("content"), 1000)
     since_epoch = F.expr("INTERVAL 1 MICROSECOND") * micros
     return files.select(
-        F.regexp_extract("path", r"/log_(-?[0-9]+)\.log\.zip\z", 1).try_cast("long").alias("log_id"),
+        F.regexp_extract("path", _ID_IN_PATH, 1).try_cast("long").alias("log_id"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("fetched_at"),
         F.col("content").alias("payload"),
         F.col("path").alias("file"),

@@ -29,7 +29,7 @@ def bloom_filter_on(column: str) -> dict[str, object]:
 
 @dataclass(frozen=True)
 class Clustering:
-    """An ``order`` of rows, as SQL expressions, that lets Parquet skip most of them for a ``key``."""
+    """An ``order`` of rows, as SQL expressions, in which Parquet skips most for a ``key``."""
 
     key: str
     order: Sequence[str]
@@ -60,7 +60,8 @@ class MergedTable(Table):
         max_deltas: int = MAX_DELTAS,
         clustering: Clustering | None = None,
     ):
-        super().__init__(spark, path, schema, options=clustering and bloom_filter_on(clustering.key))
+        options = clustering and bloom_filter_on(clustering.key)
+        super().__init__(spark, path, schema, options=options)
         self._merge = merge
         self._max_deltas = max_deltas
         self._clustering = clustering

@@ -55,7 +55,8 @@ class Snapshots:
             return self._tables[name].read(refresh)
 
         def movable(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-            return {**tables, **{name: changed.pick(tables[name]) for name in _PER_PLAYER if changed}}
+            picked = {name: changed.pick(tables[name]) for name in _PER_PLAYER if changed}
+            return {**tables, **picked}
 
         written = run_together(self._spark, *[partial(write, name) for name in others])
         if previous:

@@ -163,14 +163,15 @@ def _responses(random: Random, ids: list[int]) -> list[tuple]:
 
 def _glitches(random: Random, ids: list[int]) -> list[tuple]:
     def counter() -> int:
-        return random.choice([2**63 - 1, 2**63 - 1, 2**63 - 2, 2**62, -(2**63), -(2**63), -(2**62), 3])
+        return random.choice([2**63 - 1, -(2**63)] * 2 + [2**63 - 2, 2**62, -(2**62), 3])
 
     def body() -> str:
         keys = [random.choice([account, old_key])(n) for n in random.sample(range(1, 7), 2)]
         entries = [{name: counter() for name in ("heal", "ubers", "drops")} for _ in keys]
         teams = {team: {"score": counter()} for team in ("Red", "Blue")}
         names = dict.fromkeys(keys, "doc")
-        return match(dict(zip(keys, entries)), random.choice(MAPS), counter(), teams=teams, names=names)
+        players = dict(zip(keys, entries))
+        return match(players, random.choice(MAPS), counter(), teams=teams, names=names)
 
     return [(random.choice(ids), at(second), 200, body()) for second in range(70)]
 

@@ -19,8 +19,9 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import dies_writing
 
 PIECES = ["ab", "abc", "Abc", "cab", "b", " ", "-", "%", "_", "|", "\\", "7", "ΟΣ", "İ", "🦆", "\n"]
-REGEX_PIECES = ["ab", "abc", "cab", "Abc", " ", "-", "%", "|", "^", "$", ".", "c?", "b*", "a+", r"\d"]
-REGEX_PIECES += ["b{0}", "[a|c]", "[^)b]", "(ab|7)", "(?:c(a|b)b)?", "(?!ab)", r"\|", r"\x61", "ΟΣ", "🦆"]
+REGEX_PIECES = ["ab", "abc", "cab", "Abc", " ", "-", "%", "|", "^", "$", ".", "c?", "b*", "a+"]
+REGEX_PIECES += [r"\d", "b{0}", "[a|c]", "[^)b]", "(ab|7)", "(?:c(a|b)b)?", "(?!ab)", r"\|"]
+REGEX_PIECES += [r"\x61", "ΟΣ", "🦆"]
 SPECIAL_REGEXES = ["(?i)aBC", "(?x) a b c", "[]ab]c", r"(a)b\1bc", "(?i:ABC)ab", "", "^$"]
 
 
@@ -86,7 +87,7 @@ def test_search_matches_its_statement_and_serves_the_other_jobs(spark, odd_dir,
 def test_only_postings_find_names_unless_a_pattern_requires_no_trigram(spark):
     names = frame(spark, [("p", "pocket doc", 1)], "steam_id string, name string, count bigint")
     tables = NameTables.of(names)
-    asked = [("wildcard", "%ket d%"), ("regex", "^po|doc$"), ("fuzzy", "pocket"), ("wildcard", "%k%")]
+    asked = [("wildcard", "%ket d%"), ("regex", "^po|oc$"), ("fuzzy", "pocket"), ("substring", "K")]
     asked += [("regex", "doc("), ("regex", None), ("sounds_like", "doc"), (None, "doc")]
     searches = frame(spark, [(n, *search) for n, search in enumerate(asked)], SEARCHES)
     found = name_index.search_names(tables._replace(postings=tables.postings.limit(0)), searches)
@@ -111,7 +112,8 @@ def test_postings_change_only_for_names_that_come_or_go(spark, out):
 
     searches = frame(spark, [(1, "wildcard", "%doc%")], SEARCHES)
     found = lookups.search_names(spark, out, searches).select("steam_id", "name", "count")
-    assert rows_of(found) == [("a", "doc", 1), ("a", "dock", 1), ("b", "doc", 11), ("c", "doctor", 11)]
+    well_used = [("b", "doc", 11), ("c", "doctor", 11)]
+    assert rows_of(found) == [("a", "doc", 1), ("a", "dock", 1), *well_used]
     compact_and_expire(warehouse)
     rebuilt = NameTables.of(warehouse.totals.read(ALIAS_TOTALS))
     for stored, expected in zip(warehouse.name_index.read(), rebuilt):

@@ -75,8 +75,8 @@ def test_an_overflowing_medic_stays_ranked_and_spoils_no_sum(spark, tmp_path, ou
         folder, third = out, warehouse.snapshots.read()["ranked_medic_stats"]
     else:
         third = stream_leaderboard(spark, folder)
-    boards = snapshots.medic_leaderboard(spark, folder), reports.player_profiles(spark, folder), third
-    for board in boards:
+    jobs = snapshots.medic_leaderboard, reports.player_profiles
+    for board in [*(job(spark, folder) for job in jobs), third]:
         assert rows_of(board.select("steam_id", "drops", "drops_rank")) == ranks
         assert "decimal" not in board.schema.simpleString()
     assert rows_of(snapshots.global_totals(spark, folder)) == [(None, 20, 5, 3000)]

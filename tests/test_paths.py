@@ -66,7 +66,8 @@ def test_stored_variants_follow_the_archive_and_answer_any_path(spark, out):
     reopened = Warehouse(spark, out, kept=())
     append(reopened, {50: BODIES[1]})
     revise(reopened, {1: None, 2: BODIES[0]})
-    expected = brute_force({n: body for n, body in bodies.items() if n > 2} | {2: BODIES[0], 50: BODIES[1]})
+    del bodies[1]
+    expected = brute_force(bodies | {2: BODIES[0], 50: BODIES[1]})
     for _ in range(2):
         values = extract_paths(spark, out, PATHS * 2)
         assert not re.search("(?i)parse_?json|from_json|body", plan_of(values))

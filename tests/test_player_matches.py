@@ -98,7 +98,8 @@ def test_a_stop_leaves_no_lost_stale_or_repeated_row(spark, crowd):
     assert rows_of(lookups.matches_with_players(spark, crowd.root, request)) == [(1, 57)]
 
     player = KeySet.of(frame(spark, [(account(7),)], "steam_id string"), "steam_id")
-    expected = [(account(7), 57, old_key(7), False, True), (account(7), 57, account(7), True, False)]
+    spellings = [(old_key(7), False, True), (account(7), True, False)]
+    expected = [(account(7), 57, *spelling) for spelling in spellings]
     revise(crowd, {7: None, 57: two_spellings})
     assert rows_of(crowd.player_matches.read(player)) == expected
     compact_and_expire(crowd)

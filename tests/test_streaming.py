@@ -178,8 +178,8 @@ def test_zip_files_are_unpacked_once_and_bad_ones_reported(spark, odd_dir, tmp_p
 
     latest = latest_good_zips(downloads + twins)
     expected = [
-        (n, "bad" if unzip(content) is None else "unpacked" if latest[n][0] == time else "superseded")
-        for n, time, content in downloads + twins
+        (n, "bad" if unzip(data) is None else "superseded" if latest[n][0] > time else "unpacked")
+        for n, time, data in downloads + twins
     ]
     assert_same_rows(run().select("log_id", "status"), expected)
     assert files_under(out) == tree_of(latest)
