@@ -34,14 +34,6 @@ class Clustering:
     key: str
     order: Sequence[str]
 
-    def within_files(self, rows: DataFrame) -> DataFrame:
-        """The rows sorted where they are, so that the row groups of a file do not overlap."""
-        return rows.sortWithinPartitions(*map(F.expr, self.order))
-
-    def across_files(self, rows: DataFrame) -> DataFrame:
-        """The rows also shuffled into ranges, so that neither do the files."""
-        return self.within_files(rows.repartitionByRange(*map(F.expr, self.order)))
-
 
 class MergedTable(Table):
     """A keyed table whose changes are rows too, such as amounts to add or newer sightings.
@@ -49,6 +41,9 @@ class MergedTable(Table):
     ``merge`` reduces rows to one per key, and must give the same whether it is applied in steps or
     at once. A change costs only its own size until more than ``max_deltas`` have gathered. Then the
     table is rewritten, which keeps reads cheap.
+
+    With a ``clustering``, every file is sorted, so its row groups do not overlap. A compaction also
+    shuffles the rows into ranges, so that neither do the files.
     """
 
     def __init__(
@@ -108,6 +103,10 @@ class MergedTable(Table):
             pooled = self._scan(live).unionByName(change, allowMissingColumns=True)
             self.replace(self._merge(pooled), version)
 
+    def compact(self, above_deltas: int = 0, keep: Narrowing = all_rows) -> None:
+        """Merge the deltas into the table, if there are more than so many."""
+        super().compact(above_deltas, lambda rows: self._in_ranges(keep(rows)))
+
     def follow(self, source: Self, derive: Derivation, change: Derivation | None = None) -> None:
         """Bring the table up to the version of the one that it is derived from.
 
@@ -118,11 +117,16 @@ class MergedTable(Table):
         if own >= target:
             return
         if (changes := source.changes_since(own)) is None:
-            self.replace(derive(source.read()), target)
+            self.replace(self._in_ranges(derive(source.read())), target)
         else:
             self.apply((change or derive)(changes), target)
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        if not self._clustering:
+            return rows
+        return rows.repartitionByRange(*map(F.expr, self._clustering.order))
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if layout := self._clustering:
-            rows = layout.across_files(rows) if kind == "full" else layout.within_files(rows)
+        if self._clustering:
+            rows = rows.sortWithinPartitions(*map(F.expr, self._clustering.order))
         super()._write(rows, version, kind)

@@ -19,8 +19,8 @@ class StoredTotals:
     """Some totals tables in one folder, changed together under one version number.
 
     A table is clustered by the order of magnitude of a key's matches, and then by the key, which
-    has a Bloom filter. A key is therefore looked for in at most one row group per magnitude. And as
-    all sums grow with the matches, a search for large ones skips the many keys that have few.
+    has a Bloom filter. So a lookup reads only the row groups that hold its keys. And as all sums
+    grow with the matches, a search for large ones skips the many keys that have few.
     """
 
     def __init__(

@@ -27,7 +27,8 @@ def stored(spark, tmp_path_factory) -> StoredTotals:
     games = "IF(id % 1000 = 0, 100, 1 + id % 3)"
     sums = [f"CAST({games} AS decimal(38,0)) AS {name}" for name in MEDIC_TOTALS.unchecked]
     medics = session.range(MEDICS).selectExpr("'p' || id AS steam_id", f"{games} AS games", *sums)
-    totals.tables[MEDIC_TOTALS].replace(MEDIC_TOTALS.with_rates(medics), 0)
+    totals.tables[MEDIC_TOTALS].append(medics, 0)
+    totals.tables[MEDIC_TOTALS].compact()
     added = archive_of(session, game("new"), *[game("p5")] * 97)
     totals.add(1, added, archive_of(session, game("p1000"), game("p3")))
     return totals
