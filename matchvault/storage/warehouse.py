@@ -101,7 +101,7 @@ class Warehouse:
         self.archive.store_variants()
 
     def refresh_snapshots(self) -> None:
-        """Bring the four snapshots up to the archive. If it has not changed, nothing is written.
+        """Bring the four snapshots up to the archive. If no total has moved, nothing is written.
 
         The deltas of the totals since the last refresh name the players whose rows are made anew.
         Only the first refresh, and one after totals were rebuilt, reads everyone's aliases.
@@ -111,6 +111,8 @@ class Warehouse:
         if seen == target:
             return
         changed = self._changed_players(seen)
+        if changed and not changed.count:
+            return
         medics, aliases = (self.totals.sums(totals, changed) for totals in _PLAYER_TOTALS)
         if changed:
             all_medics = self.totals.tables[MEDIC_TOTALS].unmerged()
@@ -143,9 +145,11 @@ class Warehouse:
         if None in deltas:
             return None
         moved = [rows.where(totals.has_moved()) for totals, rows in zip(_PLAYER_TOTALS, deltas)]
+        changed = KeySet.of(union_all(rows.select("steam_id") for rows in moved), "steam_id")
         beyond_bigint = self.snapshots.read()["ranked_medic_stats"].where("drops IS NULL")
-        ids = union_all(rows.select("steam_id") for rows in [*moved, beyond_bigint])
-        return KeySet.of(ids, "steam_id")
+        if not changed.count or beyond_bigint.isEmpty():
+            return changed
+        return KeySet.of(changed.keys.union(beyond_bigint.select("steam_id")), "steam_id")
 
     def _batched_parts(self) -> list:
         tables = [*self.totals.tables.values(), self.player_matches, *self.name_index.tables]

@@ -5,6 +5,7 @@ import pytest
 from matchvault.operators import snapshots
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS
 from matchvault.plans.upkeep import snapshot_change_refresh
+from matchvault.sources.tables import read_table
 from matchvault.storage.snapshots import SNAPSHOT_NAMES
 from matchvault.storage.warehouse import Warehouse
 from tests.builders import archive_of
@@ -47,6 +48,7 @@ def test_refreshes_equal_a_full_one_and_report_what_moved(spark, odd_dir, change
     warehouse = Warehouse(spark, out, kept=[MEDIC_TOTALS, ALIAS_TOTALS])
     for name, statement in zip(SNAPSHOT_NAMES, STATEMENTS):
         assert_matches_sql(warehouse.snapshots.read()[name], statement, changed_dir)
+    warehouse.revise(read_table(spark, odd_dir, "log_revisions"))
     before = all_paths(out)
     warehouse.refresh_snapshots()
     assert all_paths(out) == before and warehouse.snapshots.changes(since=2).isEmpty()
