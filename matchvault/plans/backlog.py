@@ -13,7 +13,7 @@ from matchvault.session import materialize, output_folder, run_together
 from matchvault.sources.tables import read_table, table_path
 from matchvault.storage.warehouse import Warehouse
 
-BATCHES = 3
+BATCHES = 2
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,8 @@ from matchvault.operators.lookups import requested_ids
 from matchvault.operators.name_index import searches_for_terms
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, totals_overview
 from matchvault.plans.backlog import Backlog
-from matchvault.plans.lookups import search_names
+from matchvault.plans.lookups import player_stat_history, search_names
+from matchvault.session import output_folder
 from matchvault.sources.tables import read_table
 
 
@@ -25,6 +26,19 @@ def player_match_index(spark: SparkSession, data_dir: str, out: str | None = Non
     return backlog.warehouse.player_matches.read()
 
 
+def warehouse_player_history(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Keep that table current, and give the requested players' statistics in each of their matches.
+
+    The table names these matches, and no other document is read.
+    """
+    root = output_folder(spark, out, "warehouse")
+    player_match_index(spark, data_dir, root)
+    players = requested_ids(read_table(spark, data_dir, "player_lookups"))
+    return player_stat_history(spark, root, players=players)
+
+
 def warehouse_name_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep every player name searchable, and answer each saved search in four ways."""
     backlog = Backlog.of(spark, data_dir, out, [ALIAS_TOTALS])

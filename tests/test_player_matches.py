@@ -7,7 +7,7 @@ import pytest
 
 from matchvault.operators.key_sets import KeySet
 from matchvault.plans import lookups
-from matchvault.plans.upkeep import player_match_index
+from matchvault.plans.upkeep import player_match_index, warehouse_player_history
 from matchvault.sources.tables import read_table
 from matchvault.storage import player_matches
 from matchvault.storage.warehouse import Warehouse
@@ -50,10 +50,9 @@ def test_lookups_see_appends_revisions_and_deletions(spark, indexed_dir, changed
     assert_matches_sql(job(spark, indexed_dir, requests=asked), job.__name__, changed_dir)
 
 
-def test_histories_do_so_too(spark, indexed_dir, changed_dir):
-    players = read_table(spark, changed_dir, "player_lookups").selectExpr("explode(steam_ids)")
-    history = lookups.player_stat_history(spark, indexed_dir, players=players.toDF("steam_id"))
-    assert_matches_sql(history, "player_stat_history", changed_dir)
+def test_histories_do_so_after_all_batches_came_again(spark, indexed_dir, odd_dir):
+    history = warehouse_player_history(spark, odd_dir, indexed_dir)
+    assert_matches_sql(history, "warehouse_player_history", odd_dir)
 
 
 @pytest.mark.parametrize("has_table", [True, False])
