@@ -20,6 +20,7 @@ from matchvault.plans.text_logs import run_backfill, run_retries, search_text_lo
 from matchvault.session import build_session
 from matchvault.sources.service import LiveService, RecordedService, Service
 from matchvault.sources.tables import SCHEMAS
+from matchvault.storage.holdings import warehouse_at
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.storage.warehouse import Warehouse
 from matchvault.streaming.follower import follow_archive
@@ -114,7 +115,8 @@ def unpack(spark: SparkSession, arguments: Arguments) -> None:
 
 def index(spark: SparkSession, arguments: Arguments) -> None:
     """Build what speeds up lookups by player, by name or by path. Every batch then updates it."""
-    warehouse = Warehouse(spark, arguments.warehouse)
+    if not (warehouse := warehouse_at(spark, arguments.warehouse)):
+        raise SystemExit(f"{arguments.warehouse} holds no archive yet")
     for name in arguments.indexes:
         _INDEXES[name](warehouse)
 
