@@ -68,6 +68,8 @@ def screen_documents(
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     in_fold = is_for_calibration(F.col("doc_id"))
+    # A fold too small to set any threshold is of more use to the network.
+    in_fold &= known.where(in_fold & F.col("toxic")).count() >= _LEAST_TOXIC
     net = fit_classifier(docs, known.where(~in_fold), sample, training)
     scored = materialize(score_documents(docs, net))
 
