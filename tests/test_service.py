@@ -105,9 +105,9 @@ def test_dead_requests_block_no_later_id_and_are_refilled(spark, mirror, out):
     (mirror / "api/v1/log/4").rmdir()
     (mirror / "api/v1/log/4").write_text(match({"a": medic()}))
     (mirror / "logs/log_4.log.zip").write_bytes(zipped(("log_4.log", b"late")))
-    for filled in ([(4, "stored", 2)], []):
+    for _ in range(2):
         report = run_refill(service, warehouse, tree).select("log_id", "status", "medic_games")
-        assert rows_of(report) == [(3, "rejected", None), *filled]
+        assert rows_of(report) == [(3, "rejected", None), (4, "stored", 2)]
         assert rows_of(warehouse.totals.read(MEDIC_TOTALS).select("games")) == [(2,)]
         assert sorted(files_under(f"{out}/text_logs").values()) == [b"late", b"text"]
 
