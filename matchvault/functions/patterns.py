@@ -23,7 +23,10 @@ _ATOMS = (
     r"[^\\\[(*+?{]",
 )
 _REGEX_TOKEN = f"(?s)(?:{'|'.join(_ATOMS)}){_QUANTIFIER}*"
+_LOOKAROUND = r"\A\(\?<?[=!]"
 _WILDCARD_TOKEN = r"(?s)\\?."
+# A group that would give more ways through a part of a pattern is outlined as anything.
+_MAX_WAYS = 32
 # How a capital sigma is lower-cased depends on its neighbours, which a pattern may not show.
 _UNCERTAIN = "[%σς]"
 
@@ -63,28 +66,17 @@ def wildcard_outline(pattern: Column) -> Column:
 def regex_outline(pattern: Column) -> Column:
     """The outline of a regular expression that may be found anywhere in a name.
 
-    It keeps the literals and anchors outside all groups that have no quantifier. A pattern with any
+    It keeps the literals and anchors that have no quantifier, also inside the groups that a match
+    must pass through. Their alternatives are multiplied out while they are few. A pattern with any
     construct that is not listed here, such as a flag that changes what is literal, has the outline
     ``%``.
     """
 
-    def outlined(token: Column) -> Column:
-        return (
-            F.when(token == "|", "%|%")
-            .when(token.isin("^", "$", r"\A", r"\z", r"\Z"), " ")
-            .when(token.rlike(r"\A(?:\\\P{Alnum}|[^.()])\z"), F.substring(token, -1, 1))
-            .otherwise("%")
-        )
-
-    def extended(so_far: Column, token: Column) -> Column:
-        opens = token.startswith("(") & ~token.contains(")")
-        depth = so_far["depth"] + opens.cast("int") - token.startswith(")").cast("int")
-        text = F.concat(so_far["text"], F.when(so_far["depth"] == 0, outlined(token)).otherwise(""))
-        return F.struct(depth.alias("depth"), text.alias("text"))
+    def joined(groups: Column) -> Column:
+        return F.concat(F.lit("%"), F.array_join(_ways_through(groups), "%|%"), F.lit("%"))
 
     def outline(tokens: Column) -> Column:
-        start = F.struct(F.lit(0).alias("depth"), F.lit("%").alias("text"))
-        whole = F.concat(F.aggregate(tokens, start, extended)["text"], F.lit("%"))
+        whole = F.aggregate(tokens, F.array(_new_group(F.lit(True))), _after_token, joined)
         return F.when(F.array_join(tokens, "") == pattern, whole).otherwise("%")
 
     return let(_tokens(pattern, _REGEX_TOKEN), outline)
@@ -109,3 +101,48 @@ def required_character(alternative: Column) -> Column:
 
 def _tokens(pattern: Column, token: str) -> Column:
     return F.regexp_extract_all(pattern, F.lit(token), 0)
+
+
+def _new_group(consumes: Column) -> Column:
+    """An open group, with the outlines of its ``closed`` branches and of its ``current`` one."""
+    closed, current = F.array().cast("array<string>"), F.array(F.lit(""))
+    return F.struct(consumes.alias("consumes"), closed.alias("closed"), current.alias("current"))
+
+
+def _ways_through(groups: Column) -> Column:
+    return F.concat(F.get(groups, 0)["closed"], F.get(groups, 0)["current"])
+
+
+def _after_token(groups: Column, token: Column) -> Column:
+    """The open groups, innermost first, after one more token of a regular expression."""
+    innermost, outer = F.get(groups, 0), F.slice(groups, 2, F.size(groups))
+    opened = F.array_prepend(groups, _new_group(~token.rlike(_LOOKAROUND)))
+    branched = _new_group(innermost["consumes"]).withField("closed", _ways_through(groups))
+    repeated = F.transform(_ways_through(groups), lambda way: F.concat(way, F.lit("%")))
+    ways = (
+        F.when(innermost["consumes"] & (token == ")"), _ways_through(groups))
+        .when(innermost["consumes"] & (token == ")+"), repeated)
+        .when(token.isin("^", "$", r"\A", r"\z", r"\Z"), F.lit([" "]))
+        .when(token.rlike(r"\A(?:\\\P{Alnum}|[^.()])\z"), F.array(F.substring(token, -1, 1)))
+        .otherwise(F.lit(["%"]))
+    )
+    step = F.struct(
+        F.when(token.startswith(")"), outer).otherwise(groups).alias("groups"), ways.alias("ways")
+    )
+    return (
+        F.when(token.startswith("(") & ~token.contains(")"), opened)
+        .when(token.startswith("|"), F.array_prepend(outer, branched))
+        .otherwise(let(step, lambda known: _followed_by(known["groups"], known["ways"])))
+    )
+
+
+def _followed_by(groups: Column, ways: Column) -> Column:
+    """The open groups after the innermost one's current branch has gone on in one of some ways."""
+    innermost = F.get(groups, 0)
+    are_few = F.size(innermost["current"]) * F.size(ways) <= _MAX_WAYS
+    ways = F.when(are_few, ways).otherwise(F.lit(["%"]))
+    longer = F.transform(
+        innermost["current"], lambda so_far: F.transform(ways, lambda way: F.concat(so_far, way))
+    )
+    outer = F.slice(groups, 2, F.size(groups))
+    return F.array_prepend(outer, innermost.withField("current", F.flatten(longer)))

@@ -23,22 +23,31 @@ PATTERN_KINDS = {"wildcard": F.like, "wildcard_any_case": F.ilike, "regex": F.rl
 def names_containing(aliases: DataFrame, searches: DataFrame) -> DataFrame:
     """For each search, the aliases that contain its ``term`` in any case. No character is special.
 
-    A name can contain a term only if it contains the term's first few characters. Those are the
-    join key, and the whole term is then checked against the whole name. Each distinct name and term
-    takes part once, and a name's substrings carry only its number.
+    A name can contain a term only if it contains each run of a few of the term's characters. The
+    run that the fewest names have is the join key, and the whole term is then checked against the
+    whole name. Each distinct name and term takes part once, and its runs carry only its number.
     """
-    terms = searches.where(F.col("term") != "").select("search_id", F.lower("term").alias("term"))
-    probes = materialize(terms.select("term").distinct())
-    size = probes.agg(F.sum(F.ceil(F.octet_length("term") / BYTES_PER_ROW))).first()[0] or 0
-    probes = broadcast_if_few(probes.withColumn("gram", F.substring("term", 1, _GRAM_LENGTH)), size)
+    term, folded = F.col("term"), F.col("folded")
+    terms = searches.where(term != "").select("search_id", F.lower(term).alias("term"))
+    probes = _numbered(terms.select(term), "probe")
+    size = probes.agg(F.sum(F.length(term))).first()[0] or 0
+    runs = F.when(F.length(term) > _GRAM_LENGTH, substrings(term, _GRAM_LENGTH))
+    wanted = probes.select("probe", F.explode(runs.otherwise(F.array(term))).alias("gram"))
 
-    folded = F.col("folded")
     aliases = materialize(aliases.withColumn("folded", F.lower("name")))
-    names = aliases.select(folded).distinct().withColumn("number", F.monotonically_increasing_id())
-    names = materialize(names)
+    names = _numbered(aliases.select(folded), "number")
     grams = F.concat(*[substrings(folded, length + 1) for length in range(_GRAM_LENGTH)])
-    candidates = lookup(names.select("number", F.explode(grams).alias("gram")), probes, "gram")
-    found = candidates.join(names, "number").where(folded.contains(F.col("term")))
+    postings = names.select("number", F.explode(grams).alias("gram"))
+    asked = broadcast_if_few(wanted.select("gram").distinct(), size)
+    postings = materialize(lookup(postings, asked, "gram", "left_semi"))
+    rarest = (
+        lookup(wanted, postings.groupBy("gram").count(), "gram", "left")
+        .groupBy("probe")
+        .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
+        .join(probes, "probe")
+    )
+    candidates = lookup(postings, broadcast_if_few(rarest, size), "gram")
+    found = candidates.join(names, "number").where(folded.contains(term))
     return lookup(aliases, found.join(terms, "term"), "folded").select(
         "search_id", "steam_id", "name", "count"
     )
@@ -74,6 +83,10 @@ def lookalike_medics(players: DataFrame, threshold: float) -> DataFrame:
     return _similarity_join(medics, others, threshold).where("medic_id <> other_id")
 
 
+def _numbered(rows: DataFrame, column: str) -> DataFrame:
+    return materialize(rows.distinct().withColumn(column, F.monotonically_increasing_id()))
+
+
 def _similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
     """All pairs of rows whose padded words ``probe`` and ``target`` have enough trigrams in common.
 

@@ -1,13 +1,17 @@
 """Searching saved text logs for many terms at once.
 
-Tasks stream the files line by line through one Aho-Corasick automaton of the terms, so the cost is
-that of reading the text once, however many terms there are. No text is shuffled.
+Each file is read once, in blocks, through one Aho-Corasick automaton of the terms' *anchors*. An
+anchor is the whole term while all terms fit a broadcast, and else only its beginning. Where one
+occurs, the text of its terms' lengths is a candidate. Candidates are counted per block and then
+joined with the terms. So neither the number of terms nor the length of a line has a limit.
 """
 
-import io
+import codecs
 import sys
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import batched
+from typing import BinaryIO
+from zlib import crc32
 
 import ahocorasick
 import pyarrow as pa
@@ -15,17 +19,33 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchvault.operators.joins import lookup, union_all
+from matchvault.operators.joins import lookup
 from matchvault.session import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The bytes of terms that are broadcast at once. More terms take several passes over the files.
-TERM_BYTES_PER_PASS = 4 * 2**20
+# The bytes that the broadcast anchors may take. They are shortened until they do, at most to one
+# character, which leaves one anchor for each first character and length.
+ANCHOR_BYTES = 4 * 2**20
+BLOCK_BYTES = 2**20
+
+_ANCHOR_WIDTHS = (2**31 - 1, 16, 8, 5, 4, 3, 2, 1)
+_BYTES_BESIDE_ANCHOR = 12
 _BYTES_PER_TASK = 128 * 2**20
-_HITS = "log_id bigint, member string, term string, matching_lines bigint, first_line bigint"
+_ROWS_PER_BATCH = 10_000
+_CANDIDATES = pa.schema(
+    {
+        "log_id": pa.int64(),
+        "member": pa.string(),
+        "folded": pa.binary(),
+        "cut_line": pa.int64(),
+        "lines": pa.int64(),
+        "first_line": pa.int64(),
+    }
+)
 
 
 def search_files(files: DataFrame, root_uri: str, searches: DataFrame) -> DataFrame:
@@ -34,54 +54,114 @@ def search_files(files: DataFrame, root_uri: str, searches: DataFrame) -> DataFr
     Lines end at LF or CRLF and are numbered from 1. No character of a term is special, bytes that
     aren't UTF-8 match nothing, and a null or empty term finds nothing.
     """
-    searches = searches.where(F.col("term") != "").select("search_id", "term")
-    terms, files = materialize(searches.select("term").distinct()), materialize(files)
-    passes = (terms.agg(F.sum(F.octet_length("term"))).first()[0] or 0) // TERM_BYTES_PER_PASS + 1
-    tasks = (files.agg(F.sum("size_bytes")).first()[0] or 0) // _BYTES_PER_TASK
-    files = files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
-
-    def one_pass(number: int) -> DataFrame:
-        share = terms.where(F.pmod(F.xxhash64("term"), passes) == number)
-        return materialize(_hits(files, root_uri, [term for (term,) in share.collect()]))
-
-    hits = union_all(map(one_pass, range(passes)))
-    return lookup(hits, searches, "term").select("search_id", *hits.drop("term").columns)
 
+    # Terms are lower-cased by Python as the files are, since the JVM may know other characters.
+    @F.arrow_udf("string")
+    def lowered(terms: pa.Array) -> pa.Array:
+        return pa.array([term and term.lower() for term in terms.to_pylist()], pa.string())
 
-def _hits(files: DataFrame, root_uri: str, terms: list[str]) -> DataFrame:
-    shared_terms = files.sparkSession.sparkContext.broadcast(terms)
+    term = F.col("term")
+    findable = searches.where((term != "") & ~term.contains("\n"))
+    terms = materialize(findable.select("search_id", lowered(term).alias("folded")))
+    files = materialize(files.select("log_id", "member", "saved_as", "size_bytes"))
+    tasks = (files.agg(F.sum("size_bytes")).first()[0] or 0) // _BYTES_PER_TASK
+    files = files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    candidates = _candidates(files, root_uri, _anchors(terms))
+    hits = lookup(candidates, terms.withColumn("folded", F.col("folded").cast("binary")), "folded")
+    # A line that lies in several blocks is reported by each of them, and counts once.
+    lines = F.when(F.col("cut_line").isNull(), F.sum("lines")).otherwise(1)
+    key, first_line = ["search_id", "log_id", "member"], F.min("first_line").alias("first_line")
+    return (
+        hits.groupBy(*key, "cut_line")
+        .agg(lines.alias("lines"), first_line)
+        .groupBy(*key)
+        .agg(F.sum("lines").alias("matching_lines"), first_line)
+    )
+
+
+def _anchors(terms: DataFrame) -> list[tuple[str, int, int]]:
+    """The longest anchors that fit, each with a length and a bit for each of its terms so long."""
+    length = F.length("folded").alias("length")
+    bits = F.expr("bit_or(shiftleft(1L, int(crc32(binary(folded)) % 64)))")
+    size = F.sum(F.octet_length("anchor") + _BYTES_BESIDE_ANCHOR)
+    for width in _ANCHOR_WIDTHS:
+        anchors = terms.groupBy(F.left("folded", F.lit(width)).alias("anchor"), length).agg(bits)
+        if (anchors.agg(size).first()[0] or 0) <= ANCHOR_BYTES:
+            break
+    return [tuple(row) for row in anchors.collect()]
+
+
+def _candidates(files: DataFrame, root_uri: str, anchors: list[tuple]) -> DataFrame:
+    shared, block_bytes = files.sparkSession.sparkContext.broadcast(anchors), BLOCK_BYTES
+    longest = max((length for _, length, _ in anchors), default=0)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         store, root = FileSystem.from_uri(root_uri)
-        automaton = _automaton(shared_terms.value)
+        automaton = _automaton(shared.value)
         for file in (row for batch in batches for row in batch.to_pylist()):
             with store.open_input_stream(f"{root}/{file['saved_as']}", compression=None) as stream:
-                found = _matching_lines(io.BufferedReader(stream), automaton)
-            if found:
-                names = {"log_id": file["log_id"], "member": file["member"]}
-                yield pa.RecordBatch.from_pylist([names | hit for hit in found])
+                for found in _scan(_folded_blocks(stream, block_bytes), automaton, longest):
+                    yield file["log_id"], file["member"], *found
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(rows(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=_CANDIDATES)
 
-    return (files if terms else files.limit(0)).mapInArrow(search, _HITS)
+    return (files if anchors else files.limit(0)).mapInArrow(search, from_arrow_schema(_CANDIDATES))
 
 
-def _automaton(terms: list[str]) -> ahocorasick.Automaton:
-    """Finds the lower-cased terms, and gives all spellings in which each was asked for."""
+def _automaton(anchors: list[tuple]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for term in terms:
-        automaton.add_word(term.lower(), (*automaton.get(term.lower(), ()), term))
+    for anchor, length, bits in anchors:
+        automaton.add_word(anchor, (*automaton.get(anchor, ()), (len(anchor), length, bits)))
     automaton.make_automaton()
     return automaton
 
 
-def _matching_lines(lines: Iterable[bytes], automaton: ahocorasick.Automaton) -> list[dict]:
-    counts, firsts = Counter(), {}
-    for number, line in enumerate(lines, 1):
-        text = line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="surrogateescape")
-        for spellings in {spellings for _, spellings in automaton.iter(text.lower())}:
-            counts[spellings] += 1
-            firsts.setdefault(spellings, number)
-    return [
-        {"term": term, "matching_lines": count, "first_line": firsts[spellings]}
-        for spellings, count in counts.items()
-        for term in spellings
-    ]
+def _folded_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[str, bool]]:
+    """A file in lower case and with LF for CRLF, in pieces, each with whether it is the last."""
+    decoder = codecs.getincrementaldecoder("utf-8")("surrogateescape")
+    # A capital sigma is lower-cased by its neighbours. ``before`` stands for the text before a
+    # piece, and a sigma or CR that depends on the text after it is held back.
+    before, held, block = " ", "", stream.read(block_bytes)
+    while block:
+        following = stream.read(block_bytes)
+        text = before + held + decoder.decode(block, final=not following)
+        end = len(text)
+        if following and text.endswith("\r"):
+            end -= 1
+        elif following and "Σ" in text and not f"{text}a".lower().startswith(text.lower()):
+            end = text.rindex("Σ")
+        text, held, block = text[:end], text[end:], following
+        yield text.lower()[1:].replace("\r\n", "\n"), not following
+        before = "a" if following and f"{text}Σ".lower().endswith("ς") else " "
+
+
+def _scan(
+    blocks: Iterable[tuple[str, bool]], automaton: ahocorasick.Automaton, longest: int
+) -> Iterator[tuple]:
+    """Per block ``(candidate, cut_line, lines, first_line)``. Whole lines have no ``cut_line``."""
+    overlap, line, cut = "", 1, None
+    for block, is_last in blocks:
+        text, position, tallies = overlap + block, 0, {}
+        last_line = line + text.count("\n")
+        cut_lines = (cut, None if is_last else last_line)
+        for end, candidate in _occurrences(text, automaton):
+            line, position = line + text.count("\n", position, end), end
+            key = candidate, line if line in cut_lines else None
+            lines, first, latest = tallies.get(key, (0, line, None))
+            tallies[key] = lines + (line != latest), first, line
+        yield from ((*key, lines, first) for key, (lines, first, _) in tallies.items())
+        overlap = text[-longest:].rpartition("\n")[2]
+        line = cut = last_line
+
+
+def _occurrences(text: str, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, bytes]]:
+    """In order: where an anchor ends, and each text from its start on that may be a term."""
+    for end, shapes in automaton.iter(text):
+        for width, length, bits in shapes:
+            start = end + 1 - width
+            candidate = text[start : start + length].encode(errors="surrogatepass")
+            if bits >> crc32(candidate) % 64 & 1:
+                yield end, candidate

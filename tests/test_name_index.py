@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from matchvault.functions.patterns import regex_outline
 from matchvault.operators import joins, key_sets, name_index
 from matchvault.operators.name_index import SEARCHES, NameTables, added_up
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS
@@ -21,7 +22,7 @@ from tests.failures import dies_writing
 PIECES = ["ab", "abc", "Abc", "cab", "b", " ", "-", "%", "_", "|", "\\", "7", "ΟΣ", "İ", "🦆", "\n"]
 REGEX_PIECES = ["ab", "abc", "cab", "Abc", " ", "-", "%", "|", "^", "$", ".", "c?", "b*", "a+"]
 REGEX_PIECES += [r"\d", "b{0}", "[a|c]", "[^)b]", "(ab|7)", "(?:c(a|b)b)?", "(?!ab)", r"\|"]
-REGEX_PIECES += [r"\x61", "ΟΣ", "🦆"]
+REGEX_PIECES += [r"\x61", "ΟΣ", "🦆", "(abc|cab)+", "(^|-)", "(a(bc|b )|)", "(?<!cab)", "(?=abc)"]
 SPECIAL_REGEXES = ["(?i)aBC", "(?x) a b c", "[]ab]c", r"(a)b\1bc", "(?i:ABC)ab", "", "^$"]
 
 
@@ -76,6 +77,18 @@ def test_random_searches_agree_with_brute_force(spark, monkeypatch, limit):
         assert_same_rows(found, brute_force(searches, aliases))
 
 
+def test_outlines_keep_the_literals_of_groups_that_a_match_must_pass(spark):
+    outlines = {
+        "^(pocket|battle) med(ic)?": "% pocket med%%|% battle med%%",
+        "(?:d(o|u)c)+k": "%doc%k%|%duc%k%",
+        "(?!bot)(?<who>doc)(x|y)*": "%%doc%%",
+        "doc|{2}tor": "%doc%|%tor%",
+        f"x({'|'.join(map(str, range(33)))})y": "%x%y%",
+    }
+    given = frame(spark, [(pattern,) for pattern in outlines], "pattern string")
+    assert dict(given.select("pattern", regex_outline(given["pattern"])).collect()) == outlines
+
+
 def test_search_matches_its_statement_and_serves_the_other_jobs(spark, odd_dir, changed_dir, out):
     assert_matches_sql(warehouse_name_search(spark, odd_dir, out), "warehouse_name_search", odd_dir)
     before, terms = all_paths(out), read_table(spark, odd_dir, "name_searches")

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from pathlib import Path
+from random import Random
 
 from matchvault.plans import text_logs
 from matchvault.sources import text_search
@@ -128,8 +129,8 @@ def test_search_agrees_with_brute_force(spark, sample_dir):
     assert_same_rows(found, search_by_brute_force(sample_dir))
 
 
-def test_search_of_odd_lines_and_displaced_files_in_several_passes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(text_search, "TERM_BYTES_PER_PASS", 16)
+def test_search_of_odd_lines_and_displaced_files_by_short_anchors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_search, "ANCHOR_BYTES", 16)
     text = "\nÜber%\r\na\rb\n".encode() + b"x\xffy \xc3\xbcber\nlast\r"
     terms = ["üBER", "üBER", "Über", "%", "%\r", "a\rb", "x�y", "xy", "b\nx", "t\r", "", None]
     zips = [(n, at(0), zipped(("_same", text * n), ("empty", b""))) for n in (1, 2)]
@@ -137,6 +138,26 @@ def test_search_of_odd_lines_and_displaced_files_in_several_passes(spark, tmp_pa
     assert_same_rows(text_logs.text_log_search(spark, folder), search_by_brute_force(folder))
 
 
+def test_search_is_the_same_for_any_blocks_and_anchors(spark, tmp_path, out, monkeypatch):
+    # Made up for the test: text with broken UTF-8, and all that depends on its neighbours.
+    random, pieces = Random(0), [*"aaAbBΣΣσςİ.' \r🦆", "\r\n"]
+    raw = [*map(str.encode, pieces), b"\xff", b"\xce"]
+    contents = [b"".join(random.choices(raw, k=size)) for size in (1, 9, 700, 700)]
+    contents.append(contents[-1].replace(b"\n", b""))
+    zips = [(n, at(0), zipped((f"{n}.log", content))) for n, content in enumerate(contents)]
+    terms = ["".join(random.choices(pieces, k=random.randint(1, 4))) for _ in range(300)]
+    terms += [max(contents[-1].decode(errors="replace").split("�"), key=len)]
+    folder = write_tables(tmp_path / "in", log_zips=zips, name_searches=list(enumerate(terms)))
+    text_logs.text_log_backfill(spark, folder, out=out)
+    searches = frame(spark, list(enumerate(terms)), "name_searches")
+    expected = search_by_brute_force(folder)
+    for block_bytes, anchor_bytes in [(1, 2**20), (3, 0), (50, 2500), (2**20, 0)]:
+        monkeypatch.setattr(text_search, "BLOCK_BYTES", block_bytes)
+        monkeypatch.setattr(text_search, "ANCHOR_BYTES", anchor_bytes)
+        assert_same_rows(text_logs.search_text_logs(spark, out, searches), expected)
+    assert rows_of(text_logs.search_text_logs(spark, out, searches.limit(0))) == []
+
+
 def test_a_large_file_has_one_row_and_reads_back_whole(spark):
     content = bytes(range(250))
     zips = frame(spark, [(1, at(0), zipped(("big", content)))], "log_zips")
