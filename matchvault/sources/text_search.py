@@ -9,7 +9,7 @@ joined with the terms. So neither the number of terms nor the length of a line h
 import codecs
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import islice
 from typing import BinaryIO
 from zlib import crc32
 
@@ -105,7 +105,8 @@ def _candidates(files: DataFrame, root_uri: str, anchors: list[tuple]) -> DataFr
                     yield file["log_id"], file["member"], *found
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(rows(batches), _ROWS_PER_BATCH):
+        found = rows(batches)
+        while some := list(islice(found, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=_CANDIDATES)
 
     return (files if anchors else files.limit(0)).mapInArrow(search, from_arrow_schema(_CANDIDATES))
@@ -128,13 +129,13 @@ def _folded_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[str, bo
     while block:
         following = stream.read(block_bytes)
         text = before + held + decoder.decode(block, final=not following)
-        end = len(text)
+        folded, end = text.lower(), len(text)
         if following and text.endswith("\r"):
             end -= 1
-        elif following and "Σ" in text and not f"{text}a".lower().startswith(text.lower()):
+        elif following and "Σ" in text and not f"{text}a".lower().startswith(folded):
             end = text.rindex("Σ")
         text, held, block = text[:end], text[end:], following
-        yield text.lower()[1:].replace("\r\n", "\n"), not following
+        yield folded[1 : len(folded) - len(held.lower())].replace("\r\n", "\n"), not following
         before = "a" if following and f"{text}Σ".lower().endswith("ς") else " "
 
 
