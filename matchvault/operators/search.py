@@ -98,15 +98,18 @@ def _similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) ->
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
 
-    def each_trigram(rows: DataFrame, side: str) -> DataFrame:
+    def trigram_sets(rows: DataFrame, side: str) -> DataFrame:
         sets = rows.select(side).distinct().withColumn("grams", trigrams(F.col(side)))
-        sized = sets.withColumn(f"{side}_size", F.size("grams"))
-        return sized.withColumn("gram", F.explode_outer("grams")).drop("grams")
+        return sets.withColumn(f"{side}_size", F.size("grams"))
 
-    postings = each_trigram(targets, "target")
+    def each_trigram(sets: DataFrame) -> DataFrame:
+        return sets.withColumn("gram", F.explode_outer("grams")).drop("grams")
+
+    wanted = each_trigram(trigram_sets(probes, "probe"))
+    postings = each_trigram(materialize(trigram_sets(targets, "target")))
     left = F.col("probe_size") - F.col("place")
     rarest = materialize(
-        lookup(each_trigram(probes, "probe"), postings.groupBy("gram").count(), "gram", "left")
+        lookup(wanted, postings.groupBy("gram").count(), "gram", "left")
         .groupBy("probe", "probe_size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
         .select("*", F.posexplode("grams").alias("place", "gram"))
