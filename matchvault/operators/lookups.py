@@ -45,6 +45,11 @@ def with_index(matches: DataFrame) -> DataFrame:
     )
 
 
+def index_columns(matches: DataFrame) -> list[str]:
+    """The ``INDEX_FIELDS`` if the rows have been through :func:`with_index`, and else none."""
+    return list(INDEX_FIELDS) if INDEX_FIELDS.items() <= set(matches.dtypes) else []
+
+
 def match_index(matches: DataFrame) -> DataFrame:
     """One narrow row per match with all that matches are looked up by.
 

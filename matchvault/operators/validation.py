@@ -7,16 +7,17 @@ from matchvault.functions.json_text import has_mistyped_value, is_json
 from matchvault.functions.maps import clean_map
 from matchvault.functions.players import medic_entries, player_id
 from matchvault.operators.joins import lookup
+from matchvault.operators.lookups import INDEX_FIELDS, index_columns, with_index
 from matchvault.operators.players import MEDIC_FIELDS
 from matchvault.sources.documents import document_schema, with_json_fields
 
 # One field each of class entries and rounds is enough to have their arrays checked.
-_CHECKED = document_schema(
-    [*MEDIC_FIELDS, "info.map", "teams", "players.class_stats.type", "rounds.winner"]
-)
+_ARRAYS = ("players.class_stats.type", "rounds.winner")
+_CHECKED = document_schema([*MEDIC_FIELDS, "success", "info.map", "teams", *_ARRAYS])
+_COLUMNS = ("log_id", "fetched_at", "body", "reason")
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
+def check_responses(responses: DataFrame, indexed: bool = False) -> DataFrame:
     """``(log_id, fetched_at, body, reason)`` per response. An accepted one has no reason.
 
     The reason is the first of these that applies:
@@ -28,7 +29,8 @@ def check_responses(responses: DataFrame) -> DataFrame:
     - ``duplicate_medic``: two medic entries belong to one account.
     - ``missing_length``: the match has a named map but no length.
 
-    The service's own JSON error bodies break no rule, and are archived like matches.
+    The service's own JSON error bodies break no rule, and are archived like matches. Responses
+    that are ``indexed`` also get the ``INDEX_FIELDS``, which spares the archive a second parse.
     """
     medics, irregular = F.col("medics"), F.col("irregular")
     no_length = F.col("info.total_length").isNull()
@@ -42,11 +44,14 @@ def check_responses(responses: DataFrame) -> DataFrame:
         .when(F.size(F.array_distinct(medics["steam_id"])) < F.size(medics), "duplicate_medic")
         .when(no_length & (clean_map(F.col("info.map")) != ""), "missing_length")
     )
-    return (
+    checked = (
         with_json_fields(responses, _CHECKED, maybe_broken=True)
         .withColumn("medics", medic_entries(F.col("players")))
-        .select("log_id", "fetched_at", "body", reason.alias("reason"))
+        .withColumn("reason", reason)
     )
+    if indexed:
+        return with_index(checked).select(*_COLUMNS, *INDEX_FIELDS)
+    return checked.select(*_COLUMNS)
 
 
 def is_accepted() -> Column:
@@ -56,7 +61,7 @@ def is_accepted() -> Column:
 
 def first_accepted(checked: DataFrame, order: Column | str = "fetched_at") -> DataFrame:
     """Each id's first accepted response as an archive row, stored at the time it was fetched."""
-    document = F.struct("body", F.col("fetched_at").alias("stored_at"))
+    document = F.struct("body", F.col("fetched_at").alias("stored_at"), *index_columns(checked))
     return (
         checked.where(is_accepted())
         .groupBy("log_id")

@@ -138,7 +138,7 @@ def raw_append(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     _, checked = run_together(
         spark,
         warehouse.archive.load_base,
-        lambda: materialize(validation.check_responses(responses)),
+        lambda: materialize(validation.check_responses(responses, indexed=True)),
     )
     warehouse.ingest(checked)
 
@@ -207,7 +207,7 @@ def _store(
             if record:
                 record.append(accepted.ids)
 
-    checked = materialize(validation.check_responses(responses))
+    checked = materialize(validation.check_responses(responses, indexed=True))
     warehouse.ingest(checked, save_text_logs, warehouse.catch_up)
 
 

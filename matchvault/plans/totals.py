@@ -70,7 +70,7 @@ def _upsert(spark: SparkSession, data_dir: str, out: str | None, totals: Totals)
     warehouse = _open(spark, data_dir, out, totals)
     responses = read_table(spark, data_dir, "log_responses")
     _, checked = run_together(
-        spark, warehouse.catch_up, lambda: materialize(check_responses(responses))
+        spark, warehouse.catch_up, lambda: materialize(check_responses(responses, indexed=True))
     )
     before = warehouse.totals.read(totals)
     warehouse.ingest(checked)

@@ -9,7 +9,7 @@ from matchvault.functions.buckets import OUTER_BUCKET, bucket, bucket_column
 from matchvault.operators.frontier import last_archived
 from matchvault.operators.id_sets import IdSet, among_values, between_ids
 from matchvault.operators.joins import broadcast_if_few, latest_per_key
-from matchvault.operators.lookups import INDEX_FIELDS, with_index
+from matchvault.operators.lookups import INDEX_FIELDS, index_columns, with_index
 from matchvault.sources.documents import with_variant
 from matchvault.sources.tables import SCHEMAS
 from matchvault.storage import files
@@ -116,12 +116,15 @@ class Archive:
     def append(self, documents: DataFrame, among: IdSet | None = None) -> None:
         """Store the documents, one per id, whose id was never archived.
 
-        ``among`` spares a pass over the documents if a set that holds their ids is at hand.
+        ``among`` spares a pass over the documents if a set that holds their ids is at hand, and
+        documents that bring their index along are not parsed again.
         """
         among = among or IdSet.of(documents)
         if among.count:
             known = broadcast_if_few(self.ids(among), among.count)
-            new = with_index(_unrevised_rows(documents).join(known, "log_id", "left_anti"))
+            index = index_columns(documents)
+            new = _unrevised_rows(documents, *index).join(known, "log_id", "left_anti")
+            new = new if index else with_index(new)
             new = _in_runs(new) if len(among.spans) > _COMPACT_BATCH_SPANS else new
             self._matches.append(self._by_bucket(new), self.version + 1)
 
@@ -260,8 +263,8 @@ class Quarantine(Table):
         self.replace(held.join(archive.ids(IdSet.of(held)), "log_id", "left_anti"))
 
 
-def _unrevised_rows(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("revision_id", F.lit(None).cast("long")).select(*_COLUMNS)
+def _unrevised_rows(documents: DataFrame, *more: str) -> DataFrame:
+    return documents.withColumn("revision_id", F.lit(None).cast("long")).select(*_COLUMNS, *more)
 
 
 def _in_runs(rows: DataFrame) -> DataFrame:

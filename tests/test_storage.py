@@ -5,9 +5,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from matchvault.operators.lookups import match_index
 from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
-from matchvault.operators.validation import check_responses
+from matchvault.operators.validation import check_responses, first_accepted
 from matchvault.plans import ingest, snapshots, totals, vanity
+from matchvault.session import materialize
 from matchvault.sources.tables import read_archive, read_table
 from matchvault.storage.merged import MergedTable
 from matchvault.storage.registry import VanityRegistry
@@ -236,3 +238,12 @@ def test_sightings_merged_twice_leave_the_registry_as_it_is(spark, odd_dir, out)
     registry = VanityRegistry(spark, out, read_table(spark, odd_dir, "vanity_urls"))
     incomplete = {row for row in table_rows(odd_dir, "vanity_updates") if None in row}
     assert_same_rows(registry.quarantined(), list(incomplete))
+
+
+def test_the_index_of_checked_responses_is_stored_without_a_second_parse(spark, data_dir, out):
+    responses = read_table(spark, data_dir, "log_responses")
+    checked = materialize(check_responses(responses, indexed=True))
+    expected = match_index(first_accepted(checked).select("log_id", "body"))
+    warehouse = Warehouse(spark, out, kept=[])
+    warehouse.ingest(checked.withColumn("body", F.lit("{}")))
+    assert_same_rows(warehouse.archive.index(), expected)
