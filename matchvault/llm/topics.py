@@ -1,43 +1,132 @@
-"""A coarse topic and a length for each document, for corpora that come with neither."""
+"""A learnt topic and a length for each document, for corpora that come with neither.
 
-from collections.abc import Iterator, Mapping
+Topics are the k-means clusters of TF-IDF vectors, which signed hashing folds into a few dimensions.
+Left at that, they would only be the languages again. So a word is weighed by how rare it is in its
+document's language, and the direction that a language's documents share is taken out of each.
+
+Every word of every document counts, in the frequencies as in the clusters. The texts are read twice
+and never shuffled.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchvault.llm.tables import map_texts
-from matchvault.llm.words import Words, chunks
+from matchvault.llm.clustering import k_means, seed_centroids
+from matchvault.llm.tables import identified, map_texts
+from matchvault.llm.words import LETTER_OR_DIGIT, Words, chunks, mix
+from matchvault.operators.joins import broadcast_if_few, lookup
+from matchvault.session import materialize, materialize_counted
 
-GENERAL = "general"
-# Words that point to a topic, as alternatives of a regular expression.
-TOPIC_WORDS = {
-    "legal": "licen[cs]ed?|copyright|rights reserved|warranty|liability|court|statute",
-    "software": "password|token|server|database|compiler|function|debug|api",
-    "science": "experiment|hypothesis|theorem|molecule|protein|equation|clinical",
-    "commerce": "price|discount|shipping|invoice|customer|checkout|revenue",
-    "games": "player|tournament|league|medic|scoreboard|goalkeeper|multiplayer",
-}
+# Words are counted in so many slots, which bounds the frequencies that are collected and broadcast.
+_SLOTS = 2**19
+_DIMENSIONS = 64
+# Components are whole numbers, so no sum depends on the order of the rows.
+_UNIT_LENGTH = 1024
+_CHUNK_ROWS = 4096
 
 
-def describe_texts(docs: DataFrame, topic_words: Mapping[str, str] = TOPIC_WORDS) -> DataFrame:
-    """The rows with a ``topic`` and ``n_tokens`` in place of their ``text``.
+def describe_texts(docs: DataFrame, topics: int = 8, rounds: int = 4) -> DataFrame:
+    """Rows of ``(doc_id, lang, text)`` with a ``topic`` and ``n_tokens`` in place of the text.
 
-    The topic is that with the most words in the whole text, in any case; of several the first, and
-    ``general`` if there is none. Tokens are the runs between white space; a null text has none.
+    Topics are numbered from 0. Equal texts of a language share one, and a tie goes to the least
+    number. Tokens are the runs between white space. A null text is empty, a text of any length is
+    read in full, and null is a language like any other. Rows without an id are left out, a repeated
+    id counts once, and no rows give none. Other columns pass, unless they have the two new names.
     """
-    docs = docs.drop("topic", "n_tokens")
-    names = pa.array([GENERAL, *topic_words])
-    patterns = [rf"(?i)\b(?:{words})\b" for words in topic_words.values()]
+    docs = identified(docs.drop("topic", "n_tokens"))
+    language = F.xxhash64(docs["lang"].cast("string")).alias("language")
+    texts = docs.select(docs["doc_id"].cast("long"), language, "text")
+    vectors = materialize(_vectors(texts, _document_frequencies(texts)))
+    points = materialize(_without_language(vectors))
+    members = k_means(points, seed_centroids(points, topics, seed=0), rounds).members
+    return (
+        docs.drop("text")
+        .join(members.selectExpr("vec_id AS doc_id", "cluster AS topic"), "doc_id")
+        .join(vectors.select("doc_id", "n_tokens"), "doc_id")
+    )
+
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_frequencies(texts: DataFrame) -> np.ndarray:
+    """For each slot, how many documents have a word or a language that falls into it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(_SLOTS, np.int64)
         for chunk in chunks(batches):
-            texts = chunk["text"].fill_null("")
-            hits = [pc.count_substring_regex(texts, pattern).to_numpy() for pattern in patterns]
-            topics = names.take(np.argmax([np.zeros(len(texts)), *hits], axis=0))
-            described = chunk.append_column("topic", topics).drop_columns(["text"])
-            yield described.append_column("n_tokens", pa.array(Words.of(texts).counts))
-
-    schema = docs.drop("text").schema.toNullable().add("topic", "string").add("n_tokens", "long")
-    return map_texts(docs, describe, schema)
+            _, slots, _ = _word_counts(chunk)
+            np.add.at(holders, np.append(slots, _slots_of(_languages(chunk))), 1)
+        slots = np.flatnonzero(holders)
+        yield pa.record_batch([slots, holders[slots]], names=["slot", "holders"])
+
+    counts = map_texts(texts.drop("doc_id"), count, "slot long, holders long")
+    sums = counts.groupBy("slot").agg(F.sum("holders").alias("holders")).toArrow()
+    frequencies = np.ones(_SLOTS, np.float32)
+    frequencies[sums["slot"].to_numpy()] = sums["holders"].to_numpy()
+    return frequencies
+
+
+def _vectors(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """``(doc_id, language, n_tokens, vector)`` for each text."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequencies)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, max_rows=_CHUNK_ROWS):
+            owners, slots, counts = _word_counts(chunk)
+            of_language = shared.value[_slots_of(_languages(chunk))]
+            rarity = np.log(np.maximum(of_language[owners] / shared.value[slots], 1))
+            weights = (1 + np.log(counts)) * np.where(slots & _DIMENSIONS, rarity, -rarity)
+            places = owners * _DIMENSIONS + slots % _DIMENSIONS
+            folded = np.bincount(places, weights, len(chunk) * _DIMENSIONS)
+            described = chunk.append_column("n_tokens", pa.array(Words.of(chunk["text"]).counts))
+            yield described.drop_columns(["text"]).append_column("vector", _directions(folded))
+
+    return map_texts(texts, weigh, "doc_id long, language long, n_tokens long, vector array<short>")
+
+
+def _without_language(vectors: DataFrame) -> DataFrame:
+    """``(vec_id, point)``: the part of each vector at right angles to its language's sum."""
+
+    @F.arrow_udf("array<short>")
+    def remainder(own: pa.Array, common: pa.Array) -> pa.Array:
+        own, common = (
+            lists.flatten().to_numpy().reshape(-1, _DIMENSIONS).astype(np.float64)
+            for lists in (own, common)
+        )
+        along = (own * common).sum(axis=1) / np.maximum((common * common).sum(axis=1), 1)
+        return _directions(np.rint(own - along[:, None] * common))
+
+    sums = F.expr(f"array({', '.join(f'sum(vector[{axis}])' for axis in range(_DIMENSIONS))})")
+    common, count = materialize_counted(vectors.groupBy("language").agg(sums.alias("common")))
+    return lookup(vectors, broadcast_if_few(common, count * _DIMENSIONS), "language").select(
+        F.col("doc_id").alias("vec_id"),
+        remainder("vector", "common").cast("array<long>").alias("point"),
+    )
+
+
+def _word_counts(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct word of each text, in any case: its row, its slot and its count."""
+    words = Words.of(pc.utf8_lower(chunk["text"]), LETTER_OR_DIGIT)
+    owners = np.repeat(np.arange(len(chunk)), words.counts)
+    slots = _slots_of(words.hashes() + _languages(chunk)[owners])
+    keys, counts = np.unique(owners * _SLOTS + slots, return_counts=True)
+    return *np.divmod(keys, _SLOTS), counts
+
+
+def _languages(chunk: pa.RecordBatch) -> np.ndarray:
+    return chunk["language"].to_numpy().view(np.uint64)
+
+
+def _slots_of(hashes: np.ndarray) -> np.ndarray:
+    return mix(hashes).view(np.int64) & (_SLOTS - 1)
+
+
+def _directions(components: np.ndarray) -> pa.Array:
+    """Vectors scaled to one length, unless they are zero."""
+    vectors = components.reshape(-1, _DIMENSIONS)
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    scaled = np.rint(_UNIT_LENGTH * vectors / np.where(lengths > 0, lengths, 1)).astype(np.int16)
+    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * _DIMENSIONS, scaled.ravel())

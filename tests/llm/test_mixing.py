@@ -10,6 +10,8 @@ from matchvault.operators import joins
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, table, untidy
 
+LANGUAGE_TEXTS = "doc_id long, lang string, text string"
+
 
 @pytest.fixture
 def skewed(spark):
@@ -158,11 +160,31 @@ def test_job_damps_sources_and_languages_and_keeps_the_topics(spark, sample_dir)
         assert expected == pytest.approx(target, abs=1e-6)
 
 
-def test_topics(spark):
-    texts = ["Copyright and PRICE, price", "court price", "priceless", None]
-    described = describe_texts(documents(spark, texts)).select("doc_id", "topic", "n_tokens")
-    expected = [(0, "commerce", 4), (1, "legal", 2), (2, "general", 1), (3, "general", 0)]
-    assert_same_rows(described, expected)
+def test_topics_follow_subjects_rather_than_languages(spark):
+    random, rows = np.random.default_rng(0), []
+    for doc_id in range(600):
+        lang, subject = ["en", "de", None][doc_id % 3], doc_id // 3 % 2
+        words = [f"{lang}{n}" for n in random.integers(30, size=80)]
+        words += [f"{lang}on{subject}x{n}" for n in random.integers(20, size=20)]
+        rows.append((doc_id, lang, " ".join(words), subject))
+    docs = table(spark, rows, f"{LANGUAGE_TEXTS}, subject int")
+    described = describe_texts(docs, topics=24).collect()
+    assert [row.n_tokens for row in described] == [100] * 600
+    subjects = {(row.lang, row.topic, row.subject) for row in described}
+    assert len(subjects) == len({(row.lang, row.topic) for row in described})
+
+    few = describe_texts(docs, topics=3)
+    assert len({(row.lang, row.topic) for row in few.collect()}) >= 6
+    assert_same_rows(describe_texts(docs.repartition(5), topics=3), few)
+
+
+def test_equal_texts_share_a_topic_and_all_words_count(spark):
+    texts = ["Court and PRICE, price", "court and price price", "priceless", None, ""]
+    docs = table(spark, [(n, "en", text) for n, text in enumerate(texts)], LANGUAGE_TEXTS)
+    rows = describe_texts(docs).orderBy("doc_id").collect()
+    assert [row.n_tokens for row in rows] == [4, 4, 1, 0, 0]
+    assert (rows[0].topic, rows[3].topic) == (rows[1].topic, rows[4].topic)
+    assert len({row.topic for row in rows}) == 3
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS, [None, ""], []], ids=["odd", "blank", "none"])
