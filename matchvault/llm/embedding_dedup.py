@@ -8,6 +8,9 @@ rotation first spreads the variance evenly over the blocks.
 A block's space is covered by a grid. A vector lives in one cell and visits the later cells that it
 is within range of. Crowded cells are cut into tiles. Rotated coordinates are whole numbers, so all
 tasks agree exactly on the first block in which a pair is in range, and only that one counts it.
+
+The range join sees no whole vector, only a *sketch* of a byte for each coordinate of the block and
+for a few more. Vectors follow for verification only to where their sketch has met a candidate.
 """
 
 import math
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from matchvault.llm.linking import join_roots, meetings
 from matchvault.llm.tables import identified
-from matchvault.llm.words import GOLDEN, mix, offsets_of
+from matchvault.llm.words import GOLDEN, cut_bytes, flat_bytes, mix, offsets_of
 from matchvault.operators.graphs import connected_components
 from matchvault.operators.joins import broadcast_if_few, lookup
 from matchvault.session import materialize
@@ -31,6 +34,10 @@ from matchvault.session import materialize
 _STEPS_PER_UNIT = 2**16
 _MAX_GRID_AXES = 8
 _STRIP_ROWS = 128
+# A rotated coordinate is about one unit in size, so a byte of these steps holds four times that.
+_SKETCH_STEP = _STEPS_PER_UNIT // 32
+_SKETCH_EXTRA_AXES = 16
+_MEETING = ("space", "block", "cell", "left", "right")
 _CELLS = "array<struct<block: int, cell: long, is_home: boolean>>"
 
 
@@ -69,11 +76,16 @@ class Subspaces:
             low[:], high[:] = low + high, low - high
         return rotated.reshape(len(vectors), self.blocks, -1).swapaxes(0, 1).copy()
 
-    def in_range(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which points of a block are within the budget of which others."""
-        closeness = (2 * left) @ right.T
-        closeness -= (right * right).sum(axis=1)
-        return closeness >= (left * left).sum(axis=1, keepdims=True) - math.ceil(self.budget)
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Bytes by vector and block: its coordinates, coarsely, and then some of the next blocks.
+
+        Clipping only brings sketches closer, and rounding parts them by at most 1 along an axis.
+        """
+        coarse = np.rint(np.hstack(self.split(vectors)) / _SKETCH_STEP).clip(-127, 127)
+        size = self.padded // self.blocks
+        axes = np.arange(min(size + _SKETCH_EXTRA_AXES, self.padded))
+        firsts = np.arange(0, self.padded, size)
+        return coarse.astype(np.int8).take(firsts[:, None] + axes, axis=1, mode="wrap")
 
     def cells(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
         """``(rows, their cells, is_home)`` on a grid over the points' axes."""
@@ -118,7 +130,9 @@ def link_embeddings(
             F.min("vec_id").alias("node"), F.count("*").alias("copies")
         )
     )
-    found = materialize(_compare(_in_cells(nodes, threshold, blocks, tile_rows), threshold, blocks))
+    candidates = _with_candidates(_in_cells(nodes, threshold, blocks, tile_rows), threshold, blocks)
+    whole = lookup(candidates, nodes.drop("label").hint("merge"), "node")
+    found = materialize(_compare(whole, threshold, blocks))
     roots = connected_components(found.selectExpr("node AS a", "root AS b"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
 
@@ -146,12 +160,19 @@ def _in_cells(nodes: DataFrame, threshold: float, blocks: int, tile_rows: int) -
     def cells(embeddings: pa.Array, axes: pa.Array) -> pa.Array:
         return _cells_of(embeddings, axes.to_numpy(), threshold, blocks)
 
+    @F.arrow_udf("array<binary>")
+    def sketches(embeddings: pa.Array) -> pa.Array:
+        return _sketches_of(embeddings, threshold, blocks)
+
     placed = materialize(
         lookup(nodes, broadcast_if_few(spaces, spaces.count()), ["label", "dims"]).select(
-            "space", "node", "copies", "embedding", cells("embedding", "axes").alias("cells")
+            *("space", "node", "dims"),
+            cells("embedding", "axes").alias("cells"),
+            sketches("embedding").alias("sketch"),
         )
     )
     placed = placed.select("*", F.inline("cells")).drop("cells")
+    placed = placed.withColumn("sketch", F.get("sketch", "block"))
 
     cell, is_home = ["space", "block", "cell"], F.col("is_home")
     crowded = materialize(
@@ -195,56 +216,106 @@ def _cells_of(embeddings: pa.Array, axes: np.ndarray, threshold: float, blocks:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owner)), places.take(np.argsort(owner)))
 
 
+def _sketches_of(embeddings: pa.Array, threshold: float, blocks: int) -> pa.Array:
+    dims, parts = pc.list_value_length(embeddings).to_numpy(), []
+    for size in np.unique(dims).tolist():
+        own = Subspaces(size, threshold, blocks).sketches(_matrix(embeddings.filter(dims == size)))
+        count, per_vector, width = own.shape
+        each = cut_bytes(own.tobytes(), np.arange(0, own.size + 1, width)).cast(pa.binary())
+        parts.append(pa.ListArray.from_arrays(np.arange(count + 1) * per_vector, each))
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(dims, kind="stable")))
+
+
+def _with_candidates(placed: DataFrame, threshold: float, blocks: int) -> DataFrame:
+    """The rows, less their sketch, that it leaves the chance of a link in their meeting."""
+
+    def screen(key: tuple, rows: pa.Table) -> pa.Table:
+        spaces = Subspaces(rows["dims"][0].as_py(), threshold, blocks)
+        data, _ = flat_bytes(rows["sketch"].combine_chunks())
+        sketches = np.frombuffer(data, np.int8).reshape(len(rows), -1).astype(np.float64)
+        own = sketches[:, : spaces.padded // spaces.blocks].copy()
+        share = _coarse_budget(spaces.budget, own.shape[1])
+        total = _coarse_budget(spaces.budget * spaces.blocks, sketches.shape[1])
+        has_candidate = np.zeros(len(rows), bool)
+        for left, right, near in _range_join(own, share, *_sides(key, rows)):
+            near &= _in_range(sketches[left], sketches[right], total)
+            has_candidate[left[near.any(axis=1)]] = has_candidate[right[near.any(axis=0)]] = True
+        return rows.drop_columns(["dims", "sketch"]).filter(has_candidate)
+
+    schema = placed.drop("dims", "sketch").schema.toNullable()
+    return placed.groupBy(*_MEETING).applyInArrow(screen, schema)
+
+
+def _coarse_budget(budget: float, axes: int) -> float:
+    return (math.sqrt(math.ceil(budget)) / _SKETCH_STEP + math.sqrt(axes)) ** 2
+
+
+def _sides(key: tuple, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of a meeting are on its left, and which on its right."""
+    *_, left, right = (value.as_py() for value in key)
+    tile = rows["tile"].to_numpy()
+    return rows["is_home"].to_numpy() & (tile == left), tile == right
+
+
 def _compare(placed: DataFrame, threshold: float, blocks: int) -> DataFrame:
     """``(node, links, root)`` from each meeting in which the node has links."""
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        _, block, _, left_tile, right_tile = (value.as_py() for value in key)
-        rows = rows.sort_by("node")
-        node, copies, tile, is_home = (
-            rows[name].to_numpy() for name in ("node", "copies", "tile", "is_home")
-        )
+        block, rows = key[_MEETING.index("block")].as_py(), rows.sort_by("node")
+        node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         vectors = _matrix(rows["embedding"].combine_chunks())
         spaces = Subspaces(vectors.shape[1], threshold, blocks)
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        sides = is_home & (tile == left_tile), tile == right_tile
-        for left, right in _links(vectors, spaces, block, *sides):
+        for left, right in _links(vectors, spaces, block, *_sides(key, rows)):
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             roots = join_roots(roots, left, right)
         return pa.table({"node": node, "links": links, "root": node[roots]}).filter(links > 0)
 
-    meeting = placed.groupBy("space", "block", "cell", "left", "right")
-    return meeting.applyInArrow(compare, "node long, links long, root long")
+    return placed.groupBy(*_MEETING).applyInArrow(compare, "node long, links long, root long")
 
 
 def _links(
     vectors: np.ndarray, spaces: Subspaces, block: int, on_left: np.ndarray, on_right: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The links between two sets of rows, each once, that come into range first in ``block``.
+    """The links between two sets of rows, each once, that come into range first in ``block``."""
+    points, squares = spaces.split(vectors), (vectors * vectors).sum(axis=1)
+    for left, right, linked in _range_join(points[block], spaces.budget, on_left, on_right):
+        lengths = np.sqrt(np.outer(squares[left], squares[right]))
+        linked &= vectors[left] @ vectors[right].T / lengths >= spaces.threshold
+        for earlier in points[:block]:
+            if linked.any():
+                linked &= ~_in_range(earlier[left], earlier[right], spaces.budget)
+        rows, columns = np.nonzero(linked)
+        yield left[rows], right[columns]
+
 
-    Strips of the left rows sweep along the block's last axis, over the right rows in their reach.
+def _range_join(
+    points: np.ndarray, budget: float, on_left: np.ndarray, on_right: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In parts: left rows, right rows, and which of their pairs are in range, each once.
+
+    Strips of the left rows sweep along the last axis, over the right rows in their reach.
     """
-    points, squares = spaces.split(vectors), (vectors * vectors).sum(axis=1)
-    sweep, reach = points[block, :, -1], math.sqrt(spaces.budget) + 1
+    sweep, reach = points[:, -1], math.sqrt(budget) + 1
     order = np.argsort(sweep)
     lefts, rights = order[on_left[order]], order[on_right[order]]
     for first in range(0, len(lefts), _STRIP_ROWS):
         left = lefts[first : first + _STRIP_ROWS]
         limits = sweep[left[0]] - reach, sweep[left[-1]] + reach
         right = rights[slice(*np.searchsorted(sweep[rights], limits))]
-        linked = spaces.in_range(points[block, left], points[block, right])
+        near = _in_range(points[left], points[right], budget)
         # Two rows that are both on both sides meet twice, and a row meets itself.
-        linked &= (left[:, None] < right) | ~on_left[right]
-        rows, columns = linked.any(axis=1), linked.any(axis=0)
-        left, right, linked = left[rows], right[columns], linked[rows][:, columns]
-        lengths = np.sqrt(np.outer(squares[left], squares[right]))
-        linked &= vectors[left] @ vectors[right].T / lengths >= spaces.threshold
-        for earlier in points[:block]:
-            if linked.any():
-                linked &= ~spaces.in_range(earlier[left], earlier[right])
-        rows, columns = np.nonzero(linked)
-        yield left[rows], right[columns]
+        near &= (left[:, None] < right) | ~on_left[right]
+        rows, columns = near.any(axis=1), near.any(axis=0)
+        yield left[rows], right[columns], near[rows][:, columns]
+
+
+def _in_range(left: np.ndarray, right: np.ndarray, budget: float) -> np.ndarray:
+    """Which points of whole numbers are within a squared distance of which others."""
+    closeness = (2 * left) @ right.T
+    closeness -= (right * right).sum(axis=1)
+    return closeness >= (left * left).sum(axis=1, keepdims=True) - math.ceil(budget)
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from matchvault.llm import queries
+from matchvault.llm import embedding_dedup, queries
 from matchvault.llm.embedding_dedup import link_embeddings
 from matchvault.operators import joins
 from tests.comparing import assert_same_rows
@@ -55,6 +55,21 @@ def test_fine_grids_small_tiles_and_shuffled_joins_count_each_link_once(spark, m
     assert_same_rows(result, brute_force(rows, 0.93))
 
 
+def test_only_vectors_with_a_candidate_are_sent_to_be_verified(spark, monkeypatch):
+    random, sent, compare = np.random.default_rng(0), [], embedding_dedup._compare
+    vectors = random.normal(size=(1000, 64))
+    vectors[:20] = random.normal(vectors[20:40], 0.35)
+
+    def recording(rows, *parameters):
+        sent.extend(row.node for row in rows.select("node").collect())
+        return compare(rows, *parameters)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", recording)
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    assert_same_rows(link_embeddings(table(spark, rows, VECTORS), 0.93), brute_force(rows, 0.93))
+    assert len(set(sent)) < 60
+
+
 def test_a_tie_with_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [3.0, 4.0], 0), (3, [3.0, -4.00001], 0)]
     result = link_embeddings(table(spark, rows, VECTORS), 0.6)
