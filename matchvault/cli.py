@@ -15,6 +15,7 @@ from matchvault.plans import lookups
 from matchvault.plans.facts import extract_paths
 from matchvault.plans.ingest import run_cycle, run_refill, run_replay
 from matchvault.plans.overflow import overflow_report
+from matchvault.plans.reports import top_totals
 from matchvault.plans.requests import player_report
 from matchvault.plans.text_logs import run_backfill, run_retries, search_text_logs
 from matchvault.session import build_session
@@ -188,6 +189,15 @@ def totals(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(lookups.find_totals(spark, arguments.warehouse, table, keys, ranges), arguments)
 
 
+def top(spark: SparkSession, arguments: Arguments) -> None:
+    """Give one page of a totals table by one of its sums or rates, the greatest first."""
+    table, metric = _TOTALS[arguments.table], arguments.metric
+    if metric not in table.metrics:
+        raise SystemExit(f"{table.name} has no {metric}, but {', '.join(table.metrics)}")
+    page = top_totals(spark, arguments.warehouse, table, metric, arguments.size, arguments.offset)
+    _deliver(page, arguments)
+
+
 def names(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a Parquet table of (search_id, search_kind, pattern) over all player names."""
     searches = spark.read.schema(SEARCHES).parquet(arguments.searches)
@@ -293,6 +303,11 @@ def _parser() -> argparse.ArgumentParser:
     finding.add_argument("--key", action="append", help="a player id or a map")
     range_help = "a column, and its least and greatest value or null"
     finding.add_argument("--range", action="append", default=[], nargs=3, help=range_help)
+    paging = add(top, warehouse, saving)
+    paging.add_argument("table", choices=_TOTALS)
+    paging.add_argument("metric")
+    paging.add_argument("--size", type=int, default=20, help="the number of places")
+    paging.add_argument("--offset", type=int, default=0, help="the number of places to pass over")
     unpacking = add(unpack, saving, repeating)
     unpacking.add_argument("--text-logs", required=True, help="the folder for unpacked text logs")
     unpacking.add_argument("zips")

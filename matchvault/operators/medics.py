@@ -1,5 +1,7 @@
 """Reports on medics: top lists, monthly ranks, head-to-head records, and audits of the totals."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +18,16 @@ from matchvault.sources.documents import parse_documents
 MEDICS_PER_BLOCK = 256
 
 
-def top_medics(medics: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` rows of the medic totals by each total and each drop rate."""
-    stored = materialize(medics)
+def top_medics(leading: Mapping[str, DataFrame], size: int) -> DataFrame:
+    """The first ``size`` medics by each metric, given the medic totals that contend for it."""
     return union_all(
-        top_rows(stored.select("steam_id", metric), metric, ["steam_id"], size).select(
+        top_rows(medics.select("steam_id", metric), metric, ["steam_id"], size).select(
             F.lit(metric).alias("metric"),
             "place",
             "steam_id",
             F.col(metric).cast("double").alias("metric_value"),
         )
-        for metric in medics.drop("steam_id").columns
+        for metric, medics in leading.items()
     )
 
 

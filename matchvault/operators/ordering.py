@@ -5,6 +5,7 @@ cut into blocks instead. Windows run inside each block, and only one summary row
 part in the pass that carries values from block to block.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import Literal
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from matchvault.functions.buckets import bucket
 
 IDS_PER_BLOCK = 100_000
+# From one tier of weight to the next, the least weight grows by this factor.
+TIER_FACTOR = 4
+_TIER_WEIGHTS = [TIER_FACTOR**tier for tier in range(15, 0, -1)]
 _BANDS_PER_DOUBLING = 4096
 _LEAST_EXPONENT = -1075
 
@@ -97,3 +101,25 @@ def top_rows(
     place = F.row_number().over(Window.orderBy(*order)).cast("long")
     best = rows.orderBy(*order).limit(offset + size)
     return best.select(place.alias("place"), "*").where(F.col("place") > offset)
+
+
+def contenders(rows: DataFrame, metric: str, places: int, weight: str) -> DataFrame:
+    """Some of the rows, among them the first ``places`` by falling ``metric`` and all their ties.
+
+    Any ``places`` rows set a floor that a row must reach to be among the first. It is taken from
+    the heaviest tiers of ``weight`` that have so many, which bisection finds. Every step is a filter
+    that reaches the scan. So of a table that is stored by tiers, only the heavy end is read if the
+    metric grows with the weight. For any other metric the floor is low, but still right.
+    """
+
+    def weighing(least: int) -> DataFrame:
+        return rows.where(F.col(weight) >= least).select(metric).dropna()
+
+    def has_enough(least: int) -> bool:
+        return weighing(least).limit(places).count() == places
+
+    tier = bisect_left(_TIER_WEIGHTS, True, key=has_enough)
+    if tier == len(_TIER_WEIGHTS):
+        return rows
+    best = weighing(_TIER_WEIGHTS[tier]).orderBy(F.col(metric).desc()).limit(places)
+    return rows.where(F.col(metric) >= F.lit(best.agg(F.min(metric)).first()[0]))

@@ -16,6 +16,7 @@ from matchvault.functions.numbers import WIDE, ratio
 from matchvault.functions.players import medic_entries
 from matchvault.operators.joins import union_all
 from matchvault.operators.matches import MATCH_FACT_FIELDS, match_facts
+from matchvault.operators.ordering import top_rows
 from matchvault.operators.players import MEDIC_FIELDS, NAME_FIELDS, medic_facts, used_names
 from matchvault.sources.documents import parse_documents
 
@@ -54,6 +55,11 @@ class Totals:
         """The measure that counts a key's matches."""
         return self.measures[0]
 
+    @property
+    def metrics(self) -> tuple[str, ...]:
+        """The measures and the rates."""
+        return *self.measures, *[rate.name for rate in self.rates]
+
     @property
     def schema(self) -> str:
         """The stored table's columns as DDL."""
@@ -81,6 +87,10 @@ class Totals:
         wide = [name for name in self.unchecked if name in sums.columns]
         return sums.withColumns({name: F.col(name).try_cast("bigint") for name in wide})
 
+    def page(self, sums: DataFrame, metric: str, size: int, offset: int = 0) -> DataFrame:
+        """One page by falling ``metric``, for readers. The exact sums decide each ``place``."""
+        return self.for_readers(top_rows(sums, metric, self.keys, size, offset))
+
     def has_overflowed(self) -> Column:
         """Whether a row has a sum that doesn't fit a bigint."""
         too_large = [f"{name} < {-(2**63)} OR {name} > {2**63 - 1}" for name in self.unchecked]
@@ -226,13 +236,17 @@ GLOBAL_TOTALS = Totals(
 )
 
 
-def totals_overview(tables: Mapping[Totals, DataFrame]) -> DataFrame:
-    """The rows of several tables in one list, each with its matches, seconds and any drops."""
+def totals_overview(tables: Mapping[Totals, DataFrame], *carried: str) -> DataFrame:
+    """The rows of several tables in one list, each with its matches, seconds and any drops.
+
+    The ``carried`` columns, which all tables must have, come first.
+    """
 
     def listed(totals: Totals, rows: DataFrame) -> DataFrame:
         drops = F.col("drops") if "drops" in totals.measures else F.lit(None).cast("long")
         matches, *_, seconds = map(F.col, totals.measures)
         return totals.for_readers(rows).select(
+            *carried,
             *totals.label(),
             matches.alias("matches"),
             seconds.alias("seconds"),

@@ -3,35 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators import activity, histories, maps, medics, profiles
-from matchvault.operators.ordering import top_rows
-from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS
+from matchvault.operators.totals import ALIAS_TOTALS, MAP_TOTALS, MEDIC_TOTALS, Totals
 from matchvault.session import output_folder
 from matchvault.sources.tables import read_table
 from matchvault.storage.holdings import (
     read_addresses,
+    read_leading,
     read_matches,
     read_player_summaries,
-    read_sums,
-    read_totals,
 )
 from matchvault.storage.merged import MergedTable
 
 
 def top_medics(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """The first ``size`` medics by each of the five totals and three drop rates."""
-    return medics.top_medics(read_sums(spark, data_dir, MEDIC_TOTALS), size)
+    leading = read_leading(spark, data_dir, MEDIC_TOTALS, MEDIC_TOTALS.metrics, size)
+    return medics.top_medics(leading, size)
+
+
+def top_totals(
+    spark: SparkSession, data_dir: str, totals: Totals, metric: str, size: int, offset: int = 0
+) -> DataFrame:
+    """One page of any totals table by any of its sums or rates."""
+    leading = read_leading(spark, data_dir, totals, [metric], offset + size)
+    return totals.page(leading[metric], metric, size, offset)
 
 
 def top_aliases(spark: SparkSession, data_dir: str, size: int = 100, offset: int = 50) -> DataFrame:
     """One page of the most used player names."""
-    aliases = read_totals(spark, data_dir, ALIAS_TOTALS)
-    return top_rows(aliases, "count", ALIAS_TOTALS.keys, size, offset)
+    return top_totals(spark, data_dir, ALIAS_TOTALS, "count", size, offset)
 
 
 def top_maps(spark: SparkSession, data_dir: str, size: int = 25, offset: int = 0) -> DataFrame:
     """One page of the most played maps, with all their totals."""
-    totals = read_totals(spark, data_dir, MAP_TOTALS)
-    return top_rows(totals, "count", MAP_TOTALS.keys, size, offset)
+    return top_totals(spark, data_dir, MAP_TOTALS, "count", size, offset)
 
 
 def monthly_medic_leaderboard(spark: SparkSession, data_dir: str, ranks: int = 10) -> DataFrame:

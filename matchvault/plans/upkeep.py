@@ -4,16 +4,25 @@ Each starts a warehouse in ``out`` from ``logs_raw``, and takes in ``log_respons
 ``log_revisions``. Afterwards the lookups can be pointed at that folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchvault.operators.joins import union_all
 from matchvault.operators.key_sets import KeySet
 from matchvault.operators.lookups import requested_ids
 from matchvault.operators.name_index import searches_for_terms
-from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, totals_overview
+from matchvault.operators.totals import (
+    ALIAS_TOTALS,
+    ALL_TOTALS,
+    MEDIC_TOTALS,
+    Totals,
+    totals_overview,
+)
 from matchvault.plans.backlog import Backlog
 from matchvault.plans.lookups import player_stat_history, search_names
-from matchvault.session import output_folder
+from matchvault.session import output_folder, run_together
 from matchvault.sources.tables import read_table
 
 
@@ -82,3 +91,25 @@ def warehouse_totals_lookup(
         return totals_overview(found).select(F.lit(how).alias("found_by"), "*")
 
     return listed("key", by_key).union(listed("range", by_range))
+
+
+def warehouse_top_lists(
+    spark: SparkSession, data_dir: str, out: str | None = None, size: int = 25
+) -> DataFrame:
+    """Keep all totals current, and give the first medics, aliases and maps without sorting them all.
+
+    Each list is ``ranked_by`` its ``matches`` or by its ``seconds`` of play.
+    """
+    backlog = Backlog.of(spark, data_dir, out, ALL_TOTALS)
+    backlog.append()
+    backlog.revise()
+
+    def lists(totals: Totals) -> DataFrame:
+        titles = {totals.counter: "matches", totals.measures[-1]: "seconds"}
+        return union_all(
+            totals.page(rows, metric, size).withColumn("ranked_by", F.lit(titles[metric]))
+            for metric, rows in backlog.warehouse.totals.leading(totals, list(titles), size).items()
+        )
+
+    tables = run_together(spark, *[partial(lists, totals) for totals in ALL_TOTALS])
+    return totals_overview(dict(zip(ALL_TOTALS, tables)), "ranked_by", "place")

@@ -5,6 +5,8 @@ stored tables are read as they are. The output folder of ``document_parse`` or `
 do too, for the jobs that need no more than it holds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators import profiles
@@ -13,10 +15,12 @@ from matchvault.operators.key_sets import KeySet
 from matchvault.operators.lookups import Ranges, find_rows, match_index
 from matchvault.operators.name_index import NameTables
 from matchvault.operators.totals import ALIAS_TOTALS, MEDIC_TOTALS, Totals
+from matchvault.session import materialize
 from matchvault.sources.documents import with_variant
 from matchvault.sources.tables import read_archive, read_table, table_path
 from matchvault.storage import files
 from matchvault.storage.table import Table
+from matchvault.storage.totals import StoredTotals
 from matchvault.storage.warehouse import Warehouse
 
 
@@ -90,13 +94,22 @@ def read_sums(
     ranges: Ranges | None = None,
 ) -> DataFrame:
     """The same with exact sums, or only its rows for some players or maps and in some ranges."""
-    warehouse = warehouse_at(spark, folder)
-    if not warehouse or warehouse.totals.tables[totals].version != warehouse.archive.version:
+    if not (stored := _current_totals(spark, folder, totals)):
         return find_rows(totals.to_store(read_matches(spark, folder)), keys, ranges)
     wanted = None if keys is None else KeySet.of(keys, totals.keys[0])
     if ranges:
-        return warehouse.totals.find(totals, wanted, ranges)
-    return warehouse.totals.sums(totals, wanted)
+        return stored.find(totals, wanted, ranges)
+    return stored.sums(totals, wanted)
+
+
+def read_leading(
+    spark: SparkSession, folder: str, totals: Totals, metrics: Sequence[str], places: int
+) -> dict[str, DataFrame]:
+    """For each metric, rows of exact sums among which are its first ``places``."""
+    if stored := _current_totals(spark, folder, totals):
+        return stored.leading(totals, metrics, places)
+    sums = totals.to_store(read_matches(spark, folder))
+    return dict.fromkeys(metrics, materialize(sums) if len(metrics) > 1 else sums)
 
 
 def read_player_sums(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -127,6 +140,14 @@ def read_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.registry.read() if warehouse else read_table(spark, folder, "vanity_urls")
 
 
+def _current_totals(spark: SparkSession, folder: str, totals: Totals) -> StoredTotals | None:
+    """A warehouse's totals, if this one of them covers its whole archive."""
+    warehouse = warehouse_at(spark, folder)
+    if warehouse and warehouse.totals.tables[totals].version == warehouse.archive.version:
+        return warehouse.totals
+    return None
+
+
 def _published(spark: SparkSession, folder: str, name: str) -> Table | None:
     """A derived table, unless the raw one lies beside it, which may have grown since."""
     has_raw = files.exists(spark, table_path(folder, "logs_raw"))

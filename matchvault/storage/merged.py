@@ -72,17 +72,22 @@ class MergedTable(Table):
         return super().read()
 
     def where(self, condition: Column) -> DataFrame:
-        """The merged rows of a clustered table that meet a condition.
+        """The merged rows of a clustered table that meet a condition, read by skipping."""
+        return self.skippable().where(condition)
 
-        Only the keys that have a delta are merged. For the others the condition reaches the scan.
+    def skippable(self, hold: Derivation = all_rows) -> DataFrame:
+        """The merged rows of a clustered table, in a form in which filters reach the scan.
+
+        Only the keys that have a delta are merged. A caller who filters repeatedly may ``hold``
+        those rows, so that they are merged once.
         """
         live = self._live(None)
         if all(write.is_full for write in live):
-            return self._scan(live).where(condition)
+            return self._scan(live)
         deltas = self._scan([write for write in live if not write.is_full])
         settled = self._scan([write for write in live if write.is_full])
         changed = KeySet.of(deltas, self._clustering.key)
-        return changed.omit(settled).unionByName(self.read(keys=changed.pick)).where(condition)
+        return changed.omit(settled).unionByName(hold(self.read(keys=changed.pick)))
 
     def changes_since(self, version: int) -> DataFrame | None:
         """The changes that were applied after a version, if all of them are on record."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchvault.operators.key_sets import KeySet
 from matchvault.operators.lookups import Ranges, in_ranges
+from matchvault.operators.ordering import TIER_FACTOR, contenders
 from matchvault.operators.totals import ALL_TOTALS, Totals
 from matchvault.session import materialize, run_together
 from matchvault.sources.documents import is_parsed, parse_documents
@@ -38,7 +39,7 @@ class StoredTotals:
                 totals.schema,
                 totals.merge,
                 max_deltas,
-                Clustering(totals.keys[0], [f"floor(log(4, {totals.counter}))", *totals.keys]),
+                _by_tier_and_key(totals),
             )
             for totals in kept
         }
@@ -64,6 +65,12 @@ class StoredTotals:
             return self.sums(totals, keys).where(in_ranges(ranges))
         return self.tables[totals].where(in_ranges(ranges))
 
+    def leading(self, totals: Totals, metrics: Sequence[str], places: int) -> dict[str, DataFrame]:
+        """For each metric, exact rows among which are its first ``places``, read by skipping."""
+        rows = self.tables[totals].skippable(materialize)
+        searches = [partial(contenders, rows, metric, places, totals.counter) for metric in metrics]
+        return dict(zip(metrics, run_together(self._spark, *searches)))
+
     def overflowed(self, totals: Totals) -> DataFrame:
         """The exact rows of the keys that have a sum which doesn't fit a bigint."""
         return self.tables[totals].where(totals.has_overflowed())
@@ -112,6 +119,11 @@ class StoredTotals:
         run_together(self._spark, *[partial(update, totals, self.tables[totals]) for totals in due])
 
 
+def _by_tier_and_key(totals: Totals) -> Clustering:
+    tier = f"floor(log({TIER_FACTOR}, {totals.counter}))"
+    return Clustering(totals.keys[0], [tier, *totals.keys])
+
+
 def _parsed_once(documents: DataFrame, readers: list[Totals]) -> DataFrame:
     """Several totals share one parse. A single one is better off parsing as it scans."""
     if len(readers) < 2 or is_parsed(documents):

@@ -4,8 +4,10 @@ import pytest
 
 from matchvault.operators import joins, key_sets
 from matchvault.operators.key_sets import KeySet
+from matchvault.operators.ordering import contenders
 from matchvault.operators.totals import MEDIC_TOTALS
-from matchvault.plans.upkeep import warehouse_totals_lookup
+from matchvault.plans import reports
+from matchvault.plans.upkeep import warehouse_top_lists, warehouse_totals_lookup
 from matchvault.storage.totals import StoredTotals
 from tests.builders import archive_of, frame
 from tests.changing import game
@@ -69,3 +71,26 @@ def test_more_keys_are_joined_to_the_same_result(stored, monkeypatch, broadcast_
 
 def test_no_keys_find_nothing(stored):
     assert stored.find(MEDIC_TOTALS, players(stored)).isEmpty()
+
+
+def test_top_lists_match_their_statements(spark, odd_dir, changed_dir, out):
+    assert_matches_sql(warehouse_top_lists(spark, odd_dir, out), "warehouse_top_lists", odd_dir)
+    for job in (reports.top_medics, reports.top_aliases, reports.top_maps):
+        assert_matches_sql(job(spark, out), job.__name__, changed_dir)
+
+
+@pytest.mark.parametrize("offset, size, most_read", [(0, 10, 0.3), (70, 11, 0.3), (75, 10, 1.1)])
+def test_a_page_is_read_from_the_heavy_end_unless_it_goes_beyond(stored, offset, size, most_read):
+    leading = stored.leading(MEDIC_TOTALS, ["drops"], offset + size)["drops"]
+    page = MEDIC_TOTALS.page(leading, "drops", size, offset).select("place", "steam_id", "drops")
+    everyone = enumerate(sorted(AFTER, key=lambda key: (-AFTER[key], key)), 1)
+    assert rows_of(page) == [(place, key, AFTER[key]) for place, key in everyone][offset:][:size]
+    assert scanned_rows(page) < most_read * MEDICS
+
+
+def test_light_rows_and_ties_contend_too(spark):
+    rows = [("a", 900, 0.5), ("b", 70, 0.25), ("c", 300, None), ("d", 1, 9.0), ("e", 2, 0.25)]
+    table = frame(spark, [*rows, ("f", 20, 0.1)], "key string, games bigint, rate double")
+    found = contenders(table, "rate", 2, "games")
+    assert [key for key, *_ in rows_of(found)] == ["a", "b", "d", "e"]
+    assert contenders(table, "rate", 6, "games").count() == 6

@@ -39,6 +39,7 @@ def test_commands_answer_from_what_they_keep_current(spark, tmp_path, out, capsy
     assert answer("history", requests, "drops") == [(ann, 1, old_key(1), 3), (bo, 2, bo, 9)]
     assert answer("totals", "player_names", "--key", bo) == [(bo, "bonny", 1, 600)]
     assert answer("totals", "medic_stats", "--range", "drops", "5", "null")[0][:2] == (bo, 1)
+    assert answer("top", "medic_stats", "drops", "--offset", "1")[0][:2] == (2, ann)
     assert answer("names", searches) == [(1, "regex", bo, "bonny", 1, None)]
     assert answer("paths", "$.title") == [(2, "$.title", "$.title", "string", "final", None, None)]
     assert answer("overflows") == []
