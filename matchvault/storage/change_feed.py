@@ -7,7 +7,7 @@ archive's versions instead, so a micro-batch is a run of whole batches, and a co
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,7 +31,9 @@ _TASK_BYTES = 2**19, 2**27
 _DOCUMENTS_PER_READ = 512
 
 
-def stream_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
+def stream_changes(
+    spark: SparkSession, archive_dir: str, seen: int = NEVER_WRITTEN, **limit: int
+) -> DataFrame:
     """A stream of ``(version, change, log_id, body)`` from which the archive can be reproduced.
 
     The ``change`` is ``add`` for a document that came, and ``remove`` for one that was replaced or
@@ -39,6 +41,10 @@ def stream_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
 
     The first micro-batch has a ``reset`` row and brings the whole archive. So does one that resumes
     after batches which a retention job has expired. Its reader must forget what it has seen before.
+
+    Other micro-batches keep to a ``limit`` of ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``, but
+    take at least one batch. Spark doesn't tell a source where it resumes, so the limit counts from
+    the version that the reader has ``seen``: that of its last ``commit`` row, and none earlier.
     """
     base = files.remembered(spark, f"{archive_dir}/_base", None)
     spark.dataSource.register(ArchiveChanges)
@@ -46,6 +52,8 @@ def stream_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
         archive=files.arrow_uri(spark, archive_dir),
         base=files.arrow_uri(spark, base) if base else "",
         tasks=spark.sparkContext.defaultParallelism,
+        seen=seen,
+        **limit,
     )
 
 
@@ -60,8 +68,7 @@ class ArchiveChanges(DataSource):
         return _CHANGES
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        options = self.options
-        return _ChangeReader(options["archive"], options["base"], int(options["tasks"]))
+        return _ChangeReader(self.options)
 
 
 class _Batch(NamedTuple):
@@ -98,21 +105,28 @@ class _Mark(NamedTuple):
 
 
 class _ChangeReader(DataSourceStreamReader):
-    def __init__(self, archive_uri: str, base_uri: str, tasks: int):
-        self._store, self._root = FileSystem.from_uri(archive_uri)
-        self._base_uri = base_uri
-        self._tasks = tasks
+    def __init__(self, options: Mapping[str, str]):
+        self._store, self._root = FileSystem.from_uri(options["archive"])
+        self._base_uri = options["base"]
+        self._tasks = int(options["tasks"])
+        self._max_files = float(options.get("maxFilesPerTrigger", math.inf))
+        self._max_bytes = float(options.get("maxBytesPerTrigger", math.inf))
+        self._reached = int(options["seen"])
 
     def initialOffset(self) -> dict:
         return {"version": NEVER_WRITTEN}
 
     def latestOffset(self) -> dict:
-        newest = (next(self._complete(table), None) for table in ("matches", "revisions"))
-        versions = [batch.version for batch in newest if batch]
-        return {"version": max(versions, default=0 if self._base_uri else NEVER_WRITTEN)}
+        newest = self._newest_version()
+        is_new = self._reached == NEVER_WRITTEN
+        due = None if is_new else self._batches_between(self._reached, newest)
+        self._reached = self._last_within_limit(due) if due else newest
+        return {"version": self._reached}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         seen, target = start["version"], end["version"]
+        # A micro-batch that is repeated after a failure comes without a call of latestOffset.
+        self._reached = max(self._reached, target)
         marks = [_Mark(target, COMMIT)]
         if seen == NEVER_WRITTEN or (batches := self._batches_between(seen, target)) is None:
             marks.append(_Mark(target, RESET))
@@ -126,6 +140,21 @@ class _ChangeReader(DataSourceStreamReader):
             else:
                 yield from _read_slice(*work)
 
+    def _newest_version(self) -> int:
+        newest = (next(self._complete(table), None) for table in ("matches", "revisions"))
+        versions = [batch.version for batch in newest if batch]
+        return max(versions, default=0 if self._base_uri else NEVER_WRITTEN)
+
+    def _last_within_limit(self, due: list[_Batch]) -> int:
+        """The version up to which one micro-batch takes the consecutive batches that are due."""
+        due, count, size = sorted(due, key=lambda batch: batch.version), 0, 0
+        for batch in due:
+            sizes = [file.size for file in batch.files()]
+            count, size = count + len(sizes), size + sum(sizes)
+            if count > self._max_files or size > self._max_bytes:
+                return max(batch.version - 1, due[0].version)
+        return due[-1].version
+
     def _complete(self, table: str, kind: str = "") -> Iterator[_Batch]:
         """The complete writes of a table, or only its ``full`` or ``delta`` ones, newest first."""
         for name in sorted(self._subfolders(f"{self._root}/{table}"), reverse=True):
@@ -156,7 +185,7 @@ class _ChangeReader(DataSourceStreamReader):
             start["base"] = _Batch(0, path, store)
         # Buckets expire together with the batches that made a later compaction rewrite them.
         compacted_at = compactions[0].version if compactions else 0
-        later = self._batches_between(compacted_at, self.latestOffset()["version"])
+        later = self._batches_between(compacted_at, self._newest_version())
         if later is None:
             raise FileNotFoundError(f"version {target} of {self._root} has expired; start anew")
         return [*start.values(), *(batch for batch in later if batch.version <= target)]

@@ -1,5 +1,7 @@
 """A downstream job that follows a live archive and keeps totals of its own."""
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,28 +21,28 @@ def follow_archive(
     """Keep the medic, alias and map totals in ``follower_dir`` equal to those of an archive.
 
     The archive is only read, so any number of followers may run beside its writer. Each table
-    carries the archive version that it reflects, which makes a replayed micro-batch harmless. Of
-    the ``pace`` only the interval counts: a micro-batch takes all that has been committed.
+    carries the archive version that it reflects, which makes a replayed micro-batch harmless. A
+    follower that has fallen behind catches up in micro-batches of the size that its ``pace`` sets.
     """
     totals = StoredTotals(spark, follower_dir)
     fields = [field for kept in ALL_TOTALS for field in kept.fields]
-    change = F.col("change")
+    change, handled = F.col("change"), Event()
 
     def handle(changes: DataFrame, _: int) -> None:
         parsed = materialize(parse_documents(changes, fields).drop("body"))
         marks = dict(parsed.where(change.isin(RESET, COMMIT)).select(change, "version").collect())
         update = totals.replace if RESET in marks else totals.add
         update(marks[COMMIT], parsed.where(change == ADD), parsed.where(change == REMOVE))
-
-    def run() -> None:
-        pace.run(stream_changes(spark, archive_dir), handle, f"{follower_dir}/checkpoint")
+        handled.set()
 
     committed = Archive(spark, archive_dir).version
-    run()
-    if totals.version < committed:
-        # After a failure, Spark ends the first run with the micro-batch that it had to repeat.
-        run()
-    return totals
+    # Without an interval, Spark ends a run over a Python source after one micro-batch.
+    while True:
+        handled.clear()
+        changes = stream_changes(spark, archive_dir, totals.version, **pace.batch_limit)
+        pace.run(changes, handle, f"{follower_dir}/checkpoint")
+        if totals.version >= committed or not handled.is_set():
+            return totals
 
 
 def stream_warehouse_follower(

@@ -7,10 +7,11 @@ import pytest
 
 from matchvault.operators.totals import ALL_TOTALS
 from matchvault.storage.change_feed import stream_changes
+from matchvault.storage.table import NEVER_WRITTEN
 from matchvault.storage.totals import StoredTotals
 from matchvault.storage.warehouse import Warehouse
 from matchvault.streaming.follower import follow_archive, stream_warehouse_follower
-from matchvault.streaming.runner import CATCH_UP
+from matchvault.streaming.runner import CATCH_UP, Pace
 from tests.builders import add_file, at
 from tests.changing import all_paths, append, compact_and_expire, game, revise
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -27,9 +28,9 @@ def source(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "source"), f"{tmp_path}/logs_raw.parquet", kept=())
 
 
-def assert_follows(source: Warehouse, out: str) -> StoredTotals:
+def assert_follows(source: Warehouse, out: str, pace: Pace = CATCH_UP) -> StoredTotals:
     before = all_paths(source.root)
-    totals = follow_archive(source.spark, source.archive.path, out)
+    totals = follow_archive(source.spark, source.archive.path, out, pace)
     for kept in ALL_TOTALS:
         assert_same_rows(totals.read(kept), kept.of(source.archive.read()))
     assert totals.version == source.archive.version
@@ -84,4 +85,30 @@ def test_a_follower_whose_batches_have_expired_starts_over(spark, source, out):
     compact_and_expire(source)
     append(source, {4: game("e")})
     revise(source, {4: None})
-    assert_follows(source, out)
+    assert_follows(source, out, Pace(bytes_per_batch=1))
+
+
+def test_a_backlog_is_worked_off_at_the_pace_that_is_set(spark, source, out, tmp_path):
+    def versions_reached(seen: int, **limit: int) -> list[int]:
+        reached, changes = [], stream_changes(spark, source.archive.path, seen, **limit)
+        commits = changes.where("change = 'commit'").select("version")
+        query = Pace(every_seconds=0).start(
+            commits, lambda rows, _: reached.extend(rows.first()), str(tmp_path / "feed")
+        )
+        query.processAllAvailable()
+        query.stop()
+        return reached
+
+    assert versions_reached(NEVER_WRITTEN) == [0]
+    follow_archive(spark, source.archive.path, out)
+    append(source, {3: game("d")})
+    append(source, {4: game("a", 8)})
+    revise(source, {3: None})
+    appended = len(list(Path(source.archive.path).glob("matches/*delta*/**/*.parquet")))
+    assert versions_reached(0, maxFilesPerTrigger=appended) == [2, 3]
+
+    one_by_one = Pace(bytes_per_batch=1)
+    with dies_writing("/map_stats"):
+        follow_archive(spark, source.archive.path, out, one_by_one)
+    totals = assert_follows(source, out, one_by_one)
+    assert {len(table.folders_until(3)) for table in totals.tables.values()} == {4}
