@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +45,8 @@ _BATCH_ROWS = 4096
 _ZIP_NAMES = "log_*.log.zip"
 _ID_IN_PATH = r"/log_(-?[0-9]+)\.log\.zip\z"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_TAKEN_FILES = "path string, timestamp bigint, batchId bigint"
+_SCHEME_AND_HOST = r"\A[^/:]+:(//[^/]*)?"
 
 
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +64,28 @@ def stream_zip_folder(spark: SparkSession, folder: str, **options: int) -> DataF
     return _as_downloads(reader.load(folder, "binaryFile", pathGlobFilter=_ZIP_NAMES))
 
 
+def with_empty_files(zips: DataFrame, checkpoint: str, batch: int) -> DataFrame:
+    """A batch of :func:`stream_zip_folder`, and the files without any byte that came with it.
+
+    A failed download often leaves such a file. No scan gives a row for it, but the stream's
+    ``checkpoint`` lists it among the files taken. ``zips`` is read twice and should be materialized.
+    """
+
+    def place(column: str) -> Column:
+        return F.regexp_replace(column, _SCHEME_AND_HOST, "")
+
+    log = f"{checkpoint}/sources/0/{{{batch},{batch}.compact}}"
+    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    taken = zips.sparkSession.read.json(log, _TAKEN_FILES).where(F.col("batchId") == batch)
+    taken = taken.select(
+        F.regexp_replace(decoded, ":///", ":/").alias("path"),
+        F.timestamp_millis("timestamp").alias("modificationTime"),
+        F.lit(b"").alias("content"),
+    )
+    empty = taken.join(zips.select("file"), place("path") == place("file"), "left_anti")
+    return zips.unionByName(_as_downloads(empty))
+
+
 def inspect_zips(downloads: DataFrame) -> DataFrame:
     """One row per download: the ``files`` of a good zip, or the ``error`` of any other payload.
 

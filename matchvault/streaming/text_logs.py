@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchvault.operators.joins import lookup
 from matchvault.operators.text_logs import zip_sizes
 from matchvault.session import materialize, output_folder
-from matchvault.sources.zips import REQUEST_KEY, stream_zip_folder
+from matchvault.sources.zips import REQUEST_KEY, stream_zip_folder, with_empty_files
 from matchvault.storage.table import MAX_DELTAS, Table
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.streaming.runner import CATCH_UP, Pace
@@ -35,22 +35,23 @@ def unpack_zip_folder(
     """Unpack the zip files that arrive anywhere under a folder, and say what became of each.
 
     A file's ``status`` is ``unpacked`` if it is its match's latest good zip, ``superseded`` if a
-    later one is, and ``bad`` with the ``error`` if it is no good zip. The folder is only read, each
-    file once. A tree follows one such folder, and may get zips in other ways between runs.
+    later one is, and ``bad`` with the ``error`` if it is empty or no good zip. The folder is only
+    read, each file once. A tree follows one such folder, and may get other zips between runs.
     """
     tree = TextLogTree(spark, text_log_dir)
     arrivals = Table(spark, f"{text_log_dir}/_zip_folder/arrivals", _ARRIVALS)
+    checkpoint = f"{text_log_dir}/_zip_folder/checkpoint"
 
     def handle(files: DataFrame, batch: int) -> None:
         # Unpacking takes two passes, and opening a small file costs more than reading it.
-        zips = materialize(files)
+        zips = with_empty_files(materialize(files), checkpoint, batch)
         tree.unpack(zips.drop("file"))
         arrivals.append(zips.select("file", *REQUEST_KEY), batch)
         tree.compact(MAX_DELTAS)
         arrivals.compact(MAX_DELTAS)
 
     files = stream_zip_folder(spark, zip_dir, **pace.batch_limit)
-    pace.run(files, handle, f"{text_log_dir}/_zip_folder/checkpoint")
+    pace.run(files, handle, checkpoint)
 
     outcomes = zip_sizes(tree.saved()).unionByName(tree.bad_zips(), allowMissingColumns=True)
     status = F.when(F.col("error").isNotNull(), "bad").when(F.col("files").isNull(), "superseded")

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import DataFrame
 
+from matchvault.session import session_settings
 from matchvault.sources.tables import SCHEMAS, read_archive
 from matchvault.storage.table import MAX_DELTAS, Table
 from matchvault.storage.warehouse import Warehouse
@@ -149,7 +150,7 @@ def test_an_older_zip_never_replaces_a_newer_one(in_three_runs, odd_dir, out):
 
 
 def test_zip_files_are_unpacked_once_and_bad_ones_reported(spark, odd_dir, tmp_path, out):
-    downloads = sorted({row for row in table_rows(odd_dir, "log_zips") if row[2]})
+    downloads = sorted({row for row in table_rows(odd_dir, "log_zips") if row[2] is not None})
     Random(0).shuffle(downloads)
 
     def arrive(place: str, log_id: int, time: datetime, payload: bytes) -> Path:
@@ -185,6 +186,21 @@ def test_zip_files_are_unpacked_once_and_bad_ones_reported(spark, odd_dir, tmp_p
     assert files_under(out) == tree_of(latest)
 
 
+def test_empty_zip_files_are_reported_once_as_bad(spark, tmp_path, out):
+    folder = tmp_path / "zips" / "a+b 50% ü"
+    folder.mkdir(parents=True)
+    for log_id, payload in enumerate([b"", zipped(("1.log", b"text")), b""]):
+        (file := folder / f"log_{log_id}.log.zip").write_bytes(payload)
+        os.utime(file, (0, 1_700_000_000 + log_id))
+    # The checkpoint's list for the second batch then repeats the files of the first.
+    with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        report = text_logs.unpack_zip_folder(spark, str(folder.parent), out, Pace(files_per_batch=2))
+    statuses = enumerate(["bad", "unpacked", "bad"])
+    expected = [(f"file:{folder}/log_{log_id}.log.zip", status) for log_id, status in statuses]
+    assert rows_of(report.select("file", "status")) == expected
+    assert files_under(out) == {"0000000/0000000/1.log": b"text"}
+
+
 @pytest.mark.parametrize("dying_at", ["archive/matches", "/_downloads"])
 def test_answers_are_archived_in_any_order(spark, in_three_runs, odd_dir, out, dying_at):
     streamed = ["log_listings", "log_responses", "log_zips"]
