@@ -25,9 +25,9 @@ def count_of(collection: Column) -> Column:
     return F.greatest(F.size(collection), F.lit(0)).cast("long")
 
 
-def array_sum(numbers: Column) -> Column:
-    """The sum of an array of integers, 0 if it is empty."""
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+def array_sum(numbers: Column, kind: str = "long") -> Column:
+    """The sum of an array of integers as the type ``kind``, 0 if it is empty."""
+    return F.aggregate(numbers, F.lit(0).cast(kind), lambda total, number: total + number)
 
 
 def or_empty(array: Column) -> Column:

@@ -14,3 +14,13 @@ def ratio(amount: Column, divisor: Column, exact: bool = False) -> Column:
     else:
         quotient = amount.cast("double") / divisor.cast("double")
     return F.when(divisor == 0, 0).otherwise(quotient)
+
+
+def wide_sum(counter: Column | str) -> Column:
+    """An aggregate: the exact sum of a counter, which a document may fill with any 64-bit number."""
+    return F.sum((F.col(counter) if isinstance(counter, str) else counter).cast(WIDE))
+
+
+def as_bigint(total: Column) -> Column:
+    """An exact sum as readers get it: a bigint, or null if it doesn't fit one."""
+    return total.try_cast("bigint")

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchvault.functions.arrays import array_sum
+from matchvault.functions.numbers import WIDE, as_bigint
 from matchvault.functions.players import is_bot, medic_entries, player_id
 from matchvault.operators.matches import on_named_maps
 
 DAY_KEY = ["stored_day", "map"]
 DAILY_COUNTS = (
-    "stored_day date, map string, matches bigint, play_time bigint, players bigint, drops bigint"
+    f"stored_day date, map string, matches bigint, play_time {WIDE}, players bigint, drops {WIDE}"
 )
 SKETCHES = "stored_month string, map string, sketch binary"
 
@@ -23,8 +24,8 @@ def match_activity(matches: DataFrame) -> DataFrame:
     return on_named_maps(matches, ("info.total_length", "players.ubers", "players.drops")).select(
         F.col("stored_at").cast("date").alias("stored_day"),
         "map",
-        F.col("info.total_length").alias("play_time"),
-        array_sum(drops).alias("drops"),
+        F.col("info.total_length").cast(WIDE).alias("play_time"),
+        array_sum(drops, WIDE).alias("drops"),
         _distinct_ids().alias("steam_ids"),
     )
 
@@ -48,6 +49,11 @@ def merge_daily_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*DAY_KEY).agg(*sums)
 
 
+def daily_counts_for_readers(counts: DataFrame) -> DataFrame:
+    """The daily table with its exact sums as bigints. One that doesn't fit is null."""
+    return counts.withColumns({name: as_bigint(F.col(name)) for name in ("play_time", "drops")})
+
+
 def player_sketches(matches: DataFrame) -> DataFrame:
     """A theta sketch of the people who played each map in each month.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchvault.functions.arrays import array_sum, first_of_runs
-from matchvault.functions.numbers import ratio
+from matchvault.functions.numbers import WIDE, as_bigint, ratio, wide_sum
 from matchvault.functions.players import name_uses
 from matchvault.operators.ordering import earlier_rows, id_block
 from matchvault.operators.players import medic_facts
@@ -33,8 +33,8 @@ def medic_form(matches: DataFrame, recent_games: int = RECENT_GAMES) -> DataFram
     def recent_sum(name: str) -> Column:
         still_needed = F.greatest(recent_games - F.col("place"), F.lit(0))
         carried = F.slice(F.col("late_games")[name], 1, still_needed)
-        before = array_sum(carried)
-        return before + F.sum(name).over(in_block.rowsBetween(1 - recent_games, Window.currentRow))
+        recent = in_block.rowsBetween(1 - recent_games, Window.currentRow)
+        return array_sum(carried, WIDE) + wide_sum(name).over(recent)
 
     game_no = F.col("games_before") + F.col("place")
     last_drop = F.max(F.when(F.col("drops") != 0, game_no)).over(so_far)
@@ -43,7 +43,7 @@ def medic_form(matches: DataFrame, recent_games: int = RECENT_GAMES) -> DataFram
         "log_id",
         game_no.alias("game_no"),
         "drops",
-        (F.col("drops_before") + F.sum("drops").over(so_far)).alias("career_drops"),
+        as_bigint(F.col("drops_before") + wide_sum("drops").over(so_far)).alias("career_drops"),
         ratio(recent_sum("drops"), recent_sum("ubers")).alias("recent_dpu"),
         (game_no - F.coalesce(last_drop, "last_drop_before", F.lit(0))).alias("clean_streak"),
     )
@@ -86,7 +86,7 @@ def _form_before_blocks(games: DataFrame, recent_games: int) -> DataFrame:
     late_game = F.when(F.col("is_late"), F.struct("log_id", "drops", "ubers"))
     summaries = games.groupBy(*_BLOCK_KEY).agg(
         F.count("*").alias("games"),
-        F.sum("drops").alias("drops"),
+        wide_sum("drops").alias("drops"),
         F.max(F.when(F.col("drops") != 0, F.col("place"))).alias("last_drop"),
         F.collect_list(late_game).alias("late_games"),
     )

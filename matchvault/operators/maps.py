@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchvault.functions.arrays import array_sum
 from matchvault.functions.classes import CLASSES, METRICS, all_class_entries, class_totals
 from matchvault.functions.maps import clean_map, is_stopwatch_map
-from matchvault.functions.numbers import ratio
+from matchvault.functions.numbers import ratio, wide_sum
 from matchvault.functions.scoring import TEAMS, midfights, played_rounds
 from matchvault.operators.matches import SCORE_FIELDS, on_named_maps, with_result
 from matchvault.operators.ordering import with_rank
@@ -36,10 +36,11 @@ def map_catalog(matches: DataFrame) -> DataFrame:
 
 def balance_report(matches: DataFrame) -> DataFrame:
     """Per map: how often it is played, in how many versions, and how the wins are split."""
+    seconds = wide_sum("info.total_length").alias("seconds")
     versions = (
         with_result(on_named_maps(matches, (*SCORE_FIELDS, "info.total_length")))
         .groupBy("map", F.col("info.map").alias("raw_map"))
-        .agg(F.count("*").alias("matches"), *_wins(), F.sum("info.total_length").alias("length"))
+        .agg(F.count("*").alias("matches"), *_wins(), seconds)
     )
     played, red, blue = F.sum("matches"), F.sum("red_wins"), F.sum("blue_wins")
     maps = versions.groupBy("map").agg(
@@ -49,7 +50,7 @@ def balance_report(matches: DataFrame) -> DataFrame:
         blue.alias("blue_wins"),
         (played - red - blue).alias("draws"),
         F.try_divide(red, red + blue).alias("red_share"),
-        (F.sum("length") / played).alias("mean_length"),
+        (F.sum("seconds").cast("double") / played).alias("mean_length"),
     )
     return with_rank(materialize(maps), "matches", "popularity_rank")
 
@@ -85,7 +86,7 @@ def class_report(matches: DataFrame) -> DataFrame:
         .withColumn("classes", class_totals(F.col("players")))
         .groupBy("map")
         .agg(
-            F.sum("info.total_length").alias("seconds"),
+            wide_sum("info.total_length").alias("seconds"),
             F.array(*[summed(*numbered) for numbered in enumerate(CLASSES)]).alias("classes"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchvault.functions.arrays import fields_once, let
-from matchvault.functions.numbers import ratio
+from matchvault.functions.numbers import as_bigint, ratio, wide_sum
 from matchvault.functions.players import STUCK_DROPS, is_bot, medic_entries
 from matchvault.operators.joins import union_all
 from matchvault.operators.matches import with_result
@@ -40,11 +40,11 @@ def capped_totals(matches: DataFrame) -> DataFrame:
         .groupBy("steam_id")
         .agg(
             F.count_if(~stuck).alias("games"),
-            drops.alias("drops"),
-            ubers.alias("ubers"),
+            as_bigint(drops).alias("drops"),
+            as_bigint(ubers).alias("ubers"),
             ratio(drops, ubers).alias("dpu"),
             F.count_if(stuck).alias("outlier_games"),
-            _sum_if(stuck, "drops").alias("outlier_drops"),
+            as_bigint(_sum_if(stuck, "drops")).alias("outlier_drops"),
         )
     )
 
@@ -78,14 +78,15 @@ def totals_drift(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     compared = entries.groupBy("steam_id").agg(
         F.count_if(~is_current).alias("additive_games"),
         F.count_if(is_current).alias("true_games"),
-        _sum_if(~is_current, "drops").alias("additive_drops"),
-        _sum_if(is_current, "drops").alias("true_drops"),
+        as_bigint(_sum_if(~is_current, "drops")).alias("additive_drops"),
+        as_bigint(_sum_if(is_current, "drops")).alias("true_drops"),
     )
     return compared.where(F.col("additive_games") != F.col("true_games"))
 
 
 def monthly_leaderboard(matches: DataFrame, ranks: int) -> DataFrame:
     """Each month's people down to rank ``ranks`` by drops, with their rank of the month before."""
+    counters = ("drops", "ubers")
     monthly = (
         parse_documents(matches, ("players.ubers", "players.drops"))
         .select(
@@ -94,7 +95,7 @@ def monthly_leaderboard(matches: DataFrame, ranks: int) -> DataFrame:
         )
         .where(~is_bot(F.col("steam_id")))
         .groupBy("month_start", "steam_id")
-        .agg(F.count("*").alias("games"), *[F.sum(name).alias(name) for name in ("drops", "ubers")])
+        .agg(F.count("*").alias("games"), *[wide_sum(name).alias(name) for name in counters])
     )
     ranked = with_rank(materialize(monthly), "drops", "drops_rank", within=["month_start"])
     month_before = ranked.select(
@@ -103,6 +104,7 @@ def monthly_leaderboard(matches: DataFrame, ranks: int) -> DataFrame:
         F.col("drops_rank").alias("previous_rank"),
     )
     leaders = ranked.where(F.col("drops_rank") <= ranks)
+    leaders = leaders.withColumns({name: as_bigint(F.col(name)) for name in counters})
     return leaders.join(month_before, ["month_start", "steam_id"], "left")
 
 
@@ -157,10 +159,10 @@ def head_to_head(matches: DataFrame) -> DataFrame:
         F.count_if(winner == F.col("a.team")).alias("wins_a"),
         F.count_if(winner == F.col("b.team")).alias("wins_b"),
         F.count_if(winner.isNull()).alias("draws"),
-        F.sum("a.drops").alias("drops_a"),
-        F.sum("b.drops").alias("drops_b"),
+        as_bigint(wide_sum("a.drops")).alias("drops_a"),
+        as_bigint(wide_sum("b.drops")).alias("drops_b"),
     )
 
 
 def _sum_if(condition: Column, column: str) -> Column:
-    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+    return wide_sum(F.when(condition, F.col(column)).otherwise(0))

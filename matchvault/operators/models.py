@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchvault.functions.arrays import array_sum
+from matchvault.functions.numbers import WIDE, as_bigint, wide_sum
 from matchvault.functions.players import is_bot
 from matchvault.operators.medics import opposing_medics
 from matchvault.operators.players import medic_facts
@@ -132,7 +133,10 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
 def fit_clusters(
     rows: DataFrame, features: Sequence[str], clusters: int, restarts: int = 10
 ) -> Clustering:
-    """The best of several k-means runs over the standardized features. A constant one becomes 0."""
+    """The best of several k-means runs over the standardized features. A constant one becomes 0.
+
+    There are no more clusters than distinct points, as Spark's k-means fails on that.
+    """
     means, scales = rows.agg(
         F.array(*map(_mean, features)), F.array(*map(_standard_scale, features))
     ).first()
@@ -140,6 +144,7 @@ def fit_clusters(
     if not any(scales):
         return unclustered
     points = rows.select(array_to_vector(F.array(*unclustered.point())).alias("features"))
+    clusters = points.distinct().limit(clusters).count()
 
     def run(seed: int) -> tuple[float, list[list[float]]]:
         fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
@@ -153,7 +158,7 @@ def winner_examples(matches: DataFrame) -> DataFrame:
     """Decided matches with a medic on each side: Red's lead per minute in three medic counters."""
 
     def lead(counter: str) -> Column:
-        red, blue = (array_sum(F.col(side)[counter]) for side in ("red", "blue"))
+        red, blue = (array_sum(F.col(side)[counter], WIDE) for side in ("red", "blue"))
         return ((red - blue) * 60.0 / F.col("length")).alias(f"{counter}_lead")
 
     usable = F.col("winner").isNotNull() & (F.col("length") > 0)
@@ -178,14 +183,15 @@ def drops_against_expectation(games: DataFrame, model: LinearModel) -> DataFrame
     """Each medic's drops beside those that the model expects of their games."""
     return games.groupBy("steam_id").agg(
         F.count("*").alias("games"),
-        F.sum("drops").alias("drops"),
+        as_bigint(wide_sum("drops")).alias("drops"),
         F.sum(model.value()).alias("expected_drops"),
     )
 
 
 def style_rates(matches: DataFrame, min_games: int) -> DataFrame:
     """Healing, ubers and drops per minute of the medics with at least ``min_games`` games."""
-    rates = [(F.sum(fact) * 60.0 / F.sum("length")).alias(n) for n, fact in STYLE_RATES.items()]
+    seconds = wide_sum("length")
+    rates = [(wide_sum(fact) * 60.0 / seconds).alias(name) for name, fact in STYLE_RATES.items()]
     return (
         credible_games(matches)
         .where(F.col("length") > 0)

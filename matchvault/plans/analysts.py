@@ -20,14 +20,17 @@ entries AS (
 per_map AS (
     SELECT steam_id, map,
            count(*) AS games,
-           sum(player.drops) AS drops,
-           sum(player.ubers) AS ubers,
+           sum(CAST(player.drops AS DECIMAL(38, 0))) AS drops,
+           sum(CAST(player.ubers AS DECIMAL(38, 0))) AS ubers,
            count_if(stopwatch) AS stopwatch_games,
            count_if(player.team = winner) AS wins
     FROM entries
     GROUP BY steam_id, map
 )
-SELECT steam_id, map, name, m.games, m.drops, m.ubers, dpx(m.drops, m.ubers) AS dpu,
+SELECT steam_id, map, name, m.games,
+       try_cast(m.drops AS BIGINT) AS drops,
+       try_cast(m.ubers AS BIGINT) AS ubers,
+       if(m.ubers = 0, 0, double(m.drops) / double(m.ubers)) AS dpu,
        stopwatch_games, wins
 FROM per_map m JOIN ranked_medic_stats USING (steam_id)
 """

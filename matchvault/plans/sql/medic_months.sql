@@ -1,5 +1,5 @@
 SELECT date_trunc('month', stored_at)::DATE AS month_start, steam_id, count(*) AS games,
-       sum(drops)::BIGINT AS drops, sum(ubers)::BIGINT AS ubers,
+       try_cast(sum(drops) AS BIGINT) AS drops, try_cast(sum(ubers) AS BIGINT) AS ubers,
        rank() OVER (PARTITION BY month_start ORDER BY sum(drops) DESC) AS drops_rank
 FROM medic_entries JOIN documents USING (log_id)
 WHERE NOT starts_with(steam_id, 'BOT')

@@ -29,4 +29,4 @@ def stream_daily_map_activity(
     with session_settings(spark, STATE_ON_DISK):
         query = pace.start(activity.daily_additions(matches), handle, f"{folder}/checkpoint")
     query.awaitTermination()
-    return daily.read()
+    return activity.daily_counts_for_readers(daily.read())

@@ -1,6 +1,7 @@
-SELECT stored_at::DATE AS stored_day, map, count(*) AS matches, sum(length)::BIGINT AS play_time,
+SELECT stored_at::DATE AS stored_day, map, count(*) AS matches,
+       try_cast(sum(length) AS BIGINT) AS play_time,
        list_unique(flatten(list(coalesce(steam_ids, []))))::BIGINT AS players,
-       coalesce(sum(drops), 0)::BIGINT AS drops
+       try_cast(coalesce(sum(drops), 0) AS BIGINT) AS drops
 FROM match_headers
 LEFT JOIN (SELECT log_id, list(steam_id) AS steam_ids FROM player_entries GROUP BY log_id) USING (log_id)
 LEFT JOIN (SELECT log_id, sum(drops) AS drops FROM medic_entries GROUP BY log_id) USING (log_id)

@@ -4,14 +4,15 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from matchvault.plans import reports, snapshots
+from matchvault.plans import analysts, models, reports, snapshots
 from matchvault.plans.overflow import overflow_report, totals_overflow_report
 from matchvault.sources.tables import table_path
 from matchvault.storage.warehouse import Warehouse
+from matchvault.streaming.activity import stream_daily_map_activity
 from matchvault.streaming.totals import stream_leaderboard
-from tests.builders import at, table_rows, write_tables
+from tests.builders import at, match, medic, table_rows, write_tables
 from tests.changing import all_paths, game
-from tests.comparing import assert_same_rows, rows_of, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.test_warehouse import first_accepted
 
 MOST, LEAST = 2**63 - 1, -(2**63)
@@ -80,3 +81,58 @@ def test_an_overflowing_medic_stays_ranked_and_spoils_no_sum(spark, tmp_path, ou
         assert rows_of(board.select("steam_id", "drops", "drops_rank")) == ranks
         assert "decimal" not in board.schema.simpleString()
     assert rows_of(snapshots.global_totals(spark, folder)) == [(None, 20, 5, 3000)]
+
+
+@pytest.fixture(scope="module")
+def glitched_dir(tmp_path_factory) -> str:
+    """Made-up duels with broken counters. The sums of "c" leave 64 bits and come back."""
+
+    def duel(red: str, blue: str, drops: int, ubers: int, length: int = MOST) -> str:
+        players = {red: medic(drops, ubers, MOST), blue: medic(drops, ubers, LEAST, "Blue")}
+        teams = {"Red": {"score": drops % 2 * 2}, "Blue": {"score": 1}}
+        return match(players, length=length, teams=teams, names={red: red, blue: blue})
+
+    bodies = [
+        *[duel("a", "b", drops, MOST) for drops in (MOST, MOST - 1, 3, 4)],
+        *[duel("c", "d", drops, 5) for drops in (MOST, 500, LEAST)],
+        *[duel("e", "f", LEAST, 2) for _ in range(2)],
+        *[duel("b", "g", drops, 7, 600) for drops in range(1, 13)],
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("glitched"),
+        logs_raw=[(40_001 * n, body, at(n)) for n, body in enumerate(bodies)],
+        log_revisions=[(1, 0, at(0), bodies[1]), (2, 160_004, at(0), None)],
+    )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.medic_totals_capped,
+        reports.medic_totals_drift,
+        reports.monthly_medic_leaderboard,
+        reports.medic_head_to_head,
+        reports.medic_form,
+        reports.map_balance_report,
+        reports.class_report_by_map,
+        stream_daily_map_activity,
+    ],
+)
+def test_reports_on_broken_counters_match_their_statements(spark, glitched_dir, job):
+    report = job(spark, glitched_dir)
+    assert_matches_sql(report, job.__name__.removeprefix("stream_"), glitched_dir)
+    assert "decimal" not in report.schema.simpleString()
+
+
+def test_the_report_by_medic_and_map_keeps_the_rate_of_overflowed_sums(spark, glitched_dir):
+    report = analysts.sql_medic_map_report(spark, glitched_dir).where("steam_id IN ('a', 'c')")
+    expected = [("a", None, None, 0.5), ("c", 499, 15, 499 / 15)]
+    assert_same_rows(report.select("steam_id", "drops", "ubers", "dpu"), expected)
+
+
+@pytest.mark.parametrize(
+    "job", [models.match_winner_model, models.expected_drops_model, models.medic_style_clusters]
+)
+def test_broken_counters_stop_no_model(spark, glitched_dir, job):
+    scored = job(spark, glitched_dir)
+    assert scored.collect() and "decimal" not in scored.schema.simpleString()
