@@ -73,21 +73,26 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
 
 def similarities(shingles: Shingles) -> np.ndarray:
     """The weighted Jaccard similarity of each text with each other one."""
-    owners, units = shingles.units()
+    shared = overlaps(*shingles.units(), len(shingles.totals))
+    return shared / (shingles.totals[:, None] + shingles.totals - shared)
+
+
+def overlaps(owners: np.ndarray, units: np.ndarray, texts: int) -> np.ndarray:
+    """How many units each of so many texts has in common with each. None owns a unit twice."""
     order = np.argsort(units)
     _, holders = runs(changes(units[order]))
     rows = owners[order[np.repeat(holders > 1, holders)]]
     columns, _ = enumerate_parts(holders[holders > 1])
 
-    texts, shared_units = len(shingles.totals), np.count_nonzero(holders > 1)
+    shared_units = np.count_nonzero(holders > 1)
     width, shared = _MATRIX_CELLS // texts, np.zeros((texts, texts))
     for first in range(0, shared_units, width):
         part = slice(*np.searchsorted(columns, [first, first + width]))
         holds = np.zeros((texts, min(width, shared_units - first)), np.float32)
         holds[rows[part], columns[part] - first] = 1
         shared += holds @ holds.T
-    np.fill_diagonal(shared, shingles.totals)
-    return shared / (shingles.totals[:, None] + shingles.totals - shared)
+    np.fill_diagonal(shared, np.bincount(owners, minlength=texts))
+    return shared
 
 
 def _hits(

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchvault.llm.dart_minhash import Shingles, signatures, similarities
+from matchvault.llm.dart_minhash import Shingles, overlaps, signatures, similarities
 from matchvault.llm.linking import join_roots, meetings
 from matchvault.llm.tables import identified_texts, map_texts
 from matchvault.llm.words import GOLDEN, changes, chunks, cut_bytes, mix, offsets_of, runs
@@ -32,6 +32,10 @@ _CHUNK_BYTES = 2**19
 _CHUNK_ROWS = 256
 _SHINGLES_PER_TILE = 2**18
 _SHINGLES_PER_PART = 2**21
+_ROUNDING = 1e-9
+_DIFFERENCES = (
+    "leader long, doc_id long, copies long, total long, units array<long>, is_stray boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,46 @@ def near_duplicate_classes(docs: DataFrame, rule: Likeness = Likeness()) -> Data
     class. Rows without an id are left out, a repeated id counts once, other columns are ignored,
     and no rows give none.
     """
+    classes = _classified(identified_texts(docs), rule)
+    return classes.selectExpr("doc_id", "class_id", "class_id = doc_id AS kept")
+
+
+def near_duplicate_links(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
+    """:func:`near_duplicate_classes` with ``n_links``, how many of its class a document resembles.
+
+    The counts are exact. The Jaccard distance is a metric, so the texts within half a link's reach
+    of their class's first one are all linked, and are counted without meeting. Only the others meet
+    the whole class, in tiles, and as no more than the shingles in which they differ from that text.
+    Their number times the size of the class is what this costs beyond the classes.
+    """
     texts = identified_texts(docs)
+    classes, _ = materialize_counted(_classified(texts, rule))
+    nodes = classes.groupBy("class_id", "node", "weight").count()
+    nodes, _ = materialize_counted(nodes.toDF("leader", "doc_id", "weight", "copies"))
+    varied = (
+        nodes.groupBy("leader")
+        .agg(_tiles_for(F.lit(True), rule).alias("tiles"), F.count("*").alias("nodes"))
+        .where("nodes > 1")
+    )
+    members, count = materialize_counted(lookup(nodes, varied, "leader"))
+    differences = materialize(_differences(members, count, texts, rule))
+
+    close = differences.where("NOT is_stray").select("leader", "doc_id", "copies")
+    cores = close.groupBy("leader").agg(F.sum("copies").alias("core"))
+    links = (
+        nodes.where("copies > 1")
+        .selectExpr("doc_id AS node", "copies - 1 AS links")
+        .union(lookup(close, cores, "leader").selectExpr("doc_id", "core - copies"))
+        .union(_stray_links(differences, rule))
+    )
+    links = links.groupBy("node").agg(F.sum("links").alias("links"))
+    return lookup(classes, links, "node", "left").selectExpr(
+        "doc_id", "class_id", "class_id = doc_id AS kept", "coalesce(links, 0) AS n_links"
+    )
+
+
+def _classified(texts: DataFrame, rule: Likeness) -> DataFrame:
+    """Each document's ``weight``, ``class_id`` and ``node``, the first one with its shingles."""
     sketches = materialize(sketch_documents(texts, rule))
     firsts = sketches.groupBy("content").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("copies")
@@ -77,14 +120,13 @@ def near_duplicate_classes(docs: DataFrame, rule: Likeness = Likeness()) -> Data
     unsettled, count = materialize_counted(_with_strays(members.where("tiles > 1"), roots))
     if count:
         hopeful = _hopeful(unsettled, count, texts, rule)
-        rest, count = materialize_counted(_stray_meetings(hopeful, rule))
+        rest, count = materialize_counted(_stray_meetings(hopeful, rule, "root"))
         roots = _rerooted(roots, connected_components(_links(rest, count, texts, rule)))
 
-    nodes = sketches.select("doc_id").join(copies, "doc_id", "left")
+    nodes = sketches.select("doc_id", "weight").join(copies, "doc_id", "left")
     nodes = nodes.withColumn("node", F.coalesce("node", "doc_id"))
-    class_id = F.coalesce("root", "node")
-    return lookup(nodes, roots, "node", "left").select(
-        "doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept")
+    return lookup(nodes, roots, "node", "left").selectExpr(
+        "doc_id", "weight", "node", "coalesce(root, node) AS class_id"
     )
 
 
@@ -135,16 +177,16 @@ def _tiles_for(counted: Column, rule: Likeness) -> Column:
     return F.least(rows, F.ceil(F.greatest(rows / rule.tile_rows, weight / _SHINGLES_PER_TILE)))
 
 
-def _own_tiles(members: DataFrame) -> DataFrame:
+def _own_tiles(members: DataFrame, *carried: str) -> DataFrame:
     """Each member in one tile that meets itself, and the leader in all."""
     tiles = F.col("tiles")
     own = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), tiles - 1))
     tile = F.explode(own.otherwise(F.array(_dealt_into(tiles)))).alias("left")
-    placed = members.select("leader", "doc_id", tile)
+    placed = members.select("leader", "doc_id", *carried, tile)
     return placed.selectExpr("*", "left AS right", "doc_id AS root")
 
 
-def _stray_meetings(members: DataFrame, rule: Likeness) -> DataFrame:
+def _stray_meetings(members: DataFrame, rule: Likeness, *carried: str) -> DataFrame:
     """The meetings of each tile of strays with every tile of its neighbourhood."""
     is_stray, stray_tiles, other_tiles = map(F.col, ("is_stray", "stray_tiles", "other_tiles"))
     tiles = members.groupBy("leader").agg(
@@ -153,9 +195,9 @@ def _stray_meetings(members: DataFrame, rule: Likeness) -> DataFrame:
     )
     tile = F.when(is_stray, _dealt_into(stray_tiles))
     tile = tile.otherwise(stray_tiles + _dealt_into(other_tiles))
-    return lookup(members, tiles.where(stray_tiles > 0), "leader").select(
-        "leader", "doc_id", "root", meetings(tile, stray_tiles, stray_tiles + other_tiles)
-    )
+    placed = lookup(members, tiles.where(stray_tiles > 0), "leader").withColumn("tile", tile)
+    each_meeting = meetings(F.col("tile"), stray_tiles, stray_tiles + other_tiles)
+    return placed.select("leader", "doc_id", *carried, each_meeting)
 
 
 def _links(placed: DataFrame, count: int, texts: DataFrame, rule: Likeness) -> DataFrame:
@@ -172,6 +214,56 @@ def _links(placed: DataFrame, count: int, texts: DataFrame, rule: Likeness) -> D
     return with_texts.groupBy("leader", "left", "right").applyInArrow(compare, "a long, b long")
 
 
+def _differences(members: DataFrame, count: int, texts: DataFrame, rule: Likeness) -> DataFrame:
+    """Each member's ``total`` weight, and the ``units`` that it or its leader has, but not both.
+
+    It ``is_stray`` unless it is within half the distance of a link from the leader.
+    """
+    radius = (1 - rule.threshold) / 2 - _ROUNDING
+
+    def subtract(key: tuple, rows: pa.Table) -> pa.Table:
+        leader, tile = (value.as_py() for value in key)
+        is_leader = rows["doc_id"].to_numpy() == leader
+        shingles = Shingles.of(rows["text"].combine_chunks(), rule.shingle_words)
+        totals, first = shingles.totals, is_leader.argmax()
+        held = np.split(shingles.units()[1].view(np.int64), np.cumsum(totals)[:-1])
+        apart = [np.setxor1d(units, held[first], assume_unique=True) for units in held]
+        sizes = np.array(list(map(len, apart)))
+        described = {
+            **{name: rows[name] for name in ("leader", "doc_id", "copies")},
+            "total": totals,
+            "units": pa.ListArray.from_arrays(offsets_of(sizes), np.concatenate(apart)),
+            "is_stray": 2 * sizes / (totals + totals[first] + sizes) > radius,
+        }
+        return pa.table(described).filter(~is_leader | (tile == 0))
+
+    with_texts = texts.join(broadcast_if_few(_own_tiles(members, "copies"), count), "doc_id")
+    return with_texts.groupBy("leader", "left").applyInArrow(subtract, _DIFFERENCES)
+
+
+def _stray_links(differences: DataFrame, rule: Likeness) -> DataFrame:
+    """``(doc_id, links)`` for each meeting: the copies of the similar texts that it meets there.
+
+    Two texts differ in just the units in which their differences from the leader do.
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        units, totals, tiles = (rows[name].combine_chunks() for name in ("units", "total", "tile"))
+        totals, tiles = totals.to_numpy(), tiles.to_numpy()
+        owners = units.value_parent_indices().to_numpy()
+        shared = overlaps(owners, units.flatten().to_numpy(), len(rows))
+        halves = (totals - shared.diagonal()) / 2
+        shared += halves[:, None] + halves
+        linked = shared / (totals[:, None] + totals - shared) >= rule.threshold
+        sides = np.arange(len(rows)) if rows["left"][0] == rows["right"][0] else tiles
+        links = (linked & (sides[:, None] != sides)) @ rows["copies"].to_numpy()
+        return pa.table({"doc_id": rows["doc_id"], "links": links}).filter(links > 0)
+
+    sized = differences.withColumn("weight", F.size("units"))
+    placed = _stray_meetings(sized, rule, "tile", "copies", "total", "units")
+    return placed.groupBy("leader", "left", "right").applyInArrow(count, "doc_id long, links long")
+
+
 def _hopeful(members: DataFrame, count: int, texts: DataFrame, rule: Likeness) -> DataFrame:
     """The members that share enough weight with other members to be similar to any."""
     total = members.agg(F.sum("weight")).first()[0]

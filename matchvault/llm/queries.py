@@ -12,7 +12,7 @@ from matchvault.llm.exact_dedup import duplicate_groups_in
 from matchvault.llm.filter_audit import audit_orders, quality_filters, store_failures
 from matchvault.llm.language_id import fit_filters, identify_languages
 from matchvault.llm.mixing import Margin, mix_documents
-from matchvault.llm.near_dedup import near_duplicate_classes
+from matchvault.llm.near_dedup import near_duplicate_links
 from matchvault.llm.packing import pack, token_pieces
 from matchvault.llm.revisits import resolve_revisits, write_deduplicated
 from matchvault.llm.sharding import assign_shards
@@ -155,8 +155,8 @@ def metadata_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and whether it is the one that stays."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    """Each document's class of near duplicates, whether it stays, and its number of links."""
+    return near_duplicate_links(read_table(spark, data_dir, "documents"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -8,7 +8,12 @@ import pytest
 
 from matchvault.llm import queries
 from matchvault.llm.dart_minhash import Shingles, signatures, similarities
-from matchvault.llm.near_dedup import Likeness, near_duplicate_classes
+from matchvault.llm.near_dedup import (
+    Likeness,
+    near_duplicate_classes,
+    near_duplicate_links,
+    sketch_documents,
+)
 from matchvault.operators import joins
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
@@ -32,14 +37,16 @@ def similarity(a: Counter, b: Counter) -> float:
     return shared / (a.total() + b.total() - shared)
 
 
-def brute_force(texts: list[str | None]) -> list[tuple]:
+def brute_force(texts: list[str | None], with_links: bool = False) -> list[tuple]:
     counts, holders = list(map(shingles, texts)), defaultdict(list)
     for doc_id, counted in enumerate(counts):
         for shingle in counted:
             holders[shingle].append(doc_id)
     pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
     links = [(a, b) for a, b in pairs if similarity(counts[a], counts[b]) >= 0.8]
-    return [(n, root, n == root) for n, root in least_reachable(range(len(texts)), links).items()]
+    rows = [(n, root, n == root) for n, root in least_reachable(range(len(texts)), links).items()]
+    degrees = Counter(doc_id for link in links for doc_id in link)
+    return [(*row, degrees[row[0]]) for row in rows] if with_links else rows
 
 
 def edited(original: list[str], edits: int, seed: int) -> list[str]:
@@ -96,18 +103,29 @@ def test_equals_brute_force(spark):
 def test_small_tiles_and_shuffled_joins_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     texts = tangled_texts()
-    result = near_duplicate_classes(documents(spark, texts), Likeness(tile_rows=6))
-    assert_same_rows(result, brute_force(texts))
+    texts += texts[::7]
+    result = near_duplicate_links(untidy(documents(spark, texts)), Likeness(tile_rows=6))
+    assert_same_rows(result, brute_force(texts, with_links=True))
+
+
+def test_pairs_right_at_the_threshold_share_a_bucket(spark):
+    pairs = [(prose(84, seed), prose(104, seed)) for seed in range(3000)]
+    assert {similarity(*map(shingles, pair)) for pair in pairs} == {0.8}
+    docs = documents(spark, [text for pair in pairs for text in pair]).select("doc_id", "text")
+    buckets = {row.doc_id: set(row.buckets) for row in sketch_documents(docs, Likeness()).collect()}
+    assert sum(buckets[2 * n].isdisjoint(buckets[2 * n + 1]) for n in range(len(pairs))) <= 1
 
 
 @pytest.mark.parametrize("texts", [[], ["alone"]])
 def test_nothing_to_link(spark, texts):
-    assert_same_rows(near_duplicate_classes(documents(spark, texts)), brute_force(texts))
+    docs = documents(spark, texts)
+    assert_same_rows(near_duplicate_classes(docs), brute_force(texts))
+    assert_same_rows(near_duplicate_links(docs), brute_force(texts, with_links=True))
 
 
 def test_job_equals_brute_force(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     ids = [row["doc_id"] for row in rows]
-    classes = brute_force([row["text"] for row in rows])
-    expected = [(ids[n], ids[root], kept) for n, root, kept in classes]
+    classes = brute_force([row["text"] for row in rows], with_links=True)
+    expected = [(ids[n], ids[root], *rest) for n, root, *rest in classes]
     assert_same_rows(queries.near_duplicates(spark, sample_dir), expected)
