@@ -148,6 +148,28 @@ def audit_orders(
     )
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """For each ``part`` of :func:`audit_orders`, the ``filter_order`` that takes the least work.
+
+    All orders keep the same documents, but a filter is paid only for those that reach it. ``costs``
+    is what each takes per document, 0 if it is not named. The result has that order's ``cost``, and
+    the ``worst_cost`` of any order. Of orders that tie, the first by name wins.
+    """
+    price = F.lit(0.0)
+    for name, cost in costs.items():
+        price = F.when(F.col("filter") == name, float(cost)).otherwise(price)
+    # Summed in rising order, equal amounts give equal doubles wherever their steps stand.
+    amounts = F.sort_array(F.collect_list(price * (F.col("kept") + F.col("removed"))))
+    total = F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + amount)
+    return (
+        audit.groupBy("part", "filter_order")
+        .agg(total.alias("cost"))
+        .groupBy("part")
+        .agg(F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("worst"))
+        .selectExpr("part", "best.filter_order", "best.cost", "worst AS worst_cost")
+    )
+
+
 def _steps(bits: Mapping[str, int], orders: Iterable[Sequence[str]], separator: str) -> list[dict]:
     steps = []
     for order in dict.fromkeys(map(tuple, orders)):

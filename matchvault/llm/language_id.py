@@ -10,10 +10,11 @@ Spark counts the n-grams and sets the bits. Predicting broadcasts the filters an
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchvault.llm.char_grams import Letters
@@ -30,6 +31,7 @@ MAX_LANGUAGES = 10_000
 _PROBE_SHIFTS = (0, 21, 42)
 _SLOTS_PER_GRAM = 16
 _TEXTS_PER_STRATUM = 32
+_STORED_FILTERS = "number long, lang string, orders array<long>, bits binary"
 _CHUNK_BYTES = 2**18
 _CHUNK_ROWS = 512
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
@@ -69,6 +71,27 @@ class LanguageFilters:
     orders: Sequence[int]
     slices: np.ndarray
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """A row for each ``lang`` with the ``bits`` of its filter, to be stored and used again."""
+        rows = [
+            (n, lang, list(self.orders), np.packbits(self.slices[n // 8] >> n % 8 & 1).tobytes())
+            for n, lang in enumerate(self.languages)
+        ]
+        return spark.createDataFrame(rows, _STORED_FILTERS)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The filters of one :meth:`to_table`. With only some of its rows, only those compete."""
+        rows = table.orderBy("number").collect()
+        if not rows:
+            return cls([], Profiling.orders, np.zeros((0, 8), np.uint8))
+        if len({(len(row.bits), *row.orders) for row in rows}) > 1:
+            raise ValueError("these filters differ in size or in the lengths of their n-grams")
+        slices = np.zeros((-(-len(rows) // 8), 8 * len(rows[0].bits)), np.uint8)
+        for n, row in enumerate(rows):
+            slices[n // 8] |= np.unpackbits(np.frombuffer(row.bits, np.uint8)) << n % 8
+        return cls([row.lang for row in rows], tuple(rows[0].orders), slices)
+
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that all slots of an n-gram which it lacks are set."""
         filled = [np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in self.slices]

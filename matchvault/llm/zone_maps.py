@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# So many distances are held at a time, however many centroids a box leaves.
+_MATRIX_CELLS = 2**21
+
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     """The place on the curve of each row of grid ``cells`` below ``2**bits``, as big-endian bytes.
@@ -44,9 +47,10 @@ def candidates_of_box(low: np.ndarray, high: np.ndarray, centroids: np.ndarray)
 def nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point the first of the nearest centroids, and the exact squared distance to it."""
     points, centroids = _exactly(points, centroids)
-    beyond_norm = _squares(centroids) - 2 * (points @ centroids.T)
-    chosen = beyond_norm.argmin(axis=1)
-    return chosen, beyond_norm[np.arange(len(points)), chosen] + _squares(points)
+    norms, rows = _squares(centroids), max(_MATRIX_CELLS // len(centroids), 1)
+    strips = np.split(points, range(rows, len(points), rows))
+    chosen = np.concatenate([(norms - 2 * (some @ centroids.T)).argmin(axis=1) for some in strips])
+    return chosen, _squares(points - centroids[chosen])
 
 
 def _exactly(*vectors: np.ndarray) -> list[np.ndarray]:

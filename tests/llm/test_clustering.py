@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from matchvault.llm import queries
+from matchvault.llm import queries, zone_maps
 from matchvault.llm.clustering import k_means, quantize, seed_centroids
 from matchvault.llm.zone_maps import candidates_of_box, hilbert_index
 from tests.comparing import assert_same_rows, rows_of
@@ -68,6 +68,15 @@ def test_a_box_never_rules_out_a_nearest_or_tied_centroid():
         assert set(needed) <= set(candidates_of_box(low, high, centroids))
 
 
+@pytest.mark.parametrize("cells", [1, 150])
+def test_many_centroids_are_compared_in_strips_to_the_same_result(monkeypatch, cells):
+    monkeypatch.setattr(zone_maps, "_MATRIX_CELLS", cells)
+    points, centroids = np.split(np.random.default_rng(2).integers(-3, 4, (140, 3)), [100])
+    distances = ((points[:, None] - centroids) ** 2).sum(axis=2)
+    expected = distances.argmin(axis=1), distances.min(axis=1)
+    assert np.array_equal(zone_maps.nearest(points, centroids), expected)
+
+
 def test_boxes_spare_most_comparisons_on_clustered_points(spark):
     chance = np.random.default_rng(1)
     centres = chance.integers(-300, 300, (30, 16))

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchvault.llm import queries
-from matchvault.llm.filter_audit import Repeats, audit_orders, quality_filters, store_failures
+from matchvault.llm.filter_audit import (
+    Repeats,
+    audit_orders,
+    cheapest_orders,
+    quality_filters,
+    store_failures,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, duckdb_rows, prose, table, untidy
 
@@ -86,3 +92,23 @@ def test_job_equals_duckdb(spark, sample_dir):
     expected = duckdb_rows(queries.FILTER_INTERACTIONS_SQL, sample_dir)
     assert len(expected) == 4 * 600
     assert_same_rows(queries.filter_interactions(spark, sample_dir), expected)
+
+
+def test_the_cheapest_order_is_that_of_running_them_all(spark, out):
+    divisors, costs = {"x": 2, "y": 3, "z": 5}, {"x": 9, "y": 0.5}
+    docs = spark.range(60).selectExpr("id AS doc_id", "id % 2 AS parity")
+    filters = {name: docs["doc_id"] % divisor == 0 for name, divisor in divisors.items()}
+    audit = audit_orders(store_failures(docs, filters, docs["parity"], out), {})
+
+    def run(order: tuple[str, ...], left: list[int]) -> tuple[float, str]:
+        cost = 0.0
+        for name in order:
+            cost += costs.get(name, 0) * len(left)
+            left = [doc_id for doc_id in left if doc_id % divisors[name]]
+        return cost, "".join(order)
+
+    expected = []
+    for parity in (0, 1):
+        runs = sorted(run(order, list(range(parity, 60, 2))) for order in permutations(divisors))
+        expected.append((str(parity), runs[0][1], runs[0][0], runs[-1][0]))
+    assert_same_rows(cheapest_orders(audit, costs), expected)

@@ -9,7 +9,13 @@ import pytest
 
 from matchvault.llm import char_grams, queries
 from matchvault.llm.char_grams import Letters
-from matchvault.llm.language_id import Profiling, fit_filters, identify_languages, true_shares
+from matchvault.llm.language_id import (
+    LanguageFilters,
+    Profiling,
+    fit_filters,
+    identify_languages,
+    true_shares,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, sample_rows, table, untidy
 
@@ -129,3 +135,24 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_dir, tm
     hidden = [docs[row.doc_id] | ({"lang": "xx"} if row.held_out else {}) for row in rows]
     table(spark, map(dict.values, hidden), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(queries.document_languages(spark, str(tmp_path)), rows)
+
+
+def test_stored_filters_read_back_whole_or_for_some_languages(spark, out):
+    slices = np.random.default_rng(0).integers(0, 256, (2, 64), np.uint8) & np.uint8([[255], [7]])
+    filters = LanguageFilters(list("kjihgfedcba"), (2, 3), slices)
+    filters.to_table(spark).write.parquet(out)
+    stored = spark.read.parquet(out)
+    whole = LanguageFilters.from_table(stored)
+    assert (whole.languages, whole.orders) == (filters.languages, filters.orders)
+    assert np.array_equal(whole.slices, slices)
+
+    texts = ["some made-up words", "", "and others"]
+    some = LanguageFilters.from_table(stored.where("lang IN ('a', 'i')"))
+    assert some.languages == ["i", "a"]
+    assert np.array_equal(some.hits(texts)[1], filters.hits(texts)[1][:, [2, 10]])
+    none = LanguageFilters.from_table(stored.limit(0))
+    docs = spark.sql("SELECT 1 AS doc_id, 'words' AS text")
+    assert identify_languages(docs, none).first().lang_pred == "und"
+    unlike = LanguageFilters(["z"], (4,), slices).to_table(spark)
+    with pytest.raises(ValueError, match="differ"):
+        LanguageFilters.from_table(stored.union(unlike))
