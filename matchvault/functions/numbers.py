@@ -17,7 +17,7 @@ def ratio(amount: Column, divisor: Column, exact: bool = False) -> Column:
 
 
 def wide_sum(counter: Column | str) -> Column:
-    """An aggregate: the exact sum of a counter, which a document may fill with any 64-bit number."""
+    """An aggregate: the exact sum of a counter, which may hold any 64-bit number."""
     return F.sum((F.col(counter) if isinstance(counter, str) else counter).cast(WIDE))
 
 

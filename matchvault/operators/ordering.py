@@ -107,9 +107,9 @@ def contenders(rows: DataFrame, metric: str, places: int, weight: str) -> DataFr
     """Some of the rows, among them the first ``places`` by falling ``metric`` and all their ties.
 
     Any ``places`` rows set a floor that a row must reach to be among the first. It is taken from
-    the heaviest tiers of ``weight`` that have so many, which bisection finds. Every step is a filter
-    that reaches the scan. So of a table that is stored by tiers, only the heavy end is read if the
-    metric grows with the weight. For any other metric the floor is low, but still right.
+    the heaviest tiers of ``weight`` that have so many, which bisection finds. Every step is a
+    filter that reaches the scan. So of a table that is stored by tiers, only the heavy end is read
+    if the metric grows with the weight. For any other metric the floor is low, but still right.
     """
 
     def weighing(least: int) -> DataFrame:

@@ -96,7 +96,7 @@ def warehouse_totals_lookup(
 def warehouse_top_lists(
     spark: SparkSession, data_dir: str, out: str | None = None, size: int = 25
 ) -> DataFrame:
-    """Keep all totals current, and give the first medics, aliases and maps without sorting them all.
+    """Keep all totals current, and give the first medics, aliases and maps, read by skipping.
 
     Each list is ``ranked_by`` its ``matches`` or by its ``seconds`` of play.
     """

@@ -68,7 +68,7 @@ def with_empty_files(zips: DataFrame, checkpoint: str, batch: int) -> DataFrame:
     """A batch of :func:`stream_zip_folder`, and the files without any byte that came with it.
 
     A failed download often leaves such a file. No scan gives a row for it, but the stream's
-    ``checkpoint`` lists it among the files taken. ``zips`` is read twice and should be materialized.
+    ``checkpoint`` lists it among the files taken. Materialize ``zips``, as it is read twice.
     """
 
     def place(column: str) -> Column:

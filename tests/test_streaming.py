@@ -194,7 +194,8 @@ def test_empty_zip_files_are_reported_once_as_bad(spark, tmp_path, out):
         os.utime(file, (0, 1_700_000_000 + log_id))
     # The checkpoint's list for the second batch then repeats the files of the first.
     with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
-        report = text_logs.unpack_zip_folder(spark, str(folder.parent), out, Pace(files_per_batch=2))
+        pace = Pace(files_per_batch=2)
+        report = text_logs.unpack_zip_folder(spark, str(folder.parent), out, pace)
     statuses = enumerate(["bad", "unpacked", "bad"])
     expected = [(f"file:{folder}/log_{log_id}.log.zip", status) for log_id, status in statuses]
     assert rows_of(report.select("file", "status")) == expected
