@@ -300,13 +300,14 @@ def _range_join(
     sweep, reach = points[:, -1], math.sqrt(budget) + 1
     order = np.argsort(sweep)
     lefts, rights = order[on_left[order]], order[on_right[order]]
+    # A row that is on both sides is met only by those before it, so that no pair is tested twice.
+    turn = np.where(on_left, np.argsort(order), len(points))
     for first in range(0, len(lefts), _STRIP_ROWS):
         left = lefts[first : first + _STRIP_ROWS]
         limits = sweep[left[0]] - reach, sweep[left[-1]] + reach
         right = rights[slice(*np.searchsorted(sweep[rights], limits))]
-        near = _in_range(points[left], points[right], budget)
-        # Two rows that are both on both sides meet twice, and a row meets itself.
-        near &= (left[:, None] < right) | ~on_left[right]
+        right = right[turn[left[0]] < turn[right]]
+        near = _in_range(points[left], points[right], budget) & (turn[left, None] < turn[right])
         rows, columns = near.any(axis=1), near.any(axis=0)
         yield left[rows], right[columns], near[rows][:, columns]
 
