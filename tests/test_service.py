@@ -130,6 +130,20 @@ def test_listings_are_fetched_by_parallel_tasks(spark, mirror, out):
         assert {row.body for row in rows} == {f"task {number}" for number in range(4)}
 
 
+def test_a_backlog_of_polls_is_made_whole_in_few_batches(spark, mirror, out):
+    polled_at, batches = at(0), []
+    poller = Poller(lambda made: min(10, 4020 - made), lambda n: (n, polled_at, ""), backlog=4000)
+    polls = LiveService(spark, mirror.as_uri()).listing_stream(poller)
+    polling = Pace(0).start(polls, lambda rows, _: batches.append(rows.collect()), out)
+    try:
+        polling.processAllAvailable()
+    finally:
+        polling.stop()
+    assert [row.poll_id for rows in batches for row in sorted(rows)] == list(range(4020))
+    # After the backlog, only the polls that are due are made.
+    assert list(map(len, batches)) == [10, 40, 200, 1000, 1000, 1000, 750, 10, 10]
+
+
 def test_polling_keeps_to_the_frontier_and_compacts(spark, mirror, out, monkeypatch):
     monkeypatch.setattr(ingest, "MAX_DELTAS", 1)
     (mirror / "api/v1/log/3").write_text("{}")
