@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchvault.operators.joins import lookup
+from matchvault.operators.ordering import with_running
 from matchvault.operators.text_logs import zip_sizes
 from matchvault.session import materialize, output_folder
-from matchvault.sources.zips import REQUEST_KEY, stream_zip_folder, with_empty_files
+from matchvault.sources.zips import (
+    DESCRIBED,
+    REQUEST_KEY,
+    describe_files,
+    read_zip_files,
+    stream_zip_folder,
+)
 from matchvault.storage.table import MAX_DELTAS, Table
 from matchvault.storage.text_tree import TextLogTree
 from matchvault.streaming.runner import CATCH_UP, Pace
@@ -37,24 +44,52 @@ def unpack_zip_folder(
     A file's ``status`` is ``unpacked`` if it is its match's latest good zip, ``superseded`` if a
     later one is, and ``bad`` with the ``error`` if it is empty or no good zip. The folder is only
     read, each file once. A tree follows one such folder, and may get other zips between runs.
+
+    The files of each batch go on record before they are unpacked, so a batch that fails comes again
+    as it was. Move files in when they are complete.
     """
     tree = TextLogTree(spark, text_log_dir)
     arrivals = Table(spark, f"{text_log_dir}/_zip_folder/arrivals", _ARRIVALS)
-    checkpoint = f"{text_log_dir}/_zip_folder/checkpoint"
+    planned = Table(spark, f"{text_log_dir}/_zip_folder/planned", f"{DESCRIBED}, batch bigint")
 
-    def handle(files: DataFrame, batch: int) -> None:
-        # Unpacking takes two passes, and opening a small file costs more than reading it.
-        zips = with_empty_files(materialize(files), checkpoint, batch)
-        tree.unpack(zips.drop("file"))
-        arrivals.append(zips.select("file", *REQUEST_KEY), batch)
-        tree.compact(MAX_DELTAS)
-        arrivals.compact(MAX_DELTAS)
+    def unpack_planned() -> None:
+        files, number = planned.read(), F.col("batch")
+        unfinished = files.where(number > arrivals.version).select(number).distinct()
+        for (batch,) in sorted(unfinished.collect()):
+            # Unpacking takes two passes, and opening a small file costs more than reading it.
+            zips = materialize(read_zip_files(files.where(number == batch), zip_dir))
+            tree.unpack(zips.drop("file"))
+            arrivals.append(zips.select("file", *REQUEST_KEY), batch)
+            tree.compact(MAX_DELTAS)
+            arrivals.compact(MAX_DELTAS)
+
+    def handle(listed: DataFrame, _: int) -> None:
+        unpack_planned()
+        # Paths compress so well that the planner would take millions of them for a small table.
+        new = listed.join(arrivals.read().hint("merge"), "file", "left_anti")
+        described = materialize(describe_files(new, zip_dir))
+        if not described.isEmpty():
+            planned.replace(_in_batches(described, pace, first=arrivals.version + 1))
+            unpack_planned()
 
-    files = stream_zip_folder(spark, zip_dir, **pace.batch_limit)
-    pace.run(files, handle, checkpoint)
+    pace.run(stream_zip_folder(spark, zip_dir), handle, f"{text_log_dir}/_zip_folder/triggers")
 
     outcomes = zip_sizes(tree.saved()).unionByName(tree.bad_zips(), allowMissingColumns=True)
     status = F.when(F.col("error").isNotNull(), "bad").when(F.col("files").isNull(), "superseded")
     return lookup(arrivals.read(), outcomes, REQUEST_KEY, "left").select(
         "file", *REQUEST_KEY, status.otherwise("unpacked").alias("status"), *outcomes.columns[2:]
     )
+
+
+def _in_batches(files: DataFrame, pace: Pace, first: int) -> DataFrame:
+    """Add to described files a ``batch`` within the pace's limit. The oldest get the lowest."""
+    limit = pace.files_per_batch or pace.bytes_per_batch
+    weight = F.lit(1) if pace.files_per_batch else F.greatest("size_bytes", F.lit(1))
+    if files.agg(F.sum(weight)).first()[0] <= limit:
+        return files.withColumn("batch", F.lit(first).cast("long"))
+    order, minute = F.struct("modified", "name"), F.expr("modified DIV 60000")
+    placed = with_running(files, "start", "sum", weight, order, minute).fillna(0, "start")
+    placed = placed.withColumn("last", F.col("start") + weight - 1)
+    # A file that lies across a multiple of the limit gets a number of its own.
+    batch = F.expr(f"{first} + start DIV {limit} + last DIV {limit}").alias("batch")
+    return placed.select(*files.columns, batch).sortWithinPartitions("batch")

@@ -202,6 +202,50 @@ def test_empty_zip_files_are_reported_once_as_bad(spark, tmp_path, out):
     assert files_under(out) == {"0000000/0000000/1.log": b"text"}
 
 
+def lay_zip(folder: Path, log_id: int, seconds: int = 0, text: bytes = b"text") -> Path:
+    folder.mkdir(parents=True, exist_ok=True)
+    (file := folder / f"log_{log_id}.log.zip").write_bytes(zipped((f"{log_id}.log", text)))
+    os.utime(file, (0, 1_700_000_000 + seconds))
+    return file
+
+
+def test_zip_files_are_found_at_any_depth_without_a_task_each(spark, tmp_path, out):
+    def probe() -> int:
+        spark.range(1).collect()
+        return max(tracker.getJobIdsForGroup())
+
+    folder, tracker = tmp_path / "zips", spark.sparkContext.statusTracker()
+    places = ["", "a", "a/b", "a/b/c/d/e", "_day=1"]
+    files = [lay_zip(folder / places[n % 5], n) for n in range(600)]
+    for hidden in ("_staging", "a/.new", "a/b/c/_temporary", "b._COPYING_"):
+        lay_zip(folder / hidden, 999)
+    for other in ("log_x.log.zip", "old_log_1.log.zip", os.fsdecode(b"\xff.txt")):
+        (folder / other).write_bytes(b"no download")
+
+    before = probe()
+    report = text_logs.unpack_zip_folder(spark, str(folder), out)
+    assert_same_rows(report.select("file", "status"), [(f"file:{f}", "unpacked") for f in files])
+    # Spark's file source starts a task per file, which sends the file's status to the driver.
+    jobs = filter(None, map(tracker.getJobInfo, range(before + 1, probe())))
+    stages = filter(None, (tracker.getStageInfo(n) for job in jobs for n in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < len(files)
+
+
+@pytest.mark.parametrize("pace", [Pace(files_per_batch=2), Pace(bytes_per_batch=250)])
+def test_zip_files_come_oldest_first_in_batches_that_outlast_a_failure(spark, tmp_path, out, pace):
+    folder = tmp_path / "zips"
+    for log_id, seconds in [(3, 0), (2, 1), (1, 100)]:
+        assert 250 / 3 < lay_zip(folder, log_id, seconds).stat().st_size < 250 / 2
+    with dies_writing("/arrivals"):
+        text_logs.unpack_zip_folder(spark, str(folder), out, pace)
+    lay_zip(folder, 4, -100, Random(0).randbytes(1000))
+    assert text_logs.unpack_zip_folder(spark, str(folder), out, pace).count() == 4
+
+    done = sorted(Path(out).glob("_zip_folder/arrivals/*/_SUCCESS"))
+    batches = [rows_of(spark.read.parquet(str(mark.parent)).select("log_id")) for mark in done]
+    assert batches == [[(2,), (3,)], [(1,)], [(4,)]]
+
+
 @pytest.mark.parametrize("dying_at", ["archive/matches", "/_downloads"])
 def test_answers_are_archived_in_any_order(spark, in_three_runs, odd_dir, out, dying_at):
     streamed = ["log_listings", "log_responses", "log_zips"]
